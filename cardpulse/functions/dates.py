@@ -14,6 +14,8 @@ SLASH_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 MONTH_FIRST = ("M/d/yyyy", "d/M/yyyy")
 DAY_FIRST = ("d/M/yyyy", "M/d/yyyy")
 
+_FIRST_INSTANT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def parse_date(text: Column, slash_formats: Sequence[str] = MONTH_FIRST) -> Column:
     """Read ``yyyy-MM-dd`` or a date with slashes. Padded, impossible or other text gives null."""
@@ -23,9 +25,14 @@ def parse_date(text: Column, slash_formats: Sequence[str] = MONTH_FIRST) -> Colu
     )
 
 
+def second_number(column: str) -> str:
+    """SQL for the whole seconds from the start of year 1 to a zone-less time."""
+    return f"bigint({column} - {_FIRST_INSTANT})"
+
+
 def whole_seconds(column: str) -> Column:
     """Cut the fraction off a zone-less time. ``date_trunc`` would move times in a daylight-saving gap."""
-    return F.expr(f"{column} - make_dt_interval(0, 0, 0, extract(SECOND FROM {column}) % 1)")
+    return F.expr(f"{_FIRST_INSTANT} + INTERVAL 1 SECOND * {second_number(column)}")
 
 
 def month_of(column: str) -> Column:

@@ -11,15 +11,15 @@ MONEY = "decimal(22,2)"
 
 
 def money_sum(where: str = "true", amount: str = "amount") -> Column:
-    """The exact sum of a two-place ``amount`` over the rows that meet ``where``; 0 if there are none.
+    """The exact sum of a ``decimal(12,2)`` amount over a group's rows that meet ``where``; 0 if none does.
 
     A plain decimal sum this wide goes through BigDecimal on every row, and a single bigint of cents
     can overflow on a pooled account. Two bigint sums, of the high and the low digits, avoid both.
     """
-    cents = f"cast({amount} * 100 AS bigint)"
+    cents = f"coalesce(bigint(rint(double({amount}) * 100)), 0)"
     high = f"cast(sum(if({where}, {cents} div 1000000, 0)) AS decimal(19,0))"
     low = f"cast(sum(if({where}, {cents} % 1000000, 0)) AS decimal(19,0))"
-    return F.expr(f"cast(coalesce({high} * 10000 + {low} * 0.01, 0) AS {MONEY})")
+    return F.expr(f"cast({high} * 10000 + {low} * 0.01 AS {MONEY})")
 
 
 def round_half_even(value: str, places: int) -> Column:
@@ -33,7 +33,7 @@ def round_half_even(value: str, places: int) -> Column:
     scaled, head = f"({x} * {scale})", f"double(float({x}))"
     error = f"({head} * {scale} - {scaled}) + ({x} - {head}) * {scale}"
     nudge = f"if(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) / 4, 0D)"
-    return F.expr(f"rint({scaled} + {nudge}) / {scale} + 0D")
+    return F.expr(f"if(abs({scaled}) < {2**53}D, rint({scaled} + {nudge}) / {scale} + 0D, {x})")
 
 
 def ratio_half_up(numerator: str, denominator: str, precision: int, places: int) -> Column:

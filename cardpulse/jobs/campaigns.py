@@ -25,7 +25,7 @@ def target_leads(
     products: list[str] | None = None,
 ) -> DataFrame:
     """Export complete, ranked lead lists as CSV for the campaign tool, one folder per life event."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.EVENTS, rules)
+    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.SCORES, rules)
     leads = dashboards.rank_leads(scoring.scores.join(scoring.inputs.customers, "customer_id"), events, products)
     write_csv(leads, Warehouse(spark, output_dir).path(f"leads/{as_of}"), folder_per="top_event")
     return leads

@@ -23,16 +23,16 @@ def dashboard_refresh(
     warehouse = Warehouse(spark, output_dir)
     scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.ALL, rules)
     offers = scoring.inputs.table("offer_conversions")
-    profile = materialize(priority.with_priority(scoring.profile, rules))
+    engines = materialize(scoring.engines)
     tables = {
         "executive_kpis": lambda: campaigns.executive_kpis(offers, rules),
         "conversion_stats": lambda: campaigns.conversion_stats(offers, rules),
-        "customer_evidence": lambda: dashboards.customer_evidence(scoring.recommendations, rules),
-        "product_distribution": lambda: dashboards.product_distribution(profile),
-        "target_leads": lambda: dashboards.rank_leads(profile.withColumnRenamed("life_event_score", "opportunity_score")),
+        "customer_evidence": lambda: dashboards.customer_evidence(engines.where("consents"), rules),
+        "product_distribution": lambda: dashboards.product_distribution(engines),
+        "target_leads": lambda: dashboards.rank_leads(engines),
         "rfm_segment_profile": lambda: rfm.segment_profile(scoring.rfm).drop("score_date"),
-        "segment_event_summary": lambda: dashboards.segment_event_summary(profile),
-        "top_priority_customers": lambda: dashboards.top_priority_customers(profile),
+        "segment_event_summary": lambda: dashboards.segment_event_summary(priority.customer_priority(engines, rules)),
+        "top_priority_customers": lambda: dashboards.top_priority_customers(engines, rules),
         "velocity_calendar": lambda: velocity.calendar_velocity(scoring.summary).drop("score_date"),
     }
     counts = for_each(spark, tables, lambda name: warehouse.publish(f"dashboards/{name}", tables[name]()).count())

@@ -12,6 +12,7 @@ from cardpulse.jobs.cleaning import read_clean_file, write_clean_files
 from cardpulse.jobs.loading import load_tables
 from cardpulse.jobs.scoring import store_priority, store_rfm, store_scores, store_velocity
 from cardpulse.operators import priority
+from cardpulse.operators.consent import only_consenting
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.plans.scoring import Part, Scoring
@@ -57,7 +58,8 @@ def nightly_scoring_run(
             warehouse.report(f"nightly/{as_of}", stages=outcomes)
 
     groups = warehouse.table("offer_conversions").read_partition(as_of).select(*GRAIN, "group_type")
-    return warehouse.table("customer_priority").read_partition(as_of).join(groups, GRAIN, "left")
+    priorities = warehouse.table("customer_priority").read_partition(as_of)
+    return only_consenting(priorities, warehouse.read("customers")).join(groups, GRAIN, "left")
 
 
 def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules) -> dict[str, Callable[[], object]]:
@@ -73,7 +75,7 @@ def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules
 
     def fused() -> DataFrame:
         engines = map(stored, ("customer_rfm", "customer_scores", "customer_velocity"))
-        return priority.customer_priority(priority.score_profile(loaded.customers, *engines, [as_of], rules), rules)
+        return priority.customer_priority(priority.join_engines(loaded.customers, [as_of], *engines), rules)
 
     return {
         "clean": lambda: write_clean_files(feeds, warehouse),

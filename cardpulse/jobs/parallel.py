@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ Result = TypeVar("Result")
 
 def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
     """``action(name)`` for every name. All of them have ended before the first failure is raised."""
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        running = {name: pool.submit(copy_context().run, in_job_group(action), name) for name in names}
     return {name: future.result() for name, future in running.items()}

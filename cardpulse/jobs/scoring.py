@@ -45,7 +45,7 @@ def customer_scores(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score the life events, pick one, weigh it by engagement, and replace the date's stored scores."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.EVENTS, rules)
+    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.SCORES, rules)
     return store_scores(Warehouse(spark, output_dir), scoring.scores, as_of)
 
 
@@ -86,7 +86,7 @@ def approx_rfm_scores(
     ]
     columns = "measure string, quintile int, upper_bound decimal(22,2)"
     warehouse.publish("rfm_boundaries", small_table(spark, boundaries, columns))
-    scored = rfm.score_by_cuts(buyers, stored_rfm_cuts(warehouse, as_of))
+    scored = rfm.customer_rfm(buyers, stored_rfm_cuts(warehouse, as_of))
     return scored.drop("score_date", "rfm_score", "rfm_combined")
 
 

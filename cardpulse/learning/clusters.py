@@ -52,30 +52,30 @@ def settle(points: DataFrame, max_iterations: int) -> tuple[DataFrame, Centres,
 
     Returns the points with the ``cluster_name`` of the last iteration, the centres and the iterations run.
     """
-    centres = _means(points, F.col("segment"))
-    assignment, iterations = F.col("segment"), 0
+    assigned, iterations = points.withColumn("cluster_name", F.col("segment")), 0
+    centres = _means(assigned)
     while centres and iterations < max_iterations:
-        assignment, iterations = _nearest(centres), iterations + 1
-        previous, centres = centres, {**centres, **_means(points, assignment)}
+        assigned, iterations = _assign(points, centres), iterations + 1
+        previous, centres = centres, {**centres, **_means(assigned)}
         # The sums are exact, so the centres stand still as soon as nobody changes cluster.
         if centres == previous:
             break
-    return points.withColumn("cluster_name", assignment), centres, iterations
+    return assigned, centres, iterations
 
 
-def _means(points: DataFrame, cluster: Column) -> Centres:
+def _means(assigned: DataFrame) -> Centres:
     sums = [F.expr(f"sum(cast(bigint(rint({axis} * {_UNIT})) AS decimal(28,0)))") for axis in AXES]
-    totals = points.groupBy(cluster.alias("cluster_name")).agg(F.count("*"), *sums).collect()
+    totals = assigned.groupBy("cluster_name").agg(F.count("*"), *sums).collect()
     return {name: [int(total) / (size * _UNIT) for total in axes] for name, size, *axes in totals}
 
 
-def _nearest(centres: Centres) -> Column:
-    """The name of the nearest centre, ties to the first name in alphabetical order."""
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
+    """Name each point's nearest centre, ties going to the first name in alphabetical order."""
 
     def distance(centre: Sequence[float]) -> str:
-        gaps = [f"({axis} - {coordinate}D)" for axis, coordinate in zip(AXES, centre, strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(AXES, centre, strict=True))
 
     names = sorted(centres)
-    distances = f"array({', '.join(distance(centres[name]) for name in names)})"
-    return F.element_at(F.lit(names), F.expr(f"int(array_position({distances}, array_min({distances})))"))
+    measured = points.selectExpr("*", f"array({', '.join(distance(centres[name]) for name in names)}) AS distances")
+    nearest = F.element_at(F.lit(names), F.expr("int(array_position(distances, array_min(distances)))"))
+    return measured.withColumn("cluster_name", nearest).drop("distances")

@@ -1,7 +1,7 @@
 """Customer lifetime value from spend history, RFM segment and campaign outcomes.
 
 The last half year shows how each segment behaves: how many purchases followed a given number in the
-half year before, and how many customers came back at all. Applied to today's segments, that forecasts
+quarter before, and how many customers came back at all. Applied to today's segments, that forecasts
 the next half year, which is then carried forward at the segment's retention and discounted.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import translate
 from cardpulse.functions.numbers import MONEY
 from cardpulse.operators import campaigns
+from cardpulse.operators.cleaning import valid_transactions
 from cardpulse.operators.consent import consenting
 from cardpulse.operators.rfm import UNSCORED
 from cardpulse.plans.inputs import CleanedFeeds
@@ -25,8 +26,11 @@ from cardpulse.sources.warehouse import Warehouse
 PERIOD_DAYS = 182
 PERIODS_PER_YEAR = 2
 
-# A customer's own average purchase is blended with this many purchases of the typical size.
-_PRIOR_PURCHASES = 5
+# Habits drift, so the latest quarter says more about the next period than a longer stretch does.
+RECENT_DAYS = 91
+
+# Below about this many purchases, customers weigh the same in their segment's line.
+_FEW_PURCHASES = 5
 
 
 @dataclass(frozen=True)
@@ -48,9 +52,10 @@ def customer_lifetime_value(
 ) -> DataFrame:
     """Store each consenting customer's discounted future margin, and what their recommended product would add."""
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
-    dates = [as_of - timedelta(PERIOD_DAYS * periods) for periods in (2, 1, 0)]
+    dates = [as_of - timedelta(days) for days in (PERIOD_DAYS + RECENT_DAYS, PERIOD_DAYS, RECENT_DAYS, 0)]
     customers = materialize(track_records(feeds.customers, Scoring(feeds, dates, Part.RFM, rules).rfm, dates))
-    behaviour = warehouse.publish("models/segment_behaviour", segment_behaviour(customers))
+    coverage = min(max(history_days(feeds) - PERIOD_DAYS, 1) / RECENT_DAYS, 1)
+    behaviour = warehouse.publish("models/segment_behaviour", segment_behaviour(customers, coverage))
 
     recommended = Scoring(feeds, [as_of], Part.EVENTS, rules).recommendations
     offered = forecast(customers, behaviour).join(
@@ -61,44 +66,54 @@ def customer_lifetime_value(
     return warehouse.publish("customer_lifetime_value", value(offered, extra_spend, economics))
 
 
+def history_days(feeds: CleanedFeeds) -> int:
+    """How many days the transactions reach back, leaving aside a few stray old dates."""
+    ages = valid_transactions(feeds.raw("transactions"), feeds.as_of).select(F.datediff(F.lit(feeds.as_of), "txn_date"))
+    return ages.toDF("age").agg(F.approx_percentile("age", 0.999)).first()[0] or 0
+
+
 def track_records(customers: DataFrame, rfm_history: DataFrame, dates: list[date]) -> DataFrame:
-    """Per consenting customer: segment and purchases for the last period and the one before, and the average purchase."""
+    """Per consenting customer: segment, purchases and average purchase (``ticket``) over three stretches.
+
+    ``earlier_`` is the quarter before the last period, ``later_`` that period, and no prefix the last quarter.
+    """
 
     def on(day: date, column: str) -> str:
         return f"max({column}) FILTER (WHERE score_date = DATE '{day}')"
 
-    def purchases(start: date, end: date) -> str:
-        return f"{on(end, 'frequency')} - coalesce({on(start, 'frequency')}, 0)"
-
-    start, middle, end = dates
-    records = rfm_history.groupBy("customer_id").agg(
-        F.expr(f"{on(middle, 'segment')} AS earlier_segment"),
-        F.expr(f"{purchases(start, middle)} AS earlier_purchases"),
-        F.expr(f"{on(end, 'segment')} AS segment"),
-        F.expr(f"{purchases(middle, end)} AS purchases"),
-        F.expr(f"{on(end, 'frequency')} AS frequency"),
-        F.expr(f"{on(end, 'double(monetary) / frequency')} AS ticket"),
-    )
-    no_history = dict.fromkeys(["earlier_purchases", "purchases", "frequency"], 0)
+    def period(prefix: str, start: date, end: date) -> list[str]:
+        purchases, spend = (f"({on(end, name)} - coalesce({on(start, name)}, 0))" for name in ("frequency", "monetary"))
+        return [
+            f"{on(end, 'segment')} AS {prefix}segment",
+            f"{purchases} AS {prefix}purchases",
+            f"try_divide(double({spend}), {purchases}) AS {prefix}ticket",
+        ]
+
+    first, period_start, quarter_start, today = dates
+    stretches = [("earlier_", first, period_start), ("later_", period_start, today), ("", quarter_start, today)]
+    columns = [column for stretch in stretches for column in period(*stretch)]
+    records = rfm_history.groupBy("customer_id").agg(*map(F.expr, columns))
+    no_history = {"earlier_purchases": 0, "later_purchases": 0, "purchases": 0}
     everyone = consenting(customers).select("customer_id").join(records, "customer_id", "left")
     return everyone.fillna({**no_history, "earlier_segment": UNSCORED, "segment": UNSCORED})
 
 
-def segment_behaviour(customers: DataFrame) -> DataFrame:
-    """Per segment: a line from one period's purchases to the next's, and the share who bought again.
+def segment_behaviour(customers: DataFrame, coverage: float) -> DataFrame:
+    """Per segment: a line from a quarter's purchases to the next period's, and the share who bought again.
 
     The line is fitted with weights that fall with activity, as suits counts, so that a pooled account
-    does not speak for its whole segment.
+    does not speak for its whole segment. The history covers the share ``coverage`` of that quarter.
     """
 
     def mean(term: str) -> str:
         return f"(sum(weight * {term}) / sum(weight))"
 
-    x, y = "earlier_purchases", "purchases"
+    x, y = "earlier_purchases", "later_purchases"
     variance = f"{mean(f'{x} * {x}')} - pow({mean(x)}, 2)"
     slope = f"if({variance} > 1E-9, greatest(({mean(f'{x} * {y}')} - {mean(x)} * {mean(y)}) / ({variance}), 0), 0)"
     return (
-        customers.withColumn("weight", F.expr(f"1 / pow({_PRIOR_PURCHASES} + {x}, 2)"))
+        customers.withColumn(x, F.col(x) / coverage)
+        .withColumn("weight", F.expr(f"1 / pow({_FEW_PURCHASES} + {x}, 2)"))
         .groupBy(F.col("earlier_segment").alias("segment"))
         .agg(
             F.expr(f"{slope} AS slope"),
@@ -111,18 +126,25 @@ def segment_behaviour(customers: DataFrame) -> DataFrame:
 def forecast(customers: DataFrame, behaviour: DataFrame) -> DataFrame:
     """Add ``retention``, and the ``expected_purchases`` and ``expected_spend`` of the next period.
 
-    An average purchase counts up to the 99th percentile, so one mistyped amount makes nobody a top
-    customer. A segment without a track record is assumed to carry on as it is.
+    Large purchases are mostly one-offs, so a second line, fitted across segments, says how much of a
+    customer's ticket carries over. Tickets count up to the 99th percentile, so that a mistyped amount
+    makes nobody a top customer. A segment without a track record is assumed to carry on as it is.
     """
-    ceiling, retention = customers.selectExpr("approx_percentile(ticket, 0.99)", "avg(int(purchases > 0))").first()
-    ticket = F.when(F.isnotnull("ticket"), F.least("ticket", F.lit(ceiling)))
-    (typical,) = customers.agg(F.coalesce(F.avg(ticket), F.lit(0.0))).first()
-    spent = F.coalesce(ticket * F.col("frequency"), F.lit(0.0)) + typical * _PRIOR_PURCHASES
+    overall = customers.selectExpr("approx_percentile(later_ticket, 0.99)", "avg(int(later_purchases > 0))")
+    ceiling, retention = overall.first()
+    earlier, later, now = (
+        f"nvl2({name}, least({name}, {ceiling or 0}D), NULL)" for name in ("earlier_ticket", "later_ticket", "ticket")
+    )
+    line = customers.selectExpr(f"coalesce(avg({later}), 0)", f"least(greatest(regr_slope({later}, {earlier}), 0), 1)")
+    typical, carry_over = line.first()
     return (
         customers.join(behaviour, "segment", "left")
         .fillna({"slope": 1.0, "base": 0.0, "retention": retention or 0.0})
-        .withColumn("expected_purchases", F.expr("greatest(base + slope * purchases, 0)"))
-        .withColumn("expected_spend", F.col("expected_purchases") * spent / (F.col("frequency") + _PRIOR_PURCHASES))
+        .selectExpr(
+            "*",
+            "greatest(base + slope * purchases, 0) AS expected_purchases",
+            f"expected_purchases * ({typical}D + {carry_over}D * coalesce({now} - {typical}D, 0)) AS expected_spend",
+        )
     )
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import translate
-from cardpulse.operators.features import spending_signals
 from cardpulse.operators.life_events import strength, with_event_scores
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds
-from cardpulse.plans.scoring import Part, purchase_summary
+from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import Rules
 
 
@@ -28,7 +27,7 @@ def scored_offers(spark: SparkSession, data_dir: str, rules: Rules, parts: Part
         .where("group_type = 'treatment'")
         .selectExpr(*GRAIN, "top_event AS life_event", "int(converted = 1) AS converted")
     )
-    signals = spending_signals(purchase_summary(feeds, offers, parts, rules), feeds.customers, rules)
+    signals = customer_summary(feeds, offers, parts, rules).where("consents")
     scores = {event.name: F.col(event.score_column) for event in rules.events}
     strengths = {event.name: F.expr(f"array({', '.join(map(strength, event.signals))})") for event in rules.events}
     return with_event_scores(lookup(offers, signals, GRAIN, "inner"), rules).withColumns(

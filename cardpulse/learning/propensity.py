@@ -10,12 +10,11 @@ from cardpulse.functions.columns import translate
 from cardpulse.learning import scorecard
 from cardpulse.operators import engagement
 from cardpulse.operators.consent import consenting
-from cardpulse.operators.features import spending_signals
 from cardpulse.operators.life_events import with_event_scores
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
-from cardpulse.plans.scoring import Part, purchase_summary
+from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import materialize
 from cardpulse.sources.warehouse import Warehouse
@@ -28,13 +27,13 @@ PROFILE = {
 }
 
 OFFER_NUMBERS = {
-    "event_score": "target_score / 100",
-    "event_score_when_treated": "if(group_type = 'treatment', target_score / 100, 0)",
-    "category_interest": "ewma",
-    "log_category_events": "log1p(event_count)",
+    "event_score": "score / 100",
+    "event_score_when_treated": "if(group_type = 'treatment', score / 100, 0)",
+    "category_interest": "get(ewmas, category)",
+    "log_category_events": "log1p(get(event_counts, category))",
     "channels_30d": "least(coalesce(distinct_channels_30d, 0), 3)",
     "has_bought": "int(frequency > 0)",
-    "log_days_since_purchase": "log1p(datediff(score_date, last_txn_date))",
+    "log_days_since_purchase": "log1p(recency_days)",
     "log_purchases": "log1p(frequency)",
 }
 
@@ -95,16 +94,14 @@ def _with_profile(rows: DataFrame, inputs: Inputs) -> DataFrame:
 def describe_offers(inputs: Inputs, rules: Rules) -> DataFrame:
     """Each offer to a consenting customer with its model inputs, taken as of its own score date."""
     offers = inputs.table("offer_conversions")
-    summary = purchase_summary(inputs, offers, Part.SIGNALS | Part.RFM, rules)
-    spending = with_event_scores(spending_signals(summary, inputs.customers, rules), rules)
+    spending = with_event_scores(customer_summary(inputs, offers, Part.SIGNALS | Part.RFM, rules), rules)
     events = lookup(inputs.events(rules), offers.select(*GRAIN).distinct(), ["customer_id"], "inner")
+    known = lookup(lookup(_with_profile(offers, inputs), spending, GRAIN), engagement.summarise(events, rules), GRAIN)
 
-    category = translate("top_event", {event.name: event.offer_category for event in rules.events})
-    described = lookup(_with_profile(offers, inputs).withColumn("offer_category", category), spending, GRAIN)
-    described = lookup(described, engagement.channel_diversity(events, rules), GRAIN)
-    described = lookup(described, engagement.category_multipliers(events, rules), [*GRAIN, "offer_category"])
-    target_score = translate("top_event", {event.name: F.col(event.score_column) for event in rules.events})
-    return described.withColumn("target_score", target_score).selectExpr(
+    scores = {event.name: F.col(event.score_column) for event in rules.events}
+    places = {event.name: rules.offer_categories.index(event.offer_category) for event in rules.events}
+    targeted = known.withColumns({"score": translate("top_event", scores), "category": translate("top_event", places)})
+    return targeted.selectExpr(
         *("conversion_id", *GRAIN, "converted", "top_event", "group_type"),
         *PROFILE,
         *[f"{sql} AS {name}" for name, sql in OFFER_NUMBERS.items()],

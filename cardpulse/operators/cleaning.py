@@ -10,10 +10,11 @@ from cardpulse.functions.columns import first_match, once
 from cardpulse.functions.dates import ISO_DATE_SHAPE, MONTH_FIRST, parse_date, whole_seconds
 from cardpulse.functions.numbers import ratio_half_up
 from cardpulse.functions.text import text_flag
-from cardpulse.operators.dedup import first_per_key, mark_repeats
+from cardpulse.operators.dedup import first_per_key, repeats
+from cardpulse.sources.scratch import materialize
 
 # Rows that agree on these columns are one purchase, whatever their id or status.
-PURCHASE_KEY = ("customer_id", "merchant_id", "amount", "txn_date")
+PURCHASE_KEY = ("amount", "customer_id", "merchant_id", "txn_date")
 UNCATEGORISED = "UNCATEGORISED"
 
 # The id and the time column of each event log.
@@ -24,7 +25,7 @@ LOG_COLUMNS = {
     "reward_redemptions": ("redemption_id", "redeemed_at"),
 }
 
-_SCREENED_KEY = ("customer_id", "merchant_id", "amount", "parsed_date")
+_SCREENED_KEY = (*PURCHASE_KEY[:-1], "parsed_date")
 
 
 def screen_transactions(raw: DataFrame, as_of: date, slash_formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
@@ -66,9 +67,12 @@ def clean_transactions(
 def rejected_transactions(raw: DataFrame, as_of: date) -> DataFrame:
     """Every raw row that cleaning leaves out, with the reason and, for a duplicate, the row kept instead."""
     columns = ["seq_no", "txn_id", "customer_id", "merchant_id", "amount", "txn_date"]
-    marked = mark_repeats(screen_transactions(raw.select(*columns), as_of), _SCREENED_KEY, among="reason IS NULL")
-    excluded = marked.where("reason IS NOT NULL OR kept_seq_no IS NOT NULL")
-    return excluded.selectExpr(*columns, "coalesce(reason, 'duplicate') AS reason", "kept_seq_no")
+    # Exact copies can be told apart only by a generated id, which is stored so that it cannot change.
+    screened = screen_transactions(raw.select(*columns), as_of)
+    numbered = materialize(screened.withColumn("row_id", F.monotonically_increasing_id()))
+    invalid = numbered.where("reason IS NOT NULL").selectExpr(*columns, "reason", "bigint(NULL) AS kept_seq_no")
+    duplicates = repeats(numbered.where("reason IS NULL"), _SCREENED_KEY, "row_id")
+    return invalid.unionByName(duplicates.selectExpr(*columns, "'duplicate' AS reason", "kept_seq_no"))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def standardise_log(rows: DataFrame, log: str) -> DataFrame:
 def clean_log(raw: DataFrame, log: str) -> DataFrame:
     """The first version of each event in one of the four event logs, standardised."""
     id_column, _ = LOG_COLUMNS[log]
-    return first_per_key(standardise_log(raw, log), [id_column])
+    return standardise_log(first_per_key(raw, [id_column]), log)
 
 
 def stack_logs(opens: DataFrame, clicks: DataFrame, redemptions: DataFrame) -> DataFrame:

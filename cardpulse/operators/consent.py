@@ -50,7 +50,7 @@ def merge_requests(registry: DataFrame, requests: DataFrame) -> DataFrame:
     """
     usable = registry_entries(requests.where("reason IS NULL"))
     standing = lookup(registry_entries(registry), usable.select("opt_out_id"), ["opt_out_id"], "left_anti")
-    return last_per_key(standing.unionByName(usable), ["customer_id"], order="struct(opted_out_at, opt_out_id)")
+    return last_per_key(standing.unionByName(usable), ["customer_id"], order=["opted_out_at", "opt_out_id"])
 
 
 def blocked_customers(registry: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.operators.dedup import mark_repeats
+from cardpulse.operators.dedup import repeats
 from cardpulse.operators.skew import lookup
 from cardpulse.sources.scratch import materialize
 
@@ -70,18 +71,27 @@ def count_violations(rows: DataFrame, constraints: Constraints, parent: TableByN
     return counted.selectExpr("inline(counts) AS (column_name, rule, violations)")
 
 
-def with_reject_reason(rows: DataFrame, constraints: Constraints, parent: TableByName) -> DataFrame:
-    """Add ``reason``, such as ``not_null.amount``: the first rule that a row breaks, or null.
+class Verdict(NamedTuple):
+    """A table's rows, and their split into those that may be loaded and those that may not."""
 
-    Uniqueness is judged last, among rows that break nothing else, in favour of the earliest. The
-    result is stored, so taking the accepted and the rejected rows from it does not check them twice.
+    offered: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def enforce(rows: DataFrame, constraints: Constraints, parent: TableByName) -> Verdict:
+    """Reject rows with a ``reason`` such as ``not_null.amount``, the first rule that they break.
+
+    Uniqueness is judged last, among the rows that break nothing else, in favour of the earliest.
     """
     cases = [f"WHEN {broken} THEN '{rule}.{column}'" for (column, rule), broken in _checks(rows, constraints).items()]
-    checked = _with_parents(rows, constraints, parent).selectExpr(*rows.columns, f"CASE {' '.join(cases)} END AS reason")
-    if constraints.unique is None:
-        return materialize(checked)
-    marked = mark_repeats(checked, [constraints.unique], among="reason IS NULL")
-    return marked.selectExpr(*rows.columns, f"nvl2(kept_seq_no, 'unique.{constraints.unique}', reason) AS reason")
+    reason = f"CASE {' '.join(cases)} END AS reason"
+    checked = materialize(_with_parents(rows, constraints, parent).selectExpr(*rows.columns, reason))
+    accepted, rejected = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+    if key := constraints.unique:
+        later = materialize(repeats(accepted, [key], "seq_no").selectExpr(*rows.columns, f"'unique.{key}' AS reason"))
+        accepted, rejected = lookup(accepted, later.select("seq_no"), ["seq_no"], "left_anti"), rejected.union(later)
+    return Verdict(checked.drop("reason"), accepted, rejected)
 
 
 def _with_parents(rows: DataFrame, constraints: Constraints, parent: TableByName) -> DataFrame:

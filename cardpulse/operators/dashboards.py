@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.numbers import ratio_half_up
+from cardpulse.operators.priority import with_priority
 from cardpulse.operators.ranking import with_position
 from cardpulse.rules import Rules
 
@@ -60,15 +61,14 @@ def segment_event_matrix(priority: DataFrame, rules: Rules) -> DataFrame:
     return segments.agg(*cells, F.sum("customer_count").alias("customer_count"))
 
 
-def top_priority_customers(prioritised_profile: DataFrame, count: int = 50) -> DataFrame:
+def top_priority_customers(engines: DataFrame, rules: Rules, count: int = 50) -> DataFrame:
     """The most urgent high-value customers who are approaching a life event, ties by customer id."""
-    flagged = prioritised_profile.where("top_event IS NOT NULL AND velocity_label IS NOT NULL")
+    flagged = with_priority(engines.where("top_event IS NOT NULL AND months_of_data > 0"), rules)
     return (
-        _keep(flagged, rfm_segment=HIGH_VALUE_SEGMENTS, action_tier=URGENT_TIERS)
-        .selectExpr(
-            *("customer_id", "city", "card_type", "rfm_segment AS segment", "rfm_combined", "top_event"),
-            *("life_event_score AS opportunity_score", "velocity_label", "priority_index", "action_tier"),
-            "recommended_product",
+        _keep(flagged, segment=HIGH_VALUE_SEGMENTS, action_tier=URGENT_TIERS)
+        .select(
+            *("customer_id", "city", "card_type", "segment", "rfm_combined", "top_event", "opportunity_score"),
+            *("velocity_label", "priority_index", "action_tier", "recommended_product"),
         )
         .orderBy(F.desc("priority_index"), "customer_id")
         .limit(count)

@@ -2,46 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardpulse.operators.skew import lookup
 from cardpulse.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq_no") -> DataFrame:
-    """The row with the smallest ``order`` per key. Rows that tie on it must be copies of each other."""
-    return _pick(rows, keys, "min_by", order)
+    """The row with the smallest ``order`` per key. Rows that tie on it must be copies of each other.
+
+    Fixed-width values are picked by a hash aggregate. Text has to be sorted, which is quickest when
+    the first key is the most varied one.
+    """
+    values = [field for field in rows.schema if field.name not in keys]
+    if any(isinstance(field.dataType, StringType) for field in values):
+        return _top_per_key(rows, keys, F.asc(order))
+    picks = [F.expr(f"min_by({field.name}, {order}) AS {field.name}") for field in values]
+    return rows.groupBy(*keys).agg(*picks).selectExpr(*rows.columns)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq_no") -> DataFrame:
-    """The row with the greatest ``order`` per key. Rows that tie on it must be copies of each other."""
-    return _pick(rows, keys, "max_by", order)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq_no",)) -> DataFrame:
+    """The row with the greatest ``order`` per key, where null is least. Rows that tie must be copies."""
+    return _top_per_key(rows, keys, *map(F.desc, order))
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], function: str, order: str) -> DataFrame:
-    # One aggregate per column lets the optimizer prune the columns that nobody reads.
-    values = [F.expr(f"{function}({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).selectExpr(*rows.columns)
+def _top_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
+    # Spark applies a limit on row_number in every map task too, so a hot key sends one row from each.
+    numbered = rows.withColumn("version_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where("version_no = 1").drop("version_no")
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], among: str = "true") -> DataFrame:
-    """Keep every row and add ``kept_seq_no``: for a repeat, the ``seq_no`` of its key's first row.
+def repeats(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The rows that :func:`first_per_key` would leave out, each with the ``kept_seq_no`` of the one it keeps.
 
-    Only rows that meet the SQL condition ``among`` take part. Of several exact copies, one counts as
-    the first. Copies can be told apart only by a generated id, which is stored before it is used.
+    ``row_id`` names a unique integer column. ``rows`` is read twice, so pass a stored frame.
     """
-    numbered = materialize(rows.withColumns({"row_id": F.monotonically_increasing_id(), "contends": F.expr(among)}))
     repeated = (
-        numbered.where("contends")
-        .groupBy(*keys)
-        .agg(
-            F.min_by("row_id", "seq_no").alias("first_row_id"),
-            F.min("seq_no").alias("first_seq_no"),
-            F.count("*").alias("versions"),
-        )
-        .where("versions > 1")
-    )
-    return lookup(numbered, materialize(repeated), keys).selectExpr(
-        *rows.columns, "if(contends AND row_id != first_row_id, first_seq_no, NULL) AS kept_seq_no"
+        rows.groupBy(*keys)
+        .agg(F.min_by(row_id, "seq_no").alias("kept_id"), F.min("seq_no").alias("kept_seq_no"), F.count("*").alias("n"))
+        .where("n > 1")
     )
+    versions = lookup(rows, materialize(repeated), keys, "inner")
+    return versions.where(f"{row_id} != kept_id").select(*rows.columns, "kept_seq_no")

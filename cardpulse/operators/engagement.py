@@ -1,7 +1,5 @@
 """How interested a customer is in each kind of offer, and what that does to a life-event score."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,106 +32,103 @@ def timeline(clicks: DataFrame, opens: DataFrame, rules: Rules) -> DataFrame:
 
 
 def history(events: DataFrame) -> DataFrame:
-    """The events that have a customer and happened by the end of their ``score_date``."""
-    return events.where(f"{IS_USABLE} AND date(event_time) <= score_date")
+    """The events that have a customer and happened by the end of their ``score_date``, with their age."""
+    aged = events.where(IS_USABLE).selectExpr("*", "datediff(score_date, date(event_time)) AS days_ago")
+    return aged.where("days_ago >= 0")
 
 
-def moving_averages(events: DataFrame, rules: Rules) -> DataFrame:
-    """``event_count`` and ``ewma`` per customer and offer category; unlisted categories merge into null.
+def summarise(events: DataFrame, rules: Rules) -> DataFrame:
+    """One row per engaged customer: ``distinct_channels_30d``, and ``event_counts`` and ``ewmas`` by category.
 
-    The average starts at 0 and moves towards each event's value in time order, so it decays per
-    event, not per day. Such a fold can be taken in stretches: a stretch adds its own average, damped
-    once for every event after it. Folding seconds into days and days into the whole keeps each group
-    within the size of the calendar, however active one account is.
+    The moving average starts at 0 and moves towards each event's value in time order, so it decays
+    per event, not per day. Such a fold can be taken in stretches: a stretch adds its own average,
+    damped once for every event after it. Folding seconds into days and days into the whole keeps
+    every window within the size of the calendar, however active one account is.
     """
-    decay = 1 - rules.engagement.smoothing
-    listed = F.col("offer_category").isin(rules.offer_categories)
-    keys = [*GRAIN, "offer_category"]
+    decay = f"{1 - rules.engagement.smoothing}D"
+    codes = {category: code for code, category in enumerate(rules.offer_categories)}
+    series = [*GRAIN, "category_code"]
+    recent_channel = F.expr(f"if(days_ago <= {rules.engagement.channel_days}, channel, NULL)")
+    damped = f"ewma * pow({decay}, coalesce(later_events, 0))"
+
+    same_day = Window.partitionBy(*series, "days_ago").orderBy(F.desc("event_time"), F.desc("event_value"))
+    all_days = Window.partitionBy(*series).orderBy("days_ago")
     seconds = (
         history(events)
-        .withColumns({"offer_category": F.when(listed, F.col("offer_category")), "day": F.expr("date(event_time)")})
-        .groupBy(*keys, "day", "event_time", "event_value")
-        .agg(F.count("*").alias("event_count"))
-        .withColumn("ewma", F.expr(f"event_value * (1 - pow({decay}D, event_count))"))
+        .withColumns({"category_code": translate("offer_category", codes), "channel": recent_channel})
+        .groupBy(*series, "days_ago", "channel", "event_time", "event_value")
+        .agg(F.expr("count(*) AS events"), F.expr(f"event_value * (1 - pow({decay}, count(*))) AS ewma"))
     )
-    days = _fold(seconds, [*keys, "day"], ["event_time", "event_value"], decay)
-    return _fold(days.repartition(*GRAIN), keys, ["day"], decay)
-
-
-def _fold(stretches: DataFrame, keys: Sequence[str], order: Sequence[str], decay: float) -> DataFrame:
-    whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = F.sum("event_count").over(whole) - F.sum("event_count").over(so_far)
-    return (
-        stretches.withColumn("later_events", later)
-        .groupBy(*keys)
-        .agg(F.expr("sum(event_count) AS event_count"), F.expr(f"sum(ewma * pow({decay}D, later_events)) AS ewma"))
+    days = (
+        seconds.withColumn("later_events", F.sum("events").over(same_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .groupBy(*series, "days_ago", "channel")
+        .agg(F.expr("sum(events) AS events"), F.expr(f"sum({damped}) AS ewma"))
     )
 
+    def by_category(term: str) -> str:
+        return f"array({', '.join(f'sum(if(category_code = {code}, {term}, 0))' for code in codes.values())})"
 
-def category_multipliers(events: DataFrame, rules: Rules) -> DataFrame:
-    """A row for every engaged customer and every offer category, with the multiplier it has earned."""
-    codes = {category: code for code, category in enumerate(rules.offer_categories)}
-    cells = [
-        F.struct(
-            F.lit(category).alias("offer_category"),
-            F.expr(f"sum(if(code = {code}, event_count, 0)) AS event_count"),
-            F.expr(f"sum(if(code = {code}, ewma, 0D)) AS ewma"),
-        )
-        for category, code in codes.items()
-    ]
-    low, high = rules.engagement.min_multiplier, rules.engagement.max_multiplier
     return (
-        moving_averages(events, rules)
-        .withColumn("code", translate("offer_category", codes))
+        days.repartition("customer_id")
+        .withColumn("later_events", F.sum("events").over(all_days.rangeBetween(Window.unboundedPreceding, -1)))
         .groupBy(*GRAIN)
-        .agg(F.array(*cells).alias("cells"))
-        .selectExpr(*GRAIN, "inline(cells)")
-        .withColumn("multiplier", round_half_even(f"least({low}D + ewma, {high}D)", 3))
+        .agg(
+            F.expr(f"{by_category('events')} AS event_counts"),
+            F.expr(f"{by_category(damped)} AS ewmas"),
+            F.expr("count(DISTINCT channel) AS distinct_channels_30d"),
+        )
     )
 
 
-def channel_diversity(events: DataFrame, rules: Rules) -> DataFrame:
-    """On how many channels each customer engaged lately, and the multiplier that rewards it."""
+def _with_multiplier(rows: DataFrame, rules: Rules) -> DataFrame:
     settings = rules.engagement
-    bonus = f"least(distinct_channels_30d, {settings.max_channels}) * {settings.channel_bonus}BD"
-    return (
-        history(events)
-        .where(f"date(event_time) >= date_sub(score_date, {settings.channel_days})")
-        .groupBy(*GRAIN)
-        .agg(F.count_distinct("channel").alias("distinct_channels_30d"))
-        .withColumn("channel_multiplier", F.expr(f"double(1 + {bonus})"))
+    earned = f"least({settings.min_multiplier}D + coalesce(ewma, 0), {settings.max_multiplier}D)"
+    return rows.withColumn("multiplier", round_half_even(earned, 3))
+
+
+def _channel_multiplier(rules: Rules) -> str:
+    settings = rules.engagement
+    return f"double(1 + least(coalesce(distinct_channels_30d, 0), {settings.max_channels}) * {settings.channel_bonus}BD)"
+
+
+def multipliers(summary: DataFrame, rules: Rules) -> DataFrame:
+    """A row for every engaged customer and every offer category, with both multipliers they have earned."""
+    cells = F.arrays_zip(F.lit(rules.offer_categories), "event_counts", "ewmas")
+    rows = summary.select("*", F.inline(cells).alias("offer_category", "event_count", "ewma"))
+    return _with_multiplier(rows, rules).selectExpr(
+        *GRAIN, "offer_category", "event_count", "ewma", "multiplier", f"{_channel_multiplier(rules)} AS channel_multiplier"
     )
 
 
-def opportunity_scores(recommendations: DataFrame, events: DataFrame, rules: Rules) -> DataFrame:
-    """The score table: the winning event's score, weighted by interest in its offers and by channel use.
+def channel_diversity(events: DataFrame, rules: Rules) -> DataFrame:
+    """On how many channels each recently engaged customer was, and the multiplier that rewards it."""
+    recent = history(events).where(f"days_ago <= {rules.engagement.channel_days}")
+    counts = recent.groupBy(*GRAIN).agg(F.count_distinct("channel").alias("distinct_channels_30d"))
+    return counts.selectExpr("*", f"{_channel_multiplier(rules)} AS channel_multiplier")
+
+
+def with_opportunity(recommendations: DataFrame, rules: Rules) -> DataFrame:
+    """Weigh each winning event's score by the engagement summary on its row, and round the event scores.
 
-    A customer without a winning event scores 0, and both multipliers are neutral.
+    A customer without a winning event has an ``opportunity_score`` of 0 and neutral multipliers.
     """
-    category = translate("top_event", {event.name: event.offer_category for event in rules.events})
-    interest = category_multipliers(events, rules).where("event_count > 0")
-    floor = rules.engagement.min_multiplier
-    weighted = (
-        recommendations.withColumn("offer_category", category)
-        .join(interest, [*GRAIN, "offer_category"], "left")
-        .join(channel_diversity(events, rules), GRAIN, "left")
-        .withColumns(
-            {
-                "engagement_multiplier": F.expr(f"nvl2(top_event, coalesce(multiplier, {floor}D), 1D)"),
-                "channel_multiplier": F.expr("nvl2(top_event, coalesce(channel_multiplier, 1D), 1D)"),
-            }
-        )
+    places = {event.name: rules.offer_categories.index(event.offer_category) for event in rules.events}
+    interested = recommendations.withColumn("ewma", F.get("ewmas", translate("top_event", places)))
+    weighted = _with_multiplier(interested, rules).selectExpr(
+        "* EXCEPT (ewma, multiplier)",
+        "nvl2(top_event, multiplier, 1D) AS engagement_multiplier",
+        f"nvl2(top_event, {_channel_multiplier(rules)}, 1D) AS channel_multiplier",
     )
     opportunity = f"least(coalesce(top_score, 0D) * engagement_multiplier * channel_multiplier, {MAX_SCORE}D)"
-    return weighted.withColumn("opportunity_score", round_half_even(opportunity, 1)).selectExpr(
+    shown = {name: F.round(name, 1) for name in rules.score_columns}
+    return weighted.withColumns({**shown, "opportunity_score": round_half_even(opportunity, 1)})
+
+
+def customer_scores(recommendations: DataFrame, rules: Rules) -> DataFrame:
+    """The score table."""
+    return with_opportunity(recommendations, rules).selectExpr(
         *GRAIN,
-        *[f"round({name}, 1) AS {name}" for name in rules.score_columns],
-        "top_event",
-        "engagement_multiplier",
-        "channel_multiplier",
-        "opportunity_score",
-        "recommended_product",
-        "conflict_flag",
-        "arbitration_reason",
+        *rules.score_columns,
+        *("top_event", "engagement_multiplier", "channel_multiplier", "opportunity_score"),
+        *("recommended_product", "conflict_flag", "arbitration_reason"),
     )

@@ -1,5 +1,7 @@
 """Spending signals that hint at a life event, computed in one aggregation per customer."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +22,19 @@ SPIKE_FACTOR = 2
 SPIKE_BASELINE_PERIODS = 3
 
 
-def encode(transactions: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
+def encode(transactions: DataFrame, categories: DataFrame, rules: Rules, cities_from: date = date.min) -> DataFrame:
     """Add ``category_code`` and ``city_code``, the numbers by which the aggregates know the two texts.
 
     Fixed-width values keep the shuffle narrow and let Spark aggregate by hashing instead of sorting.
     A watched category that is missing from ``categories`` gets no code, as cleaning would recode it.
+    Nor do the cities of purchases before ``cities_from``, for callers who know that those are too old.
     """
     watched = categories.select(
         F.col("category_name").alias("merchant_category"),
         translate("category_name", _category_codes(rules)).alias("category_code"),
     )
     coded = transactions.join(watched.dropna().distinct(), "merchant_category", "left")
-    return coded.withColumn("city_code", _city_code("txn_city"))
+    return coded.withColumn("city_code", F.when(F.expr(f"txn_date >= DATE '{cities_from}'"), _city_code("txn_city")))
 
 
 def _category_codes(rules: Rules) -> dict[str, int]:
@@ -44,7 +47,7 @@ def _city_code(column: str) -> Column:
 
 
 def aggregates(rules: Rules) -> list[Column]:
-    """What :func:`spending_signals` needs from encoded purchases."""
+    """What :func:`with_signals` needs from encoded purchases."""
     codes = _category_codes(rules)
     return [
         *[_category_aggregate(feature, codes[feature.category]).alias(feature.name) for feature in rules.features],
@@ -82,25 +85,26 @@ def signal_columns(rules: Rules) -> list[str]:
     return [*[feature.name for feature in rules.features], "spend_growth_3m", "distinct_cities_90d"]
 
 
-def spending_signals(summary: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
-    """Finish the :func:`signal_columns` of a purchase summary, for consenting customers only.
+def with_signals(summary: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
+    """Finish the :func:`signal_columns` of a purchase summary, and add whether the customer ``consents``.
 
     Growth compares the last 30 days with the monthly average of the 60 days before them.
     """
-    homes = consenting(customers).select("customer_id", _city_code("city").alias("home_city"))
+    homes = consenting(customers).select("customer_id", _city_code("city").alias("home_city"), "opted_out")
     away_flags = {
         name: F.expr(f"if({name}[0] != home_city OR {name}[1] != home_city, 1, 0)")
         for name in (feature.name for feature in rules.features if feature.kind == "new_city")
     }
     growth = ratio_half_up("2 * recent_spend - earlier_spend", "earlier_spend", 24, 4)
-    finished = summary.join(homes, "customer_id").withColumns(
+    finished = summary.join(homes, "customer_id", "left").withColumns(
         {
             **away_flags,
             "spend_growth_3m": F.coalesce(growth, F.lit(0)),
             "distinct_cities_90d": F.expr("greatest(cities, 1)"),
+            "consents": F.isnotnull("opted_out"),
         }
     )
-    return finished.drop("home_city", "recent_spend", "earlier_spend", "cities")
+    return finished.drop("home_city", "opted_out", "recent_spend", "earlier_spend", "cities")
 
 
 def cohort_aggregates() -> list[Column]:

@@ -1,8 +1,9 @@
 """From offer impression to click: counts, attribution and reach."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpulse.functions.dates import second_number
 from cardpulse.functions.numbers import rate
 from cardpulse.operators.skew import lookup
 
@@ -49,8 +50,7 @@ def attribute_clicks(clicks: DataFrame, views: DataFrame, max_seconds: int = 600
     series = ["customer_id", "offer_category", "channel"]
 
     def timed(log: DataFrame, time: str) -> DataFrame:
-        second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', {time})")
-        return log.withColumns({"channel": F.lower("channel"), "second": second})
+        return log.withColumns({"channel": F.lower("channel"), "second": F.expr(second_number(time))})
 
     view = "struct(second AS viewed_second, view_id, offer_id, placement_id) AS view"
     own_and_next_slot = f"inline(array(struct(second div {max_seconds}, second + 0), struct(second div {max_seconds} + 1, -1L)))"
@@ -90,7 +90,7 @@ def campaign_reach(events: DataFrame, days: int = 30) -> DataFrame:
         events.where("offer_category IS NOT NULL")
         .groupBy("offer_category", F.expr("date(event_time) AS day"))
         .agg(F.count("*").alias("events"), F.hll_sketch_agg("customer_id", _SKETCH_PRECISION).alias("sketch"))
-        .withColumn("reach", F.hll_sketch_estimate("sketch"))
+        .withColumn("reach", _estimate(F.col("sketch")))
     )
     return (
         daily.selectExpr("*", f"explode(sequence(0, {days})) AS lag")
@@ -98,7 +98,12 @@ def campaign_reach(events: DataFrame, days: int = 30) -> DataFrame:
         .agg(
             F.expr("max(events) FILTER (WHERE lag = 0) AS event_count"),
             F.expr("max(reach) FILTER (WHERE lag = 0) AS reach_1d"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"reach_{days}d"),
+            _estimate(F.hll_union_agg("sketch")).alias(f"reach_{days}d"),
         )
         .where("event_count IS NOT NULL")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    # A merged sketch is estimated from its registers alone, and so not from the order in which ids came.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -77,7 +77,7 @@ def opening_ledger(transactions: DataFrame) -> DataFrame:
 
 def latest_changes(parsed: DataFrame, categories: DataFrame, as_of: date) -> DataFrame:
     """The last delivered valid version of every transaction id, in the layout of the ledger."""
-    latest = last_per_key(valid_transactions(accepted_lines(parsed), as_of), ["txn_id"], order="line_id")
+    latest = last_per_key(valid_transactions(accepted_lines(parsed), as_of), ["txn_id"], order=["line_id"])
     return with_month(recode_unknown_categories(latest, categories)).select(*LINE_FIELDS.names, "txn_month", "line_id")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +17,22 @@ from cardpulse.rules import Rules
 LOWEST_RFM_SUM = 3
 POINTS_PER_RFM_STEP = 3
 
-COLUMNS = [
-    *GRAIN,
-    "life_event_score",
-    "rfm_segment",
-    "rfm_weight",
-    "velocity_weight",
-    "engagement_multiplier",
-    "channel_multiplier",
-    "priority_index",
-    "top_event",
-    "recommended_product",
-    "action_tier",
-]
-
-
-def score_profile(
-    customers: DataFrame, rfm: DataFrame, scores: DataFrame, velocity: DataFrame, dates: Sequence[date], rules: Rules
-) -> DataFrame:
-    """One wide row per consenting customer and date. An engine that has no row leaves its columns null."""
-    return (
-        on_dates(consenting(customers), dates)
-        .join(rfm, GRAIN, "left")
-        .join(scores, GRAIN, "left")
-        .join(velocity, GRAIN, "left")
-        .selectExpr(
-            *GRAIN,
-            *("age", "city", "income_band", "card_type"),
-            *("r_score", "f_score", "m_score", "rfm_combined", "segment AS rfm_segment"),
-            *rules.score_columns,
-            *("top_event", "opportunity_score AS life_event_score", "recommended_product", "conflict_flag"),
-            *("velocity_score", "velocity_label", "velocity_weight"),
-            *("engagement_multiplier", "channel_multiplier"),
-        )
+
+def join_engines(customers: DataFrame, dates: Sequence[date], *results: DataFrame) -> DataFrame:
+    """One row per consenting customer and date. An engine that has no row for it leaves its columns null."""
+    return reduce(lambda rows, result: rows.join(result, GRAIN, "left"), results, on_dates(consenting(customers), dates))
+
+
+def score_profile(engines: DataFrame, rules: Rules) -> DataFrame:
+    """The customer's profile and the headline results of each engine."""
+    return engines.selectExpr(
+        *GRAIN,
+        *("age", "city", "income_band", "card_type"),
+        *("r_score", "f_score", "m_score", "rfm_combined", "segment AS rfm_segment"),
+        *rules.score_columns,
+        *("top_event", "opportunity_score AS life_event_score", "recommended_product", "conflict_flag"),
+        *("velocity_score", "velocity_label", "velocity_weight"),
+        *("engagement_multiplier", "channel_multiplier"),
     )
 
 
@@ -58,8 +42,8 @@ def action_tier(index: str, rules: Rules) -> Column:
     return first_match([(F.expr(f"{index} >= {bound}"), tier) for tier, bound in upper], lowest)
 
 
-def with_priority(profile: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``rfm_weight``, ``priority_index`` and ``action_tier`` to a score profile.
+def with_priority(engines: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``rfm_weight``, ``priority_index`` and ``action_tier`` to the engines' results.
 
     A life event's score is weighted by the customer's value and momentum. Without an event the index
     falls back to the RFM sum, so that valuable customers still rank above dormant ones.
@@ -68,22 +52,27 @@ def with_priority(profile: DataFrame, rules: Rules) -> DataFrame:
     def factor(column: str, default: int = 1) -> str:
         return f"coalesce(nullif({column}, 0), {default})"
 
-    factors = ["life_event_score", "rfm_weight", factor("velocity_weight")]
+    factors = ["opportunity_score", "rfm_weight", factor("velocity_weight")]
     if rules.priority.repeat_multipliers:
         factors += [factor("engagement_multiplier"), factor("channel_multiplier")]
     fallback = f"{factor('rfm_combined', LOWEST_RFM_SUM)} * {POINTS_PER_RFM_STEP} * {factor('velocity_weight')}"
-    index = f"least(if(life_event_score != 0, {' * '.join(factors)}, {fallback}), {MAX_SCORE}D)"
+    index = f"least(if(opportunity_score != 0, {' * '.join(factors)}, {fallback}), {MAX_SCORE}D)"
     return (
-        profile.withColumn("rfm_weight", translate("rfm_segment", dict(rules.priority.segment_weights), 1.0))
+        engines.withColumn("rfm_weight", translate("segment", dict(rules.priority.segment_weights), 1.0))
         .withColumn("priority_index", once(F.expr(index)))
         .withColumn("priority_index", round_half_even("priority_index", 2))
         .withColumn("action_tier", action_tier("priority_index", rules))
     )
 
 
-def customer_priority(profile: DataFrame, rules: Rules) -> DataFrame:
+def customer_priority(engines: DataFrame, rules: Rules) -> DataFrame:
     """The priority table."""
-    return with_priority(profile, rules).selectExpr(*COLUMNS)
+    return with_priority(engines, rules).selectExpr(
+        *GRAIN,
+        *("opportunity_score AS life_event_score", "segment AS rfm_segment", "rfm_weight", "velocity_weight"),
+        *("engagement_multiplier", "channel_multiplier", "priority_index"),
+        *("top_event", "recommended_product", "action_tier"),
+    )
 
 
 def tier_changes(priority: DataFrame, old: date, new: date, rules: Rules) -> DataFrame:

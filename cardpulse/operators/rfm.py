@@ -24,23 +24,28 @@ SEGMENTS = (
     ("At Risk", "f_score = 3"),
     ("Promising", "r_score = 3"),
     ("Lost", "r_score = 1 AND f_score = 1"),
-    ("Hibernating", "true"),
+    ("Hibernating", "r_score <= 2"),
 )
 
 
 def aggregates() -> list[Column]:
-    """What :func:`measures` needs from the purchases. Only positive amounts count."""
+    """The three measures, from purchases. Only positive amounts count."""
     return [
-        F.expr("max(if(amount > 0, txn_date, NULL)) AS last_txn_date"),
+        F.expr("bigint(min(if(amount > 0, days_ago, NULL))) AS recency_days"),
         F.expr("count_if(amount > 0) AS frequency"),
         money_sum().alias("monetary"),
     ]
 
 
-def measures(summary: DataFrame) -> DataFrame:
+def buyers(summary: DataFrame) -> DataFrame:
     """Days since the last purchase, number of purchases and lifetime spend of everybody who has bought."""
-    recency = "bigint(datediff(score_date, last_txn_date)) AS recency_days"
-    return summary.where("frequency > 0").selectExpr(*GRAIN, "last_txn_date", recency, "frequency", "monetary")
+    last_date = "date_sub(score_date, int(recency_days)) AS last_txn_date"
+    return summary.where("frequency > 0").selectExpr(*GRAIN, last_date, *MEASURES)
+
+
+def quintile_cuts(measured: DataFrame, ends: GroupEnds = quantile_ends) -> Cuts:
+    """Where each measure's five groups end among the buyers of each score date. Pass a stored frame."""
+    return exact_cuts(measured, MEASURES, GROUPS, ends)
 
 
 def segment() -> Column:
@@ -48,12 +53,11 @@ def segment() -> Column:
     return first_match([(F.expr(condition), name) for name, condition in SEGMENTS])
 
 
-def score_by_cuts(buyers: DataFrame, cuts: Cuts) -> DataFrame:
-    """Score each measure from 1 to 5, where 5 is best, and name the segment."""
-    recency, frequency, monetary = (group_number(measure, cuts) for measure in MEASURES)
-    scored = buyers.select(
-        *GRAIN, *MEASURES, (GROUPS + 1 - recency).alias("r_score"), frequency.alias("f_score"), monetary.alias("m_score")
-    )
+def with_rfm(summary: DataFrame, cuts: Cuts) -> DataFrame:
+    """Score each measure from 1 to 5, where 5 is best, and name the segment. Non-buyers get nulls."""
+    has_bought = F.expr("frequency > 0")
+    recency, frequency, monetary = (F.when(has_bought, group_number(measure, cuts)) for measure in MEASURES)
+    scored = summary.withColumns({"r_score": GROUPS + 1 - recency, "f_score": frequency, "m_score": monetary})
     return scored.withColumns(
         {
             "rfm_score": F.expr("string(100 * r_score + 10 * f_score + m_score)"),
@@ -63,9 +67,9 @@ def score_by_cuts(buyers: DataFrame, cuts: Cuts) -> DataFrame:
     )
 
 
-def customer_rfm(buyers: DataFrame, ends: GroupEnds = quantile_ends) -> DataFrame:
-    """The RFM table, by exact quintiles among the buyers of each score date. Pass a stored frame."""
-    return score_by_cuts(buyers, exact_cuts(buyers, MEASURES, GROUPS, ends))
+def customer_rfm(measured: DataFrame, cuts: Cuts) -> DataFrame:
+    """The RFM table."""
+    return with_rfm(measured.select(*GRAIN, *MEASURES), cuts)
 
 
 def segment_profile(scored: DataFrame) -> DataFrame:
@@ -84,12 +88,12 @@ def segment_profile(scored: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(job: DataFrame, dashboard: DataFrame) -> DataFrame:
-    """How many customers get each pair of scores from two RFM scorings, per measure."""
-    pairs = ", ".join(f"'{letter.upper()}', job.{letter}_score, dashboard.{letter}_score" for letter in "rfm")
+def reconcile(measured: DataFrame, job_cuts: Cuts, dashboard_cuts: Cuts) -> DataFrame:
+    """How many buyers get each pair of scores from two sets of cuts, per measure."""
+    by_job = with_rfm(measured, job_cuts).withColumnsRenamed({f"{letter}_score": f"{letter}_job" for letter in "rfm"})
+    pairs = ", ".join(f"'{letter.upper()}', {letter}_job, {letter}_score" for letter in "rfm")
     return (
-        job.alias("job")
-        .join(dashboard.alias("dashboard"), GRAIN)
+        with_rfm(by_job, dashboard_cuts)
         .selectExpr(f"stack(3, {pairs}) AS (measure, job_score, dashboard_score)")
         .groupBy("measure", "job_score", "dashboard_score")
         .agg(F.count("*").alias("customer_count"))

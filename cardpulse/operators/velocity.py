@@ -9,6 +9,7 @@ from cardpulse.operators.purchases import GRAIN, history
 from cardpulse.rules import Rules
 
 INSUFFICIENT = "Insufficient History"
+HAS_SPENT = "array_max(month_spends) > 0"
 
 # The label of an unrounded z-score.
 _LABEL = """CASE
@@ -87,34 +88,34 @@ def velocity_weight(score: str, rules: Rules) -> Column:
     return round_half_even(f"greatest(least({weight}, {settings.max_weight}D), {settings.min_weight}D)", 3)
 
 
-def customer_velocity(summary: DataFrame, rules: Rules) -> DataFrame:
-    """The velocity table."""
-    return with_velocity(summary.select(*GRAIN, "month_spends"), rules).drop("month_spends")
-
-
 def with_velocity(summary: DataFrame, rules: Rules) -> DataFrame:
-    """Score the latest active month of ``month_spends`` against the earlier ones, for rows that have any."""
-    months = summary.where("array_max(month_spends) > 0").selectExpr(
+    """Score the latest active month of ``month_spends`` against the earlier ones; nulls if there is none."""
+    months = summary.selectExpr(
         "*",
         "array_remove(month_spends, 0) AS active",
         "bigint(size(active)) AS months_of_data",
         f"months_of_data >= {rules.velocity.min_months} AS has_history",
-        "active[0] AS current_spend",
+        "get(active, 0) AS current_spend",
         "slice(active, 2, if(has_history, size(active), 0)) AS baseline",
     )
-    scored = _against_baseline(months, sample=True).withColumn("velocity_score", round_half_even("z", 4))
-    return scored.withColumn("velocity_weight", velocity_weight("velocity_score", rules)).selectExpr(
+    scored = _against_baseline(months, sample=True).withColumn("score", round_half_even("z", 4))
+    return scored.withColumn("weight", velocity_weight("score", rules)).selectExpr(
         *summary.columns,
         "current_spend",
         "baseline_mean",
         "baseline_std",
-        "velocity_score",
-        f"if(has_history, {_LABEL}, '{INSUFFICIENT}') AS velocity_label",
-        "velocity_weight",
+        "nvl2(current_spend, score, NULL) AS velocity_score",
+        f"nvl2(current_spend, if(has_history, {_LABEL}, '{INSUFFICIENT}'), NULL) AS velocity_label",
+        "nvl2(current_spend, weight, NULL) AS velocity_weight",
         "months_of_data",
     )
 
 
+def customer_velocity(summary: DataFrame, rules: Rules) -> DataFrame:
+    """The velocity table, for the customers who spent anything in the window."""
+    return with_velocity(summary.where(HAS_SPENT).select(*GRAIN, "month_spends"), rules).drop("month_spends")
+
+
 def _against_earlier_months(summary: DataFrame) -> DataFrame:
     months = summary.selectExpr(
         *GRAIN,

@@ -1,12 +1,11 @@
 """The clean tables that scoring starts from: raw feeds cleaned on the way in, or a loaded warehouse."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardpulse.operators import cleaning, engagement
 from cardpulse.operators.dedup import first_per_key
@@ -23,6 +22,12 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _narrowed(transactions: DataFrame, details: Sequence[str], enrich: Step) -> DataFrame:
+    enriched = enrich(transactions)
+    added = [name for name in enriched.columns if name not in transactions.columns]
+    return enriched.selectExpr(*dict.fromkeys([*cleaning.PURCHASE_KEY, *details, *added]))
+
+
 class Inputs(ABC):
     """Clean tables by name."""
 
@@ -34,13 +39,16 @@ class Inputs(ABC):
         """A table as the target of a foreign key."""
         return self.categories if name == "merchant_categories" else self.table(name)
 
-    def purchases(self, enrich: Step = _unchanged) -> DataFrame:
-        """The eligible transactions. ``enrich`` adds columns to each row, as early in the plan as it can."""
-        return enrich(eligible(self.table("transactions")))
+    @abstractmethod
+    def purchases(self, *details: str, enrich: Step = _unchanged) -> DataFrame:
+        """The eligible transactions' customer, merchant, amount and date, and any further ``details``.
+
+        They come laid out for an aggregation per customer. ``enrich`` adds columns before that shuffle.
+        """
 
-    def categorised_purchases(self) -> DataFrame:
-        """The eligible transactions for readers of ``merchant_category``, with unknown ones recoded."""
-        return cleaning.recode_unknown_categories(self.purchases(), self.categories)
+    def categorised_purchases(self, *details: str) -> DataFrame:
+        """The eligible transactions with their ``merchant_category``."""
+        return cleaning.recode_unknown_categories(self.purchases("merchant_category", *details), self.categories)
 
     def events(self, rules: Rules) -> DataFrame:
         """Clicks and email opens on one timeline."""
@@ -81,14 +89,11 @@ class CleanedFeeds(Inputs):
             return cleaning.clean_merchants(raw)
         return cleaning.clean_log(raw, name) if name in cleaning.LOG_COLUMNS else raw
 
-    def purchases(self, enrich: Step = _unchanged) -> DataFrame:
-        """The eligible transactions, laid out for an aggregation per customer. Categories are not recoded.
-
-        The shuffle that removes duplicates is the only one that the transactions go through.
-        """
+    def purchases(self, *details: str, enrich: Step = _unchanged) -> DataFrame:
+        """Remove duplicates in a way that leaves each customer's purchases together, so one shuffle does it all."""
         valid = cleaning.valid_transactions(self.raw("transactions").where(IS_ATTRIBUTABLE), self.as_of)
         firsts = keeping_keys_together(
-            enrich(valid).withColumn("is_completed", F.expr(IS_COMPLETED)),
+            _narrowed(valid, [*details, "seq_no", f"{IS_COMPLETED} AS is_completed"], enrich),
             "customer_id",
             self._is_heavy_customer,
             lambda rows: first_per_key(rows, cleaning.PURCHASE_KEY),
@@ -108,3 +113,8 @@ class LoadedTables(Inputs):
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
+
+    def purchases(self, *details: str, enrich: Step = _unchanged) -> DataFrame:
+        stored = self.table("transactions")
+        rows = _narrowed(eligible(stored), details, enrich)
+        return keeping_keys_together(rows, "customer_id", find_heavy_keys(stored, "customer_id"), _unchanged)

@@ -1,51 +1,58 @@
 """The scoring data flow, for any number of score dates, from one pass over the transactions.
 
-::
+Transactions and engagement events are first reduced to a summary with one row per customer and date.
+Every engine is then a projection of that row::
 
-    transactions -> summary per customer and date -+-> signals -> event scores -> arbitration -+
-                                                   |                          clicks, opens -> scores -+
-                                                   +-> RFM --------------------------------------------+-> priority
-                                                   +-> velocity ---------------------------------------+
+    summary -+-> event scores -> arbitration -> opportunity score -+
+             +-> RFM scores, by cuts found among all rows ---------+-> priority index
+             +-> spend velocity -----------------------------------+
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from enum import Flag, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators import arbitration, engagement, features, life_events, priority, rfm, velocity
+from cardpulse.operators import arbitration, engagement, features, life_events, priority, purchases, rfm, velocity
 from cardpulse.operators.consent import only_consenting
-from cardpulse.operators.purchases import GRAIN, on_dates, summarise
+from cardpulse.operators.purchases import GRAIN, on_dates
+from cardpulse.operators.ranking import Cuts
 from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
-from cardpulse.rules import DEFAULT_RULES, PriorityRules, Rules
+from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import materialize
 
 
 class Part(Flag):
-    """The parts of the purchase summary. Asking only for those in use keeps the pass narrow."""
+    """The parts of the customer summary. Asking only for those in use keeps the pass narrow."""
 
     SIGNALS = auto()
     SIGNAL_DATES = auto()
+    ENGAGEMENT = auto()
     COHORTS = auto()
     RFM = auto()
     VELOCITY = auto()
 
     FEATURES = SIGNALS | COHORTS
     EVENTS = SIGNALS | SIGNAL_DATES
-    PRIORITY = EVENTS | RFM | VELOCITY
+    SCORES = EVENTS | ENGAGEMENT
+    PRIORITY = SCORES | RFM | VELOCITY
     ALL = PRIORITY | COHORTS
 
 
-def purchase_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Part, rules: Rules) -> DataFrame:
-    """Summarise every customer on the dates ``when``, or only its ``(customer_id, score_date)`` pairs."""
+def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Part, rules: Rules) -> DataFrame:
+    """Summarise every buyer on the dates ``when``, or only on its ``(customer_id, score_date)`` pairs."""
+    is_pairs = isinstance(when, DataFrame)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return lookup(rows, when.select(*GRAIN).distinct(), ["customer_id"], "inner") if is_pairs else on_dates(rows, when)
 
     def encode(transactions: DataFrame) -> DataFrame:
         if Part.SIGNALS in parts:
-            transactions = features.encode(transactions, inputs.categories, rules)
+            cities_from = date.min if is_pairs else min(when) - timedelta(features.lookback_days(rules))
+            transactions = features.encode(transactions, inputs.categories, rules, cities_from)
         if Part.SIGNAL_DATES in parts:
             transactions = arbitration.encode(transactions, inputs.table("merchants"), inputs.categories, rules)
         return transactions
@@ -57,14 +64,15 @@ def purchase_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
         Part.RFM: rfm.aggregates,
         Part.VELOCITY: lambda: velocity.aggregates(rules),
     }
-    purchases = inputs.purchases(encode)
-    if isinstance(when, DataFrame):
-        dated = lookup(purchases, when.select("customer_id", "score_date").distinct(), ["customer_id"], "inner")
-    else:
-        dated = on_dates(purchases, when)
+    bought = dated(inputs.purchases(enrich=encode))
     if parts == Part.VELOCITY:
-        dated = dated.where(velocity.in_window(rules))
-    return summarise(dated, *[aggregate for part in parts for aggregate in aggregates[part]()])
+        bought = bought.where(velocity.in_window(rules))
+    summary = purchases.summarise(bought, *[one for part, build in aggregates.items() if part in parts for one in build()])
+    if Part.SIGNALS in parts:
+        summary = features.with_signals(summary, inputs.customers, rules)
+    if Part.ENGAGEMENT in parts:
+        summary = summary.join(engagement.summarise(dated(inputs.events(rules)), rules), GRAIN, "left")
+    return summary
 
 
 class Scoring:
@@ -75,6 +83,7 @@ class Scoring:
         self.dates = dates
         self.parts = parts
         self.rules = rules
+        self._rfm_cuts: dict[bool, Cuts] = {}
 
     @classmethod
     def of_feeds(
@@ -86,18 +95,16 @@ class Scoring:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """The purchase summary. It is stored if customers will be ranked, which reads it several times."""
-        summary = purchase_summary(self.inputs, self.dates, self.parts, self.rules)
-        return materialize(summary) if self.parts & (Part.COHORTS | Part.RFM) else summary
-
-    @cached_property
-    def cohorts(self) -> DataFrame:
-        return features.with_spend_cohort(self.summary)
+        """The customer summary. It is stored if customers will be ranked, which reads it several times."""
+        summary = customer_summary(self.inputs, self.dates, self.parts, self.rules)
+        if self.parts & (Part.COHORTS | Part.RFM):
+            summary = materialize(summary)
+        return features.with_spend_cohort(summary) if Part.COHORTS in self.parts else summary
 
     @cached_property
     def signals(self) -> DataFrame:
-        summary = self.cohorts if Part.COHORTS in self.parts else self.summary
-        return features.spending_signals(summary, self.inputs.customers, self.rules)
+        """The summary of those who consent. Nobody else gets features, event scores or offers."""
+        return self.summary.where("consents")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -113,52 +120,45 @@ class Scoring:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self._with_engagement(self.recommendations)
+        return engagement.customer_scores(self.recommendations, self.rules)
 
     def scores_from(self, feature_table: DataFrame) -> DataFrame:
         """The score table for the customers and signals of a stored feature table."""
-        signal_dates = self.summary.select(*GRAIN, *map(arbitration.latest_column, self.rules.events))
-        signals = feature_table.withColumnRenamed("feature_date", "score_date").join(signal_dates, GRAIN, "left")
-        scored = life_events.with_event_scores(signals, self.rules)
-        return self._with_engagement(arbitration.arbitrate(scored, self.rules))
+        signals = feature_table.withColumnRenamed("feature_date", "score_date")
+        rest = self.summary.drop(*[name for name in signals.columns if name not in GRAIN])
+        scored = life_events.with_event_scores(signals.join(rest, GRAIN, "left"), self.rules)
+        return engagement.customer_scores(arbitration.arbitrate(scored, self.rules), self.rules)
 
     @cached_property
     def buyers(self) -> DataFrame:
-        return rfm.measures(self.summary)
+        return rfm.buyers(self.summary)
+
+    def rfm_cuts(self, consent_first: bool = False) -> Cuts:
+        """The quintile cuts among all buyers, or among the consenting ones."""
+        if consent_first not in self._rfm_cuts:
+            self._rfm_cuts[consent_first] = rfm.quintile_cuts(self._ranked_buyers(consent_first))
+        return self._rfm_cuts[consent_first]
+
+    def _ranked_buyers(self, consent_first: bool) -> DataFrame:
+        return only_consenting(self.buyers, self.inputs.customers) if consent_first else self.buyers
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return self._rfm(self.rules.priority)
+        consent_first = self.rules.priority.consent_first
+        return rfm.customer_rfm(self._ranked_buyers(consent_first), self.rfm_cuts(consent_first))
 
     @cached_property
     def velocity(self) -> DataFrame:
         return velocity.customer_velocity(self.summary, self.rules)
 
     @cached_property
-    def profile(self) -> DataFrame:
-        customers = self.inputs.customers
-        return priority.score_profile(customers, self.rfm, self.scores, self.velocity, self.dates, self.rules)
+    def engines(self) -> DataFrame:
+        """Every consenting customer on every date, with their profile and the columns of all three engines."""
+        results = engagement.with_opportunity(self.recommendations, self.rules)
+        results = rfm.with_rfm(results, self.rfm_cuts(self.rules.priority.consent_first))
+        results = velocity.with_velocity(results, self.rules)
+        return priority.join_engines(self.inputs.customers, self.dates, results)
 
     @cached_property
     def priority(self) -> DataFrame:
-        return priority.customer_priority(self.profile, self.rules)
-
-    def priority_under(self, settings: PriorityRules) -> DataFrame:
-        """The priority table under other fusion settings, without scoring the life events again."""
-        rules = replace(self.rules, priority=settings)
-        scored = self.rfm if settings.consent_first == self.rules.priority.consent_first else self._rfm(settings)
-        customers = self.inputs.customers
-        profile = priority.score_profile(customers, scored, self._stored_scores, self.velocity, self.dates, rules)
-        return priority.customer_priority(profile, rules)
-
-    @cached_property
-    def _stored_scores(self) -> DataFrame:
-        return materialize(self.scores)
-
-    def _with_engagement(self, recommendations: DataFrame) -> DataFrame:
-        events = on_dates(self.inputs.events(self.rules), self.dates)
-        return engagement.opportunity_scores(recommendations, events, self.rules)
-
-    def _rfm(self, settings: PriorityRules) -> DataFrame:
-        buyers = only_consenting(self.buyers, self.inputs.customers) if settings.consent_first else self.buyers
-        return rfm.customer_rfm(buyers)
+        return priority.customer_priority(self.engines, self.rules)

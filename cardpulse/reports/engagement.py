@@ -18,14 +18,15 @@ def engagement_events(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Clicks and email opens on one timeline, valued for engagement scoring."""
-    return engagement.history(_dated_events(spark, data_dir, as_of, rules)).drop("score_date", "seq_no")
+    return engagement.history(_dated_events(spark, data_dir, as_of, rules)).drop("score_date", "seq_no", "days_ago")
 
 
 def engagement_multiplier(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's recency-weighted interest in every offer category, and the multiplier it earns."""
-    return engagement.category_multipliers(_dated_events(spark, data_dir, as_of, rules), rules).drop("score_date")
+    summary = engagement.summarise(_dated_events(spark, data_dir, as_of, rules), rules)
+    return engagement.multipliers(summary, rules).drop("score_date", "channel_multiplier")
 
 
 def channel_diversity(

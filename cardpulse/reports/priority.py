@@ -2,12 +2,10 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardpulse.operators import dashboards, priority
+from cardpulse.operators import dashboards, priority, rfm
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 
@@ -19,7 +17,8 @@ def customer_score_profile(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One wide row per consenting customer with their profile and the results of all three engines."""
-    return Scoring.of_feeds(spark, data_dir, as_of, Part.PRIORITY, rules).profile.drop("score_date")
+    engines = Scoring.of_feeds(spark, data_dir, as_of, Part.PRIORITY, rules).engines
+    return priority.score_profile(engines, rules).drop("score_date")
 
 
 def segment_event_matrix(
@@ -41,8 +40,8 @@ def top_priority_customers(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, count: int = 50
 ) -> DataFrame:
     """The most urgent high-value customers who are approaching a life event."""
-    profile = Scoring.of_feeds(spark, data_dir, as_of, Part.PRIORITY, rules).profile
-    return dashboards.top_priority_customers(priority.with_priority(profile, rules), count)
+    engines = Scoring.of_feeds(spark, data_dir, as_of, Part.PRIORITY, rules).engines
+    return dashboards.top_priority_customers(engines, rules, count)
 
 
 def label_distributions(
@@ -69,12 +68,10 @@ def priority_rule_comparison(
 ) -> DataFrame:
     """How action tiers would shift with multipliers applied once, or with RFM cut among consenting customers."""
     scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.PRIORITY, rules)
-    variants = [
-        scoring.priority_under(replace(rules.priority, **settings)).select(
-            "customer_id", F.lit(name).alias("variant"), F.col("action_tier").alias("variant_tier")
-        )
-        for name, settings in RULE_VARIANTS.items()
-    ]
-    in_use = scoring.priority_under(rules.priority).selectExpr("customer_id", "action_tier AS default_tier")
-    compared = reduce(DataFrame.unionByName, variants).join(in_use, "customer_id")
+    rows = priority.with_priority(scoring.engines, rules).withColumnRenamed("action_tier", "default_tier")
+    for name, changes in RULE_VARIANTS.items():
+        variant = replace(rules, priority=replace(rules.priority, **changes))
+        rescored = rfm.with_rfm(rows, scoring.rfm_cuts(variant.priority.consent_first))
+        rows = priority.with_priority(rescored, variant).withColumnRenamed("action_tier", name)
+    compared = rows.unpivot("default_tier", list(RULE_VARIANTS), "variant", "variant_tier")
     return dashboards.count_by(compared, "variant", "default_tier", "variant_tier")

@@ -14,14 +14,14 @@ from cardpulse.sources.scratch import materialize
 
 def rolling_category_spend(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For every completed transaction, the customer's spend in its category over the trailing 90 days."""
-    rows = CleanedFeeds(spark, data_dir, as_of).categorised_purchases()
+    rows = CleanedFeeds(spark, data_dir, as_of).categorised_purchases("seq_no", "txn_id")
     columns = ["seq_no", "txn_id", "customer_id", "merchant_category", "txn_date", "amount"]
     return purchases.rolling_category_spend(materialize(rows.select(*columns)))
 
 
 def spend_cohorts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """All buyers in three equal groups by lifetime spend."""
-    cohorts = Scoring.of_feeds(spark, data_dir, as_of, Part.COHORTS).cohorts
+    cohorts = Scoring.of_feeds(spark, data_dir, as_of, Part.COHORTS).summary
     return cohorts.select("customer_id", "total_spend", "spend_cohort")
 
 
@@ -36,7 +36,7 @@ def spend_shift_features(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 def signal_recency(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """When each customer last bought from a merchant of each life event, which settles close scores."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    bought = feeds.purchases(lambda rows: features.with_merchant_category(rows, feeds.table("merchants")))
+    bought = feeds.purchases(enrich=lambda rows: features.with_merchant_category(rows, feeds.table("merchants")))
     return features.signal_recency(bought, feeds.categories)
 
 

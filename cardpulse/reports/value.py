@@ -9,20 +9,20 @@ from cardpulse.functions.dates import monthly_dates
 from cardpulse.operators import rfm
 from cardpulse.operators.ranking import equal_ends
 from cardpulse.plans.inputs import CleanedFeeds
-from cardpulse.plans.scoring import Part, Scoring, purchase_summary
+from cardpulse.plans.scoring import Part, Scoring, customer_summary
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 
 
 def rfm_raw(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Days since the last purchase, number of purchases and lifetime spend per customer."""
-    summary = purchase_summary(CleanedFeeds(spark, data_dir, as_of), [as_of], Part.RFM, DEFAULT_RULES)
-    return rfm.measures(summary).drop("score_date")
+    summary = customer_summary(CleanedFeeds(spark, data_dir, as_of), [as_of], Part.RFM, DEFAULT_RULES)
+    return rfm.buyers(summary).drop("score_date")
 
 
 def rfm_equal_groups(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """RFM scores for dashboards, which cut each measure into five groups of equal size."""
     buyers = Scoring.of_feeds(spark, data_dir, as_of, Part.RFM).buyers
-    return rfm.customer_rfm(buyers, equal_ends).drop("score_date", "segment")
+    return rfm.customer_rfm(buyers, rfm.quintile_cuts(buyers, equal_ends)).drop("score_date", "segment")
 
 
 def rfm_segment_profile(
@@ -35,7 +35,7 @@ def rfm_segment_profile(
 def rfm_reconciliation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Where the RFM job's quintiles and the dashboards' equal groups agree and differ."""
     scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.RFM)
-    return rfm.reconcile(scoring.rfm, rfm.customer_rfm(scoring.buyers, equal_ends))
+    return rfm.reconcile(scoring.buyers, scoring.rfm_cuts(), rfm.quintile_cuts(scoring.buyers, equal_ends))
 
 
 def segment_migration(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, months: int = 5) -> DataFrame:

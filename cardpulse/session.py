@@ -9,7 +9,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One scoring run generates about 200 classes, twice what the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, and the wide customer summary can produce one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,14 +1,18 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardpulse.sources.files import unique_path
+from cardpulse.sources.files import staging_folder, unique_path
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -31,6 +35,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return unique_path(shared_folder(spark), label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what :func:`materialize` stores within the block, once the block has succeeded."""
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now into the shared folder, and read them from there, in the session ``spark`` if given.
 
@@ -38,7 +53,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     and gives the optimizer the true size to choose a join by.
     """
     spark = spark or rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = unique_path(_scope.get() or shared_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

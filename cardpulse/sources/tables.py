@@ -10,6 +10,7 @@ import json
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from cardpulse.sources.scratch import materialize
 class Table:
     """A stored table, optionally partitioned by one non-null date or integer column.
 
-    Rows are bound to ``schema`` by column name. Without one, the first write or read supplies it.
+    Rows are bound to ``schema`` by column name. Without one, the first write supplies it and it is noted
+    for later readers.
     """
 
     spark: SparkSession
@@ -36,7 +38,7 @@ class Table:
         return posixpath.basename(self.path.rstrip("/"))
 
     def exists(self) -> bool:
-        return self._has_data() or self._unfinished_change() is not None
+        return self._has_data() or self._read_note("change") is not None
 
     def partitions(self) -> list[str]:
         """The partition values that have a folder, as text."""
@@ -46,7 +48,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none if a table of known schema has not been written yet."""
-        change = self._unfinished_change()
+        change = self._read_note("change")
         if change is None:
             return self._scan()
         staged = self._staged_rows(change)
@@ -60,20 +62,18 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self._finish_change()
-        self._write(rows, self.path)
+        self._write(rows)
 
     def needs_seed(self) -> bool:
         """Whether the table is missing, or a stop left it with only some of its starting rows."""
-        if files.exists(self.spark, self._seed_note) and files.read_text(self.spark, self._seed_note) != "done":
-            return True
-        return not self.exists()
+        return bool(self._read_note("seeding")) or not self.exists()
 
     def seed(self, starting_rows: Callable[[], DataFrame]) -> None:
         """Give the table its starting rows, unless it already has contents of its own."""
         if self.needs_seed():
-            files.write_text(self.spark, self._seed_note, "started")
+            self._write_note("seeding", True)
             self.overwrite(starting_rows())
-            files.write_text(self.spark, self._seed_note, "done")
+            self._write_note("seeding", False)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace exactly the partitions ``values``, clearing those for which there are no rows."""
@@ -114,54 +114,50 @@ class Table:
     def _rewrite(self, rows: DataFrame, partitions: list[str] | None) -> None:
         with files.staging_folder(self.spark, self._staging) as folder:
             self._bind(rows).write.mode("append").parquet(folder)
-            change = {"rows": posixpath.basename(folder), "partitions": partitions, "schema": self.schema.jsonValue()}
-            files.write_text(self.spark, self._change_note, json.dumps(change))
+            change = {"rows": posixpath.basename(folder), "partitions": partitions}
+            self._write_note("schema", self.schema.jsonValue())
+            self._write_note("change", change)
             self._apply(change)
 
     def _apply(self, change: dict) -> None:
         if self.partition_by is None:
-            self._write(self._staged_rows(change), self.path)
+            self._write(self._staged_rows(change))
         else:
             self._write_partitions(self._staged_rows(change), change["partitions"])
-        files.write_text(self.spark, self._change_note, "null")
+        self._write_note("change", None)
 
     def _finish_change(self) -> None:
-        if change := self._unfinished_change():
+        if change := self._read_note("change"):
             self._apply(change)
 
-    def _unfinished_change(self) -> dict | None:
-        if not files.exists(self.spark, self._change_note):
-            return None
-        try:
-            return json.loads(files.read_text(self.spark, self._change_note))
-        except json.JSONDecodeError:
-            # The note is only ever written while the table is whole, so a torn one can be ignored.
-            return None
-
     def _staged_rows(self, change: dict) -> DataFrame:
-        self.schema = self.schema or StructType.fromJson(change["schema"])
-        return self.spark.read.schema(self.schema).parquet(f"{self._staging}/{change['rows']}")
+        return self.spark.read.schema(self._known_schema()).parquet(f"{self._staging}/{change['rows']}")
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str = "static") -> None:
         writer = self._bind(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=self.partition_by)
+        self._write_note("schema", self.schema.jsonValue())
+        writer.parquet(self.path, partitionBy=self.partition_by)
 
     def _write_partitions(self, rows: DataFrame, values: list[str]) -> None:
         folders = [f"{self.path}/{self.partition_by}={value}" for value in values]
         before = [files.list_names(self.spark, folder) for folder in folders]
-        self._write(rows.where(self._in_partitions(values)), self.path, "dynamic")
+        self._write(rows.where(self._in_partitions(values)), "dynamic")
         # A dynamic overwrite passes over partitions that get no rows, which would keep their old ones.
         for folder, names in zip(folders, before, strict=True):
             if files.list_names(self.spark, folder) == names:
                 self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _scan(self) -> DataFrame:
+        schema = self._known_schema()
         if not self._has_data():
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
             return self._no_rows()
-        self.schema = self.schema or self.spark.read.parquet(self.path).schema
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
+
+    def _known_schema(self) -> StructType:
+        if self.schema is None:
+            noted = self._read_note("schema")
+            self.schema = StructType.fromJson(noted) if noted else self.spark.read.parquet(self.path).schema
+        return self.schema
 
     def _bind(self, rows: DataFrame) -> DataFrame:
         self.schema = self.schema or rows.schema
@@ -184,13 +180,16 @@ class Table:
     def _staging(self) -> str:
         return posixpath.join(posixpath.dirname(self.path.rstrip("/")), "_staging", self.name)
 
-    @property
-    def _change_note(self) -> str:
-        return f"{self._staging}/change.json"
+    def _write_note(self, subject: str, value: Any) -> None:
+        files.write_text(self.spark, f"{self._staging}/{subject}.json", json.dumps(value))
 
-    @property
-    def _seed_note(self) -> str:
-        return f"{self._staging}/seed"
+    def _read_note(self, subject: str) -> Any:
+        path = f"{self._staging}/{subject}.json"
+        try:
+            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+        except json.JSONDecodeError:
+            # Notes are only written while the table is whole, so a torn one can be ignored.
+            return None
 
 
 def _cast(value: str, field: StructField) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardpulse.operators import cleaning, engagement, funnel
-from cardpulse.operators.purchases import GRAIN, on_dates
+from cardpulse.operators.purchases import on_dates
 from cardpulse.sources.scratch import materialize
 from cardpulse.streaming.runtime import Live, LiveTable, add_to_totals, first_arrivals
 
@@ -15,10 +15,8 @@ def engagement_multiplier(live: Live) -> LiveTable:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         affected = events.add(batch, batch_id).select("customer_id").distinct()
-        dated = on_dates(events.rows_for(affected), [live.static.as_of])
-        channels = engagement.channel_diversity(dated, rules).select(*GRAIN, "channel_multiplier")
-        current = engagement.category_multipliers(dated, rules).join(channels, GRAIN, "left")
-        multipliers.merge(remove=affected, insert=current.fillna({"channel_multiplier": 1.0}).drop("score_date"))
+        summary = engagement.summarise(on_dates(events.rows_for(affected), [live.static.as_of]), rules)
+        multipliers.merge(remove=affected, insert=engagement.multipliers(summary, rules).drop("score_date"))
 
     logs = [cleaning.standardise_log(live.read(log), log) for log in ("campaign_clicks", "email_opens")]
     firsts = first_arrivals(engagement.timeline(*logs, rules), ["event_type", "event_id"])

@@ -13,6 +13,7 @@ from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.csv_files import READ_OPTIONS
 from cardpulse.sources.feeds import dataset_name
 from cardpulse.sources.schemas import INPUTS
+from cardpulse.sources.scratch import scratch_scope
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 
@@ -76,6 +77,11 @@ class Live:
 
     def start(self, rows: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], None]) -> LiveTable:
         """Start keeping ``table``, from where the last run stopped. ``on_batch`` must be safe to repeat."""
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                on_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.warehouse.path(f"_progress/{table.name}")
         writer = rows.writeStream.outputMode("update").trigger(**trigger).option("checkpointLocation", progress)
@@ -84,7 +90,7 @@ class Live:
         try:
             for key, value in unset.items():
                 self.spark.conf.set(key, value)
-            return LiveTable(writer.foreachBatch(on_batch).start(), table)
+            return LiveTable(writer.foreachBatch(run_batch).start(), table)
         finally:
             for key in unset:
                 self.spark.conf.unset(key)

@@ -52,7 +52,8 @@ def life_event_alerts(live: Live) -> LiveTable:
         affected = recent.add(batch, batch_id).select("customer_id").distinct()
         purchases = features.encode(recent.rows_for(affected), live.static.categories, rules)
         summary = summarise(on_dates(purchases, [as_of]), *features.aggregates(rules))
-        scored = life_events.with_event_scores(features.spending_signals(summary, live.static.customers, rules), rules)
+        signals = features.with_signals(summary, live.static.customers, rules).where("consents")
+        scored = life_events.with_event_scores(signals, rules)
         alerts.merge(remove=affected, insert=life_events.qualified_events(scored, rules).drop("score_date"))
 
     since = as_of - timedelta(features.lookback_days(rules))
@@ -66,8 +67,9 @@ def spend_velocity(live: Live) -> LiveTable:
     month_by_month = f"zip_with({{stored}}, {{new}}, (a, b) -> cast(a + b AS {MONEY}))"
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        spend = summarise(on_dates(batch, [as_of]), *velocity.aggregates(rules)).drop("score_date")
-        totals = add_to_totals(table, materialize(spend, live.spark), ["customer_id"], batch_id, month_by_month)
+        spend = summarise(on_dates(batch, [as_of]), *velocity.aggregates(rules)).where(velocity.HAS_SPENT)
+        spend = materialize(spend.drop("score_date"), live.spark)
+        totals = add_to_totals(table, spend, ["customer_id"], batch_id, month_by_month)
         scored = velocity.with_velocity(totals, rules)
         table.merge(remove=scored.select("customer_id"), insert=scored)
 

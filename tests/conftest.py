@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cardpulse.session import build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -34,3 +35,23 @@ def medium_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory) -> str:
+    return write_odd_tables(small_data, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""Comparing results in tests."""
+"""Comparing results and interrupting jobs in tests."""
 
 import math
 from pathlib import Path
@@ -7,6 +7,18 @@ import duckdb
 from pyspark.sql import DataFrame
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
