@@ -1,7 +1,6 @@
 """Dates and zone-less timestamps. Nothing here depends on the session's time zone."""
 
 import calendar
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,16 +9,16 @@ from pyspark.sql import functions as F
 ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 SLASH_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
-# Readings of a date written with slashes, in the order in which they are tried.
-MONTH_FIRST = ("M/d/yyyy", "d/M/yyyy")
-DAY_FIRST = ("d/M/yyyy", "M/d/yyyy")
+# The readings of a date with slashes: month first, then day first.
+SLASH_FORMATS = ("M/d/yyyy", "d/M/yyyy")
 
 _FIRST_INSTANT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def parse_date(text: Column, slash_formats: Sequence[str] = MONTH_FIRST) -> Column:
+def parse_date(text: Column, day_first: bool = False) -> Column:
     """Read ``yyyy-MM-dd`` or a date with slashes. Padded, impossible or other text gives null."""
-    with_slashes = F.coalesce(*[F.try_to_date(text, pattern) for pattern in slash_formats])
+    patterns = reversed(SLASH_FORMATS) if day_first else SLASH_FORMATS
+    with_slashes = F.coalesce(*[F.try_to_date(text, pattern) for pattern in patterns])
     return F.when(text.rlike(ISO_DATE_SHAPE) & ~text.startswith("0000"), text.try_cast("date")).when(
         text.rlike(SLASH_DATE_SHAPE) & ~text.endswith("0000"), with_slashes
     )

@@ -39,20 +39,19 @@ def round_half_even(value: str, places: int) -> Column:
 def ratio_half_up(numerator: str, denominator: str, precision: int, places: int) -> Column:
     """The exact ratio as ``decimal(precision, places)``, halves away from zero; null when dividing by 0.
 
-    The arguments have at most two places and the denominator is not negative. Taking the remainder
-    off first keeps the division exact, so the result is rounded only once.
+    The arguments have at most two places and the denominator is not negative. Whole-number division
+    keeps the result from being rounded twice; it uses bigints where they suffice, being far quicker.
     """
     top, bottom = f"cast({numerator} AS decimal(26,2))", f"nullif(cast({denominator} AS decimal(24,2)), 0)"
-    shifted = f"(abs({top}) * {2 * 10**places} + {bottom})"
-    units = f"cast(({shifted} - {shifted} % (2 * {bottom})) / (2 * {bottom}) AS decimal(30,0))"
-    return F.expr(f"cast({units} * if({top} < 0, -1E-{places}BD, 1E-{places}BD) AS decimal({precision},{places}))")
+    doubled = 2 * 10**places
+    in_bigints = f"(abs(bigint({top} * 100)) * {doubled} + bigint({bottom} * 100)) div bigint({bottom} * 200)"
+    shifted = f"(abs({top}) * {doubled} + {bottom})"
+    in_decimals = f"cast(({shifted} - {shifted} % (2 * {bottom})) / (2 * {bottom}) AS decimal(30,0))"
+    units = f"if(greatest(abs({top}), {bottom}) < {10 ** (16 - places)}, {in_bigints}, {in_decimals})"
+    unit = f"if({top} < 0, -1E-{places}BD, 1E-{places}BD)"
+    return F.expr(f"cast({units} * {unit} AS decimal({precision},{places}))")
 
 
 def rate(numerator: Column | str, denominator: Column | str) -> Column:
     """A count over a count as an unrounded double, 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a non-null value to a range."""
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))

@@ -11,10 +11,11 @@ from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources.csv_files import write_csv
-from cardpulse.sources.scratch import materialize
+from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.warehouse import Warehouse
 
 
+@discards_scratch
 def target_leads(
     spark: SparkSession,
     data_dir: str,
@@ -25,12 +26,14 @@ def target_leads(
     products: list[str] | None = None,
 ) -> DataFrame:
     """Export complete, ranked lead lists as CSV for the campaign tool, one folder per life event."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.SCORES, rules)
-    leads = dashboards.rank_leads(scoring.scores.join(scoring.inputs.customers, "customer_id"), events, products)
-    write_csv(leads, Warehouse(spark, output_dir).path(f"leads/{as_of}"), folder_per="top_event")
+    scoring, warehouse = Scoring.of_feeds(spark, data_dir, as_of, Part.SCORES, rules), Warehouse(spark, output_dir)
+    scored_customers = scoring.scores.join(scoring.inputs.customers, "customer_id")
+    leads = warehouse.publish("target_leads", dashboards.rank_leads(scored_customers, events, products))
+    write_csv(leads, warehouse.path(f"leads/{as_of}"), folder_per="top_event")
     return leads
 
 
+@discards_scratch
 def campaign_feedback_run(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +58,7 @@ def store_campaign(
 ) -> DataFrame:
     """Replace one date's offers and outcomes, numbered after those of all other dates, and report on them."""
     offers = materialize(campaigns.send_offers(recommendations, score_date, rules))
-    later_purchases = inputs.categorised_purchases().where(F.col("txn_date") > score_date)
+    later_purchases = inputs.categorised_purchases().union().where(F.col("txn_date") > score_date)
     spend = campaigns.daily_event_spend(later_purchases, inputs.categories)
     outcomes = campaigns.as_conversions(campaigns.attribute_purchases(offers, spend, rules))
 

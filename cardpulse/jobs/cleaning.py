@@ -11,17 +11,23 @@ from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.csv_files import read_csv, write_csv
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.schemas import CLEAN_FEEDS
-from cardpulse.sources.scratch import small_table
+from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 
+@discards_scratch
 def clean_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    day_first: bool = False,
 ) -> DataFrame:
     """Clean the seven raw exports into CSV datasets, write a JSON report and return the row summary."""
-    return write_clean_files(CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir))
+    return write_clean_files(CleanedFeeds(spark, data_dir, as_of, day_first=day_first), Warehouse(spark, output_dir))
 
 
+@discards_scratch
 def rejected_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -32,22 +38,24 @@ def rejected_transactions(
 
 def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     """Replace ``clean/<feed>.csv`` and ``reports/cleaning.json``. Clean rows are counted as read back."""
-    started_at = datetime.now(timezone.utc)
+    started_at = datetime.now(timezone.utc).isoformat(timespec="seconds")
 
     def clean(name: str) -> dict:
         raw = feeds.raw(name)
         write_csv(feeds.table(name), _clean_path(warehouse, name))
         entry = {"raw_rows": raw.count(), "clean_rows": read_clean_file(warehouse, name).count()}
         if name == "transactions":
-            entry["anomalies"] = cleaning.transaction_anomalies(raw, feeds.categories, feeds.as_of).first().asDict()
+            counters = cleaning.transaction_anomalies(raw, feeds.categories, feeds.as_of, feeds.day_first)
+            entry["anomalies"] = counters.first().asDict()
         if name == "offer_views":
             entry["anomalies"] = cleaning.offer_view_anomalies(raw).first().asDict()
         return entry
 
     datasets = for_each(feeds.spark, CLEAN_FEEDS, clean)
-    warehouse.report("cleaning", run_time=started_at.isoformat(timespec="seconds"), as_of=feeds.as_of, datasets=datasets)
+    warehouse.report("cleaning", run_time=started_at, as_of=feeds.as_of, datasets=datasets)
     counts = [(name, entry["raw_rows"], entry["clean_rows"]) for name, entry in datasets.items()]
-    return cleaning.cleaning_summary(small_table(feeds.spark, counts, "table_name string, raw_rows bigint, clean_rows bigint"))
+    columns = "table_name string, raw_rows bigint, clean_rows bigint"
+    return cleaning.cleaning_summary(small_table(feeds.spark, counts, columns))
 
 
 def read_clean_file(warehouse: Warehouse, name: str) -> DataFrame:

@@ -8,10 +8,11 @@ from cardpulse.jobs.parallel import for_each
 from cardpulse.operators import campaigns, dashboards, priority, rfm, velocity
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import materialize, small_table
+from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 
+@discards_scratch
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,

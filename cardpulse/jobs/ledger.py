@@ -11,11 +11,12 @@ from cardpulse.operators import ledger
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.feeds import read_feed
-from cardpulse.sources.scratch import materialize
+from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 
 
+@discards_scratch
 def transaction_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the good lines of delivered transaction files as a typed table, and quarantine the bad ones."""
     warehouse = Warehouse(spark, output_dir)
@@ -25,6 +26,7 @@ def transaction_file_ingest(spark: SparkSession, data_dir: str, output_dir: str
     return accepted.unionByName(rejected.drop("line_text"), allowMissingColumns=True)
 
 
+@discards_scratch
 def ledger_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def ledger_merge(
     return stored.read()
 
 
+@discards_scratch
 def ledger_archive(
     spark: SparkSession,
     data_dir: str,
@@ -64,8 +67,9 @@ def open_ledger(feeds: CleanedFeeds, warehouse: Warehouse) -> Table:
 def merge_changes(stored: Table, changes: DataFrame) -> None:
     """Apply the changes that are newer than the ledger, rewriting only the months they leave or enter."""
     due = materialize(ledger.unapplied(changes, stored.read()))
-    months = due.selectExpr("explode(array(txn_month, stored_month))").dropna().distinct().collect()
-    stored.merge(remove=due.select("txn_id"), insert=due.drop("stored_month"), partitions=[month for (month,) in months])
+    touched = due.selectExpr("explode(array(txn_month, stored_month))").dropna().distinct()
+    months = [month for (month,) in touched.collect()]
+    stored.merge(remove=due.select("txn_id"), insert=due.drop("stored_month"), partitions=months)
 
 
 def archive_months(live: Table, archive: Table, before: date) -> None:

@@ -17,6 +17,7 @@ from cardpulse.operators.purchases import GRAIN
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from cardpulse.sources.scratch import discards_scratch
 from cardpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,14 @@ class StageFailed(RuntimeError):
     """A stage of the nightly run failed, and the stages after it were not started."""
 
 
+@discards_scratch
 def nightly_scoring_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
+    day_first: bool = False,
     start_at: str = "clean",
 ) -> DataFrame:
     """Clean, load, score and make offers for one date, and return the priorities with their campaign groups.
@@ -40,7 +43,7 @@ def nightly_scoring_run(
     or name the failed stage in ``start_at``. ``reports/nightly/<date>.json`` has each stage's outcome.
     """
     warehouse = Warehouse(spark, output_dir)
-    stages = _stages(CleanedFeeds(spark, data_dir, as_of), warehouse, as_of, rules)
+    stages = _stages(CleanedFeeds(spark, data_dir, as_of, day_first=day_first), warehouse, as_of, rules)
     if start_at not in stages:
         raise ValueError(f"start_at must be one of {list(stages)}")
 

@@ -12,7 +12,7 @@ from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import small_table
+from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 
@@ -26,11 +26,13 @@ PERSONAL_TABLES = (
 )
 
 
+@discards_scratch
 def opt_out_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge opt-out requests and reinstatements into the registry, keeping one current entry per customer."""
     return update_registry(CleanedFeeds(spark, data_dir), Warehouse(spark, output_dir))
 
 
+@discards_scratch
 def opt_out_purge(
     spark: SparkSession,
     data_dir: str,

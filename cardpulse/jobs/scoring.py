@@ -9,10 +9,11 @@ from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.ranking import Cut, Cuts, approximate_cuts, quantile_ends
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import small_table
+from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 
+@discards_scratch
 def customer_features(
     spark: SparkSession,
     data_dir: str,
@@ -25,6 +26,7 @@ def customer_features(
     return Warehouse(spark, output_dir).publish("customer_features", scoring.features)
 
 
+@discards_scratch
 def customer_rfm(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +39,7 @@ def customer_rfm(
     return store_rfm(Warehouse(spark, output_dir), scoring.rfm, as_of)
 
 
+@discards_scratch
 def customer_scores(
     spark: SparkSession,
     data_dir: str,
@@ -49,6 +52,7 @@ def customer_scores(
     return store_scores(Warehouse(spark, output_dir), scoring.scores, as_of)
 
 
+@discards_scratch
 def customer_velocity(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +65,7 @@ def customer_velocity(
     return store_velocity(Warehouse(spark, output_dir), scoring.velocity, as_of)
 
 
+@discards_scratch
 def customer_priority(
     spark: SparkSession,
     data_dir: str,
@@ -73,6 +78,7 @@ def customer_priority(
     return store_priority(Warehouse(spark, output_dir), scoring.priority, as_of, rules)
 
 
+@discards_scratch
 def approx_rfm_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -87,7 +93,7 @@ def approx_rfm_scores(
     columns = "measure string, quintile int, upper_bound decimal(22,2)"
     warehouse.publish("rfm_boundaries", small_table(spark, boundaries, columns))
     scored = rfm.customer_rfm(buyers, stored_rfm_cuts(warehouse, as_of))
-    return scored.drop("score_date", "rfm_score", "rfm_combined")
+    return warehouse.publish("approx_rfm_scores", scored.drop("score_date", "rfm_score", "rfm_combined"))
 
 
 def stored_rfm_cuts(warehouse: Warehouse, score_date: date) -> Cuts:

@@ -10,7 +10,7 @@ from cardpulse.functions.numbers import rate
 from cardpulse.learning.offers import scored_offers
 from cardpulse.operators.life_events import MAX_SCORE
 from cardpulse.rules import DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import small_table
+from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 
@@ -19,6 +19,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     return sweep(scored_offers(spark, data_dir, rules), rules, step)
 
 
+@discards_scratch
 def score_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -28,7 +29,8 @@ def score_calibration(
 
 def _outcomes_by_score(offers: DataFrame, step: int) -> DataFrame:
     point = F.expr(f"int(floor(score) div {step} * {step}) AS score_point")
-    return offers.groupBy("life_event", point).agg(F.count("*").alias("offers"), F.sum("converted").alias("conversions"))
+    counts = [F.count("*").alias("offers"), F.sum("converted").alias("conversions")]
+    return offers.groupBy("life_event", point).agg(*counts)
 
 
 def sweep(offers: DataFrame, rules: Rules, step: int) -> DataFrame:

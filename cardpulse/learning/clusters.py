@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF
-from cardpulse.sources.scratch import materialize, small_table
+from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 AXES = {"recency": "ln(1 + recency_days)", "frequency": "ln(frequency)", "monetary": "ln(monetary)"}
@@ -19,6 +19,7 @@ _UNIT = 2**40
 Centres = Mapping[str, Sequence[float]]
 
 
+@discards_scratch
 def rfm_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -31,8 +32,9 @@ def rfm_clusters(
     assigned, centres, iterations = settle(points, max_iterations)
     rows = [(name, *centre, iterations) for name, centre in centres.items()]
     columns = f"cluster_name string, {', '.join(f'{axis} double' for axis in AXES)}, iterations int"
-    Warehouse(spark, output_dir).publish("rfm_cluster_centres", small_table(spark, rows, columns))
-    return assigned.select("customer_id", "segment", "cluster_name")
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.publish("rfm_cluster_centres", small_table(spark, rows, columns))
+    return warehouse.publish("rfm_clusters", assigned.select("customer_id", "segment", "cluster_name"))
 
 
 def standardised_points(scored: DataFrame) -> DataFrame:

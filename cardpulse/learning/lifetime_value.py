@@ -20,7 +20,7 @@ from cardpulse.operators.rfm import UNSCORED
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import materialize
+from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.warehouse import Warehouse
 
 PERIOD_DAYS = 182
@@ -42,6 +42,7 @@ class Economics:
     years: int = 3
 
 
+@discards_scratch
 def customer_lifetime_value(
     spark: SparkSession,
     data_dir: str,

@@ -16,7 +16,7 @@ from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import materialize
+from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.warehouse import Warehouse
 
 # The customer's profile as model inputs. The self-reported life stage is deliberately not among them.
@@ -41,6 +41,7 @@ OFFER_NUMBERS = {
 _PRIOR_VIEWS = 10
 
 
+@discards_scratch
 def conversion_propensity_model(
     spark: SparkSession,
     data_dir: str,
@@ -49,29 +50,34 @@ def conversion_propensity_model(
     holdout_from: date = date(2026, 2, 1),
 ) -> DataFrame:
     """Learn from earlier campaigns which offers convert, and predict the offers from ``holdout_from`` on."""
+    warehouse = Warehouse(spark, output_dir)
     offers = describe_offers(CleanedFeeds(spark, data_dir, as_of=date.max), rules)
     predictions = _train_and_predict(
-        Warehouse(spark, output_dir),
+        warehouse,
         "conversion_propensity",
         offers.withColumns({"outcome": F.expr("int(converted = 1)"), "held_out": F.col("score_date") >= holdout_from}),
         numbers=[*OFFER_NUMBERS, "age_decades_over_40"],
         labels=["top_event", "group_type", "income_band", "card_type"],
     )
-    return predictions.select("conversion_id", *GRAIN, "converted", "probability")
+    result = predictions.select("conversion_id", *GRAIN, "converted", "probability")
+    return warehouse.publish("conversion_predictions", result)
 
 
+@discards_scratch
 def offer_click_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, holdout_from: date = date(2026, 5, 1)
 ) -> DataFrame:
     """Learn from earlier impressions which get clicked, and predict those from ``holdout_from`` on."""
+    warehouse = Warehouse(spark, output_dir)
     predictions = _train_and_predict(
-        Warehouse(spark, output_dir),
+        warehouse,
         "offer_click",
         describe_views(CleanedFeeds(spark, data_dir), holdout_from),
         numbers=["click_habit", "age_decades_over_40"],
         labels=["channel", "placement_id", "offer_category", "day_part", "income_band", "card_type"],
     )
-    return predictions.selectExpr("view_id", "customer_id", "outcome AS was_clicked", "probability")
+    result = predictions.selectExpr("view_id", "customer_id", "outcome AS was_clicked", "probability")
+    return warehouse.publish("click_predictions", result)
 
 
 def _train_and_predict(

@@ -21,7 +21,7 @@ from cardpulse.operators.features import signal_columns
 from cardpulse.operators.life_events import MAX_SCORE
 from cardpulse.plans.scoring import Part
 from cardpulse.rules import DEFAULT_RULES, LifeEvent, Rules
-from cardpulse.sources.scratch import materialize, small_table
+from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 _SURVIVING_SHARE = 0.2
@@ -35,6 +35,7 @@ class Outcome(NamedTuple):
         return self.conversions - contact_cost * self.contacts
 
 
+@discards_scratch
 def rule_recalibration(
     spark: SparkSession,
     data_dir: str,
@@ -93,15 +94,18 @@ def replay(cases: DataFrame, candidates: Sequence[Rules]) -> list[Outcome]:
     than running it. They get the rules as plain data and need not have this package installed.
     """
     rule_sets = [([asdict(event) for event in rules.events], rules.close_gap) for rules in candidates]
-    strengths = {
-        "saturating": lambda value, limit: np.minimum(value / limit, 1),
-        "stepped": lambda value, limit: 0.5 * (value >= limit) + 0.5 * (value >= limit - 1),
-        "above": lambda value, limit: value > limit,
-    }
+
+    def points_for(columns: dict, feature: str, weight: float, kind: str, limit: float) -> np.ndarray:
+        value = columns[feature]
+        if kind == "saturating":
+            return weight * np.minimum(value / limit, 1)
+        if kind == "stepped":
+            return weight * np.select([value >= limit, value >= limit - 1], [1, 0.5])
+        return weight * (value > limit)
 
     def winners(columns: dict, events: list[dict], close_gap: float) -> np.ndarray:
         """The place of each case's winning event, or -1."""
-        points = [[s["weight"] * strengths[s["kind"]](columns[s["feature"]], s["limit"]) for s in e["signals"]] for e in events]
+        points = [[points_for(columns, **signal) for signal in event["signals"]] for event in events]
         scores = np.minimum([sum(terms) for terms in points], MAX_SCORE)
         qualified = scores >= [[event["threshold"]] for event in events]
         close = qualified & (np.where(qualified, scores, 0).max(axis=0) - scores <= close_gap)
@@ -147,7 +151,8 @@ def _breed(parents: Sequence[Rules], spread: float, random: np.random.Generator)
     events = [pair[random.integers(2)] for pair in zip(first.events, second.events, strict=True)]
     events = [_mutate(event, spread, random) if random.random() < 0.4 else event for event in events]
     order = np.argsort(np.argsort([event.priority + random.normal(0, 3 * spread) for event in events]))
-    return replace(first, events=tuple(replace(e, priority=int(place) + 1) for e, place in zip(events, order, strict=True)))
+    ranked = [replace(event, priority=int(place) + 1) for event, place in zip(events, order, strict=True)]
+    return replace(first, events=tuple(ranked))
 
 
 def _mutate(event: LifeEvent, spread: float, random: np.random.Generator) -> LifeEvent:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cardpulse.learning.offers import scored_offers
 from cardpulse.operators.life_events import MAX_SCORE
 from cardpulse.rules import DEFAULT_RULES, LifeEvent, Rules
-from cardpulse.sources.scratch import small_table
+from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 # A weighted sum this close below a threshold has reached it; the gap is floating-point noise.
 _TOLERANCE = 1e-9
 
 
+@discards_scratch
 def signal_weight_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES, step: int = 5
 ) -> DataFrame:
@@ -35,6 +36,7 @@ def signal_weight_grid_search(
     return small_table(spark, rows, columns)
 
 
+@discards_scratch
 def signal_weight_tuning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

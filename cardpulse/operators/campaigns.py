@@ -133,7 +133,8 @@ def event_precision(offers: DataFrame, rules: Rules) -> DataFrame:
         offers.groupBy("score_date")
         .agg(F.array(*events).alias("events"))
         .selectExpr("score_date", "inline(events)")
-        .select("score_date", "top_event", "offers", "conversions", rate("conversions", "offers").alias("precision_rate"), "target")
+        .withColumn("precision_rate", rate("conversions", "offers"))
+        .select("score_date", "top_event", "offers", "conversions", "precision_rate", "target")
         .withColumn("meets_target", F.expr("offers > 0 AND conversions >= offers * cast(target AS decimal(9,8))"))
     )
 
@@ -157,7 +158,8 @@ def spend_by_event(offers: DataFrame, rules: Rules) -> DataFrame:
 def executive_kpis(offers: DataFrame, rules: Rules) -> DataFrame:
     """One row over all campaigns. Unlike :func:`ab_uplift`, its spend includes the control group's."""
     totals = with_uplift(offers.agg(*group_counts(), _incremental_spend(rules).alias("realized_spend")))
-    return totals.select("realized_spend", _projected("realized_spend", rules), "treatment_rate", "control_rate", "uplift")
+    projected = _projected("realized_spend", rules)
+    return totals.select("realized_spend", projected, "treatment_rate", "control_rate", "uplift")
 
 
 def ab_significance(offers: DataFrame) -> DataFrame:
@@ -173,6 +175,32 @@ def ab_significance(offers: DataFrame) -> DataFrame:
     return tested.drop("pooled", "error")
 
 
+def ab_balance(offers: DataFrame, rules: Rules) -> DataFrame:
+    """Per campaign date: how far the treatment share lies from the planned one, and who was in both groups."""
+    share = f"{rules.campaign.treatment_share}D"
+    customers = offers.groupBy(*GRAIN).agg(*[F.expr(f"max(group_type = '{name}') AS in_{name}") for name in GROUPS])
+    sizes = customers.groupBy("score_date").agg(
+        F.expr("count_if(in_treatment AND NOT in_control) AS treatment_customers"),
+        F.expr("count_if(in_control AND NOT in_treatment) AS control_customers"),
+        F.expr("count_if(in_treatment AND in_control) AS customers_in_both"),
+    )
+    assigned = "(treatment_customers + control_customers)"
+    return sizes.selectExpr(
+        "*",
+        f"try_divide(treatment_customers, {assigned}) AS treatment_share",
+        f"try_divide((treatment_share - {share}) * sqrt({assigned}), sqrt({share} * (1 - {share}))) AS z_score",
+    )
+
+
+def time_to_convert(offers: DataFrame) -> DataFrame:
+    """Conversions per life event and week since the offer, with the share that had come in by that week."""
+    timed = offers.where("converted = 1 AND conversion_window_days >= 0 AND top_event IS NOT NULL")
+    week = F.expr("int(greatest(ceil(conversion_window_days / 7), 1)) AS week")
+    event = Window.partitionBy("top_event")
+    by_then = F.sum("conversions").over(event.orderBy("week")) / F.sum("conversions").over(event)
+    return timed.groupBy("top_event", week).agg(F.count("*").alias("conversions")).withColumn("share_by_then", by_then)
+
+
 def backtest(scored: DataFrame, daily_spend: DataFrame, score_date: date, rules: Rules) -> DataFrame:
     """Precision and recall of each event's rule on a past date, against the purchases that followed."""
     followed = daily_spend.where(F.datediff("day", F.lit(score_date)).between(1, rules.campaign.window_days))

@@ -1,14 +1,13 @@
 """Turning the raw feeds into clean tables, and accounting for what was changed or left out."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import first_match, once
-from cardpulse.functions.dates import ISO_DATE_SHAPE, MONTH_FIRST, parse_date, whole_seconds
-from cardpulse.functions.numbers import ratio_half_up
+from cardpulse.functions.dates import ISO_DATE_SHAPE, parse_date, whole_seconds
+from cardpulse.functions.numbers import money_sum, ratio_half_up
 from cardpulse.functions.text import text_flag
 from cardpulse.operators.dedup import first_per_key, repeats
 from cardpulse.sources.scratch import materialize
@@ -28,9 +27,9 @@ LOG_COLUMNS = {
 _SCREENED_KEY = (*PURCHASE_KEY[:-1], "parsed_date")
 
 
-def screen_transactions(raw: DataFrame, as_of: date, slash_formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
+def screen_transactions(raw: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
     """Add ``parsed_date`` and ``reason``, the first defect that excludes the row or null."""
-    parsed = raw.withColumn("parsed_date", once(parse_date(F.expr("string(txn_date)"), slash_formats)))
+    parsed = raw.withColumn("parsed_date", once(parse_date(F.expr("string(txn_date)"), day_first)))
     defects = [
         (F.expr("parsed_date IS NULL"), "unparseable_date"),
         (F.expr(f"parsed_date > DATE '{as_of}'"), "future_date"),
@@ -39,28 +38,33 @@ def screen_transactions(raw: DataFrame, as_of: date, slash_formats: Sequence[str
     return parsed.withColumn("reason", first_match(defects))
 
 
-def valid_transactions(raw: DataFrame, as_of: date, slash_formats: Sequence[str] = MONTH_FIRST) -> DataFrame:
+def valid_transactions(raw: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
     """The rows with a readable date up to ``as_of`` and no negative amount. ``txn_date`` becomes a date."""
-    valid = screen_transactions(raw, as_of, slash_formats).where("reason IS NULL")
+    valid = screen_transactions(raw, as_of, day_first).where("reason IS NULL")
     return valid.withColumn("txn_date", F.col("parsed_date")).drop("parsed_date", "reason")
 
 
-def recode_unknown_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Replace a category that is null or not exactly a known name. The row itself stays."""
-    category = F.coalesce("known_category", F.lit(UNCATEGORISED))
-    return _with_known_category(rows, categories).withColumn("merchant_category", category).drop("known_category")
+def with_category_key(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add ``category_key``, the id of the category that ``merchant_category`` names exactly, or null."""
+    keys = categories.groupBy("category_name").agg(F.min("category_id").alias("category_key"))
+    return rows.join(keys, F.expr("merchant_category = category_name"), "left").drop("category_name")
 
 
-def _with_known_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    names = categories.selectExpr("category_name AS known_category").distinct()
-    return rows.join(names, F.expr("merchant_category = known_category"), "left")
+def with_category_name(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Turn ``category_key``, which is cheaper to shuffle, back into a clean ``merchant_category``."""
+    names = categories.selectExpr("category_id AS category_key", "category_name AS merchant_category")
+    return rows.join(names, "category_key", "left").drop("category_key").fillna({"merchant_category": UNCATEGORISED})
 
 
-def clean_transactions(
-    raw: DataFrame, categories: DataFrame, as_of: date, slash_formats: Sequence[str] = MONTH_FIRST
-) -> DataFrame:
+def recode_unknown_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Replace a category that is null or not exactly a known name. The row itself stays."""
+    category = F.expr(f"nvl2(category_key, merchant_category, '{UNCATEGORISED}')")
+    return with_category_key(rows, categories).withColumn("merchant_category", category).drop("category_key")
+
+
+def clean_transactions(raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
     """The first valid row of every purchase, with its date parsed and its category known."""
-    purchases = first_per_key(valid_transactions(raw, as_of, slash_formats), PURCHASE_KEY)
+    purchases = first_per_key(valid_transactions(raw, as_of, day_first), PURCHASE_KEY)
     return recode_unknown_categories(purchases, categories)
 
 
@@ -117,14 +121,14 @@ def stack_logs(opens: DataFrame, clicks: DataFrame, redemptions: DataFrame) -> D
     )
 
 
-def transaction_anomalies(raw: DataFrame, categories: DataFrame, as_of: date) -> DataFrame:
+def transaction_anomalies(raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
     """One row of defect counters. Apart from the first, each counts only rows that earlier rules let pass."""
-    screened = _with_known_category(screen_transactions(raw, as_of), categories)
+    screened = with_category_key(screen_transactions(raw, as_of, day_first), categories)
     is_iso = F.coalesce(F.col("txn_date").rlike(ISO_DATE_SHAPE), F.lit(False))
     per_purchase = screened.groupBy(*_SCREENED_KEY, "reason").agg(
         F.count("*").alias("versions"),
         F.count_if(~is_iso).alias("reformatted"),
-        F.count_if(F.isnull("known_category")).alias("recoded"),
+        F.count_if(F.isnull("category_key")).alias("recoded"),
     )
     counters = {
         "date_formats_corrected": "reformatted",
@@ -160,3 +164,32 @@ def cleaning_summary(counts: DataFrame) -> DataFrame:
     """Add the excluded rows and their percentage to each table's ``raw_rows`` and ``clean_rows``."""
     error_pct = ratio_half_up("100 * excluded_rows", "greatest(raw_rows, 1)", 5, 2)
     return counts.withColumn("excluded_rows", F.expr("raw_rows - clean_rows")).withColumn("error_pct", error_pct)
+
+
+def date_format_audit(raw: DataFrame) -> DataFrame:
+    """Raw transactions by how their date is written, and how often each reading lies nearer their arrival.
+
+    Only an ``ambiguous`` date has two readings; the two counts show which the senders mean.
+    """
+    text = F.col("txn_date")
+    read = raw.withColumn("month_first", once(parse_date(text))).withColumn("day_first", once(parse_date(text, True)))
+    written = [
+        (F.isnull("month_first"), "unparseable"),
+        (text.rlike(ISO_DATE_SHAPE), "iso"),
+        (F.expr("month_first != day_first"), "ambiguous"),
+    ]
+    lead = "abs(datediff(created_at, day_first)) - abs(datediff(created_at, month_first))"
+    return read.groupBy(first_match(written, "unambiguous").alias("date_format")).agg(
+        F.count("*").alias("row_count"),
+        F.expr(f"count_if({lead} > 0) AS nearer_month_first"),
+        F.expr(f"count_if({lead} < 0) AS nearer_day_first"),
+    )
+
+
+def uncategorised_spend(raw: DataFrame, categories: DataFrame, as_of: date) -> DataFrame:
+    """The category texts that cleaning recodes, with their purchases and the category each may be a typo of."""
+    purchases = first_per_key(valid_transactions(raw, as_of), PURCHASE_KEY)
+    unknown = with_category_key(purchases, categories).where("category_key IS NULL")
+    totals = unknown.groupBy("merchant_category").agg(F.count("*").alias("txn_count"), money_sum().alias("spend"))
+    names = categories.selectExpr("category_name AS likely_category").distinct()
+    return totals.join(names, F.expr("upper(trim(merchant_category)) = likely_category"), "left")

@@ -88,7 +88,8 @@ def _with_multiplier(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def _channel_multiplier(rules: Rules) -> str:
     settings = rules.engagement
-    return f"double(1 + least(coalesce(distinct_channels_30d, 0), {settings.max_channels}) * {settings.channel_bonus}BD)"
+    rewarded = f"least(coalesce(distinct_channels_30d, 0), {settings.max_channels})"
+    return f"double(1 + {rewarded} * {settings.channel_bonus}BD)"
 
 
 def multipliers(summary: DataFrame, rules: Rules) -> DataFrame:
@@ -96,7 +97,9 @@ def multipliers(summary: DataFrame, rules: Rules) -> DataFrame:
     cells = F.arrays_zip(F.lit(rules.offer_categories), "event_counts", "ewmas")
     rows = summary.select("*", F.inline(cells).alias("offer_category", "event_count", "ewma"))
     return _with_multiplier(rows, rules).selectExpr(
-        *GRAIN, "offer_category", "event_count", "ewma", "multiplier", f"{_channel_multiplier(rules)} AS channel_multiplier"
+        *GRAIN,
+        *("offer_category", "event_count", "ewma", "multiplier"),
+        f"{_channel_multiplier(rules)} AS channel_multiplier",
     )
 
 

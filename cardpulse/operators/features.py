@@ -9,7 +9,6 @@ from cardpulse.functions.columns import translate
 from cardpulse.functions.numbers import money_sum, ratio_half_up
 from cardpulse.functions.text import fold_city
 from cardpulse.operators.consent import consenting
-from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.ranking import equal_ends, exact_cuts, group_number
 from cardpulse.operators.skew import lookup
 from cardpulse.rules import CategoryFeature, Rules

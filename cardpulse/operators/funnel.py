@@ -53,12 +53,11 @@ def attribute_clicks(clicks: DataFrame, views: DataFrame, max_seconds: int = 600
         return log.withColumns({"channel": F.lower("channel"), "second": F.expr(second_number(time))})
 
     view = "struct(second AS viewed_second, view_id, offer_id, placement_id) AS view"
-    own_and_next_slot = f"inline(array(struct(second div {max_seconds}, second + 0), struct(second div {max_seconds} + 1, -1L)))"
+    slot = f"second div {max_seconds}"
+    own_and_next_slot = f"stack(2, {slot}, second, {slot} + 1, -1L)"
     timed_clicks = timed(clicks, "clicked_at")
     view_marks = timed(views, "viewed_at").selectExpr(*series, f"{own_and_next_slot} AS (slot, mark)", view)
-    click_marks = timed_clicks.selectExpr(
-        *series, f"second div {max_seconds} AS slot", "second AS mark", "true AS clicked"
-    )
+    click_marks = timed_clicks.selectExpr(*series, f"{slot} AS slot", "second AS mark", "true AS clicked")
     seconds = (
         view_marks.unionByName(click_marks, allowMissingColumns=True)
         .dropna(subset=[*series, "slot"])

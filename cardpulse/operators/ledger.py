@@ -34,7 +34,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     raw_fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD))
     split = lines.where("line_no != 1 AND line_text != ''").withColumn("fields", once(raw_fields))
-    texts = split.withColumns({name: F.expr(_unquoted(f"get(fields, {i})")) for i, name in enumerate(LINE_FIELDS.names)})
+    fields = {name: F.expr(_unquoted(f"get(fields, {place})")) for place, name in enumerate(LINE_FIELDS.names)}
+    texts = split.withColumns(fields)
 
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in LINE_FIELDS}
     defects = [
@@ -46,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.isnull("txn_id"), "missing_id"),
     ]
     accepted = F.isnull("reject_reason")
-    return texts.withColumn("reject_reason", first_match(defects)).select(
+    return texts.withColumn("reject_reason", once(first_match(defects))).select(
         *lines.columns, *[F.when(accepted, value).alias(name) for name, value in typed.items()], "reject_reason"
     )
 

@@ -66,7 +66,8 @@ def configured_scores(purchases: DataFrame, categories: DataFrame, days: int = 9
     ``binary`` one for any purchase, and a ``frequency`` one half for one purchase and fully for more.
     """
     settings = ["life_event_tag", "category_id", "signal_weight", "signal_type", "spend_threshold"]
-    signals = categories.where("life_event_tag != 'neutral'").selectExpr("category_name AS merchant_category", *settings)
+    tagged = categories.where("life_event_tag != 'neutral'")
+    signals = tagged.selectExpr("category_name AS merchant_category", *settings)
     per_category = (
         history(purchases)
         .where(f"days_ago <= {days}")

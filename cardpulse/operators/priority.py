@@ -20,7 +20,8 @@ POINTS_PER_RFM_STEP = 3
 
 def join_engines(customers: DataFrame, dates: Sequence[date], *results: DataFrame) -> DataFrame:
     """One row per consenting customer and date. An engine that has no row for it leaves its columns null."""
-    return reduce(lambda rows, result: rows.join(result, GRAIN, "left"), results, on_dates(consenting(customers), dates))
+    everyone = on_dates(consenting(customers), dates)
+    return reduce(lambda rows, result: rows.join(result, GRAIN, "left"), results, everyone)
 
 
 def score_profile(engines: DataFrame, rules: Rules) -> DataFrame:

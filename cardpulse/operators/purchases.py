@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.numbers import MONEY, money_sum
 from cardpulse.operators.consent import consenting, only_consenting
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import Split, lookup
 
 GRAIN = ["customer_id", "score_date"]
 
@@ -52,16 +52,21 @@ def summarise(purchases: DataFrame, *aggregates: Column) -> DataFrame:
     return history(purchases).groupBy(*GRAIN).agg(*aggregates)
 
 
-def rolling_category_spend(purchases: DataFrame, days: int = 90) -> DataFrame:
+def rolling_category_spend(purchases: Split, days: int = 90) -> DataFrame:
     """Add to every purchase the customer's spend in its category from ``days`` before to its own day.
 
-    The window runs over daily totals, so its size is bounded by the calendar, not by the customer.
+    The total is a difference of two running sums, which takes one pass. For heavy customers these run
+    over daily totals, so that no window is larger than the calendar.
     """
+    name = f"rolling_{days}d_spend"
     day_key = ["customer_id", "merchant_category", "txn_date"]
-    trailing = Window.partitionBy(*day_key[:2]).orderBy(F.unix_date("txn_date")).rangeBetween(-days, 0)
-    daily = purchases.groupBy(*day_key).agg(money_sum().alias("spend"))
-    totals = daily.select(*day_key, F.sum("spend").over(trailing).cast(MONEY).alias(f"rolling_{days}d_spend"))
-    return lookup(purchases, totals, day_key)
+    to_today = Window.partitionBy(*day_key[:2]).orderBy(F.unix_date("txn_date"))
+    to_window_start = to_today.rangeBetween(Window.unboundedPreceding, -days - 1)
+    total = (F.sum("amount").over(to_today) - F.coalesce(F.sum("amount").over(to_window_start), F.lit(0))).cast(MONEY)
+
+    daily = purchases.heavy.groupBy(*day_key).agg(money_sum().alias("amount"))
+    heavy = lookup(purchases.heavy, daily.select(*day_key, total.alias(name)), day_key)
+    return purchases.ordinary.withColumn(name, total).unionByName(heavy)
 
 
 def spend_percentiles(purchases: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:

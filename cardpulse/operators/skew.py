@@ -1,6 +1,7 @@
 """Keeping tasks even when one key, such as a pooled company account, holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,27 @@ def find_heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -
     return F.expr(f"{key} IS NOT NULL AND {key} IN ({values})") if values else F.lit(False)
 
 
-def keeping_keys_together(
-    rows: DataFrame, key: str, is_heavy: Column, step: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Run a ``step`` that groups by ``key`` and more, leaving each ordinary key's rows in one partition.
+@dataclass(frozen=True)
+class Split:
+    """Rows in two parts: those of ordinary keys, each key within one partition, and those of heavy keys.
 
-    The step's own shuffle would scatter a key's rows, and an aggregate per key that follows would
-    have to shuffle nearly all of them again. Here it shrinks them to one row first. Heavy keys
-    take the step's own, finer shuffle.
+    Grouping the ordinary part by the key and more needs no further shuffle, while the heavy part
+    takes the finer shuffle of each step. Even after :meth:`union`, an aggregate per key finds an
+    ordinary key's rows together and shrinks them to one before it shuffles.
     """
-    ordinary = step(rows.where(~is_heavy).repartition(key))
-    return ordinary.unionByName(step(rows.where(is_heavy)))
+
+    ordinary: DataFrame
+    heavy: DataFrame
+
+    @classmethod
+    def by_key(cls, rows: DataFrame, key: str, is_heavy: Column) -> "Split":
+        return cls(rows.where(~is_heavy).repartition(key), rows.where(is_heavy))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Split":
+        return Split(step(self.ordinary), step(self.heavy))
+
+    def union(self) -> DataFrame:
+        return self.ordinary.unionByName(self.heavy)
 
 
 def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

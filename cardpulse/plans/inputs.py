@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cardpulse.operators import cleaning, engagement
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, eligible
-from cardpulse.operators.skew import broadcast_if_small, find_heavy_keys, keeping_keys_together
+from cardpulse.operators.skew import Split, broadcast_if_small, find_heavy_keys
 from cardpulse.rules import DEFAULT_AS_OF, Rules
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.warehouse import Warehouse
@@ -40,15 +41,16 @@ class Inputs(ABC):
         return self.categories if name == "merchant_categories" else self.table(name)
 
     @abstractmethod
-    def purchases(self, *details: str, enrich: Step = _unchanged) -> DataFrame:
+    def purchases(self, *details: str, enrich: Step = _unchanged) -> Split:
         """The eligible transactions' customer, merchant, amount and date, and any further ``details``.
 
-        They come laid out for an aggregation per customer. ``enrich`` adds columns before that shuffle.
+        They come split by customer. ``enrich`` adds columns before the shuffle that this takes.
         """
 
-    def categorised_purchases(self, *details: str) -> DataFrame:
+    def categorised_purchases(self, *details: str) -> Split:
         """The eligible transactions with their ``merchant_category``."""
-        return cleaning.recode_unknown_categories(self.purchases("merchant_category", *details), self.categories)
+        keyed = self.purchases(*details, enrich=lambda rows: cleaning.with_category_key(rows, self.categories))
+        return keyed.transform(lambda rows: cleaning.with_category_name(rows, self.categories))
 
     def events(self, rules: Rules) -> DataFrame:
         """Clicks and email opens on one timeline."""
@@ -63,15 +65,19 @@ class Inputs(ABC):
         return self.table("customers")
 
 
+@dataclass
 class CleanedFeeds(Inputs):
-    """The feeds of an input folder, cleaned as they are read. Transactions after ``as_of`` are left out."""
+    """The feeds of an input folder, cleaned as they are read. Transactions after ``as_of`` are left out.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, arrived_by: date | None = None):
-        """With ``arrived_by``, transactions that arrived after that day are hidden, as on the night itself."""
-        self.spark = spark
-        self.folder = folder
-        self.as_of = as_of
-        self.arrived_by = arrived_by
+    ``arrived_by`` also hides those that arrived after that day, as on the night itself. ``day_first``
+    reads an ambiguous date such as 03/04/2026 as 3 April instead of 4 March.
+    """
+
+    spark: SparkSession
+    folder: str
+    as_of: date = DEFAULT_AS_OF
+    arrived_by: date | None = None
+    day_first: bool = False
 
     def raw(self, name: str) -> DataFrame:
         rows = read_feed(self.spark, self.folder, name)
@@ -82,39 +88,36 @@ class CleanedFeeds(Inputs):
     def table(self, name: str) -> DataFrame:
         raw = self.raw(name)
         if name == "transactions":
-            return cleaning.clean_transactions(raw, self.categories, self.as_of)
+            return cleaning.clean_transactions(raw, self.categories, self.as_of, self.day_first)
         if name == "customers":
             return cleaning.clean_customers(raw)
         if name == "merchants":
             return cleaning.clean_merchants(raw)
         return cleaning.clean_log(raw, name) if name in cleaning.LOG_COLUMNS else raw
 
-    def purchases(self, *details: str, enrich: Step = _unchanged) -> DataFrame:
-        """Remove duplicates in a way that leaves each customer's purchases together, so one shuffle does it all."""
-        valid = cleaning.valid_transactions(self.raw("transactions").where(IS_ATTRIBUTABLE), self.as_of)
-        firsts = keeping_keys_together(
-            _narrowed(valid, [*details, "seq_no", f"{IS_COMPLETED} AS is_completed"], enrich),
-            "customer_id",
-            self._is_heavy_customer,
-            lambda rows: first_per_key(rows, cleaning.PURCHASE_KEY),
-        )
-        return firsts.where("is_completed").drop("is_completed")
+    def purchases(self, *details: str, enrich: Step = _unchanged) -> Split:
+        def completed(versions: DataFrame) -> DataFrame:
+            return first_per_key(versions, cleaning.PURCHASE_KEY).where("is_completed").drop("is_completed")
+
+        valid = cleaning.valid_transactions(self.raw("transactions").where(IS_ATTRIBUTABLE), self.as_of, self.day_first)
+        rows = _narrowed(valid, [*details, "seq_no", f"{IS_COMPLETED} AS is_completed"], enrich)
+        return Split.by_key(rows, "customer_id", self._is_heavy_customer).transform(completed)
 
     @cached_property
     def _is_heavy_customer(self) -> Column:
         return find_heavy_keys(self.raw("transactions"), "customer_id")
 
 
+@dataclass
 class LoadedTables(Inputs):
     """The tables that a warehouse load has accepted."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    warehouse: Warehouse
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
 
-    def purchases(self, *details: str, enrich: Step = _unchanged) -> DataFrame:
+    def purchases(self, *details: str, enrich: Step = _unchanged) -> Split:
         stored = self.table("transactions")
         rows = _narrowed(eligible(stored), details, enrich)
-        return keeping_keys_together(rows, "customer_id", find_heavy_keys(stored, "customer_id"), _unchanged)
+        return Split.by_key(rows, "customer_id", find_heavy_keys(stored, "customer_id"))

@@ -47,7 +47,9 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
     is_pairs = isinstance(when, DataFrame)
 
     def dated(rows: DataFrame) -> DataFrame:
-        return lookup(rows, when.select(*GRAIN).distinct(), ["customer_id"], "inner") if is_pairs else on_dates(rows, when)
+        if is_pairs:
+            return lookup(rows, when.select(*GRAIN).distinct(), ["customer_id"], "inner")
+        return on_dates(rows, when)
 
     def encode(transactions: DataFrame) -> DataFrame:
         if Part.SIGNALS in parts:
@@ -64,10 +66,11 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
         Part.RFM: rfm.aggregates,
         Part.VELOCITY: lambda: velocity.aggregates(rules),
     }
-    bought = dated(inputs.purchases(enrich=encode))
+    bought = dated(inputs.purchases(enrich=encode).union())
     if parts == Part.VELOCITY:
         bought = bought.where(velocity.in_window(rules))
-    summary = purchases.summarise(bought, *[one for part, build in aggregates.items() if part in parts for one in build()])
+    wanted = [aggregate for part, build in aggregates.items() if part in parts for aggregate in build()]
+    summary = purchases.summarise(bought, *wanted)
     if Part.SIGNALS in parts:
         summary = features.with_signals(summary, inputs.customers, rules)
     if Part.ENGAGEMENT in parts:

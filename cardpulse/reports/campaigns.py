@@ -23,7 +23,7 @@ def conversion_attribution(
 ) -> DataFrame:
     """Every past offer with the customer's purchases for its life event in the 60 days that followed."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    spend = campaigns.daily_event_spend(feeds.categorised_purchases(), feeds.categories)
+    spend = campaigns.daily_event_spend(feeds.categorised_purchases().union(), feeds.categories)
     attributed = campaigns.attribute_purchases(feeds.table("offer_conversions"), spend, rules)
     return attributed.select(*campaigns.ATTRIBUTION_COLUMNS)
 
@@ -58,6 +58,16 @@ def ab_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.ab_significance(read_feed(spark, data_dir, "offer_conversions"))
 
 
+def ab_balance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether each campaign's groups came out in the planned ratio and apart, which any uplift relies on."""
+    return campaigns.ab_balance(read_feed(spark, data_dir, "offer_conversions"), rules)
+
+
+def time_to_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly offers for each life event are taken, which shows how early a campaign can be judged."""
+    return campaigns.time_to_convert(read_feed(spark, data_dir, "offer_conversions"))
+
+
 def uplift_bootstrap_interval(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = 42) -> DataFrame:
     """A 95% interval for each life event's uplift that allows for repeated offers to one customer."""
     return bootstrap.uplift_interval(read_feed(spark, data_dir, "offer_conversions"), resamples, seed=seed)
@@ -70,5 +80,5 @@ def event_backtest(
     score_date = as_of - timedelta(rules.campaign.window_days + 1)
     feeds = CleanedFeeds(spark, data_dir, as_of)
     scored = Scoring(feeds, [score_date], Part.SIGNALS, rules).event_scores
-    spend = campaigns.daily_event_spend(feeds.categorised_purchases(), feeds.categories)
+    spend = campaigns.daily_event_spend(feeds.categorised_purchases().union(), feeds.categories)
     return campaigns.backtest(scored, spend, score_date, rules)

@@ -11,6 +11,7 @@ from cardpulse.operators.constraints import CONSTRAINTS, count_violations
 from cardpulse.operators.purchases import eligible, with_eligibility_flags
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
+from cardpulse.sources.schemas import RAW_FEEDS
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -45,6 +46,29 @@ def anomaly_counts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
     return cleaning.anomaly_counts(feeds.raw("transactions"), feeds.categories, feeds.raw("offer_views"), as_of)
 
 
+def cleaning_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Raw, clean and excluded rows per feed: a dry run of the cleaning job that writes nothing."""
+    feeds = CleanedFeeds(spark, data_dir, as_of)
+    counts = [
+        rows.agg(F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
+        for name in RAW_FEEDS
+        for stage, rows in (("raw_rows", feeds.raw(name)), ("clean_rows", feeds.table(name)))
+    ]
+    by_feed = reduce(DataFrame.union, counts).groupBy("table_name").pivot("stage", ["raw_rows", "clean_rows"])
+    return cleaning.cleaning_summary(by_feed.sum("row_count"))
+
+
+def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How transaction dates are written, and whether ambiguous ones are meant month first or day first."""
+    return cleaning.date_format_audit(CleanedFeeds(spark, data_dir).raw("transactions"))
+
+
+def uncategorised_spend(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The spend that no signal sees because its category is unknown, by the text that the till sent."""
+    feeds = CleanedFeeds(spark, data_dir, as_of)
+    return cleaning.uncategorised_spend(feeds.raw("transactions"), feeds.categories, as_of)
+
+
 def constraint_violations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many cleaned rows break each of the warehouse's rules: a dry run of the load."""
     feeds = CleanedFeeds(spark, data_dir, as_of)

@@ -21,6 +21,14 @@ def life_event_scores(
     return scored.select("customer_id", *rules.score_columns)
 
 
+def qualified_events(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Every life event for which a customer's score reaches the threshold, before arbitration picks one."""
+    scored = Scoring.of_feeds(spark, data_dir, as_of, Part.SIGNALS, rules).event_scores
+    return life_events.qualified_events(scored, rules).drop("score_date")
+
+
 def event_arbitration(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -48,7 +56,7 @@ def signal_evidence_trail(
 def configured_event_scores(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Life-event scores from the weights in the category table, which analysts can edit without code."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    scores = life_events.configured_scores(on_dates(feeds.categorised_purchases(), [as_of]), feeds.categories)
+    scores = life_events.configured_scores(on_dates(feeds.categorised_purchases().union(), [as_of]), feeds.categories)
     return only_consenting(scores, feeds.customers).drop("score_date")
 
 

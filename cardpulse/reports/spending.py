@@ -9,14 +9,14 @@ from cardpulse.operators.purchases import on_dates, summarise
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import materialize
 
 
 def rolling_category_spend(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """For every completed transaction, the customer's spend in its category over the trailing 90 days."""
     rows = CleanedFeeds(spark, data_dir, as_of).categorised_purchases("seq_no", "txn_id")
-    columns = ["seq_no", "txn_id", "customer_id", "merchant_category", "txn_date", "amount"]
-    return purchases.rolling_category_spend(materialize(rows.select(*columns)))
+    return purchases.rolling_category_spend(rows).select(
+        "seq_no", "txn_id", "customer_id", "merchant_category", "txn_date", "amount", "rolling_90d_spend"
+    )
 
 
 def spend_cohorts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -37,14 +37,14 @@ def signal_recency(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
     """When each customer last bought from a merchant of each life event, which settles close scores."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
     bought = feeds.purchases(enrich=lambda rows: features.with_merchant_category(rows, feeds.table("merchants")))
-    return features.signal_recency(bought, feeds.categories)
+    return features.signal_recency(bought.union(), feeds.categories)
 
 
 def monthly_spend(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Spend per customer and calendar month over the last seven months."""
-    dated = on_dates(CleanedFeeds(spark, data_dir, as_of).purchases(), [as_of])
+    dated = on_dates(CleanedFeeds(spark, data_dir, as_of).purchases().union(), [as_of])
     return velocity.monthly_spend(dated, rules).drop("score_date")
 
 
@@ -66,7 +66,7 @@ def velocity_calendar(
 
 def velocity_trailing_30d(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Spend velocity free of partial months: the last 30 days against six earlier 30-day periods."""
-    dated = on_dates(CleanedFeeds(spark, data_dir, as_of).purchases(), [as_of])
+    dated = on_dates(CleanedFeeds(spark, data_dir, as_of).purchases().union(), [as_of])
     summary = summarise(dated.where(velocity.IN_PERIODS), *velocity.period_aggregates())
     return velocity.trailing_velocity(summary).drop("score_date")
 
@@ -74,4 +74,4 @@ def velocity_trailing_30d(spark: SparkSession, data_dir: str, as_of: date = DEFA
 def approx_spend_percentiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Percentiles of 90-day spend per category, for choosing the amounts at which signals saturate."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    return purchases.spend_percentiles(on_dates(feeds.categorised_purchases(), [as_of]), feeds.customers)
+    return purchases.spend_percentiles(on_dates(feeds.categorised_purchases().union(), [as_of]), feeds.customers)

@@ -1,7 +1,7 @@
 """The business rules of scoring, as data.
 
 Operators take a :class:`Rules` value and build their expressions from it, so a team can add a
-feature, a signal or a whole life event without editing an operator. Rules round-trip through JSON,
+feature, a signal or a whole life event without editing an operator. Rules can be saved as JSON,
 which is how the tuning jobs hand their results to the scoring jobs.
 """
 

@@ -1,9 +1,10 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,14 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-process session may go without."""
+    """This application's folder under ``spark.checkpoint.dir``. Only a single-process session may go without."""
     context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{configured.rstrip('/')}/cardpulse-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_single_process(spark):
+        if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cardpulse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardpulse-"))
     return context.getCheckpointDir()
 
 
@@ -46,6 +48,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def discards_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in its own :func:`scratch_scope`. What it returns must come from the tables it stored."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now into the shared folder, and read them from there, in the session ``spark`` if given.
 

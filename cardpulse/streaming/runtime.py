@@ -33,11 +33,12 @@ class LiveTable:
 
     query: StreamingQuery
     table: Table
+    bookkeeping: tuple[str, ...] = ("batch_id",)
 
     def result(self) -> DataFrame:
-        """Wait until the job ends, and return the table without its bookkeeping columns."""
+        """Wait until the job ends, and return the table without its ``bookkeeping`` columns."""
         self.query.awaitTermination()
-        return self.table.read().drop("batch_id", "month_spends")
+        return self.table.read().drop(*self.bookkeeping)
 
 
 @dataclass(frozen=True)

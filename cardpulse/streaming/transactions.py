@@ -1,6 +1,6 @@
 """Live tables over the transaction feed and the correction files."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -57,7 +57,8 @@ def life_event_alerts(live: Live) -> LiveTable:
         alerts.merge(remove=affected, insert=life_events.qualified_events(scored, rules).drop("score_date"))
 
     since = as_of - timedelta(features.lookback_days(rules))
-    return live.start(_new_purchases(live, since, ["merchant_category", "txn_city"]), alerts, rescore)
+    arrivals = _new_purchases(live.read("transactions"), since, as_of, "merchant_category", "txn_city")
+    return live.start(arrivals, alerts, rescore)
 
 
 def spend_velocity(live: Live) -> LiveTable:
@@ -73,30 +74,35 @@ def spend_velocity(live: Live) -> LiveTable:
         scored = velocity.with_velocity(totals, rules)
         table.merge(remove=scored.select("customer_id"), insert=scored)
 
-    return live.start(_new_purchases(live, months_before(as_of, rules.velocity.months)), table, rescore)
+    arrivals = _new_purchases(live.read("transactions"), months_before(as_of, rules.velocity.months), as_of)
+    return replace(live.start(arrivals, table, rescore), bookkeeping=("batch_id", "month_spends"))
 
 
 def conversion_tracking(live: Live) -> LiveTable:
     """Keep each offer's outcome current, whether its purchases arrive before or after it."""
     key = ["customer_id", "top_event"]
+    categories = live.static.categories
     offers, spend = live.journal("offers"), live.journal("daily_event_spend")
     outcomes = live.table("offer_outcomes")
 
     def attribute(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, live.spark)
+        purchases = cleaning.with_category_name(_part(batch, "purchase"), categories)
+        new_spend = spend.add(campaigns.daily_event_spend(purchases, categories), batch_id)
         new_offers = offers.add(_part(batch, "offer"), batch_id)
-        new_spend = spend.add(campaigns.daily_event_spend(_part(batch, "purchase"), live.static.categories), batch_id)
-        affected = new_offers.select(*key).union(new_spend.select(*key)).distinct()
-        attributed = campaigns.attribute_purchases(offers.rows_for(affected), spend.rows_for(affected), live.rules)
-        outcomes.merge(remove=affected, insert=attributed.select(*campaigns.ATTRIBUTION_COLUMNS))
+        affected = materialize(offers.rows_for(new_offers.select(*key).union(new_spend.select(*key)).distinct()))
+        their_spend = spend.rows_for(affected.select(*key).distinct())
+        current = campaigns.attribute_purchases(affected, their_spend, live.rules)
+        outcomes.merge(remove=affected.select("conversion_id"), insert=current.select(*campaigns.ATTRIBUTION_COLUMNS))
 
-    purchases = _new_purchases(live, date.min, ["merchant_category"])
-    return live.start(_side_by_side(offer=live.read("offer_conversions"), purchase=purchases), outcomes, attribute)
+    keyed = cleaning.with_category_key(live.read("transactions"), categories)
+    arrivals = _new_purchases(keyed, date.min, live.static.as_of, "category_key")
+    return live.start(_side_by_side(offer=live.read("offer_conversions"), purchase=arrivals), outcomes, attribute)
 
 
-def _new_purchases(live: Live, since: date, details: Sequence[str] = ()) -> DataFrame:
+def _new_purchases(raw: DataFrame, since: date, as_of: date, *details: str) -> DataFrame:
     """The eligible transactions dated from ``since``, each once. Duplicates go before the status counts."""
-    valid = cleaning.valid_transactions(live.read("transactions").where(IS_ATTRIBUTABLE), live.static.as_of)
+    valid = cleaning.valid_transactions(raw.where(IS_ATTRIBUTABLE), as_of)
     columns = [*PURCHASE_KEY, *details, "seq_no", f"{IS_COMPLETED} AS is_completed"]
     firsts = first_arrivals(valid.where(f"txn_date >= DATE '{since}'").selectExpr(*columns), PURCHASE_KEY)
     return firsts.where("is_completed").select("customer_id", "amount", "txn_date", *details)

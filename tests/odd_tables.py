@@ -22,7 +22,8 @@ EXTRA_ROWS = {
         *[bought(LARGEST_ID, 0, 2, "NEW_CITY_UTILITIES", txn_city="ZURICH")],
         *[bought(-5, 20, days) for days in (3, 33, 63, 93)],
         *[bought(-6, 0, 10), bought(-7, 5, 4000)],
-        *[bought(-5, 7, txn_date=text) for text in (" 2026-01-05", "2026-01-05\n", "0000-01-01", "29/02/2026", "1/2/26")],
+        *[bought(-5, 7, txn_date=text) for text in (" 2026-01-05", "2026-01-05\n", "1/2/26")],
+        *[bought(-5, 7, txn_date=text) for text in ("0000-01-01", "29/02/2026")],
     ],
     "campaign_clicks": [{"customer_id": LARGEST_ID, "clicked_at": datetime(2026, 3, 8, 2, 30, 0, 999999)}],
 }

@@ -19,7 +19,10 @@ from tests.support import rows_of
 
 def test_groups_depend_only_on_seed_date_and_customer(spark):
     flagged = spark.range(20_000).selectExpr(
-        "id AS customer_id", "DATE '2026-06-05' AS score_date", "'marriage' AS top_event", "'card' AS recommended_product"
+        "id AS customer_id",
+        "DATE '2026-06-05' AS score_date",
+        "'marriage' AS top_event",
+        "'card' AS recommended_product",
     )
 
     def controls(rows, rules=DEFAULT_RULES) -> set:
@@ -82,7 +85,7 @@ def test_feedback_replaces_only_its_own_date_under_fresh_ids(spark, tmp_path):
     inputs = write_inputs(
         tmp_path / "in",
         customers=[{}, {}],
-        transactions=[bought(1, 9, 70, "UNIVERSITY_FEES"), bought(2, 9, 70, "UNIVERSITY_FEES"), bought(2, 5, 1, "TEST_PREP")],
+        transactions=[*[bought(n, 9, 70, "UNIVERSITY_FEES") for n in (1, 2)], bought(2, 5, 1, "TEST_PREP")],
         offer_conversions=[{"conversion_id": 40}, {"conversion_id": 90, "score_date": date(2026, 4, 5)}],
     )
     output = str(tmp_path / "out")
@@ -101,5 +104,6 @@ def test_leads_are_exported_by_event(spark, tmp_path):
     transactions = [bought(n, 9, 1, "UNIVERSITY_FEES") for n in (1, 2)] + [bought(3, 90000, 1, "WEDDING_VENUES")]
     inputs = write_inputs(tmp_path / "in", customers=[{}] * 3, transactions=transactions)
     leads = target_leads(spark, inputs, str(tmp_path), events=["higher_education"])
-    exported = spark.read.csv(str(tmp_path / "leads/2026-06-05/top_event=higher_education"), header=True, inferSchema=True)
-    assert rows_of(leads, "customer_id", "lead_rank") == rows_of(exported, "customer_id", "lead_rank") == [(1, 1), (2, 2)]
+    folder = tmp_path / "leads/2026-06-05/top_event=higher_education"
+    for rows in (leads, spark.read.csv(str(folder), header=True, inferSchema=True)):
+        assert rows_of(rows, "customer_id", "lead_rank") == [(1, 1), (2, 2)]

@@ -89,7 +89,8 @@ def test_a_purchase_that_first_came_as_pending_is_not_eligible(spark, tmp_path):
 def test_cleaning_job_reports_what_it_wrote(spark, odd_data, tmp_path):
     assert_matches_sql(clean_raw_files(spark, odd_data, str(tmp_path)), sql_for("cleaning_summary"), odd_data)
     report = json.loads((tmp_path / "reports/cleaning.json").read_text())
-    counters = [(name, *item) for name, entry in report["datasets"].items() for item in entry.get("anomalies", {}).items()]
+    datasets = report["datasets"].items()
+    counters = [(name, *counter) for name, entry in datasets for counter in entry.get("anomalies", {}).items()]
     assert sorted(counters) == sorted(run_sql(sql_for("anomaly_counts"), odd_data)[1])
     assert datetime.fromisoformat(report["run_time"])
 
@@ -110,7 +111,8 @@ def test_load_rejects_facts_along_with_their_parents(spark, tmp_path):
     )
     output = tmp_path / "out"
     counts = {name: rest for name, *rest in warehouse_load(spark, inputs, str(output)).collect()}
-    assert (counts["transactions"], counts["customers"], counts["opt_out_registry"]) == ([6, 1, 5], [3, 2, 1], [1, 1, 0])
+    assert counts["transactions"] == [6, 1, 5]
+    assert (counts["customers"], counts["opt_out_registry"]) == ([3, 2, 1], [1, 1, 0])
     assert rows_of(spark.read.parquet(str(output / "quarantine/transactions")), "seq_no", "reason") == [
         (1, "enum.channel"),
         (3, "unique.txn_id"),

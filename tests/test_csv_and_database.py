@@ -71,7 +71,8 @@ def test_every_value_survives_the_database_however_often_it_is_loaded(spark, tmp
     with embedded_database(spark) as database:
         for _ in range(2):
             result = database_round_trip(spark, inputs, database=database)
-            assert rows_of(result.selectExpr("txn_id", "string(amount)", "txn_date", "txn_city", "home_city")) == expected
+            values = result.selectExpr("txn_id", "string(amount)", "txn_date", "txn_city", "home_city")
+            assert rows_of(values) == expected
         assert database.query(spark, "SELECT COUNT(*) AS n FROM transactions").first()[0] == len(expected)
 
 

@@ -51,11 +51,10 @@ def test_folding_in_stretches_equals_folding_event_by_event(spark):
     ]
     expected = []
     for customer in {event[0] for event in events if event[3] <= NOON}:
-        own = sorted((time, value, category or "", channel or "") for c, category, channel, time, value in events if c == customer)
-        own = [event for event in own if event[0] <= NOON]
-        channels = {channel for time, _, _, channel in own if channel and (NOON - time).days <= 30}
+        own = sorted((e for e in events if e[0] == customer and e[3] <= NOON), key=lambda event: event[3:])
+        channels = {channel for _, _, channel, time, _ in own if channel and (NOON - time).days <= 30}
         for offer_category in DEFAULT_RULES.offer_categories:
-            values = [value for _, value, category, _ in own if category == offer_category]
+            values = [value for _, category, _, _, value in own if category == offer_category]
             ewma = reduce(lambda average, value: 0.5 * value + 0.5 * average, values, 0.0)
             bonus = [1.0, 1.15, 1.3, 1.45][min(len(channels), 3)]
             expected.append((customer, AS_OF, offer_category, len(values), ewma, round(min(0.5 + ewma, 2), 3), bonus))
@@ -63,7 +62,8 @@ def test_folding_in_stretches_equals_folding_event_by_event(spark):
 
 
 def test_channel_window_runs_from_midnight_to_the_end_of_the_score_date(spark):
-    times = [datetime(2026, 5, 5, 23, 59, 59), datetime(2026, 5, 6), datetime(2026, 6, 5, 23, 59, 59), datetime(2026, 6, 6)]
+    midnights = [datetime(2026, 5, 6), datetime(2026, 6, 6)]
+    times = [midnight - timedelta(seconds=early) for midnight in midnights for early in (1, 0)]
     events = [(1, None, f"channel {n}", time, 2) for n, time in enumerate(times)] + [(2, None, None, NOON, 2)]
     diversity = engagement.channel_diversity(on_dates(small_table(spark, events, COLUMNS), [AS_OF]), DEFAULT_RULES)
     assert rows_of(diversity.drop("score_date")) == [(1, 2, 1.3), (2, 0, 1.0)]
@@ -78,7 +78,8 @@ def test_opportunity_score(spark):
         (4, None, None, keen_on_homes, 3),
     ]
     columns = "id int, top_event string, top_score double, ewmas array<double>, distinct_channels_30d bigint"
-    rows = small_table(spark, cases, columns).selectExpr("*", *[f"0D AS {name}" for name in DEFAULT_RULES.score_columns])
+    scores = [f"0D AS {name}" for name in DEFAULT_RULES.score_columns]
+    rows = small_table(spark, cases, columns).selectExpr("*", *scores)
     scored = engagement.with_opportunity(rows, DEFAULT_RULES)
     assert rows_of(scored, "id", "engagement_multiplier", "channel_multiplier", "opportunity_score") == [
         (1, 0.5, 1.3, 42.2),
@@ -113,7 +114,8 @@ def test_click_attribution_equals_trying_every_view(spark):
         ]
         gap, negated_id = min([pair for pair in gaps if 0 <= pair[0] <= 600], default=(None, None))
         expected.append((click_id, negated_id and -negated_id, gap))
-    credited = funnel.attribute_clicks(feed_frame(spark, "campaign_clicks", clicks), feed_frame(spark, "offer_views", views))
+    logs = feed_frame(spark, "campaign_clicks", clicks), feed_frame(spark, "offer_views", views)
+    credited = funnel.attribute_clicks(*logs)
     assert {0, 600, None} <= {gap for _, _, gap in expected}
     assert rows_of(credited, "click_id", "view_id", "seconds_to_click") == expected
 
@@ -132,7 +134,9 @@ def test_reach_is_close_to_the_true_counts(spark, odd_data):
 
 def test_large_reach_is_accurate_and_independent_of_row_order(spark):
     events = spark.range(200_000).selectExpr(
-        "'home' AS offer_category", "id % 50001 AS customer_id", "date_add(DATE '2026-01-01', int(id % 4)) AS event_time"
+        "'home' AS offer_category",
+        "id % 50001 AS customer_id",
+        "date_add(DATE '2026-01-01', int(id % 4)) AS event_time",
     )
     reach = rows_of(funnel.campaign_reach(events.coalesce(1)))
     assert reach == rows_of(funnel.campaign_reach(events.repartition(7)))

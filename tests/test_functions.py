@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from cardpulse.functions.dates import DAY_FIRST, monthly_dates, months_before, parse_date, whole_seconds
+from cardpulse.functions.dates import monthly_dates, months_before, parse_date, whole_seconds
 from cardpulse.functions.numbers import money_sum, ratio_half_up, round_half_even
 from cardpulse.functions.text import fold_city, text_flag
 from cardpulse.sources.scratch import small_table
@@ -28,7 +28,8 @@ def test_rounding_gives_no_negative_zero(spark):
 
 
 def test_ratio_is_rounded_once_and_away_from_zero(spark):
-    pairs = [("1", "8"), ("-1", "20000"), ("-1", "20000.01"), ("2", "3"), ("99999999999999999.99", "2000000000000000000000")]
+    just_under_a_tie = ("99999999999999999.99", "2000000000000000000000")
+    pairs = [("1", "8"), ("-1", "20000"), ("-1", "20000.01"), ("2", "3"), ("-999999999999.99", "7"), just_under_a_tie]
     rows = small_table(spark, [tuple(map(Decimal, pair)) for pair in pairs], "a decimal(24,2), b decimal(24,2)")
 
     def expected(top: str, bottom: str) -> Decimal:
@@ -57,10 +58,11 @@ def test_dates_are_read_month_first_unless_impossible(spark):
         "25/03/2026": date(2026, 3, 25),
         "3/4/2026": date(2026, 3, 4),
     }
-    junk = [None, "x", "2026-02-30", "31/31/2025", " 2026-03-04", "2026-03-04\n", "2026-3-4", "0000-01-01", "003/4/2026"]
+    impossible = ["2026-02-30", "31/31/2025", "0000-01-01"]
+    junk = [*impossible, None, "x", " 2026-03-04", "2026-03-04\n", "2026-3-4", "003/4/2026"]
     parsed = apply(spark, [*readable, *junk], "string", parse_date(F.col("x")))
     assert parsed == [*readable.values(), *[None] * len(junk)]
-    assert apply(spark, ["03/04/2026"], "string", parse_date(F.col("x"), DAY_FIRST)) == [date(2026, 4, 3)]
+    assert apply(spark, ["03/04/2026"], "string", parse_date(F.col("x"), day_first=True)) == [date(2026, 4, 3)]
 
 
 def test_whole_seconds_ignore_daylight_saving_and_round_down_before_1970(spark):

@@ -48,7 +48,8 @@ def test_rising_rates_equal_the_min_max_formula(outcomes):
         return successes / trials
 
     size = len(counts)
-    assert rising_rates(counts) == [max(min(pooled(a, b) for b in range(i, size)) for a in range(i + 1)) for i in range(size)]
+    expected = [max(min(pooled(a, b) for b in range(i, size)) for a in range(i + 1)) for i in range(size)]
+    assert rising_rates(counts) == expected
 
 
 def test_the_grid_holds_every_positive_weighting_once():
@@ -117,14 +118,17 @@ def test_models_predict_held_out_rows(spark, large_data, tmp_path, model, name,
         (offer_click_model, "offer_views_raw", "viewed_at", datetime(2026, 5, 1), {"was_clicked": "1"}),
     ],
 )
-def test_held_out_outcomes_change_no_probability(spark, odd_data, tmp_path, model, dataset, time_column, cutoff, forged):
+def test_held_out_outcomes_change_no_probability(
+    spark, odd_data, tmp_path, model, dataset, time_column, cutoff, forged
+):
     for path in Path(odd_data).glob("*.parquet"):
         table = pq.read_table(path)
         if path.stem == dataset:
             rows = [{**row, **forged} if (row[time_column] or cutoff) >= cutoff else row for row in table.to_pylist()]
             table = pa.Table.from_pylist(rows, table.schema)
         pq.write_table(table, tmp_path / path.name)
-    honest, changed = (rows_of(model(spark, folder), "customer_id", "probability") for folder in (odd_data, str(tmp_path)))
+    folders = (odd_data, str(tmp_path))
+    honest, changed = (rows_of(model(spark, folder), "customer_id", "probability") for folder in folders)
     assert honest and honest == changed
 
 

@@ -67,12 +67,17 @@ def test_merging_moves_rows_between_months_and_ignores_older_changes(spark, tmp_
 
 def test_a_stopped_archive_move_can_be_run_again(spark, tmp_path, monkeypatch):
     days = {"2025-04-01": None, "2025-05-31": 2, "2025-06-01": 3}
-    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, amount, txn_date=day) for day, amount in days.items()])
+    transactions = [bought(1, amount, txn_date=day) for day, amount in days.items()]
+    inputs = write_inputs(tmp_path / "in", transactions=transactions)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "replace_partitions", stop)
         ledger_archive(spark, inputs, str(tmp_path))
 
-    expected = [(date(2025, 4, 1), "archive", 1, 0), (date(2025, 5, 1), "archive", 1, 2), (date(2025, 6, 1), "live", 1, 3)]
+    expected = [
+        (date(2025, 4, 1), "archive", 1, 0),
+        (date(2025, 5, 1), "archive", 1, 2),
+        (date(2025, 6, 1), "live", 1, 3),
+    ]
     assert rows_of(ledger_archive(spark, inputs, str(tmp_path))) == expected
     settled = data_files(tmp_path)
     assert rows_of(ledger_archive(spark, inputs, str(tmp_path))) == expected

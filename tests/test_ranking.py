@@ -41,7 +41,7 @@ def test_equal_ends_give_earlier_groups_the_extra_rows(size):
 @pytest.mark.parametrize("ends", [quantile_ends, equal_ends])
 def test_groups_equal_a_full_sort_for_tiny_tied_and_extreme_populations(spark, ends):
     chance = random.Random(3)
-    values = [Decimal(text) for text in ("0", "0.01", "5", "5", "5", "99999999999999999999.98", "99999999999999999999.99")]
+    values = [*map(Decimal, ("0", "0.01", "5", "5", "5", "99999999999999999999.98", "99999999999999999999.99"))]
     ids = [-(2**63), *range(-300, 300), *range(2**63 - 600, 2**63)]
     rows, expected = [], []
     for size in (1, 2, 3, 4, 6, 7, 11, 999):

@@ -37,7 +37,8 @@ def test_a_failed_nightly_run_reports_its_stage_and_can_resume(spark, small_data
 
 def test_backfill_keeps_finished_dates_and_hides_the_future(spark, tmp_path):
     past = [bought(1, 90000, 50, "WEDDING_VENUES"), bought(2, 5, 45)]
-    inputs = write_inputs(tmp_path / "all", customers=[{}] * 3, transactions=[*past, bought(2, 9, 39, "UNIVERSITY_FEES")])
+    future = bought(2, 9, 39, "UNIVERSITY_FEES")
+    inputs = write_inputs(tmp_path / "all", customers=[{}] * 3, transactions=[*past, future])
     earlier, later = days_ago(40), days_ago(0)
 
     first = rows_of(score_history_backfill(spark, inputs, str(tmp_path), [earlier, days_ago(20)]))
@@ -52,7 +53,8 @@ def test_backfill_keeps_finished_dates_and_hides_the_future(spark, tmp_path):
 
 
 def test_command_line_passes_date_rules_and_parameters(spark, tmp_path):
-    inputs = write_inputs(tmp_path / "in", customers=[{}, {}], transactions=[bought(n, 9, 200, "TEST_PREP") for n in (1, 2)])
+    transactions = [bought(customer, 9, 200, "TEST_PREP") for customer in (1, 2)]
+    inputs = write_inputs(tmp_path / "in", customers=[{}, {}], transactions=transactions)
     (tmp_path / "rules.json").write_text(DEFAULT_RULES.with_weights({"higher_education": [0, 100, 0]}).to_json())
     options = ["--as-of", str(days_ago(199)), "--rules", str(tmp_path / "rules.json"), "--set", "customer_ids=[2]"]
     assert cli.main(["run", "customer_evidence", "--input", inputs, "--save", str(tmp_path / "result"), *options]) == 0

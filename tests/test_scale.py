@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.catalog import batch_jobs
 from cardpulse.operators.dedup import first_per_key
-from cardpulse.operators.skew import broadcast_if_small, find_heavy_keys, keeping_keys_together, lookup
+from cardpulse.operators.skew import Split, broadcast_if_small, find_heavy_keys, lookup
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import DEFAULT_RULES
@@ -28,7 +28,8 @@ def skewed(spark):
 
 def test_only_the_heavy_key_is_spread_over_partitions(skewed, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    laid_out = keeping_keys_together(skewed, "key", find_heavy_keys(skewed, "key"), lambda rows: rows.distinct())
+    split = Split.by_key(skewed, "key", find_heavy_keys(skewed, "key"))
+    laid_out = split.transform(lambda rows: rows.distinct()).union()
     placed = laid_out.withColumn("task", F.spark_partition_id()).toPandas()
     tasks_per_key = placed.groupby("key").task.nunique()
     assert len(placed) == 300_000

@@ -14,6 +14,6 @@ def test_result_equals_its_sql(spark, odd_data, name):
     assert_matches_sql(JOBS[name](spark, odd_data), sql_for(name), odd_data)
 
 
-@pytest.mark.parametrize("name", ["customer_priority", "event_recommendation"])
+@pytest.mark.parametrize("name", ["customer_priority", "rolling_category_spend"])
 def test_pooled_account_takes_the_heavy_path_with_the_same_result(spark, large_data, name):
     assert_matches_sql(JOBS[name](spark, large_data), sql_for(name), large_data)

@@ -22,11 +22,7 @@ JOBS = [
     (transactions.ledger_merge, ["transaction_files"], "FROM ledger_merge"),
     (transactions.spend_velocity, ["transactions"], "SELECT * EXCLUDE score_date FROM customer_velocity"),
     (transactions.conversion_tracking, ["transactions", "offer_conversions"], "FROM conversion_attribution"),
-    (
-        transactions.life_event_alerts,
-        ["transactions"],
-        "SELECT s.*, threshold FROM scores_by_event s JOIN life_events USING (life_event) WHERE score >= threshold",
-    ),
+    (transactions.life_event_alerts, ["transactions"], "FROM qualified_events"),
     (
         engagement.engagement_multiplier,
         ["campaign_clicks", "email_opens"],
@@ -75,7 +71,8 @@ def test_daily_counts_take_every_view_once(spark, odd_data, tmp_path):
 
 
 def test_a_late_row_withdraws_an_alert_from_a_running_job(spark, tmp_path):
-    live = Live(str(tmp_path / "inbox"), CleanedFeeds(spark, write_inputs(tmp_path / "in")), Warehouse(spark, str(tmp_path)))
+    static = CleanedFeeds(spark, write_inputs(tmp_path / "in"))
+    live = Live(str(tmp_path / "inbox"), static, Warehouse(spark, str(tmp_path)))
     growing = [bought(1, 72000, 1, "WEDDING_VENUES"), bought(1, 10, 50)]
     deliver(tmp_path / "inbox", "transactions", arrow_table("transactions", growing), 0)
     running = transactions.life_event_alerts(replace(live, interval="200 milliseconds"))
