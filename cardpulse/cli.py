@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--output", required=True, help="folder of the live tables and the job's progress")
     follow.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the new files")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    follow.add_argument("--buckets", type=int, default=Live.buckets, help="parts of the state; fixed once started")
 
     for command in (run, follow):
         command.add_argument("--input", required=True, help="folder of the input tables")
@@ -102,6 +103,7 @@ def _follow(arguments: argparse.Namespace, _refuse: Callable) -> None:
         load_rules(spark, arguments.rules) if arguments.rules else DEFAULT_RULES,
         arguments.format,
         arguments.every,
+        arguments.buckets,
     )
     streaming_jobs()[arguments.name](live).query.awaitTermination()
 

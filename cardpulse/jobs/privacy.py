@@ -25,6 +25,23 @@ PERSONAL_TABLES = (
     "offer_conversions",
 )
 
+# Further results per customer, which are purged wherever a job has stored them.
+DERIVED_TABLES = (
+    "priority_history",
+    "score_runs",
+    "rfm_runs",
+    "approx_rfm_scores",
+    "rfm_clusters",
+    "customer_lifetime_value",
+    "conversion_predictions",
+    "click_predictions",
+    "target_leads",
+    "dashboards/customer_evidence",
+    "dashboards/target_leads",
+    "dashboards/top_priority_customers",
+    "dashboards/velocity_calendar",
+)
+
 
 @discards_scratch
 def opt_out_registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,14 +59,15 @@ def opt_out_purge(
 ) -> DataFrame:
     """Delete blocked customers from every feature, score and campaign table, and account for the rows.
 
-    Tables that the output folder does not hold yet are built first, for the score date ``as_of``.
+    Any of the six main tables that the output folder does not hold yet are built first, for the score date ``as_of``.
     """
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
     if missing := [name for name in PERSONAL_TABLES if warehouse.table(name).needs_seed()]:
         _build_tables(warehouse, missing, Scoring(feeds, [as_of], Part.ALL, rules))
 
     blocked = consent.blocked_customers(update_registry(feeds, warehouse))
-    accounts = for_each(spark, PERSONAL_TABLES, lambda name: purge(warehouse.table(name), blocked))
+    names = [*PERSONAL_TABLES, *[name for name in DERIVED_TABLES if warehouse.table(name).exists()]]
+    accounts = for_each(spark, names, lambda name: purge(warehouse.table(name), blocked))
     warehouse.report("opt_out_purge", **accounts)
     columns = "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, customers_deleted bigint"
     return small_table(spark, [(name, *account.values()) for name, account in accounts.items()], columns)

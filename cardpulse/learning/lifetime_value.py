@@ -165,9 +165,9 @@ def value(customers: DataFrame, extra_spend: dict[str, float], economics: Econom
     ]
     margin = F.expr(f"{economics.margin}D * ({' + '.join(periods)})")
     return customers.select(
-        *("customer_id", "segment", "retention", "expected_purchases"),
+        "customer_id", "segment", "retention", "expected_purchases",
         F.col("expected_spend").cast(MONEY),
         (F.col("expected_spend") * margin).cast(MONEY).alias("lifetime_value"),
-        *("top_event", "recommended_product"),
+        "top_event", "recommended_product",
         (translate("top_event", extra_spend, 0.0) / PERIODS_PER_YEAR * margin).cast(MONEY).alias("product_gain"),
     )

@@ -108,7 +108,7 @@ def describe_offers(inputs: Inputs, rules: Rules) -> DataFrame:
     places = {event.name: rules.offer_categories.index(event.offer_category) for event in rules.events}
     targeted = known.withColumns({"score": translate("top_event", scores), "category": translate("top_event", places)})
     return targeted.selectExpr(
-        *("conversion_id", *GRAIN, "converted", "top_event", "group_type"),
+        "conversion_id", *GRAIN, "converted", "top_event", "group_type",
         *PROFILE,
         *[f"{sql} AS {name}" for name, sql in OFFER_NUMBERS.items()],
     )

@@ -166,7 +166,7 @@ def ab_significance(offers: DataFrame) -> DataFrame:
     """A two-sided pooled z-test per life event of whether the two groups convert differently."""
     counts = with_uplift(offers.where("top_event IS NOT NULL").groupBy("top_event").agg(*group_counts()))
     tested = counts.selectExpr(
-        *("top_event", "treatment_offers", "control_offers", "treatment_rate", "control_rate"),
+        "top_event", "treatment_offers", "control_offers", "treatment_rate", "control_rate",
         "try_divide(treatment_conversions + control_conversions, treatment_offers + control_offers) AS pooled",
         "sqrt(pooled * (1 - pooled) * (try_divide(1, treatment_offers) + try_divide(1, control_offers))) AS error",
         "try_divide(treatment_rate - control_rate, error) AS z_score",

@@ -67,8 +67,8 @@ def top_priority_customers(engines: DataFrame, rules: Rules, count: int = 50) ->
     return (
         _keep(flagged, segment=HIGH_VALUE_SEGMENTS, action_tier=URGENT_TIERS)
         .select(
-            *("customer_id", "city", "card_type", "segment", "rfm_combined", "top_event", "opportunity_score"),
-            *("velocity_label", "priority_index", "action_tier", "recommended_product"),
+            "customer_id", "city", "card_type", "segment", "rfm_combined", "top_event", "opportunity_score",
+            "velocity_label", "priority_index", "action_tier", "recommended_product",
         )
         .orderBy(F.desc("priority_index"), "customer_id")
         .limit(count)
@@ -86,7 +86,7 @@ def customer_evidence(
         "customer_id",
         "spend_cohort",
         *[f"round({name}, 1) AS {name}" for name in rules.score_columns],
-        *("top_event", "conflict_flag", "arbitration_reason"),
+        "top_event", "conflict_flag", "arbitration_reason",
     )
 
 
@@ -103,8 +103,8 @@ def rank_leads(
     """Every lead with its rank in the product's list: best opportunity first, ties by customer id."""
     flagged = _keep(scored_customers.where("top_event IS NOT NULL"), top_event=events, recommended_product=products)
     leads = flagged.select(
-        *("customer_id", "age", "city", "card_type"),
-        *("top_event", "recommended_product", "opportunity_score", "channel_multiplier"),
+        "customer_id", "age", "city", "card_type",
+        "top_event", "recommended_product", "opportunity_score", "channel_multiplier",
     )
     ranked = with_position(leads, ["recommended_product"], [F.desc("opportunity_score"), "customer_id"])
     return ranked.withColumnRenamed("position", "lead_rank")

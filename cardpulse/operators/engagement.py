@@ -98,7 +98,7 @@ def multipliers(summary: DataFrame, rules: Rules) -> DataFrame:
     rows = summary.select("*", F.inline(cells).alias("offer_category", "event_count", "ewma"))
     return _with_multiplier(rows, rules).selectExpr(
         *GRAIN,
-        *("offer_category", "event_count", "ewma", "multiplier"),
+        "offer_category", "event_count", "ewma", "multiplier",
         f"{_channel_multiplier(rules)} AS channel_multiplier",
     )
 
@@ -132,6 +132,6 @@ def customer_scores(recommendations: DataFrame, rules: Rules) -> DataFrame:
     return with_opportunity(recommendations, rules).selectExpr(
         *GRAIN,
         *rules.score_columns,
-        *("top_event", "engagement_multiplier", "channel_multiplier", "opportunity_score"),
-        *("recommended_product", "conflict_flag", "arbitration_reason"),
+        "top_event", "engagement_multiplier", "channel_multiplier", "opportunity_score",
+        "recommended_product", "conflict_flag", "arbitration_reason",
     )

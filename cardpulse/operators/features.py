@@ -33,7 +33,14 @@ def encode(transactions: DataFrame, categories: DataFrame, rules: Rules, cities_
         translate("category_name", _category_codes(rules)).alias("category_code"),
     )
     coded = transactions.join(watched.dropna().distinct(), "merchant_category", "left")
-    return coded.withColumn("city_code", F.when(F.expr(f"txn_date >= DATE '{cities_from}'"), _city_code("txn_city")))
+    city_code = F.when(F.expr(f"txn_date >= DATE '{cities_from}'"), _city_code("txn_city"))
+    return coded.withColumn("city_code", city_code)
+
+
+def condense(purchases: DataFrame) -> DataFrame:
+    """Add up encoded purchases that no signal tells apart. ``txn_count`` says how many a row stands for."""
+    alike = purchases.groupBy("customer_id", "txn_date", "category_code", "city_code")
+    return alike.agg(money_sum().alias("amount"), F.count("*").alias("txn_count"))
 
 
 def _category_codes(rules: Rules) -> dict[str, int]:
@@ -45,23 +52,23 @@ def _city_code(column: str) -> Column:
     return F.when(F.isnotnull(column), F.xxhash64(fold_city(F.col(column))))
 
 
-def aggregates(rules: Rules) -> list[Column]:
-    """What :func:`with_signals` needs from encoded purchases."""
+def aggregates(rules: Rules, weight: str = "1") -> list[Column]:
+    """What :func:`with_signals` needs from encoded rows, each of which stands for ``weight`` purchases."""
     codes = _category_codes(rules)
     return [
-        *[_category_aggregate(feature, codes[feature.category]).alias(feature.name) for feature in rules.features],
+        *[_category_aggregate(one, codes[one.category], weight).alias(one.name) for one in rules.features],
         money_sum(f"days_ago <= {RECENT_DAYS}").alias("recent_spend"),
         money_sum(f"days_ago > {RECENT_DAYS} AND days_ago <= {QUARTER_DAYS}").alias("earlier_spend"),
         F.expr(f"count(DISTINCT if(days_ago <= {QUARTER_DAYS}, city_code, NULL)) AS cities"),
     ]
 
 
-def _category_aggregate(feature: CategoryFeature, code: int) -> Column:
+def _category_aggregate(feature: CategoryFeature, code: int, weight: str) -> Column:
     counted = f"category_code = {code} AND days_ago <= {feature.days}"
     if feature.kind == "spend":
         return money_sum(counted)
     if feature.kind == "count":
-        return F.expr(f"count_if({counted})")
+        return F.expr(f"sum(if({counted}, {weight}, 0))")
     if feature.kind == "flag":
         return F.expr(f"max(if({counted}, 1, 0))")
     if feature.kind == "new_city":

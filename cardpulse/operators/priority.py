@@ -28,12 +28,12 @@ def score_profile(engines: DataFrame, rules: Rules) -> DataFrame:
     """The customer's profile and the headline results of each engine."""
     return engines.selectExpr(
         *GRAIN,
-        *("age", "city", "income_band", "card_type"),
-        *("r_score", "f_score", "m_score", "rfm_combined", "segment AS rfm_segment"),
+        "age", "city", "income_band", "card_type",
+        "r_score", "f_score", "m_score", "rfm_combined", "segment AS rfm_segment",
         *rules.score_columns,
-        *("top_event", "opportunity_score AS life_event_score", "recommended_product", "conflict_flag"),
-        *("velocity_score", "velocity_label", "velocity_weight"),
-        *("engagement_multiplier", "channel_multiplier"),
+        "top_event", "opportunity_score AS life_event_score", "recommended_product", "conflict_flag",
+        "velocity_score", "velocity_label", "velocity_weight",
+        "engagement_multiplier", "channel_multiplier",
     )
 
 
@@ -70,9 +70,9 @@ def customer_priority(engines: DataFrame, rules: Rules) -> DataFrame:
     """The priority table."""
     return with_priority(engines, rules).selectExpr(
         *GRAIN,
-        *("opportunity_score AS life_event_score", "segment AS rfm_segment", "rfm_weight", "velocity_weight"),
-        *("engagement_multiplier", "channel_multiplier", "priority_index"),
-        *("top_event", "recommended_product", "action_tier"),
+        "opportunity_score AS life_event_score", "segment AS rfm_segment", "rfm_weight", "velocity_weight",
+        "engagement_multiplier", "channel_multiplier", "priority_index",
+        "top_event", "recommended_product", "action_tier",
     )
 
 

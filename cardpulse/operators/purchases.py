@@ -21,12 +21,11 @@ def eligible(transactions: DataFrame) -> DataFrame:
     return transactions.where(f"{IS_COMPLETED} AND {IS_ATTRIBUTABLE}")
 
 
-def with_eligibility_flags(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+def with_eligibility_flags(purchases: Split, customers: DataFrame) -> DataFrame:
     """Mark what only some engines ask for: a positive amount, and the customer's consent."""
     consent = consenting(customers).selectExpr("customer_id", "true AS consents")
-    return lookup(purchases, consent, ["customer_id"]).selectExpr(
-        *purchases.columns, "amount > 0 AS is_positive", "consents IS NOT NULL AS is_consenting"
-    )
+    joined = purchases.join(consent, "left").union()
+    return joined.selectExpr("* EXCEPT (consents)", "amount > 0 AS is_positive", "consents <=> true AS is_consenting")
 
 
 def on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -55,6 +55,7 @@ def exact_cuts(rows: DataFrame, measures: Sequence[str], groups: int, ends: Grou
             high = quantiles[min(position * _SKETCH_STEPS // size + 2, _SKETCH_STEPS)]
             brackets.append((score_date, measure, cut, position, low, high))
 
+    # There are only dates x measures x cuts brackets, however many customers there are.
     columns = "score_date date, measure string, cut int, position bigint, low double, high double"
     bracket = ["score_date", "measure", "cut", "position"]
     found = (

@@ -1,7 +1,7 @@
 """Keeping tasks even when one key, such as a pooled company account, holds much of the data."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +40,24 @@ class Split:
 
     ordinary: DataFrame
     heavy: DataFrame
+    key: str
+    is_heavy: Column
 
     @classmethod
     def by_key(cls, rows: DataFrame, key: str, is_heavy: Column) -> "Split":
-        return cls(rows.where(~is_heavy).repartition(key), rows.where(is_heavy))
+        return cls(rows.where(~is_heavy).repartition(key), rows.where(is_heavy), key, is_heavy)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Split":
-        return Split(step(self.ordinary), step(self.heavy))
+        return replace(self, ordinary=step(self.ordinary), heavy=step(self.heavy))
+
+    def join(self, details: DataFrame, how: str) -> "Split":
+        """Join a few ``details`` per key without moving the rows again.
+
+        Only the details of the heavy keys, of which there are at most ``HEAVY_KEY_LIMIT``, are broadcast.
+        """
+        ordinary = self.ordinary.join(details, self.key, how)
+        heavy = self.heavy.join(F.broadcast(details.where(self.is_heavy)), self.key, how)
+        return replace(self, ordinary=ordinary, heavy=heavy)
 
     def union(self) -> DataFrame:
         return self.ordinary.unionByName(self.heavy)

@@ -44,16 +44,11 @@ class Part(Flag):
 
 def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Part, rules: Rules) -> DataFrame:
     """Summarise every buyer on the dates ``when``, or only on its ``(customer_id, score_date)`` pairs."""
-    is_pairs = isinstance(when, DataFrame)
-
-    def dated(rows: DataFrame) -> DataFrame:
-        if is_pairs:
-            return lookup(rows, when.select(*GRAIN).distinct(), ["customer_id"], "inner")
-        return on_dates(rows, when)
+    pairs = when.select(*GRAIN).distinct() if isinstance(when, DataFrame) else None
 
     def encode(transactions: DataFrame) -> DataFrame:
         if Part.SIGNALS in parts:
-            cities_from = date.min if is_pairs else min(when) - timedelta(features.lookback_days(rules))
+            cities_from = min(when) - timedelta(features.lookback_days(rules)) if pairs is None else date.min
             transactions = features.encode(transactions, inputs.categories, rules, cities_from)
         if Part.SIGNAL_DATES in parts:
             transactions = arbitration.encode(transactions, inputs.table("merchants"), inputs.categories, rules)
@@ -66,7 +61,8 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
         Part.RFM: rfm.aggregates,
         Part.VELOCITY: lambda: velocity.aggregates(rules),
     }
-    bought = dated(inputs.purchases(enrich=encode).union())
+    split = inputs.purchases(enrich=encode)
+    bought = on_dates(split.union(), when) if pairs is None else split.join(pairs, "inner").union()
     if parts == Part.VELOCITY:
         bought = bought.where(velocity.in_window(rules))
     wanted = [aggregate for part, build in aggregates.items() if part in parts for aggregate in build()]
@@ -74,7 +70,9 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
     if Part.SIGNALS in parts:
         summary = features.with_signals(summary, inputs.customers, rules)
     if Part.ENGAGEMENT in parts:
-        summary = summary.join(engagement.summarise(dated(inputs.events(rules)), rules), GRAIN, "left")
+        events = inputs.events(rules)
+        events = on_dates(events, when) if pairs is None else lookup(events, pairs, ["customer_id"], "inner")
+        summary = summary.join(engagement.summarise(events, rules), GRAIN, "left")
     return summary
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators import cleaning, consent
 from cardpulse.operators.constraints import CONSTRAINTS, count_violations
-from cardpulse.operators.purchases import eligible, with_eligibility_flags
+from cardpulse.operators.purchases import with_eligibility_flags
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.schemas import RAW_FEEDS
@@ -87,7 +87,6 @@ def opt_out_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible_transactions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The completed transactions that scoring reads, marked for a positive amount and for consent."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    purchases = eligible(feeds.table("transactions")).select(
-        "seq_no", "txn_id", "customer_id", "merchant_id", "merchant_category", "amount", "txn_date", "txn_city"
-    )
-    return with_eligibility_flags(purchases, feeds.customers)
+    purchases = feeds.categorised_purchases("seq_no", "txn_id", "txn_city")
+    columns = ["seq_no", "txn_id", "customer_id", "merchant_id", "merchant_category", "amount", "txn_date", "txn_city"]
+    return with_eligibility_flags(purchases, feeds.customers).select(*columns, "is_positive", "is_consenting")

@@ -5,22 +5,23 @@ from pyspark.sql import DataFrame
 from cardpulse.operators import cleaning, engagement, funnel
 from cardpulse.operators.purchases import on_dates
 from cardpulse.sources.scratch import materialize
-from cardpulse.streaming.runtime import Live, LiveTable, add_to_totals, first_arrivals
+from cardpulse.streaming.incremental import add_to_totals, first_arrivals
+from cardpulse.streaming.runtime import Live, LiveTable
 
 
 def engagement_multiplier(live: Live) -> LiveTable:
     """Keep engagement and channel multipliers current. A late event takes its place by its own time."""
     rules = live.rules
-    events, multipliers = live.journal("engagement_events"), live.table("engagement_multipliers")
+    events, multipliers = live.journal("engagement_events"), live.customer_table("engagement_multipliers")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        affected = events.add(batch, batch_id).select("customer_id").distinct()
-        summary = engagement.summarise(on_dates(events.rows_for(affected), [live.static.as_of]), rules)
-        multipliers.merge(remove=affected, insert=engagement.multipliers(summary, rules).drop("score_date"))
+        affected = multipliers.affected_by(events.add(batch, batch_id))
+        summary = engagement.summarise(on_dates(events.rows_for(affected.keys), [live.static.as_of]), rules)
+        multipliers.replace(affected, engagement.multipliers(summary, rules).drop("score_date"))
 
     logs = [cleaning.standardise_log(live.read(log), log) for log in ("campaign_clicks", "email_opens")]
     firsts = first_arrivals(engagement.timeline(*logs, rules), ["event_type", "event_id"])
-    return live.start(firsts.where(engagement.IS_USABLE), multipliers, refresh)
+    return live.start(firsts.where(engagement.IS_USABLE), multipliers.table, refresh)
 
 
 def daily_engagement(live: Live) -> LiveTable:
@@ -30,7 +31,7 @@ def daily_engagement(live: Live) -> LiveTable:
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new_views = materialize(funnel.daily_views(batch), live.spark)
-        totals = add_to_totals(counts, new_views, keys, batch_id, "{stored} + {new}")
+        totals = add_to_totals(counts.read() if counts.exists() else None, new_views, keys, batch_id)
         counts.merge(remove=totals.select(*keys), insert=totals)
 
     views = cleaning.standardise_log(live.read("offer_views"), "offer_views")

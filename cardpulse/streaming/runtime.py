@@ -1,24 +1,25 @@
-"""What the streaming jobs share: their inbox, how they start, and how they stay exact across batches."""
+"""The surroundings of a streaming job: its inbox, its tables and how it is started."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_RULES, Rules
+from cardpulse.sources import files
 from cardpulse.sources.csv_files import READ_OPTIONS
 from cardpulse.sources.feeds import dataset_name
 from cardpulse.sources.schemas import INPUTS
 from cardpulse.sources.scratch import scratch_scope
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
+from cardpulse.streaming.incremental import CustomerTable, Journal
 
 # A duplicate may come at any distance, so state never expires and has to live on disk, not on the heap.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,25 +30,30 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running job and the table it keeps."""
+    """A running job and the table it keeps, in which ``working_columns`` serve only the job itself."""
 
     query: StreamingQuery
     table: Table
-    bookkeeping: tuple[str, ...] = ("batch_id",)
+    working_columns: tuple[str, ...] = ()
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self.table.read().drop("batch_id", "bucket", *self.working_columns)
 
     def result(self) -> DataFrame:
-        """Wait until the job ends, and return the table without its ``bookkeeping`` columns."""
+        """Wait until the job ends, and return the table."""
         self.query.awaitTermination()
-        return self.table.read().drop(*self.bookkeeping)
+        return self.read()
 
 
 @dataclass(frozen=True)
 class Live:
-    """The surroundings of a streaming job.
+    """Where a streaming job reads and writes.
 
     New files land in ``<inbox>/<dataset>/``, each feed in ``seq_no`` order. ``static`` supplies the
     tables that do not stream, and the score date. With an ``interval`` such as ``"1 minute"`` a job
-    keeps running; without one it takes in what has arrived and stops.
+    keeps running; without one it takes in what has arrived and stops. A job's state and its tables
+    of customers are cut into ``buckets`` parts.
     """
 
     inbox: str
@@ -56,6 +62,7 @@ class Live:
     rules: Rules = DEFAULT_RULES
     file_format: str = "parquet"
     interval: str | None = None
+    buckets: int = 200
     files_per_batch: int | None = None
 
     @property
@@ -73,9 +80,12 @@ class Live:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.warehouse.path(f"live/{name}"), partition_by=partition_by)
 
-    def journal(self, name: str) -> "Journal":
+    def journal(self, name: str) -> Journal:
         return Journal(self.table(name, partition_by="batch_id"))
 
+    def customer_table(self, name: str) -> CustomerTable:
+        return CustomerTable(self.table(name, partition_by="bucket"), self.buckets)
+
     def start(self, rows: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], None]) -> LiveTable:
         """Start keeping ``table``, from where the last run stopped. ``on_batch`` must be safe to repeat."""
 
@@ -83,57 +93,35 @@ class Live:
             with scratch_scope(self.spark):
                 on_batch(batch, batch_id)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.warehouse.path(f"_progress/{table.name}")
+        self._check_unchanged(f"{progress}.started")
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).option("checkpointLocation", progress)
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
         # A query copies the session's settings when it starts, so they are needed only for that moment.
-        unset = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        try:
-            for key, value in unset.items():
-                self.spark.conf.set(key, value)
+        with _briefly(self.spark, {**settings, "spark.sql.shuffle.partitions": str(self.buckets)}):
             return LiveTable(writer.foreachBatch(run_batch).start(), table)
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
-
-
-@dataclass(frozen=True)
-class Journal:
-    """A table that grows by one partition per batch, so a repeated batch replaces its own rows."""
-
-    table: Table
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored."""
-        self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        return self.table.read_partition(batch_id).drop("batch_id")
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """All rows so far that match a row of ``keys`` on its columns."""
-        return lookup(self.table.read().drop("batch_id"), keys, keys.columns, "left_semi")
-
-
-def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Emit each key's row with the smallest ``seq_no``, once: in the batch in which the key first appears.
-
-    ``dropDuplicates`` would keep an arbitrary row among those of one batch. An aggregate picks the
-    right one, and a key is new exactly if its first and its latest batch time are the same.
-    """
-    values = [F.expr(f"min_by({name}, seq_no) AS {name}") for name in rows.columns if name not in keys]
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*keys).agg(*values, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").select(*rows.columns)
-
-
-def add_to_totals(table: Table, batch: DataFrame, keys: Sequence[str], batch_id: int, plus: str) -> DataFrame:
-    """The new running totals of the keys in a batch. ``plus`` is SQL that adds ``{stored}`` and ``{new}``.
-
-    A stored row remembers the last batch that it took in, so repeating a batch adds nothing twice.
-    """
-    totals = [name for name in batch.columns if name not in keys]
-    if table.exists():
-        stored = table.read().select(*keys, "batch_id", F.struct(*totals).alias("stored"))
-        due = lookup(batch, stored, keys).where(f"batch_id IS NULL OR batch_id < {batch_id}")
-        sums = [f"nvl2(stored, {plus.format(stored=f'stored.{name}', new=name)}, {name}) AS {name}" for name in totals]
-        batch = due.selectExpr(*keys, *sums)
-    return batch.withColumn("batch_id", F.lit(batch_id))
+    def _check_unchanged(self, note: str) -> None:
+        """Refuse to resume under settings that the stored rows were not made for."""
+        wanted = f"score date {self.static.as_of} and {self.buckets} buckets"
+        started = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+        if not started:
+            files.write_text(self.spark, note, wanted)
+        elif started != wanted:
+            raise ValueError(f"this job was started with {started}; {wanted} need a new output folder")
+
+
+@contextmanager
+def _briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -13,14 +13,15 @@ from cardpulse.operators import campaigns, cleaning, features, ledger, life_even
 from cardpulse.operators.cleaning import PURCHASE_KEY
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, on_dates, summarise
 from cardpulse.sources.scratch import materialize
-from cardpulse.streaming.runtime import Live, LiveTable, add_to_totals, first_arrivals
+from cardpulse.streaming.incremental import add_to_totals, first_arrivals
+from cardpulse.streaming.runtime import Live, LiveTable
 
 
 def clean_transactions(live: Live) -> LiveTable:
     """Clean transactions as they arrive, removing duplicates across batches and quarantining invalid rows."""
-    raw, as_of = live.read("transactions"), live.static.as_of
-    firsts = first_arrivals(cleaning.valid_transactions(raw, as_of), PURCHASE_KEY)
-    invalid = cleaning.screen_transactions(raw, as_of).where("reason IS NOT NULL").drop("parsed_date")
+    raw, as_of, day_first = live.read("transactions"), live.static.as_of, live.static.day_first
+    firsts = first_arrivals(cleaning.valid_transactions(raw, as_of, day_first), PURCHASE_KEY)
+    invalid = cleaning.screen_transactions(raw, as_of, day_first).where("reason IS NOT NULL").drop("parsed_date")
     clean, quarantine = live.journal("transactions"), live.journal("quarantine/transactions")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -46,36 +47,37 @@ def ledger_merge(live: Live) -> LiveTable:
 def life_event_alerts(live: Live) -> LiveTable:
     """Keep an alert for every customer and life event at its threshold, withdrawing it if the score falls."""
     rules, as_of = live.rules, live.static.as_of
-    recent, alerts = live.journal("recent_purchases"), live.table("life_event_alerts")
+    recent, alerts = live.journal("recent_spend"), live.customer_table("life_event_alerts")
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        affected = recent.add(batch, batch_id).select("customer_id").distinct()
-        purchases = features.encode(recent.rows_for(affected), live.static.categories, rules)
-        summary = summarise(on_dates(purchases, [as_of]), *features.aggregates(rules))
-        signals = features.with_signals(summary, live.static.customers, rules).where("consents")
+        affected = alerts.affected_by(recent.add(features.condense(batch), batch_id))
+        their_spend = on_dates(recent.rows_for(affected.keys), [as_of])
+        summary = summarise(their_spend, *features.aggregates(rules, weight="txn_count"))
+        their_profiles = live.static.raw("customers").join(affected.keys, "customer_id", "left_semi")
+        signals = features.with_signals(summary, cleaning.clean_customers(their_profiles), rules).where("consents")
         scored = life_events.with_event_scores(signals, rules)
-        alerts.merge(remove=affected, insert=life_events.qualified_events(scored, rules).drop("score_date"))
+        alerts.replace(affected, life_events.qualified_events(scored, rules).drop("score_date"))
 
+    encoded = features.encode(_valid_rows(live), live.static.categories, rules)
     since = as_of - timedelta(features.lookback_days(rules))
-    arrivals = _new_purchases(live.read("transactions"), since, as_of, "merchant_category", "txn_city")
-    return live.start(arrivals, alerts, rescore)
+    return live.start(_new_purchases(encoded, since, "category_code", "city_code"), alerts.table, rescore)
 
 
 def spend_velocity(live: Live) -> LiveTable:
     """Keep each customer's monthly spend and velocity current; a late row corrects the month it belongs to."""
     rules, as_of = live.rules, live.static.as_of
-    table = live.table("spend_velocity")
+    scores = live.customer_table("spend_velocity")
     month_by_month = f"zip_with({{stored}}, {{new}}, (a, b) -> cast(a + b AS {MONEY}))"
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         spend = summarise(on_dates(batch, [as_of]), *velocity.aggregates(rules)).where(velocity.HAS_SPENT)
         spend = materialize(spend.drop("score_date"), live.spark)
-        totals = add_to_totals(table, spend, ["customer_id"], batch_id, month_by_month)
-        scored = velocity.with_velocity(totals, rules)
-        table.merge(remove=scored.select("customer_id"), insert=scored)
+        affected = scores.affected_by(spend)
+        totals = add_to_totals(scores.stored(affected), spend, ["customer_id"], batch_id, month_by_month)
+        scores.replace(affected, velocity.with_velocity(totals, rules))
 
-    arrivals = _new_purchases(live.read("transactions"), months_before(as_of, rules.velocity.months), as_of)
-    return replace(live.start(arrivals, table, rescore), bookkeeping=("batch_id", "month_spends"))
+    arrivals = _new_purchases(_valid_rows(live), months_before(as_of, rules.velocity.months))
+    return replace(live.start(arrivals, scores.table, rescore), working_columns=("month_spends",))
 
 
 def conversion_tracking(live: Live) -> LiveTable:
@@ -83,26 +85,28 @@ def conversion_tracking(live: Live) -> LiveTable:
     key = ["customer_id", "top_event"]
     categories = live.static.categories
     offers, spend = live.journal("offers"), live.journal("daily_event_spend")
-    outcomes = live.table("offer_outcomes")
+    outcomes = live.customer_table("offer_outcomes")
 
     def attribute(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, live.spark)
         purchases = cleaning.with_category_name(_part(batch, "purchase"), categories)
         new_spend = spend.add(campaigns.daily_event_spend(purchases, categories), batch_id)
         new_offers = offers.add(_part(batch, "offer"), batch_id)
-        affected = materialize(offers.rows_for(new_offers.select(*key).union(new_spend.select(*key)).distinct()))
-        their_spend = spend.rows_for(affected.select(*key).distinct())
-        current = campaigns.attribute_purchases(affected, their_spend, live.rules)
-        outcomes.merge(remove=affected.select("conversion_id"), insert=current.select(*campaigns.ATTRIBUTION_COLUMNS))
+        due = materialize(offers.rows_for(new_offers.select(*key).union(new_spend.select(*key))))
+        current = campaigns.attribute_purchases(due, spend.rows_for(due.select(*key)), live.rules)
+        outcomes.replace(outcomes.affected_by(due, "top_event"), current.select(*campaigns.ATTRIBUTION_COLUMNS))
 
-    keyed = cleaning.with_category_key(live.read("transactions"), categories)
-    arrivals = _new_purchases(keyed, date.min, live.static.as_of, "category_key")
-    return live.start(_side_by_side(offer=live.read("offer_conversions"), purchase=arrivals), outcomes, attribute)
+    arrivals = _new_purchases(cleaning.with_category_key(_valid_rows(live), categories), date.min, "category_key")
+    return live.start(_side_by_side(offer=live.read("offer_conversions"), purchase=arrivals), outcomes.table, attribute)
 
 
-def _new_purchases(raw: DataFrame, since: date, as_of: date, *details: str) -> DataFrame:
+def _valid_rows(live: Live) -> DataFrame:
+    raw = live.read("transactions").where(IS_ATTRIBUTABLE)
+    return cleaning.valid_transactions(raw, live.static.as_of, live.static.day_first)
+
+
+def _new_purchases(valid: DataFrame, since: date, *details: str) -> DataFrame:
     """The eligible transactions dated from ``since``, each once. Duplicates go before the status counts."""
-    valid = cleaning.valid_transactions(raw.where(IS_ATTRIBUTABLE), as_of)
     columns = [*PURCHASE_KEY, *details, "seq_no", f"{IS_COMPLETED} AS is_completed"]
     firsts = first_arrivals(valid.where(f"txn_date >= DATE '{since}'").selectExpr(*columns), PURCHASE_KEY)
     return firsts.where("is_completed").select("customer_id", "amount", "txn_date", *details)

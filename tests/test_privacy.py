@@ -44,3 +44,6 @@ def test_purge_erases_the_blocked_and_spares_the_reinstated(spark, tmp_path):
     for name in PERSONAL_TABLES:
         assert rows_of(Warehouse(spark, str(tmp_path)).read(name), "customer_id") == [(2,)]
     assert set(rows_of(opt_out_purge(spark, inputs, str(tmp_path)).drop("table_name"))) == {(1, 0, 1, 0)}
+
+    Warehouse(spark, str(tmp_path)).publish("dashboards/target_leads", spark.range(3).toDF("customer_id"))
+    assert ("dashboards/target_leads", 3, 1, 2, 1) in rows_of(opt_out_purge(spark, inputs, str(tmp_path)))

@@ -15,7 +15,7 @@ from cardpulse.sql_definitions import complete
 from cardpulse.streaming import engagement, transactions
 from cardpulse.streaming.runtime import Live
 from tests.builders import arrow_table, bought, write_inputs
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, stop
 
 JOBS = [
     (transactions.clean_transactions, ["transactions"], "FROM clean_transactions"),
@@ -55,8 +55,8 @@ def run_in_deliveries(spark, data_dir, tmp_path, job, feeds):
             deliver(tmp_path / "inbox", feed, rows[cut:] if number else rows[:cut], number)
         if number:
             with pytest.raises(StreamingQueryException, match="Stopped"):
-                job(StoppingLive(*surroundings)).result()
-        result = job(Live(*surroundings)).result()
+                job(StoppingLive(*surroundings, buckets=3)).result()
+        result = job(Live(*surroundings, buckets=3)).result()
     return result
 
 
@@ -72,27 +72,42 @@ def test_daily_counts_take_every_view_once(spark, odd_data, tmp_path):
 
 def test_a_late_row_withdraws_an_alert_from_a_running_job(spark, tmp_path):
     static = CleanedFeeds(spark, write_inputs(tmp_path / "in"))
-    live = Live(str(tmp_path / "inbox"), static, Warehouse(spark, str(tmp_path)))
+    live = Live(str(tmp_path / "inbox"), static, Warehouse(spark, str(tmp_path)), buckets=3)
     growing = [bought(1, 72000, 1, "WEDDING_VENUES"), bought(1, 10, 50)]
     deliver(tmp_path / "inbox", "transactions", arrow_table("transactions", growing), 0)
     running = transactions.life_event_alerts(replace(live, interval="200 milliseconds"))
     try:
         running.query.processAllAvailable()
-        assert rows_of(running.table.read()) == [(1, "marriage", 64.0, 60)]
+        assert rows_of(running.read()) == [(1, "marriage", 64.0, 60)]
         deliver(tmp_path / "next", "transactions", arrow_table("transactions", [bought(1, 500000, 60)], 3), 1)
         (tmp_path / "next/transactions_raw/1.parquet").rename(tmp_path / "inbox/transactions_raw/1.parquet")
         running.query.processAllAvailable()
-        assert rows_of(running.table.read()) == []
+        assert rows_of(running.read()) == []
     finally:
         running.query.stop()
 
 
+def test_a_batch_rewrites_only_its_customers_buckets_and_settings_stay_fixed(spark, tmp_path):
+    static = CleanedFeeds(spark, write_inputs(tmp_path / "in"))
+    live = Live(str(tmp_path / "inbox"), static, Warehouse(spark, str(tmp_path)), buckets=4)
+    deliveries = [[], [bought(customer, 10) for customer in range(40)], [bought(7, 5)]]
+    for number, rows in enumerate(deliveries):
+        before = data_files(tmp_path / "live")
+        deliver(tmp_path / "inbox", "transactions", arrow_table("transactions", rows, 100 * number), number)
+        spend = dict(rows_of(transactions.spend_velocity(live).result(), "customer_id", "current_spend"))
+    assert spend == {customer: 15 if customer == 7 else 10 for customer in range(40)}
+    assert len({path.parent for path in before - data_files(tmp_path / "live")}) == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    with pytest.raises(ValueError, match="4 buckets"):
+        transactions.spend_velocity(replace(live, buckets=5))
+
+
 def test_command_line_follows_csv_files_and_quarantines_invalid_rows(spark, tmp_path):
     (tmp_path / "inbox/transactions_raw").mkdir(parents=True)
     rows = arrow_table("transactions", [bought(1, 5), bought(1, -5), bought(1, 5, txn_date="soon")])
     rows.to_pandas().to_csv(tmp_path / "inbox/transactions_raw/0.csv", index=False)
     folders = ["--inbox", str(tmp_path / "inbox"), "--input", write_inputs(tmp_path / "in"), "--output", str(tmp_path)]
-    assert cli.main(["follow", "clean_transactions", "--format", "csv", *folders]) == 0
+    assert cli.main(["follow", "clean_transactions", "--format", "csv", "--buckets", "2", *folders]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "live/transactions")), "seq_no") == [(1,)]
     quarantine = spark.read.parquet(str(tmp_path / "live/quarantine/transactions"))
     assert rows_of(quarantine, "seq_no", "reason") == [(2, "negative_amount"), (3, "unparseable_date")]
