@@ -1,12 +1,13 @@
 """The cleaning job and its audit trail."""
 
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.jobs.parallel import for_each
 from cardpulse.operators import cleaning
-from cardpulse.plans.inputs import CleanedFeeds
+from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.csv_files import read_csv, write_csv
 from cardpulse.sources.feeds import read_feed
@@ -39,11 +40,12 @@ def rejected_transactions(
 def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     """Replace ``clean/<feed>.csv`` and ``reports/cleaning.json``. Clean rows are counted as read back."""
     started_at = datetime.now(timezone.utc).isoformat(timespec="seconds")
+    written = CleanFiles(feeds, warehouse)
 
     def clean(name: str) -> dict:
         raw = feeds.raw(name)
-        write_csv(feeds.table(name), _clean_path(warehouse, name))
-        entry = {"raw_rows": raw.count(), "clean_rows": read_clean_file(warehouse, name).count()}
+        write_csv(feeds.table(name), written.path(name))
+        entry = {"raw_rows": raw.count(), "clean_rows": written.raw(name).count()}
         if name == "transactions":
             counters = cleaning.transaction_anomalies(raw, feeds.categories, feeds.as_of, feeds.day_first)
             entry["anomalies"] = counters.first().asDict()
@@ -58,9 +60,17 @@ def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     return cleaning.cleaning_summary(small_table(feeds.spark, counts, columns))
 
 
-def read_clean_file(warehouse: Warehouse, name: str) -> DataFrame:
-    return read_csv(warehouse.spark, _clean_path(warehouse, name), CLEAN_FEEDS[name])
+@dataclass
+class CleanFiles(Inputs):
+    """The datasets that the cleaning job wrote. The category table needs no cleaning and comes from the feeds."""
 
+    feeds: CleanedFeeds
+    warehouse: Warehouse
 
-def _clean_path(warehouse: Warehouse, name: str) -> str:
-    return warehouse.path(f"clean/{name}.csv")
+    def path(self, name: str) -> str:
+        return self.warehouse.path(f"clean/{name}.csv")
+
+    def raw(self, name: str) -> DataFrame:
+        if name in CLEAN_FEEDS:
+            return read_csv(self.warehouse.spark, self.path(name), CLEAN_FEEDS[name])
+        return self.feeds.raw(name)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.jobs.campaigns import store_campaign
-from cardpulse.jobs.cleaning import read_clean_file, write_clean_files
+from cardpulse.jobs.cleaning import CleanFiles, write_clean_files
 from cardpulse.jobs.loading import load_tables
 from cardpulse.jobs.scoring import store_priority, store_rfm, store_scores, store_velocity
 from cardpulse.operators import priority
@@ -70,9 +70,6 @@ def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules
     loaded = LoadedTables(warehouse)
     scoring = Scoring(loaded, [as_of], Part.ALL, rules)
 
-    def cleaned(name: str) -> DataFrame:
-        return feeds.table(name) if name == "merchant_categories" else read_clean_file(warehouse, name)
-
     def stored(name: str) -> DataFrame:
         return warehouse.table(name).read_partition(as_of)
 
@@ -82,7 +79,7 @@ def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules
 
     return {
         "clean": lambda: write_clean_files(feeds, warehouse),
-        "load": lambda: warehouse.report("load", tables=load_tables(cleaned, warehouse)),
+        "load": lambda: warehouse.report("load", tables=load_tables(CleanFiles(feeds, warehouse), warehouse)),
         "features": lambda: warehouse.publish("customer_features", scoring.features),
         "rfm": lambda: store_rfm(warehouse, scoring.rfm, as_of),
         "scores": lambda: store_scores(warehouse, scoring.scores_from(warehouse.read("customer_features")), as_of),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import translate
 from cardpulse.operators.life_events import strength, with_event_scores
 from cardpulse.operators.purchases import GRAIN
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import skewed_lookup
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import Rules
@@ -30,6 +30,6 @@ def scored_offers(spark: SparkSession, data_dir: str, rules: Rules, parts: Part
     signals = customer_summary(feeds, offers, parts, rules).where("consents")
     scores = {event.name: F.col(event.score_column) for event in rules.events}
     strengths = {event.name: F.expr(f"array({', '.join(map(strength, event.signals))})") for event in rules.events}
-    return with_event_scores(lookup(offers, signals, GRAIN, "inner"), rules).withColumns(
+    return with_event_scores(skewed_lookup(offers, signals, GRAIN, "inner"), rules).withColumns(
         {"score": translate("life_event", scores), "strengths": translate("life_event", strengths)}
     )

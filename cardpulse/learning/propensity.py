@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import translate
 from cardpulse.learning import scorecard
-from cardpulse.operators import engagement
 from cardpulse.operators.consent import consenting
 from cardpulse.operators.life_events import with_event_scores
 from cardpulse.operators.purchases import GRAIN
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import skewed_lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
-from cardpulse.plans.scoring import Part, customer_summary
+from cardpulse.plans.scoring import Part, customer_summary, engagement_summary
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.warehouse import Warehouse
@@ -91,18 +90,23 @@ def _train_and_predict(
     return predictions
 
 
-def _with_profile(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """The rows of consenting customers, with their profile."""
+def _profiles(inputs: Inputs) -> DataFrame:
     columns = [f"{sql} AS {name}" for name, sql in PROFILE.items()]
-    return lookup(rows, consenting(inputs.customers).selectExpr("customer_id", *columns), ["customer_id"], "inner")
+    return consenting(inputs.customers).selectExpr("customer_id", *columns)
 
 
 def describe_offers(inputs: Inputs, rules: Rules) -> DataFrame:
     """Each offer to a consenting customer with its model inputs, taken as of its own score date."""
     offers = inputs.table("offer_conversions")
     spending = with_event_scores(customer_summary(inputs, offers, Part.SIGNALS | Part.RFM, rules), rules)
-    events = lookup(inputs.events(rules), offers.select(*GRAIN).distinct(), ["customer_id"], "inner")
-    known = lookup(lookup(_with_profile(offers, inputs), spending, GRAIN), engagement.summarise(events, rules), GRAIN)
+    situations = (
+        offers.select(*GRAIN)
+        .distinct()
+        .join(spending, GRAIN, "left")
+        .join(engagement_summary(inputs, offers, rules), GRAIN, "left")
+        .join(_profiles(inputs), "customer_id")
+    )
+    known = skewed_lookup(offers, materialize(situations), GRAIN, "inner")
 
     scores = {event.name: F.col(event.score_column) for event in rules.events}
     places = {event.name: rules.offer_categories.index(event.offer_category) for event in rules.events}
@@ -120,9 +124,10 @@ def describe_views(inputs: Inputs, holdout_from: date) -> DataFrame:
     ``click_habit`` is how much more often than average the customer clicked their training views,
     in tenths. A training view leaves its own outcome out of it.
     """
+    timed = inputs.table("offer_views").where("viewed_at IS NOT NULL")
     views = materialize(
-        _with_profile(inputs.table("offer_views").where("viewed_at IS NOT NULL"), inputs).selectExpr(
-            *("view_id", "customer_id", "offer_category", "placement_id", "lower(channel) AS channel", *PROFILE),
+        skewed_lookup(timed, _profiles(inputs), ["customer_id"], "inner", like=inputs.raw("offer_views")).selectExpr(
+            "view_id", "customer_id", "offer_category", "placement_id", "lower(channel) AS channel", *PROFILE,
             "elt(int(1 + hour(viewed_at) div 6), 'night', 'morning', 'afternoon', 'evening') AS day_part",
             "was_clicked AS outcome",
             f"date(viewed_at) >= DATE '{holdout_from}' AS held_out",
@@ -133,4 +138,4 @@ def describe_views(inputs: Inputs, holdout_from: date) -> DataFrame:
     surprise = f"(outcome - {overall}D)"
     habits = training.groupBy("customer_id").agg(F.count("*").alias("seen"), F.expr(f"sum({surprise}) AS surplus"))
     habit = f"10 * (surplus - if(held_out, 0, {surprise})) / (seen - if(held_out, 0, 1) + {_PRIOR_VIEWS})"
-    return lookup(views, habits, ["customer_id"]).selectExpr(*views.columns, f"{habit} AS click_habit")
+    return skewed_lookup(views, habits, ["customer_id"]).selectExpr(*views.columns, f"{habit} AS click_habit")

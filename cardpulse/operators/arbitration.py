@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import once, translate
-from cardpulse.operators.features import with_merchant_category
 from cardpulse.rules import LifeEvent, Rules
 
 
-def encode(transactions: DataFrame, merchants: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``event_code``, a number for the life event that the merchant's category is tagged with."""
+def encode(transactions: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
+    """Replace the merchant's ``category_id`` by ``event_code``, a number for the life event it is tagged with."""
     codes = {event.name: code for code, event in enumerate(rules.events)}
     tags = categories.select("category_id", translate("life_event_tag", codes).alias("event_code"))
-    return with_merchant_category(transactions, merchants).join(tags, "category_id", "left").drop("category_id")
+    return transactions.join(tags, "category_id", "left").drop("category_id")
 
 
 def latest_column(event: LifeEvent) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import record, translate
 from cardpulse.functions.numbers import MONEY, money_sum, rate
 from cardpulse.operators.purchases import GRAIN
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import skewed_lookup
 from cardpulse.rules import Rules
 
 TREATMENT, CONTROL = GROUPS = ("treatment", "control")
@@ -47,6 +47,7 @@ def attribute_purchases(offers: DataFrame, daily_spend: DataFrame, rules: Rules)
 
     Offer days and purchase days share one timeline per customer and event, at most a row a day, and a
     window looks ahead from each offer day. Offers are thus never paired with single purchases.
+    ``offers`` is read several times, so pass a stored frame.
     """
     key = ["customer_id", "top_event", "day"]
     dated = offers.withColumn("day", F.expr("coalesce(date(offer_sent_at), score_date)"))
@@ -63,7 +64,7 @@ def attribute_purchases(offers: DataFrame, daily_spend: DataFrame, rules: Rules)
         )
         .where("spend IS NULL AND spend_ahead IS NOT NULL")
     )
-    return lookup(dated, outcomes, key).selectExpr(
+    return skewed_lookup(dated, outcomes, key).selectExpr(
         *offers.columns,
         "int(first_purchase_date IS NOT NULL) AS purchased",
         "first_purchase_date",

@@ -1,13 +1,14 @@
 """The warehouse's integrity rules. Parquet enforces none, so they are checked before a load."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from cardpulse.operators.dedup import repeats
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import lookup, skewed_lookup
+from cardpulse.sources.schemas import CLEAN_FEEDS
 from cardpulse.sources.scratch import materialize
 
 
@@ -57,17 +58,23 @@ CONSTRAINTS = {
     "reward_redemptions": Constraints(parents={"customer_id": "customers"}),
 }
 
-TableByName = Callable[[str], DataFrame]
 
+class Tables(Protocol):
+    def table(self, name: str) -> DataFrame:
+        """The clean rows of a table."""
 
-def count_violations(rows: DataFrame, constraints: Constraints, parent: TableByName) -> DataFrame:
-    """``(column_name, rule, violations)`` for every rule, zeros included. Rules count independently."""
-    counts = {check: f"count_if({broken})" for check, broken in _checks(rows, constraints).items()}
-    if key := constraints.unique:
+    def raw(self, name: str) -> DataFrame:
+        """The stored rows that they come from."""
+
+
+def count_violations(name: str, source: Tables, parents: Tables) -> DataFrame:
+    """How many rows of a table break each of its rules, zeros included. Rules count independently."""
+    counts = {check: f"count_if({broken})" for check, broken in _checks(name).items()}
+    if key := CONSTRAINTS[name].unique:
         counts[key, "unique"] = f"count({key}) - count(DISTINCT {key})"
     records = ", ".join(f"struct('{column}', '{rule}', {count})" for (column, rule), count in counts.items())
-    counted = _with_parents(rows, constraints, parent).selectExpr(f"array({records}) AS counts")
-    return counted.selectExpr("inline(counts) AS (column_name, rule, violations)")
+    counted = _with_parents(name, source, parents).selectExpr(f"array({records}) AS counts")
+    return counted.selectExpr(f"'{name}' AS table_name", "inline(counts) AS (column_name, rule, violations)")
 
 
 class Verdict(NamedTuple):
@@ -78,33 +85,36 @@ class Verdict(NamedTuple):
     rejected: DataFrame
 
 
-def enforce(rows: DataFrame, constraints: Constraints, parent: TableByName) -> Verdict:
+def enforce(name: str, source: Tables, parents: Tables) -> Verdict:
     """Reject rows with a ``reason`` such as ``not_null.amount``, the first rule that they break.
 
     Uniqueness is judged last, among the rows that break nothing else, in favour of the earliest.
     """
-    cases = [f"WHEN {broken} THEN '{rule}.{column}'" for (column, rule), broken in _checks(rows, constraints).items()]
-    reason = f"CASE {' '.join(cases)} END AS reason"
-    checked = materialize(_with_parents(rows, constraints, parent).selectExpr(*rows.columns, reason))
+    cases = [f"WHEN {broken} THEN '{rule}.{column}'" for (column, rule), broken in _checks(name).items()]
+    columns, reason = CLEAN_FEEDS[name].names, f"CASE {' '.join(cases)} END AS reason"
+    checked = materialize(_with_parents(name, source, parents).selectExpr(*columns, reason))
     accepted, rejected = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
-    if key := constraints.unique:
-        later = materialize(repeats(accepted, [key], "seq_no").selectExpr(*rows.columns, f"'unique.{key}' AS reason"))
+    if key := CONSTRAINTS[name].unique:
+        later = materialize(repeats(accepted, [key], "seq_no").selectExpr(*columns, f"'unique.{key}' AS reason"))
         accepted, rejected = lookup(accepted, later.select("seq_no"), ["seq_no"], "left_anti"), rejected.union(later)
     return Verdict(checked.drop("reason"), accepted, rejected)
 
 
-def _with_parents(rows: DataFrame, constraints: Constraints, parent: TableByName) -> DataFrame:
-    for key, table in constraints.parents.items():
-        rows = lookup(rows, parent(table).selectExpr(key, f"true AS {key}_found"), [key])
+def _with_parents(name: str, source: Tables, parents: Tables) -> DataFrame:
+    rows = source.table(name)
+    for key, parent in CONSTRAINTS[name].parents.items():
+        known = parents.table(parent).selectExpr(key, f"true AS {key}_found")
+        rows = skewed_lookup(rows, known, [key], like=source.raw(name))
     return rows
 
 
-def _checks(rows: DataFrame, constraints: Constraints) -> dict[tuple[str, str], str]:
+def _checks(name: str) -> dict[tuple[str, str], str]:
     """The SQL condition under which a row breaks each (column, rule). A null breaks only ``not_null``."""
-    required = [name for name in rows.columns if name not in (*constraints.optional, "seq_no")]
-    checks = {(name, "not_null"): f"{name} IS NULL" for name in required}
-    for name, values in constraints.allowed.items():
-        checks[name, "enum"] = f"lower({name}) NOT IN ({', '.join(repr(value.lower()) for value in values)})"
-    for name in constraints.parents:
-        checks[name, "foreign_key"] = f"{name} IS NOT NULL AND {name}_found IS NULL"
+    constraints = CONSTRAINTS[name]
+    required = [column for column in CLEAN_FEEDS[name].names if column not in (*constraints.optional, "seq_no")]
+    checks = {(column, "not_null"): f"{column} IS NULL" for column in required}
+    for column, values in constraints.allowed.items():
+        checks[column, "enum"] = f"lower({column}) NOT IN ({', '.join(repr(value.lower()) for value in values)})"
+    for column in constraints.parents:
+        checks[column, "foreign_key"] = f"{column} IS NOT NULL AND {column}_found IS NULL"
     return checks

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import skewed_lookup
 from cardpulse.sources.scratch import materialize
 
 
@@ -44,5 +44,5 @@ def repeats(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
         .agg(F.min_by(row_id, "seq_no").alias("kept_id"), F.min("seq_no").alias("kept_seq_no"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    versions = lookup(rows, materialize(repeated), keys, "inner")
+    versions = skewed_lookup(rows, materialize(repeated), keys, "inner")
     return versions.where(f"{row_id} != kept_id").select(*rows.columns, "kept_seq_no")

@@ -10,7 +10,6 @@ from cardpulse.functions.numbers import money_sum, ratio_half_up
 from cardpulse.functions.text import fold_city
 from cardpulse.operators.consent import consenting
 from cardpulse.operators.ranking import equal_ends, exact_cuts, group_number
-from cardpulse.operators.skew import lookup
 from cardpulse.rules import CategoryFeature, Rules
 
 COHORTS = ("LOW", "MEDIUM", "HIGH")
@@ -136,12 +135,7 @@ def customer_features(signals: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def with_merchant_category(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add the merchant's own ``category_id``, which can differ from the category that the till reported."""
-    return lookup(transactions, merchants.select("merchant_id", "category_id"), ["merchant_id"])
-
-
 def signal_recency(purchases: DataFrame, categories: DataFrame) -> DataFrame:
-    """The latest purchase date per customer and life-event tag of the merchant's category."""
+    """The latest purchase date per customer and life-event tag of the merchant's ``category_id``."""
     tagged = purchases.join(categories.select("category_id", "life_event_tag"), "category_id")
     return tagged.groupBy("customer_id", "life_event_tag").agg(F.max("txn_date").alias("latest_date"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import second_number
 from cardpulse.functions.numbers import rate
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import skewed_lookup
 
 # 2^14 registers per sketch put its standard error near 0.8%.
 _SKETCH_PRECISION = 14
@@ -45,7 +45,7 @@ def attribute_clicks(clicks: DataFrame, views: DataFrame, max_seconds: int = 600
 
     This is an as-of join without pairs. Time is cut into slots of ``max_seconds``, each of which
     also inherits the last view of the slot before. Views and clicks are reduced to one row per second,
-    and a running maximum over a slot's few rows finds the view.
+    and a running maximum over a slot's few rows finds the view. Pass ``clicks`` as a stored frame.
     """
     series = ["customer_id", "offer_category", "channel"]
 
@@ -69,7 +69,7 @@ def attribute_clicks(clicks: DataFrame, views: DataFrame, max_seconds: int = 600
         .where(f"clicked AND mark - view.viewed_second <= {max_seconds}")
         .selectExpr(*series, "mark AS second", "view.*")
     )
-    return lookup(timed_clicks, credited, [*series, "second"]).selectExpr(
+    return skewed_lookup(timed_clicks, credited, [*series, "second"]).selectExpr(
         "click_id",
         "customer_id",
         "clicked_at",

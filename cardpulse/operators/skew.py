@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 100_000
 
-HEAVY_KEY_ROWS = 20_000
-HEAVY_KEY_LIMIT = 10_000
-_SAMPLE_FRACTION = 0.001
+# Above this share of the rows, a key is too large to be grouped in one task. At most 10,000 keys can be.
+GROUPING_SHARE = 0.0001
+# Above this share, a key is worth a join of its own. Adaptive execution evens out the smaller ones.
+JOINING_SHARE = 0.04
+
+_SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_ROWS = 20
 
 
 def broadcast_if_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -18,15 +22,45 @@ def broadcast_if_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -
     return F.broadcast(table) if table.select().offset(row_limit).isEmpty() else table
 
 
-def find_heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> Column:
-    """A condition that holds for the values of an integer ``key`` with about ``min_rows`` rows or more.
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Column | None:
+    """A condition that holds for the keys with at least ``share`` of the rows, or None if there are none.
 
     It comes from a sample. That is safe, because it decides only how work is spread, never a result.
     """
-    counts = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= min_rows * _SAMPLE_FRACTION).orderBy(F.desc("count"))
-    values = ", ".join(f"{row[key]}L" for row in heaviest.take(HEAVY_KEY_LIMIT))
-    return F.expr(f"{key} IS NOT NULL AND {key} IN ({values})") if values else F.lit(False)
+    types = dict(rows.dtypes)
+    code = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
+    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{code} AS code").rollup("code").count()
+    sizes = dict(counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(1 + int(1 / share)))
+    total = sizes.pop(None, 0)
+    heavy = sorted(f"{value}L" for value, size in sizes.items() if size >= share * total)
+    return F.expr(f"{code} IN ({', '.join(heavy)})") if heavy else None
+
+
+def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``details`` to facts in a shape that adaptive execution can even out. Null matches null.
+
+    Spark splits an oversized join partition only if both sides come straight from a shuffle and
+    nothing downstream relies on the join's partitioning. The null-safe keys guarantee both, even
+    when ``details`` was just aggregated by the same columns.
+    """
+    aliases = {name: f"lookup_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
+    return facts.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def skewed_lookup(
+    facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` of a few ``details`` per key, for facts of which one key may hold a large part.
+
+    Facts with such a key are not shuffled; the details of those at most 25 keys are broadcast to
+    them. The keys are sampled from the facts, or from ``like`` if that has them and is cheaper to read.
+    """
+    is_heavy = find_heavy_keys(facts if like is None else like, on, JOINING_SHARE)
+    if is_heavy is None:
+        return lookup(facts, details, on, how)
+    heavy = lookup(facts.where(is_heavy), F.broadcast(details.where(is_heavy)), on, how)
+    return lookup(facts.where(~is_heavy), details, on, how).unionByName(heavy)
 
 
 @dataclass(frozen=True)
@@ -44,32 +78,18 @@ class Split:
     is_heavy: Column
 
     @classmethod
-    def by_key(cls, rows: DataFrame, key: str, is_heavy: Column) -> "Split":
+    def by_key(cls, rows: DataFrame, key: str, is_heavy: Column | None) -> "Split":
+        is_heavy = F.lit(False) if is_heavy is None else is_heavy
         return cls(rows.where(~is_heavy).repartition(key), rows.where(is_heavy), key, is_heavy)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Split":
         return replace(self, ordinary=step(self.ordinary), heavy=step(self.heavy))
 
     def join(self, details: DataFrame, how: str) -> "Split":
-        """Join a few ``details`` per key without moving the rows again.
-
-        Only the details of the heavy keys, of which there are at most ``HEAVY_KEY_LIMIT``, are broadcast.
-        """
+        """Join a few ``details`` per key without moving the rows again. Only the heavy keys' are broadcast."""
         ordinary = self.ordinary.join(details, self.key, how)
         heavy = self.heavy.join(F.broadcast(details.where(self.is_heavy)), self.key, how)
         return replace(self, ordinary=ordinary, heavy=heavy)
 
     def union(self) -> DataFrame:
         return self.ordinary.unionByName(self.heavy)
-
-
-def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``details`` to facts whose keys may be badly skewed. A null key matches a null key.
-
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle and nothing downstream relies on the join's partitioning. The null-safe keys guarantee
-    both, even when ``details`` was just aggregated by the same columns.
-    """
-    aliases = {name: f"lookup_{name}" for name in on}
-    same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
-    return facts.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

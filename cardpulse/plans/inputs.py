@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cardpulse.operators import cleaning, engagement
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, eligible
-from cardpulse.operators.skew import Split, broadcast_if_small, find_heavy_keys
+from cardpulse.operators.skew import GROUPING_SHARE, Split, broadcast_if_small, find_heavy_keys, skewed_lookup
 from cardpulse.rules import DEFAULT_AS_OF, Rules
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.warehouse import Warehouse
@@ -19,50 +19,56 @@ from cardpulse.sources.warehouse import Warehouse
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def _narrowed(transactions: DataFrame, details: Sequence[str], enrich: Step) -> DataFrame:
-    enriched = enrich(transactions)
-    added = [name for name in enriched.columns if name not in transactions.columns]
-    return enriched.selectExpr(*dict.fromkeys([*cleaning.PURCHASE_KEY, *details, *added]))
-
-
 class Inputs(ABC):
     """Clean tables by name."""
 
     @abstractmethod
+    def raw(self, name: str) -> DataFrame:
+        """One feed as it is stored."""
+
     def table(self, name: str) -> DataFrame:
         """The clean rows of one feed."""
+        return self.categories if name == "merchant_categories" else self.raw(name)
 
-    def parent(self, name: str) -> DataFrame:
-        """A table as the target of a foreign key."""
-        return self.categories if name == "merchant_categories" else self.table(name)
+    @cached_property
+    def categories(self) -> DataFrame:
+        return broadcast_if_small(self.raw("merchant_categories"))
 
-    @abstractmethod
-    def purchases(self, *details: str, enrich: Step = _unchanged) -> Split:
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.table("customers")
+
+    def events(self, rules: Rules) -> DataFrame:
+        """Clicks and email opens on one timeline."""
+        return engagement.timeline(self.table("campaign_clicks"), self.table("email_opens"), rules)
+
+    def purchases(self, *details: str, enrich: Step | None = None) -> Split:
         """The eligible transactions' customer, merchant, amount and date, and any further ``details``.
 
         They come split by customer. ``enrich`` adds columns before the shuffle that this takes.
         """
+        return self._by_customer(eligible(self.table("transactions")), details, enrich)
 
     def categorised_purchases(self, *details: str) -> Split:
         """The eligible transactions with their ``merchant_category``."""
         keyed = self.purchases(*details, enrich=lambda rows: cleaning.with_category_key(rows, self.categories))
         return keyed.transform(lambda rows: cleaning.with_category_name(rows, self.categories))
 
-    def events(self, rules: Rules) -> DataFrame:
-        """Clicks and email opens on one timeline."""
-        return engagement.timeline(self.table("campaign_clicks"), self.table("email_opens"), rules)
+    def with_merchant_category(self, transactions: DataFrame) -> DataFrame:
+        """Add the merchant's own ``category_id``, which can differ from the category that the till reported."""
+        merchants = self.table("merchants").select("merchant_id", "category_id")
+        return skewed_lookup(transactions, merchants, ["merchant_id"], like=self.raw("transactions"))
 
-    @cached_property
-    def categories(self) -> DataFrame:
-        return broadcast_if_small(self.table("merchant_categories"))
+    def _by_customer(self, transactions: DataFrame, details: Sequence[str], enrich: Step | None) -> Split:
+        enriched = enrich(transactions) if enrich else transactions
+        added = [name for name in enriched.columns if name not in transactions.columns]
+        narrow = enriched.selectExpr(*dict.fromkeys([*cleaning.PURCHASE_KEY, *details, *added]))
+        return Split.by_key(narrow, "customer_id", self._is_heavy_customer)
 
     @cached_property
-    def customers(self) -> DataFrame:
-        return self.table("customers")
+    def _is_heavy_customer(self) -> Column | None:
+        known = self.raw("transactions").where("customer_id IS NOT NULL")
+        return find_heavy_keys(known, ["customer_id"], GROUPING_SHARE)
 
 
 @dataclass
@@ -86,26 +92,23 @@ class CleanedFeeds(Inputs):
         return rows
 
     def table(self, name: str) -> DataFrame:
-        raw = self.raw(name)
+        rows = super().table(name)
         if name == "transactions":
-            return cleaning.clean_transactions(raw, self.categories, self.as_of, self.day_first)
+            return cleaning.clean_transactions(rows, self.categories, self.as_of, self.day_first)
         if name == "customers":
-            return cleaning.clean_customers(raw)
+            return cleaning.clean_customers(rows)
         if name == "merchants":
-            return cleaning.clean_merchants(raw)
-        return cleaning.clean_log(raw, name) if name in cleaning.LOG_COLUMNS else raw
+            return cleaning.clean_merchants(rows)
+        return cleaning.clean_log(rows, name) if name in cleaning.LOG_COLUMNS else rows
 
-    def purchases(self, *details: str, enrich: Step = _unchanged) -> Split:
+    def purchases(self, *details: str, enrich: Step | None = None) -> Split:
         def completed(versions: DataFrame) -> DataFrame:
             return first_per_key(versions, cleaning.PURCHASE_KEY).where("is_completed").drop("is_completed")
 
+        # Duplicates belong to one customer, so the shuffle by customer serves to remove them too.
         valid = cleaning.valid_transactions(self.raw("transactions").where(IS_ATTRIBUTABLE), self.as_of, self.day_first)
-        rows = _narrowed(valid, [*details, "seq_no", f"{IS_COMPLETED} AS is_completed"], enrich)
-        return Split.by_key(rows, "customer_id", self._is_heavy_customer).transform(completed)
-
-    @cached_property
-    def _is_heavy_customer(self) -> Column:
-        return find_heavy_keys(self.raw("transactions"), "customer_id")
+        columns = [*details, "seq_no", f"{IS_COMPLETED} AS is_completed"]
+        return self._by_customer(valid, columns, enrich).transform(completed)
 
 
 @dataclass
@@ -114,10 +117,5 @@ class LoadedTables(Inputs):
 
     warehouse: Warehouse
 
-    def table(self, name: str) -> DataFrame:
+    def raw(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
-
-    def purchases(self, *details: str, enrich: Step = _unchanged) -> Split:
-        stored = self.table("transactions")
-        rows = _narrowed(eligible(stored), details, enrich)
-        return Split.by_key(rows, "customer_id", find_heavy_keys(stored, "customer_id"))

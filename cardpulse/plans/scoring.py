@@ -19,7 +19,7 @@ from cardpulse.operators import arbitration, engagement, features, life_events,
 from cardpulse.operators.consent import only_consenting
 from cardpulse.operators.purchases import GRAIN, on_dates
 from cardpulse.operators.ranking import Cuts
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import skewed_lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import materialize
@@ -51,7 +51,7 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
             cities_from = min(when) - timedelta(features.lookback_days(rules)) if pairs is None else date.min
             transactions = features.encode(transactions, inputs.categories, rules, cities_from)
         if Part.SIGNAL_DATES in parts:
-            transactions = arbitration.encode(transactions, inputs.table("merchants"), inputs.categories, rules)
+            transactions = arbitration.encode(inputs.with_merchant_category(transactions), inputs.categories, rules)
         return transactions
 
     aggregates = {
@@ -70,12 +70,21 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
     if Part.SIGNALS in parts:
         summary = features.with_signals(summary, inputs.customers, rules)
     if Part.ENGAGEMENT in parts:
-        events = inputs.events(rules)
-        events = on_dates(events, when) if pairs is None else lookup(events, pairs, ["customer_id"], "inner")
-        summary = summary.join(engagement.summarise(events, rules), GRAIN, "left")
+        summary = summary.join(engagement_summary(inputs, when, rules), GRAIN, "left")
     return summary
 
 
+def engagement_summary(inputs: Inputs, when: Sequence[date] | DataFrame, rules: Rules) -> DataFrame:
+    """Summarise everybody who has clicked or opened, with ``when`` as in :func:`customer_summary`."""
+    events = inputs.events(rules)
+    if isinstance(when, DataFrame):
+        pairs = when.select(*GRAIN).distinct()
+        events = skewed_lookup(events, pairs, ["customer_id"], "inner", like=inputs.raw("campaign_clicks"))
+    else:
+        events = on_dates(events, when)
+    return engagement.summarise(events, rules)
+
+
 class Scoring:
     """The results of the scoring engines. No score date sees activity that is dated after it."""
 

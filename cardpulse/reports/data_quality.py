@@ -72,11 +72,7 @@ def uncategorised_spend(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
 def constraint_violations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many cleaned rows break each of the warehouse's rules: a dry run of the load."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    counts = [
-        count_violations(feeds.table(name), constraints, feeds.parent).select(F.lit(name).alias("table_name"), "*")
-        for name, constraints in CONSTRAINTS.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.union, [count_violations(name, feeds, parents=feeds) for name in CONSTRAINTS])
 
 
 def opt_out_registry(spark: SparkSession, data_dir: str) -> DataFrame:

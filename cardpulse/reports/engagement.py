@@ -8,6 +8,7 @@ from cardpulse.operators import engagement, funnel
 from cardpulse.operators.purchases import on_dates
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from cardpulse.sources.scratch import materialize
 
 
 def _dated_events(spark: SparkSession, data_dir: str, as_of: date, rules: Rules) -> DataFrame:
@@ -45,7 +46,7 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every campaign click with the offer impression that came up to ten minutes before it."""
     feeds = CleanedFeeds(spark, data_dir)
-    return funnel.attribute_clicks(feeds.table("campaign_clicks"), feeds.table("offer_views"))
+    return funnel.attribute_clicks(materialize(feeds.table("campaign_clicks")), feeds.table("offer_views"))
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

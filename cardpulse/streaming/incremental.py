@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import lookup, skewed_lookup
 from cardpulse.sources.tables import Table
 
 
@@ -55,7 +55,7 @@ class Journal:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """All rows so far that match a row of ``keys`` on its columns."""
-        return lookup(self.table.read().drop("batch_id"), keys.distinct(), keys.columns, "left_semi")
+        return skewed_lookup(self.table.read().drop("batch_id"), keys.distinct(), keys.columns, "left_semi")
 
 
 class Affected(NamedTuple):

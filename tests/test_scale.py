@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.catalog import batch_jobs
 from cardpulse.operators.dedup import first_per_key
-from cardpulse.operators.skew import Split, broadcast_if_small, find_heavy_keys, lookup
+from cardpulse.operators.skew import Split, broadcast_if_small, find_heavy_keys, lookup, skewed_lookup
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import DEFAULT_RULES
@@ -28,7 +28,7 @@ def skewed(spark):
 
 def test_only_the_heavy_key_is_spread_over_partitions(skewed, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    split = Split.by_key(skewed, "key", find_heavy_keys(skewed, "key"))
+    split = Split.by_key(skewed, "key", find_heavy_keys(skewed, ["key"], share=0.01))
     laid_out = split.transform(lambda rows: rows.distinct()).union()
     placed = laid_out.withColumn("task", F.spark_partition_id()).toPandas()
     tasks_per_key = placed.groupby("key").task.nunique()
@@ -52,6 +52,17 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(skewed, settin
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize(("how", "rows"), [("left", 300_000), ("inner", 199_960), ("left_anti", 100_040)])
+def test_a_dominant_key_is_joined_without_shuffling_it(spark, skewed, settings, how, rows):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    facts = skewed.withColumn("key", F.expr("if(seq_no % 3 = 0, NULL, key)"))
+    null_and_even_keys = spark.range(0, 5000, 2).selectExpr("int(nullif(id, 0)) AS key", "id AS detail")
+    joined = skewed_lookup(facts, null_and_even_keys, ["key"], how).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in joined.groupBy("task").count().collect()]
+    assert sum(per_task) == rows
+    assert max(per_task) < 300_000 / 10
+
+
 def test_broadcast_is_asked_for_only_below_the_limit(spark, skewed, settings):
     settings(NO_BROADCAST)
     keys = spark.range(100).toDF("key")
