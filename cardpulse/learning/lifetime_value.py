@@ -17,6 +17,7 @@ from cardpulse.operators import campaigns
 from cardpulse.operators.cleaning import valid_transactions
 from cardpulse.operators.consent import consenting
 from cardpulse.operators.rfm import UNSCORED
+from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
@@ -139,7 +140,7 @@ def forecast(customers: DataFrame, behaviour: DataFrame) -> DataFrame:
     line = customers.selectExpr(f"coalesce(avg({later}), 0)", f"least(greatest(regr_slope({later}, {earlier}), 0), 1)")
     typical, carry_over = line.first()
     return (
-        customers.join(behaviour, "segment", "left")
+        customers.join(broadcast_if_small(behaviour), "segment", "left")
         .fillna({"slope": 1.0, "base": 0.0, "retention": retention or 0.0})
         .selectExpr(
             "*",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.numbers import MONEY
-from cardpulse.operators.skew import lookup
+from cardpulse.operators.skew import broadcast_if_small, lookup
 from cardpulse.sources.scratch import materialize, small_table
 
 # A sketch reports this many evenly spaced quantiles, each accurate to a tenth of a step.
@@ -126,5 +126,5 @@ def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
         .agg(F.count("*").alias("size"), F.max("row_id").alias("last_row_id"))
         .select(*groups, "range_no", (rows_so_far - F.col("last_row_id")).alias("shift"))
     )
-    positioned = lookup(ordered, materialize(ranges), [*groups, "range_no"])
+    positioned = lookup(ordered, broadcast_if_small(ranges), [*groups, "range_no"])
     return positioned.selectExpr(*rows.columns, "row_id + shift AS position")

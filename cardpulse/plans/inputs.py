@@ -1,12 +1,13 @@
-"""The clean tables that scoring starts from: raw feeds cleaned on the way in, or a loaded warehouse."""
+"""The clean tables that scoring starts from: raw feeds cleaned on the way in, a warehouse or a database."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardpulse.operators import cleaning, engagement
 from cardpulse.operators.dedup import first_per_key
@@ -14,6 +15,9 @@ from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, eligibl
 from cardpulse.operators.skew import GROUPING_SHARE, Split, broadcast_if_small, find_heavy_keys, skewed_lookup
 from cardpulse.rules import DEFAULT_AS_OF, Rules
 from cardpulse.sources.feeds import read_feed
+from cardpulse.sources.jdbc import Database
+from cardpulse.sources.schemas import CLEAN_FEEDS, INPUTS
+from cardpulse.sources.scratch import materialize
 from cardpulse.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
@@ -119,3 +123,21 @@ class LoadedTables(Inputs):
 
     def raw(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
+
+
+@dataclass
+class DatabaseTables(Inputs):
+    """Clean tables in a SQL database, named like the feeds. Each is read once, in ranges of its id."""
+
+    spark: SparkSession
+    database: Database
+    _copies: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._copies:
+            declared = CLEAN_FEEDS.get(name, INPUTS[name])
+            rows = self.database.read(self.spark, name, split_by=declared.names[0])
+            present = [column for column in declared if column.name != "seq_no"]
+            typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in present])
+            self._copies[name] = materialize(typed.withColumn("seq_no", F.col(declared.names[0])))
+        return self._copies[name]

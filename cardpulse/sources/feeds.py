@@ -1,10 +1,12 @@
 """The input folder: one Parquet or CSV dataset per feed."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.sources import files
 from cardpulse.sources.csv_files import read_csv
-from cardpulse.sources.schemas import INPUTS, RAW_FEEDS
+from cardpulse.sources.schemas import INPUTS, RAW_FEEDS, TEXT, schema
 
 
 def dataset_name(feed: str) -> str:
@@ -16,6 +18,26 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     stem = f"{folder}/{dataset_name(feed)}"
     if files.exists(spark, f"{stem}.parquet"):
         return spark.read.schema(INPUTS[feed]).parquet(f"{stem}.parquet")
-    if files.exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", INPUTS[feed])
-    raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
+    if not files.exists(spark, f"{stem}.csv"):
+        raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
+    if files.is_file(spark, f"{stem}.csv"):
+        return _read_single_export(spark, f"{stem}.csv", feed)
+    return read_csv(spark, f"{stem}.csv", INPUTS[feed])
+
+
+def _read_single_export(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """One CSV file, with its columns in any order.
+
+    A single file is read from start to end by one task, so it may leave out ``seq_no``, which is then
+    the row's position. Transactions may also leave out their arrival time, which is then the file's.
+    """
+    types = {field.name: field.dataType for field in INPUTS[feed]}
+    defaults = {"seq_no": "monotonically_increasing_id()"}
+    if feed == "transactions":
+        defaults["created_at"] = "cast(_metadata.file_modification_time AS timestamp_ntz)"
+
+    header = next(csv.reader([files.first_line(spark, path)]))
+    if missing := types.keys() - {*header, *defaults}:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    rows = read_csv(spark, path, schema(**{name: types.get(name, TEXT) for name in header}))
+    return rows.selectExpr(*[name if name in header else f"{defaults[name]} AS {name}" for name in types])

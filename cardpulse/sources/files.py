@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if the folder is missing."""
     system, location = _locate(spark, folder)
@@ -27,20 +32,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """A text file's first line, without any byte order mark."""
+    system, location = _locate(spark, path)
+    java_io = spark._jvm.java.io
+    with closing(java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))) as reader:
+        return (reader.readLine() or "").removeprefix("\ufeff")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
 
 
 def unique_path(parent: str, label: str) -> str:

@@ -1,6 +1,8 @@
 """Comparing results and interrupting jobs in tests."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,16 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def side_by_side(request, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run a check for the ``name`` of every selected test that uses the requesting fixture, several at a time.
+
+    On tables this small a job mostly waits for its own planning, so this takes a fraction of the time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

@@ -3,10 +3,14 @@ from datetime import date, datetime
 import pytest
 
 from cardpulse.jobs.loading import database_round_trip
+from cardpulse.operators.cleaning import clean_transactions
+from cardpulse.plans.inputs import CleanedFeeds, DatabaseTables
+from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.sources.csv_files import read_csv, write_csv
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.jdbc import Database, embedded_database
-from tests.builders import bought, feed_frame, write_inputs
+from cardpulse.sources.scratch import materialize
+from tests.builders import AS_OF, bought, days_ago, feed_frame, write_inputs
 from tests.support import rows_of
 
 # Made-up names with everything that tends to break CSV files and databases.
@@ -48,6 +52,24 @@ def test_exports_from_other_tools_are_read(spark, tmp_path, line_end):
     assert rows_of(read_feed(spark, str(tmp_path), "email_opens")) == expected
 
 
+def test_a_single_export_may_leave_out_position_and_arrival(spark, tmp_path):
+    lines = [
+        "\ufeffstatus,txn_id,customer_id,merchant_id,merchant_category,amount,txn_date,txn_city,channel,note",
+        "pending,9,1,1,GROCERIES,12.5,2026-01-02,,online,first",
+        "completed,3,1,1,GROCERIES,12.50,01/02/2026,,online,again",
+    ]
+    inputs = write_inputs(tmp_path / "parquet")
+    (tmp_path / "transactions_raw.csv").write_text("\n".join(lines), "utf-8")
+    raw = read_feed(spark, str(tmp_path), "transactions")
+    (row,) = clean_transactions(raw, read_feed(spark, inputs, "merchant_categories"), AS_OF).collect()
+    assert raw.dtypes == read_feed(spark, inputs, "transactions").dtypes
+    assert (row.txn_id, row.status) == (9, "pending") and row.created_at
+
+    (tmp_path / "merchants_raw.csv").write_text("merchant_id,merchant_name,category_id,city\n")
+    with pytest.raises(ValueError, match="is_partner"):
+        read_feed(spark, str(tmp_path), "merchants")
+
+
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,two\n"])
 def test_swapped_columns_and_bad_values_fail_the_read(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
@@ -76,6 +98,22 @@ def test_every_value_survives_the_database_however_often_it_is_loaded(spark, tmp
         assert database.query(spark, "SELECT COUNT(*) AS n FROM transactions").first()[0] == len(expected)
 
 
+def test_scoring_reads_from_a_database_and_replaces_its_date_there(spark, tmp_path):
+    transactions = [bought(1, 9, 40, "UNIVERSITY_FEES"), bought(2, 5, 3)]
+    feeds = CleanedFeeds(spark, write_inputs(tmp_path, customers=[{}, {}], transactions=transactions, email_opens=[{}]))
+    dates = [days_ago(30), AS_OF]
+    with embedded_database(spark) as database:
+        for name in ("merchant_categories", "customers", "merchants", "transactions", "email_opens", "campaign_clicks"):
+            database.write(feeds.table(name).drop("seq_no"), name)
+        scores = materialize(Scoring(DatabaseTables(spark, database), dates, Part.SCORES).scores)
+        assert rows_of(scores) == rows_of(Scoring(feeds, dates, Part.SCORES).scores)
+
+        for rows, day in [(scores, dates[0]), (scores, AS_OF), (scores.where("customer_id = 2"), AS_OF)]:
+            database.replace_score_date(rows, "customer_scores", day)
+        stored = database.read(spark, "customer_scores", split_by="customer_id")
+        assert rows_of(stored, "customer_id", "score_date") == [(1, dates[0]), (2, AS_OF)]
+
+
 def test_connection_properties_stay_out_of_logs():
     # The password is made up for this test.
     assert "not-a-real-password" not in repr(Database("jdbc:derby:memory:none", {"password": "not-a-real-password"}))

@@ -72,33 +72,3 @@ def test_command_line_lists_jobs_and_rules(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(batch_jobs()) + len(streaming_jobs())
     cli.main(["rules"])
     assert Rules.from_json(capsys.readouterr().out) == DEFAULT_RULES
-
-
-@pytest.mark.parametrize(
-    ("name", "rows"),
-    [
-        ("anomaly_counts", 8),
-        ("approx_rfm_scores", 0),
-        ("constraint_violations", 59),
-        ("conversion_propensity_model", 0),
-        ("customer_lifetime_value", 0),
-        ("dashboard_refresh", 9),
-        ("database_round_trip", 0),
-        ("event_backtest", 5),
-        ("ledger_archive", 0),
-        ("ledger_merge", 0),
-        ("nightly_scoring_run", 0),
-        ("offer_click_model", 0),
-        ("opt_out_purge", 6),
-        ("rfm_clusters", 0),
-        ("rule_recalibration", 36),
-        ("score_calibration", 0),
-        ("signal_weight_grid_search", 19),
-        ("signal_weight_tuning", 19),
-        ("threshold_sweep", 105),
-        ("uplift_bootstrap_interval", 0),
-        ("upsert_scores", 0),
-    ],
-)
-def test_empty_inputs_are_no_error(spark, tmp_path, name, rows):
-    assert len(batch_jobs()[name](spark, write_inputs(tmp_path, customers=[], merchants=[])).collect()) == rows

@@ -4,14 +4,19 @@ import pytest
 
 from cardpulse.catalog import batch_jobs
 from cardpulse.sql_definitions import definitions, sql_for
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 JOBS = batch_jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data):
+    return side_by_side(request, lambda name: assert_matches_sql(JOBS[name](spark, odd_data), sql_for(name), odd_data))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in definitions()])
-def test_result_equals_its_sql(spark, odd_data, name):
-    assert_matches_sql(JOBS[name](spark, odd_data), sql_for(name), odd_data)
+def test_result_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["customer_priority", "rolling_category_spend"])
