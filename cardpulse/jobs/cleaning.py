@@ -43,15 +43,8 @@ def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     written = CleanFiles(feeds, warehouse)
 
     def clean(name: str) -> dict:
-        raw = feeds.raw(name)
         write_csv(feeds.table(name), written.path(name))
-        entry = {"raw_rows": raw.count(), "clean_rows": written.raw(name).count()}
-        if name == "transactions":
-            counters = cleaning.transaction_anomalies(raw, feeds.categories, feeds.as_of, feeds.day_first)
-            entry["anomalies"] = counters.first().asDict()
-        if name == "offer_views":
-            entry["anomalies"] = cleaning.offer_view_anomalies(raw).first().asDict()
-        return entry
+        return _account_for(feeds, name, clean_rows=written.raw(name).count())
 
     datasets = for_each(feeds.spark, CLEAN_FEEDS, clean)
     warehouse.report("cleaning", run_time=started_at, as_of=feeds.as_of, datasets=datasets)
@@ -60,6 +53,17 @@ def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     return cleaning.cleaning_summary(small_table(feeds.spark, counts, columns))
 
 
+def _account_for(feeds: CleanedFeeds, name: str, clean_rows: int) -> dict:
+    """A feed's entry in the cleaning report."""
+    raw = feeds.raw(name)
+    if name == "transactions":
+        anomalies = cleaning.transaction_defects(raw, feeds.categories, feeds.as_of, feeds.day_first).first().asDict()
+        anomalies["duplicates"] = anomalies.pop("valid_rows") - clean_rows
+        return {"raw_rows": anomalies.pop("raw_rows"), "clean_rows": clean_rows, "anomalies": anomalies}
+    anomalies = cleaning.offer_view_anomalies(raw).first().asDict() if name == "offer_views" else {}
+    return {"raw_rows": raw.count(), "clean_rows": clean_rows, "anomalies": anomalies}
+
+
 @dataclass
 class CleanFiles(Inputs):
     """The datasets that the cleaning job wrote. The category table needs no cleaning and comes from the feeds."""

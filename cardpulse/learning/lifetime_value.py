@@ -43,6 +43,9 @@ class Economics:
     years: int = 3
 
 
+DEFAULT_ECONOMICS = Economics()
+
+
 @discards_scratch
 def customer_lifetime_value(
     spark: SparkSession,
@@ -50,7 +53,7 @@ def customer_lifetime_value(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
-    economics: Economics = Economics(),
+    economics: Economics = DEFAULT_ECONOMICS,
 ) -> DataFrame:
     """Store each consenting customer's discounted future margin, and what their recommended product would add."""
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)

@@ -118,7 +118,7 @@ def replay(cases: DataFrame, candidates: Sequence[Rules]) -> list[Outcome]:
         totals = np.zeros((len(rule_sets), 2), dtype=np.int64)
         for batch in batches:
             columns = {name: values.to_numpy() for name, values in batch.items()}
-            for total, rule_set in zip(totals, rule_sets):
+            for total, rule_set in zip(totals, rule_sets, strict=True):
                 won = winners(columns, *rule_set)
                 total += columns["offers"] @ (won >= 0), columns["taken"] @ (won == columns["offered"])
         yield pd.DataFrame({"candidate": range(len(totals)), "contacts": totals[:, 0], "conversions": totals[:, 1]})

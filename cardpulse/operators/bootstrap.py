@@ -32,7 +32,7 @@ def uplift_interval(offers: DataFrame, resamples: int = 1000, level: float = 0.9
         for batch in batches:
             for event, rows in batch.groupby("top_event"):
                 totals = np.zeros((resamples + 1, len(counts) + 1), dtype=np.int64)
-                for stream, customers, pattern in zip(rows.stream, rows.customers, rows[counts].to_numpy()):
+                for stream, customers, *pattern in rows[["stream", "customers", *counts]].to_numpy():
                     weights = np.append(customers, np.random.default_rng(stream).poisson(customers, resamples))
                     totals += np.outer(weights, np.append(pattern, 1))
                 yield pd.DataFrame(totals, columns=[*counts, "customers"]).assign(

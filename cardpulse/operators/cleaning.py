@@ -121,24 +121,22 @@ def stack_logs(opens: DataFrame, clicks: DataFrame, redemptions: DataFrame) -> D
     )
 
 
-def transaction_anomalies(raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
-    """One row of defect counters. Apart from the first, each counts only rows that earlier rules let pass."""
+def transaction_defects(raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
+    """One row of counters for the defects that show on a single row, from one pass without a shuffle.
+
+    Apart from the date formats, each counts only the rows that earlier rules let pass.
+    """
     screened = with_category_key(screen_transactions(raw, as_of, day_first), categories)
     is_iso = F.coalesce(F.col("txn_date").rlike(ISO_DATE_SHAPE), F.lit(False))
-    per_purchase = screened.groupBy(*_SCREENED_KEY, "reason").agg(
-        F.count("*").alias("versions"),
-        F.count_if(~is_iso).alias("reformatted"),
-        F.count_if(F.isnull("category_key")).alias("recoded"),
+    return screened.agg(
+        F.count("*").alias("raw_rows"),
+        F.expr("count_if(reason IS NULL) AS valid_rows"),
+        F.count_if(~is_iso).alias("date_formats_corrected"),
+        F.expr("count_if(reason = 'unparseable_date') AS unparseable_dates"),
+        F.expr("count_if(reason = 'future_date') AS future_dates"),
+        F.expr("count_if(reason = 'negative_amount') AS negative_spends"),
+        F.expr("count_if(reason IS NULL AND category_key IS NULL) AS invalid_categories"),
     )
-    counters = {
-        "date_formats_corrected": "reformatted",
-        "unparseable_dates": "if(reason = 'unparseable_date', versions, 0)",
-        "future_dates": "if(reason = 'future_date', versions, 0)",
-        "negative_spends": "if(reason = 'negative_amount', versions, 0)",
-        "invalid_categories": "if(reason IS NULL, recoded, 0)",
-        "duplicates": "if(reason IS NULL, versions - 1, 0)",
-    }
-    return per_purchase.selectExpr(*[f"coalesce(sum({count}), 0) AS {name}" for name, count in counters.items()])
 
 
 def offer_view_anomalies(raw: DataFrame) -> DataFrame:
@@ -156,8 +154,13 @@ def anomaly_counts(transactions: DataFrame, categories: DataFrame, views: DataFr
         named = counters.withColumn("table_name", F.lit(table))
         return named.unpivot("table_name", counters.columns, "anomaly", "row_count")
 
-    of_transactions = listed(transaction_anomalies(transactions, categories, as_of), "transactions")
-    return of_transactions.unionByName(listed(offer_view_anomalies(views), "offer_views"))
+    defects = transaction_defects(transactions, categories, as_of).drop("raw_rows", "valid_rows")
+    versions = valid_transactions(transactions, as_of).groupBy(*PURCHASE_KEY).count()
+    return (
+        listed(defects, "transactions")
+        .unionByName(listed(versions.selectExpr("coalesce(sum(count - 1), 0) AS duplicates"), "transactions"))
+        .unionByName(listed(offer_view_anomalies(views), "offer_views"))
+    )
 
 
 def cleaning_summary(counts: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def test_every_other_row_is_rejected_for_its_first_defect(raw):
     ]
 
 
-def test_counters_see_only_the_survivors_of_earlier_rules(raw, categories):
-    assert cleaning.transaction_anomalies(raw, categories, AS_OF).first().asDict() == {
+def test_counters_see_only_the_survivors_of_earlier_rules(spark, raw, categories):
+    counts = cleaning.anomaly_counts(raw, categories, feed_frame(spark, "offer_views", []), AS_OF)
+    assert dict(rows_of(counts.where("table_name = 'transactions'"), "anomaly", "row_count")) == {
         "date_formats_corrected": 2,
         "unparseable_dates": 1,
         "future_dates": 1,
