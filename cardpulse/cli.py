@@ -9,15 +9,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from cardpulse.catalog import batch_jobs, streaming_jobs
+from cardpulse.learning.lifetime_value import Economics
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES
 from cardpulse.session import build_session
+from cardpulse.sources.jdbc import Database
 from cardpulse.sources.scratch import scratch_scope
 from cardpulse.sources.warehouse import Warehouse, load_rules
 from cardpulse.streaming.runtime import Live
 
 log = logging.getLogger("cardpulse")
 
+# Parameters that are given as a JSON object of their fields.
+_STRUCTURED = {"database": Database, "economics": Economics}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 on success, 1 if a job failed."""
@@ -77,7 +82,7 @@ def _run(arguments: argparse.Namespace, refuse: Callable) -> None:
     accepted = inspect.signature(job).parameters
     given = {"output_dir": arguments.output, "as_of": arguments.as_of, "rules": arguments.rules}
     options = {key: value for key, value in given.items() if value is not None}
-    options |= {key: _parse_value(text) for key, _, text in (pair.partition("=") for pair in arguments.set)}
+    options |= {key: _parse_value(key, text) for key, _, text in (pair.partition("=") for pair in arguments.set)}
     if unknown := options.keys() - accepted.keys():
         refuse(f"{arguments.name} does not take {', '.join(sorted(unknown))}")
     if "output_dir" in accepted and "output_dir" not in options:
@@ -108,8 +113,10 @@ def _follow(arguments: argparse.Namespace, _refuse: Callable) -> None:
     streaming_jobs()[arguments.name](live).query.awaitTermination()
 
 
-def _parse_value(text: str):
+def _parse_value(key: str, text: str):
     """A parameter given as JSON or as plain text. Text of the form yyyy-mm-dd is a date."""
+    if key in _STRUCTURED:
+        return _STRUCTURED[key](**json.loads(text))
 
     def dated(value):
         if isinstance(value, list):

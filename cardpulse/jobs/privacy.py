@@ -107,12 +107,13 @@ def purge(table: Table, blocked: DataFrame) -> dict[str, int]:
 
 
 def _build_tables(warehouse: Warehouse, names: Sequence[str], scoring: Scoring) -> None:
-    contents = {
-        "customer_features": scoring.features,
-        "customer_rfm": scoring.rfm,
-        "customer_scores": scoring.scores,
-        "customer_velocity": scoring.velocity,
-        "customer_priority": scoring.priority,
-        "offer_conversions": scoring.inputs.table("offer_conversions"),
+    builders = {
+        "customer_features": lambda: scoring.features,
+        "customer_rfm": lambda: scoring.rfm,
+        "customer_scores": lambda: scoring.scores,
+        "customer_velocity": lambda: scoring.velocity,
+        "customer_priority": lambda: scoring.priority,
+        "offer_conversions": lambda: scoring.inputs.table("offer_conversions"),
     }
+    contents = {name: builders[name]() for name in names}
     for_each(warehouse.spark, names, lambda name: warehouse.table(name).seed(lambda: contents[name]))

@@ -61,12 +61,12 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
         Part.RFM: rfm.aggregates,
         Part.VELOCITY: lambda: velocity.aggregates(rules),
     }
-    split = inputs.purchases(enrich=encode)
-    bought = on_dates(split.union(), when) if pairs is None else split.join(pairs, "inner").union()
-    if parts == Part.VELOCITY:
-        bought = bought.where(velocity.in_window(rules))
     wanted = [aggregate for part, build in aggregates.items() if part in parts for aggregate in build()]
-    summary = purchases.summarise(bought, *wanted)
+    in_reach = velocity.in_window(rules) if parts == Part.VELOCITY else "true"
+
+    bought = inputs.purchases(enrich=encode)
+    dated = bought.transform(lambda rows: on_dates(rows, when)) if pairs is None else bought.join(pairs, "inner")
+    summary = dated.transform(lambda rows: purchases.summarise(rows.where(in_reach), *wanted)).union()
     if Part.SIGNALS in parts:
         summary = features.with_signals(summary, inputs.customers, rules)
     if Part.ENGAGEMENT in parts:

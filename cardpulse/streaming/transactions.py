@@ -11,6 +11,7 @@ from cardpulse.functions.numbers import MONEY
 from cardpulse.jobs.ledger import merge_changes, open_ledger
 from cardpulse.operators import campaigns, cleaning, features, ledger, life_events, velocity
 from cardpulse.operators.cleaning import PURCHASE_KEY
+from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, on_dates, summarise
 from cardpulse.sources.scratch import materialize
 from cardpulse.streaming.incremental import add_to_totals, first_arrivals
@@ -20,16 +21,20 @@ from cardpulse.streaming.runtime import Live, LiveTable
 def clean_transactions(live: Live) -> LiveTable:
     """Clean transactions as they arrive, removing duplicates across batches and quarantining invalid rows."""
     raw, as_of, day_first = live.read("transactions"), live.static.as_of, live.static.day_first
-    firsts = first_arrivals(cleaning.valid_transactions(raw, as_of, day_first), PURCHASE_KEY)
-    invalid = cleaning.screen_transactions(raw, as_of, day_first).where("reason IS NOT NULL").drop("parsed_date")
     clean, quarantine = live.journal("transactions"), live.journal("quarantine/transactions")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, live.spark)
-        quarantine.add(_part(batch, "invalid"), batch_id)
-        clean.add(cleaning.recode_unknown_categories(_part(batch, "clean"), live.static.categories), batch_id)
-
-    return live.start(_side_by_side(clean=firsts, invalid=invalid), clean.table, store)
+        screened = cleaning.screen_transactions(_part(batch, "row"), as_of, day_first)
+        quarantine.add(screened.where("reason IS NOT NULL").drop("parsed_date"), batch_id)
+        valid = first_per_key(cleaning.valid_transactions(_part(batch, "row"), as_of, day_first), ["seq_no"])
+        firsts = valid.join(_part(batch, "first"), "seq_no", "left_semi").select(*raw.columns)
+        clean.add(cleaning.recode_unknown_categories(firsts, live.static.categories), batch_id)
+
+    # The state, which is kept for good, holds only each purchase's key and position, not its whole row.
+    keys = cleaning.valid_transactions(raw, as_of, day_first).select(*PURCHASE_KEY, "seq_no")
+    first_positions = first_arrivals(keys, PURCHASE_KEY).select("seq_no")
+    return live.start(_side_by_side(first=first_positions, row=raw), clean.table, store)
 
 
 def ledger_merge(live: Live) -> LiveTable:

@@ -61,6 +61,14 @@ def test_command_line_passes_date_rules_and_parameters(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "customer_id", "edu_score") == [(2, 0.1)]
 
 
+def test_command_line_builds_structured_parameters(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, 100, days) for days in (1, 200)])
+    folders = ["--input", inputs, "--output", str(tmp_path)]
+    assert cli.main(["run", "customer_lifetime_value", *folders, "--set", 'economics={"margin": 0}']) == 0
+    row = spark.read.parquet(str(tmp_path / "customer_lifetime_value")).first()
+    assert row.expected_spend > row.lifetime_value == 0
+
+
 @pytest.mark.parametrize("arguments", [["customer_rfm"], ["rfm_raw", "--set", "colour=red"], ["no_such_job"]])
 def test_command_line_refuses_bad_usage(arguments):
     with pytest.raises(SystemExit, match="2"):
