@@ -44,10 +44,14 @@ def first_line(spark: SparkSession, path: str) -> str:
         return (reader.readLine() or "").removeprefix("\ufeff")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def unique_path(parent: str, label: str) -> str:
