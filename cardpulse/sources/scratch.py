@@ -71,6 +71,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``compute`` returns like :func:`materialize`, and discard what it stored on the way."""
+    path = unique_path(_scope.get() or shared_folder(spark), "rows")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A frame of a few computed rows, such as counts or model parameters, with the DDL ``columns``."""
     schema = StructType.fromDDL(columns)
