@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import translate
 from cardpulse.functions.numbers import MONEY
 from cardpulse.operators import campaigns
-from cardpulse.operators.cleaning import valid_transactions
 from cardpulse.operators.consent import consenting
 from cardpulse.operators.rfm import UNSCORED
 from cardpulse.operators.skew import broadcast_if_small
@@ -33,6 +32,9 @@ RECENT_DAYS = 91
 # Below about this many purchases, customers weigh the same in their segment's line.
 _FEW_PURCHASES = 5
 
+# An average purchase of this many times the customer's own median one betrays a mistyped amount.
+_MISTYPED_RATIO = 100
+
 
 @dataclass(frozen=True)
 class Economics:
@@ -54,12 +56,18 @@ def customer_lifetime_value(
     as_of: date = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
     economics: Economics = DEFAULT_ECONOMICS,
+    history_from: date | None = None,
 ) -> DataFrame:
-    """Store each consenting customer's discounted future margin, and what their recommended product would add."""
+    """Store each consenting customer's discounted future margin, and what their recommended product would add.
+
+    ``history_from`` is the day from which the transactions are complete; by default that of the first purchase.
+    """
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
     dates = [as_of - timedelta(days) for days in (PERIOD_DAYS + RECENT_DAYS, PERIOD_DAYS, RECENT_DAYS, 0)]
-    customers = materialize(track_records(feeds.customers, Scoring(feeds, dates, Part.RFM, rules).rfm, dates))
-    coverage = min(max(history_days(feeds) - PERIOD_DAYS, 1) / RECENT_DAYS, 1)
+    records = track_records(feeds.customers, Scoring(feeds, dates, Part.RFM, rules).rfm, dates)
+    customers = materialize(records.join(feeds.purchases().transform(usual_tickets).union(), "customer_id", "left"))
+    history_from = history_from or customers.agg(F.min("first_day")).first()[0] or as_of
+    coverage = min(max((as_of - history_from).days - PERIOD_DAYS, 1) / RECENT_DAYS, 1)
     behaviour = warehouse.publish("models/segment_behaviour", segment_behaviour(customers, coverage))
 
     recommended = Scoring(feeds, [as_of], Part.EVENTS, rules).recommendations
@@ -71,10 +79,13 @@ def customer_lifetime_value(
     return warehouse.publish("customer_lifetime_value", value(offered, extra_spend, economics))
 
 
-def history_days(feeds: CleanedFeeds) -> int:
-    """How many days the transactions reach back, leaving aside a few stray old dates."""
-    ages = valid_transactions(feeds.raw("transactions"), feeds.as_of).select(F.datediff(F.lit(feeds.as_of), "txn_date"))
-    return ages.toDF("age").agg(F.approx_percentile("age", 0.999)).first()[0] or 0
+def usual_tickets(purchases: DataFrame) -> DataFrame:
+    """Each buyer's median purchase, which a mistyped amount does not move, and how many and since when they made."""
+    return purchases.where("amount > 0").groupBy("customer_id").agg(
+        F.expr("approx_percentile(double(amount), 0.5) AS usual_ticket"),
+        F.count("*").alias("all_purchases"),
+        F.min("txn_date").alias("first_day"),
+    )
 
 
 def track_records(customers: DataFrame, rfm_history: DataFrame, dates: list[date]) -> DataFrame:
@@ -131,24 +142,25 @@ def segment_behaviour(customers: DataFrame, coverage: float) -> DataFrame:
 def forecast(customers: DataFrame, behaviour: DataFrame) -> DataFrame:
     """Add ``retention``, and the ``expected_purchases`` and ``expected_spend`` of the next period.
 
-    Large purchases are mostly one-offs, so a second line, fitted across segments, says how much of a
-    customer's ticket carries over. Tickets count up to the 99th percentile, so that a mistyped amount
-    makes nobody a top customer. A segment without a track record is assumed to carry on as it is.
+    A customer's own usual ticket replaces the typical one as their purchases add up; a single one proves
+    nothing. Occasional large purchases lift the average above it, by a factor measured over all customers.
+    A segment without a track record is assumed to carry on as it is.
     """
-    overall = customers.selectExpr("approx_percentile(later_ticket, 0.99)", "avg(int(later_purchases > 0))")
-    ceiling, retention = overall.first()
-    earlier, later, now = (
-        f"nvl2({name}, least({name}, {ceiling or 0}D), NULL)" for name in ("earlier_ticket", "later_ticket", "ticket")
-    )
-    line = customers.selectExpr(f"coalesce(avg({later}), 0)", f"least(greatest(regr_slope({later}, {earlier}), 0), 1)")
-    typical, carry_over = line.first()
+    ratio = "later_ticket / usual_ticket"
+    typical, lift, retention = customers.selectExpr(
+        "coalesce(approx_percentile(usual_ticket, 0.5), 1)",
+        f"coalesce(avg({ratio}) FILTER (WHERE {ratio} < {_MISTYPED_RATIO}), 1)",
+        "coalesce(avg(int(later_purchases > 0)), 0)",
+    ).first()
+    trust = f"(all_purchases - 1) / (all_purchases - 1 + {_FEW_PURCHASES})"
+    ticket = f"{lift * typical}D * coalesce(pow(usual_ticket / {typical}D, {trust}), 1)"
     return (
         customers.join(broadcast_if_small(behaviour), "segment", "left")
-        .fillna({"slope": 1.0, "base": 0.0, "retention": retention or 0.0})
+        .fillna({"slope": 1.0, "base": 0.0, "retention": retention})
         .selectExpr(
             "*",
             "greatest(base + slope * purchases, 0) AS expected_purchases",
-            f"expected_purchases * ({typical}D + {carry_over}D * coalesce({now} - {typical}D, 0)) AS expected_spend",
+            f"expected_purchases * {ticket} AS expected_spend",
         )
     )
 

@@ -39,6 +39,9 @@ OFFER_NUMBERS = {
 # A customer's own click rate is blended with this many views at the overall rate.
 _PRIOR_VIEWS = 10
 
+# The stored model has every effect; its JSON report shows this many.
+_REPORTED_EFFECTS = 50
+
 
 @discards_scratch
 def conversion_propensity_model(
@@ -86,7 +89,8 @@ def _train_and_predict(
     examples = materialize(examples)
     fitted = scorecard.fit(examples.where("NOT held_out"), "outcome", numbers, labels)
     predictions = scorecard.predict(examples.where("held_out"), warehouse.publish(f"models/{name}", fitted))
-    warehouse.report(f"models/{name}", held_out=scorecard.quality(predictions, "outcome"), effects=fitted)
+    strongest = fitted.orderBy(F.abs("log_odds").desc(), "input", "level").limit(_REPORTED_EFFECTS)
+    warehouse.report(f"models/{name}", held_out=scorecard.quality(predictions, "outcome"), strongest_effects=strongest)
     return predictions
 
 

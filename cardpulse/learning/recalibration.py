@@ -50,21 +50,26 @@ def rule_recalibration(
     """Evolve the event rules, store them as ``rules/evolved.json`` and list each setting before and after.
 
     ``contact_cost`` is the conversion rate at which an offer breaks even. The latest campaigns take
-    no part in the search; every row shows how both rule sets do on them.
+    no part in the search; every row shows how both rule sets do on them. If there are no more than
+    ``holdout_campaigns`` in all, the search uses them and those figures are null.
     """
     cases = materialize(replay_cases(scored_offers(spark, data_dir, rules, Part.EVENTS), rules))
     dates = sorted(day for (day,) in cases.select("score_date").distinct().collect())
-    in_training = F.col("score_date").isin(dates[: max(len(dates) - holdout_campaigns, 1)])
+    held_out_dates = dates[len(dates) - holdout_campaigns :] if len(dates) > holdout_campaigns else []
+    is_held_out = F.col("score_date").isin(held_out_dates)
 
-    evolved, progress = evolve(cases.where(in_training), rules, generations, population, contact_cost, seed)
-    before, after = replay(cases.where(~in_training), [rules, evolved])
+    evolved, progress = evolve(cases.where(~is_held_out), rules, generations, population, contact_cost, seed)
+    held_out, figures = None, [None] * 6
+    if held_out_dates:
+        before, after = replay(cases.where(is_held_out), [rules, evolved])
+        held_out = {"current": before._asdict(), "evolved": after._asdict()}
+        figures = [*before, before.gain(contact_cost), *after, after.gain(contact_cost)]
 
     warehouse = Warehouse(spark, output_dir)
     warehouse.save_rules("evolved", evolved)
-    held_out = {"current": before._asdict(), "evolved": after._asdict()}
     warehouse.report("rule_recalibration", training_gain_by_generation=progress, held_out=held_out)
 
-    current, figures = _settings(rules), [*before, before.gain(contact_cost), *after, after.gain(contact_cost)]
+    current = _settings(rules)
     rows = [(*key, current[key], value, *figures) for key, value in _settings(evolved).items()]
     columns = (
         "life_event string, setting string, signal string, current_value double, evolved_value double,"

@@ -1,25 +1,21 @@
 """Logistic scorecards: models that are stored as, and predict from, a readable table of effects."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.columns import total, translate
+from cardpulse.functions.columns import total
+from cardpulse.operators.skew import broadcast_if_small, lookup
 from cardpulse.sources.scratch import small_table
 
 INTERCEPT = "intercept"
 EFFECT_COLUMNS = "input string, level string, log_odds double, odds_ratio double"
 
-# A value of a categorical input gets its own effect if it is this common; rarer ones share the baseline.
-MIN_LEVEL_ROWS = 20
-MAX_LEVELS = 300
-
-# The ridge penalty, as the precision of a prior on each effect.
+# The ridge penalty, as the precision of a prior on each effect. It keeps a rare level's effect small.
 _PRIOR_PRECISION = 4.0
 _AUC_BINS = 10_000
 
@@ -43,21 +39,17 @@ def fit(examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Seque
 def _regress(examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Sequence[str], rows: int) -> list:
     tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in labels]))
     design = examples.select(outcome, *[_number(name).alias(name) for name in numbers], tokens.alias("tokens"))
-    common = design.selectExpr("explode(tokens) AS token").groupBy("token").count().where(f"count >= {MIN_LEVEL_ROWS}")
-    levels = sorted(row.token for row in common.orderBy(F.desc("count"), "token").take(MAX_LEVELS))
+    levels = sorted(token for (token,) in design.selectExpr("explode(tokens)").distinct().collect())
 
     inputs = list(numbers)
     if levels:
         design = CountVectorizerModel.from_vocabulary(levels, "tokens", "levels").transform(design)
         inputs.append("levels")
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(design).select("features", outcome)
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol=outcome, regParam=_PRIOR_PRECISION / rows, tol=1e-4
+    regression = LogisticRegression(
+        labelCol=outcome, regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=200
     )
-    try:
-        model = regression.fit(vectors.persist())
-    finally:
-        vectors.unpersist()
+    model = regression.fit(vectors)
     names = [(INTERCEPT, None), *[(name, None) for name in numbers], *[level.split("=", 1) for level in levels]]
     return [(*name, float(value)) for name, value in zip(names, [model.intercept, *model.coefficients], strict=True)]
 
@@ -68,14 +60,14 @@ def _number(name: str) -> Column:
 
 def predict(rows: DataFrame, effects: DataFrame) -> DataFrame:
     """Add the ``probability`` that a table of effects gives each row. Null and unseen values have no effect."""
-    terms, levels = [], defaultdict(dict)
-    for name, level, log_odds, _ in sorted(effects.collect(), key=lambda effect: effect.input):
-        if level is not None:
-            levels[name][level] = log_odds
-        else:
-            terms.append(F.lit(log_odds) if name == INTERCEPT else _number(name) * log_odds)
-    terms += [translate(name, of_level, 0.0) for name, of_level in levels.items()]
-    return rows.withColumn("probability", 1 / (1 + F.exp(-total(terms))))
+    slopes = sorted(effects.where("level IS NULL").select("input", "log_odds").collect())
+    terms = [F.lit(log_odds) if name == INTERCEPT else _number(name) * log_odds for name, log_odds in slopes]
+    levels, scored = broadcast_if_small(effects.where("level IS NOT NULL")), rows
+    for (name,) in sorted(effects.where("level IS NOT NULL").select("input").distinct().collect()):
+        of_input = levels.where(F.col("input") == name).selectExpr(f"level AS {name}", f"log_odds AS {name}_effect")
+        scored = lookup(scored, of_input, [name])
+        terms.append(_number(f"{name}_effect"))
+    return scored.select(*rows.columns, (1 / (1 + F.exp(-total(terms)))).alias("probability"))
 
 
 def quality(predictions: DataFrame, outcome: str) -> dict:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardpulse.learning import recalibration
+from cardpulse.learning import recalibration, scorecard
 from cardpulse.learning.calibration import rising_rates
 from cardpulse.learning.clusters import rfm_clusters
 from cardpulse.learning.lifetime_value import PERIOD_DAYS, customer_lifetime_value
@@ -132,6 +132,23 @@ def test_held_out_outcomes_change_no_probability(
     assert honest and honest == changed
 
 
+def test_each_of_a_thousand_placements_gets_its_own_effect(spark):
+    # Even placements are clicked nine times in ten, odd ones once.
+    clicked = "int((id div 1000 % 10 = 0) = (id % 2 = 1)) AS clicked"
+    views = spark.range(30_000).selectExpr("concat('slot-', id % 1000) AS placement", clicked, "0 AS age")
+    effects = scorecard.fit(views, "clicked", ["age"], ["placement"])
+    asked = spark.range(1_001).selectExpr("id", "concat('slot-', id) AS placement", "0 AS age")
+    *known, unseen = [probability for _, probability in rows_of(scorecard.predict(asked, effects), "id", "probability")]
+    assert effects.where("input = 'placement'").count() == 1_000
+    assert min(known[::2]) > 0.7 and max(known[1::2]) < 0.3 and unseen == pytest.approx(0.5, abs=0.01)
+
+
+def test_too_few_campaigns_to_hold_out_give_no_held_out_figures(spark, tmp_path):
+    inputs = write_inputs(tmp_path, transactions=[bought(1, 5, 200)], offer_conversions=[{}])
+    result = recalibration.rule_recalibration(spark, inputs, generations=1, population=2)
+    assert set(rows_of(result, "current_contacts", "current_gain", "evolved_gain")) == {(None, None, None)}
+
+
 def test_replaying_rules_on_arrays_equals_scoring_them(spark, medium_data):
     offers = materialize(scored_offers(spark, medium_data, DEFAULT_RULES, Part.EVENTS))
     lenient = [replace(event, threshold=20, priority=-event.priority) for event in DEFAULT_RULES.events]
@@ -176,3 +193,13 @@ def test_a_mistyped_amount_makes_nobody_a_top_customer(spark, tmp_path):
     inputs = write_inputs(tmp_path, customers=[{}] * 201, transactions=[*transactions, bought(1, "9999999999.99", 500)])
     values = dict(rows_of(customer_lifetime_value(spark, inputs), "customer_id", "lifetime_value"))
     assert values[1] == values[2] > values[201] == 0
+
+
+def test_a_steady_big_spender_stands_out_and_a_recent_typo_does_not(spark, tmp_path):
+    tickets = {customer: 5_000 if customer == 1 else 100 for customer in range(1, 301)}
+    transactions = [bought(customer, tickets[customer], days) for customer in tickets for days in range(0, 400, 10)]
+    typos = [bought(2, "9999999999.99", 5), bought(3, 100, 5), bought(301, "9999999999.99", 5)]
+    inputs = write_inputs(tmp_path, customers=[{}] * 301, transactions=[*transactions, *typos])
+    rows = customer_lifetime_value(spark, inputs).orderBy("customer_id").collect()
+    assert rows[0].lifetime_value > 25 * max(row.lifetime_value for row in rows[1:])
+    assert float(rows[1].expected_spend) == pytest.approx(100 * rows[1].expected_purchases, abs=0.01)
