@@ -1,6 +1,8 @@
 """How interested a customer is in each kind of offer, and what that does to a life-event score."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import translate
@@ -41,42 +43,48 @@ def summarise(events: DataFrame, rules: Rules) -> DataFrame:
     """One row per engaged customer: ``distinct_channels_30d``, and ``event_counts`` and ``ewmas`` by category.
 
     The moving average starts at 0 and moves towards each event's value in time order, so it decays
-    per event, not per day. Such a fold can be taken in stretches: a stretch adds its own average,
-    damped once for every event after it. Folding seconds into days and days into the whole keeps
-    every window within the size of the calendar, however active one account is.
+    per event, not per day. Multipliers sit on rounding ties, so it is folded in exactly that order.
+
+    A pooled account is still spread over tasks and held in bounded rows. Equal events of one second
+    become a run, and a day's runs are gathered apart. No step can reorder two averages, so a day that
+    ends the same from the lowest and the highest start ends so from any, and only that end is kept.
     """
-    decay = f"{1 - rules.engagement.smoothing}D"
+    settings = rules.engagement
     codes = {category: code for code, category in enumerate(rules.offer_categories)}
-    series = [*GRAIN, "category_code"]
-    recent_channel = F.expr(f"if(days_ago <= {rules.engagement.channel_days}, channel, NULL)")
-    damped = f"ewma * pow({decay}, coalesce(later_events, 0))"
-
-    same_day = Window.partitionBy(*series, "days_ago").orderBy(F.desc("event_time"), F.desc("event_value"))
-    all_days = Window.partitionBy(*series).orderBy("days_ago")
-    seconds = (
-        history(events)
-        .withColumns({"category_code": translate("offer_category", codes), "channel": recent_channel})
-        .groupBy(*series, "days_ago", "channel", "event_time", "event_value")
-        .agg(F.expr("count(*) AS events"), F.expr(f"event_value * (1 - pow({decay}, count(*))) AS ewma"))
-    )
-    days = (
-        seconds.withColumn("later_events", F.sum("events").over(same_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .groupBy(*series, "days_ago", "channel")
-        .agg(F.expr("sum(events) AS events"), F.expr(f"sum({damped}) AS ewma"))
+    step = f"{settings.smoothing}D * run.value + {1 - settings.smoothing}D * average"
+    # After this many equal events the average has stopped changing, to the last bit.
+    to_rest = math.ceil(800 / settings.smoothing) if settings.smoothing else 1
+
+    def fold(runs: str, start: int) -> str:
+        through_run = f"aggregate(sequence(1, least(run.events, {to_rest})), before, (average, event) -> {step})"
+        return f"aggregate({runs}, {start}D, (before, run) -> if(run.events IS NULL, run.value, {through_run}))"
+
+    # Each event gives one row for its average and one for its channel, so that one pass serves both.
+    in_two = f"""stack(2,
+        category_code, days_ago, event_time, double(event_value), NULL,
+        NULL, NULL, NULL, NULL, if(days_ago <= {settings.channel_days}, channel, NULL)
+    ) AS (category_code, days_ago, time, value, channel)"""
+    coded = history(events).withColumn("category_code", translate("offer_category", codes)).selectExpr(*GRAIN, in_two)
+    day = [*GRAIN, "category_code", "days_ago", "channel"]
+    seconds = coded.where("category_code IS NOT NULL OR time IS NULL").groupBy(*day, "time", "value")
+    days = seconds.agg(F.count("*").alias("events")).groupBy(*day).agg(
+        F.expr("sum(events) AS events"), F.expr("sort_array(collect_list(struct(time, value, events))) AS runs")
     )
 
-    def by_category(term: str) -> str:
-        return f"array({', '.join(f'sum(if(category_code = {code}, {term}, 0))' for code in codes.values())})"
-
-    return (
-        days.repartition("customer_id")
-        .withColumn("later_events", F.sum("events").over(all_days.rangeBetween(Window.unboundedPreceding, -1)))
-        .groupBy(*GRAIN)
-        .agg(
-            F.expr(f"{by_category('events')} AS event_counts"),
-            F.expr(f"{by_category(damped)} AS ewmas"),
-            F.expr("count(DISTINCT channel) AS distinct_channels_30d"),
-        )
+    lowest, *_, highest = sorted([0, settings.open_value, settings.click_value])
+    only_end = f"array(named_struct('time', runs[0].time, 'value', {fold('runs', lowest)}, 'events', bigint(NULL)))"
+    forgets_its_start = f"size(runs) > 50 AND {fold('runs', lowest)} = {fold('runs', highest)}"
+    one_day = f"struct(category_code, -days_ago AS day, events, if({forgets_its_start}, {only_end}, runs) AS runs)"
+    customers = days.groupBy(*GRAIN).agg(
+        F.expr(f"sort_array(collect_list(nvl2(category_code, {one_day}, NULL))) AS days"),
+        F.expr("count(channel) AS distinct_channels_30d"),
+    )
+    each_code, its_days = f"sequence(0, {len(codes) - 1})", "filter(days, day -> day.category_code = code)"
+    return customers.selectExpr(
+        *GRAIN,
+        f"transform({each_code}, code -> aggregate({its_days}, 0L, (sum, day) -> sum + day.events)) AS event_counts",
+        f"transform({each_code}, code -> {fold(f'flatten({its_days}.runs)', 0)}) AS ewmas",
+        "distinct_channels_30d",
     )
 
 

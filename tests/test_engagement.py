@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -37,7 +38,30 @@ def test_known_sequences(spark):
     ]
 
 
-def test_folding_in_stretches_equals_folding_event_by_event(spark):
+@pytest.mark.parametrize("smoothing", [0.5, 0.3])
+def test_long_histories_equal_a_plain_fold_to_the_last_bit(spark, smoothing):
+    chance = random.Random(2)
+    sequences = [[1, 2, *[1] * 49, 2, 1, 1, 1], [1, 2] * 100, [2] * 3_000 + [1] * 3_000 + [2]]
+    for _ in range(300):
+        runs = [[chance.choice([1, 2])] * chance.choice([1, 1, 2, 45, 49, 52]) for _ in range(30)]
+        sequences.append([value for run in runs for value in run][: chance.randint(50, 200)])
+    events = []
+    for customer, values in enumerate(sequences):
+        # Equal events share a second or follow closely, and the others are seconds or hours apart.
+        time, pause = NOON - timedelta(days=300), timedelta(seconds=chance.choice([1, 30_000]))
+        for previous, value in zip([None, *values], values):
+            time += timedelta(seconds=customer % 2) if value == previous else pause
+            events.append((customer, "home", "app", time, value))
+
+    rules = replace(DEFAULT_RULES, engagement=replace(DEFAULT_RULES.engagement, smoothing=smoothing))
+    summary = engagement.summarise(on_dates(small_table(spark, events[::-1], COLUMNS), [AS_OF]), rules)
+    home = rows_of(engagement.multipliers(summary, rules).where("offer_category = 'home'"))
+    folds = [reduce(lambda old, new: smoothing * new + (1 - smoothing) * old, values, 0.0) for values in sequences]
+    assert [row[3:5] for row in home] == list(zip(map(len, sequences), folds))
+    assert smoothing != 0.5 or home[0][5] == 1.562
+
+
+def test_mixed_categories_channels_and_equal_times_equal_folding_event_by_event(spark):
     chance = random.Random(5)
     events = [
         (
