@@ -1,5 +1,6 @@
 """Exact ranks and quantile groups over all customers, without sorting them in a single task."""
 
+import itertools
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -16,8 +17,8 @@ from cardpulse.sources.scratch import materialize, small_table
 # A sketch reports this many evenly spaced quantiles, each accurate to a tenth of a step.
 _SKETCH_STEPS = 1000
 
-# A double that never falls along (value, customer_id): whole cents, plus the id squeezed into (0, 1).
-_ROUGH_ORDER = "double(value * 100) + (0.5D + signum(customer_id) * log1p(abs(double(customer_id))) / 100)"
+# About as many customers as one task ever sorts.
+BRACKET_ROWS = 100_000
 
 
 class Cut(NamedTuple):
@@ -41,44 +42,93 @@ def equal_ends(size: int, groups: int) -> list[int]:
     return [group * (size // groups) + min(group, size % groups) for group in range(1, groups)]
 
 
+class _Bracket(NamedTuple):
+    """About ``size`` customers, among whom is the one at ``position``. A bound is a value and an id, or open."""
+
+    score_date: date
+    measure: str
+    cut: int
+    position: int
+    size: float
+    low: tuple | None = None
+    high: tuple | None = None
+
+
+_CUSTOMER = f"struct<value {MONEY}, customer_id bigint>"
+_BRACKET_COLUMNS = (
+    f"score_date date, measure string, cut int, position bigint, size double, low {_CUSTOMER}, high {_CUSTOMER}"
+)
+
+
 def exact_cuts(rows: DataFrame, measures: Sequence[str], groups: int, ends: GroupEnds) -> Cuts:
     """The customers at which each measure's groups end, per score date, ascending with ties by id.
 
-    A sketch first brackets every cut. Then the customers below a bracket are only counted, and just
-    the sliver inside it is sorted. ``rows`` is read twice and never shuffled whole, so pass a stored frame.
+    Each pass counts the customers below a cut's bracket and sorts a bounded sample of those inside, which
+    narrows the bracket fiftyfold, until the sample is the whole bracket. Bounds are exact values and ids, so
+    ties narrow like anything else. ``rows`` is read several times and never shuffled whole: pass a stored frame.
     """
-    values = _by_measure(rows, measures).withColumn("rough", F.expr(_ROUGH_ORDER))
-    brackets = []
-    for score_date, measure, size, quantiles in _sketch(values, "rough"):
-        for cut, position in enumerate(ends(size, groups)):
-            low = quantiles[max((position - 1) * _SKETCH_STEPS // size - 1, 0)]
-            high = quantiles[min(position * _SKETCH_STEPS // size + 2, _SKETCH_STEPS)]
-            brackets.append((score_date, measure, cut, position, low, high))
+    values = _by_measure(rows, measures).selectExpr("score_date", "measure", "struct(value, customer_id) AS customer")
+    everyone = {
+        (score_date, measure, cut): _Bracket(score_date, measure, cut, position, size)
+        for score_date, size in rows.groupBy("score_date").count().collect()
+        for measure in measures
+        for cut, position in enumerate(ends(size, groups))
+    }
+    pending, found, seeds = dict(everyone), {}, itertools.count()
+    while pending:
+        narrowed = _narrow(values, list(pending.values()), next(seeds))
+        for key, bracket in list(pending.items()):
+            if key not in narrowed:
+                if bracket is everyone[key]:
+                    raise RuntimeError("the rows changed between the passes of a ranking")
+                # The sample before was misleading, which happens about once in a billion times.
+                pending[key] = everyone[key]
+            elif narrowed[key].is_exact:
+                found[pending.pop(key)[:3]] = Cut(*narrowed[key].low)
+            else:
+                pending[key] = bracket._replace(**{name: narrowed[key][name] for name in ("size", "low", "high")})
+    cuts = defaultdict(lambda: defaultdict(list))
+    for (score_date, measure, _), cut in sorted(found.items()):
+        cuts[measure][score_date].append(cut)
+    return cuts
+
 
+def _narrow(values: DataFrame, brackets: Sequence[_Bracket], seed: int) -> dict:
+    """One pass: new bounds, six standard deviations to each side, for every bracket that holds its position."""
+    key = ["score_date", "measure", "cut"]
+    is_below = "coalesce(customer < low, false)"
+    is_drawn = f"pmod(xxhash64({seed}, customer.customer_id), {2**32}) / {2**32} * size < {BRACKET_ROWS}"
+    bracket = Window.partitionBy(*key)
     # There are only dates x measures x cuts brackets, however many customers there are.
-    columns = "score_date date, measure string, cut int, position bigint, low double, high double"
-    bracket = ["score_date", "measure", "cut", "position"]
-    found = (
-        values.join(F.broadcast(small_table(rows.sparkSession, brackets, columns)), ["score_date", "measure"])
-        .where("rough <= high")
-        .groupBy(*bracket, F.expr("if(rough < low, NULL, struct(value, customer_id)) AS customer"))
-        .count()
-        .withColumn("reached", F.sum("count").over(Window.partitionBy(*bracket).orderBy("customer")))
-        .where("reached = position AND customer IS NOT NULL")
-        .collect()
+    ranked = (
+        values.join(F.broadcast(small_table(values.sparkSession, brackets, _BRACKET_COLUMNS)), key[:2])
+        .where("high IS NULL OR customer <= high")
+        .groupBy(*key, "position", F.expr(f"if({is_drawn} AND NOT {is_below}, customer, NULL) AS drawn"))
+        .agg(F.expr(f"count_if({is_below}) AS below"), F.expr(f"count_if(NOT {is_below}) AS inside"))
+        .select(
+            *key,
+            "drawn",
+            (F.col("position") - F.sum("below").over(bracket)).alias("wanted"),
+            F.sum("inside").over(bracket).alias("inside"),
+            F.count("drawn").over(bracket).alias("sorted"),
+            F.row_number().over(bracket.orderBy(F.asc_nulls_last("drawn"))).alias("rank"),
+        )
+        .where("wanted BETWEEN 1 AND inside")
     )
-    if len(found) != len(brackets):
-        raise RuntimeError("the rows changed between the two passes of a ranking")
-    cuts = defaultdict(lambda: defaultdict(list))
-    for row in sorted(found, key=lambda row: row.cut):
-        cuts[row.measure][row.score_date].append(Cut(*row.customer))
-    return cuts
+    expected, margin = "(sorted / inside * wanted)", "if(sorted = inside, 0, 3 * sqrt(sorted) + 1)"
+    bounds = ranked.groupBy(*key, "inside", "sorted").agg(
+        F.expr("sorted = inside AS is_exact"),
+        F.expr(f"inside * least((2 * {margin} + 2) / greatest(sorted, 1), 0.5) AS size"),
+        F.expr(f"max(if(rank = floor({expected} - {margin}), drawn, NULL)) AS low"),
+        F.expr(f"max(if(rank = ceil({expected} + {margin}), drawn, NULL)) AS high"),
+    )
+    return {row[:3]: row for row in bounds.collect()}
 
 
 def approximate_cuts(rows: DataFrame, measures: Sequence[str], groups: int, ends: GroupEnds) -> Cuts:
     """Boundary values within about 0.1% of the customers of :func:`exact_cuts`, from a single pass."""
     cuts = defaultdict(dict)
-    for score_date, measure, size, quantiles in _sketch(_by_measure(rows, measures), "value"):
+    for score_date, measure, size, quantiles in _sketch(_by_measure(rows, measures)):
         steps = [round((position - 0.5) / size * _SKETCH_STEPS) for position in ends(size, groups)]
         cuts[measure][score_date] = [Cut(quantiles[step]) for step in steps]
     return cuts
@@ -102,10 +152,10 @@ def _by_measure(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.unpivot(["score_date", "customer_id"], values, "measure", "value")
 
 
-def _sketch(values: DataFrame, column: str) -> list:
-    """The size and the evenly spaced quantiles of ``column``, one row per score date and measure."""
+def _sketch(values: DataFrame) -> list:
+    """The size and the evenly spaced quantiles of the values, one row per score date and measure."""
     shares = ",".join(str(step / _SKETCH_STEPS) for step in range(_SKETCH_STEPS + 1))
-    quantiles = F.approx_percentile(column, F.split(F.lit(shares), ",").cast("array<double>"), 10 * _SKETCH_STEPS)
+    quantiles = F.approx_percentile("value", F.split(F.lit(shares), ",").cast("array<double>"), 10 * _SKETCH_STEPS)
     return values.groupBy("score_date", "measure").agg(F.count("*"), quantiles.alias("quantiles")).collect()
 
 

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cardpulse.operators import ranking
 from cardpulse.operators.ranking import (
     approximate_cuts,
     equal_ends,
@@ -53,7 +54,7 @@ def test_groups_equal_a_full_sort_for_tiny_tied_and_extreme_populations(spark, e
     assert rows_of(grouped) == sorted(expected)
 
 
-def test_cuts_are_exact_where_the_sketch_is_not(spark):
+def test_cuts_are_exact_where_one_sample_is_not_enough(spark):
     frame = spark.range(0, 300_001, 1, 40).selectExpr(
         "DATE '2026-06-05' AS score_date", "id AS customer_id", "if(id % 3 = 0, 500, pmod(hash(id), 1000)) AS spend"
     )
@@ -62,6 +63,24 @@ def test_cuts_are_exact_where_the_sketch_is_not(spark):
     assert cuts == [tuple(ordered[end - 1].tolist()) for end in quantile_ends(len(ordered), 5)]
 
 
+def test_no_task_sorts_a_large_group_of_tied_customers_with_huge_ids(spark, monkeypatch):
+    narrow, sorted_rows = ranking._narrow, []
+
+    def watched(*arguments):
+        brackets = narrow(*arguments)
+        sorted_rows.extend(bracket.sorted for bracket in brackets.values())
+        return brackets
+
+    monkeypatch.setattr(ranking, "_narrow", watched)
+    monkeypatch.setattr(ranking, "BRACKET_ROWS", 3_000)
+    frame = spark.range(2**62, 2**62 + 100_000).selectExpr(
+        "DATE '2026-06-05' AS score_date", "id AS customer_id", "7 AS spend"
+    )
+    (cuts,) = exact_cuts(frame, ["spend"], 5, equal_ends)["spend"].values()
+    assert cuts == [(7, 2**62 + 20_000 * group - 1) for group in (1, 2, 3, 4)]
+    assert max(sorted_rows) < 4_000
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 50_000])
 def test_approximate_cuts_lie_next_to_the_exact_ones(spark, size):
     frame = spark.range(1, size + 1).selectExpr("DATE '2026-06-05' AS score_date", "id AS customer_id", "id AS spend")
