@@ -1,5 +1,6 @@
 """Comparing and reading free text."""
 
+import re
 import unicodedata
 from functools import cache
 
@@ -27,8 +28,14 @@ def fold_city(city: Column) -> Column:
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """Accented letters and their base letters, from Unicode's canonical decompositions."""
+    """Accented letters and their base letters, from Unicode's canonical decompositions and names."""
     letters = [chr(point) for block in _ACCENTED_RANGES for point in block if chr(point).isalpha()]
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    bases = {letter: _without_stroke(unicodedata.normalize("NFD", letter)[0]) for letter in letters}
     changed = {letter: base for letter, base in bases.items() if base != letter}
     return "".join(changed), "".join(changed.values())
+
+
+def _without_stroke(letter: str) -> str:
+    """Letters such as ø and ł do not decompose, but their names give their base."""
+    named = re.fullmatch(r"(LATIN \w+ LETTER \w) WITH STROKE", unicodedata.name(letter, ""))
+    return unicodedata.lookup(named[1]) if named else letter

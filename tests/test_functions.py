@@ -85,3 +85,7 @@ def test_city_spellings_fold_together(spark):
     spellings = ["Brévamoor ", "BRÉVAMOOR", "Brévamoor", " brevamoor", "ЗОРВИНИКА", "霧鐘湊 ", None]
     folded = ["brevamoor", "brevamoor", "brevamoor", " brevamoor", "зорвиника", "霧鐘湊", None]
     assert apply(spark, spellings, "string", fold_city(F.col("x"))) == folded
+
+
+def test_letters_with_a_stroke_fold_too(spark):
+    assert apply(spark, ["Łódź", "TROMSØ", "Đà Nẵng"], "string", fold_city(F.col("x"))) == ["lodz", "tromso", "da nang"]
