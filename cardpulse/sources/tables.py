@@ -3,7 +3,8 @@
 Spark cannot overwrite files while it reads them, and it replaces partitions one after another. A
 change that depends on the stored rows is therefore written to a staging folder and noted there before
 the table is touched. If the job stops after that, readers use the staged rows and the next write
-finishes the change. A table has one writer at a time.
+finishes the change. A rebuild needs no second copy: it is noted as unfinished, and until it succeeds the
+table refuses to be read. A table has one writer at a time.
 """
 
 import json
@@ -20,6 +21,10 @@ from cardpulse.sources import files
 from cardpulse.sources.scratch import materialize
 
 
+class IncompleteTable(RuntimeError):
+    """A table's latest rebuild has not finished, so its rows cannot be trusted."""
+
+
 @dataclass
 class Table:
     """A stored table, optionally partitioned by one non-null date or integer column.
@@ -38,13 +43,14 @@ class Table:
         return posixpath.basename(self.path.rstrip("/"))
 
     def exists(self) -> bool:
-        return self._has_data() or self._read_note("change") is not None
+        return self._has_data() or any(self._read_note(subject) for subject in ("change", "rebuilding"))
 
     def partitions(self) -> list[str]:
-        """The partition values that have a folder, as text."""
-        prefix = f"{self.partition_by}="
+        """The partition values that have a folder, or will when a stopped change is finished, as text."""
+        prefix, change = f"{self.partition_by}=", self._read_note("change") or {}
         names = files.list_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return sorted(stored.union(change.get("partitions") or []))
 
     def read(self) -> DataFrame:
         """The stored rows; none if a table of known schema has not been written yet."""
@@ -62,7 +68,10 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self._finish_change()
+        rows = self._bind(rows)
+        self._write_note("rebuilding", True)
         self._write(rows)
+        self._write_note("rebuilding", False)
 
     def needs_seed(self) -> bool:
         """Whether the table is missing, or a stop left it with only some of its starting rows."""
@@ -85,9 +94,7 @@ class Table:
 
         Passing ``partitions``, when the caller knows which ones can be affected, saves looking for them.
         """
-        if not self.exists():
-            self.overwrite(rows)
-        elif partitions is not None and not self._has_any(partitions := [str(value) for value in partitions]):
+        if partitions is not None and not self._has_any(partitions := [str(value) for value in partitions]):
             self.replace_partitions(rows, partitions)
         else:
             rows = materialize(rows)
@@ -113,6 +120,8 @@ class Table:
         self._rewrite(_matching(stored, remove, "left_anti").unionByName(insert), partitions)
 
     def _rewrite(self, rows: DataFrame, partitions: list[str] | None) -> None:
+        if self.partition_by is not None:
+            rows = rows.hint("rebalance", self.partition_by)
         with files.staging_folder(self.spark, self._staging) as folder:
             self._bind(rows).write.mode("append").parquet(folder)
             change = {"rows": posixpath.basename(folder), "partitions": partitions}
@@ -148,6 +157,8 @@ class Table:
                 self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _scan(self) -> DataFrame:
+        if self._read_note("rebuilding"):
+            raise IncompleteTable(f"the latest rebuild of {self.path} has not finished; run its job again")
         schema = self._known_schema()
         if not self._has_data():
             return self._no_rows()

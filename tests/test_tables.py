@@ -6,7 +6,7 @@ import pytest
 
 from cardpulse.sources import scratch
 from cardpulse.sources.scratch import materialize, scratch_scope, small_table
-from cardpulse.sources.tables import Table
+from cardpulse.sources.tables import IncompleteTable, Table
 from tests.support import Stopped, data_files, rows_of, stop
 
 MAY, JUNE = date(2026, 5, 5), date(2026, 6, 5)
@@ -65,6 +65,18 @@ def test_a_failing_batch_leaves_the_table_as_it_was(table, frame):
     assert contents(table) == START
 
 
+def test_a_failed_rebuild_never_reads_as_empty(table, frame):
+    poisoned = frame(BATCH).repartition(2).selectExpr("id", "day", "string(raise_error('made-up failure')) AS note")
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(poisoned)
+    with pytest.raises(IncompleteTable):
+        contents(table)
+    with pytest.raises(IncompleteTable):
+        table.upsert(frame(BATCH), ["id", "day"])
+    table.overwrite(frame(BATCH))
+    assert contents(table) == BATCH
+
+
 def test_deleting_can_empty_a_table(table, frame):
     table.merge(remove=frame(START).select("id"))
     assert contents(table) == []
