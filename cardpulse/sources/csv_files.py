@@ -14,12 +14,13 @@ READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "
 WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, single_line: bool = False) -> DataFrame:
     """Read a file or folder. An empty field is null; a wrong header or an unreadable value fails the job.
 
-    Values may span lines, so a file cannot be split: large exports should come as many files.
+    Values may span lines, so each file is read by one task. ``single_line`` declares that none does,
+    which lets Spark split a large file.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**{**READ_OPTIONS, "multiLine": not single_line}).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:

@@ -8,12 +8,14 @@ from cardpulse.sources import files
 from cardpulse.sources.csv_files import read_csv
 from cardpulse.sources.schemas import INPUTS, RAW_FEEDS, TEXT, schema
 
+_IDS_PER_TASK = 2**33
+
 
 def dataset_name(feed: str) -> str:
     return f"{feed}_raw" if feed in RAW_FEEDS else feed
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, feed: str, single_line: bool = False) -> DataFrame:
     """Read ``<dataset>.parquet``, or else ``<dataset>.csv``, against the feed's declared schema."""
     stem = f"{folder}/{dataset_name(feed)}"
     if files.exists(spark, f"{stem}.parquet"):
@@ -21,23 +23,24 @@ def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     if not files.exists(spark, f"{stem}.csv"):
         raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
     if files.is_file(spark, f"{stem}.csv"):
-        return _read_single_export(spark, f"{stem}.csv", feed)
-    return read_csv(spark, f"{stem}.csv", INPUTS[feed])
+        return _read_single_export(spark, f"{stem}.csv", feed, single_line)
+    return read_csv(spark, f"{stem}.csv", INPUTS[feed], single_line)
 
 
-def _read_single_export(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def _read_single_export(spark: SparkSession, path: str, feed: str, single_line: bool) -> DataFrame:
     """One CSV file, with its columns in any order.
 
-    A single file is read from start to end by one task, so it may leave out ``seq_no``, which is then
-    the row's position. Transactions may also leave out their arrival time, which is then the file's.
+    It may leave out ``seq_no``, which is then the offset of the row's block in the file plus its position in
+    the block; a block has fewer rows than bytes, so this rises through the file. Transactions may also leave
+    out their arrival time, which is then the file's.
     """
     types = {field.name: field.dataType for field in INPUTS[feed]}
-    defaults = {"seq_no": "monotonically_increasing_id()"}
+    defaults = {"seq_no": f"_metadata.file_block_start + monotonically_increasing_id() % {_IDS_PER_TASK}"}
     if feed == "transactions":
         defaults["created_at"] = "cast(_metadata.file_modification_time AS timestamp_ntz)"
 
     header = next(csv.reader([files.first_line(spark, path)]))
     if missing := types.keys() - {*header, *defaults}:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    rows = read_csv(spark, path, schema(**{name: types.get(name, TEXT) for name in header}))
+    rows = read_csv(spark, path, schema(**{name: types.get(name, TEXT) for name in header}), single_line)
     return rows.selectExpr(*[name if name in header else f"{defaults[name]} AS {name}" for name in types])

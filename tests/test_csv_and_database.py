@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -9,9 +10,9 @@ from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.sources.csv_files import read_csv, write_csv
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.jdbc import Database, embedded_database
-from cardpulse.sources.scratch import materialize
+from cardpulse.sources.scratch import materialize, small_table
 from tests.builders import AS_OF, bought, days_ago, feed_frame, write_inputs
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 # Made-up names with everything that tends to break CSV files and databases.
 AWKWARD_TEXTS = [
@@ -70,6 +71,16 @@ def test_a_single_export_may_leave_out_position_and_arrival(spark, tmp_path):
         read_feed(spark, str(tmp_path), "merchants")
 
 
+def test_one_large_single_line_export_is_read_by_several_tasks_in_file_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+    lines = [f'{number},"Shop, No. {number}",1,Aldport,0' for number in range(5_000)]
+    header = "merchant_id,merchant_name,category_id,city,is_partner"
+    (tmp_path / "merchants_raw.csv").write_text("\n".join([header, *lines]))
+    rows = read_feed(spark, str(tmp_path), "merchants", single_line=True)
+    positions, ids, tasks = zip(*rows_of(rows.selectExpr("seq_no", "merchant_id", "spark_partition_id()")))
+    assert list(ids) == list(range(5_000)) and len(set(positions)) == 5_000 and len(set(tasks)) > 5
+
+
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,two\n"])
 def test_swapped_columns_and_bad_values_fail_the_read(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
@@ -114,6 +125,22 @@ def test_scoring_reads_from_a_database_and_replaces_its_date_there(spark, tmp_pa
         assert rows_of(stored, "customer_id", "score_date") == [(1, dates[0]), (2, AS_OF)]
 
 
+def test_a_keyed_upsert_updates_matches_inserts_new_keys_and_keeps_the_rest(spark):
+    def batch(*rows):
+        return small_table(spark, rows, "customer_id bigint, score_date date, spend decimal(22,2), label string")
+
+    keys, last_month = ["customer_id", "score_date"], days_ago(31)
+    kept = [(1, last_month, Decimal("0.01"), "old"), (2, AS_OF, Decimal("99999999999999999999.99"), "Зорвиника ")]
+    changes = [(1, AS_OF, None, None), (2**63 - 1, AS_OF, Decimal(5), "new")]
+    with embedded_database(spark) as database:
+        database.upsert(batch(*kept, (1, AS_OF, Decimal(1), "old")), "scores", keys)
+        for _ in range(2):
+            database.upsert(batch(*changes), "scores", keys)
+            with pytest.raises(Exception, match="duplicate key"):
+                database.upsert(batch(*[(2, AS_OF, None, "twice")] * 2).coalesce(1), "scores", keys)
+            assert_same_rows(database.read(spark, "scores", split_by="customer_id"), [*kept, *changes])
+
+
 def test_connection_properties_stay_out_of_logs():
     # The password is made up for this test.
     assert "not-a-real-password" not in repr(Database("jdbc:derby:memory:none", {"password": "not-a-real-password"}))
