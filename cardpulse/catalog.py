@@ -11,7 +11,13 @@ from cardpulse import jobs, learning, reports, streaming
 
 def batch_jobs() -> dict[str, Callable]:
     """The reports, jobs and learning jobs: functions that need only a session and an input folder."""
-    return _functions_taking(["spark", "data_dir"], reports, jobs, learning)
+    found = _functions_taking(["spark", "data_dir"], reports, jobs, learning)
+    return {name: function for name, function in found.items() if not required_options(function)}
+
+
+def warehouse_jobs() -> dict[str, Callable]:
+    """The reports and jobs that work on the tables that earlier runs stored."""
+    return _functions_taking(["spark", "warehouse_dir"], reports, jobs)
 
 
 def streaming_jobs() -> dict[str, Callable]:
@@ -19,12 +25,16 @@ def streaming_jobs() -> dict[str, Callable]:
     return _functions_taking(["live"], streaming)
 
 
-def _functions_taking(required: list[str], *packages: ModuleType) -> dict[str, Callable]:
+def required_options(job: Callable) -> list[str]:
+    """The parameters without a default, apart from the session and the folder."""
+    return [p.name for p in list(inspect.signature(job).parameters.values())[2:] if p.default is p.empty]
+
+
+def _functions_taking(first: list[str], *packages: ModuleType) -> dict[str, Callable]:
     found = {}
     for package in packages:
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                if not name.startswith("_") and [p.name for p in parameters if p.default is p.empty] == required:
+                if not name.startswith("_") and list(inspect.signature(function).parameters)[: len(first)] == first:
                     found[name] = function
     return dict(sorted(found.items()))

@@ -1,4 +1,4 @@
-"""The command line: ``python -m cardpulse {list,rules,run,follow}``."""
+"""The command line: ``python -m cardpulse {list,rules,run,warehouse,follow}``."""
 
 import argparse
 import inspect
@@ -8,10 +8,10 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from cardpulse.catalog import batch_jobs, streaming_jobs
+from cardpulse.catalog import batch_jobs, required_options, streaming_jobs, warehouse_jobs
 from cardpulse.learning.lifetime_value import Economics
 from cardpulse.plans.inputs import CleanedFeeds
-from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES
+from cardpulse.rules import DEFAULT_RULES
 from cardpulse.session import build_session
 from cardpulse.sources.jdbc import Database
 from cardpulse.sources.scratch import scratch_scope
@@ -23,6 +23,9 @@ log = logging.getLogger("cardpulse")
 # Parameters that are given as a JSON object of their fields.
 _STRUCTURED = {"database": Database, "economics": Economics}
 
+# Parameters that must be given if a job has them, as a default date would silently leave out newer rows.
+_DATES = ("as_of", "dates", "holdout_from")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 on success, 1 if a job failed."""
@@ -45,11 +48,14 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("rules", help="print the default rules as JSON").set_defaults(command=_rules)
 
     run = commands.add_parser("run", help="run a report or a batch job")
-    run.set_defaults(command=_run)
+    run.set_defaults(command=_run, jobs=batch_jobs())
     run.add_argument("name", choices=batch_jobs(), metavar="NAME")
     run.add_argument("--output", help="folder of the stored tables; required for jobs that write")
-    run.add_argument("--save", help="new folder for the result as Parquet; by default its first rows are shown")
-    run.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="any further parameter")
+
+    stored = commands.add_parser("warehouse", help="run a report or a job on the tables that earlier runs stored")
+    stored.set_defaults(command=_run, jobs=warehouse_jobs(), output=None)
+    stored.add_argument("name", choices=warehouse_jobs(), metavar="NAME")
+    stored.add_argument("--folder", dest="input", required=True, help="the output folder of those runs")
 
     follow = commands.add_parser("follow", help="run a streaming job")
     follow.set_defaults(command=_follow)
@@ -62,15 +68,21 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, follow):
         command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--as-of", type=date.fromisoformat, help=f"score date (default {DEFAULT_AS_OF})")
+    for command in (run, stored):
+        command.add_argument("--save", help="new folder for the result as Parquet; else its first rows are shown")
+        command.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="any further parameter")
+    for command in (run, stored, follow):
+        command.add_argument(
+            "--as-of", type=date.fromisoformat, required=command is not run, help="score date, if the job has one"
+        )
         command.add_argument("--rules", help="JSON file with scoring rules")
     return parser
 
 
 def _list(_arguments: argparse.Namespace, _refuse: Callable) -> None:
-    for command, functions in (("run", batch_jobs()), ("follow", streaming_jobs())):
+    for command, functions in (("run", batch_jobs()), ("warehouse", warehouse_jobs()), ("follow", streaming_jobs())):
         for name, function in functions.items():
-            print(f"{command:6} {name:28} {inspect.getdoc(function).splitlines()[0]}")
+            print(f"{command:9} {name:28} {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _rules(_arguments: argparse.Namespace, _refuse: Callable) -> None:
@@ -78,7 +90,7 @@ def _rules(_arguments: argparse.Namespace, _refuse: Callable) -> None:
 
 
 def _run(arguments: argparse.Namespace, refuse: Callable) -> None:
-    job = batch_jobs()[arguments.name]
+    job = arguments.jobs[arguments.name]
     accepted = inspect.signature(job).parameters
     given = {"output_dir": arguments.output, "as_of": arguments.as_of, "rules": arguments.rules}
     options = {key: value for key, value in given.items() if value is not None}
@@ -87,6 +99,9 @@ def _run(arguments: argparse.Namespace, refuse: Callable) -> None:
         refuse(f"{arguments.name} does not take {', '.join(sorted(unknown))}")
     if "output_dir" in accepted and "output_dir" not in options:
         refuse(f"{arguments.name} writes tables and needs --output")
+    for name in [*required_options(job), *_DATES]:
+        if name in accepted and name not in options:
+            refuse(f"{arguments.name} needs {'--as-of' if name == 'as_of' else f'--set {name}=...'}")
 
     spark = build_session()
     if arguments.rules:
@@ -103,7 +118,7 @@ def _follow(arguments: argparse.Namespace, _refuse: Callable) -> None:
     spark = build_session()
     live = Live(
         arguments.inbox,
-        CleanedFeeds(spark, arguments.input, arguments.as_of or DEFAULT_AS_OF),
+        CleanedFeeds(spark, arguments.input, arguments.as_of),
         Warehouse(spark, arguments.output),
         load_rules(spark, arguments.rules) if arguments.rules else DEFAULT_RULES,
         arguments.format,

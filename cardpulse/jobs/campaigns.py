@@ -1,19 +1,27 @@
 """Running a campaign: exporting its leads, and feeding its observed outcomes back."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.functions.dates import months_before
+from cardpulse.jobs.loading import load_tables, loaded_warehouse
 from cardpulse.operators import campaigns, dashboards
+from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.ranking import with_position
-from cardpulse.plans.inputs import CleanedFeeds, Inputs
+from cardpulse.plans.inputs import CleanedFeeds, Inputs, LoadedTables, tables_of
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from cardpulse.sources import files
 from cardpulse.sources.csv_files import write_csv
 from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.warehouse import Warehouse
 
+# Holds a file for each campaign that was sent from here, with the day up to which its outcomes are known.
+_FOLLOWED_UP = "offer_conversions/_followed_up"
+
 
 @discards_scratch
 def target_leads(
@@ -50,27 +58,101 @@ def campaign_feedback_run(
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
     warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
     recommendations = Scoring(feeds, [score_date], Part.EVENTS, rules).recommendations
-    return store_campaign(warehouse, feeds, recommendations, score_date, rules).drop("conversion_id")
+    return store_campaign(warehouse, feeds, recommendations, score_date, as_of, rules).drop("conversion_id")
+
+
+@discards_scratch
+def update_outcomes(
+    spark: SparkSession,
+    warehouse_dir: str,
+    as_of: date,
+    rules: Rules = DEFAULT_RULES,
+    score_dates: Sequence[date] | None = None,
+) -> DataFrame:
+    """Give the stored offers their outcomes from the loaded purchases, without scoring or assigning anyone again.
+
+    Unless ``score_dates`` names campaigns, those are followed up that were sent from this warehouse and whose
+    window was still open at their last update. Outcomes that were observed elsewhere are left alone.
+    """
+    warehouse = loaded_warehouse(spark, warehouse_dir)
+    table = warehouse.table("offer_conversions")
+    due = _open_campaigns(warehouse, as_of, rules) if score_dates is None else list(score_dates)
+    if due:
+        offers = table.read().where(F.col("score_date").isin(due))
+        table.upsert(_outcomes(offers, LoadedTables(warehouse), due, as_of, rules), ["conversion_id"], partitions=due)
+    for score_date in due:
+        _report_campaign(warehouse, score_date, as_of, rules)
+    return campaigns.with_finality(table.read().where(F.col("score_date").isin(due)), as_of, rules)
+
+
+@discards_scratch
+def offer_outcome_update(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    first_update_days: int = 15,
+) -> DataFrame:
+    """Replay the last two monthly campaigns: store their offers, then follow them up as purchases come in.
+
+    They are updated ``first_update_days`` after the second campaign, and again on ``as_of``.
+    """
+    feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
+    load_tables(feeds, warehouse)
+    warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
+
+    loaded, dates = LoadedTables(warehouse), [months_before(as_of, 2), months_before(as_of, 1)]
+    recommended = Scoring(tables_of(warehouse), dates, Part.EVENTS, rules).recommendations
+    flagged = materialize(recommended.select(*GRAIN, "top_event", "recommended_product").dropna())
+    for day in dates:
+        store_campaign(warehouse, loaded, flagged.where(F.col("score_date") == day), day, day, rules)
+
+    update_outcomes(spark, warehouse.folder, dates[-1] + timedelta(first_update_days), rules)
+    return update_outcomes(spark, warehouse.folder, as_of, rules, dates).drop("conversion_id")
 
 
 def store_campaign(
-    warehouse: Warehouse, inputs: Inputs, recommendations: DataFrame, score_date: date, rules: Rules
+    warehouse: Warehouse, inputs: Inputs, recommendations: DataFrame, score_date: date, as_of: date, rules: Rules
 ) -> DataFrame:
-    """Replace one date's offers and outcomes, numbered after those of all other dates, and report on them."""
+    """Replace one date's offers, numbered after those of all other dates, with their outcomes up to ``as_of``."""
     offers = materialize(campaigns.send_offers(recommendations, score_date, rules))
-    later_purchases = inputs.categorised_purchases().union().where(F.col("txn_date") > score_date)
-    spend = campaigns.daily_event_spend(later_purchases, inputs.categories)
-    outcomes = campaigns.as_conversions(campaigns.attribute_purchases(offers, spend, rules))
-
     table = warehouse.table("offer_conversions")
     (last_id,) = table.read().where(F.col("score_date") != score_date).agg(F.max("conversion_id")).first()
-    numbered = with_position(outcomes, ["score_date"], ["customer_id"])
-    table.replace_partitions(numbered.withColumn("conversion_id", F.col("position") + (last_id or 0)), [score_date])
+    numbered = with_position(offers, ["score_date"], ["customer_id"])
+    numbered = numbered.withColumn("conversion_id", F.col("position") + (last_id or 0))
+    table.replace_partitions(_outcomes(numbered, inputs, [score_date], as_of, rules), [score_date])
+    _report_campaign(warehouse, score_date, as_of, rules)
+    return table.read_partition(score_date)
+
+
+def _outcomes(offers: DataFrame, inputs: Inputs, dates: Sequence[date], as_of: date, rules: Rules) -> DataFrame:
+    """The offers of some campaign ``dates`` with what the purchases up to ``as_of`` show."""
+    first_day, last_day = min(dates) + timedelta(1), min(as_of, max(dates) + timedelta(rules.campaign.window_days))
+    if last_day < first_day:
+        return campaigns.as_conversions(campaigns.without_purchases(offers))
+    purchases = inputs.between(first_day, last_day).categorised_purchases().union()
+    in_windows = purchases.where(F.col("txn_date").between(first_day, last_day))
+    spend = campaigns.daily_event_spend(in_windows, inputs.categories)
+    return campaigns.as_conversions(campaigns.attribute_purchases(offers, spend, rules))
 
-    stored = table.read_partition(score_date)
+
+def _report_campaign(warehouse: Warehouse, score_date: date, as_of: date, rules: Rules) -> None:
+    stored = warehouse.table("offer_conversions").read_partition(score_date)
     warehouse.report(
         f"campaign/{score_date}",
+        as_of=as_of,
         precision=campaigns.event_precision(stored, rules),
         uplift=campaigns.ab_uplift(stored, rules),
     )
-    return stored
+    files.write_text(warehouse.spark, warehouse.path(f"{_FOLLOWED_UP}/{score_date}"), str(as_of))
+
+
+def _open_campaigns(warehouse: Warehouse, as_of: date, rules: Rules) -> list[date]:
+    spark, folder = warehouse.spark, warehouse.path(_FOLLOWED_UP)
+    known_until = {
+        date.fromisoformat(name): date.fromisoformat(files.read_text(spark, f"{folder}/{name}") or name)
+        for name in files.list_names(spark, folder)
+    }
+    window = timedelta(rules.campaign.window_days)
+    return [score_date for score_date, day in known_until.items() if day <= as_of and day < score_date + window]

@@ -1,9 +1,10 @@
 """The cleaning job and its audit trail."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cardpulse.jobs.parallel import for_each
 from cardpulse.operators import cleaning
@@ -23,9 +24,11 @@ def clean_raw_files(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     day_first: bool = False,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Clean the seven raw exports into CSV datasets, write a JSON report and return the row summary."""
-    return write_clean_files(CleanedFeeds(spark, data_dir, as_of, day_first=day_first), Warehouse(spark, output_dir))
+    feeds = CleanedFeeds(spark, data_dir, as_of, day_first=day_first, single_line=single_line)
+    return write_clean_files(feeds, Warehouse(spark, output_dir))
 
 
 @discards_scratch
@@ -43,8 +46,11 @@ def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     written = CleanFiles(feeds, warehouse)
 
     def clean(name: str) -> dict:
+        if name == "transactions":
+            return _clean_transactions(feeds, written)
         write_csv(feeds.table(name), written.path(name))
-        return _account_for(feeds, name, clean_rows=written.raw(name).count())
+        anomalies = cleaning.offer_view_anomalies(feeds.raw(name)).first().asDict() if name == "offer_views" else {}
+        return {"raw_rows": feeds.raw(name).count(), "clean_rows": written.raw(name).count(), "anomalies": anomalies}
 
     datasets = for_each(feeds.spark, CLEAN_FEEDS, clean)
     warehouse.report("cleaning", run_time=started_at, as_of=feeds.as_of, datasets=datasets)
@@ -53,15 +59,14 @@ def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
     return cleaning.cleaning_summary(small_table(feeds.spark, counts, columns))
 
 
-def _account_for(feeds: CleanedFeeds, name: str, clean_rows: int) -> dict:
-    """A feed's entry in the cleaning report."""
-    raw = feeds.raw(name)
-    if name == "transactions":
-        anomalies = cleaning.transaction_defects(raw, feeds.categories, feeds.as_of, feeds.day_first).first().asDict()
-        anomalies["duplicates"] = anomalies.pop("valid_rows") - clean_rows
-        return {"raw_rows": anomalies.pop("raw_rows"), "clean_rows": clean_rows, "anomalies": anomalies}
-    anomalies = cleaning.offer_view_anomalies(raw).first().asDict() if name == "offer_views" else {}
-    return {"raw_rows": raw.count(), "clean_rows": clean_rows, "anomalies": anomalies}
+def _clean_transactions(feeds: CleanedFeeds, written: "CleanFiles") -> dict:
+    """Write the largest feed and count its defects in the same pass. Returns its entry in the report."""
+    raw, defects = feeds.raw("transactions"), Observation()
+    clean = cleaning.clean_and_count_transactions(raw, feeds.categories, feeds.as_of, feeds.day_first, defects)
+    write_csv(clean, written.path("transactions"))
+    anomalies, clean_rows = dict(defects.get), written.raw("transactions").count()
+    anomalies["duplicates"] = anomalies.pop("valid_rows") - clean_rows
+    return {"raw_rows": anomalies.pop("raw_rows"), "clean_rows": clean_rows, "anomalies": anomalies}
 
 
 @dataclass
@@ -76,5 +81,5 @@ class CleanFiles(Inputs):
 
     def raw(self, name: str) -> DataFrame:
         if name in CLEAN_FEEDS:
-            return read_csv(self.warehouse.spark, self.path(name), CLEAN_FEEDS[name])
+            return read_csv(self.warehouse.spark, self.path(name), CLEAN_FEEDS[name], name in self.feeds.single_line)
         return self.feeds.raw(name)

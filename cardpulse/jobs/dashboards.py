@@ -3,10 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.parallel import for_each
 from cardpulse.operators import campaigns, dashboards, priority, rfm, velocity
 from cardpulse.plans.scoring import Part, Scoring
+from cardpulse.plans.stored import StoredResults
+from cardpulse.reports.stored import REPORTS
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
@@ -39,3 +43,31 @@ def dashboard_refresh(
     counts = for_each(spark, tables, lambda name: warehouse.publish(f"dashboards/{name}", tables[name]()).count())
     rows = [(name, as_of, count) for name, count in counts.items()]
     return small_table(spark, rows, "table_name string, score_date date, row_count bigint")
+
+
+@discards_scratch
+def publish_reports(spark: SparkSession, warehouse_dir: str, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the thirteen reports on a finished run under ``published/``, with a row count and control total each."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    results = StoredResults(warehouse, as_of)
+
+    def publish(name: str) -> tuple:
+        published = warehouse.publish(f"published/{name}", REPORTS[name].answer(results, rules))
+        total = F.coalesce(F.sum(REPORTS[name].control_column), F.lit(0)).cast("double")
+        return name, *published.agg(F.count("*"), total).first()
+
+    rows = for_each(spark, REPORTS, publish).values()
+    return small_table(spark, rows, "report string, row_count bigint, control_total double")
+
+
+def stored_score_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Do the nightly run, then publish its reports from the stored tables alone."""
+    folder = Warehouse(spark, output_dir).folder
+    nightly_scoring_run(spark, data_dir, folder, as_of, rules)
+    return publish_reports(spark, folder, as_of, rules)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.dates import months_before
 from cardpulse.functions.numbers import money_sum
 from cardpulse.operators import ledger
+from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.feeds import read_feed
@@ -34,7 +35,7 @@ def ledger_merge(
     feeds = CleanedFeeds(spark, data_dir, as_of)
     stored = open_ledger(feeds, Warehouse(spark, output_dir))
     parsed = ledger.parse_lines(feeds.table("transaction_files"))
-    merge_changes(stored, ledger.latest_changes(parsed, feeds.categories, as_of))
+    merge_changes(stored, ledger.latest_changes(ledger.valid_changes(parsed, feeds.categories, as_of)))
     return stored.read()
 
 
@@ -46,9 +47,12 @@ def ledger_archive(
     as_of: date = DEFAULT_AS_OF,
     live_months: int = 12,
 ) -> DataFrame:
-    """Move transaction months older than a year to the archive, and return each month's store and totals."""
+    """Move transaction months older than a year to the archive, and return each month's store and totals.
+
+    The two stores are this job's own, so a warehouse load neither fills them nor brings archived months back.
+    """
     warehouse = Warehouse(spark, output_dir)
-    live, archive = warehouse.table("transactions"), warehouse.table("transactions_archive")
+    live, archive = warehouse.table("transactions_live"), warehouse.table("transactions_archive")
     live.seed(lambda: ledger.with_month(CleanedFeeds(spark, data_dir, as_of).table("transactions")))
     archive_months(live, archive, before=months_before(as_of, live_months).replace(day=1))
 
@@ -66,10 +70,11 @@ def open_ledger(feeds: CleanedFeeds, warehouse: Warehouse) -> Table:
 
 def merge_changes(stored: Table, changes: DataFrame) -> None:
     """Apply the changes that are newer than the ledger, rewriting only the months they leave or enter."""
-    due = materialize(ledger.unapplied(changes, stored.read()))
+    due = materialize(ledger.unapplied(materialize(changes), stored.read()))
     touched = due.selectExpr("explode(array(txn_month, stored_month))").dropna().distinct()
     months = [month for (month,) in touched.collect()]
-    stored.merge(remove=due.select("txn_id"), insert=due.drop("stored_month"), partitions=months)
+    insert = due.drop("stored_month").unionByName(stored.read().limit(0), allowMissingColumns=True)
+    stored.merge(remove=broadcast_if_small(due.select("txn_id")), insert=insert, partitions=months)
 
 
 def archive_months(live: Table, archive: Table, before: date) -> None:

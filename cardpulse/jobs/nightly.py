@@ -2,20 +2,19 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.jobs.campaigns import store_campaign
 from cardpulse.jobs.cleaning import CleanFiles, write_clean_files
+from cardpulse.jobs.engines import Engines
 from cardpulse.jobs.loading import load_tables
-from cardpulse.jobs.scoring import store_priority, store_rfm, store_scores, store_velocity
-from cardpulse.operators import priority
-from cardpulse.operators.consent import only_consenting
+from cardpulse.jobs.privacy import update_registry
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
-from cardpulse.plans.scoring import Part, Scoring
+from cardpulse.plans.stored import StoredResults
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import discards_scratch
 from cardpulse.sources.warehouse import Warehouse
@@ -36,14 +35,18 @@ def nightly_scoring_run(
     rules: Rules = DEFAULT_RULES,
     day_first: bool = False,
     start_at: str = "clean",
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Clean, load, score and make offers for one date, and return the priorities with their campaign groups.
 
-    Every stage reads what earlier ones stored and can be repeated. After a failure, run it all again
-    or name the failed stage in ``start_at``. ``reports/nightly/<date>.json`` has each stage's outcome.
+    Every stage reads what earlier ones stored and replaces the date's rows, so a rerun on corrected input
+    leaves nothing stale. After a failure, run it all again or name the failed stage in ``start_at``.
+    ``reports/nightly/<date>.json`` has each stage's outcome. In a folder that holds a merged opt-out
+    registry, only admitted customers are scored, as in :func:`consent_scoring_run`.
     """
     warehouse = Warehouse(spark, output_dir)
-    stages = _stages(CleanedFeeds(spark, data_dir, as_of, day_first=day_first), warehouse, as_of, rules)
+    feeds = CleanedFeeds(spark, data_dir, as_of, day_first=day_first, single_line=single_line)
+    stages = _stages(feeds, warehouse, as_of, rules)
     if start_at not in stages:
         raise ValueError(f"start_at must be one of {list(stages)}")
 
@@ -61,34 +64,38 @@ def nightly_scoring_run(
             warehouse.report(f"nightly/{as_of}", stages=outcomes)
 
     groups = warehouse.table("offer_conversions").read_partition(as_of).select(*GRAIN, "group_type")
-    priorities = warehouse.table("customer_priority").read_partition(as_of)
-    return only_consenting(priorities, warehouse.read("customers")).join(groups, GRAIN, "left")
+    return StoredResults(warehouse, as_of).priority.join(groups, GRAIN, "left")
 
 
-def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules) -> dict[str, Callable[[], object]]:
-    """The stages in order. The four engine stages share one pass over the loaded transactions."""
-    loaded = LoadedTables(warehouse)
-    scoring = Scoring(loaded, [as_of], Part.ALL, rules)
+@discards_scratch
+def consent_scoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+    day_first: bool = False,
+    single_line: Collection[str] = (),
+) -> DataFrame:
+    """Merge the opt-out requests, then do the nightly run for the customers who consent and are not blocked.
 
-    def stored(name: str) -> DataFrame:
-        return warehouse.table(name).read_partition(as_of)
+    Nobody else gets a feature, score or offer, even briefly, and cohorts and quintiles are cut without them.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    update_registry(CleanedFeeds(spark, data_dir, single_line=single_line), warehouse)
+    scored = nightly_scoring_run(spark, data_dir, warehouse.folder, as_of, rules, day_first, single_line=single_line)
+    with_cohort = scored.join(StoredResults(warehouse, as_of).cohorts, "customer_id", "left")
+    return with_cohort.select(*scored.drop("group_type").columns, "spend_cohort", "group_type")
 
-    def fused() -> DataFrame:
-        engines = map(stored, ("customer_rfm", "customer_scores", "customer_velocity"))
-        return priority.customer_priority(priority.join_engines(loaded.customers, [as_of], *engines), rules)
+
+def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules) -> dict[str, Callable[[], object]]:
+    def campaign() -> None:
+        warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
+        store_campaign(warehouse, LoadedTables(warehouse), StoredResults(warehouse, as_of).scores, as_of, as_of, rules)
 
     return {
         "clean": lambda: write_clean_files(feeds, warehouse),
         "load": lambda: warehouse.report("load", tables=load_tables(CleanFiles(feeds, warehouse), warehouse)),
-        "features": lambda: warehouse.publish("customer_features", scoring.features),
-        "rfm": lambda: store_rfm(warehouse, scoring.rfm, as_of),
-        "scores": lambda: store_scores(warehouse, scoring.scores_from(warehouse.read("customer_features")), as_of),
-        "velocity": lambda: store_velocity(warehouse, scoring.velocity, as_of),
-        "priority": lambda: store_priority(warehouse, fused(), as_of, rules),
-        "campaign": lambda: _campaign(feeds, warehouse, stored("customer_scores"), as_of, rules),
+        **Engines(warehouse, as_of, rules).stages,
+        "campaign": campaign,
     }
-
-
-def _campaign(feeds: CleanedFeeds, warehouse: Warehouse, scores: DataFrame, as_of: date, rules: Rules) -> None:
-    warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
-    store_campaign(warehouse, LoadedTables(warehouse), scores, as_of, rules)

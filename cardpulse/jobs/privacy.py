@@ -1,6 +1,6 @@
 """Honouring opt-outs: keeping the registry current and erasing blocked customers from stored results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,11 @@ from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import discards_scratch, small_table
+from cardpulse.sources import files
+from cardpulse.sources.csv_files import READ_OPTIONS, write_csv
+from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.tables import Table
-from cardpulse.sources.warehouse import Warehouse
+from cardpulse.sources.warehouse import LIVE_SCORE_TABLES, Warehouse
 
 PERSONAL_TABLES = (
     "customer_features",
@@ -28,6 +30,7 @@ PERSONAL_TABLES = (
 # Further results per customer, which are purged wherever a job has stored them.
 DERIVED_TABLES = (
     "priority_history",
+    "priority_corrections",
     "score_runs",
     "rfm_runs",
     "approx_rfm_scores",
@@ -40,6 +43,11 @@ DERIVED_TABLES = (
     "dashboards/target_leads",
     "dashboards/top_priority_customers",
     "dashboards/velocity_calendar",
+    "published/customer_evidence",
+    "published/customer_score_profile",
+    "published/target_leads",
+    "published/top_priority_customers",
+    *[f"live/{name}" for name in LIVE_SCORE_TABLES],
 )
 
 
@@ -60,6 +68,8 @@ def opt_out_purge(
     """Delete blocked customers from every feature, score and campaign table, and account for the rows.
 
     Any of the six main tables that the output folder does not hold yet are built first, for the score date ``as_of``.
+    The result has a row for each of them. Derived and live tables and the exported leads are purged too, and are
+    accounted for in ``reports/opt_out_purge.json``.
     """
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
     if missing := [name for name in PERSONAL_TABLES if warehouse.table(name).needs_seed()]:
@@ -68,9 +78,11 @@ def opt_out_purge(
     blocked = consent.blocked_customers(update_registry(feeds, warehouse))
     names = [*PERSONAL_TABLES, *[name for name in DERIVED_TABLES if warehouse.table(name).exists()]]
     accounts = for_each(spark, names, lambda name: purge(warehouse.table(name), blocked))
+    exports = [f"leads/{day}" for day in files.list_names(spark, warehouse.path("leads"))]
+    accounts |= for_each(spark, exports, lambda name: purge_leads(spark, warehouse.path(name), blocked))
     warehouse.report("opt_out_purge", **accounts)
     columns = "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, customers_deleted bigint"
-    return small_table(spark, [(name, *account.values()) for name, account in accounts.items()], columns)
+    return small_table(spark, [(name, *accounts[name].values()) for name in PERSONAL_TABLES], columns)
 
 
 def update_registry(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -87,17 +99,34 @@ def update_registry(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 def purge(table: Table, blocked: DataFrame) -> dict[str, int]:
     """Delete the ``blocked`` customers' rows, check that none can still be read, and count the change."""
+    return _erase(table.path, table.read, lambda: table.merge(remove=blocked), blocked)
 
+
+def purge_leads(spark: SparkSession, path: str, blocked: DataFrame) -> dict[str, int]:
+    """Write an exported lead list again without the ``blocked`` customers. The others keep their ranks."""
+
+    def read() -> DataFrame:
+        if not any(name.startswith("top_event=") for name in files.list_names(spark, path)):
+            return blocked.limit(0)
+        return spark.read.options(**READ_OPTIONS).csv(path).withColumn("customer_id", F.expr("bigint(customer_id)"))
+
+    def rewrite() -> None:
+        write_csv(materialize(read().join(blocked, "customer_id", "left_anti")), path, folder_per="top_event")
+
+    return _erase(path, read, rewrite, blocked)
+
+
+def _erase(path: str, read: Callable[[], DataFrame], delete: Callable[[], None], blocked: DataFrame) -> dict[str, int]:
     def census():
-        marked = lookup(table.read(), blocked.selectExpr("customer_id", "customer_id AS blocked_id"), ["customer_id"])
+        marked = lookup(read(), blocked.selectExpr("customer_id", "customer_id AS blocked_id"), ["customer_id"])
         return marked.agg(F.count("*"), F.count_distinct("blocked_id")).first()
 
     rows_before, customers_deleted = rows_after, remaining = census()
     if customers_deleted:
-        table.merge(remove=blocked)
+        delete()
         rows_after, remaining = census()
     if remaining:
-        raise RuntimeError(f"{remaining} blocked customers can still be read from {table.path}")
+        raise RuntimeError(f"{remaining} blocked customers can still be read from {path}")
     return {
         "rows_before": rows_before,
         "rows_deleted": rows_before - rows_after,

@@ -1,4 +1,4 @@
-"""The scoring jobs. Each engine can run alone on raw feeds; the nightly run shares the ``store_`` steps."""
+"""The scoring jobs on raw feeds. The engines that run on a loaded warehouse share the ``store_`` steps."""
 
 from datetime import date
 
@@ -105,26 +105,26 @@ def stored_rfm_cuts(warehouse: Warehouse, score_date: date) -> Cuts:
     }
 
 
-def store_rfm(warehouse: Warehouse, rows: DataFrame, as_of: date) -> DataFrame:
-    stored = _upsert_date(warehouse, "customer_rfm", rows, as_of)
+def store_rfm(warehouse: Warehouse, rows: DataFrame, as_of: date, replace: bool = False) -> DataFrame:
+    stored = _store_date(warehouse, "customer_rfm", rows, as_of, replace)
     warehouse.report(f"customer_rfm/{as_of}", segments=dashboards.count_by(stored, "segment"))
     return stored
 
 
 def store_scores(warehouse: Warehouse, rows: DataFrame, as_of: date) -> DataFrame:
-    table = warehouse.table("customer_scores")
-    table.replace_partitions(rows, [as_of])
-    return table.read_partition(as_of)
+    return _store_date(warehouse, "customer_scores", rows, as_of, replace=True)
 
 
-def store_velocity(warehouse: Warehouse, rows: DataFrame, as_of: date) -> DataFrame:
-    stored = _upsert_date(warehouse, "customer_velocity", rows, as_of)
+def store_velocity(warehouse: Warehouse, rows: DataFrame, as_of: date, replace: bool = False) -> DataFrame:
+    stored = _store_date(warehouse, "customer_velocity", rows, as_of, replace)
     warehouse.report(f"customer_velocity/{as_of}", labels=dashboards.count_by(stored, "velocity_label"))
     return stored
 
 
-def store_priority(warehouse: Warehouse, rows: DataFrame, as_of: date, rules: Rules) -> DataFrame:
-    stored = _upsert_date(warehouse, "customer_priority", rows, as_of)
+def store_priority(
+    warehouse: Warehouse, rows: DataFrame, as_of: date, rules: Rules, replace: bool = False
+) -> DataFrame:
+    stored = _store_date(warehouse, "customer_priority", rows, as_of, replace)
     warehouse.report(
         f"customer_priority/{as_of}",
         segment_by_event=dashboards.segment_event_matrix(stored, rules),
@@ -133,7 +133,11 @@ def store_priority(warehouse: Warehouse, rows: DataFrame, as_of: date, rules: Ru
     return stored
 
 
-def _upsert_date(warehouse: Warehouse, name: str, rows: DataFrame, as_of: date) -> DataFrame:
+def _store_date(warehouse: Warehouse, name: str, rows: DataFrame, as_of: date, replace: bool) -> DataFrame:
+    """Upsert one date's rows or, with ``replace``, also delete the date's stored rows that are not among them."""
     table = warehouse.table(name)
-    table.upsert(rows, GRAIN, partitions=[as_of])
+    if replace:
+        table.replace_partitions(rows, [as_of])
+    else:
+        table.upsert(rows, GRAIN, partitions=[as_of])
     return table.read_partition(as_of)

@@ -1,14 +1,3 @@
-WITH loaded_customers AS (
-    FROM customers_raw WHERE seq_no IN (SELECT seq_no FROM accepted_rows WHERE table_name = 'customers')
-), loaded_merchants AS (
-    FROM merchants_raw WHERE seq_no IN (SELECT seq_no FROM accepted_rows WHERE table_name = 'merchants')
-), loaded_transactions AS (
-    FROM transactions_raw WHERE seq_no IN (SELECT seq_no FROM accepted_rows WHERE table_name = 'transactions')
-), loaded_opens AS (
-    FROM email_opens_raw WHERE seq_no IN (SELECT seq_no FROM accepted_rows WHERE table_name = 'email_opens')
-), loaded_clicks AS (
-    FROM campaign_clicks_raw WHERE seq_no IN (SELECT seq_no FROM accepted_rows WHERE table_name = 'campaign_clicks')
-)
 FROM (
     WITH customers_raw AS (FROM loaded_customers), merchants_raw AS (FROM loaded_merchants),
         transactions_raw AS (FROM loaded_transactions),

@@ -7,11 +7,10 @@ from cardpulse.functions.columns import once, translate
 from cardpulse.rules import LifeEvent, Rules
 
 
-def encode(transactions: DataFrame, categories: DataFrame, rules: Rules) -> DataFrame:
-    """Replace the merchant's ``category_id`` by ``event_code``, a number for the life event it is tagged with."""
+def event_codes(categories: DataFrame, rules: Rules) -> DataFrame:
+    """Each ``category_id`` that is tagged with a life event, and ``event_code``, a number for that event."""
     codes = {event.name: code for code, event in enumerate(rules.events)}
-    tags = categories.select("category_id", translate("life_event_tag", codes).alias("event_code"))
-    return transactions.join(tags, "category_id", "left").drop("category_id")
+    return categories.select("category_id", translate("life_event_tag", codes).alias("event_code")).dropna()
 
 
 def latest_column(event: LifeEvent) -> str:
@@ -19,7 +18,7 @@ def latest_column(event: LifeEvent) -> str:
 
 
 def aggregates(rules: Rules) -> list[Column]:
-    """What :func:`arbitrate` needs from encoded purchases: the latest signal date of each event."""
+    """What :func:`arbitrate` needs from purchases with their merchant's code: the latest signal date of each event."""
     return [
         F.expr(f"max(if(event_code = {code}, txn_date, NULL)) AS {latest_column(event)}")
         for code, event in enumerate(rules.events)

@@ -73,9 +73,16 @@ def attribute_purchases(offers: DataFrame, daily_spend: DataFrame, rules: Rules)
     )
 
 
+def without_purchases(offers: DataFrame) -> DataFrame:
+    """Offers as :func:`attribute_purchases` would leave them on the day they go out."""
+    nothing_yet = ["0 AS purchased", "date(NULL) AS first_purchase_date", "int(NULL) AS days_to_purchase"]
+    return offers.selectExpr("*", *nothing_yet)
+
+
 def as_conversions(attributed: DataFrame) -> DataFrame:
     """Attributed offers in the layout of the campaign outcome table."""
     return attributed.selectExpr(
+        "conversion_id",
         *GRAIN,
         "top_event",
         "recommended_product",
@@ -87,6 +94,12 @@ def as_conversions(attributed: DataFrame) -> DataFrame:
     )
 
 
+def with_finality(offers: DataFrame, as_of: date, rules: Rules) -> DataFrame:
+    """Add ``is_final``: whether an offer has converted or its window has closed by ``as_of``."""
+    is_final = f"converted = 1 OR datediff(DATE '{as_of}', score_date) >= {rules.campaign.window_days} AS is_final"
+    return offers.selectExpr("* EXCEPT (group_type)", is_final, "group_type")
+
+
 def _incremental_spend(rules: Rules, among: str = "true") -> Column:
     """The yearly spend that converted offers are expected to add."""
     increment = translate("top_event", {event.name: event.yearly_increment for event in rules.events}, 0)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import first_match, once
@@ -40,8 +40,11 @@ def screen_transactions(raw: DataFrame, as_of: date, day_first: bool = False) ->
 
 def valid_transactions(raw: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
     """The rows with a readable date up to ``as_of`` and no negative amount. ``txn_date`` becomes a date."""
-    valid = screen_transactions(raw, as_of, day_first).where("reason IS NULL")
-    return valid.withColumn("txn_date", F.col("parsed_date")).drop("parsed_date", "reason")
+    return _valid(screen_transactions(raw, as_of, day_first))
+
+
+def _valid(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NULL").withColumn("txn_date", F.col("parsed_date")).drop("parsed_date", "reason")
 
 
 def with_category_key(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -58,8 +61,12 @@ def with_category_name(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def recode_unknown_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Replace a category that is null or not exactly a known name. The row itself stays."""
+    return _recoded(with_category_key(rows, categories))
+
+
+def _recoded(keyed: DataFrame) -> DataFrame:
     category = F.expr(f"nvl2(category_key, merchant_category, '{UNCATEGORISED}')")
-    return with_category_key(rows, categories).withColumn("merchant_category", category).drop("category_key")
+    return keyed.withColumn("merchant_category", category).drop("category_key")
 
 
 def clean_transactions(raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
@@ -68,6 +75,14 @@ def clean_transactions(raw: DataFrame, categories: DataFrame, as_of: date, day_f
     return recode_unknown_categories(purchases, categories)
 
 
+def clean_and_count_transactions(
+    raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool, defects: Observation
+) -> DataFrame:
+    """:func:`clean_transactions`, counting the ``defects`` in the same pass."""
+    screened = with_category_key(screen_transactions(raw, as_of, day_first), categories)
+    return first_per_key(_recoded(_valid(screened.observe(defects, *_defect_counters()))), PURCHASE_KEY)
+
+
 def rejected_transactions(raw: DataFrame, as_of: date) -> DataFrame:
     """Every raw row that cleaning leaves out, with the reason and, for a duplicate, the row kept instead."""
     columns = ["seq_no", "txn_id", "customer_id", "merchant_id", "amount", "txn_date"]
@@ -121,14 +136,10 @@ def stack_logs(opens: DataFrame, clicks: DataFrame, redemptions: DataFrame) -> D
     )
 
 
-def transaction_defects(raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
-    """One row of counters for the defects that show on a single row, from one pass without a shuffle.
-
-    Apart from the date formats, each counts only the rows that earlier rules let pass.
-    """
-    screened = with_category_key(screen_transactions(raw, as_of, day_first), categories)
+def _defect_counters() -> list[Column]:
+    """The defects that show on a single row. Apart from the date formats, each counts only rows not yet excluded."""
     is_iso = F.coalesce(F.col("txn_date").rlike(ISO_DATE_SHAPE), F.lit(False))
-    return screened.agg(
+    return [
         F.count("*").alias("raw_rows"),
         F.expr("count_if(reason IS NULL) AS valid_rows"),
         F.count_if(~is_iso).alias("date_formats_corrected"),
@@ -136,7 +147,7 @@ def transaction_defects(raw: DataFrame, categories: DataFrame, as_of: date, day_
         F.expr("count_if(reason = 'future_date') AS future_dates"),
         F.expr("count_if(reason = 'negative_amount') AS negative_spends"),
         F.expr("count_if(reason IS NULL AND category_key IS NULL) AS invalid_categories"),
-    )
+    ]
 
 
 def offer_view_anomalies(raw: DataFrame) -> DataFrame:
@@ -154,7 +165,8 @@ def anomaly_counts(transactions: DataFrame, categories: DataFrame, views: DataFr
         named = counters.withColumn("table_name", F.lit(table))
         return named.unpivot("table_name", counters.columns, "anomaly", "row_count")
 
-    defects = transaction_defects(transactions, categories, as_of).drop("raw_rows", "valid_rows")
+    screened = with_category_key(screen_transactions(transactions, as_of), categories)
+    defects = screened.agg(*_defect_counters()).drop("raw_rows", "valid_rows")
     versions = valid_transactions(transactions, as_of).groupBy(*PURCHASE_KEY).count()
     return (
         listed(defects, "transactions")

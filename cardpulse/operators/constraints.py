@@ -1,13 +1,14 @@
 """The warehouse's integrity rules. Parquet enforces none, so they are checked before a load."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import functions as F
 
 from cardpulse.operators.dedup import repeats
-from cardpulse.operators.skew import lookup, skewed_lookup
+from cardpulse.operators.skew import SALTING_SHARE, find_heavy_keys_of_each, lookup, salt, salted_lookup
 from cardpulse.sources.schemas import CLEAN_FEEDS
 from cardpulse.sources.scratch import materialize
 
@@ -73,14 +74,15 @@ def count_violations(name: str, source: Tables, parents: Tables) -> DataFrame:
     if key := CONSTRAINTS[name].unique:
         counts[key, "unique"] = f"count({key}) - count(DISTINCT {key})"
     records = ", ".join(f"struct('{column}', '{rule}', {count})" for (column, rule), count in counts.items())
-    counted = _with_parents(name, source, parents).selectExpr(f"array({records}) AS counts")
+    rows = _with_parents(name, source.table(name), parents, _heavy_keys(name, source.raw(name)))
+    counted = rows.selectExpr(f"array({records}) AS counts")
     return counted.selectExpr(f"'{name}' AS table_name", "inline(counts) AS (column_name, rule, violations)")
 
 
 class Verdict(NamedTuple):
-    """A table's rows, and their split into those that may be loaded and those that may not."""
+    """How many rows a table was offered, and their split into those that may be loaded and those that may not."""
 
-    offered: DataFrame
+    offered_rows: int
     accepted: DataFrame
     rejected: DataFrame
 
@@ -88,26 +90,53 @@ class Verdict(NamedTuple):
 def enforce(name: str, source: Tables, parents: Tables) -> Verdict:
     """Reject rows with a ``reason`` such as ``not_null.amount``, the first rule that they break.
 
-    Uniqueness is judged last, among the rows that break nothing else, in favour of the earliest.
+    Uniqueness is judged last, among the rows that break nothing else, in favour of the earliest. After one
+    pass that finds the heavy keys, a single one checks everything.
     """
-    cases = [f"WHEN {broken} THEN '{rule}.{column}'" for (column, rule), broken in _checks(name).items()]
-    columns, reason = CLEAN_FEEDS[name].names, f"CASE {' '.join(cases)} END AS reason"
-    checked = materialize(_with_parents(name, source, parents).selectExpr(*columns, reason))
-    accepted, rejected = checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
-    if key := CONSTRAINTS[name].unique:
-        later = materialize(repeats(accepted, [key], "seq_no").selectExpr(*columns, f"'unique.{key}' AS reason"))
+    columns, key, heavy = CLEAN_FEEDS[name].names, CONSTRAINTS[name].unique, _heavy_keys(name, source.raw(name))
+    rows = _with_parents(name, source.table(name), parents, heavy).select(*columns, _reason(name, columns))
+    if key:
+        alike = Window.partitionBy(key, F.isnull("reason"), salt(heavy[key], "seq_no")).orderBy("seq_no")
+        rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.row_number().over(alike) > 1, f"unique.{key}")))
+    offered = Observation()
+    rows = rows.withColumn("rejected", F.isnotnull("reason").cast("int")).observe(offered, F.count("*").alias("rows"))
+    checked = materialize(rows, partition_by="rejected")
+    accepted, rejected = checked.where("rejected = 0").select(*columns), checked.where("rejected = 1").drop("rejected")
+    if key and heavy[key] is not None:
+        # Each salt of a heavy key has left one row.
+        later = repeats(accepted.where(heavy[key]), [key], "seq_no").selectExpr(*columns, f"'unique.{key}' AS reason")
+        later = materialize(later)
         accepted, rejected = lookup(accepted, later.select("seq_no"), ["seq_no"], "left_anti"), rejected.union(later)
-    return Verdict(checked.drop("reason"), accepted, rejected)
+    return Verdict(offered.get["rows"], accepted, rejected)
+
+
+def with_reason(name: str, rows: DataFrame, parents: Tables, row_id: str) -> DataFrame:
+    """Add the ``reason`` to rows that have only some of a table's columns and may repeat its key."""
+    return _with_parents(name, rows, parents, _heavy_keys(name, rows), row_id).select(
+        *rows.columns, _reason(name, rows.columns)
+    )
+
 
+def _heavy_keys(name: str, rows: DataFrame) -> dict[str, Column | None]:
+    keys = [key for key in (*CONSTRAINTS[name].parents, CONSTRAINTS[name].unique) if key]
+    return dict(zip(keys, find_heavy_keys_of_each(rows, [[key] for key in keys], SALTING_SHARE), strict=True))
 
-def _with_parents(name: str, source: Tables, parents: Tables) -> DataFrame:
-    rows = source.table(name)
+
+def _with_parents(
+    name: str, rows: DataFrame, parents: Tables, heavy: Mapping[str, Column | None], row_id: str = "seq_no"
+) -> DataFrame:
     for key, parent in CONSTRAINTS[name].parents.items():
         known = parents.table(parent).selectExpr(key, f"true AS {key}_found")
-        rows = skewed_lookup(rows, known, [key], like=source.raw(name))
+        rows = salted_lookup(rows, known, key, heavy[key], spread_by=row_id)
     return rows
 
 
+def _reason(name: str, columns: Collection[str]) -> Column:
+    checks = [(column, rule, broken) for (column, rule), broken in _checks(name).items() if column in columns]
+    cases = [f"WHEN {broken} THEN '{rule}.{column}'" for column, rule, broken in checks]
+    return F.expr(f"CASE {' '.join(cases)} END AS reason")
+
+
 def _checks(name: str) -> dict[tuple[str, str], str]:
     """The SQL condition under which a row breaks each (column, rule). A null breaks only ``not_null``."""
     constraints = CONSTRAINTS[name]

@@ -62,8 +62,13 @@ def segment_event_matrix(priority: DataFrame, rules: Rules) -> DataFrame:
 
 
 def top_priority_customers(engines: DataFrame, rules: Rules, count: int = 50) -> DataFrame:
+    """:func:`most_urgent` for results that have no priority yet."""
+    return most_urgent(with_priority(engines, rules), count)
+
+
+def most_urgent(prioritised: DataFrame, count: int = 50) -> DataFrame:
     """The most urgent high-value customers who are approaching a life event, ties by customer id."""
-    flagged = with_priority(engines.where("top_event IS NOT NULL AND months_of_data > 0"), rules)
+    flagged = prioritised.where("top_event IS NOT NULL AND months_of_data > 0")
     return (
         _keep(flagged, segment=HIGH_VALUE_SEGMENTS, action_tier=URGENT_TIERS)
         .select(

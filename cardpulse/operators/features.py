@@ -135,7 +135,6 @@ def customer_features(signals: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def signal_recency(purchases: DataFrame, categories: DataFrame) -> DataFrame:
-    """The latest purchase date per customer and life-event tag of the merchant's ``category_id``."""
-    tagged = purchases.join(categories.select("category_id", "life_event_tag"), "category_id")
+def signal_recency(tagged: DataFrame) -> DataFrame:
+    """The latest purchase date per customer and ``life_event_tag`` of the merchant."""
     return tagged.groupBy("customer_id", "life_event_tag").agg(F.max("txn_date").alias("latest_date"))

@@ -10,6 +10,7 @@ from cardpulse.functions.columns import first_match, once
 from cardpulse.functions.dates import month_of
 from cardpulse.operators.cleaning import recode_unknown_categories, valid_transactions
 from cardpulse.operators.dedup import first_per_key, last_per_key
+from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.sources.schemas import RAW_FEEDS
 
 # A line holds the transaction feed's columns up to the status.
@@ -76,14 +77,24 @@ def opening_ledger(transactions: DataFrame) -> DataFrame:
     return firsts.selectExpr(*LINE_FIELDS.names, "txn_month", "bigint(NULL) AS line_id")
 
 
-def latest_changes(parsed: DataFrame, categories: DataFrame, as_of: date) -> DataFrame:
-    """The last delivered valid version of every transaction id, in the layout of the ledger."""
-    latest = last_per_key(valid_transactions(accepted_lines(parsed), as_of), ["txn_id"], order=["line_id"])
-    return with_month(recode_unknown_categories(latest, categories)).select(*LINE_FIELDS.names, "txn_month", "line_id")
+def valid_changes(parsed: DataFrame, categories: DataFrame, as_of: date) -> DataFrame:
+    """The well-formed lines that cleaning would keep, with their dates parsed and their categories known."""
+    return recode_unknown_categories(valid_transactions(parsed.where("reject_reason IS NULL"), as_of), categories)
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The last delivered version of every transaction id, in the layout of the ledger."""
+    latest = last_per_key(changes, ["txn_id"], order=["line_id"])
+    return with_month(latest).select(*LINE_FIELDS.names, "txn_month", "line_id")
 
 
 def unapplied(changes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The changes that are newer than what the ledger holds, each with the ``stored_month`` it replaces."""
-    stored = ledger.selectExpr("txn_id", "line_id AS stored_line_id", "txn_month AS stored_month")
+    """The changes that are newer than what the ledger holds, each with the ``stored_month`` it replaces.
+
+    A small batch picks its rows out of the ledger as that is scanned, so the ledger is not shuffled.
+    ``changes`` is read several times, so pass a stored frame.
+    """
+    changed = ledger.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi")
+    stored = changed.selectExpr("txn_id", "line_id AS stored_line_id", "txn_month AS stored_month")
     newer = changes.join(stored, "txn_id", "left").where("stored_line_id IS NULL OR line_id > stored_line_id")
     return newer.drop("stored_line_id")

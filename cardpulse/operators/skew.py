@@ -6,20 +6,30 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse.sources.scratch import materialize
+
 BROADCAST_ROW_LIMIT = 100_000
 
 # Above this share of the rows, a key is too large to be grouped in one task. At most 10,000 keys can be.
 GROUPING_SHARE = 0.0001
+# Above this share, a key is salted in a join. At most 1,000 keys can be.
+SALTING_SHARE = 0.001
+SALTS = 256
 # Above this share, a key is worth a join of its own. Adaptive execution evens out the smaller ones.
-JOINING_SHARE = 0.04
+JOINING_SHARE = 0.01
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 
 
+def is_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a table has at most ``row_limit`` rows. No more than that are read."""
+    return table.select().offset(row_limit).isEmpty()
+
+
 def broadcast_if_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast after counting it. A larger one is joined by shuffle."""
-    return F.broadcast(table) if table.select().offset(row_limit).isEmpty() else table
+    return F.broadcast(table) if is_small(table, row_limit) else table
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Column | None:
@@ -27,13 +37,26 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Colum
 
     It comes from a sample. That is safe, because it decides only how work is spread, never a result.
     """
+    return find_heavy_keys_of_each(rows, [keys], share)[0]
+
+
+def find_heavy_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float) -> list[Column | None]:
+    """:func:`find_heavy_keys` for several keys, from one pass."""
+    if not key_sets:
+        return []
     types = dict(rows.dtypes)
-    code = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
-    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{code} AS code").rollup("code").count()
-    sizes = dict(counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(1 + int(1 / share)))
-    total = sizes.pop(None, 0)
-    heavy = sorted(f"{value}L" for value, size in sizes.items() if size >= share * total)
-    return F.expr(f"{code} IN ({', '.join(heavy)})") if heavy else None
+    codes = [f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})" for keys in key_sets]
+    sample = rows.select(*sorted({key for keys in key_sets for key in keys})).sample(_SAMPLE_FRACTION, seed=0)
+    coded = sample.selectExpr(f"posexplode(array({', '.join(codes)})) AS (place, code)")
+    counts = coded.groupingSets([["place", "code"], ["place"]], "place", "code").count()
+    most = len(codes) * (1 + int(1 / share))
+    largest = counts.where(f"count >= {_MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).take(most)
+    total = max((size for *_, size in largest), default=0)
+    heavy = [
+        sorted(f"{code}L" for of, code, size in largest if of == place and code is not None and size >= share * total)
+        for place in range(len(codes))
+    ]
+    return [F.expr(f"{code} IN ({', '.join(values)})") if values else None for code, values in zip(codes, heavy)]
 
 
 def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,16 +76,32 @@ def skewed_lookup(
 ) -> DataFrame:
     """A :func:`lookup` of a few ``details`` per key, for facts of which one key may hold a large part.
 
-    Facts with such a key are not shuffled; the details of those at most 25 keys are broadcast to
-    them. The keys are sampled from the facts, or from ``like`` if that has them and is cheaper to read.
+    Facts with such a key are not shuffled; the details of those at most 100 keys are counted and broadcast
+    to them. The keys are sampled from the facts, or from ``like`` if that has them and is cheaper to read.
     """
     is_heavy = find_heavy_keys(facts if like is None else like, on, JOINING_SHARE)
     if is_heavy is None:
         return lookup(facts, details, on, how)
-    heavy = lookup(facts.where(is_heavy), F.broadcast(details.where(is_heavy)), on, how)
+    heavy = lookup(facts.where(is_heavy), broadcast_if_small(materialize(details.where(is_heavy))), on, how)
     return lookup(facts.where(~is_heavy), details, on, how).unionByName(heavy)
 
 
+def salt(is_heavy: Column | None, spread_by: str) -> Column:
+    """0 for an ordinary key, and for a heavy one a number below ``SALTS`` that follows from another column."""
+    return F.lit(0) if is_heavy is None else F.when(is_heavy, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
+
+
+def salted_lookup(
+    facts: DataFrame, details: DataFrame, key: str, is_heavy: Column | None, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` that deals a heavy key's facts over many tasks. Unlike a split, it reads them only once."""
+    if is_heavy is None:
+        return lookup(facts, details, [key], how)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, SALTS - 1).otherwise(0)))
+    salted = facts.withColumn("salt", salt(is_heavy, spread_by))
+    return lookup(salted, details.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
+
+
 @dataclass(frozen=True)
 class Split:
     """Rows in two parts: those of ordinary keys, each key within one partition, and those of heavy keys.
@@ -88,7 +127,7 @@ class Split:
     def join(self, details: DataFrame, how: str) -> "Split":
         """Join a few ``details`` per key without moving the rows again. Only the heavy keys' are broadcast."""
         ordinary = self.ordinary.join(details, self.key, how)
-        heavy = self.heavy.join(F.broadcast(details.where(self.is_heavy)), self.key, how)
+        heavy = self.heavy.join(broadcast_if_small(details.where(self.is_heavy)), self.key, how)
         return replace(self, ordinary=ordinary, heavy=heavy)
 
     def union(self) -> DataFrame:

@@ -1,18 +1,26 @@
 """The clean tables that scoring starts from: raw feeds cleaned on the way in, a warehouse or a database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.operators import cleaning, engagement
+from cardpulse.operators import cleaning, consent, engagement
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, eligible
-from cardpulse.operators.skew import GROUPING_SHARE, Split, broadcast_if_small, find_heavy_keys, skewed_lookup
+from cardpulse.operators.skew import (
+    GROUPING_SHARE,
+    SALTING_SHARE,
+    Split,
+    broadcast_if_small,
+    find_heavy_keys,
+    is_small,
+    salted_lookup,
+)
 from cardpulse.rules import DEFAULT_AS_OF, Rules
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.jdbc import Database
@@ -22,6 +30,9 @@ from cardpulse.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
 
+# So many merchant ids, each with a code, take about 30 MB as a broadcast.
+BROADCAST_MERCHANTS = 1_000_000
+
 
 class Inputs(ABC):
     """Clean tables by name."""
@@ -42,6 +53,14 @@ class Inputs(ABC):
     def customers(self) -> DataFrame:
         return self.table("customers")
 
+    def between(self, first_day: date, last_day: date) -> "Inputs":
+        """These tables, for a reader who needs only some days' transactions. Those of other days may remain."""
+        return self
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """The rows of those customers who may be scored and ranked at all."""
+        return rows
+
     def events(self, rules: Rules) -> DataFrame:
         """Clicks and email opens on one timeline."""
         return engagement.timeline(self.table("campaign_clicks"), self.table("email_opens"), rules)
@@ -58,10 +77,25 @@ class Inputs(ABC):
         keyed = self.purchases(*details, enrich=lambda rows: cleaning.with_category_key(rows, self.categories))
         return keyed.transform(lambda rows: cleaning.with_category_name(rows, self.categories))
 
-    def with_merchant_category(self, transactions: DataFrame) -> DataFrame:
-        """Add the merchant's own ``category_id``, which can differ from the category that the till reported."""
+    def has_few_merchants_in(self, categories: DataFrame) -> bool:
+        """Whether :meth:`merchants_in` is small enough to broadcast."""
+        return is_small(self.raw("merchants").join(categories, "category_id"), BROADCAST_MERCHANTS)
+
+    def merchants_in(self, categories: DataFrame) -> DataFrame:
+        """The merchants of some categories, with those categories' other columns.
+
+        This is the merchant's own category, which can differ from the one that the till reported.
+        """
         merchants = self.table("merchants").select("merchant_id", "category_id")
-        return skewed_lookup(transactions, merchants, ["merchant_id"], like=self.raw("transactions"))
+        return merchants.join(categories, "category_id").drop("category_id")
+
+    def latest_purchases_in(self, categories: DataFrame, purchases: Split, *keys: str) -> DataFrame:
+        """Per ``keys`` and each of :meth:`merchants_in`, the latest ``txn_date``. Only these are joined."""
+        last_day = F.max("txn_date").alias("txn_date")
+        latest = purchases.transform(lambda rows: rows.groupBy(*keys, "merchant_id").agg(last_day))
+        is_heavy = find_heavy_keys(self.raw("transactions"), ["merchant_id"], SALTING_SHARE)
+        merchants = self.merchants_in(categories)
+        return salted_lookup(latest.union(), merchants, "merchant_id", is_heavy, "customer_id", "inner")
 
     def _by_customer(self, transactions: DataFrame, details: Sequence[str], enrich: Step | None) -> Split:
         enriched = enrich(transactions) if enrich else transactions
@@ -80,7 +114,8 @@ class CleanedFeeds(Inputs):
     """The feeds of an input folder, cleaned as they are read. Transactions after ``as_of`` are left out.
 
     ``arrived_by`` also hides those that arrived after that day, as on the night itself. ``day_first``
-    reads an ambiguous date such as 03/04/2026 as 3 April instead of 4 March.
+    reads an ambiguous date such as 03/04/2026 as 3 April instead of 4 March. ``single_line`` names the
+    CSV feeds in which no value spans lines, so that their files can be split.
     """
 
     spark: SparkSession
@@ -88,9 +123,10 @@ class CleanedFeeds(Inputs):
     as_of: date = DEFAULT_AS_OF
     arrived_by: date | None = None
     day_first: bool = False
+    single_line: Collection[str] = ()
 
     def raw(self, name: str) -> DataFrame:
-        rows = read_feed(self.spark, self.folder, name)
+        rows = read_feed(self.spark, self.folder, name, name in self.single_line)
         if name == "transactions" and self.arrived_by:
             return rows.where(f"date(created_at) <= DATE '{self.arrived_by}'")
         return rows
@@ -120,9 +156,39 @@ class LoadedTables(Inputs):
     """The tables that a warehouse load has accepted."""
 
     warehouse: Warehouse
+    days: tuple[date, date] | None = None
 
     def raw(self, name: str) -> DataFrame:
-        return self.warehouse.read(name)
+        rows = self.warehouse.read(name)
+        if name != "transactions" or self.days is None:
+            return rows
+        first_day, last_day = self.days
+        in_months = f"txn_month BETWEEN DATE '{first_day.replace(day=1)}' AND DATE '{last_day}'"
+        return rows.where(in_months if first_day <= last_day else "false")
+
+    def between(self, first_day: date, last_day: date) -> "LoadedTables":
+        return replace(self, days=(first_day, last_day))
+
+
+class AdmittedTables(LoadedTables):
+    """The loaded tables under the merged opt-out registry.
+
+    A customer is admitted if they consent and are not blocked, so a reinstatement lifts a block but
+    never overrides the answer in their profile.
+    """
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        blocked = consent.blocked_customers(self.warehouse.read("opt_out_status"))
+        return consent.consenting(self.table("customers")).join(blocked, "customer_id", "left_anti")
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.customers, "customer_id", "left_semi")
+
+
+def tables_of(warehouse: Warehouse) -> LoadedTables:
+    """A warehouse's loaded tables, under its merged opt-out registry if it has one."""
+    return AdmittedTables(warehouse) if warehouse.table("opt_out_status").exists() else LoadedTables(warehouse)
 
 
 @dataclass

@@ -14,7 +14,9 @@ from enum import Flag, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardpulse.functions.dates import months_before
 from cardpulse.operators import arbitration, engagement, features, life_events, priority, purchases, rfm, velocity
 from cardpulse.operators.consent import only_consenting
 from cardpulse.operators.purchases import GRAIN, on_dates
@@ -43,15 +45,25 @@ class Part(Flag):
 
 
 def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Part, rules: Rules) -> DataFrame:
-    """Summarise every buyer on the dates ``when``, or only on its ``(customer_id, score_date)`` pairs."""
+    """Summarise every buyer on the dates ``when``, or only on its ``(customer_id, score_date)`` pairs.
+
+    The signal dates need the merchants that are tagged with a life event. If those are too many to broadcast,
+    they are joined apart, to each customer's latest purchase per merchant.
+    """
     pairs = when.select(*GRAIN).distinct() if isinstance(when, DataFrame) else None
+    if pairs is None:
+        first_day = months_before(min(when), rules.velocity.months) if parts == Part.VELOCITY else date.min
+        inputs = inputs.between(first_day, max(when))
+    tags = arbitration.event_codes(inputs.categories, rules) if Part.SIGNAL_DATES in parts else None
+    if tags_apart := tags is not None and not inputs.has_few_merchants_in(tags):
+        parts &= ~Part.SIGNAL_DATES
 
     def encode(transactions: DataFrame) -> DataFrame:
         if Part.SIGNALS in parts:
             cities_from = min(when) - timedelta(features.lookback_days(rules)) if pairs is None else date.min
             transactions = features.encode(transactions, inputs.categories, rules, cities_from)
         if Part.SIGNAL_DATES in parts:
-            transactions = arbitration.encode(inputs.with_merchant_category(transactions), inputs.categories, rules)
+            transactions = transactions.join(F.broadcast(inputs.merchants_in(tags)), "merchant_id", "left")
         return transactions
 
     aggregates = {
@@ -67,6 +79,10 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
     bought = inputs.purchases(enrich=encode)
     dated = bought.transform(lambda rows: on_dates(rows, when)) if pairs is None else bought.join(pairs, "inner")
     summary = dated.transform(lambda rows: purchases.summarise(rows.where(in_reach), *wanted)).union()
+    summary = inputs.admit(summary)
+    if tags_apart:
+        latest = inputs.latest_purchases_in(tags, dated.transform(purchases.history), *GRAIN)
+        summary = summary.join(latest.groupBy(*GRAIN).agg(*arbitration.aggregates(rules)), GRAIN, "left")
     if Part.SIGNALS in parts:
         summary = features.with_signals(summary, inputs.customers, rules)
     if Part.ENGAGEMENT in parts:

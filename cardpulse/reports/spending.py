@@ -36,8 +36,8 @@ def spend_shift_features(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 def signal_recency(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """When each customer last bought from a merchant of each life event, which settles close scores."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    bought = feeds.purchases(enrich=feeds.with_merchant_category)
-    return features.signal_recency(bought.union(), feeds.categories)
+    tags = feeds.categories.select("category_id", "life_event_tag")
+    return features.signal_recency(feeds.latest_purchases_in(tags, feeds.purchases(), "customer_id"))
 
 
 def monthly_spend(

@@ -59,7 +59,7 @@ def discards_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now into the shared folder, and read them from there, in the session ``spark`` if given.
 
     Unlike a cache this cuts the lineage. Unlike ``checkpoint`` it lets each reader prune columns,
@@ -67,7 +67,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = unique_path(_scope.get() or shared_folder(spark), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

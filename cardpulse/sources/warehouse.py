@@ -17,15 +17,21 @@ log = logging.getLogger(__name__)
 # Tables with fixed columns. Those of the feature and score tables follow from the rules in use.
 SCHEMAS = {
     **CLEAN_FEEDS,
-    "transactions": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
+    "transactions": extended(CLEAN_FEEDS["transactions"], txn_month=DATE, line_id=BIGINT),
+    "transactions_live": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
     "transactions_archive": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
     "merchant_categories": INPUTS["merchant_categories"],
     "offer_conversions": INPUTS["offer_conversions"],
     "opt_out_registry": schema(customer_id=BIGINT, opted_out_at=TIME, opt_out_channel=TEXT, reinstated_at=TIME),
 }
 
+# The streaming jobs' results per customer.
+LIVE_SCORE_TABLES = ("life_event_alerts", "spend_velocity", "engagement_multipliers", "offer_outcomes")
+
 PARTITION_COLUMNS = {
+    **{f"live/{name}": "bucket" for name in LIVE_SCORE_TABLES},
     "transactions": "txn_month",
+    "transactions_live": "txn_month",
     "transactions_archive": "txn_month",
     "ledger": "txn_month",
     "customer_rfm": "score_date",

@@ -12,7 +12,7 @@ from cardpulse.streaming.runtime import Live, LiveTable
 def engagement_multiplier(live: Live) -> LiveTable:
     """Keep engagement and channel multipliers current. A late event takes its place by its own time."""
     rules = live.rules
-    events, multipliers = live.journal("engagement_events"), live.customer_table("engagement_multipliers")
+    events, multipliers = live.customer_journal("engagement_events"), live.customer_table("engagement_multipliers")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         affected = multipliers.affected_by(events.add(batch, batch_id))

@@ -1,15 +1,19 @@
 """Building blocks that keep results exact across batches, also when a batch is repeated after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.operators.skew import lookup, skewed_lookup
+from cardpulse.operators.skew import broadcast_if_small, lookup
+from cardpulse.sources.scratch import materialize
 from cardpulse.sources.tables import Table
 
+# A bucket of a customer journal is kept in this many slots, which the batches take in turn.
+JOURNAL_SLOTS = 8
+
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Emit each key's row with the smallest ``seq_no``, once: in the batch in which the key first appears.
@@ -48,14 +52,39 @@ class Journal:
 
     table: Table
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
         self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        return self.table.read_partition(batch_id).drop("batch_id")
+
+
+@dataclass(frozen=True)
+class CustomerJournal:
+    """Every row so far, kept in hash buckets of customers for the jobs that must look back at a customer's rows.
+
+    A batch reads only its customers' buckets, and is compacted into one slot of each of them, so the number of
+    files follows the size of the data and not the number of batches.
+    """
+
+    table: Table
+    buckets: int
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, in place of what an earlier attempt left of it, and return it."""
+        spark = self.table.spark
+        rows, turn = materialize(rows, spark), batch_id % JOURNAL_SLOTS
+        slot = _bucket(self.buckets) * JOURNAL_SLOTS + turn
+        self.table.merge(
+            remove=F.broadcast(spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")),
+            insert=rows.withColumns({"batch_id": F.lit(batch_id), "slot": slot}),
+            partitions=[bucket * JOURNAL_SLOTS + turn for bucket in _buckets_of(rows, self.buckets)],
+        )
+        return rows
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """All rows so far that match a row of ``keys`` on its columns."""
-        return skewed_lookup(self.table.read().drop("batch_id"), keys.distinct(), keys.columns, "left_semi")
+        """All rows so far that match a row of ``keys`` on its columns, of which ``customer_id`` must be one."""
+        buckets = _buckets_of(keys, self.buckets)
+        slots = [bucket * JOURNAL_SLOTS + turn for bucket in buckets for turn in range(JOURNAL_SLOTS)]
+        stored = self.table.read().where(F.col("slot").isin(slots)).drop("batch_id", "slot")
+        return lookup(stored, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
 class Affected(NamedTuple):
@@ -67,15 +96,18 @@ class Affected(NamedTuple):
 
 @dataclass(frozen=True)
 class CustomerTable:
-    """A table in hash buckets of customers, of which a batch reads and rewrites only those that it touches."""
+    """A table in hash buckets of customers, of which a batch reads and rewrites only those that it touches.
+
+    Only the rows that ``admit`` lets through are stored.
+    """
 
     table: Table
     buckets: int
+    admit: Callable[[DataFrame], DataFrame]
 
     def affected_by(self, rows: DataFrame, *more_keys: str) -> Affected:
         """The customers in ``rows``, or with ``more_keys`` just those of their rows that match."""
-        buckets = self._with_bucket(rows).select("bucket").distinct().collect()
-        return Affected(rows.select("customer_id", *more_keys).distinct(), [bucket for (bucket,) in buckets])
+        return Affected(rows.select("customer_id", *more_keys).distinct(), _buckets_of(rows, self.buckets))
 
     def stored(self, affected: Affected) -> DataFrame | None:
         """The affected buckets' rows, or nothing before the first write."""
@@ -83,8 +115,13 @@ class CustomerTable:
 
     def replace(self, affected: Affected, rows: DataFrame) -> None:
         """Replace all rows of the affected keys. A key that has none in ``rows`` is taken out."""
-        insert = self._with_bucket(rows).hint("rebalance", "bucket")
+        insert = self.admit(rows).withColumn("bucket", _bucket(self.buckets))
         self.table.merge(remove=affected.keys, insert=insert, partitions=affected.buckets)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.expr(f"pmod(hash(customer_id), {self.buckets})"))
+
+def _bucket(buckets: int) -> Column:
+    return F.expr(f"pmod(hash(customer_id), {buckets})")
+
+
+def _buckets_of(rows: DataFrame, buckets: int) -> list[int]:
+    return [bucket for (bucket,) in rows.select(_bucket(buckets)).distinct().collect()]

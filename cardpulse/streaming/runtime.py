@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardpulse.operators.consent import blocked_customers
+from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources import files
@@ -16,7 +18,7 @@ from cardpulse.sources.schemas import INPUTS
 from cardpulse.sources.scratch import scratch_scope
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
-from cardpulse.streaming.incremental import CustomerTable, Journal
+from cardpulse.streaming.incremental import CustomerJournal, CustomerTable, Journal
 
 # A duplicate may come at any distance, so state never expires and has to live on disk, not on the heap.
 STATE_DEFAULTS = {
@@ -83,8 +85,11 @@ class Live:
     def journal(self, name: str) -> Journal:
         return Journal(self.table(name, partition_by="batch_id"))
 
+    def customer_journal(self, name: str) -> CustomerJournal:
+        return CustomerJournal(self.table(name, partition_by="slot"), self.buckets)
+
     def customer_table(self, name: str) -> CustomerTable:
-        return CustomerTable(self.table(name, partition_by="bucket"), self.buckets)
+        return CustomerTable(self.table(name, partition_by="bucket"), self.buckets, self._without_blocked)
 
     def start(self, rows: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], None]) -> LiveTable:
         """Start keeping ``table``, from where the last run stopped. ``on_batch`` must be safe to repeat."""
@@ -102,6 +107,13 @@ class Live:
         with _briefly(self.spark, {**settings, "spark.sql.shuffle.partitions": str(self.buckets)}):
             return LiveTable(writer.foreachBatch(run_batch).start(), table)
 
+    def _without_blocked(self, rows: DataFrame) -> DataFrame:
+        """Keep a purged customer's next activity from bringing their results back."""
+        registry = self.warehouse.table("opt_out_status")
+        if not registry.exists():
+            return rows
+        return lookup(rows, blocked_customers(registry.read()), ["customer_id"], "left_anti")
+
     def _check_unchanged(self, note: str) -> None:
         """Refuse to resume under settings that the stored rows were not made for."""
         wanted = f"score date {self.static.as_of} and {self.buckets} buckets"

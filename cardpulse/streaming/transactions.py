@@ -44,7 +44,8 @@ def ledger_merge(live: Live) -> LiveTable:
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch, live.spark)
         quarantine.add(ledger.rejected_lines(parsed), batch_id)
-        merge_changes(stored, ledger.latest_changes(parsed, live.static.categories, live.static.as_of))
+        changes = ledger.valid_changes(parsed, live.static.categories, live.static.as_of)
+        merge_changes(stored, ledger.latest_changes(changes))
 
     return live.start(ledger.parse_lines(live.read("transaction_files")), stored, merge)
 
@@ -52,7 +53,7 @@ def ledger_merge(live: Live) -> LiveTable:
 def life_event_alerts(live: Live) -> LiveTable:
     """Keep an alert for every customer and life event at its threshold, withdrawing it if the score falls."""
     rules, as_of = live.rules, live.static.as_of
-    recent, alerts = live.journal("recent_spend"), live.customer_table("life_event_alerts")
+    recent, alerts = live.customer_journal("recent_spend"), live.customer_table("life_event_alerts")
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         affected = alerts.affected_by(recent.add(features.condense(batch), batch_id))
@@ -89,7 +90,7 @@ def conversion_tracking(live: Live) -> LiveTable:
     """Keep each offer's outcome current, whether its purchases arrive before or after it."""
     key = ["customer_id", "top_event"]
     categories = live.static.categories
-    offers, spend = live.journal("offers"), live.journal("daily_event_spend")
+    offers, spend = live.customer_journal("offers"), live.customer_journal("daily_event_spend")
     outcomes = live.customer_table("offer_outcomes")
 
     def attribute(batch: DataFrame, batch_id: int) -> None:

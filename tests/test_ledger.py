@@ -4,7 +4,9 @@ from decimal import Decimal
 import pytest
 
 from cardpulse.jobs.ledger import ledger_archive, ledger_merge, transaction_file_ingest
+from cardpulse.jobs.loading import warehouse_load
 from cardpulse.sources.tables import Table
+from cardpulse.sources.warehouse import Warehouse
 from tests.builders import bought, write_inputs
 from tests.support import Stopped, data_files, rows_of, stop
 
@@ -82,3 +84,12 @@ def test_a_stopped_archive_move_can_be_run_again(spark, tmp_path, monkeypatch):
     settled = data_files(tmp_path)
     assert rows_of(ledger_archive(spark, inputs, str(tmp_path))) == expected
     assert data_files(tmp_path) == settled
+
+
+def test_loading_before_and_after_archiving_leaves_each_row_in_one_store(spark, tmp_path):
+    unknown_customer = bought(99, 3, 0)
+    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, 1, 500), bought(1, 2, 0), unknown_customer])
+    for job in (warehouse_load, ledger_archive, warehouse_load):
+        job(spark, inputs, str(tmp_path))
+    stores = [Warehouse(spark, str(tmp_path)).read(f"transactions_{store}") for store in ("archive", "live")]
+    assert [rows_of(store, "seq_no") for store in stores] == [[(1,)], [(2,), (3,)]]

@@ -1,8 +1,13 @@
+import json
 from datetime import datetime
 
+from cardpulse.jobs.campaigns import target_leads
 from cardpulse.jobs.privacy import PERSONAL_TABLES, opt_out_purge, opt_out_registry_merge
+from cardpulse.plans.inputs import CleanedFeeds
+from cardpulse.sources.csv_files import READ_OPTIONS
 from cardpulse.sources.warehouse import Warehouse
-from tests.builders import NOON, bought, write_inputs
+from cardpulse.streaming.runtime import Live
+from tests.builders import AS_OF, NOON, bought, write_inputs
 from tests.support import rows_of
 
 SIGN_UP = datetime(2020, 1, 1)
@@ -45,5 +50,23 @@ def test_purge_erases_the_blocked_and_spares_the_reinstated(spark, tmp_path):
         assert rows_of(Warehouse(spark, str(tmp_path)).read(name), "customer_id") == [(2,)]
     assert set(rows_of(opt_out_purge(spark, inputs, str(tmp_path)).drop("table_name"))) == {(1, 0, 1, 0)}
 
-    Warehouse(spark, str(tmp_path)).publish("dashboards/target_leads", spark.range(3).toDF("customer_id"))
-    assert ("dashboards/target_leads", 3, 1, 2, 1) in rows_of(opt_out_purge(spark, inputs, str(tmp_path)))
+
+def test_purge_also_clears_derived_tables_exported_leads_and_live_tables(spark, tmp_path):
+    fees = [bought(customer, 9, 1, "UNIVERSITY_FEES") for customer in (1, 2)]
+    customers = [{}, {"city": ' "Old", Town\nEast '}]
+    inputs = write_inputs(tmp_path / "in", customers=customers, transactions=fees, opt_out_requests=[{}])
+    warehouse = Warehouse(spark, str(tmp_path))
+    target_leads(spark, inputs, warehouse.folder)
+    alerts = Live("unused", CleanedFeeds(spark, inputs), warehouse, buckets=2).customer_table("life_event_alerts")
+    both = spark.range(1, 3).toDF("customer_id")
+    alerts.replace(alerts.affected_by(both), both)
+
+    assert rows_of(opt_out_purge(spark, inputs, warehouse.folder), "table_name") == sorted(zip(PERSONAL_TABLES))
+    report = json.loads((tmp_path / "reports/opt_out_purge.json").read_text())
+    for name in ("target_leads", "live/life_event_alerts", f"leads/{AS_OF}"):
+        assert report[name] == {"rows_before": 2, "rows_deleted": 1, "rows_after": 1, "customers_deleted": 1}
+    exported = spark.read.options(**READ_OPTIONS).csv(warehouse.path(f"leads/{AS_OF}"))
+    assert rows_of(exported, "customer_id", "city", "lead_rank") == [("2", customers[1]["city"], "2")]
+
+    alerts.replace(alerts.affected_by(both), both)
+    assert rows_of(alerts.table.read(), "customer_id") == [(2,)]

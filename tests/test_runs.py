@@ -5,8 +5,8 @@ import json
 import pytest
 
 from cardpulse import cli
-from cardpulse.catalog import batch_jobs, streaming_jobs
-from cardpulse.jobs import nightly
+from cardpulse.catalog import batch_jobs, streaming_jobs, warehouse_jobs
+from cardpulse.jobs import engines, nightly
 from cardpulse.jobs.reruns import score_history_backfill
 from cardpulse.jobs.scoring import customer_priority
 from cardpulse.rules import DEFAULT_RULES, Rules
@@ -14,17 +14,19 @@ from cardpulse.sources.csv_files import write_csv
 from cardpulse.sources.feeds import dataset_name, read_feed
 from cardpulse.sources.schemas import INPUTS
 from cardpulse.sql_definitions import sql_for
-from tests.builders import bought, days_ago, write_inputs
+from tests.builders import AS_OF, bought, days_ago, write_inputs
 from tests.support import assert_matches_sql, data_files, rows_of, stop
 
+ON_THE_DATE = ["--as-of", str(AS_OF)]
+
 
 def test_a_failed_nightly_run_reports_its_stage_and_can_resume(spark, small_data, tmp_path, monkeypatch):
     exports, output = str(tmp_path / "in"), str(tmp_path / "out")
     for feed in INPUTS:
         write_csv(read_feed(spark, small_data, feed), f"{exports}/{dataset_name(feed)}.csv")
     with monkeypatch.context() as patch:
-        patch.setattr(nightly, "store_velocity", stop)
-        assert cli.main(["run", "nightly_scoring_run", "--input", exports, "--output", output]) == 1
+        patch.setattr(engines, "store_velocity", stop)
+        assert cli.main(["run", "nightly_scoring_run", "--input", exports, "--output", output, *ON_THE_DATE]) == 1
 
     stages = json.loads((tmp_path / "out/reports/nightly/2026-06-05.json").read_text())["stages"]
     assert [stage["status"] for stage in stages.values()] == [*["succeeded"] * 5, "failed", "not run", "not run"]
@@ -52,6 +54,13 @@ def test_backfill_keeps_finished_dates_and_hides_the_future(spark, tmp_path):
     assert [row for row in history if row[1] == earlier] == rows_of(customer_priority(spark, back_then, as_of=earlier))
 
 
+def test_backfill_scores_finished_dates_again_under_new_rules(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, 9, 3, "UNIVERSITY_FEES")])
+    without_fees = DEFAULT_RULES.with_weights({"higher_education": [0, 100, 0]})
+    for rules, event in [(DEFAULT_RULES, "higher_education"), (without_fees, None)]:
+        assert rows_of(score_history_backfill(spark, inputs, str(tmp_path), [AS_OF], rules), "top_event") == [(event,)]
+
+
 def test_command_line_passes_date_rules_and_parameters(spark, tmp_path):
     transactions = [bought(customer, 9, 200, "TEST_PREP") for customer in (1, 2)]
     inputs = write_inputs(tmp_path / "in", customers=[{}, {}], transactions=transactions)
@@ -63,20 +72,30 @@ def test_command_line_passes_date_rules_and_parameters(spark, tmp_path):
 
 def test_command_line_builds_structured_parameters(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", transactions=[bought(1, 100, days) for days in (1, 200)])
-    folders = ["--input", inputs, "--output", str(tmp_path)]
+    folders = ["--input", inputs, "--output", str(tmp_path), *ON_THE_DATE]
     assert cli.main(["run", "customer_lifetime_value", *folders, "--set", 'economics={"margin": 0}']) == 0
     row = spark.read.parquet(str(tmp_path / "customer_lifetime_value")).first()
     assert row.expected_spend > row.lifetime_value == 0
 
 
-@pytest.mark.parametrize("arguments", [["customer_rfm"], ["rfm_raw", "--set", "colour=red"], ["no_such_job"]])
-def test_command_line_refuses_bad_usage(arguments):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["customer_rfm", *ON_THE_DATE], "needs --output"),
+        (["rfm_raw", "--set", "colour=red", *ON_THE_DATE], "does not take colour"),
+        (["no_such_job"], "invalid choice"),
+        (["rfm_raw"], "needs --as-of"),
+        (["score_history_backfill", "--output", "anywhere"], "needs --set dates="),
+    ],
+)
+def test_command_line_refuses_bad_usage(capsys, arguments, complaint):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", *arguments, "--input", "anywhere"])
+    assert complaint in capsys.readouterr().err
 
 
 def test_command_line_lists_jobs_and_rules(capsys):
     cli.main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(batch_jobs()) + len(streaming_jobs())
+    assert len(capsys.readouterr().out.splitlines()) == len(batch_jobs() | warehouse_jobs()) + len(streaming_jobs())
     cli.main(["rules"])
     assert Rules.from_json(capsys.readouterr().out) == DEFAULT_RULES

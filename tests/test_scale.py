@@ -6,12 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.catalog import batch_jobs
+from cardpulse.jobs.loading import warehouse_load
+from cardpulse.operators.constraints import enforce
 from cardpulse.operators.dedup import first_per_key
-from cardpulse.operators.skew import Split, broadcast_if_small, find_heavy_keys, lookup, skewed_lookup
-from cardpulse.plans.inputs import CleanedFeeds
+from cardpulse.operators.ledger import unapplied
+from cardpulse.operators.skew import (
+    Split,
+    broadcast_if_small,
+    find_heavy_keys,
+    find_heavy_keys_of_each,
+    lookup,
+    salted_lookup,
+    skewed_lookup,
+)
+from cardpulse.plans import inputs
+from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.plans.scoring import Part, customer_summary
 from cardpulse.rules import DEFAULT_RULES
-from tests.builders import AS_OF
+from cardpulse.sources.warehouse import Warehouse
+from tests.builders import AS_OF, bought, write_inputs
+from tests.support import rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -20,6 +34,11 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def without_engagement_fold(plan: str) -> str:
+    """An exact fold in event order needs lists. Its two, a day's seconds and a customer's days, fit the calendar."""
+    return re.sub(r".*collect_list\((struct\(time,|if \(isnotnull\(category_code).*\n", "", plan)
+
+
 @pytest.fixture
 def skewed(spark):
     """300,000 rows, a third of them under key 0."""
@@ -76,14 +95,64 @@ def test_copies_are_reduced_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_min_by", plan_of(first_per_key(skewed, ["key"])))
 
 
-def test_all_engines_and_dates_share_one_pruned_scan_of_the_transactions(spark, small_data, settings):
+@pytest.mark.parametrize(("tables", "n_scans"), [("small_data", 1), ("large_data", 2)])
+def test_all_engines_and_dates_share_one_pruned_scan_and_heavy_accounts_another(
+    request, spark, settings, tables, n_scans
+):
+    settings({**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"})
+    feeds, dates = CleanedFeeds(spark, request.getfixturevalue(tables)), [AS_OF.replace(month=n) for n in (4, 5, 6)]
+    plan = plan_of(customer_summary(feeds, dates, Part.ALL, DEFAULT_RULES))
+    scans = [line for line in plan.splitlines() if "transactions_raw" in line]
+    assert len(scans) == n_scans
+    assert all("IsNotNull(customer_id)" in scan and "txn_id" not in scan and "created_at" not in scan for scan in scans)
+    assert not re.findall("SortAggregate|ObjectHashAggregate", without_engagement_fold(plan))
+    assert re.findall(r"(\w+Join) \[[^]]*merchant_id", plan) == ["BroadcastHashJoin"] * n_scans
+
+
+def test_too_many_merchants_to_broadcast_meet_only_each_customers_latest_purchases(
+    spark, large_data, settings, monkeypatch
+):
+    settings(NO_BROADCAST)
+    by_broadcast = customer_summary(CleanedFeeds(spark, large_data), [AS_OF], Part.EVENTS, DEFAULT_RULES)
+    monkeypatch.setattr(inputs, "BROADCAST_MERCHANTS", 0)
+    by_shuffle = customer_summary(CleanedFeeds(spark, large_data), [AS_OF], Part.EVENTS, DEFAULT_RULES)
+    _, below_the_join = re.split(r"Join \[[^]]*merchant_id", plan_of(by_shuffle))
+    assert re.search(r"merchant_id#\d+L\], functions=\[max\(txn_date", below_the_join.split("FileScan")[0])
+    assert rows_of(by_shuffle, *by_broadcast.columns) == rows_of(by_broadcast)
+
+
+def test_a_salted_lookup_reads_once_and_spreads_a_heavy_key(spark, skewed, settings):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    is_heavy, no_heavy_position = find_heavy_keys_of_each(skewed, [["key"], ["seq_no"]], share=0.01)
+    joined = salted_lookup(skewed, spark.range(5000).selectExpr("id AS key", "id AS detail"), "key", is_heavy, "seq_no")
+    per_task = [count for _, count in joined.where("key <=> detail").groupBy(F.spark_partition_id()).count().collect()]
+    assert no_heavy_position is None and plan_of(joined).count("Range (0, 300000") == 1
+    assert sum(per_task) == 300_000 and max(per_task) < 300_000 / 6
+
+
+def test_a_load_keeps_the_first_row_of_a_heavy_transaction_id(spark, tmp_path):
+    transactions = [bought(1, number, txn_id=0 if number % 2 else number) for number in range(1, 9_001)]
+    feeds = CleanedFeeds(spark, write_inputs(tmp_path, transactions=transactions))
+    offered_rows, accepted, rejected = enforce("transactions", feeds, parents=feeds)
+    assert rows_of(accepted.where("txn_id = 0"), "seq_no") == [(1,)]
+    assert (offered_rows, accepted.count()) == (9_000, 4_501)
+    assert rows_of(rejected.groupBy("reason").count()) == [("unique.txn_id", 4_499)]
+
+
+def test_a_reader_of_some_days_opens_only_their_months(spark, tmp_path, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    dates = [AS_OF.replace(month=month) for month in (4, 5, 6)]
-    plan = plan_of(customer_summary(CleanedFeeds(spark, small_data), dates, Part.ALL, DEFAULT_RULES))
-    (scan,) = [line for line in plan.splitlines() if "transactions_raw" in line]
-    assert "IsNotNull(customer_id)" in scan
-    assert "txn_id" not in scan and "created_at" not in scan
-    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    warehouse_load(spark, write_inputs(tmp_path / "in", transactions=[bought(1, 5)]), str(tmp_path))
+    loaded = LoadedTables(Warehouse(spark, str(tmp_path)))
+    plan = plan_of(customer_summary(loaded, [AS_OF], Part.VELOCITY, DEFAULT_RULES))
+    assert re.search(r"PartitionFilters: .*txn_month#\d+ >= 2025-11-01.*txn_month#\d+ <= 2026-06-05", plan)
+
+
+def test_a_small_batch_of_changes_cuts_the_ledger_down_before_any_shuffle(spark, settings):
+    settings(NO_BROADCAST)
+    columns = ["id AS txn_id", "id AS line_id", "id AS txn_month"]
+    ledger, changes = (spark.range(size).selectExpr(*columns) for size in (999, 3))
+    above_the_ledger = plan_of(unapplied(changes, ledger)).split("Range (0, 999")[0]
+    assert "LeftSemi" in above_the_ledger.rpartition("Exchange hashpartitioning")[2]
 
 
 @pytest.mark.parametrize(
@@ -103,5 +172,5 @@ def test_all_engines_and_dates_share_one_pruned_scan_of_the_transactions(spark,
 )
 def test_row_level_results_need_no_python_no_pairs_and_no_single_task(spark, small_data, settings, name):
     settings(NO_BROADCAST)
-    plan = plan_of(batch_jobs()[name](spark, small_data))
+    plan = without_engagement_fold(plan_of(batch_jobs()[name](spark, small_data)))
     assert not re.findall(r"Python|Pandas|Cartesian|NestedLoop|SinglePartition|collect_list|collect_set", plan)

@@ -13,8 +13,9 @@ from cardpulse.sources.feeds import dataset_name
 from cardpulse.sources.warehouse import Warehouse
 from cardpulse.sql_definitions import complete
 from cardpulse.streaming import engagement, transactions
+from cardpulse.streaming.incremental import JOURNAL_SLOTS
 from cardpulse.streaming.runtime import Live
-from tests.builders import arrow_table, bought, write_inputs
+from tests.builders import AS_OF, arrow_table, bought, write_inputs
 from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, stop
 
 JOBS = [
@@ -102,12 +103,30 @@ def test_a_batch_rewrites_only_its_customers_buckets_and_settings_stay_fixed(spa
         transactions.spend_velocity(replace(live, buckets=5))
 
 
+def test_a_journal_stays_compact_and_a_customer_needs_only_their_bucket(spark, tmp_path):
+    live = Live(str(tmp_path / "inbox"), CleanedFeeds(spark, "unused"), Warehouse(spark, str(tmp_path)), buckets=3)
+    journal = live.customer_journal("events")
+    for batch_id in [*range(20), 19]:
+        journal.add(spark.range(12).selectExpr("id AS customer_id", f"{batch_id} AS event"), batch_id)
+    assert len(data_files(tmp_path / "live/events")) == 3 * JOURNAL_SLOTS
+
+    rows = journal.rows_for(spark.range(7, 8).toDF("customer_id"))
+    assert rows_of(rows) == [(7, event) for event in range(20)]
+    # The files of the other buckets are deliberately corrupted, so opening one would fail the read.
+    (own_slot,) = journal.table.read().where("customer_id = 7").select("slot").first()
+    for path in data_files(tmp_path / "live/events"):
+        if int(path.parent.name.removeprefix("slot=")) // JOURNAL_SLOTS != own_slot // JOURNAL_SLOTS:
+            path.write_bytes(b"not Parquet")
+    assert len(rows_of(journal.rows_for(spark.range(7, 8).toDF("customer_id")))) == 20
+
+
 def test_command_line_follows_csv_files_and_quarantines_invalid_rows(spark, tmp_path):
     (tmp_path / "inbox/transactions_raw").mkdir(parents=True)
     rows = arrow_table("transactions", [bought(1, 5), bought(1, -5), bought(1, 5, txn_date="soon")])
     rows.to_pandas().to_csv(tmp_path / "inbox/transactions_raw/0.csv", index=False)
     folders = ["--inbox", str(tmp_path / "inbox"), "--input", write_inputs(tmp_path / "in"), "--output", str(tmp_path)]
-    assert cli.main(["follow", "clean_transactions", "--format", "csv", "--buckets", "2", *folders]) == 0
+    options = ["--format", "csv", "--buckets", "2", "--as-of", str(AS_OF)]
+    assert cli.main(["follow", "clean_transactions", *options, *folders]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "live/transactions")), "seq_no") == [(1,)]
     quarantine = spark.read.parquet(str(tmp_path / "live/quarantine/transactions"))
     assert rows_of(quarantine, "seq_no", "reason") == [(2, "negative_amount"), (3, "unparseable_date")]
