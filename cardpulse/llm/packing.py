@@ -95,6 +95,28 @@ def plan_batches(
     return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True).withColumnRenamed("key", key)
 
 
+def padded_batches(
+    plan: DataFrame, docs: DataFrame, pad_id: int, key: str = "doc_id", token_ids: str = "token_ids"
+) -> DataFrame:
+    """Fill a :func:`plan_batches` with ids: ``batch_id``, ``input_ids`` (a padded row per slot) and ``lengths``.
+
+    A document's ids are joined to all its sequences at once and cut there, so each token is moved only twice.
+    Here a key must stand for one text, and rows without a key are left out.
+    """
+    places = F.collect_list(F.struct("token_start", "n_tokens", "padded_length", "batch_id", "slot")).alias("places")
+    planned = plan.where("n_tokens > 0").groupBy(F.col(key).alias("key")).agg(places)
+    ids = docs.select(F.col(key).alias("key"), F.col(token_ids).alias("ids")).dropDuplicates(["key"])
+    start, length, padded_length = (F.col(name).cast("int") for name in ("token_start", "n_tokens", "padded_length"))
+    row = F.concat(F.slice("ids", start + 1, length), F.array_repeat(F.lit(pad_id), padded_length - length))
+    return (
+        ids.join(planned, "key")
+        .select("ids", F.inline("places"))
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "n_tokens", row.alias("ids")))).alias("rows"))
+        .select("batch_id", F.col("rows.ids").alias("input_ids"), F.col("rows.n_tokens").alias("lengths"))
+    )
+
+
 def _numbered(sequences: DataFrame) -> DataFrame:
     """Add ``position``, from 0 in each bucket. The broadcast has at most ``MAX_BUCKETS * SHARDS`` rows."""
     draw = F.xxhash64("key", "token_start")

@@ -17,7 +17,8 @@ from cardpulse.llm.transducers import END, MergeTransducer, Utf8Stream
 from cardpulse.sources.scratch import small_table
 from tests.llm.texts import ODD_TEXTS, column, documents, prose
 
-TRICKY = st.lists(st.sampled_from([*"'''stremvld  \n\t1٣½.!é漢😀\u00a0\u2003\x85\x1c", "re", "ll"]), max_size=25).map("".join)
+FRAGMENTS = st.sampled_from([*"'''stremvld  \n\t1٣½.!é漢😀\u00a0\u2003\x85\x1c", "re", "ll"])
+TRICKY = st.lists(FRAGMENTS, max_size=25).map("".join)
 
 
 def library_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:

@@ -15,7 +15,7 @@ JUNK = [(key, text, "xx") for key, text in enumerate([*ODD_TEXTS, "spam " * 100]
 
 
 def corpus(spark, folder, docs, labels) -> str:
-    clashing = {name: F.lit("mine") for name in ("keep", "kept", "toxic", "key", "id", "class_id", "n_tokens", "fields")}
+    clashing = dict.fromkeys(["keep", "kept", "toxic", "key", "id", "class_id", "n_tokens", "fields"], F.lit("mine"))
     small_table(spark, docs, COLUMNS).withColumns(clashing).write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -1,5 +1,6 @@
 import random
 import re
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ def words_of(text: str | None) -> list[str]:
 
 def places_by_hand(text: str | None) -> list[tuple[int, str]]:
     words, phrases = words_of(text), [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
 
 
 @pytest.mark.parametrize("containment", [0.5, 0.7, 1.0])
@@ -31,7 +34,7 @@ def test_the_filters_lose_no_match(spark, containment):
         for key, text in enumerate(texts)
         for start in range(0, len(text.split()), 10)
         for number, (label, template) in enumerate(templates)
-        if (share := len({*text.split()[start : start + 20]} & {*template.split()}) / len(template.split())) >= containment
+        if (share := fmean(word in text.split()[start : start + 20] for word in template.split())) >= containment
     ]
     assert len(expected) > 50
     assert_same_rows(license_scan.template_matches(documents(spark, texts), templates, containment), expected)
@@ -53,14 +56,16 @@ def test_notices_are_told_apart_also_when_wrapped_or_reworded(spark):
 
 
 def test_odd_and_long_texts(spark):
-    texts = [*ODD_TEXTS, "cc cc by CC-BY cc", "écc by; cc byé; General Public", f"{prose(1, 100_000)} all rights reserved"]
+    texts = [*ODD_TEXTS, "cc cc by CC-BY cc", "écc by; cc byé; General Public"]
+    texts.append(f"{prose(1, 100_000)} all rights reserved")
     rows = license_scan.scan(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(row.n_words, row.phrase_places) for row in rows] == [(len(words_of(t)), places_by_hand(t)) for t in texts]
 
 
 def test_repeated_and_missing_keys_with_clashing_columns(spark):
     mit = "under the MIT license"
-    docs = small_table(spark, [(1, mit), (1, mit), (1, "nothing"), (None, mit), (None, None)], "doc_id long, text string")
+    rows = [(1, mit), (1, mit), (1, "nothing"), (None, mit), (None, None)]
+    docs = small_table(spark, rows, "doc_id long, text string")
     found = license_scan.scan(docs.withColumns({name: F.lit(0) for name in ("key", "words", "labels", "score")}))
     assert rows_of(found, "doc_id", "labels") == [(None, []), (None, ["mit"]), (1, []), (1, ["mit"]), (1, ["mit"])]
 

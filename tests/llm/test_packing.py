@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardpulse.llm import bpe, jobs
-from cardpulse.llm.packing import optimal_boundaries, plan_batches
+from cardpulse.llm.packing import optimal_boundaries, padded_batches, plan_batches
 from cardpulse.sources.scratch import small_table
 from tests.support import rows_of
 
@@ -71,6 +71,14 @@ def test_odd_lengths_repeats_and_clashing_columns(spark):
     assert rows_of(plan.dropna(subset="slot"), "batch_id", "slot") == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
 
 
+def test_padded_batches_hold_the_ids_in_their_slots(spark):
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [6, 7, 8]), (3, [9]), (3, [9]), (4, []), (5, None)]
+    docs = small_table(spark, rows, "doc_id long, token_ids array<int>").withColumn("n_tokens", F.size("token_ids"))
+    plan = plan_batches(docs, max_length=4, n_buckets=2, token_budget=8)
+    filled = [(batch, sorted(zip(ids, sizes))) for batch, ids, sizes in rows_of(padded_batches(plan, docs, pad_id=0))]
+    assert filled == [(0, [([5], 1), ([9], 1), ([9], 1)]), (1, [([1, 2, 3, 4], 4), ([6, 7, 8, 0], 3)])]
+
+
 def test_empty_table_and_impossible_budget(spark):
     assert plan_batches(lengths(spark, [])).collect() == []
     with pytest.raises(ValueError, match="token_budget"):

@@ -33,6 +33,7 @@ def counted_by_hand(text: str) -> dict[str, int]:
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
+    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -42,11 +43,11 @@ def counted_by_hand(text: str) -> dict[str, int]:
         "n_lines": len(lines),
         "n_doubled_words": sum(one == other for one, other in zip(words, words[1:])),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}),
+        "n_repeat_words": len(covered),
     }
 
 
-FRAGMENTS = st.sampled_from(["a ", "a a a a ", "B ", "é漢\u00a0", "averylongwordindeed ", "#", "7", "\n", "\r", "\t", "\0"])
+FRAGMENTS = st.sampled_from(["a ", "a a a a ", "B ", "é漢\u00a0", "averylongwordindeed ", *"#7\n\r\t\0"])
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -27,7 +27,8 @@ def table(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = table(spark, [*graded(range(400)), *graded(range(5)), (900, None, 0), (901, "no label", None), (None, "x", 5)])
+    odd = [*graded(range(5)), (900, None, 0), (901, "no label", None), (None, "x", 5)]
+    rows = table(spark, graded(range(400)) + odd)
     return toxicity.fit(rows, rows)
 
 
@@ -66,7 +67,8 @@ def test_nothing_to_learn_flags_nothing(spark, labelled):
 
 def test_labels_without_telling_words_flag_nothing(spark):
     rows = table(spark, [(1, None, 1), (2, "", 0), (3, None, 1)])
-    assert column(toxicity.with_severity(documents(spark, ["any", None]), toxicity.fit(rows, rows)), "toxic") == [False] * 2
+    judged = toxicity.with_severity(documents(spark, ["any", None]), toxicity.fit(rows, rows))
+    assert column(judged, "toxic") == [False, False]
 
 
 def test_held_out_accuracy_on_the_corpus(spark, large_data):
@@ -74,10 +76,12 @@ def test_held_out_accuracy_on_the_corpus(spark, large_data):
     held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
     model = toxicity.fit(docs, labels.where(~held_out))
     truth = docs.join(labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth")), "doc_id")
-    counts = {row[:2]: row[2] for row in toxicity.with_severity(truth, model).groupBy("truth", "toxic").count().collect()}
+    confusion = toxicity.with_severity(truth, model).groupBy("truth", "toxic").count()
+    counts = {row[:2]: row[2] for row in confusion.collect()}
     assert counts[True, True] >= 0.9 * (counts[True, True] + counts.get((True, False), 0))
     assert counts.get((False, True), 0) <= 0.01 * counts[False, False]
 
 
 def test_job_grades_every_document(spark, small_data):
-    assert jobs.toxicity_grades(spark, small_data).dropna().count() == jobs.read_table(spark, small_data, "documents").count()
+    n_documents = jobs.read_table(spark, small_data, "documents").count()
+    assert jobs.toxicity_grades(spark, small_data).dropna().count() == n_documents
