@@ -88,7 +88,8 @@ def test_stored_offers_get_their_outcomes_without_being_assigned_again(spark, tm
         return rows_of(Warehouse(spark, str(tmp_path)).read("offer_conversions"), "conversion_id", *columns)
 
     def update(as_of: date) -> list[tuple]:
-        return rows_of(update_outcomes(spark, str(tmp_path), as_of), "customer_id", "conversion_window_days", "is_final")
+        updated = update_outcomes(spark, str(tmp_path), as_of)
+        return rows_of(updated, "customer_id", "conversion_window_days", "is_final")
 
     fixed = ("customer_id", "score_date", "top_event", "recommended_product", "offer_sent_at", "group_type")
     as_sent = offers(*fixed)
@@ -128,7 +129,8 @@ def test_corrections_reach_the_scores_in_any_order_and_leave_other_months_alone(
 
 def test_reports_read_only_stored_results_and_show_changes_to_them(spark, tmp_path):
     folder = str(tmp_path / "out")
-    nightly_scoring_run(spark, write_inputs(tmp_path / "in", customers=[{}, {}], transactions=[fees(1), fees(2)]), folder)
+    inputs = write_inputs(tmp_path / "in", customers=[{}, {}], transactions=[fees(1), fees(2)])
+    nightly_scoring_run(spark, inputs, folder)
     for name in REPORTS:
         read = " ".join(stored_report(spark, folder, name, AS_OF).inputFiles())
         assert not any(f"/{table}" in read for table in ("in/", "transactions", "email_opens", "campaign_clicks"))

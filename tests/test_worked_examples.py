@@ -52,7 +52,10 @@ SCORED = {
         {"offer_category": "education", "customer_id": customer, "was_clicked": clicked}
         for customer, clicked in ((1, "TRUE"), (1, "0"), (2, "junk"), (None, "0"))
     ],
-    "reward_redemptions": [{}, {"points_redeemed": None, "dollar_value": "2.50"}, {"customer_id": 6}, {"customer_id": 8}],
+    "reward_redemptions": [
+        *[{"customer_id": customer} for customer in (1, 6, 8)],
+        {"points_redeemed": None, "dollar_value": "2.50"},
+    ],
 }
 
 CAMPAIGNS = {
