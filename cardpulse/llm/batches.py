@@ -89,9 +89,9 @@ def with_computed(
         typed = [result.cast(field.type) for result, field in zip(results, fields, strict=True)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
-    def computed(values: pa.Array) -> pa.Array:
-        parts = [structs(values[piece]) for piece in pieces(values, piece_bytes)]
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from (structs(values[piece]) for piece in pieces(values, piece_bytes))
 
     return with_fields(rows, F.arrow_udf(computed, schema).asNondeterministic()(source))
 

@@ -55,6 +55,14 @@ class Tokenizer:
             yield stream.feed(data.tobytes())
         yield stream.finish()
 
+    def decode_batch(self, sequences: Iterable[np.ndarray]) -> pa.Array:
+        """The text of each sequence of ids, streamed in chunks of bounded size."""
+
+        def chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
+            return (ids[at : at + _IDS_DECODED_AT_ONCE] for at in range(0, len(ids), _IDS_DECODED_AT_ONCE))
+
+        return pa.array(["".join(self.decode_stream(chunks(ids))) for ids in sequences], pa.string())
+
     @cached_property
     def _transducer(self) -> MergeTransducer:
         return MergeTransducer(self.ranks)
@@ -110,11 +118,23 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids")
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
     packed = rows.select(token_ids).schema[0].dataType == BinaryType()
 
-    def text_of(value: pa.Scalar) -> str:
+    def ids_of(value: pa.Scalar) -> np.ndarray:
         if not value.is_valid:
-            return ""
-        ids = np.frombuffer(value.as_buffer(), "<u4") if packed else value.values.fill_null(-1).to_numpy()
-        chunks = (ids[at : at + _IDS_DECODED_AT_ONCE] for at in range(0, len(ids), _IDS_DECODED_AT_ONCE))
-        return "".join(shared.value.decode_stream(chunks))
+            return np.empty(0, int)
+        return np.frombuffer(value.as_buffer(), "<u4") if packed else value.values.fill_null(-1).to_numpy()
+
+    def compute(values: pa.Array) -> list[pa.Array]:
+        return [shared.value.decode_batch(map(ids_of, values))]
+
+    return with_computed(rows, token_ids, compute, "decoded string")
+
+
+def encode_and_decode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """:func:`encode` to packed ids and :func:`decode` them again, in one Python worker per task instead of two."""
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = shared.value.encode_batch(texts)
+        return [ragged.binaries(ids, offsets), shared.value.decode_batch(np.split(ids, offsets[1:-1]))]
 
-    return with_computed(rows, token_ids, lambda values: [pa.array(map(text_of, values))], "decoded string")
+    return with_computed(rows, valid_text(text), compute, "token_ids binary, decoded string", _PIECE_BYTES)

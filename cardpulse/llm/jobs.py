@@ -64,9 +64,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which a token store can be audited."""
-    tokenizer = bpe.Tokenizer.read(ranks_path)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), bpe.Tokenizer.read(ranks_path)).select(
         "doc_id",
         (F.length("token_ids") / bpe.ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
