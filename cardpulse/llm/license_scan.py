@@ -20,8 +20,8 @@ from cardpulse.llm.expressions import ascii_lower, constant, let, or_empty
 from cardpulse.llm.license_texts import PHRASES, TEMPLATES
 from cardpulse.sources.scratch import materialize
 
-#: A word, once A to Z are in lower case: ASCII letters and digits, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word consists of ASCII letters and digits and of any characters beyond ASCII.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 #: Bounds the template index, which is broadcast.
 MAX_TEMPLATE_WORDS = 100_000
@@ -76,7 +76,7 @@ def scan(
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, re.sub("[A-Z]+", lambda letters: letters[0].lower(), text))
+    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())
 
 
 def _reduced(
