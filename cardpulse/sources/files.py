@@ -58,6 +58,17 @@ def unique_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path for the block to write to, which is removed when the application ends."""
+    folder = unique_path(parent, "rows")
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.deleteOnExit(location)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder that is removed when the block succeeds, and kept for recovery when it fails."""

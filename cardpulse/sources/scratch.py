@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
 from functools import wraps
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardpulse.sources.files import staging_folder, unique_path
+from cardpulse.sources.files import session_folder, staging_folder, unique_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -66,20 +66,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     and gives the optimizer the true size to choose a join by.
     """
     spark = spark or rows.sparkSession
-    path = unique_path(_scope.get() or shared_folder(spark), "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
+    with _scratch_path(spark) as path:
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the frame that ``compute`` returns like :func:`materialize`, and discard what it stored on the way."""
-    path = unique_path(_scope.get() or shared_folder(spark), "rows")
-    with scratch_scope(spark):
+    with _scratch_path(spark) as path, scratch_scope(spark):
         rows = compute()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _scratch_path(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new path that lasts as long as the current scope or, outside any, as long as the application."""
+    if scope := _scope.get():
+        return nullcontext(unique_path(scope, "rows"))
+    return session_folder(spark, shared_folder(spark))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A frame of a few computed rows, such as counts or model parameters, with the DDL ``columns``."""
     schema = StructType.fromDDL(columns)
