@@ -79,7 +79,7 @@ def update_outcomes(
     due = _open_campaigns(warehouse, as_of, rules) if score_dates is None else list(score_dates)
     if due:
         offers = table.read().where(F.col("score_date").isin(due))
-        table.upsert(_outcomes(offers, LoadedTables(warehouse), due, as_of, rules), ["conversion_id"], partitions=due)
+        table.upsert(_outcomes(offers, LoadedTables(warehouse), as_of, rules), ["conversion_id"], partitions=due)
     for score_date in due:
         _report_campaign(warehouse, score_date, as_of, rules)
     return campaigns.with_finality(table.read().where(F.col("score_date").isin(due)), as_of, rules)
@@ -121,16 +121,17 @@ def store_campaign(
     (last_id,) = table.read().where(F.col("score_date") != score_date).agg(F.max("conversion_id")).first()
     numbered = with_position(offers, ["score_date"], ["customer_id"])
     numbered = numbered.withColumn("conversion_id", F.col("position") + (last_id or 0))
-    table.replace_partitions(_outcomes(numbered, inputs, [score_date], as_of, rules), [score_date])
+    table.replace_partitions(_outcomes(numbered, inputs, as_of, rules), [score_date])
     _report_campaign(warehouse, score_date, as_of, rules)
     return table.read_partition(score_date)
 
 
-def _outcomes(offers: DataFrame, inputs: Inputs, dates: Sequence[date], as_of: date, rules: Rules) -> DataFrame:
-    """The offers of some campaign ``dates`` with what the purchases up to ``as_of`` show."""
-    first_day, last_day = min(dates) + timedelta(1), min(as_of, max(dates) + timedelta(rules.campaign.window_days))
-    if last_day < first_day:
+def _outcomes(offers: DataFrame, inputs: Inputs, as_of: date, rules: Rules) -> DataFrame:
+    """Stored offers with what the purchases up to ``as_of`` show. Only the months of their windows are read."""
+    first_sent, last_sent = offers.selectExpr(f"min({campaigns.OFFER_DAY})", f"max({campaigns.OFFER_DAY})").first()
+    if first_sent is None or first_sent >= as_of:
         return campaigns.as_conversions(campaigns.without_purchases(offers))
+    first_day, last_day = first_sent + timedelta(1), min(as_of, last_sent + timedelta(rules.campaign.window_days))
     purchases = inputs.between(first_day, last_day).categorised_purchases().union()
     in_windows = purchases.where(F.col("txn_date").between(first_day, last_day))
     spend = campaigns.daily_event_spend(in_windows, inputs.categories)

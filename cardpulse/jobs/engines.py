@@ -38,15 +38,15 @@ _FUSED_COLUMNS = {
 
 
 class Engines:
-    """The five engines for one date. Each writes only its own table, and they share one pass over the purchases.
+    """The five engines for one date, which share one pass over the purchases.
 
-    With ``replace``, a date's stored rows that are no longer produced are deleted. Without it the RFM, velocity
-    and priority engines upsert, as they do on raw feeds.
+    A whole run deletes the date's stored rows that it no longer produces, and keeps the date's spend cohorts for
+    later reports. If ``only`` names an engine, that writes just its own table, in the way it does on raw feeds.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: date, rules: Rules, parts: Part = Part.ALL, replace: bool = True):
-        self._warehouse, self._as_of, self._rules, self._replace = warehouse, as_of, rules, replace
-        self._scoring = Scoring(tables_of(warehouse), [as_of], parts, rules)
+    def __init__(self, warehouse: Warehouse, as_of: date, rules: Rules, only: str | None = None):
+        self._warehouse, self._as_of, self._rules, self._is_whole_run = warehouse, as_of, rules, only is None
+        self._scoring = Scoring(tables_of(warehouse), [as_of], ENGINE_PARTS[only] if only else Part.ALL, rules)
 
     @property
     def stages(self) -> dict[str, Callable[[], DataFrame]]:
@@ -58,18 +58,23 @@ class Engines:
             stage()
 
     def features(self) -> DataFrame:
-        return self._warehouse.publish("customer_features", self._scoring.features)
+        stored = self._warehouse.publish("customer_features", self._scoring.features)
+        if self._is_whole_run:
+            cohorts = stored.selectExpr("customer_id", "feature_date AS score_date", "spend_cohort")
+            self._warehouse.table("spend_cohorts").replace_partitions(cohorts, [self._as_of])
+        return stored
 
     def rfm(self) -> DataFrame:
-        return store_rfm(self._warehouse, self._scoring.rfm, self._as_of, self._replace)
+        return store_rfm(self._warehouse, self._scoring.rfm, self._as_of, self._is_whole_run)
 
     def scores(self) -> DataFrame:
-        """Score the stored features, which must be of this date."""
+        """Score the stored features or, if there are none for this date, the signals in the loaded tables."""
         features = StoredResults(self._warehouse, self._as_of).features
-        return store_scores(self._warehouse, self._scoring.scores_from(features), self._as_of)
+        rows = self._scoring.scores if features is None else self._scoring.scores_from(features)
+        return store_scores(self._warehouse, rows, self._as_of)
 
     def velocity(self) -> DataFrame:
-        return store_velocity(self._warehouse, self._scoring.velocity, self._as_of, self._replace)
+        return store_velocity(self._warehouse, self._scoring.velocity, self._as_of, self._is_whole_run)
 
     def priority(self) -> DataFrame:
         """Fuse what is stored for this date. An engine that has not run for it counts with its defaults."""
@@ -82,7 +87,7 @@ class Engines:
 
         engines = priority.join_engines(stored.customers, [self._as_of], *map(result, _FUSED_COLUMNS))
         fused = priority.customer_priority(engines, self._rules)
-        return store_priority(self._warehouse, fused, self._as_of, self._rules, self._replace)
+        return store_priority(self._warehouse, fused, self._as_of, self._rules, self._is_whole_run)
 
 
 @discards_scratch
@@ -92,7 +97,7 @@ def run_engine(
     """Run one scoring engine alone on the loaded tables. It starts no other and changes only its own table."""
     if engine not in ENGINE_PARTS:
         raise ValueError(f"engine must be one of {list(ENGINE_PARTS)}")
-    engines = Engines(loaded_warehouse(spark, warehouse_dir), as_of, rules, ENGINE_PARTS[engine], replace=False)
+    engines = Engines(loaded_warehouse(spark, warehouse_dir), as_of, rules, only=engine)
     return engines.stages[engine.removeprefix("customer_")]()
 
 

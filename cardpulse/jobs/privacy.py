@@ -29,6 +29,7 @@ PERSONAL_TABLES = (
 
 # Further results per customer, which are purged wherever a job has stored them.
 DERIVED_TABLES = (
+    "spend_cohorts",
     "priority_history",
     "priority_corrections",
     "score_runs",

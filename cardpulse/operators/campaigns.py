@@ -14,6 +14,7 @@ from cardpulse.rules import Rules
 TREATMENT, CONTROL = GROUPS = ("treatment", "control")
 CRITICAL_Z = 1.96
 
+OFFER_DAY = "coalesce(date(offer_sent_at), score_date)"
 OUTCOME_COLUMNS = ("purchased", "first_purchase_date", "days_to_purchase", "window_spend")
 ATTRIBUTION_COLUMNS = ("conversion_id", "customer_id", "top_event", "group_type", *OUTCOME_COLUMNS)
 
@@ -50,7 +51,7 @@ def attribute_purchases(offers: DataFrame, daily_spend: DataFrame, rules: Rules)
     ``offers`` is read several times, so pass a stored frame.
     """
     key = ["customer_id", "top_event", "day"]
-    dated = offers.withColumn("day", F.expr("coalesce(date(offer_sent_at), score_date)"))
+    dated = offers.withColumn("day", F.expr(OFFER_DAY))
     ahead = Window.partitionBy(*key[:2]).orderBy(F.unix_date("day")).rangeBetween(1, rules.campaign.window_days)
     outcomes = (
         dated.select(*key)

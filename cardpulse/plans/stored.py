@@ -48,16 +48,18 @@ class StoredResults:
         return self.of("customer_priority")
 
     @cached_property
-    def features(self) -> DataFrame:
-        """The feature table, which holds only its latest run."""
+    def features(self) -> DataFrame | None:
+        """The feature table, if its latest run, the only one that it holds, was for this date."""
         table = self.warehouse.table("customer_features")
-        if not table.exists() or any(day != self.score_date for (day,) in table.read().select("feature_date").take(1)):
-            raise NotScored(f"the latest run of {table.path} is not that for {self.score_date}")
-        return table.read()
+        if table.exists() and table.read().select("feature_date").take(1) == [(self.score_date,)]:
+            return table.read()
+        return None
 
     @property
     def cohorts(self) -> DataFrame:
-        return self.features.select("customer_id", "spend_cohort")
+        """From the features or, once those are of another date, from the copy that a whole run keeps."""
+        rows = self.of("spend_cohorts") if self.features is None else self.features
+        return rows.select("customer_id", "spend_cohort")
 
     @property
     def customers(self) -> DataFrame:

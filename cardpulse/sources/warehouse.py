@@ -38,6 +38,7 @@ PARTITION_COLUMNS = {
     "customer_scores": "score_date",
     "customer_velocity": "score_date",
     "customer_priority": "score_date",
+    "spend_cohorts": "score_date",
     "offer_conversions": "score_date",
     "priority_history": "score_date",
     "score_runs": "score_date",

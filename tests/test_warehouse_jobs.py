@@ -63,9 +63,9 @@ def test_an_engine_runs_alone_and_writes_only_its_own_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no loaded tables"):
         run_engine(spark, str(folder), "customer_rfm", AS_OF)
     warehouse_load(spark, write_inputs(tmp_path / "in", transactions=[fees(1)]), str(folder))
-    with pytest.raises(NotScored, match="customer_features"):
-        run_engine(spark, str(folder), "customer_scores", AS_OF)
     assert rows_of(run_engine(spark, str(folder), "customer_priority", AS_OF), "priority_index") == [(9,)]
+    assert rows_of(run_engine(spark, str(folder), "customer_scores", AS_OF), "opportunity_score") == [(32.5,)]
+    assert not (folder / "customer_features").exists()
 
     for engine in ENGINE_PARTS:
         before, options = data_files(folder), ["--as-of", str(AS_OF), "--set", f"engine={engine}"]
@@ -143,5 +143,8 @@ def test_reports_read_only_stored_results_and_show_changes_to_them(spark, tmp_pa
     scores.upsert(scores.read().withColumn("score_date", F.lit(days_ago(7))), key)
     scores.upsert(scores.read_partition(AS_OF).where("customer_id = 2").withColumn("opportunity_score", F.lit(99)), key)
     assert leads() == [(1, 2), (2, 1)]
+    run_engine(spark, folder, "customer_features", days_ago(1))
+    evidence = stored_report(spark, folder, "customer_evidence", AS_OF)
+    assert rows_of(evidence, "customer_id", "spend_cohort") == [(1, "LOW"), (2, "MEDIUM")]
     with pytest.raises(NotScored, match="2026-06-04"):
         stored_report(spark, folder, "target_leads", days_ago(1))
