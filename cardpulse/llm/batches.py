@@ -22,9 +22,19 @@ from cardpulse.sources.scratch import new_folder
 #: Text handled at once. The arrays derived from it are some twenty times as large.
 PIECE_BYTES = 1 << 19
 
+#: Spark's own limit on an Arrow batch is 64 MB, of which an executor holds several copies for each core.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _served_applications: set[str] = set()
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready to run this package in its tasks. A batch size that the user has set is left alone."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the application's Python workers, where it need not be installed.
 
@@ -48,6 +58,18 @@ def pieces(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
     return list(ragged.slices(lengths.fill_null(0).to_numpy() + 64, piece_bytes))
 
 
+def gathered[Batch: (pa.Array, pa.RecordBatch)](batches: Iterator[Batch], about_bytes: int) -> Iterator[list[Batch]]:
+    """Consecutive batches in groups of ``about_bytes``, for work that gains from seeing more at once."""
+    group = []
+    for batch in batches:
+        group.append(batch)
+        if sum(member.nbytes for member in group) + batch.nbytes > about_bytes:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
 def valid_text(text: str) -> Column:
     """A text as Arrow's string functions need it: empty for null, and U+FFFD for bytes that are no UTF-8."""
     return F.make_valid_utf8(or_empty(text))
@@ -56,7 +78,7 @@ def valid_text(text: str) -> Column:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
 ) -> DataFrame:
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, columns)
 
 
@@ -64,7 +86,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], columns: str
 ) -> DataFrame:
     """Apply a function to each whole group. The keys must bound a group's size."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), columns)
 
 
@@ -80,7 +102,7 @@ def with_computed(
     Only ``source`` travels to Python. The function is declared nondeterministic so that Spark does not run it a
     second time for a filter on its result.
     """
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -90,7 +112,7 @@ def with_computed(
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in map(pa.concat_arrays, gathered(batches, piece_bytes)):
             yield from (structs(values[piece]) for piece in pieces(values, piece_bytes))
 
     return with_fields(rows, F.arrow_udf(computed, schema).asNondeterministic()(source))

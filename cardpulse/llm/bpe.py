@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns. Neither needs a shuffle."""
 
-import marshal
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ class Tokenizer:
         return cls(read_ranks(path))
 
     def __reduce__(self):
-        return _tokenizer_of_process, (marshal.dumps(self.ranks, 2),)
+        return Tokenizer, (self.ranks,)
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them.
@@ -78,12 +77,6 @@ class Tokenizer:
         return self._tokens.fill_null("\ufffd".encode())
 
 
-@lru_cache(maxsize=1)
-def _tokenizer_of_process(ranks: bytes) -> Tokenizer:
-    """A worker keeps its latest tokenizer, so that the transducer it has built serves later jobs too."""
-    return Tokenizer(marshal.loads(ranks))
-
-
 def encode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", packed: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids that the tiktoken library gives for the whole text without special tokens.
 

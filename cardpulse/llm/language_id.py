@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.llm import ragged
-from cardpulse.llm.batches import map_batches, pieces, valid_text, with_computed
+from cardpulse.llm.batches import gathered, map_batches, pieces, valid_text, with_computed
 from cardpulse.llm.lattice import Lattice, PieceTrie
 from cardpulse.llm.words import LETTERS, Words, folded
 from cardpulse.sources.scratch import materialize, scratch_scope
@@ -26,7 +26,8 @@ UNDETERMINED = "und"
 #: Bounds the model, which is broadcast: a 50k vocabulary takes 0.4 MB per language.
 MAX_LANGUAGES = 500
 
-_SCORING_BYTES = 32 << 20
+#: So much text shares one list of distinct words.
+_SHARED_WORDS_BYTES = 32 << 20
 _LATTICE_BYTES = 1 << 20
 
 
@@ -100,7 +101,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
         best = pa.array(known.languages).take(joint.argmax(axis=1))
         return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
 
-    return with_computed(docs, valid_text(text), compute, "lang_pred string, score double", _SCORING_BYTES)
+    return with_computed(docs, valid_text(text), compute, "lang_pred string, score double", _SHARED_WORDS_BYTES)
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -117,7 +118,7 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(pa.concat_batches, gathered(batches, _SHARED_WORDS_BYTES)):
             for name in batch["language"].unique().to_pylist():
                 words, occurrences, _ = _distinct_words(batch["text"].filter(pc.equal(batch["language"], name)))
                 number = np.full(len(words), languages.index(name))

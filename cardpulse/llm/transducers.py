@@ -1,6 +1,7 @@
 """The two state machines behind byte-level BPE: bytes to token ids, and bytes to text."""
 
 import marshal
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +16,43 @@ END, _SYMBOLS = 256, 257
 
 #: Pieces are read side by side as long as this many are unfinished.
 _FEWEST_IN_STEP = 16
-_SLOT_BITS = 21
+
+
+class _IntegerTable:
+    """A hash table of non-negative integers that is searched for many keys at once, at a third of a dict's size."""
+
+    def __init__(self):
+        self._start_empty(bits=16)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or -1."""
+        return self._entries[self._slots(keys), 1]
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Store distinct keys that are not there yet."""
+        while 2 * (self.size + len(keys)) > len(self._entries):
+            stored = self._entries[self._entries[:, 0] >= 0]
+            self._start_empty(self._bits + 1)
+            self.add(*stored.T)
+        self.size += len(keys)
+        while len(keys):
+            slots = self._slots(keys)
+            self._entries[slots] = np.column_stack([keys, values])
+            displaced = self._entries[slots, 0] != keys
+            keys, values = keys[displaced], values[displaced]
+
+    def _start_empty(self, bits: int) -> None:
+        self.size, self._bits, self._entries = 0, bits, np.full((1 << bits, 2), -1, np.int64)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is or would go, by linear probing."""
+        slots = (keys.astype(np.uint64) * ragged.GOLDEN >> np.uint64(64 - self._bits)).view(np.int64)
+        searching = np.arange(len(keys))
+        while len(searching):
+            found = self._entries[slots[searching], 0]
+            searching = searching[(found != keys[searching]) & (found >= 0)]
+            slots[searching] = (slots[searching] + 1) % len(self._entries)
+        return slots
 
 
 class MergeTransducer:
@@ -41,7 +78,7 @@ class MergeTransducer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces whose bytes lie end to end, and the offsets of the pieces among the ids."""
-        if len(self._transitions) > self._max_transitions:
+        if self._transitions.size > self._max_transitions:
             self._forget()
         symbols = np.insert(data.astype(np.int16), offsets[1:], END)
         offsets = offsets + np.arange(len(offsets))
@@ -63,31 +100,28 @@ class MergeTransducer:
         return _target(taken[0]), self._output(np.array(taken))[0].tolist()
 
     def _walk(self, state: int, symbols: list[int]) -> list[int]:
-        taken = []
+        taken, look_up = [], cache(lambda key: self._look_up(np.array([key])).item())
         for symbol in symbols:
-            taken.append(self._transition(state * _SYMBOLS + symbol))
+            taken.append(look_up(state * _SYMBOLS + symbol))
             state = _target(taken[-1])
         return taken
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Many transitions at once, through a direct-mapped copy of the table."""
-        slots = (keys.view(np.uint64) * ragged.GOLDEN >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-        found_keys, found = self._slots.take(slots, axis=0).T
-        missed = np.flatnonzero(found_keys != keys)
-        new_keys, first, same = np.unique(keys[missed], return_index=True, return_inverse=True)
-        new = np.fromiter(map(self._transition, new_keys.tolist()), np.int64, len(new_keys))
-        self._slots[slots[missed[first]]] = np.column_stack([new_keys, new])
-        found[missed] = new[same]
+        """The transitions for pairs of state and symbol. Those that were never taken are built now."""
+        found = self._transitions.get(keys)
+        if len(missing := np.flatnonzero(found < 0)):
+            new_keys, same = np.unique(keys[missing], return_inverse=True)
+            new = np.fromiter(map(self._build, new_keys.tolist()), np.int64, len(new_keys))
+            self._transitions.add(new_keys, new)
+            found[missing] = new[same]
         return found
 
-    def _transition(self, key: int) -> int:
+    def _build(self, key: int) -> int:
         """A transition packed in one number: its target, and where and how many of ``_emitted`` its ids are."""
-        if (transition := self._transitions.get(key)) is None:
-            target, ids = self._determinise(*divmod(key, _SYMBOLS))
-            transition = target << 38 | len(self._emitted) // ID_BYTES << 10 | len(ids) // ID_BYTES
-            self._transitions[key] = transition
-            self._emitted += ids
-        return transition
+        target, ids = self._determinise(*divmod(key, _SYMBOLS))
+        start = len(self._emitted) // ID_BYTES
+        self._emitted += ids
+        return target << 38 | start << 10 | len(ids) // ID_BYTES
 
     def _output(self, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = transitions & (1 << 10) - 1
@@ -147,10 +181,9 @@ class MergeTransducer:
     def _forget(self) -> None:
         self._states: list[bytes] = []
         self._numbers: dict[bytes, int] = {}
-        self._transitions: dict[int, int] = {}
+        self._transitions = _IntegerTable()
         self._neighbours: dict[bytes, bool] = {}
         self._emitted = bytearray()
-        self._slots = np.full((1 << _SLOT_BITS, 2), -1, np.int64)
         self._number([(b"", b"")])
 
 
