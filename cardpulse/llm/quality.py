@@ -17,30 +17,21 @@ from pyspark.sql import DataFrame
 
 from cardpulse.llm import ragged
 from cardpulse.llm.batches import map_batches, pieces, valid_text, where_computed, with_computed
-from cardpulse.llm.words import LETTERS, NOT_SPACE, Words, all_but, byte_class
+from cardpulse.llm.words import LETTERS, Words, byte_class
 
 REPEAT_WINDOW = 8
 
 _SYMBOLS = byte_class("#*$%&|<>")
-_NOT_LINE_FEED = all_but("\n")
 _BEGINS_WORD_CHARACTER = bytes(chr(byte) not in string.whitespace and byte >> 6 != 0b10 for byte in range(256))
 
 
-def _duplicate_lines(texts: pa.Array, _: Words) -> np.ndarray:
-    lines = Words(texts, _NOT_LINE_FEED)
-    content = lines.strings().dictionary_encode().indices.to_numpy()
-    _, first = np.unique(ragged.owners(lines.offsets) * len(content) + content, return_index=True)
-    repeated = lines.contain(NOT_SPACE)
-    repeated[first] = False
-    return ragged.sums(repeated, lines.offsets)
+def _duplicate_lines(words: Words) -> np.ndarray:
+    lines, offsets = words.lines()
+    distinct = np.unique(ragged.owners(offsets) << 32 | lines.dictionary_encode().indices.to_numpy())
+    return np.diff(offsets) - np.bincount(distinct >> 32, minlength=len(offsets) - 1)
 
 
-def _lines(texts: pa.Array, _: Words) -> np.ndarray:
-    lines = Words(texts, _NOT_LINE_FEED)
-    return ragged.sums(lines.contain(NOT_SPACE), lines.offsets)
-
-
-def _repeated_words(_: pa.Array, words: Words) -> np.ndarray:
+def _repeated_words(words: Words) -> np.ndarray:
     windows, offsets = words.windows(REPEAT_WINDOW)
     keys = windows + ragged.owners(offsets).view(np.uint64)
     ordered = np.sort(keys)
@@ -52,23 +43,23 @@ def _repeated_words(_: pa.Array, words: Words) -> np.ndarray:
     return ragged.sums(newly_covered, np.searchsorted(repeated, offsets))
 
 
-def _doubled_words(_: pa.Array, words: Words) -> np.ndarray:
+def _doubled_words(words: Words) -> np.ndarray:
     keys = words.hashes() + ragged.owners(words.offsets).view(np.uint64)
     return ragged.sums(np.diff(keys, prepend=np.uint64(0)) == 0, words.offsets)
 
 
-def _upper_case_words(_: pa.Array, words: Words) -> np.ndarray:
+def _upper_case_words(words: Words) -> np.ndarray:
     return ragged.sums(pc.utf8_is_upper(words.strings()).to_numpy(zero_copy_only=False), words.offsets)
 
 
 #: What can be counted in a text. Words are separated by ASCII white space, and only lines with a word count.
-MEASURES: dict[str, Callable[[pa.Array, Words], np.ndarray]] = {
-    "n_words": lambda _, words: words.counts,
-    "word_chars": lambda _, words: words.count_bytes(_BEGINS_WORD_CHARACTER),
-    "n_symbols": lambda _, words: words.count_bytes(_SYMBOLS),
-    "n_letter_words": lambda _, words: ragged.sums(words.contain(LETTERS), words.offsets),
+MEASURES: dict[str, Callable[[Words], np.ndarray]] = {
+    "n_words": lambda words: words.counts,
+    "word_chars": lambda words: words.count_bytes(_BEGINS_WORD_CHARACTER),
+    "n_symbols": lambda words: words.count_bytes(_SYMBOLS),
+    "n_letter_words": lambda words: ragged.sums(words.contain(LETTERS), words.offsets),
     "n_upper_words": _upper_case_words,
-    "n_lines": _lines,
+    "n_lines": lambda words: np.diff(words.lines()[1]),
     # Words that equal the word before them.
     "n_doubled_words": _doubled_words,
     # Lines that equal an earlier line.
@@ -123,19 +114,18 @@ class _Batch:
     """Texts whose measures are computed when first asked for, and then remembered."""
 
     def __init__(self, texts: pa.Array):
-        self._texts, self._words, self._known = texts, Words(texts), {}
+        self._words, self._known = Words(texts), {}
 
     def __len__(self) -> int:
-        return len(self._texts)
+        return len(self._words.counts)
 
     def __getitem__(self, measure: str) -> np.ndarray:
         if measure not in self._known:
-            self._known[measure] = MEASURES[measure](self._texts, self._words)
+            self._known[measure] = MEASURES[measure](self._words)
         return self._known[measure]
 
     def keep(self, chosen: np.ndarray) -> None:
-        self._texts = self._texts.filter(chosen)
-        self._words = Words(self._texts)
+        self._words = self._words.of_texts(chosen)
         self._known = {measure: values[chosen] for measure, values in self._known.items()}
 
 

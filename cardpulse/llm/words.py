@@ -1,5 +1,6 @@
 """The words of a batch of texts, found and hashed without making a Python object for any of them."""
 
+import copy
 import string
 from collections.abc import Iterable
 
@@ -15,11 +16,7 @@ def byte_class(ascii_members: str, beyond_ascii: bool = False) -> bytes:
     return bytes(chr(byte) in ascii_members if byte < 128 else beyond_ascii for byte in range(256))
 
 
-def all_but(ascii_members: str) -> bytes:
-    return bytes(1 - flag for flag in byte_class(ascii_members))
-
-
-NOT_SPACE = all_but(string.whitespace)
+NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 LETTERS = byte_class(string.ascii_letters, beyond_ascii=True)
 LETTERS_AND_DIGITS = byte_class(string.ascii_letters + string.digits, beyond_ascii=True)
 
@@ -50,6 +47,20 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def of_texts(self, chosen: np.ndarray) -> "Words":
+        """The words of just the ``chosen`` texts, without looking for them again."""
+
+        def bytes_of_chosen(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return ragged.flat_bytes(ragged.binaries(values, self._text_starts).filter(chosen))
+
+        words, counts, is_chosen = copy.copy(self), self.counts[chosen], np.repeat(chosen, self.counts)
+        data, words._text_starts = bytes_of_chosen(np.frombuffer(self._data, np.uint8))
+        words._data, words._inside = data.tobytes(), bytes_of_chosen(self._inside)[0].view(bool)
+        moved_by = words._text_starts[:-1] - self._text_starts[:-1][chosen]
+        words.starts, words.lengths = self.starts[is_chosen] + np.repeat(moved_by, counts), self.lengths[is_chosen]
+        words.offsets = ragged.offsets_of(counts)
+        return words
+
     def count_bytes(self, members: bytes) -> np.ndarray:
         """For each text, how many of its bytes are in a class."""
         return ragged.sums(self._among(members), self._text_starts)
@@ -62,6 +73,14 @@ class Words:
         inside = np.frombuffer(self._data, np.uint8)[self._inside]
         return ragged.binaries(inside, ragged.offsets_of(self.lengths)).view(pa.large_string())
 
+    def lines(self) -> tuple[pa.Array, np.ndarray]:
+        """The lines that have a word, and the offsets of the texts among them."""
+        data = np.frombuffer(self._data, np.uint8)
+        line_starts = np.r_[0, np.flatnonzero(data == ord("\n")) + 1]
+        has_word = np.diff(np.searchsorted(self.starts, line_starts)) > 0
+        offsets = np.searchsorted(line_starts[:-1][has_word], self._text_starts)
+        return ragged.binaries(data, line_starts).filter(has_word), offsets
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every batch and process."""
 

@@ -53,9 +53,11 @@ FRAGMENTS = st.sampled_from(["a ", "a a a a ", "B ", "é漢\u00a0", "averylongwo
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1, max_size=6))
 def test_measures_equal_a_count_by_hand(texts):
-    batch = pa.array(texts)
+    words = Words(pa.array(texts))
+    of_every_other = words.of_texts(np.arange(len(texts)) % 2 == 1)
     for name, measure in MEASURES.items():
-        assert measure(batch, Words(batch)).tolist() == [counted_by_hand(text)[name] for text in texts], name
+        expected = [counted_by_hand(text)[name] for text in texts]
+        assert (measure(words).tolist(), measure(of_every_other).tolist()) == (expected, expected[1::2]), name
 
 
 def test_each_kind_of_junk_fails_its_rule_and_the_order_changes_no_verdict(spark):
@@ -72,9 +74,9 @@ def test_a_value_right_on_a_bound_passes(spark):
 
 def test_later_rules_see_only_the_survivors(monkeypatch):
     seen = []
-    monkeypatch.setitem(MEASURES, "spy", lambda texts, _: seen.extend(texts.to_pylist()) or np.zeros(len(texts)))
+    monkeypatch.setitem(MEASURES, "spy", lambda words: seen.extend(words.strings().to_pylist()) or words.counts)
     stopped_at = quality._run([DEFAULT_RULES[0], Rule("spy", "spy")], quality._Batch(pa.array(["short", CLEAN, ""])))
-    assert (stopped_at.tolist(), seen) == ([0, 2, 0], [CLEAN])
+    assert (stopped_at.tolist(), seen) == ([0, 2, 0], CLEAN.split())
 
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
