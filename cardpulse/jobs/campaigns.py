@@ -142,7 +142,6 @@ def _report_campaign(warehouse: Warehouse, score_date: date, as_of: date, rules:
     stored = warehouse.table("offer_conversions").read_partition(score_date)
     warehouse.report(
         f"campaign/{score_date}",
-        as_of=as_of,
         precision=campaigns.event_precision(stored, rules),
         uplift=campaigns.ab_uplift(stored, rules),
     )
