@@ -56,7 +56,8 @@ class _Bracket(NamedTuple):
 
 _CUSTOMER = f"struct<value {MONEY}, customer_id bigint>"
 _BRACKET_COLUMNS = (
-    f"score_date date, measure string, cut int, position bigint, size double, low {_CUSTOMER}, high {_CUSTOMER}"
+    f"bracket int, score_date date, measure string, size double, low {_CUSTOMER}, high {_CUSTOMER},"
+    " cuts array<struct<cut int, position bigint>>"
 )
 
 
@@ -95,32 +96,40 @@ def exact_cuts(rows: DataFrame, measures: Sequence[str], groups: int, ends: Grou
 
 def _narrow(values: DataFrame, brackets: Sequence[_Bracket], seed: int) -> dict:
     """One pass: new bounds, six standard deviations to each side, for every bracket that holds its position."""
-    key = ["score_date", "measure", "cut"]
+    shared = defaultdict(list)
+    for score_date, measure, cut, position, *extent in brackets:
+        shared[score_date, measure, *extent].append((cut, position))
+    # There are at most dates x measures x cuts brackets, however many customers there are.
+    listed = [(number, *bounds, cuts) for number, (bounds, cuts) in enumerate(shared.items())]
+    table = F.broadcast(small_table(values.sparkSession, listed, _BRACKET_COLUMNS))
+    bracket = Window.partitionBy("bracket")
     is_below = "coalesce(customer < low, false)"
     is_drawn = f"pmod(xxhash64({seed}, customer.customer_id), {2**32}) / {2**32} * size < {BRACKET_ROWS}"
-    bracket = Window.partitionBy(*key)
-    # There are only dates x measures x cuts brackets, however many customers there are.
     ranked = (
-        values.join(F.broadcast(small_table(values.sparkSession, brackets, _BRACKET_COLUMNS)), key[:2])
+        values.join(table, ["score_date", "measure"])
         .where("high IS NULL OR customer <= high")
-        .groupBy(*key, "position", F.expr(f"if({is_drawn} AND NOT {is_below}, customer, NULL) AS drawn"))
+        .groupBy("bracket", F.expr(f"if({is_drawn} AND NOT {is_below}, customer, NULL) AS drawn"))
         .agg(F.expr(f"count_if({is_below}) AS below"), F.expr(f"count_if(NOT {is_below}) AS inside"))
         .select(
-            *key,
+            "bracket",
             "drawn",
-            (F.col("position") - F.sum("below").over(bracket)).alias("wanted"),
+            F.sum("below").over(bracket).alias("below"),
             F.sum("inside").over(bracket).alias("inside"),
             F.count("drawn").over(bracket).alias("sorted"),
             F.row_number().over(bracket.orderBy(F.asc_nulls_last("drawn"))).alias("rank"),
         )
+        .join(table.select("bracket", "score_date", "measure", F.inline("cuts")), "bracket")
+        .withColumn("wanted", F.expr("position - below"))
         .where("wanted BETWEEN 1 AND inside")
     )
     expected, margin = "(sorted / inside * wanted)", "if(sorted = inside, 0, 3 * sqrt(sorted) + 1)"
-    bounds = ranked.groupBy(*key, "inside", "sorted").agg(
+    low_rank, high_rank = f"floor({expected} - {margin})", f"ceil({expected} + {margin})"
+    near_bounds = ranked.where(f"rank IN (1, {low_rank}, {high_rank})")
+    bounds = near_bounds.groupBy("score_date", "measure", "cut", "inside", "sorted").agg(
         F.expr("sorted = inside AS is_exact"),
         F.expr(f"inside * least((2 * {margin} + 2) / greatest(sorted, 1), 0.5) AS size"),
-        F.expr(f"max(if(rank = floor({expected} - {margin}), drawn, NULL)) AS low"),
-        F.expr(f"max(if(rank = ceil({expected} + {margin}), drawn, NULL)) AS high"),
+        F.expr(f"max(if(rank = {low_rank}, drawn, NULL)) AS low"),
+        F.expr(f"max(if(rank = {high_rank}, drawn, NULL)) AS high"),
     )
     return {row[:3]: row for row in bounds.collect()}
 
