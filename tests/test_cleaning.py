@@ -128,3 +128,10 @@ def test_load_rejects_facts_along_with_their_parents(spark, tmp_path):
     assert len(violations) == 59
     assert ("transactions", "txn_id", "unique", 2) in violations
     assert ("transactions", "customer_id", "foreign_key", 0) in violations
+
+
+def test_rows_are_counted_even_if_all_of_them_are_excluded(spark, tmp_path):
+    invalid = write_inputs(tmp_path / "invalid", transactions=[bought(1, -5), bought(1, 5, -3)])
+    assert ("transactions", 2, 0, 2, 100) in rows_of(clean_raw_files(spark, invalid))
+    orphaned = write_inputs(tmp_path / "orphaned", customers=[], transactions=[bought(1, 5), bought(1, 6)])
+    assert ("transactions", 2, 0, 2) in rows_of(warehouse_load(spark, orphaned))
