@@ -15,7 +15,7 @@ from cardpulse.llm.splitting import split_points
 from cardpulse.llm.transducers import ID_BYTES, MergeTransducer, Utf8Stream
 from cardpulse.llm.vocabulary import read_ranks
 
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 20
 _IDS_DECODED_AT_ONCE = 4096
 
 

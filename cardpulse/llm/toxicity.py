@@ -26,7 +26,7 @@ STEM_BYTES = (4, 5, 6, 7)
 
 #: The log-likelihood ratio that a feature needs. An irrelevant one reaches it at most once in a thousand times.
 _LEAST_EVIDENCE = 7.0
-_COUNTING_BYTES = 2 << 20
+_COUNTING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
