@@ -29,11 +29,22 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
+#: The usual size of a Parquet row group, which cannot be split.
+_SMALL_FILE_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if they are one small file, which a single task would otherwise read."""
+    docs = read_table(spark, data_dir, "documents")
+    if len(docs.inputFiles()) == 1 and not docs.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES).isEmpty():
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, rules: tuple[UrlRule, ...] = URL_RULES) -> DataFrame:
     """Allow or block every page. Pages that no rule covers are judged by a model of those that the rules decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -43,7 +54,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: tuple[UrlRule, ...]
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document mentions: by exact phrase (the base), and by similarity to known notices."""
-    return license_scan.scan(read_table(spark, data_dir, "documents")).select(
+    return license_scan.scan(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size("phrase_places").cast("long").alias("n_base"),
@@ -64,7 +75,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which a token store can be audited."""
-    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), bpe.Tokenizer.read(ranks_path)).select(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), bpe.Tokenizer.read(ranks_path)).select(
         "doc_id",
         (F.length("token_ids") / bpe.ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -74,18 +85,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
     """A model with as many grades as the column ``toxic`` of ``labels`` has values."""
-    return toxicity.fit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return toxicity.fit(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity and the grade of every document, and whether it is toxic."""
-    graded = toxicity.with_severity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    graded = toxicity.with_severity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return graded.select("doc_id", "expected_severity", "grade", "toxic")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic measures of every document, whether it is too short or repetitive, and whether it passes all rules."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = quality.with_verdict(docs, quality.plan_cascade(docs), report=measures)
@@ -94,7 +105,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and to how many documents it is linked."""
-    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents")).drop("n_rows")
+    return jaccard_join.similarity_classes(read_documents(spark, data_dir)).drop("n_rows")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """The language of every document. A fifth is ``held_out`` from learning, so that accuracy can be measured."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language_id.fit(docs.where(~F.col("held_out")), read_ranks(ranks_path))
     return language_id.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -117,4 +128,4 @@ def batches_of(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 def training_batches(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents, dealt into batches that need the least padding."""
-    return batches_of(read_table(spark, data_dir, "documents"), ranks_path)
+    return batches_of(read_documents(spark, data_dir), ranks_path)

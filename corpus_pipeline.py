@@ -46,7 +46,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
 
     def batches() -> DataFrame:
-        docs = jobs.read_table(spark, sf_dir, "documents")
+        docs = jobs.read_documents(spark, sf_dir)
         for _, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir))
         return STAGES[-1][1](spark, docs, sf_dir)
