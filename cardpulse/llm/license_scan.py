@@ -1,17 +1,21 @@
 """Finding license notices with an exact set-similarity join of text blocks and templates, in Spark expressions.
 
-A block matches a template if it holds at least a share ``containment`` of the template's distinct words. Words are
-ordered from the rarest in the corpus to the commonest. A match must then share one of the first few words of both
-sets (prefix filter), the block must have enough words at all (length filter), and enough must remain after the
+The tokens of a text are its words and its pairs of neighbouring words. Words alone would lose their order: the German
+"mit" anywhere near an Apache notice would complete "under the MIT License".
+
+A block matches a template if it holds at least a share ``containment`` of the template's distinct tokens. Tokens are
+ordered from the rarest in the corpus to the commonest. A match must then share one of the first few tokens of both
+sets (prefix filter), the block must have enough tokens at all (length filter), and enough must remain after the
 shared one (positional filter). These filters lose no match (Xiao et al. 2008), and what passes them is counted.
 
-The texts are read once. All later steps work on their template words alone.
+The texts are read once. All later steps work on their template tokens alone.
 """
 
 import math
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +41,8 @@ def template_matches(
     """Every block and template that match: ``key``, ``first_word``, ``template``, ``label`` and ``containment``.
 
     ``templates`` are pairs of label and text, and ``template`` is a position among them. A block begins every w
-    words and is 2w words long, w being the length of the longest template, so a notice lies whole in some block
-    however its lines are wrapped. Odd rows are treated as in :func:`scan`.
+    words and has the tokens that start in the next 2w, w being the length of the longest template, so a notice lies
+    whole in some block however its lines are wrapped. Odd rows are treated as in :func:`scan`.
     """
     return _matches(_reduced(docs, {}, templates, key, text), templates, containment).withColumnRenamed("key", key)
 
@@ -79,19 +83,29 @@ def _words_of(text: str) -> list[str]:
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.encode().lower().decode())
 
 
+def _tokens_of(text: str) -> set[str]:
+    words = _words_of(text)
+    return {*words, *map(" ".join, pairwise(words))}
+
+
 def _reduced(
     docs: DataFrame, phrases: Mapping[str, str], templates: Sequence[tuple[str, str]], key: str, text: str
 ) -> DataFrame:
-    """The one pass over the texts: ``n_words``, ``phrase_places`` and the template words of each of the ``blocks``."""
+    """The one pass over the texts: ``n_words``, ``phrase_places`` and the template tokens of all ``blocks``."""
     spelled = [_words_of(template) for _, template in templates]
     if not all(spelled) or sum(map(len, spelled)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"each template needs a word, and all together may have {MAX_TEMPLATE_WORDS}")
     vocabulary, stride = sorted({word for words in spelled for word in words}), _stride(templates)
+    tokens = sorted(set().union(*(_tokens_of(template) for _, template in templates)))
     lowered = docs.select(F.col(key).alias("key"), ascii_lower(or_empty(text)).alias("text"))
     worded = lowered.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
 
     def half(start: Column) -> Column:
-        return F.filter(F.slice("words", start, stride), lambda word: word.isin(vocabulary))
+        def begun_by(word: Column, at: Column) -> Column:
+            return F.when(word.isin(vocabulary), F.array(word, F.concat(word, F.lit(" "), F.get("words", start + at))))
+
+        begun = F.flatten(F.array_compact(F.transform(F.slice("words", start, stride), begun_by)))
+        return F.filter(begun, lambda token: token.isin(tokens))
 
     def joined(halves: Column) -> Column:
         return F.transform(halves, lambda first, at: F.array_union(first, F.coalesce(F.get(halves, at + 1), first)))
@@ -129,34 +143,34 @@ def _places(phrase: str, label: str) -> Column:
 def _matches(reduced: DataFrame, templates: Sequence[tuple[str, str]], containment: float) -> DataFrame:
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    blocks = reduced.select("key", F.posexplode("blocks").alias("block", "words"))
-    frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    sets = [set(_words_of(template)) for _, template in templates]
-    rarest_first = sorted(set().union(*sets), key=lambda word: (frequency.get(word, 0), word))
+    blocks = reduced.select("key", F.posexplode("blocks").alias("block", "tokens"))
+    frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    sets = [_tokens_of(template) for _, template in templates]
+    rarest_first = sorted(set().union(*sets), key=lambda token: (frequency.get(token, 0), token))
 
     index = []
-    for number, ((label, _), words) in enumerate(zip(templates, sets, strict=True)):
-        ordered = [word for word in rarest_first if word in words]
-        needed = math.ceil(Fraction(str(containment)) * len(words))
-        for position, word in enumerate(ordered[: len(words) - needed + 1]):
-            index.append(dict(word=word, at=position, template=number, label=label, wanted=ordered, needed=needed))
-    columns = "struct<word string, at int, template int, label string, wanted array<string>, needed int>"
+    for number, ((label, _), tokens) in enumerate(zip(templates, sets, strict=True)):
+        ordered = [token for token in rarest_first if token in tokens]
+        needed = math.ceil(Fraction(str(containment)) * len(tokens))
+        for position, token in enumerate(ordered[: len(tokens) - needed + 1]):
+            index.append(dict(token=token, at=position, template=number, label=label, wanted=ordered, needed=needed))
+    columns = "struct<token string, at int, template int, label string, wanted array<string>, needed int>"
     prefixes = reduced.sparkSession.range(1).select(F.inline(constant(index, f"array<{columns}>")))
     fewest = min((entry["needed"] for entry in index), default=1)
-    prefix_words = sorted({entry["word"] for entry in index})
+    prefix_tokens = sorted({entry["token"] for entry in index})
 
-    size, needed = F.size("words"), F.col("needed")
-    block_prefix = F.slice("words", 1, F.greatest(size - fewest + 1, F.lit(0)))
+    size, needed = F.size("tokens"), F.col("needed")
+    block_prefix = F.slice("tokens", 1, F.greatest(size - fewest + 1, F.lit(0)))
     probes = (
-        blocks.where((size >= fewest) & F.exists("words", lambda word: word.isin(prefix_words)))
-        .withColumn("words", F.array_intersect(constant(rarest_first, "array<string>"), "words"))
-        .select("*", F.posexplode(block_prefix).alias("position", "word"))
+        blocks.where((size >= fewest) & F.exists("tokens", lambda token: token.isin(prefix_tokens)))
+        .withColumn("tokens", F.array_intersect(constant(rarest_first, "array<string>"), "tokens"))
+        .select("*", F.posexplode(block_prefix).alias("position", "token"))
     )
     long_enough = size >= needed
     enough_left = F.least(size - F.col("position"), F.size("wanted") - F.col("at")) >= needed
-    first_shared = ~F.arrays_overlap(F.slice("wanted", 1, F.col("at")), "words")
-    overlap = F.size(F.array_intersect("words", "wanted"))
-    candidates = probes.join(F.broadcast(prefixes), "word").where(long_enough & enough_left & first_shared)
+    first_shared = ~F.arrays_overlap(F.slice("wanted", 1, F.col("at")), "tokens")
+    overlap = F.size(F.array_intersect("tokens", "wanted"))
+    candidates = probes.join(F.broadcast(prefixes), "token").where(long_enough & enough_left & first_shared)
     return candidates.where(overlap >= needed).select(
         "key",
         (F.col("block").cast("long") * _stride(templates)).alias("first_word"),

@@ -9,7 +9,7 @@ from cardpulse.llm import jobs, license_scan
 from cardpulse.llm.license_texts import PHRASES
 from cardpulse.sources.scratch import small_table
 from tests.llm.plans import assert_no_python
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -24,17 +24,24 @@ def places_by_hand(text: str | None) -> list[tuple[int, str]]:
     ]
 
 
+def tokens_by_hand(text: str, start: int = 0) -> set[tuple[str, ...]]:
+    """The words and pairs of words that begin in the twenty words from ``start``."""
+    words = text.split()
+    return {tuple(words[at : at + size]) for at in range(len(words))[start : start + 20] for size in (1, 2)}
+
+
 @pytest.mark.parametrize("containment", [0.5, 0.7, 1.0])
 def test_the_filters_lose_no_match(spark, containment):
     draw, vocabulary = random.Random(1), [f"w{number}" for number in range(25)]
     templates = [(f"label{size}", " ".join(draw.sample(vocabulary, size))) for size in (1, 2, 3, 5, 6, 8, 10, 10)]
     texts = [" ".join(draw.choices(vocabulary, range(1, 26), k=draw.randrange(60))) for _ in range(80)]
+    texts += [f"{text} {edited(templates[seed % 8][1], seed, seed // 8 % 2)} w3" for seed, text in enumerate(texts)]
     expected = [
         (key, start, number, label, share)
         for key, text in enumerate(texts)
         for start in range(0, len(text.split()), 10)
         for number, (label, template) in enumerate(templates)
-        if (share := fmean(word in text.split()[start : start + 20] for word in template.split())) >= containment
+        if (share := fmean(token in tokens_by_hand(text, start) for token in tokens_by_hand(template))) >= containment
     ]
     assert len(expected) > 50
     assert_same_rows(license_scan.template_matches(documents(spark, texts), templates, containment), expected)
@@ -47,8 +54,11 @@ def test_notices_are_told_apart_also_when_wrapped_or_reworded(spark):
         "Licensed under CC BY-NC 4.0.": (["cc-by", "cc-by-nc"], 1.0),
         "ALL\nRIGHTS -- reserved": (["reserved"], 1.0),
         "# Permission is granted, free of charge, to any person\n# obtaining a copy of this software and associated\n"
-        "# documentation files": (["mit"], 18 / 19),
+        "# documentation files": (["mit"], (18 + 17) / (19 + 19)),
         "Nobody reserved the rights to a license.": ([], 0.0),
+        "Mach mit.\nLicensed under the Apache License, Version 2.0.": (["apache-2.0"], 1.0),
+        "Fargo, ND\nLicensed under CC BY-SA 4.0.": (["cc-by", "cc-by-sa"], 1.0),
+        "The MIT student found a driving license under the desk.": ([], 0.0),
     }
     texts = [f"{prose(seed, 15 + 7 * seed)}\n{notice} {prose(seed, 50)}" for seed, notice in enumerate(notices)]
     rows = license_scan.scan(documents(spark, texts)).orderBy("doc_id").collect()
@@ -85,3 +95,10 @@ def test_job_equals_a_scan_by_hand(spark, medium_data):
         assert (row.first_word, row.last_word, row.base_labels) == (starts[0], starts[-1], ",".join(sorted(labels)))
         assert labels <= set(row.labels.split(","))
         assert ("mit" in row.labels.split(",")) == ("under the mit license" in " ".join(words_of(row.text)))
+
+
+def test_job_names_no_license_that_a_document_does_not(spark, large_data):
+    names = {"mit": "MIT License", "apache-2.0": "Apache License", "cc-by-nc": "CC BY-NC", "cc-by-nd": "CC BY-ND"}
+    labelled = jobs.read_table(spark, large_data, "documents").join(jobs.license_labels(spark, large_data), "doc_id")
+    for text, labels in labelled.select("text", F.split("labels", ",")).collect():
+        assert names.keys() & set(labels) == {label for label, name in names.items() if name in text}
