@@ -27,7 +27,7 @@ from cardpulse.sources.scratch import materialize
 #: A word consists of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[\p{Alnum}\P{ASCII}]+"
 
-#: Bounds the template index, which is broadcast.
+#: Bounds the templates and their prefix index, which are broadcast and have at most two tokens per word each.
 MAX_TEMPLATE_WORDS = 100_000
 
 
@@ -146,16 +146,21 @@ def _matches(reduced: DataFrame, templates: Sequence[tuple[str, str]], containme
     blocks = reduced.select("key", F.posexplode("blocks").alias("block", "tokens"))
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     sets = [_tokens_of(template) for _, template in templates]
-    rarest_first = sorted(set().union(*sets), key=lambda token: (frequency.get(token, 0), token))
 
-    index = []
-    for number, ((label, _), tokens) in enumerate(zip(templates, sets, strict=True)):
-        ordered = [token for token in rarest_first if token in tokens]
+    def rarest_first(tokens: set[str]) -> list[str]:
+        return sorted(tokens, key=lambda token: (frequency.get(token, 0), token))
+
+    def broadcast(rows: list[dict], columns: str) -> DataFrame:
+        return F.broadcast(reduced.sparkSession.range(1).select(F.inline(constant(rows, f"array<struct<{columns}>>"))))
+
+    index, listed = [], []
+    for number, ((label, _), tokens) in enumerate(zip(templates, map(rarest_first, sets), strict=True)):
         needed = math.ceil(Fraction(str(containment)) * len(tokens))
-        for position, token in enumerate(ordered[: len(tokens) - needed + 1]):
-            index.append(dict(token=token, at=position, template=number, label=label, wanted=ordered, needed=needed))
-    columns = "struct<token string, at int, template int, label string, wanted array<string>, needed int>"
-    prefixes = reduced.sparkSession.range(1).select(F.inline(constant(index, f"array<{columns}>")))
+        listed.append(dict(template=number, label=label, wanted=tokens))
+        for position, token in enumerate(tokens[: len(tokens) - needed + 1]):
+            index.append(dict(token=token, at=position, template=number, n_wanted=len(tokens), needed=needed))
+    prefixes = broadcast(index, "token string, at int, template int, n_wanted int, needed int")
+    whole_templates = broadcast(listed, "template int, label string, wanted array<string>")
     fewest = min((entry["needed"] for entry in index), default=1)
     prefix_tokens = sorted({entry["token"] for entry in index})
 
@@ -163,18 +168,18 @@ def _matches(reduced: DataFrame, templates: Sequence[tuple[str, str]], containme
     block_prefix = F.slice("tokens", 1, F.greatest(size - fewest + 1, F.lit(0)))
     probes = (
         blocks.where((size >= fewest) & F.exists("tokens", lambda token: token.isin(prefix_tokens)))
-        .withColumn("tokens", F.array_intersect(constant(rarest_first, "array<string>"), "tokens"))
+        .withColumn("tokens", F.array_intersect(constant(rarest_first(set().union(*sets)), "array<string>"), "tokens"))
         .select("*", F.posexplode(block_prefix).alias("position", "token"))
     )
     long_enough = size >= needed
-    enough_left = F.least(size - F.col("position"), F.size("wanted") - F.col("at")) >= needed
+    enough_left = F.least(size - F.col("position"), F.col("n_wanted") - F.col("at")) >= needed
     first_shared = ~F.arrays_overlap(F.slice("wanted", 1, F.col("at")), "tokens")
     overlap = F.size(F.array_intersect("tokens", "wanted"))
-    candidates = probes.join(F.broadcast(prefixes), "token").where(long_enough & enough_left & first_shared)
-    return candidates.where(overlap >= needed).select(
+    candidates = probes.join(prefixes, "token").where(long_enough & enough_left)
+    return candidates.join(whole_templates, "template").where(first_shared & (overlap >= needed)).select(
         "key",
         (F.col("block").cast("long") * _stride(templates)).alias("first_word"),
         "template",
         "label",
-        (overlap / F.size("wanted")).alias("containment"),
+        (overlap / F.col("n_wanted")).alias("containment"),
     )

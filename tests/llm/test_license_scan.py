@@ -65,6 +65,13 @@ def test_notices_are_told_apart_also_when_wrapped_or_reworded(spark):
     assert [(row.labels, row.score) for row in rows] == list(notices.values())
 
 
+def test_the_full_text_of_a_license_can_be_a_template(spark):
+    full_text = prose(1, 5_000)
+    texts = [f"{prose(2, 700)} {edited(full_text, 3, 50)}", edited(full_text, 4, 1_000)]
+    found = license_scan.scan(documents(spark, texts), {}, [("long", full_text)])
+    assert rows_of(found, "doc_id", "labels") == [(0, ["long"]), (1, [])]
+
+
 def test_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, "cc cc by CC-BY cc", "écc by; cc byé; General Public"]
     texts.append(f"{prose(1, 100_000)} all rights reserved")
