@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardpulse.llm.expressions import constant
@@ -14,6 +14,9 @@ from cardpulse.sources.scratch import materialize
 SHARDS = 1_024
 MAX_BUCKETS = 256
 
+#: Equal sequences are numbered in runs of so many, which are dealt over the shards.
+_RUN_ROWS = 1_024
+
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` rising lengths that need the least padding, if each sequence is padded to the next.
@@ -61,7 +64,7 @@ def plan_batches(
       in a reproducible pseudo-random order, and as many as fit ``token_budget``; only a bucket's last holds fewer.
 
     A document whose length is null or not positive gets one row with no tokens and nulls for the rest. Repeated
-    rows and rows without a key are packed like any others, and other columns are ignored.
+    rows and rows without a key each get their place, equal ones side by side, and other columns are ignored.
     """
     if not (0 < max_length <= token_budget and 0 < n_buckets <= MAX_BUCKETS):
         raise ValueError(f"max_length must be from 1 to token_budget, and n_buckets from 1 to {MAX_BUCKETS}")
@@ -118,10 +121,25 @@ def padded_batches(
 
 
 def _numbered(sequences: DataFrame) -> DataFrame:
-    """Add ``position``, from 0 in each bucket. The broadcast has at most ``MAX_BUCKETS * SHARDS`` rows."""
-    draw = F.xxhash64("key", "token_start")
-    sharded = sequences.withColumn("shard", F.pmod(draw, F.lit(SHARDS)))
-    before = F.sum("count").over(Window.partitionBy("bucket").orderBy("shard")) - F.col("count")
-    offsets = sharded.groupBy("bucket", "shard").count().select("bucket", "shard", before.alias("before"))
-    rank = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy(draw, "key", "token_start", "n_tokens"))
-    return sharded.join(F.broadcast(offsets), ["bucket", "shard"]).withColumn("position", F.col("before") + rank - 1)
+    """Add ``position``, from 0 in each bucket. The broadcast has at most ``MAX_BUCKETS * SHARDS`` rows.
+
+    Equal sequences are counted before they are shuffled, so a key that holds most of the rows fills no shard.
+    """
+    identity = ["key", "token_start", "n_tokens", "skipped"]
+    draw, copies = F.xxhash64(*identity), F.col("copies")
+    runs = (
+        sequences.groupBy(sequences.columns)
+        .count()
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_RUN_ROWS))))
+        .withColumn("copies", F.least(F.col("count") - F.col("skipped"), F.lit(_RUN_ROWS)))
+        .withColumn("shard", F.pmod(draw, F.lit(SHARDS)))
+    )
+
+    def copies_before(order: WindowSpec) -> Column:
+        return F.sum(copies).over(order.rowsBetween(Window.unboundedPreceding, 0)) - copies
+
+    shards = runs.groupBy("bucket", "shard").agg(F.sum(copies).alias("copies"))
+    offsets = shards.withColumn("before", copies_before(Window.partitionBy("bucket").orderBy("shard"))).drop("copies")
+    first = F.col("before") + copies_before(Window.partitionBy("bucket", "shard").orderBy(draw, *identity))
+    placed = runs.join(F.broadcast(offsets), ["bucket", "shard"]).withColumn("first", first)
+    return placed.withColumn("position", F.explode(F.sequence("first", F.col("first") + copies - 1)))

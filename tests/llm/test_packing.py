@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardpulse.llm import bpe, jobs
+from cardpulse.llm import bpe, jobs, packing
 from cardpulse.llm.packing import optimal_boundaries, padded_batches, plan_batches
 from cardpulse.sources.scratch import small_table
 from tests.support import rows_of
@@ -54,6 +54,15 @@ def test_every_token_has_one_place_and_batches_are_full_with_a_third_of_equal_le
     assert sorted(plan_batches(lengths(spark, docs[::-1]).repartition(3), **options).collect()) == sorted(plan)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_with_a_third_of_the_rows_fills_no_shard(spark, hot_key):
+    columns = [f"if(id % 3 = 0, {hot_key}, id) AS key", "0 AS token_start", "9 AS n_tokens", "0 AS bucket"]
+    numbered = packing._numbered(spark.range(150_000).selectExpr(*columns))
+    shards, positions = numbered.select("shard", "position").toArrow().to_pydict().values()
+    assert sorted(positions) == list(range(150_000))
+    assert max(Counter(shards).values()) < 5_000
+
+
 def test_odd_lengths_repeats_and_clashing_columns(spark):
     docs = lengths(spark, [(1, None), (2, 0), (3, -4), (4, 8), (4, 8), (None, 3), (5, 9)])
     docs = docs.withColumns({name: F.lit("mine") for name in ("key", "bucket", "total", "token_start")})
