@@ -115,9 +115,9 @@ def nearest_neighbours(
     if the key is null or the vector is null, empty or zero or has a null or non-finite component. Only vectors of
     the same length are compared, and of rows that repeat a key the one with the smallest vector counts.
     """
-    vectors, queries = _usable(vectors, key, vector), _usable(queries, key, vector)
-    n_shards = max(1, math.ceil(vectors.count() / shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / block_rows))
+    vectors, n_vectors = _distinct(_usable(vectors, key, vector))
+    queries, n_queries = _distinct(_usable(queries, key, vector))
+    n_shards, n_blocks = max(1, math.ceil(n_vectors / shard_rows)), max(1, math.ceil(n_queries / block_rows))
 
     def own(parts: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(parts))
@@ -141,6 +141,17 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.withColumn("dimension", F.size("vector"))
 
 
+def _distinct(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The smallest vector of each id and dimension, and how many those are.
+
+    All rows of a repeated id would meet in one task, so they are reduced first. Otherwise no vector is shuffled here.
+    """
+    n_rows, n_distinct = rows.agg(F.count("*"), F.count_distinct("id", "dimension")).first()
+    if n_distinct < n_rows:
+        rows = rows.groupBy("id", "dimension").agg(F.min("vector").alias("vector")).select(rows.columns)
+    return rows, n_distinct
+
+
 def _answer(hashing: Hashing, k: int, task: pa.Table) -> pa.Table:
     shard, block = task.filter(pc.invert(task["is_query"])), task.filter(task["is_query"])
     if not len(shard) or not len(block):
@@ -152,8 +163,4 @@ def _answer(hashing: Hashing, k: int, task: pa.Table) -> pa.Table:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, each with its smallest vector."""
-    ids, vectors = rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-    order = np.lexsort(vectors.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    distinct, first = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[first]]
+    return rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.llm import jobs
+from cardpulse.llm import jobs, neighbours
 from cardpulse.llm.neighbours import Hashing, ProjectionIndex, nearest_neighbours
 from cardpulse.sources.scratch import small_table
 from tests.support import rows_of
@@ -53,6 +53,20 @@ def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
     assert rows_of(nearest_neighbours(vectors, queries.union(queries))) == [(1, 1, 4, 1), (1, 2, 9, 1), (1, 3, 5, 5)]
 
 
+def test_an_id_with_a_third_of_the_rows_fills_no_task(spark, monkeypatch):
+    task_sizes, map_groups = [], neighbours.map_groups
+
+    def measured(rows, keys, *arguments):
+        task_sizes.extend(row["count"] for row in rows.groupBy(keys).count().collect())
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_groups", measured)
+    rows = table(spark, [(key if key % 3 else 0, [1.0, float(key)]) for key in range(3_000)])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=2, shard_rows=100, block_rows=100)
+    assert rows_of(found) == [(0, 1, 1, 1), (0, 2, 2, 2)]
+    assert max(task_sizes) < 200
+
+
 def test_no_vectors_or_no_queries(spark):
     some, none = table(spark, [(1, [1.0]), (2, [2.0])]), table(spark, [])
     assert nearest_neighbours(some, none).collect() == nearest_neighbours(none, some).collect() == []
