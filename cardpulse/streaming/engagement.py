@@ -14,14 +14,19 @@ def engagement_multiplier(live: Live) -> LiveTable:
     rules = live.rules
     events, multipliers = live.customer_journal("engagement_events"), live.customer_table("engagement_multipliers")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        affected = multipliers.affected_by(events.add(batch, batch_id))
+    def refresh(customers: DataFrame) -> None:
+        affected = multipliers.affected_by(customers)
         summary = engagement.summarise(on_dates(events.rows_for(affected.keys), [live.static.as_of]), rules)
         multipliers.replace(affected, engagement.multipliers(summary, rules).drop("score_date"))
 
     logs = [cleaning.standardise_log(live.read(log), log) for log in ("campaign_clicks", "email_opens")]
     firsts = first_arrivals(engagement.timeline(*logs, rules), ["event_type", "event_id"])
-    return live.start(firsts.where(engagement.IS_USABLE), multipliers.table, refresh)
+    return live.start(
+        firsts.where(engagement.IS_USABLE),
+        multipliers.table,
+        on_batch=lambda batch, batch_id: refresh(events.add(batch, batch_id)),
+        on_later_date=lambda: refresh(events.customers()),
+    )
 
 
 def daily_engagement(live: Live) -> LiveTable:
@@ -36,4 +41,4 @@ def daily_engagement(live: Live) -> LiveTable:
 
     views = cleaning.standardise_log(live.read("offer_views"), "offer_views")
     columns = ["view_id", "viewed_at", "offer_category", "channel", "was_clicked", "seq_no"]
-    return live.start(first_arrivals(views.select(*columns), ["view_id"]), counts, count)
+    return live.start(first_arrivals(views.select(*columns), ["view_id"]), counts, count, on_later_date=lambda: None)

@@ -27,10 +27,8 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.where("is_new").select(*rows.columns)
 
 
-def add_to_totals(
-    stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], batch_id: int, plus: str = "{stored} + {new}"
-) -> DataFrame:
-    """The new running totals of the keys in a batch. ``plus`` is the SQL that adds up each other column.
+def add_to_totals(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """The new running totals of the keys in a batch, for each of its other columns.
 
     A stored row remembers the last batch that it took in, so repeating a batch adds nothing twice.
     """
@@ -38,7 +36,7 @@ def add_to_totals(
     if stored is not None:
         sums = [
             f"CASE WHEN batch_id IS NULL THEN {name} WHEN batch_id = {batch_id} THEN stored.{name}"
-            f" ELSE {plus.format(stored=f'stored.{name}', new=name)} END AS {name}"
+            f" ELSE stored.{name} + {name} END AS {name}"
             for name in totals
         ]
         earlier = stored.select(*keys, "batch_id", F.struct(*totals).alias("stored"))
@@ -79,6 +77,10 @@ class CustomerJournal:
         )
         return rows
 
+    def customers(self) -> DataFrame:
+        """Every ``customer_id`` so far."""
+        return materialize(self.table.read().select("customer_id").distinct())
+
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """All rows so far that match a row of ``keys`` on its columns, of which ``customer_id`` must be one."""
         buckets = _buckets_of(keys, self.buckets)

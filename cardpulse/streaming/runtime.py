@@ -1,5 +1,6 @@
 """The surroundings of a streaming job: its inbox, its tables and how it is started."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,15 +33,14 @@ STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running job and the table it keeps, in which ``working_columns`` serve only the job itself."""
+    """A running job and the table it keeps."""
 
     query: StreamingQuery
     table: Table
-    working_columns: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self.table.read().drop("batch_id", "bucket", *self.working_columns)
+        return self.table.read().drop("batch_id", "bucket")
 
     def result(self) -> DataFrame:
         """Wait until the job ends, and return the table."""
@@ -91,15 +91,25 @@ class Live:
     def customer_table(self, name: str) -> CustomerTable:
         return CustomerTable(self.table(name, partition_by="bucket"), self.buckets, self._without_blocked)
 
-    def start(self, rows: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], None]) -> LiveTable:
-        """Start keeping ``table``, from where the last run stopped. ``on_batch`` must be safe to repeat."""
+    def start(
+        self,
+        rows: DataFrame,
+        table: Table,
+        on_batch: Callable[[DataFrame, int], None],
+        on_later_date: Callable[[], None] | None = None,
+    ) -> LiveTable:
+        """Start keeping ``table``, from where the last run stopped.
+
+        If the score date has moved on since, ``on_later_date`` first brings the stored rows up to it; a job
+        without one keeps its date for life. Both functions must be safe to repeat.
+        """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 on_batch(batch, batch_id)
 
         progress = self.warehouse.path(f"_progress/{table.name}")
-        self._check_unchanged(f"{progress}.started")
+        self._resume(f"{progress}.started", table, on_later_date)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).option("checkpointLocation", progress)
         settings = {key: self.spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
@@ -114,14 +124,26 @@ class Live:
             return rows
         return lookup(rows, blocked_customers(registry.read()), ["customer_id"], "left_anti")
 
-    def _check_unchanged(self, note: str) -> None:
-        """Refuse to resume under settings that the stored rows were not made for."""
-        wanted = f"score date {self.static.as_of} and {self.buckets} buckets"
-        started = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
-        if not started:
-            files.write_text(self.spark, note, wanted)
-        elif started != wanted:
-            raise ValueError(f"this job was started with {started}; {wanted} need a new output folder")
+    def _resume(self, note: str, table: Table, on_later_date: Callable[[], None] | None) -> None:
+        """Bring the stored rows up to the score date, and refuse settings that they cannot be brought to."""
+        wanted = {"score_date": str(self.static.as_of), "buckets": self.buckets, "is_current": True}
+        noted = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
+        if noted:
+            earlier = json.loads(noted)
+            if earlier == wanted:
+                return
+            day, buckets = earlier["score_date"], earlier["buckets"]
+            if on_later_date is None or day > wanted["score_date"] or buckets != self.buckets:
+                raise ValueError(
+                    f"this job last ran with score date {day} and {buckets} buckets;"
+                    f" {self.static.as_of} and {self.buckets} buckets need a new output folder"
+                )
+        if on_later_date is not None and table.exists():
+            # Noted first, so that after a stop nobody resumes the earlier date on rows of the later one.
+            files.write_text(self.spark, note, json.dumps({**wanted, "is_current": False}))
+            with scratch_scope(self.spark):
+                on_later_date()
+        files.write_text(self.spark, note, json.dumps(wanted))
 
 
 @contextmanager

@@ -1,20 +1,23 @@
-"""Live tables over the transaction feed and the correction files."""
+"""Live tables over the transaction feed and the correction files.
+
+Alerts, velocity and offer outcomes can be resumed on a later score date. Their journals hold purchases dated after
+the score date too, which count once it reaches them. Cleaning and the ledger reject such rows, and so keep one date.
+"""
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import months_before
-from cardpulse.functions.numbers import MONEY
+from cardpulse.functions.numbers import money_sum
 from cardpulse.jobs.ledger import merge_changes, open_ledger
 from cardpulse.operators import campaigns, cleaning, features, ledger, life_events, velocity
 from cardpulse.operators.cleaning import PURCHASE_KEY
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, on_dates, summarise
 from cardpulse.sources.scratch import materialize
-from cardpulse.streaming.incremental import add_to_totals, first_arrivals
+from cardpulse.streaming.incremental import first_arrivals
 from cardpulse.streaming.runtime import Live, LiveTable
 
 
@@ -55,8 +58,8 @@ def life_event_alerts(live: Live) -> LiveTable:
     rules, as_of = live.rules, live.static.as_of
     recent, alerts = live.customer_journal("recent_spend"), live.customer_table("life_event_alerts")
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        affected = alerts.affected_by(recent.add(features.condense(batch), batch_id))
+    def rescore(customers: DataFrame) -> None:
+        affected = alerts.affected_by(customers)
         their_spend = on_dates(recent.rows_for(affected.keys), [as_of])
         summary = summarise(their_spend, *features.aggregates(rules, weight="txn_count"))
         their_profiles = live.static.raw("customers").join(affected.keys, "customer_id", "left_semi")
@@ -66,24 +69,30 @@ def life_event_alerts(live: Live) -> LiveTable:
 
     encoded = features.encode(_valid_rows(live), live.static.categories, rules)
     since = as_of - timedelta(features.lookback_days(rules))
-    return live.start(_new_purchases(encoded, since, "category_code", "city_code"), alerts.table, rescore)
+    return live.start(
+        _new_purchases(encoded, since, "category_code", "city_code"),
+        alerts.table,
+        on_batch=lambda batch, batch_id: rescore(recent.add(features.condense(batch), batch_id)),
+        on_later_date=lambda: rescore(recent.customers()),
+    )
 
 
 def spend_velocity(live: Live) -> LiveTable:
     """Keep each customer's monthly spend and velocity current; a late row corrects the month it belongs to."""
     rules, as_of = live.rules, live.static.as_of
-    scores = live.customer_table("spend_velocity")
-    month_by_month = f"zip_with({{stored}}, {{new}}, (a, b) -> cast(a + b AS {MONEY}))"
+    daily, scores = live.customer_journal("daily_spend"), live.customer_table("spend_velocity")
+
+    def rescore(customers: DataFrame) -> None:
+        affected = scores.affected_by(customers)
+        spend = summarise(on_dates(daily.rows_for(affected.keys), [as_of]), *velocity.aggregates(rules))
+        scored = velocity.with_velocity(spend.where(velocity.HAS_SPENT), rules)
+        scores.replace(affected, scored.drop("score_date", "month_spends"))
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        spend = summarise(on_dates(batch, [as_of]), *velocity.aggregates(rules)).where(velocity.HAS_SPENT)
-        spend = materialize(spend.drop("score_date"), live.spark)
-        affected = scores.affected_by(spend)
-        totals = add_to_totals(scores.stored(affected), spend, ["customer_id"], batch_id, month_by_month)
-        scores.replace(affected, velocity.with_velocity(totals, rules))
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        rescore(daily.add(batch.groupBy("customer_id", "txn_date").agg(money_sum().alias("amount")), batch_id))
 
     arrivals = _new_purchases(_valid_rows(live), months_before(as_of, rules.velocity.months))
-    return replace(live.start(arrivals, scores.table, rescore), working_columns=("month_spends",))
+    return live.start(arrivals, scores.table, take_in, on_later_date=lambda: rescore(daily.customers()))
 
 
 def conversion_tracking(live: Live) -> LiveTable:
@@ -93,22 +102,27 @@ def conversion_tracking(live: Live) -> LiveTable:
     offers, spend = live.customer_journal("offers"), live.customer_journal("daily_event_spend")
     outcomes = live.customer_table("offer_outcomes")
 
-    def attribute(batch: DataFrame, batch_id: int) -> None:
+    def attribute(keys: DataFrame) -> None:
+        due = materialize(offers.rows_for(keys))
+        so_far = spend.rows_for(due.select(*key)).where(F.col("day") <= live.static.as_of)
+        current = campaigns.attribute_purchases(due, so_far, live.rules)
+        outcomes.replace(outcomes.affected_by(due, "top_event"), current.select(*campaigns.ATTRIBUTION_COLUMNS))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, live.spark)
         purchases = cleaning.with_category_name(_part(batch, "purchase"), categories)
         new_spend = spend.add(campaigns.daily_event_spend(purchases, categories), batch_id)
         new_offers = offers.add(_part(batch, "offer"), batch_id)
-        due = materialize(offers.rows_for(new_offers.select(*key).union(new_spend.select(*key))))
-        current = campaigns.attribute_purchases(due, spend.rows_for(due.select(*key)), live.rules)
-        outcomes.replace(outcomes.affected_by(due, "top_event"), current.select(*campaigns.ATTRIBUTION_COLUMNS))
+        attribute(new_offers.select(*key).union(new_spend.select(*key)))
 
     arrivals = _new_purchases(cleaning.with_category_key(_valid_rows(live), categories), date.min, "category_key")
-    return live.start(_side_by_side(offer=live.read("offer_conversions"), purchase=arrivals), outcomes.table, attribute)
+    both = _side_by_side(offer=live.read("offer_conversions"), purchase=arrivals)
+    return live.start(both, outcomes.table, take_in, on_later_date=lambda: attribute(spend.customers()))
 
 
 def _valid_rows(live: Live) -> DataFrame:
     raw = live.read("transactions").where(IS_ATTRIBUTABLE)
-    return cleaning.valid_transactions(raw, live.static.as_of, live.static.day_first)
+    return cleaning.valid_transactions(raw, date.max, live.static.day_first)
 
 
 def _new_purchases(valid: DataFrame, since: date, *details: str) -> DataFrame:

@@ -15,8 +15,8 @@ from cardpulse.sql_definitions import complete
 from cardpulse.streaming import engagement, transactions
 from cardpulse.streaming.incremental import JOURNAL_SLOTS
 from cardpulse.streaming.runtime import Live
-from tests.builders import AS_OF, arrow_table, bought, write_inputs
-from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, stop
+from tests.builders import AS_OF, arrow_table, bought, days_ago, write_inputs
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, data_files, rows_of, stop
 
 JOBS = [
     (transactions.clean_transactions, ["transactions"], "FROM clean_transactions"),
@@ -36,8 +36,15 @@ JOBS = [
 class StoppingLive(Live):
     """Fails after a batch has been written but before it is committed, so that the next run repeats it."""
 
-    def start(self, rows, table, on_batch):
-        return super().start(rows, table, lambda batch, batch_id: stop(on_batch(batch, batch_id)))
+    def start(self, rows, table, on_batch, on_later_date=None):
+        return super().start(rows, table, lambda batch, batch_id: stop(on_batch(batch, batch_id)), on_later_date)
+
+
+class StoppingOnLaterDate(Live):
+    """Fails after the table has been brought to a later date but before that is noted."""
+
+    def start(self, rows, table, on_batch, on_later_date=None):
+        return super().start(rows, table, on_batch, lambda: stop(on_later_date()))
 
 
 def deliver(inbox, feed: str, rows, number: int) -> None:
@@ -66,6 +73,38 @@ def test_live_table_equals_the_batch_result(spark, odd_data, tmp_path, job, feed
     assert_matches_sql(run_in_deliveries(spark, odd_data, tmp_path, job, feeds), complete(sql), odd_data)
 
 
+@pytest.mark.parametrize(("job", "feeds", "sql"), JOBS[2:], ids=[job.__name__ for job, _, _ in JOBS[2:]])
+def test_a_later_score_date_gives_the_batch_result_without_any_new_file(spark, odd_data, tmp_path, job, feeds, sql):
+    for feed in feeds:
+        deliver(tmp_path / "inbox", feed, pq.read_table(f"{odd_data}/{dataset_name(feed)}.parquet"), 0)
+    today = Live(str(tmp_path / "inbox"), CleanedFeeds(spark, odd_data), Warehouse(spark, str(tmp_path)), buckets=3)
+    earlier = rows_of(job(replace(today, static=CleanedFeeds(spark, odd_data, days_ago(100)))).result())
+    result = job(today).result()
+    assert rows_of(result) != earlier
+    assert_matches_sql(result, complete(sql), odd_data)
+
+
+def test_the_score_date_never_moves_back_not_even_after_a_stop(spark, tmp_path):
+    inputs, inbox = write_inputs(tmp_path / "in"), tmp_path / "inbox"
+
+    def on(day, kind=Live) -> Live:
+        return kind(str(inbox), CleanedFeeds(spark, inputs, day), Warehouse(spark, str(tmp_path)), buckets=2)
+
+    deliver(inbox, "transactions", arrow_table("transactions", [bought(1, 10, 2), bought(1, 5)]), 0)
+    assert rows_of(transactions.spend_velocity(on(days_ago(1))).result(), "current_spend") == [(10,)]
+    with pytest.raises(Stopped):
+        transactions.spend_velocity(on(AS_OF, StoppingOnLaterDate))
+    with pytest.raises(ValueError, match="new output folder"):
+        transactions.spend_velocity(on(days_ago(1)))
+    # The first of these repeats a purchase that arrived under the earlier date.
+    deliver(inbox, "transactions", arrow_table("transactions", [bought(1, 5), bought(1, 1)], 10), 1)
+    assert rows_of(transactions.spend_velocity(on(AS_OF)).result(), "current_spend") == [(16,)]
+
+    transactions.clean_transactions(on(days_ago(1))).result()
+    with pytest.raises(ValueError, match="new output folder"):
+        transactions.clean_transactions(on(AS_OF))
+
+
 def test_daily_counts_take_every_view_once(spark, odd_data, tmp_path):
     live_counts = run_in_deliveries(spark, odd_data, tmp_path, engagement.daily_engagement, ["offer_views"])
     assert_same_rows(live_counts, funnel.daily_views(CleanedFeeds(spark, odd_data).table("offer_views")))
