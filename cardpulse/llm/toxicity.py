@@ -78,28 +78,25 @@ def fit(
     key: str = "doc_id",
     text: str = "text",
     max_labelled: int = 20_000,
-    max_features: int = 4_096,
     sparsity: float = 0.3,
 ) -> SeverityModel:
     """Learn from ``labels``, which give some keys of ``docs`` an integer ``grade``: the higher, the more severe.
 
-    At most ``max_labelled`` labels are used, chosen by a hash of their key. Spark finds the ``max_features``
-    features that most clearly mark toxic texts, and only their counts in those texts are collected for the fit.
+    At most ``max_labelled`` distinct texts are used, chosen by their hash, and each counts once. Spark finds the
+    features that mark toxic texts, and only their counts in those texts are collected for the fit.
     Labels with a null are ignored, and of several for one key the most severe counts. With fewer than two grades
     there is nothing to learn, and the model flags no text.
     """
     graded = labels.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).dropna()
-    chosen = graded.groupBy("key").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("key"), "key")
     texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     with scratch_scope(docs.sparkSession):
-        sample = texts.join(F.broadcast(chosen.limit(max_labelled)), "key")
-        sample = materialize(sample.groupBy("key", "grade").agg(F.min("text").alias("text")))
+        sample = materialize(_distinct_sample(texts, graded, max_labelled))
         sizes = dict(sample.groupBy("grade").count().collect())
         grades = np.array(sorted(sizes) or [0])
         if len(grades) < 2:
             return SeverityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0), 0.0)
         toxic_share = 1 - sizes[min(sizes)] / sum(sizes.values())
-        features = _telling_features(sample, min(sizes), toxic_share, max_features)
+        features = _telling_features(sample, min(sizes), toxic_share)
         matrix, observed = _collect_matrix(sample, features)
     levels = np.searchsorted(grades, observed)
     weights, length_weight, thresholds = _fit_ordinal(matrix, levels, len(features), sparsity)
@@ -132,6 +129,18 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, text: str = "text", flag_f
     return where_computed(docs, valid_text(text), lambda texts: ~model.judge(texts, flag_from)[1])
 
 
+def _distinct_sample(texts: DataFrame, graded: DataFrame, size: int) -> DataFrame:
+    """``digest``, ``grade`` and ``text``. Copies get the grade of most of their keys, in a tie the more severe."""
+    digest = F.xxhash64("text")
+    by_key = graded.groupBy("key").agg(F.max("grade").alias("grade"))
+    labelled = texts.select("key", digest.alias("digest")).distinct().join(by_key, "key")
+    votes = labelled.groupBy("digest", "grade").agg(F.count("*").alias("votes"), F.min("key").alias("key"))
+    distinct = votes.groupBy("digest").agg(F.max(F.struct("votes", "grade", "key")).alias("winner"))
+    chosen = materialize(distinct.orderBy("digest").limit(size).select("digest", "winner.grade", "winner.key"))
+    found = texts.join(F.broadcast(chosen), "key").where(digest == F.col("digest"))
+    return found.groupBy("digest", "grade").agg(F.min("text").alias("text"))
+
+
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a feature, and each text's number of words."""
     words = Words(folded(texts), LETTERS_AND_DIGITS)
@@ -139,7 +148,7 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.tile(ragged.owners(words.offsets), 1 + len(STEM_BYTES)), hashes.view(np.int64), words.counts
 
 
-def _telling_features(sample: DataFrame, lowest_grade: int, toxic_share: float, limit: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, lowest_grade: int, toxic_share: float) -> np.ndarray:
     """The features whose texts are most clearly above the lowest grade more often than all texts are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +166,7 @@ def _telling_features(sample: DataFrame, lowest_grade: int, toxic_share: float,
     for_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
     evidence = F.when(share > toxic_share, F.sum("texts") * (share * F.log(share / toxic_share) + for_clean))
     telling = partial.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(limit)
-    return np.array(sorted(row.feature for row in best.collect()), np.int64)
+    return np.array(sorted(row.feature for row in telling.collect()), np.int64)
 
 
 def _collect_matrix(sample: DataFrame, features: np.ndarray) -> tuple[_SparseTexts, np.ndarray]:
@@ -167,7 +175,7 @@ def _collect_matrix(sample: DataFrame, features: np.ndarray) -> tuple[_SparseTex
         return [*(ragged.lists(part, matrix.offsets) for part in (matrix.columns, matrix.values)), matrix.log_lengths]
 
     rows = with_computed(sample, "text", compute, "columns array<int>, values array<float>, log_length double")
-    table = rows.drop("text").toArrow().sort_by("key")
+    table = rows.drop("text").toArrow().sort_by("digest")
     offsets = ragged.offsets_of(pc.list_value_length(table["columns"]).to_numpy())
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     return _SparseTexts(offsets, columns, values, table["log_length"].to_numpy()), table["grade"].to_numpy()

@@ -1,4 +1,5 @@
 import random
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -71,6 +72,31 @@ def test_labels_without_telling_words_flag_nothing(spark):
     assert column(judged, "toxic") == [False, False]
 
 
+def verdicts(spark, labelled, held_out, **options) -> list[bool]:
+    rows = table(spark, labelled)
+    return column(toxicity.with_severity(table(spark, held_out), toxicity.fit(rows, rows, **options)), "toxic")
+
+
+def with_insults(insults: list[str], seeds: range) -> list[tuple[int, str, int]]:
+    """A toxic text for each of the insults, which are made up for the test, and clean ones for the other seeds."""
+    pairs = zip_longest(seeds, insults, fillvalue="")
+    return [(seed, f"{prose(seed % 20, 40)} {seed} {insult}", int(bool(insult))) for seed, insult in pairs]
+
+
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    insults = [f"q{number:03}" for number in range(10)]
+    copies = [(key, f"{prose(77, 5_000)} {insults[0]}", 1) for key in range(5_000, 5_200)]
+    labelled, held_out = with_insults(insults * 10, range(900)) + copies, with_insults(insults, range(1_000, 1_100))
+    assert verdicts(spark, labelled, held_out) == [bool(grade) for *_, grade in held_out]
+
+
+def test_copies_take_one_place_in_the_sample_with_the_grade_of_most(spark):
+    copies = [(key, "good morning", int(key == 5_000)) for key in range(5_000, 9_000)]
+    labelled = with_insults(["grumpf"] * 5, range(49)) + copies
+    held_out = [*with_insults(["grumpf"], range(1_000, 1_002)), copies[-1]]
+    assert verdicts(spark, labelled, held_out, max_labelled=50) == [True, False, False]
+
+
 def test_held_out_accuracy_on_the_corpus(spark, large_data):
     docs, labels = (jobs.read_table(spark, large_data, name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
