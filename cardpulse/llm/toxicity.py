@@ -24,8 +24,8 @@ from cardpulse.sources.scratch import materialize, scratch_scope
 #: How many bytes at the beginning of a word make a feature of their own.
 STEM_BYTES = (4, 5, 6, 7)
 
-#: The log-likelihood ratio that a feature needs. An irrelevant one reaches it at most once in a thousand times.
-_LEAST_EVIDENCE = 7.0
+#: So many features join the fit at once, or as many as it has already. The others wait for the next pass.
+_FEATURES_AT_ONCE = 2_048
 _COUNTING_BYTES = 1 << 20
 
 
@@ -82,8 +82,11 @@ def fit(
 ) -> SeverityModel:
     """Learn from ``labels``, which give some keys of ``docs`` an integer ``grade``: the higher, the more severe.
 
-    At most ``max_labelled`` distinct texts are used, chosen by their hash, and each counts once. Spark finds the
-    features that mark toxic texts, and only their counts in those texts are collected for the fit.
+    At most ``max_labelled`` distinct texts are used, chosen by their hash, and each counts once. The penalty
+    ``sparsity`` alone decides which of their features get a weight: Spark sums the loss's slope for all of them,
+    those that would lower the penalised loss join the fit, and that is repeated until there is no such feature left.
+    Only the counts of the features that have joined are collected.
+
     Labels with a null are ignored, and of several for one key the most severe counts. With fewer than two grades
     there is nothing to learn, and the model flags no text.
     """
@@ -91,15 +94,19 @@ def fit(
     texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     with scratch_scope(docs.sparkSession):
         sample = materialize(_distinct_sample(texts, graded, max_labelled))
-        sizes = dict(sample.groupBy("grade").count().collect())
-        grades = np.array(sorted(sizes) or [0])
+        features = np.empty(0, np.int64)
+        matrix, digests, observed = _collect_matrix(sample, features)
+        grades, levels = np.unique(observed if len(observed) else [0], return_inverse=True)
         if len(grades) < 2:
-            return SeverityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0), 0.0)
-        toxic_share = 1 - sizes[min(sizes)] / sum(sizes.values())
-        features = _telling_features(sample, min(sizes), toxic_share)
-        matrix, observed = _collect_matrix(sample, features)
-    levels = np.searchsorted(grades, observed)
-    weights, length_weight, thresholds = _fit_ordinal(matrix, levels, len(features), sparsity)
+            return SeverityModel(grades, np.empty(0), features, np.empty(0), 0.0)
+        while True:
+            weights, length_weight, thresholds = _fit_ordinal(matrix, levels, len(features), sparsity)
+            pulls, curvatures = _pulls(matrix.scores(weights, length_weight), levels, thresholds)
+            wanted = _wanted_features(sample, digests, pulls, curvatures, features, sparsity)
+            if not len(wanted):
+                break
+            features = np.union1d(features, wanted)
+            matrix, _, _ = _collect_matrix(sample, features)
     used = weights > 1e-4
     return SeverityModel(grades, thresholds, features[used], weights[used], length_weight)
 
@@ -148,28 +155,52 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.tile(ragged.owners(words.offsets), 1 + len(STEM_BYTES)), hashes.view(np.int64), words.counts
 
 
-def _telling_features(sample: DataFrame, lowest_grade: int, toxic_share: float) -> np.ndarray:
-    """The features whose texts are most clearly above the lowest grade more often than all texts are."""
+def _pulls(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How fast each text's loss falls as its score rises, and that loss's second derivative."""
+    bounds = np.r_[-np.inf, thresholds, np.inf]
+    below, above = sigmoid(bounds[levels] - scores), sigmoid(scores - bounds[levels + 1])
+    return below - above, below * (1 - below) + above * (1 - above)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted_features(
+    sample: DataFrame,
+    digests: np.ndarray,
+    pulls: np.ndarray,
+    curvatures: np.ndarray,
+    fitted: np.ndarray,
+    sparsity: float,
+) -> np.ndarray:
+    """The features to fit next. There are none only if no weight beyond the ``fitted`` ones would repay its penalty.
+
+    Those that promise the largest gain go first. Room that is left goes to those that are halfway there, which
+    saves passes.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[piece] for batch in batches for piece in pieces(batch["text"], _COUNTING_BYTES)):
             owners, hashes, _ = _occurrences(part["text"])
             found = pa.array(hashes).dictionary_encode()
-            entries = np.sort(owners << 32 | found.indices.to_numpy())
-            entries = entries[np.diff(entries, prepend=-1) > 0]
-            columns, is_toxic = entries & 0xFFFFFFFF, (part["grade"].to_numpy() > lowest_grade)[entries >> 32]
-            texts, toxic = (np.bincount(some, minlength=len(found.dictionary)) for some in (columns, columns[is_toxic]))
-            yield pa.record_batch({"feature": found.dictionary, "texts": texts, "toxic": toxic})
-
-    partial = map_batches(sample, count, "feature long, texts long, toxic long")
-    share = F.sum("toxic") / F.sum("texts")
-    for_clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
-    evidence = F.when(share > toxic_share, F.sum("texts") * (share * F.log(share / toxic_share) + for_clean))
-    telling = partial.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
-    return np.array(sorted(row.feature for row in telling.collect()), np.int64)
-
+            entries, counts = np.unique(owners << 32 | found.indices.to_numpy(), return_counts=True)
+            rows, columns = np.searchsorted(digests, part["digest"].to_numpy())[entries >> 32], entries & 0xFFFFFFFF
+            # Multiples of one power of two add up exactly, so the model does not depend on the partitioning.
+            pull, curvature = (
+                np.bincount(columns, np.rint(terms * 2**28), len(found.dictionary)) / 2**28
+                for terms in (pulls[rows] * np.sqrt(counts), curvatures[rows] * counts)
+            )
+            sums = pa.record_batch({"feature": found.dictionary, "pull": pull, "curvature": curvature})
+            yield sums.filter(pc.invert(pc.is_in(found.dictionary, pa.array(fitted))))
+
+    partial = map_batches(sample, add_up, "feature long, pull double, curvature double")
+    totals = partial.groupBy("feature").agg(F.sum("pull").alias("pull"), F.sum("curvature").alias("curvature"))
+    promise = (F.col("pull") - sparsity) / F.sqrt(F.col("curvature") + 1)
+    ranked = totals.where(F.col("pull") > sparsity / 2).orderBy(promise.desc(), "feature")
+    best = ranked.limit(max(_FEATURES_AT_ONCE, len(fitted))).collect()
+    return np.array([row.feature for row in best] if best and best[0].pull > sparsity else [], np.int64)
+
+
+def _collect_matrix(sample: DataFrame, features: np.ndarray) -> tuple[_SparseTexts, np.ndarray, np.ndarray]:
+    """The counts of ``features`` in the texts, and the texts' digests and grades, all in the order of the digests."""
 
-def _collect_matrix(sample: DataFrame, features: np.ndarray) -> tuple[_SparseTexts, np.ndarray]:
     def compute(texts: pa.Array) -> list:
         matrix = _SparseTexts.of(texts, features)
         return [*(ragged.lists(part, matrix.offsets) for part in (matrix.columns, matrix.values)), matrix.log_lengths]
@@ -178,7 +209,8 @@ def _collect_matrix(sample: DataFrame, features: np.ndarray) -> tuple[_SparseTex
     table = rows.drop("text").toArrow().sort_by("digest")
     offsets = ragged.offsets_of(pc.list_value_length(table["columns"]).to_numpy())
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return _SparseTexts(offsets, columns, values, table["log_length"].to_numpy()), table["grade"].to_numpy()
+    log_lengths, digests, grades = (table[name].to_numpy() for name in ("log_length", "digest", "grade"))
+    return _SparseTexts(offsets, columns, values, log_lengths), digests, grades
 
 
 def _fit_ordinal(

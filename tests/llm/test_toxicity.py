@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.llm import jobs, toxicity
 from cardpulse.sources.scratch import small_table
-from tests.llm.texts import ODD_TEXTS, column, documents, prose
+from tests.llm.texts import ODD_TEXTS, column, documents, edited, prose
 
 # Stand-ins for insults of rising severity, made up for the test.
 INSULTS = {0: [], 1: ["grumpf", "snarkle"], 2: ["blorgh", "crudwick"], 5: ["vrathsk", "skrunge"]}
@@ -97,6 +97,21 @@ def test_copies_take_one_place_in_the_sample_with_the_grade_of_most(spark):
     assert verdicts(spark, labelled, held_out, max_labelled=50) == [True, False, False]
 
 
+@pytest.mark.parametrize("n_edits", [0, 1], ids=["exact copies", "near copies"])
+def test_a_toxic_group_with_a_third_of_the_rows_changes_no_other_verdict(spark, n_edits):
+    insults, text = [f"q{number:03}" for number in range(13)], prose(77, 200)
+    labelled, held_out = with_insults(insults * 5, range(600)), with_insults(insults, range(1_000, 1_100))
+    group = [(key, f"{edited(text, key, n_edits)} {insults[0]}", 1) for key in range(5_000, 5_300)]
+    truth = [bool(grade) for *_, grade in held_out]
+    assert verdicts(spark, labelled + group, held_out) == verdicts(spark, labelled, held_out) == truth
+
+
+def test_thousands_of_rare_insults_are_all_learned(spark):
+    insults = [f"{chr(ord('q') + number // 1_000)}{number % 1_000:03}" for number in range(4_201)]
+    labelled, held_out = with_insults(insults * 2, range(16_000)), with_insults(insults, range(20_000, 25_000))
+    assert verdicts(spark, labelled, held_out) == [bool(grade) for *_, grade in held_out]
+
+
 def test_held_out_accuracy_on_the_corpus(spark, large_data):
     docs, labels = (jobs.read_table(spark, large_data, name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
