@@ -19,6 +19,9 @@ JOBS = (
     jobs.formatted_conversations,
     jobs.token_round_trip,
     jobs.training_batches,
+    jobs.source_divergence_audit,
+    jobs.compressed_embeddings,
+    jobs.token_counts,
 )
 
 

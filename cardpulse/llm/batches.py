@@ -70,7 +70,7 @@ def gathered[Batch: (pa.Array, pa.RecordBatch)](batches: Iterator[Batch], about_
         yield group
 
 
-def valid_text(text: str) -> Column:
+def valid_text(text: Column | str) -> Column:
     """A text as Arrow's string functions need it: empty for null, and U+FFFD for bytes that are no UTF-8."""
     return F.make_valid_utf8(or_empty(text))
 

@@ -3,6 +3,8 @@
 The folder holds the Parquet datasets ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,16 @@ from cardpulse.llm import (
     neighbours,
     packing,
     quality,
+    source_divergence,
+    token_lengths,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from cardpulse.llm.url_filter import ALLOW, BLOCK, UrlRule
 from cardpulse.llm.vocabulary import read_ranks
+from cardpulse.operators.skew import skewed_lookup
+from cardpulse.sources.scratch import materialize
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -129,3 +136,33 @@ def batches_of(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 def training_batches(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents, dealt into batches that need the least padding."""
     return batches_of(read_documents(spark, data_dir), ranks_path)
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from that of every other source of its language, and what it overuses."""
+    return source_divergence.audit(read_documents(spark, data_dir))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every usable vector, with what it and its label lose by that, and the codebooks' digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.fit(vectors)
+    coded = materialize(vector_codes.encode(vectors, codebooks).where("code IS NOT NULL").drop("embedding"))
+    by_label = coded.groupBy("label").agg(F.expr("if(every(error IS NOT NULL), try_sum(error), NULL) AS label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return skewed_lookup(coded, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, limit: int = 2_048
+) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for a context of ``limit`` tokens."""
+    counter = token_lengths.TokenCounter.read(tokenizer_path)
+    return token_lengths.with_token_counts(read_documents(spark, data_dir), counter).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+    )

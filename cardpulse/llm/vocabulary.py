@@ -7,15 +7,19 @@ from pathlib import Path
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 
 
+def locate(path: str | None, default_name: str) -> str:
+    """``path`` or, without one, the file ``default_name`` in the folder that ``TOKENIZER_DIR`` names."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of a tokenizer file, or set TOKENIZER_DIR to a folder with {default_name}")
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """Each token's bytes and its rank, which is also its id. Only the submitting process needs the file.
 
     Without a path it is the multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names.
     """
-    if path is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"give the path of a rank file, or set TOKENIZER_DIR to a folder with {MULTILINGUAL}")
-        path = os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL)
+    path = locate(path, MULTILINGUAL)
     lines = [line.split() for line in Path(path).read_bytes().splitlines() if line]
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if any(bytes([byte]) not in ranks for byte in range(256)):
