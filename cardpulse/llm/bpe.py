@@ -32,6 +32,11 @@ class Tokenizer:
     def __reduce__(self):
         return Tokenizer, (self.ranks,)
 
+    @property
+    def n_ids(self) -> int:
+        """One more than the greatest id, and so an id that is free for padding."""
+        return max(self.ranks.values()) + 1
+
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them.
 
@@ -77,17 +82,21 @@ class Tokenizer:
         return self._tokens.fill_null("\ufffd".encode())
 
 
-def encode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", packed: bool = False) -> DataFrame:
+def encode(
+    rows: DataFrame, tokenizer: Tokenizer, text: str = "text", packed: bool = False, id_bytes: int = ID_BYTES
+) -> DataFrame:
     """Add ``token_ids``, the ids that the tiktoken library gives for the whole text without special tokens.
 
-    They are an array, or with ``packed`` little-endian unsigned 32-bit integers, as token files hold them. A null
-    or empty text has no ids. Every row is kept, repeated ones too, and an existing ``token_ids`` is replaced.
+    They are an array, or with ``packed`` little-endian unsigned integers of ``id_bytes``, as token files hold them. A
+    null or empty text has no ids. Every row is kept, repeated ones too, and an existing ``token_ids`` is replaced.
     """
+    if tokenizer.n_ids > 256**id_bytes:
+        raise ValueError(f"{tokenizer.n_ids} ids do not fit in {id_bytes} bytes")
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         ids, offsets = shared.value.encode_batch(texts)
-        return [ragged.binaries(ids, offsets) if packed else ragged.lists(ids, offsets)]
+        return [ragged.binaries(ids.astype(f"<u{id_bytes}"), offsets) if packed else ragged.lists(ids, offsets)]
 
     column = "token_ids binary" if packed else "token_ids array<int>"
     return with_computed(rows, valid_text(text), compute, column, _PIECE_BYTES)

@@ -129,12 +129,15 @@ def language_predictions(spark: SparkSession, data_dir: str, ranks_path: str | N
 
 
 def batches_of(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """The length bucket, batch and slot of every sequence of the documents' BPE tokens."""
-    return packing.plan_batches(bpe.count_tokens(docs, bpe.Tokenizer.read(ranks_path)))
+    """Padded batches of the documents' BPE tokens, each id in as few bytes as the vocabulary allows."""
+    tokenizer = bpe.Tokenizer.read(ranks_path)
+    id_bytes = 2 if tokenizer.n_ids < 2**16 else 4
+    encoded = bpe.encode(docs, tokenizer, packed=True, id_bytes=id_bytes)
+    return packing.pack(encoded, pad_id=tokenizer.n_ids, id_bytes=id_bytes).withColumnRenamed("keys", "doc_ids")
 
 
 def training_batches(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """All documents, dealt into batches that need the least padding."""
+    """The tokens of all documents, in batches that need the least padding."""
     return batches_of(read_documents(spark, data_dir), ranks_path)
 
 

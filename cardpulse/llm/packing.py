@@ -1,22 +1,31 @@
-"""Training batches with the least padding: optimal length buckets, and a token budget within each."""
+"""Training batches with the least padding: optimal length buckets, and a token budget within each.
+
+Documents are cut into sequences, which are stored with their ids, so nothing is tokenised twice. The histogram and the
+sizes of the *shards* into which each bucket is hashed come from the narrow columns of that table. The ids are then
+shuffled once, to their shard, where a row's number gives its batch. Only a batch that spans two shards moves again.
+"""
 
 import math
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cardpulse.llm.expressions import constant
+from cardpulse.llm import ragged
+from cardpulse.llm.batches import with_computed
+from cardpulse.llm.expressions import constant, let
+from cardpulse.operators.skew import GROUPING_SHARE, find_heavy_keys
 from cardpulse.sources.scratch import materialize
 
-#: Ways into which each bucket is split for numbering, so that no task sorts a whole bucket.
-SHARDS = 1_024
+#: A shard holds about so many tokens, or as many more as keep the number of shards within the bound.
+SHARD_TOKENS = 1 << 21
+MAX_SHARDS = 1 << 19
 MAX_BUCKETS = 256
 
-#: Equal sequences are numbered in runs of so many, which are dealt over the shards.
-_RUN_ROWS = 1_024
-
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` rising lengths that need the least padding, if each sequence is padded to the next.
@@ -56,90 +65,137 @@ def plan_batches(
     n_buckets: int = 16,
     token_budget: int = 65_536,
 ) -> DataFrame:
-    """Give every token of every document a place in a batch. One row per sequence:
+    """Where :func:`pack` would put documents of these lengths, to judge settings by. One row per sequence:
 
-    - ``key``, ``token_start`` (from 0) and ``n_tokens``. A document beyond ``max_length`` is cut, never truncated.
-    - ``bucket`` (from 0) and its ``padded_length``.
-    - ``batch_id`` (from 0, without gaps) and ``slot``, the row in the batch. A batch holds sequences of one bucket
-      in a reproducible pseudo-random order, and as many as fit ``token_budget``; only a bucket's last holds fewer.
+    - ``key``, ``token_start`` (from 0) and ``n_tokens``.
+    - ``bucket`` and its ``padded_length``, ``batch_id``, and ``slot``, the row in the batch.
 
     A document whose length is null or not positive gets one row with no tokens and nulls for the rest. Repeated
-    rows and rows without a key each get their place, equal ones side by side, and other columns are ignored.
+    rows and rows without a key each get their place, and other columns are ignored.
     """
-    if not (0 < max_length <= token_budget and 0 < n_buckets <= MAX_BUCKETS):
-        raise ValueError(f"max_length must be from 1 to token_budget, and n_buckets from 1 to {MAX_BUCKETS}")
+    _check_limits(max_length, n_buckets, token_budget)
     total = F.greatest(F.col(length).cast("long"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
     n_tokens = F.least(F.col("total") - F.col("token_start"), F.lit(max_length))
-    sequences = materialize(
+    sequences = _stored(
         docs.select(F.col(key).alias("key"), total.alias("total"))
         .withColumn("token_start", F.explode(starts))
         .select("key", "token_start", n_tokens.alias("n_tokens"))
     )
-    filled = sequences.where("n_tokens > 0")
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, n_buckets)
-    sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
-    rows_per_batch = [token_budget // boundary for boundary in boundaries]
-    first_batch = np.cumsum([0, *(math.ceil(size / rows) for size, rows in zip(sizes, rows_per_batch, strict=True))])
-
-    def of_bucket(values: list[int]) -> Column:
-        return F.get(constant(values, "array<long>"), "bucket")
-
-    bucket = F.size(F.filter(constant(boundaries, "array<long>"), lambda boundary: boundary < F.col("n_tokens")))
-    batch_in_bucket = F.call_function("div", "position", of_bucket(rows_per_batch))
-    placed = _numbered(filled.withColumn("bucket", bucket)).select(
-        *sequences.columns,
-        "bucket",
-        of_bucket(boundaries).alias("padded_length"),
-        (of_bucket(first_batch.tolist()) + batch_in_bucket).alias("batch_id"),
-        (F.col("position") % of_bucket(rows_per_batch)).alias("slot"),
+    placed = _placed(sequences.where("n_tokens > 0"), n_buckets, token_budget)
+    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True).select(
+        F.col("key").alias(key), "token_start", "n_tokens", "bucket", "padded_length", "batch_id", "slot"
     )
-    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True).withColumnRenamed("key", key)
 
 
-def padded_batches(
-    plan: DataFrame, docs: DataFrame, pad_id: int, key: str = "doc_id", token_ids: str = "token_ids"
+def pack(
+    docs: DataFrame,
+    pad_id: int,
+    key: str = "doc_id",
+    token_ids: str = "token_ids",
+    id_bytes: int = 4,
+    max_length: int = 4_096,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
 ) -> DataFrame:
-    """Fill a :func:`plan_batches` with ids: ``batch_id``, ``input_ids`` (a padded row per slot) and ``lengths``.
+    """Put every token of every document into a batch. One row per batch, which :func:`as_matrix` unpacks:
+
+    - ``batch_id`` (from 0, without gaps), ``bucket`` (from 0) and its ``padded_length``.
+    - ``input_ids``: for each slot, a padded row of little-endian unsigned integers of ``id_bytes`` bytes.
+    - ``lengths``, ``keys``, ``digests`` and ``token_starts``: for each slot, how many of its ids are real, the key of
+      their document and a hash of all its ids, and where in the document they begin.
 
-    A document's ids are joined to all its sequences at once and cut there, so each token is moved only twice.
-    Here a key must stand for one text, and rows without a key are left out.
+    ``token_ids`` is an array, or packed like a row. A document beyond ``max_length`` is cut, never truncated. A batch
+    holds sequences of one bucket, as many as fit ``token_budget``; only a bucket's last holds fewer. Their order is
+    pseudo-random, and the same in every run unless thousands of rows are equal.
+
+    Rows that repeat a key or have none each keep their own ids, and the digest tells them apart. A row with null or
+    no ids is in no batch, a null among the ids is ``pad_id``, and other columns are ignored.
     """
-    places = F.collect_list(F.struct("token_start", "n_tokens", "padded_length", "batch_id", "slot")).alias("places")
-    planned = plan.where("n_tokens > 0").groupBy(F.col(key).alias("key")).agg(places)
-    ids = docs.select(F.col(key).alias("key"), F.col(token_ids).alias("ids")).dropDuplicates(["key"])
-    start, length, padded_length = (F.col(name).cast("int") for name in ("token_start", "n_tokens", "padded_length"))
-    row = F.concat(F.slice("ids", start + 1, length), F.array_repeat(F.lit(pad_id), padded_length - length))
-    return (
-        ids.join(planned, "key")
-        .select("ids", F.inline("places"))
-        .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "n_tokens", row.alias("ids")))).alias("rows"))
-        .select("batch_id", F.col("rows.ids").alias("input_ids"), F.col("rows.n_tokens").alias("lengths"))
+    _check_limits(max_length, n_buckets, token_budget)
+    padding, step = pad_id.to_bytes(id_bytes, "little"), max_length * id_bytes
+
+    def cut(ids: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(step)), lambda at: F.substring(ids, at, step))
+
+    rows = _packed(docs.select(F.col(key).alias("key"), F.col(token_ids).alias("ids")), pad_id, id_bytes)
+    sequences = _stored(
+        rows.where(F.length("ids") > 0)
+        .withColumn("digest", F.xxhash64("ids"))
+        .select("key", "digest", F.posexplode(let(F.col("ids"), cut)).alias("part", "ids"))
+        .withColumn("token_start", F.col("part").cast("long") * max_length)
+        .select("key", "digest", "token_start", F.expr(f"int(length(ids) div {id_bytes}) AS n_tokens"), "ids")
+    )
+    placed, batch = _placed(sequences, n_buckets, token_budget), ["batch_id", "bucket", "padded_length"]
+    padded = F.rpad("ids", F.col("padded_length").cast("int") * id_bytes, F.lit(padding)).alias("ids")
+    slots = F.sort_array(F.collect_list(F.struct("slot", "n_tokens", "key", "digest", "token_start", padded)))
+    in_one_shard = placed.where("NOT spans_shards").groupBy("shard", *batch).agg(slots.alias("slots")).drop("shard")
+    return in_one_shard.union(placed.where("spans_shards").groupBy(batch).agg(slots)).selectExpr(
+        *batch,
+        "slots.ids AS input_ids",
+        "slots.n_tokens AS lengths",
+        "slots.key AS keys",
+        "slots.digest AS digests",
+        "slots.token_start AS token_starts",
     )
 
 
-def _numbered(sequences: DataFrame) -> DataFrame:
-    """Add ``position``, from 0 in each bucket. The broadcast has at most ``MAX_BUCKETS * SHARDS`` rows.
+def as_matrix(batch: Row | Mapping) -> np.ndarray:
+    """The ids of a row of :func:`pack`, with a row for each slot."""
+    rows, width = batch["input_ids"], batch["padded_length"]
+    return np.frombuffer(b"".join(rows), f"<u{len(rows[0]) // width}").reshape(len(rows), width)
 
-    Equal sequences are counted before they are shuffled, so a key that holds most of the rows fills no shard.
+
+def _check_limits(max_length: int, n_buckets: int, token_budget: int) -> None:
+    if not (0 < max_length <= token_budget and 0 < n_buckets <= MAX_BUCKETS):
+        raise ValueError(f"max_length must be from 1 to token_budget, and n_buckets from 1 to {MAX_BUCKETS}")
+
+
+def _packed(rows: DataFrame, pad_id: int, id_bytes: int) -> DataFrame:
+    def compute(lists: pa.Array) -> list[pa.Array]:
+        ids = lists.flatten().fill_null(pad_id).cast(f"uint{8 * id_bytes}").to_numpy()
+        return [ragged.binaries(ids, ragged.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()))]
+
+    is_array = isinstance(rows.schema["ids"].dataType, ArrayType)
+    return with_computed(rows, "ids", compute, "ids binary") if is_array else rows
+
+
+def _stored(sequences: DataFrame) -> DataFrame:
+    """Store the sequences with a ``draw``, by which they are ordered, and a ``row_no`` that tells equal ones apart."""
+    draw = F.xxhash64(*sequences.drop("ids").columns)
+    return materialize(sequences.withColumns({"draw": draw, "row_no": F.monotonically_increasing_id()}))
+
+
+def _placed(sequences: DataFrame, n_buckets: int, token_budget: int) -> DataFrame:
+    """Add ``bucket``, ``padded_length``, ``shard``, ``batch_id``, ``slot`` and whether the batch ``spans_shards``.
+
+    The broadcast has a row for each shard, so at most ``MAX_SHARDS + MAX_BUCKETS``.
     """
-    identity = ["key", "token_start", "n_tokens", "skipped"]
-    draw, copies = F.xxhash64(*identity), F.col("copies")
-    runs = (
-        sequences.groupBy(sequences.columns)
-        .count()
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_RUN_ROWS))))
-        .withColumn("copies", F.least(F.col("count") - F.col("skipped"), F.lit(_RUN_ROWS)))
-        .withColumn("shard", F.pmod(draw, F.lit(SHARDS)))
-    )
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    boundaries = optimal_boundaries(histogram, n_buckets)
+    sizes = np.bincount(np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
+    rows_per_batch = [token_budget // boundary for boundary in boundaries]
+    first_batch = np.cumsum([0, *(math.ceil(size / rows) for size, rows in zip(sizes, rows_per_batch, strict=True))])
+    n_shards = np.ceil(sizes * boundaries / max(SHARD_TOKENS, np.dot(sizes, boundaries) / MAX_SHARDS)).astype(int)
 
-    def copies_before(order: WindowSpec) -> Column:
-        return F.sum(copies).over(order.rowsBetween(Window.unboundedPreceding, 0)) - copies
+    def of_bucket(values: list[int]) -> Column:
+        return F.get(constant(values, "array<long>"), "bucket")
 
-    shards = runs.groupBy("bucket", "shard").agg(F.sum(copies).alias("copies"))
-    offsets = shards.withColumn("before", copies_before(Window.partitionBy("bucket").orderBy("shard"))).drop("copies")
-    first = F.col("before") + copies_before(Window.partitionBy("bucket", "shard").orderBy(draw, *identity))
-    placed = runs.join(F.broadcast(offsets), ["bucket", "shard"]).withColumn("first", first)
-    return placed.withColumn("position", F.explode(F.sequence("first", F.col("first") + copies - 1)))
+    is_heavy = find_heavy_keys(sequences, ["draw"], GROUPING_SHARE)
+    dealt_by = F.col("draw") if is_heavy is None else F.when(is_heavy, F.xxhash64("row_no")).otherwise(F.col("draw"))
+    bucket = F.size(F.filter(constant(boundaries, "array<long>"), lambda boundary: boundary < F.col("n_tokens")))
+    dealt = sequences.withColumn("bucket", bucket).withColumn("shard", F.pmod(dealt_by, of_bucket(n_shards.tolist())))
+    shards = dealt.groupBy("bucket", "shard").agg(F.count("*").alias("size"))
+    shards = shards.withColumn("stop", F.sum("size").over(Window.partitionBy("bucket").orderBy("shard")))
+    number = F.row_number().over(Window.partitionBy("bucket", "shard").orderBy("draw", "row_no")) - 1
+    numbered = dealt.withColumn("number", number).join(F.broadcast(shards), ["bucket", "shard"])
+
+    position, rows = F.expr("stop - size + number"), of_bucket(rows_per_batch)
+    first_of_batch = F.col("number") - position % rows
+    return numbered.select(
+        *dealt.columns,
+        of_bucket(boundaries).alias("padded_length"),
+        (of_bucket(first_batch.tolist()) + F.call_function("div", position, rows)).alias("batch_id"),
+        (position % rows).alias("slot"),
+        ((first_of_batch < 0) | (first_of_batch + rows > F.col("size"))).alias("spans_shards"),
+    )

@@ -35,10 +35,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         assert rows_of(docs, "doc_id", "text") == sorted(row[:2] for row in left)
     batches = corpus_pipeline.run(spark, folder)
     assert rows_of(batches) == rows_of(corpus_pipeline.pack(spark, docs, folder))
-    assert rows_of(batches.where("token_start = 0"), "doc_id") == [row[:1] for row in CLEAN]
+    sequences = batches.selectExpr("inline(arrays_zip(doc_ids, token_starts)) AS (doc_id, token_start)")
+    assert rows_of(sequences.where("token_start = 0"), "doc_id") == [row[:1] for row in CLEAN]
 
 
-@pytest.mark.parametrize(("number", "n_rows"), [(0, 0), (1, 4), (2, 3), (3, 4)])
+@pytest.mark.parametrize(("number", "n_rows"), [(0, 0), (1, 4), (2, 3), (3, 1)])
 def test_each_stage_takes_nulls_and_repeats_that_no_earlier_one_removed(spark, folder, number, n_rows):
     docs = small_table(spark, [(1, None, None), (1, None, None), (2, "", None), (None, "text", None)], COLUMNS)
     assert len(corpus_pipeline.STAGES[number][1](spark, docs, folder).collect()) == n_rows

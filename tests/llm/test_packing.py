@@ -1,4 +1,5 @@
 import random
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardpulse.llm import bpe, jobs, packing
-from cardpulse.llm.packing import optimal_boundaries, padded_batches, plan_batches
+from cardpulse.llm.packing import as_matrix, optimal_boundaries, pack, plan_batches
 from cardpulse.sources.scratch import small_table
+from tests.llm.plans import plan_of
 from tests.support import rows_of
 
 
@@ -22,6 +24,18 @@ def lengths(spark, rows):
     return small_table(spark, rows, "doc_id long, n_tokens int")
 
 
+def documents_in(batches: list, pad_id: int) -> Counter:
+    """How often the batches hold each key with each whole list of ids. Also checks the padding."""
+    sequences, found = defaultdict(Counter), Counter()
+    for batch in batches:
+        for row, size, key, digest, start in zip(as_matrix(batch).tolist(), *batch[4:], strict=True):
+            assert set(row[size:]) <= {pad_id}
+            sequences[key, digest][start, tuple(row[:size])] += 1
+    for (key, _), parts in sequences.items():
+        (found[key, tuple(token for _, ids in sorted(parts) for token in ids)],) = set(parts.values())
+    return found
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=10), st.integers(1, 6))
 def test_no_choice_of_boundaries_pads_less(histogram, n_buckets):
@@ -32,7 +46,8 @@ def test_no_choice_of_boundaries_pads_less(histogram, n_buckets):
     assert padding(histogram, boundaries) == min(padding(histogram, choice) for choice in choices)
 
 
-def test_every_token_has_one_place_and_batches_are_full_with_a_third_of_equal_lengths(spark):
+def test_every_token_has_one_place_and_batches_are_full_with_a_third_of_equal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2_000)
     draw = random.Random(1)
     docs = [(key, 17 if key % 3 == 0 else int(draw.lognormvariate(3, 1)) + 1) for key in range(3_000)] + [(-1, 100_001)]
     options = {"max_length": 100, "n_buckets": 5, "token_budget": 450}
@@ -55,10 +70,11 @@ def test_every_token_has_one_place_and_batches_are_full_with_a_third_of_equal_le
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_key_with_a_third_of_the_rows_fills_no_shard(spark, hot_key):
-    columns = [f"if(id % 3 = 0, {hot_key}, id) AS key", "0 AS token_start", "9 AS n_tokens", "0 AS bucket"]
-    numbered = packing._numbered(spark.range(150_000).selectExpr(*columns))
-    shards, positions = numbered.select("shard", "position").toArrow().to_pydict().values()
+def test_a_key_with_a_third_of_the_rows_fills_no_shard(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 9_000)
+    rows = spark.range(150_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "9 AS n_tokens")
+    placed = packing._placed(packing._stored(rows), n_buckets=1, token_budget=90)
+    shards, positions = placed.selectExpr("shard", "10 * batch_id + slot").toArrow().to_pydict().values()
     assert sorted(positions) == list(range(150_000))
     assert max(Counter(shards).values()) < 5_000
 
@@ -80,23 +96,42 @@ def test_odd_lengths_repeats_and_clashing_columns(spark):
     assert rows_of(plan.dropna(subset="slot"), "batch_id", "slot") == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)]
 
 
-def test_padded_batches_hold_the_ids_in_their_slots(spark):
-    rows = [(1, [1, 2, 3, 4, 5]), (2, [6, 7, 8]), (3, [9]), (3, [9]), (4, []), (5, None)]
-    docs = small_table(spark, rows, "doc_id long, token_ids array<int>").withColumn("n_tokens", F.size("token_ids"))
-    plan = plan_batches(docs, max_length=4, n_buckets=2, token_budget=8)
-    filled = [(batch, sorted(zip(ids, sizes))) for batch, ids, sizes in rows_of(padded_batches(plan, docs, pad_id=0))]
-    assert filled == [(0, [([5], 1), ([9], 1), ([9], 1)]), (1, [([1, 2, 3, 4], 4), ([6, 7, 8, 0], 3)])]
+def test_batches_hold_the_padded_ids_in_their_slots(spark):
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [6, None, 8]), (3, [9]), (3, [9]), (4, []), (5, None)]
+    docs = small_table(spark, rows, "doc_id long, token_ids array<int>")
+    docs = docs.withColumns(dict.fromkeys(["key", "ids", "slot", "bucket", "n_tokens"], F.lit("mine")))
+    batches = sorted(pack(docs, pad_id=0, max_length=4, n_buckets=2, token_budget=8).collect())
+    filled = [(batch.batch_id, sorted(zip(as_matrix(batch).tolist(), batch.lengths))) for batch in batches]
+    assert filled == [(0, [([5], 1), ([9], 1), ([9], 1)]), (1, [([1, 2, 3, 4], 4), ([6, 0, 8, 0], 3)])]
+
+
+def test_every_document_can_be_rebuilt_whatever_its_key_and_its_ids_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 500)
+    draw = random.Random(2)
+    rows = [(draw.choice([None, 1, key]), draw.choices(range(65_000), k=draw.randint(1, 50))) for key in range(600)]
+    rows += [*rows[:50], (-1, list(range(5_000)))]
+    docs = small_table(spark, rows, "doc_id long, token_ids array<int>")
+    options = {"pad_id": 65_001, "id_bytes": 2, "max_length": 20, "n_buckets": 3, "token_budget": 70}
+    packed = pack(docs, **options)
+    batches = sorted(packed.collect())
+    assert documents_in(batches, 65_001) == Counter((key, tuple(ids)) for key, ids in rows)
+    assert [batch.batch_id for batch in batches] == list(range(len(batches)))
+    for batch, following in zip(batches, batches[1:]):
+        assert len(batch.input_ids) == 70 // batch.padded_length or batch.bucket != following.bucket
+    assert len(re.findall(r"FileScan parquet \[[^]]*ids#", plan_of(packed).split("Initial Plan")[0])) == 1
+    assert sorted(pack(docs.repartition(3), **options).collect()) == batches
 
 
 def test_empty_table_and_impossible_budget(spark):
     assert plan_batches(lengths(spark, [])).collect() == []
+    assert pack(small_table(spark, [], "doc_id long, token_ids binary"), pad_id=0).collect() == []
     with pytest.raises(ValueError, match="token_budget"):
         plan_batches(lengths(spark, []), max_length=10, token_budget=9)
 
 
 def test_job_packs_all_tokens_with_little_padding(spark, small_data):
-    counted = bpe.count_tokens(jobs.read_table(spark, small_data, "documents"), bpe.Tokenizer.read())
-    plan = jobs.training_batches(spark, small_data)
-    assert rows_of(plan.groupBy("doc_id").sum("n_tokens")) == rows_of(counted, "doc_id", "n_tokens")
-    tokens, padded = plan.agg(F.sum("n_tokens"), F.sum("padded_length")).first()
-    assert padded < 1.15 * tokens
+    docs, tokenizer = jobs.read_table(spark, small_data, "documents"), bpe.Tokenizer.read()
+    encoded = bpe.encode(docs, tokenizer).select("doc_id", "token_ids").collect()
+    batches = jobs.training_batches(spark, small_data).collect()
+    assert documents_in(batches, tokenizer.n_ids) == Counter((key, tuple(ids)) for key, ids in encoded if ids)
+    assert sum(as_matrix(batch).size for batch in batches) < 1.15 * sum(len(ids) for _, ids in encoded)
