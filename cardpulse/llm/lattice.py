@@ -1,15 +1,17 @@
 """All the ways in which a vocabulary can spell a batch of words, and sums over them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cardpulse.llm import ragged
 
-#: No piece spans a seam, and a word gets one after so many bytes. This bounds the steps for letters without end.
-SEAM_BYTES = 1_024
+#: Words up to this length are worked on together. A longer one is walked alone, in stretches of this length.
+STRETCH_BYTES = 1_024
 
 _STOP = 256
 
@@ -25,59 +27,131 @@ class PieceTrie:
             base = bases[nodes[stem]] = free - children[0][-1]
             nodes.update({child: base + child[-1] for child in children})
             free = base + children[-1][-1] + 1
-        self.n_pieces = len(pieces)
+        self.n_pieces, self.longest = len(pieces), max(map(len, pieces))
         self.base, self.parent, self.piece = (np.full(free + _STOP + 1, fill, np.int32) for fill in (0, -1, -1))
         self.base[list(bases)] = list(bases.values())
         self.parent[[nodes[child] for child in beginnings]] = [nodes[child[:-1]] for child in beginnings]
         self.piece[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
+    def matches(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length from 1: those of ``starts`` at which a piece of that length begins, and the pieces."""
+        node, length = np.zeros(len(starts), np.int64), 0
+        while len(starts) and length < self.longest:
+            child = self.base[node].astype(np.int64) + symbols[length:][starts]
+            exists = np.flatnonzero(self.parent[child] == node)
+            starts, node, length = starts[exists], child[exists], length + 1
+            piece = self.piece[node]
+            edges = np.flatnonzero(piece >= 0)
+            yield length, starts[edges], piece[edges].astype(np.int64)
+
 
 class Lattice:
-    """A graph with a node between each two bytes of a word, and an edge for each piece that occurs in it.
+    """A graph with a node between each two bytes of a word, and an edge for each piece that occurs in it."""
+
+    def __init__(self, words: pa.Array, trie: PieceTrie):
+        self._is_short = pc.binary_length(words).to_numpy() <= STRETCH_BYTES
+        self._short = _ShortWords(words.filter(self._is_short), trie)
+        self._long = {at: _LongWord(words[at].as_buffer(), trie) for at in np.flatnonzero(~self._is_short)}
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each word and each model (a row of piece log-probabilities), the sum over all its segmentations."""
+        by_piece = np.ascontiguousarray(log_probabilities.T)
+        sums = np.empty((len(self._is_short), len(log_probabilities)))
+        sums[self._is_short] = self._short.log_likelihoods(by_piece)
+        for at, word in self._long.items():
+            sums[at] = word.log_likelihood(by_piece)
+        return sums
 
-    Edges are grouped by where in their word they end and by their length. No two in a group share a node, so the
-    forward and backward algorithms take a group at a time, for all words together.
+    def expected_counts(self, log_probabilities: np.ndarray, model: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each model expects each piece, if word ``i`` occurs ``weights[i]`` times under ``model[i]``."""
+        counts = self._short.expected_counts(log_probabilities, model[self._is_short], weights[self._is_short])
+        for at, word in self._long.items():
+            counts[model[at]] += weights[at] * word.expected_counts(log_probabilities[model[at]])
+        return counts
+
+
+class _LongWord:
+    """One word, node by node. The values that a piece can reach back to are carried from stretch to stretch."""
+
+    def __init__(self, word: pa.Buffer, trie: PieceTrie):
+        self._data, self._trie = np.frombuffer(word, np.uint8), trie
+
+    def log_likelihood(self, by_piece: np.ndarray) -> np.ndarray:
+        for _, forward in self._forward(by_piece):
+            total = forward[-1]
+        return total
+
+    def expected_counts(self, by_piece: np.ndarray) -> np.ndarray:
+        reach, counts = self._trie.longest, np.zeros(len(by_piece))
+        carried = np.r_[np.zeros(reach - 1), 1.0]
+        for start, forward in reversed(list(self._forward(by_piece))):
+            pieces, weights = self._edges(start, by_piece)
+            width, flow = pieces.shape[1], np.r_[np.zeros(len(pieces)), carried]
+            shares = np.exp(sliding_window_view(forward[reach - width : -1], width) + weights - forward[reach:, None])
+            for node in reversed(range(reach, len(flow))):
+                flow[node - width : node] += flow[node] * shares[node - reach]
+            np.add.at(counts, pieces, flow[reach:, None] * shares)
+            carried = flow[:reach]
+        return counts
+
+    def _forward(self, by_piece: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each stretch's start, and the forward values of the nodes carried into it and of its own."""
+        reach = self._trie.longest
+        forward = np.full((reach, *by_piece.shape[1:]), -np.inf)
+        forward[-1] = 0
+        for start in range(0, len(self._data), STRETCH_BYTES):
+            _, weights = self._edges(start, by_piece)
+            forward = np.concatenate([forward[-reach:], np.empty_like(weights[:, 0])])
+            for node, into in enumerate(weights, reach):
+                forward[node] = np.logaddexp.reduce(forward[node - len(into) : node] + into)
+            yield start, forward
+
+    def _edges(self, start: int, by_piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte of a stretch, the pieces that end with it, by falling length, and their log-probabilities.
+
+        Where there is no piece of a length, these are -1 and minus infinity.
+        """
+        before = min(start, self._trie.longest)
+        symbols = np.append(self._data[start - before : start + STRETCH_BYTES].astype(np.int16), _STOP)
+        matches = list(self._trie.matches(symbols, np.arange(len(symbols))))
+        ending = np.full((len(symbols) - 1, len(matches)), -1)
+        for length, origins, found in matches:
+            ending[origins + length - 1, -length] = found
+        pieces = ending[before:]
+        weights = by_piece[pieces]
+        weights[pieces < 0] = -np.inf
+        return pieces, weights
+
+
+class _ShortWords:
+    """Many words at once. Edges are grouped by where in their word they end and by their length.
+
+    No two in a group share a node, so the forward and backward algorithms take a group at a time.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = ragged.flat_bytes(words)
-        n_runs = -(-np.diff(offsets) // SEAM_BYTES)
-        self._run_offsets = ragged.offsets_of(n_runs)
-        runs = np.r_[np.repeat(offsets[:-1], n_runs) + SEAM_BYTES * ragged.ranges(0, n_runs), len(data)]
-        symbols = np.insert(data.astype(np.int16), runs[1:], _STOP)
-        nodes = runs + np.arange(len(runs))
-        self._first, self._last, self._run = nodes[:-1], nodes[1:] - 1, ragged.owners(nodes)
-
-        depth = (np.arange(len(symbols)) - self._first[self._run]).astype(np.int16)
-        starts = np.argsort(depth, kind="stable")
-        node, length, groups = np.zeros(len(starts), np.int64), 0, {}
-        while len(starts):
-            child = trie.base[node].astype(np.int64) + symbols[length:][starts]
-            exists = np.flatnonzero(trie.parent[child] == node)
-            starts, node, length = starts[exists], child[exists], length + 1
-            piece = trie.piece[node]
-            edges = np.flatnonzero(piece >= 0)
-            origins, piece = starts[edges], piece[edges].astype(np.int64)
+        symbols = np.insert(data.astype(np.int16), offsets[1:], _STOP)
+        nodes = offsets + np.arange(len(offsets))
+        self._last, self._word = nodes[1:] - 1, ragged.owners(nodes)
+
+        depth, groups = (np.arange(len(symbols)) - nodes[self._word]).astype(np.int16), {}
+        for length, origins, piece in trie.matches(symbols, np.argsort(depth, kind="stable")):
             bounds = np.flatnonzero(np.diff(depth[origins], prepend=-1, append=-1)).tolist()
             for low, high in zip(bounds, bounds[1:]):
                 groups[int(depth[origins[low]]) + length, length] = origins[low:high], piece[low:high]
         self._groups = [(*groups[end, length], length) for end, length in sorted(groups)]
 
-    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """For each word and each model (a row of piece log-probabilities), the sum over all its segmentations."""
-        by_piece = np.ascontiguousarray(log_probabilities.T)
-        forward = self._forward(lambda _, pieces: by_piece.take(pieces, axis=0), len(log_probabilities))
-        return np.add.reduceat(forward[self._last], self._run_offsets[:-1])
+    def log_likelihoods(self, by_piece: np.ndarray) -> np.ndarray:
+        return self._forward(lambda _, pieces: by_piece.take(pieces, axis=0), by_piece.shape[1])[self._last]
 
     def expected_counts(self, log_probabilities: np.ndarray, model: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each model expects each piece, if word ``i`` occurs ``weights[i]`` times under ``model[i]``."""
-        word = ragged.owners(self._run_offsets)
-        row = (model[word] * log_probabilities.shape[1])[self._run]
+        row = (model * log_probabilities.shape[1])[self._word]
         flat = log_probabilities.ravel()
         forward = self._forward(lambda origins, pieces: flat[row[origins] + pieces])
         # Going backward, the occurrences that reach a node are shared out over the edges into it.
         flow, counts = np.zeros(len(forward)), np.zeros(len(flat))
-        flow[self._last] = weights[word]
+        flow[self._last] = weights
         for origins, pieces, length in reversed(self._groups):
             entries = row[origins] + pieces
             through = flow[length:][origins] * np.exp(forward[origins] + flat[entries] - forward[length:][origins])
@@ -87,7 +161,7 @@ class Lattice:
 
     def _forward(self, edge_weights, *models: int) -> np.ndarray:
         """For each node, the logarithm of the summed probability of all paths to it."""
-        forward = np.zeros((len(self._run), *models))
+        forward = np.zeros((len(self._word), *models))
         for origins, pieces, length in self._groups:
             total = forward.take(origins, axis=0) + edge_weights(origins, pieces)
             # Every byte is a piece, so the first edge into each node has length 1.

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 
 import numpy as np
@@ -8,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardpulse.llm import jobs, language_id
-from cardpulse.llm.lattice import SEAM_BYTES, Lattice, PieceTrie
+from cardpulse.llm import jobs, language_id, lattice
+from cardpulse.llm.lattice import STRETCH_BYTES, Lattice, PieceTrie
 from cardpulse.sources.scratch import small_table
 from tests.llm.texts import column, documents, prose
 from tests.support import rows_of
@@ -30,23 +31,37 @@ def segmentations(word: bytes):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
+@pytest.mark.parametrize("stretch_bytes", [STRETCH_BYTES, 3, 1])
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.lists(st.text("aabbc", min_size=1, max_size=8), min_size=1, max_size=5))
-def test_forward_and_backward_equal_the_sum_over_all_segmentations(words):
-    lattice, models = Lattice(pa.array(words), TRIE), np.arange(len(words)) % 2
-    likelihoods, counts = [], np.zeros_like(PROBABILITIES)
+def test_forward_and_backward_equal_the_sum_over_all_segmentations(stretch_bytes, words):
+    models, likelihoods, counts = np.arange(len(words)) % 2, [], np.zeros_like(PROBABILITIES)
     for weight, (word, model) in enumerate(zip(words, models), 1):
         ways = list(segmentations(word.encode()))
         chances = np.array([PROBABILITIES[:, way].prod(axis=1) for way in ways])
         likelihoods.append(chances.sum(axis=0))
         for way, chance in zip(ways, chances[:, model]):
             np.add.at(counts[model], way, weight * chance / likelihoods[-1][model])
-    assert lattice.log_likelihoods(np.log(PROBABILITIES)) == pytest.approx(np.log(likelihoods))
-    assert lattice.expected_counts(np.log(PROBABILITIES), models, np.arange(len(words)) + 1) == pytest.approx(counts)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lattice, "STRETCH_BYTES", stretch_bytes)
+        ways = Lattice(pa.array(words), TRIE)
+        assert ways.log_likelihoods(np.log(PROBABILITIES)) == pytest.approx(np.log(likelihoods))
+        assert ways.expected_counts(np.log(PROBABILITIES), models, np.arange(len(words)) + 1) == pytest.approx(counts)
+
+
+def test_a_word_of_five_thousand_bytes_scores_as_a_plain_forward_sum(ranks):
+    word = "".join(random.Random(1).choices(["the", "ing", "про", "ation", "漢", "aaaa"], k=1_400)).encode()
+    chances = dict(zip(ranks, np.log(np.random.default_rng(1).dirichlet(np.ones(len(ranks))))))
+    forward = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(end - 99, 0), end) if word[start:end] in chances]
+        forward.append(np.logaddexp.reduce([forward[start] + chances[word[start:end]] for start in starts]))
+    found = Lattice(pa.array([word]), PieceTrie(list(ranks))).log_likelihoods(np.array([list(chances.values())]))
+    assert len(word) > 5_000 and found[0, 0] == pytest.approx(forward[-1], rel=1e-12)
 
 
 def test_every_byte_of_an_endless_word_is_scored():
-    length = 50 * SEAM_BYTES + 7
+    length = 50 * STRETCH_BYTES + 7
     scores = Lattice(pa.array(["c" * length]), TRIE).log_likelihoods(np.log(PROBABILITIES))
     assert scores[0] == pytest.approx(length * np.log(PROBABILITIES[:, ord("c")]))
 
