@@ -4,24 +4,26 @@ The index is one sorted array per random projection. A query opens a window arou
 widening the windows stands in for hashing again with wider buckets. A vector that lies in enough of them has its
 distance computed. The search ends when the k-th distance is within the radius that the windows stand for.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size and by a hash of the id, so that many
-equal vectors spread like any others. Each task indexes a shard and answers a block; Spark merges the answers.
+Vectors are dealt into shards of bounded size by a hash of the id, so that many equal vectors spread like any others.
+Each vector is shuffled once and indexed once. The queries stream past every shard's index a batch at a time, and Spark
+merges the answers.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.llm.batches import map_groups
+from cardpulse.llm.batches import map_batches
 
-_ANSWERS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "distance": pa.float64()})
+_ORDER = ["dimension", "shard", "is_query"]
 
 
 @dataclass(frozen=True)
@@ -105,8 +107,7 @@ def nearest_neighbours(
     key: str = "vec_id",
     vector: str = "embedding",
     hashing: Hashing = Hashing(),
-    shard_rows: int = 8_192,
-    block_rows: int = 8_192,
+    shard_bytes: int = 128 << 20,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``neighbour_id`` and the exact Euclidean ``distance`` of each query's nearest.
 
@@ -114,21 +115,16 @@ def nearest_neighbours(
     neighbour, ties go to the smaller key, and with fewer than ``k`` candidates all are returned. Rows take no part
     if the key is null or the vector is null, empty or zero or has a null or non-finite component. Only vectors of
     the same length are compared, and of rows that repeat a key the one with the smallest vector counts.
-    """
-    vectors, n_vectors = _distinct(_usable(vectors, key, vector))
-    queries, n_queries = _distinct(_usable(queries, key, vector))
-    n_shards, n_blocks = max(1, math.ceil(n_vectors / shard_rows)), max(1, math.ceil(n_queries / block_rows))
-
-    def own(parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(parts))
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    shards = vectors.withColumns({"is_query": F.lit(False), "shard": own(n_shards), "block": every(n_blocks)})
-    blocks = queries.withColumns({"is_query": F.lit(True), "shard": every(n_shards), "block": own(n_blocks)})
-    columns = "query_id long, id long, distance double"
-    answers = map_groups(shards.union(blocks), ["dimension", "shard", "block"], partial(_answer, hashing, k), columns)
+    A shard's vectors and index take about ``shard_bytes``. Larger shards mean fewer copies of the queries.
+    """
+    vectors, n_vectors, n_components = _distinct(_usable(vectors, key, vector))
+    queries, *_ = _distinct(_usable(queries, key, vector))
+    n_shards = max(1, math.ceil((8 * n_components + 24 * hashing.projections * n_vectors) / shard_bytes))
+    shards = vectors.withColumns({"is_query": F.lit(0), "shard": F.pmod(F.xxhash64("id"), F.lit(n_shards))})
+    copies = queries.withColumns({"is_query": F.lit(1), "shard": F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))})
+    in_turn = shards.union(copies).repartition("dimension", "shard").sortWithinPartitions(_ORDER)
+    answers = map_batches(in_turn, partial(_answer, hashing, k), "query_id long, id long, distance double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     ranked = answers.select("query_id", rank.alias("rank"), F.col("id").alias("neighbour_id"), "distance")
     return ranked.where(F.col("rank") <= k)
@@ -141,26 +137,38 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.withColumn("dimension", F.size("vector"))
 
 
-def _distinct(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The smallest vector of each id and dimension, and how many those are.
+def _distinct(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The smallest vector of each id and dimension, how many those are, and how many components they have.
 
     All rows of a repeated id would meet in one task, so they are reduced first. Otherwise no vector is shuffled here.
     """
-    n_rows, n_distinct = rows.agg(F.count("*"), F.count_distinct("id", "dimension")).first()
-    if n_distinct < n_rows:
+    versions = rows.groupBy("id", "dimension").count()
+    n_distinct, n_components, most = versions.agg(F.count("*"), F.sum("dimension"), F.max("count")).first()
+    if n_distinct and most > 1:
         rows = rows.groupBy("id", "dimension").agg(F.min("vector").alias("vector")).select(rows.columns)
-    return rows, n_distinct
+    return rows, n_distinct, n_components or 0
+
+
+def _answer(hashing: Hashing, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index each shard's vectors, and answer the queries that follow them."""
+    index = indexed = None
+    for (*shard, is_query), runs in groupby(_runs(batches), lambda run: [run[name][0].as_py() for name in _ORDER]):
+        if not is_query:
+            index, indexed = ProjectionIndex(*_matrix(pa.concat_batches(list(runs))), hashing), shard
+        elif shard == indexed:
+            for query_ids, queries in map(_matrix, runs):
+                found, distances, _ = zip(*(index.search(query, k, own) for own, query in zip(query_ids, queries)))
+                asked = np.repeat(query_ids, [len(ids) for ids in found])
+                yield pa.record_batch({"query_id": asked, "id": np.hstack(found), "distance": np.hstack(distances)})
 
 
-def _answer(hashing: Hashing, k: int, task: pa.Table) -> pa.Table:
-    shard, block = task.filter(pc.invert(task["is_query"])), task.filter(task["is_query"])
-    if not len(shard) or not len(block):
-        return _ANSWERS.empty_table()
-    index, (query_ids, queries) = ProjectionIndex(*_matrix(shard), hashing), _matrix(block)
-    found, distances, _ = zip(*(index.search(query, k, own) for own, query in zip(query_ids, queries)), strict=True)
-    asked = np.repeat(query_ids, [len(ids) for ids in found])
-    return pa.table([asked, np.concatenate(found), np.concatenate(distances)], schema=_ANSWERS)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a shard's vectors or queries end."""
+    for batch in batches:
+        order = np.stack([batch[name].to_numpy() for name in _ORDER])
+        cuts = np.flatnonzero(np.diff(order, prepend=-1, append=-1).any(axis=0))
+        yield from (batch[start:stop] for start, stop in pairwise(cuts))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

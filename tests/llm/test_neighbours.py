@@ -28,12 +28,12 @@ def recall(found, vectors: dict[int, list[float]], queries: list[int]) -> float:
 
 
 @pytest.mark.parametrize("scale", [1e-6, 1e6])
-def test_recall_over_several_shards_and_blocks_with_a_third_of_equal_vectors(spark, scale):
+def test_recall_over_several_shards_with_a_third_of_equal_vectors(spark, scale):
     points = np.random.default_rng(1).standard_normal((1_500, 24)) * scale
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, vectors.items())
-    found = rows_of(nearest_neighbours(rows, rows.where("vec_id < 45"), shard_rows=400, block_rows=20))
+    found = rows_of(nearest_neighbours(rows, rows.where("vec_id < 45"), shard_bytes=1_000_000))
     assert recall(found, vectors, list(range(45))) >= 0.95
     assert [row[2] for row in found if row[0] == 3] == [0, *range(6, 31, 3)]
 
@@ -53,18 +53,32 @@ def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
     assert rows_of(nearest_neighbours(vectors, queries.union(queries))) == [(1, 1, 4, 1), (1, 2, 9, 1), (1, 3, 5, 5)]
 
 
-def test_an_id_with_a_third_of_the_rows_fills_no_task(spark, monkeypatch):
-    task_sizes, map_groups = [], neighbours.map_groups
+@pytest.fixture
+def shuffled(monkeypatch) -> list:
+    """The vectors and queries that each shard gets."""
+    sizes, map_batches = [], neighbours.map_batches
 
-    def measured(rows, keys, *arguments):
-        task_sizes.extend(row["count"] for row in rows.groupBy(keys).count().collect())
-        return map_groups(rows, keys, *arguments)
+    def measured(rows, *arguments):
+        sizes.extend(rows.groupBy("shard", "is_query").agg(F.count("*").alias("size")).collect())
+        return map_batches(rows, *arguments)
 
-    monkeypatch.setattr(neighbours, "map_groups", measured)
+    monkeypatch.setattr(neighbours, "map_batches", measured)
+    return sizes
+
+
+def test_an_id_with_a_third_of_the_rows_fills_no_task(spark, shuffled):
     rows = table(spark, [(key if key % 3 else 0, [1.0, float(key)]) for key in range(3_000)])
-    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=2, shard_rows=100, block_rows=100)
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"), k=2, shard_bytes=230_000)
     assert rows_of(found) == [(0, 1, 1, 1), (0, 2, 2, 2)]
-    assert max(task_sizes) < 200
+    assert max(shard.size for shard in shuffled) < 200
+
+
+def test_each_vector_is_shuffled_once_however_many_batches_of_queries_pass_it(spark, shuffled, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    rows = table(spark, [(key, [1.0, float(key**2)]) for key in range(200)])
+    found = nearest_neighbours(rows, rows, k=1, shard_bytes=200_000)
+    assert rows_of(found, "query_id", "neighbour_id") == [(key, abs(key - 1)) for key in range(200)]
+    assert sum(shard.size for shard in shuffled if not shard.is_query) == 200
 
 
 def test_no_vectors_or_no_queries(spark):
