@@ -1,5 +1,7 @@
 """What the license scan looks for by default."""
 
+from itertools import product
+
 #: Phrases that give their label wherever their words stand consecutively.
 PHRASES = {
     "cc by": "cc-by",
@@ -7,23 +9,42 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+#: The ways in which the Creative Commons restrictions are spelled out, and the combinations that exist.
+_RESTRICTIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_COMBINATIONS = ("nc", "nd", "sa", "nc-nd", "nc-sa")
+
+#: SPDX identifiers that name a license wherever they stand, and those that do so only after the SPDX tag.
+#: A GNU version without a suffix means the same as one with "-only".
+_GNU_VERSIONS = ("AGPL-3.0", "GFDL-1.3", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0")
+_IDENTIFIERS = (
+    *map("".join, product(_GNU_VERSIONS, ("", "-or-later"))),
+    *("BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "BUSL-1.1", "CC0-1.0", "CDDL-1.0"),
+    *("EPL-1.0", "EPL-2.0", "EUPL-1.2", "MPL-2.0", "ODbL-1.0", "SSPL-1.0"),
+)
+_TAGGED_IDENTIFIERS = ("0BSD", "Apache-2.0", "Artistic-2.0", "ISC", "MIT", "Unlicense", "Zlib")
+
 #: Labels, each with a customary notice or a well-known sentence of the license.
 TEMPLATES = (
+    *((identifier.lower(), identifier) for identifier in _IDENTIFIERS),
+    *((identifier.lower(), f"SPDX-License-Identifier: {identifier}") for identifier in _TAGGED_IDENTIFIERS),
+    *((f"cc-by-{terms}", f"CC BY-{terms}") for terms in _COMBINATIONS),
+    *(
+        (f"cc-by-{terms}", f"Creative Commons Attribution-{'-'.join(spelled)}")
+        for terms in _COMBINATIONS
+        for spelled in product(*(_RESTRICTIONS[term] for term in terms.split("-")))
+    ),
     ("agpl", "under the terms of the GNU Affero General Public License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
     ("cc-by", "licensed under a Creative Commons Attribution License"),
-    ("cc-by-nc", "Licensed under CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "Licensed under CC BY-ND"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "Licensed under CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "has waived all copyright and related or neighboring rights to this work"),
     ("gpl", "licensed under the GNU General Public License"),
     (
@@ -33,7 +54,6 @@ TEMPLATES = (
     ),
     ("lgpl", "under the terms of the GNU Lesser General Public License"),
     ("mit", "under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

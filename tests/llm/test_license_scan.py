@@ -65,6 +65,27 @@ def test_notices_are_told_apart_also_when_wrapped_or_reworded(spark):
     assert [(row.labels, row.score) for row in rows] == list(notices.values())
 
 
+def test_each_combination_of_restrictions_and_each_identifier_gets_its_own_label(spark):
+    notices = {
+        "Photo: CC BY-NC 4.0": "cc-by cc-by-nc",
+        "(CC BY-ND 2.0)": "cc-by cc-by-nd",
+        "Licensed under CC BY-NC-ND 4.0": "cc-by cc-by-nc cc-by-nc-nd",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by cc-by-nc cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": "cc-by-nc cc-by-nc-nd",
+        "Creative Commons Attribution-Non-Commercial-Share Alike 3.0": "cc-by-nc cc-by-nc-sa",
+        "Creative Commons Attribution-NoDerivs 2.0": "cc-by-nd",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0 gpl-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only OR LGPL-3.0": "gpl-2.0 lgpl-3.0",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0 mit",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "We ran Apache 2.0 with zlib at MIT.": "",
+    }
+    texts = [f"{prose(seed, 15 + 7 * seed)}\n{notice} {prose(seed, 50)}" for seed, notice in enumerate(notices)]
+    rows = license_scan.scan(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [" ".join(row.labels) for row in rows] == list(notices.values())
+
+
 def test_the_full_text_of_a_license_can_be_a_template(spark):
     full_text = prose(1, 5_000)
     texts = [f"{prose(2, 700)} {edited(full_text, 3, 50)}", edited(full_text, 4, 1_000)]
