@@ -82,17 +82,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of :func:`similarity_classes`, that with the smallest key, with all its columns.
 
-    Rows without a key cannot be judged and stay. The texts are shuffled only if too many keys go to broadcast.
+    Every row is judged by its own text, so no two rows that stay are linked. Rows without a key come last in their
+    class, equal keys are ordered by a digest of the text, and a repeated blank row stays once. Where keys repeat or
+    are missing, that takes a numbered copy of the rows. The texts are shuffled only if too many go to broadcast.
     """
-    listed = unused_name(docs, "listed")
-    classes = similarity_classes(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), similarity, "id")
-    is_first, is_repeated = F.col("id") == F.col("class_id"), F.col("n_rows") > 1
-
-    def joined(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_few(ids.select(F.col("id").alias(listed))), F.col(key) == F.col(listed), how)
-
-    kept, repeated = joined(classes.where(~is_first | is_repeated), "anti"), classes.where(is_first & is_repeated)
-    return kept if repeated.count() == 0 else kept.union(joined(repeated, "semi").dropDuplicates([key]))
+    listed, number = unused_name(docs, "listed"), unused_name(docs, "number")
+    n_rows, n_keys = docs.agg(F.count("*"), F.count_distinct(key)).first()
+    row_id = key if n_keys == n_rows else number
+    rows = docs if row_id == key else materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    classes = similarity_classes(rows.select(F.col(row_id).alias("id"), F.col(text).alias("text")), similarity, "id")
+    if row_id == key:
+        dropped = classes.where("id != class_id")
+    else:
+        order = F.struct(F.isnull(key), key, F.sha2(text, 256)).alias("order")
+        ordered = classes.join(rows.select(F.col(number).alias("id"), order), "id")
+        firsts = ordered.groupBy("class_id").agg(F.min(F.struct("order", "id")).alias("first"))
+        dropped = classes.join(firsts.groupBy("first.order").agg(F.min("first.id").alias("id")), "id", "anti")
+    ids = broadcast_if_few(dropped.select(F.col("id").alias(listed)))
+    return rows.join(ids, F.col(row_id) == F.col(listed), "anti").drop(number)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

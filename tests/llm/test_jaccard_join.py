@@ -91,8 +91,8 @@ def test_pruning_keeps_similar_pairs_and_drops_others(n_words, survivors):
 @pytest.mark.parametrize("broadcast_ids", [0, 1_000])
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, broadcast_ids):
     monkeypatch.setattr(joins, "BROADCAST_IDS", broadcast_ids)
-    a, b, c = (prose(seed, 100) for seed in range(3))
-    rows = [(5, a), (-3, edited(a, 1, 1)), (9, a), (9, a), (7, b), (7, b), (8, None), (6, None), (None, a), (2**62, c)]
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    rows = [(5, a), (-3, edited(a, 1, 1)), (9, a), (9, a), (7, b), (7, b), (8, None), (6, None), (None, d), (2**62, c)]
     docs = small_table(spark, rows, "doc_id long, text string")
     docs = docs.withColumns({name: F.lit("mine") for name in ("id", "class_id", "listed", "fingerprint")})
     kept = jaccard_join.drop_near_duplicates(docs)
@@ -100,6 +100,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, br
     assert rows_of(kept, "doc_id", "class_id") == [(key, "mine") for key in (None, -3, 6, 7, 8, 2**62)]
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_rows_that_share_a_key_are_each_judged_by_their_own_text(spark, n_partitions):
+    a, b, c, d = (prose(seed, 100 - seed) for seed in range(4))
+    rows = [(1, a), (3, a), (3, b), (None, edited(b, 1, 1)), (None, c), (None, c), (4, d), (4, edited(d, 1, 1))]
+    docs = small_table(spark, rows, "doc_id long, text string").repartition(n_partitions)
+    kept = rows_of(jaccard_join.drop_near_duplicates(docs))
+    assert kept[:3] == [(None, c), (1, a), (3, b)] and [key for key, _ in kept[3:]] == [4]
+    assert {n_links for *_, n_links in brute_force(dict(enumerate(text for _, text in kept)))} == {0}
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no words"])
 def test_nothing_to_link(spark, texts):
     found = jaccard_join.similarity_classes(documents(spark, texts))
