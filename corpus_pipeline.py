@@ -21,12 +21,15 @@ def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each class of near copies, that with the smallest id. Null and blank texts are copies of nothing."""
+    """One row of each class of near copies, that with the smallest id.
+
+    Rows that repeat an id or have none are judged by their own texts. Null and blank texts are copies of nothing.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A place in a batch for every token. A long text takes several sequences, and an empty one a row without batch."""
+    """Padded batches that hold every token. A long text takes several sequences, and a null or empty one none."""
     return jobs.batches_of(docs)
 
 
