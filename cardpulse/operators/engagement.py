@@ -1,18 +1,21 @@
 """How interested a customer is in each kind of offer, and what that does to a life-event score."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import translate
 from cardpulse.functions.numbers import round_half_even
 from cardpulse.operators.life_events import MAX_SCORE
+from cardpulse.operators.moving_average import MovingAverage
 from cardpulse.operators.purchases import GRAIN
+from cardpulse.operators.skew import find_large_keys
 from cardpulse.rules import Rules
 
 IS_USABLE = "customer_id IS NOT NULL AND event_time IS NOT NULL"
 
+# A customer with more events than about this is folded in chunks, not in one row.
+LONG_HISTORY = 10_000
+
 
 def timeline(clicks: DataFrame, opens: DataFrame, rules: Rules) -> DataFrame:
     """Clicks and email opens in one layout, each with the value that engagement scoring gives it."""
@@ -39,52 +42,55 @@ def history(events: DataFrame) -> DataFrame:
     return aged.where("days_ago >= 0")
 
 
-def summarise(events: DataFrame, rules: Rules) -> DataFrame:
+def summarise(events: DataFrame, rules: Rules, like: DataFrame | None = None) -> DataFrame:
     """One row per engaged customer: ``distinct_channels_30d``, and ``event_counts`` and ``ewmas`` by category.
 
     The moving average starts at 0 and moves towards each event's value in time order, so it decays
     per event, not per day. Multipliers sit on rounding ties, so it is folded in exactly that order.
 
-    A pooled account is still spread over tasks and held in bounded rows. Equal events of one second
-    become a run, and a day's runs are gathered apart. No step can reorder two averages, so a day that
-    ends the same from the lowest and the highest start ends so from any, and only that end is kept.
+    An ordinary customer takes one shuffle and one sorted fold. A pooled account is spread over tasks and folded
+    in chunks, with the same result. Such accounts are sampled from the events, or from ``like`` if that is cheaper.
     """
-    settings = rules.engagement
-    codes = {category: code for code, category in enumerate(rules.offer_categories)}
-    step = f"{settings.smoothing}D * run.value + {1 - settings.smoothing}D * average"
-    # After this many equal events the average has stopped changing, to the last bit.
-    to_rest = math.ceil(800 / settings.smoothing) if settings.smoothing else 1
-
-    def fold(runs: str, start: int) -> str:
-        through_run = f"aggregate(sequence(1, least(run.events, {to_rest})), before, (average, event) -> {step})"
-        return f"aggregate({runs}, {start}D, (before, run) -> if(run.events IS NULL, run.value, {through_run}))"
-
-    # Each event gives one row for its average and one for its channel, so that one pass serves both.
-    in_two = f"""stack(2,
-        category_code, days_ago, event_time, double(event_value), NULL,
-        NULL, NULL, NULL, NULL, if(days_ago <= {settings.channel_days}, channel, NULL)
-    ) AS (category_code, days_ago, time, value, channel)"""
-    coded = history(events).withColumn("category_code", translate("offer_category", codes)).selectExpr(*GRAIN, in_two)
-    day = [*GRAIN, "category_code", "days_ago", "channel"]
-    seconds = coded.where("category_code IS NOT NULL OR time IS NULL").groupBy(*day, "time", "value")
-    days = seconds.agg(F.count("*").alias("events")).groupBy(*day).agg(
-        F.expr("sum(events) AS events"), F.expr("sort_array(collect_list(struct(time, value, events))) AS runs")
+    settings, n_categories = rules.engagement, len(rules.offer_categories)
+    average = MovingAverage(settings.smoothing, (settings.open_value, settings.click_value))
+    coded = history(events).select(
+        *GRAIN,
+        translate("offer_category", {name: code for code, name in enumerate(rules.offer_categories)}).alias("code"),
+        F.col("event_time").alias("time"),
+        F.expr("double(event_value) AS value"),
+        F.expr(f"if(days_ago <= {settings.channel_days}, channel, NULL) AS channel"),
     )
+    is_long = find_large_keys(events if like is None else like, "customer_id", LONG_HISTORY)
+    if is_long is None:
+        return _fold_whole(coded, average, n_categories)
+    pooled = _fold_in_chunks(coded.where(is_long), average, n_categories)
+    return _fold_whole(coded.where(~is_long), average, n_categories).unionByName(pooled)
 
-    lowest, *_, highest = sorted([0, settings.open_value, settings.click_value])
-    only_end = f"array(named_struct('time', runs[0].time, 'value', {fold('runs', lowest)}, 'events', bigint(NULL)))"
-    forgets_its_start = f"size(runs) > 50 AND {fold('runs', lowest)} = {fold('runs', highest)}"
-    one_day = f"struct(category_code, -days_ago AS day, events, if({forgets_its_start}, {only_end}, runs) AS runs)"
-    customers = days.groupBy(*GRAIN).agg(
-        F.expr(f"sort_array(collect_list(nvl2(category_code, {one_day}, NULL))) AS days"),
-        F.expr("count(channel) AS distinct_channels_30d"),
+
+def _fold_whole(coded: DataFrame, average: MovingAverage, n_categories: int) -> DataFrame:
+    customers = coded.repartition(*GRAIN).groupBy(*GRAIN).agg(
+        F.expr("sort_array(collect_list(struct(time, value, code, channel))) AS events")
     )
-    each_code, its_days = f"sequence(0, {len(codes) - 1})", "filter(days, day -> day.category_code = code)"
+    each_code, its_values = f"sequence(0, {n_categories - 1})", "filter(events, event -> event.code = code).value"
     return customers.selectExpr(
         *GRAIN,
-        f"transform({each_code}, code -> aggregate({its_days}, 0L, (sum, day) -> sum + day.events)) AS event_counts",
-        f"transform({each_code}, code -> {fold(f'flatten({its_days}.runs)', 0)}) AS ewmas",
-        "distinct_channels_30d",
+        f"transform({each_code}, code -> bigint(size({its_values}))) AS event_counts",
+        f"transform({each_code}, code -> {average.of_array(its_values)}) AS ewmas",
+        "bigint(size(array_distinct(array_compact(events.channel)))) AS distinct_channels_30d",
+    )
+
+
+def _fold_in_chunks(coded: DataFrame, average: MovingAverage, n_categories: int) -> DataFrame:
+    def by_code(column: str) -> str:
+        return f"array({', '.join(f'coalesce(max(if(code = {n}, {column}, NULL)), 0)' for n in range(n_categories))})"
+
+    # Each event gives one row for its average and one for its channel, so that one pass serves both.
+    in_two = "stack(2, code, time, value, NULL, NULL, NULL, 0D, channel) AS (code, time, value, channel)"
+    rows = coded.selectExpr(*GRAIN, in_two).where("code IS NOT NULL OR time IS NULL")
+    return average.in_chunks(rows, [*GRAIN, "code", "channel"]).groupBy(*GRAIN).agg(
+        F.expr(f"{by_code('events')} AS event_counts"),
+        F.expr(f"{by_code('average')} AS ewmas"),
+        F.count("channel").alias("distinct_channels_30d"),
     )
 
 

@@ -20,6 +20,7 @@ JOINING_SHARE = 0.01
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
+_LISTED_KEYS = 10_000
 
 
 def is_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -59,6 +60,18 @@ def find_heavy_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]],
     return [F.expr(f"{code} IN ({', '.join(values)})") if values else None for code, values in zip(codes, heavy)]
 
 
+def find_large_keys(rows: DataFrame, key: str, size: int) -> Column | None:
+    """A condition that holds for the values of an integer key with more than about ``size`` rows, or None if none has.
+
+    It comes from a sample. If they are too many to list it holds for all, so what it leaves is small in any case.
+    """
+    counts = rows.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    large = counts.where(F.col("count") >= size * _SAMPLE_FRACTION).take(_LISTED_KEYS + 1)
+    if len(large) > _LISTED_KEYS:
+        return F.lit(True)
+    return F.expr(f"{key} IN ({', '.join(f'{value}L' for value, _ in sorted(large))})") if large else None
+
+
 def lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``details`` to facts in a shape that adaptive execution can even out. Null matches null.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardpulse.operators import engagement, funnel
 from cardpulse.operators.purchases import on_dates
 from cardpulse.plans.inputs import CleanedFeeds
+from cardpulse.plans.scoring import engagement_summary
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def engagement_multiplier(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's recency-weighted interest in every offer category, and the multiplier it earns."""
-    summary = engagement.summarise(_dated_events(spark, data_dir, as_of, rules), rules)
+    summary = engagement_summary(CleanedFeeds(spark, data_dir, as_of), [as_of], rules)
     return engagement.multipliers(summary, rules).drop("score_date", "channel_multiplier")
 
 

@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from functools import reduce
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardpulse.operators import engagement, funnel
+from cardpulse.operators import engagement, funnel, moving_average
 from cardpulse.operators.purchases import on_dates
 from cardpulse.reports.engagement import approx_campaign_reach, engagement_events
 from cardpulse.rules import DEFAULT_RULES
-from cardpulse.sources.scratch import small_table
+from cardpulse.sources.scratch import materialize, small_table
 from tests.builders import AS_OF, NOON, feed_frame
 from tests.support import assert_same_rows, rows_of
 
@@ -22,6 +23,58 @@ def multipliers(spark, events):
     return engagement.multipliers(engagement.summarise(dated, DEFAULT_RULES), DEFAULT_RULES)
 
 
+@pytest.fixture(params=["whole", "in chunks"])
+def either_fold(request, monkeypatch):
+    if request.param == "in chunks":
+        monkeypatch.setattr(engagement, "find_large_keys", lambda *_: F.lit(True))
+
+
+def plain_fold(values, smoothing: float = 0.5) -> float:
+    return reduce(lambda old, new: smoothing * new + (1 - smoothing) * old, values, 0.0)
+
+
+def test_ordinary_customers_take_one_shuffle(spark):
+    result = multipliers(spark, [(1, "home", "app", NOON, 2), (2, "home", "app", NOON, 1)])
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_million_alternating_events_of_one_account_never_meet_in_one_row(spark, monkeypatch):
+    chunks, joined = [], moving_average._joined
+
+    def recorded(*arguments):
+        chunks.append(materialize(joined(*arguments)))
+        return chunks[-1]
+
+    monkeypatch.setattr(moving_average, "_joined", recorded)
+    events = spark.range(1_000_002).selectExpr(
+        "if(id < 1000000, 7, 8) AS customer_id",
+        "'home' AS offer_category",
+        "if(id % 2 = 0, 'email', 'app') AS channel",
+        "TIMESTAMP_NTZ '2026-05-01' + make_dt_interval(0, 0, 0, 2 * id) AS event_time",
+        "1 + id % 2 AS event_value",
+    )
+    summary = engagement.summarise(on_dates(events, [AS_OF]), DEFAULT_RULES)
+    found = summary.selectExpr("customer_id", "event_counts[0]", "ewmas[0]", "distinct_channels_30d")
+    assert rows_of(found) == [(7, 1_000_000, plain_fold([1, 2] * 500_000), 2), (8, 2, 1.25, 2)]
+    hours, weeks, whole = (level.selectExpr("max(size(steps))").first()[0] for level in chunks)
+    assert hours == 1_800 and weeks < 25_000 and whole < 400
+
+
+@pytest.mark.parametrize(("smoothing", "values"), [(0.5, (1, 2)), (0.1, (1, 3)), (0.5, (0, 2)), (0.7, (-1, 1))])
+def test_chunks_whose_end_depends_on_their_start_are_joined_exactly(spark, smoothing, values):
+    # A repeating pattern can settle into several cycles that differ in the last bit, depending on how it began.
+    chance, start = random.Random(4), datetime(2026, 3, 1)
+    histories = [chance.choices(values, k=60) + chance.choices(values, k=2 + key % 5) * 300 for key in range(40)]
+    rows = [
+        (key, start + timedelta(seconds=step * (3, 2_000)[key % 2]), float(value))
+        for key, history in enumerate(histories)
+        for step, value in enumerate(history)
+    ]
+    events = small_table(spark, rows, "key int, time timestamp_ntz, value double")
+    found = moving_average.MovingAverage(smoothing, values).in_chunks(events, ["key"])
+    assert rows_of(found) == [(key, len(own), plain_fold(own, smoothing)) for key, own in enumerate(histories)]
+
+
 def test_known_sequences(spark):
     sequences = [[1, 2], [1, 2, 1, 1], [2] * 10, [1] * 70 + [2, 2, 1, 1]]
     events = [
@@ -39,7 +92,7 @@ def test_known_sequences(spark):
 
 
 @pytest.mark.parametrize("smoothing", [0.5, 0.3])
-def test_long_histories_equal_a_plain_fold_to_the_last_bit(spark, smoothing):
+def test_long_histories_equal_a_plain_fold_to_the_last_bit(spark, smoothing, either_fold):
     chance = random.Random(2)
     sequences = [[1, 2, *[1] * 49, 2, 1, 1, 1], [1, 2] * 100, [2] * 3_000 + [1] * 3_000 + [2]]
     for _ in range(300):
@@ -56,12 +109,12 @@ def test_long_histories_equal_a_plain_fold_to_the_last_bit(spark, smoothing):
     rules = replace(DEFAULT_RULES, engagement=replace(DEFAULT_RULES.engagement, smoothing=smoothing))
     summary = engagement.summarise(on_dates(small_table(spark, events[::-1], COLUMNS), [AS_OF]), rules)
     home = rows_of(engagement.multipliers(summary, rules).where("offer_category = 'home'"))
-    folds = [reduce(lambda old, new: smoothing * new + (1 - smoothing) * old, values, 0.0) for values in sequences]
+    folds = [plain_fold(values, smoothing) for values in sequences]
     assert [row[3:5] for row in home] == list(zip(map(len, sequences), folds))
     assert smoothing != 0.5 or home[0][5] == 1.562
 
 
-def test_mixed_categories_channels_and_equal_times_equal_folding_event_by_event(spark):
+def test_mixed_categories_channels_and_equal_times_equal_folding_event_by_event(spark, either_fold):
     chance = random.Random(5)
     events = [
         (

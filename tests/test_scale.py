@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.catalog import batch_jobs
 from cardpulse.jobs.loading import warehouse_load
+from cardpulse.operators import skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.ledger import unapplied
@@ -15,6 +16,7 @@ from cardpulse.operators.skew import (
     broadcast_if_small,
     find_heavy_keys,
     find_heavy_keys_of_each,
+    find_large_keys,
     lookup,
     salted_lookup,
     skewed_lookup,
@@ -35,8 +37,8 @@ def plan_of(frame) -> str:
 
 
 def without_engagement_fold(plan: str) -> str:
-    """An exact fold in event order needs lists. Its two, a day's seconds and a customer's days, fit the calendar."""
-    return re.sub(r".*collect_list\((struct\(time,|if \(isnotnull\(category_code).*\n", "", plan)
+    """An exact fold in event order needs lists. Its two, a short history and a chunk's steps, are bounded."""
+    return re.sub(r".*collect_list\(struct\((time|place),.*\n", "", plan)
 
 
 @pytest.fixture
@@ -56,6 +58,13 @@ def test_only_the_heavy_key_is_spread_over_partitions(skewed, settings):
     assert placed.task.value_counts().max() < 300_000 / 10
 
 
+def test_large_keys_are_listed_or_else_all_count_as_large(skewed, monkeypatch):
+    assert find_large_keys(skewed, "key", 200_000) is None
+    assert rows_of(skewed.where(find_large_keys(skewed, "key", 10_000)).select("key").distinct()) == [(0,)]
+    monkeypatch.setattr(skew, "_LISTED_KEYS", 0)
+    assert skewed.where(~find_large_keys(skewed, "key", 10_000)).isEmpty()
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(skewed, settings):
     settings(
         {
