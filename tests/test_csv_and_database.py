@@ -137,10 +137,24 @@ def test_a_keyed_upsert_updates_matches_inserts_new_keys_and_keeps_the_rest(spar
         for _ in range(2):
             database.upsert(batch(*changes), "scores", keys)
             with pytest.raises(Exception, match="duplicate key"):
-                database.upsert(batch(*[(2, AS_OF, None, "twice")] * 2).coalesce(1), "scores", keys)
+                database.upsert(batch((2, AS_OF, None, "one"), (2, AS_OF, None, "another")), "scores", keys)
             assert_same_rows(database.read(spark, "scores", split_by="customer_id"), [*kept, *changes])
 
 
+def test_partitions_that_are_written_twice_are_upserted_once(spark, monkeypatch):
+    writer = Database._writer
+
+    def after_a_lost_attempt(self, rows, table):
+        writer(self, rows, table).mode("append").save()
+        return writer(self, rows, table)
+
+    monkeypatch.setattr(Database, "_writer", after_a_lost_attempt)
+    rows = spark.range(0, 300, 1, 3).selectExpr("id AS customer_id", "string(nullif(id % 7, 0)) AS label")
+    with embedded_database(spark) as database:
+        database.upsert(rows, "scores", ["customer_id"])
+        assert_same_rows(database.read(spark, "scores", split_by="customer_id"), rows)
+
+
 def test_connection_properties_stay_out_of_logs():
     # The password is made up for this test.
     assert "not-a-real-password" not in repr(Database("jdbc:derby:memory:none", {"password": "not-a-real-password"}))
