@@ -1,5 +1,6 @@
 """Jobs that write tables. Each takes ``(spark, data_dir, output_dir)`` and returns its result as stored.
 
 Without an ``output_dir`` a job writes to a new folder under ``spark.checkpoint.dir``. Every job can be
-run again, also after it was stopped, without losing or doubling rows.
+run again, also after it was stopped, without losing or doubling rows. If the folder holds a merged opt-out
+registry, the jobs that score or publish leave out the customers whom it blocks.
 """

@@ -11,7 +11,7 @@ from cardpulse.jobs.loading import load_tables, loaded_warehouse
 from cardpulse.operators import campaigns, dashboards
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.ranking import with_position
-from cardpulse.plans.inputs import CleanedFeeds, Inputs, LoadedTables, tables_of
+from cardpulse.plans.inputs import CleanedFeeds, Inputs, LoadedTables, blocked_in, feeds_for, tables_of, without_blocked
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources import files
@@ -34,7 +34,8 @@ def target_leads(
     products: list[str] | None = None,
 ) -> DataFrame:
     """Export complete, ranked lead lists as CSV for the campaign tool, one folder per life event."""
-    scoring, warehouse = Scoring.of_feeds(spark, data_dir, as_of, Part.SCORES, rules), Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.SCORES, rules)
     scored_customers = scoring.scores.join(scoring.inputs.customers, "customer_id")
     leads = warehouse.publish("target_leads", dashboards.rank_leads(scored_customers, events, products))
     write_csv(leads, warehouse.path(f"leads/{as_of}"), folder_per="top_event")
@@ -55,8 +56,9 @@ def campaign_feedback_run(
     Purchases count up to ``as_of``. By default the campaign is the last whose window closed before it.
     """
     score_date = score_date or as_of - timedelta(rules.campaign.window_days + 1)
-    feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
-    warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
+    warehouse = Warehouse(spark, output_dir)
+    feeds = feeds_for(warehouse, data_dir, as_of)
+    seed_offers(warehouse, feeds)
     recommendations = Scoring(feeds, [score_date], Part.EVENTS, rules).recommendations
     return store_campaign(warehouse, feeds, recommendations, score_date, as_of, rules).drop("conversion_id")
 
@@ -72,14 +74,15 @@ def update_outcomes(
     """Give the stored offers their outcomes from the loaded purchases, without scoring or assigning anyone again.
 
     Unless ``score_dates`` names campaigns, those are followed up that were sent from this warehouse and whose
-    window was still open at their last update. Outcomes that were observed elsewhere are left alone.
+    window was still open at their last update. Outcomes that were observed elsewhere are left alone. Customers who have
+    been blocked since are not followed up, and leave those campaigns.
     """
     warehouse = loaded_warehouse(spark, warehouse_dir)
     table = warehouse.table("offer_conversions")
     due = _open_campaigns(warehouse, as_of, rules) if score_dates is None else list(score_dates)
     if due:
-        offers = table.read().where(F.col("score_date").isin(due))
-        table.upsert(_outcomes(offers, LoadedTables(warehouse), as_of, rules), ["conversion_id"], partitions=due)
+        offers = without_blocked(table.read().where(F.col("score_date").isin(due)), blocked_in(warehouse))
+        table.rewrite_partitions(_outcomes(offers, LoadedTables(warehouse), as_of, rules), due)
     for score_date in due:
         _report_campaign(warehouse, score_date, as_of, rules)
     return campaigns.with_finality(table.read().where(F.col("score_date").isin(due)), as_of, rules)
@@ -100,7 +103,7 @@ def offer_outcome_update(
     """
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
     load_tables(feeds, warehouse)
-    warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
+    seed_offers(warehouse, feeds)
 
     loaded, dates = LoadedTables(warehouse), [months_before(as_of, 2), months_before(as_of, 1)]
     recommended = Scoring(tables_of(warehouse), dates, Part.EVENTS, rules).recommendations
@@ -112,6 +115,12 @@ def offer_outcome_update(
     return update_outcomes(spark, warehouse.folder, as_of, rules, dates).drop("conversion_id")
 
 
+def seed_offers(warehouse: Warehouse, feeds: CleanedFeeds) -> None:
+    """Start the stored offers from the past campaigns of those who are not blocked, unless there are some already."""
+    table = warehouse.table("offer_conversions")
+    table.seed(lambda: without_blocked(feeds.raw("offer_conversions"), blocked_in(warehouse)))
+
+
 def store_campaign(
     warehouse: Warehouse, inputs: Inputs, recommendations: DataFrame, score_date: date, as_of: date, rules: Rules
 ) -> DataFrame:

@@ -1,19 +1,24 @@
-"""Carrying late and corrected transactions through to the stored scores, without loading the warehouse again."""
+"""Carrying late and corrected transactions through to the stored scores, and keeping them from night to night."""
 
-from datetime import date
+import hashlib
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.functions.numbers import MONEY, money_sum
 from cardpulse.jobs.engines import Engines
-from cardpulse.jobs.ledger import merge_changes
 from cardpulse.jobs.loading import load_tables, loaded_warehouse
+from cardpulse.jobs.nightly import nightly_scoring_run
+from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import constraints, ledger
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.plans.stored import StoredResults
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.scratch import discards_scratch, materialize
+from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 
 _COMPARED = {"segment": "rfm_segment", "event": "top_event", "index": "priority_index", "tier": "action_tier"}
@@ -23,25 +28,21 @@ _COMPARED = {"segment": "rfm_segment", "event": "top_event", "index": "priority_
 def apply_corrections(
     spark: SparkSession, warehouse_dir: str, data_dir: str, as_of: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge a folder's ``transaction_files`` into the loaded transactions, and score a stored date again.
+    """Merge a folder's ``transaction_files`` into the loaded transactions for good, and score a stored date again.
 
-    Everybody is ranked anew, so results can move for customers without a change of their own. Each customer's
-    priority before and after is stored as ``priority_corrections``. Files can be applied again or in any order.
-    """
-    warehouse = loaded_warehouse(spark, warehouse_dir)
-
-    def priorities(side: str) -> DataFrame:
-        renamed = [F.col(column).alias(f"{side}_{name}") for name, column in _COMPARED.items()]
-        return StoredResults(warehouse, as_of).priority.select("customer_id", *renamed)
+    The accepted changes are kept, and every later load lays them over the raw feeds again. Everybody is ranked anew,
+    so results can move for customers without a change of their own. Files can be applied again or in any order.
 
-    before = materialize(priorities("old"))
-    changes = _sound_changes(read_feed(spark, data_dir, "transaction_files"), warehouse, as_of)
-    merge_changes(warehouse.table("transactions"), ledger.latest_changes(changes))
+    Returns the delivery's part of ``correction_audit``: each customer's priority before and after its first
+    application to this date, however often it has been repeated or retried since.
+    """
+    warehouse, lines = loaded_warehouse(spark, warehouse_dir), read_feed(spark, data_dir, "transaction_files")
+    audit = _Audit(warehouse.table("correction_audit"), _delivery_id(lines, as_of))
+    audit.open(StoredResults(warehouse, as_of).priority)
+    TransactionStore(warehouse).correct(ledger.latest_changes(_sound_changes(lines, warehouse, as_of)))
     Engines(warehouse, as_of, rules).run_all()
-
-    columns = [f"{side}_{name}" for name in _COMPARED for side in ("old", "new")]
-    compared = priorities("new").join(before, "customer_id", "left").select("customer_id", *columns)
-    return warehouse.publish("priority_corrections", compared)
+    audit.close(StoredResults(warehouse, as_of).priority)
+    return audit.rows.select("customer_id", *[f"{side}_{name}" for name in _COMPARED for side in ("old", "new")])
 
 
 @discards_scratch
@@ -59,6 +60,73 @@ def correction_rescoring(
     return apply_corrections(spark, warehouse.folder, data_dir, as_of, rules)
 
 
+def nightly_correction_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Replay two nights with a twice delivered correction between them, and reconcile each customer afterwards.
+
+    The second night loads the uncorrected feeds again. Its transactions and priorities are shown next to the
+    delivery's audit of the first.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    nightly_scoring_run(spark, data_dir, warehouse.folder, as_of, rules)
+    apply_corrections(spark, warehouse.folder, data_dir, as_of, rules)
+    audit = apply_corrections(spark, warehouse.folder, data_dir, as_of, rules)
+    next_night = nightly_scoring_run(spark, data_dir, warehouse.folder, as_of + timedelta(1), rules)
+
+    totals = warehouse.read("transactions").groupBy("customer_id").agg(
+        F.count("*").alias("txn_count"), F.count("line_id").alias("corrected_count"), money_sum().alias("total_amount")
+    )
+    return next_night.join(totals, "customer_id", "left").join(audit, "customer_id", "left").selectExpr(
+        "customer_id",
+        "coalesce(txn_count, 0) AS txn_count",
+        "coalesce(corrected_count, 0) AS corrected_count",
+        f"cast(coalesce(total_amount, 0) AS {MONEY}) AS total_amount",
+        "old_index", "new_index", *_COMPARED.values(),
+    )
+
+
+@dataclass(frozen=True)
+class _Audit:
+    """One delivery's partition of the audit table. Each side is written once, and in one step."""
+
+    table: Table
+    delivery_id: int
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.table.read_partition(self.delivery_id)
+
+    def open(self, priority: DataFrame) -> None:
+        """Record the priorities before anything changes, unless an earlier attempt has."""
+        if str(self.delivery_id) not in self.table.partitions():
+            self._write(priority.select("customer_id", "score_date"), _side(priority, "old"), priority.limit(0), False)
+
+    def close(self, priority: DataFrame) -> None:
+        if not self.rows.where("NOT is_complete").isEmpty():
+            before = self.rows.select("customer_id", *[f"old_{name}" for name in _COMPARED])
+            self._write(priority.select("customer_id", "score_date"), before, priority, True)
+
+    def _write(self, customers: DataFrame, before: DataFrame, after: DataFrame, is_complete: bool) -> None:
+        compared = customers.join(before, "customer_id", "left").join(_side(after, "new"), "customer_id", "left")
+        marks = {"is_complete": F.lit(is_complete), "delivery_id": F.lit(self.delivery_id).cast("bigint")}
+        self.table.rewrite_partitions(compared.withColumns(marks), [self.delivery_id])
+
+
+def _side(priority: DataFrame, side: str) -> DataFrame:
+    return priority.selectExpr("customer_id", *[f"{column} AS {side}_{name}" for name, column in _COMPARED.items()])
+
+
+def _delivery_id(lines: DataFrame, as_of: date) -> int:
+    """A fingerprint of the score date and the delivered lines, wherever they lie and in whatever order."""
+    count, checksum = lines.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(28,0)))").first()
+    return int(hashlib.sha256(f"{as_of} {count} {checksum}".encode()).hexdigest()[:15], 16)
+
+
 def _sound_changes(lines: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
     """The changes that the load would accept. Unreadable lines and those that it would not are quarantined."""
     loaded, parsed = LoadedTables(warehouse), materialize(ledger.parse_lines(lines))

@@ -26,7 +26,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Replace the nine dashboard tables from a single scoring, so that they agree, and count their rows."""
     warehouse = Warehouse(spark, output_dir)
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.ALL, rules)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.ALL, rules)
     offers = scoring.inputs.table("offer_conversions")
     engines = materialize(scoring.engines)
     tables = {

@@ -1,5 +1,6 @@
 """Keeping the monthly transaction ledger: taking in correction files, merging them and archiving old months."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,16 @@ from cardpulse.operators import ledger
 from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
+from cardpulse.sources import files
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.scratch import discards_scratch, materialize
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 
+# The ledger's index gets a bucket for so many of its starting rows, and some to grow into.
+_IDS_PER_BUCKET = 10_000_000
+_SPARE_BUCKETS = 7
+
 
 @discards_scratch
 def transaction_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,10 +39,10 @@ def ledger_merge(
 ) -> DataFrame:
     """Upsert late and corrected transactions from delivered files into the ledger, and return the ledger."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    stored = open_ledger(feeds, Warehouse(spark, output_dir))
+    stored = Ledger(feeds, Warehouse(spark, output_dir))
     parsed = ledger.parse_lines(feeds.table("transaction_files"))
-    merge_changes(stored, ledger.latest_changes(ledger.valid_changes(parsed, feeds.categories, as_of)))
-    return stored.read()
+    stored.merge(ledger.latest_changes(ledger.valid_changes(parsed, feeds.categories, as_of)))
+    return stored.table.read()
 
 
 @discards_scratch
@@ -61,16 +67,47 @@ def ledger_archive(
     return stores.groupBy("txn_month", "store").agg(F.count("*").alias("txn_count"), money_sum().alias("total_amount"))
 
 
-def open_ledger(feeds: CleanedFeeds, warehouse: Warehouse) -> Table:
-    """The stored ledger, started from the clean transactions if there is none yet."""
-    stored = warehouse.table("ledger")
-    stored.seed(lambda: ledger.opening_ledger(feeds.table("transactions")))
-    return stored
+class Ledger:
+    """The stored ledger, started from the clean transactions if there is none yet, and an index to its ids.
+
+    The index lists, in hash buckets, every month in which an id has been. A batch of changes reads the buckets of
+    its ids and then only those months. An id is listed before it moves, so no stop can hide a row.
+    """
+
+    def __init__(self, feeds: CleanedFeeds, warehouse: Warehouse):
+        self.table, self._index = warehouse.table("ledger"), warehouse.table("ledger_index")
+        self.table.seed(lambda: ledger.opening_ledger(feeds.table("transactions")))
+        spark, note = warehouse.spark, f"{self._index.path}.buckets"
+        if self._index.needs_seed():
+            files.write_text(spark, note, str(math.ceil(self.table.read().count() / _IDS_PER_BUCKET) + _SPARE_BUCKETS))
+        self._bucket = f"pmod(hash(txn_id), {int(files.read_text(spark, note))}) AS bucket"
+        self._index.seed(lambda: self._entries(self.table.read()).hint("rebalance", "bucket"))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply one change per id, unless the ledger holds a later one."""
+        changes = materialize(changes)
+        wanted = self._entries(changes)
+        hit = self._index.read().where(F.col("bucket").isin(_distinct_values(wanted, "bucket")))
+        listed = materialize(hit.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi"))
+        unlisted = materialize(wanted.join(listed, wanted.columns, "left_anti"))
+        self._index.merge(unlisted.limit(0), unlisted, _distinct_values(unlisted, "bucket"))
+        merge_changes(self.table, changes, _distinct_values(listed, "txn_month"))
 
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("txn_id", "txn_month", self._bucket)
 
-def merge_changes(stored: Table, changes: DataFrame) -> None:
-    """Apply the changes that are newer than the ledger, rewriting only the months they leave or enter."""
-    due = materialize(ledger.unapplied(materialize(changes), stored.read()))
+
+def _distinct_values(rows: DataFrame, partition_column: str) -> list:
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]
+
+
+def merge_changes(stored: Table, changes: DataFrame, in_months: list[date] | None = None) -> None:
+    """Apply the changes that are newer than the table, rewriting only the months they leave or enter.
+
+    ``in_months`` are those that can hold the changed ids, if known. Pass a stored frame, as it is read several times.
+    """
+    rows = stored.read() if in_months is None else stored.read().where(F.col("txn_month").isin(in_months))
+    due = materialize(ledger.unapplied(changes, rows))
     touched = due.selectExpr("explode(array(txn_month, stored_month))").dropna().distinct()
     months = [month for (month,) in touched.collect()]
     insert = due.drop("stored_month").unionByName(stored.read().limit(0), allowMissingColumns=True)
@@ -80,7 +117,7 @@ def merge_changes(stored: Table, changes: DataFrame) -> None:
 def archive_months(live: Table, archive: Table, before: date) -> None:
     """Move whole months. They reach the archive by upsert before they leave, so a rerun loses nothing."""
     old = live.read().where(F.col("txn_month") < before)
-    months = [month for (month,) in old.select("txn_month").distinct().collect()]
+    months = _distinct_values(old, "txn_month")
     if months:
         archive.upsert(old, ["seq_no"], partitions=months)
         live.replace_partitions(old.limit(0), months)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.jobs.campaigns import store_campaign
+from cardpulse.jobs.campaigns import seed_offers, store_campaign
 from cardpulse.jobs.cleaning import CleanFiles, write_clean_files
 from cardpulse.jobs.engines import Engines
 from cardpulse.jobs.loading import load_tables
@@ -42,7 +42,8 @@ def nightly_scoring_run(
     Every stage reads what earlier ones stored and replaces the date's rows, so a rerun on corrected input
     leaves nothing stale. After a failure, run it all again or name the failed stage in ``start_at``.
     ``reports/nightly/<date>.json`` has each stage's outcome. In a folder that holds a merged opt-out
-    registry, only admitted customers are scored, as in :func:`consent_scoring_run`.
+    registry, only admitted customers are scored, as in :func:`consent_scoring_run`. Corrections that the
+    folder has accepted are laid over the feeds by the load, before anything is scored.
     """
     warehouse = Warehouse(spark, output_dir)
     feeds = CleanedFeeds(spark, data_dir, as_of, day_first=day_first, single_line=single_line)
@@ -90,7 +91,7 @@ def consent_scoring_run(
 
 def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules) -> dict[str, Callable[[], object]]:
     def campaign() -> None:
-        warehouse.table("offer_conversions").seed(lambda: feeds.table("offer_conversions"))
+        seed_offers(warehouse, feeds)
         store_campaign(warehouse, LoadedTables(warehouse), StoredResults(warehouse, as_of).scores, as_of, as_of, rules)
 
     return {

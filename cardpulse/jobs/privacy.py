@@ -31,7 +31,7 @@ PERSONAL_TABLES = (
 DERIVED_TABLES = (
     "spend_cohorts",
     "priority_history",
-    "priority_corrections",
+    "correction_audit",
     "score_runs",
     "rfm_runs",
     "approx_rfm_scores",
@@ -74,7 +74,7 @@ def opt_out_purge(
     """
     feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
     if missing := [name for name in PERSONAL_TABLES if warehouse.table(name).needs_seed()]:
-        _build_tables(warehouse, missing, Scoring(feeds, [as_of], Part.ALL, rules))
+        _build_tables(warehouse, missing, Scoring.for_warehouse(warehouse, data_dir, as_of, Part.ALL, rules))
 
     blocked = consent.blocked_customers(update_registry(feeds, warehouse))
     names = [*PERSONAL_TABLES, *[name for name in DERIVED_TABLES if warehouse.table(name).exists()]]
@@ -103,18 +103,21 @@ def purge(table: Table, blocked: DataFrame) -> dict[str, int]:
     return _erase(table.path, table.read, lambda: table.merge(remove=blocked), blocked)
 
 
+def read_leads(spark: SparkSession, path: str) -> DataFrame:
+    """An exported lead list, with all columns but ``customer_id`` as text. One without leads has no files."""
+    if not any(name.startswith("top_event=") for name in files.list_names(spark, path)):
+        return small_table(spark, [], "customer_id bigint, lead_rank string, top_event string")
+    return spark.read.options(**READ_OPTIONS).csv(path).withColumn("customer_id", F.expr("bigint(customer_id)"))
+
+
 def purge_leads(spark: SparkSession, path: str, blocked: DataFrame) -> dict[str, int]:
     """Write an exported lead list again without the ``blocked`` customers. The others keep their ranks."""
 
-    def read() -> DataFrame:
-        if not any(name.startswith("top_event=") for name in files.list_names(spark, path)):
-            return blocked.limit(0)
-        return spark.read.options(**READ_OPTIONS).csv(path).withColumn("customer_id", F.expr("bigint(customer_id)"))
-
     def rewrite() -> None:
-        write_csv(materialize(read().join(blocked, "customer_id", "left_anti")), path, folder_per="top_event")
+        others = materialize(read_leads(spark, path).join(blocked, "customer_id", "left_anti"))
+        write_csv(others, path, folder_per="top_event")
 
-    return _erase(path, read, rewrite, blocked)
+    return _erase(path, lambda: read_leads(spark, path), rewrite, blocked)
 
 
 def _erase(path: str, read: Callable[[], DataFrame], delete: Callable[[], None], blocked: DataFrame) -> dict[str, int]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardpulse.operators import dashboards, rfm
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.ranking import Cut, Cuts, approximate_cuts, quantile_ends
+from cardpulse.plans.inputs import blocked_in
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import discards_scratch, small_table
@@ -22,8 +23,9 @@ def customer_features(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rebuild the table of life-event spending signals, one row per consenting buyer."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.FEATURES, rules)
-    return Warehouse(spark, output_dir).publish("customer_features", scoring.features)
+    warehouse = Warehouse(spark, output_dir)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.FEATURES, rules)
+    return warehouse.publish("customer_features", scoring.features)
 
 
 @discards_scratch
@@ -35,8 +37,9 @@ def customer_rfm(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score every buyer 1 to 5 on recency, frequency and monetary value, and upsert the dated result."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.RFM, rules)
-    return store_rfm(Warehouse(spark, output_dir), scoring.rfm, as_of)
+    warehouse = Warehouse(spark, output_dir)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.RFM, rules)
+    return store_rfm(warehouse, scoring.rfm, as_of)
 
 
 @discards_scratch
@@ -48,8 +51,9 @@ def customer_scores(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score the life events, pick one, weigh it by engagement, and replace the date's stored scores."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.SCORES, rules)
-    return store_scores(Warehouse(spark, output_dir), scoring.scores, as_of)
+    warehouse = Warehouse(spark, output_dir)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.SCORES, rules)
+    return store_scores(warehouse, scoring.scores, as_of)
 
 
 @discards_scratch
@@ -61,8 +65,9 @@ def customer_velocity(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Compare each customer's latest month of spend with their own baseline, and upsert the dated result."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.VELOCITY, rules)
-    return store_velocity(Warehouse(spark, output_dir), scoring.velocity, as_of)
+    warehouse = Warehouse(spark, output_dir)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.VELOCITY, rules)
+    return store_velocity(warehouse, scoring.velocity, as_of)
 
 
 @discards_scratch
@@ -74,8 +79,9 @@ def customer_priority(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Fuse the three engines into one index and action tier per consenting customer, and upsert the result."""
-    scoring = Scoring.of_feeds(spark, data_dir, as_of, Part.PRIORITY, rules)
-    return store_priority(Warehouse(spark, output_dir), scoring.priority, as_of, rules)
+    warehouse = Warehouse(spark, output_dir)
+    scoring = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.PRIORITY, rules)
+    return store_priority(warehouse, scoring.priority, as_of, rules)
 
 
 @discards_scratch
@@ -84,7 +90,7 @@ def approx_rfm_scores(
 ) -> DataFrame:
     """Quick RFM scores from sketched quintile boundaries, which are stored for scoring new customers."""
     warehouse = Warehouse(spark, output_dir)
-    buyers = Scoring.of_feeds(spark, data_dir, as_of, Part.RFM).buyers
+    buyers = Scoring.for_warehouse(warehouse, data_dir, as_of, Part.RFM).buyers
     boundaries = [
         (measure, group, cut.value)
         for measure, by_date in approximate_cuts(buyers, rfm.MEASURES, rfm.GROUPS, quantile_ends).items()
@@ -134,10 +140,15 @@ def store_priority(
 
 
 def _store_date(warehouse: Warehouse, name: str, rows: DataFrame, as_of: date, replace: bool) -> DataFrame:
-    """Upsert one date's rows or, with ``replace``, also delete the date's stored rows that are not among them."""
+    """Upsert one date's rows or, with ``replace``, also delete the date's stored rows that are not among them.
+
+    An upsert writes the date's other rows again, so those of customers who have been blocked since go first.
+    """
     table = warehouse.table(name)
     if replace:
         table.replace_partitions(rows, [as_of])
     else:
+        if (blocked := blocked_in(warehouse)) is not None and str(as_of) in table.partitions():
+            table.merge(remove=blocked, partitions=[as_of])
         table.upsert(rows, GRAIN, partitions=[as_of])
     return table.read_partition(as_of)

@@ -1,36 +1,13 @@
-WITH delivered AS (
-    SELECT *, line_id AS seq_no FROM transaction_file_ingest WHERE reject_reason IS NULL
-), changes AS (
-    SELECT txn_id, customer_id, merchant_id, merchant_category, amount, txn_date, txn_city, channel, status
-    FROM (WITH transactions_raw AS (FROM delivered) FROM {screened_transactions})
-    WHERE coalesce(reason, 'duplicate') = 'duplicate' AND amount IS NOT NULL
-        AND lower(channel) IN ('online', 'in_store', 'contactless', 'international')
-        AND lower(status) IN ('completed', 'pending', 'reversed')
-        AND customer_id IN (SELECT customer_id FROM loaded_customers)
-        AND merchant_id IN (SELECT merchant_id FROM loaded_merchants)
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY txn_id)
-), corrected AS (
-    SELECT DISTINCT * FROM loaded_transactions WHERE txn_id NOT IN (SELECT txn_id FROM changes)
-    UNION ALL BY NAME
-    FROM changes
-), unmergeable AS (
-    -- Each transaction gets a copy of its merchant, so that cleaning takes no two of them for duplicates.
-    SELECT * REPLACE (txn_id AS merchant_id, txn_id AS seq_no) FROM corrected
-), their_merchants AS (
-    SELECT m.* REPLACE (txn_id AS merchant_id) FROM loaded_merchants m JOIN corrected USING (merchant_id)
+WITH changes AS (
+    FROM accepted_changes
 ), earlier AS (
     WITH customers_raw AS (FROM loaded_customers), merchants_raw AS (FROM loaded_merchants),
         transactions_raw AS (FROM loaded_transactions),
         email_opens_raw AS (FROM loaded_opens), campaign_clicks_raw AS (FROM loaded_clicks)
     FROM {customer_priority}
-), later AS (
-    WITH customers_raw AS (FROM loaded_customers), merchants_raw AS (FROM their_merchants),
-        transactions_raw AS (FROM unmergeable),
-        email_opens_raw AS (FROM loaded_opens), campaign_clicks_raw AS (FROM loaded_clicks)
-    FROM {customer_priority}
 )
 SELECT customer_id, earlier.rfm_segment AS old_segment, later.rfm_segment AS new_segment,
     earlier.top_event AS old_event, later.top_event AS new_event,
     earlier.priority_index AS old_index, later.priority_index AS new_index,
     earlier.action_tier AS old_tier, later.action_tier AS new_tier
-FROM earlier JOIN later USING (customer_id)
+FROM earlier JOIN {corrected_priority} later USING (customer_id)

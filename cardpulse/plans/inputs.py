@@ -19,6 +19,7 @@ from cardpulse.operators.skew import (
     broadcast_if_small,
     find_heavy_keys,
     is_small,
+    lookup,
     salted_lookup,
 )
 from cardpulse.rules import DEFAULT_AS_OF, Rules
@@ -115,7 +116,8 @@ class CleanedFeeds(Inputs):
 
     ``arrived_by`` also hides those that arrived after that day, as on the night itself. ``day_first``
     reads an ambiguous date such as 03/04/2026 as 3 April instead of 4 March. ``single_line`` names the
-    CSV feeds in which no value spans lines, so that their files can be split.
+    CSV feeds in which no value spans lines, so that their files can be split. Customers whose ids are
+    in ``blocked`` get no profile, no past offer and no part in any score or rank.
     """
 
     spark: SparkSession
@@ -124,6 +126,10 @@ class CleanedFeeds(Inputs):
     arrived_by: date | None = None
     day_first: bool = False
     single_line: Collection[str] = ()
+    blocked: DataFrame | None = None
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        return without_blocked(rows, self.blocked)
 
     def raw(self, name: str) -> DataFrame:
         rows = read_feed(self.spark, self.folder, name, name in self.single_line)
@@ -136,7 +142,9 @@ class CleanedFeeds(Inputs):
         if name == "transactions":
             return cleaning.clean_transactions(rows, self.categories, self.as_of, self.day_first)
         if name == "customers":
-            return cleaning.clean_customers(rows)
+            return self.admit(cleaning.clean_customers(rows))
+        if name == "offer_conversions":
+            return self.admit(rows)
         if name == "merchants":
             return cleaning.clean_merchants(rows)
         return cleaning.clean_log(rows, name) if name in cleaning.LOG_COLUMNS else rows
@@ -179,8 +187,7 @@ class AdmittedTables(LoadedTables):
 
     @cached_property
     def customers(self) -> DataFrame:
-        blocked = consent.blocked_customers(self.warehouse.read("opt_out_status"))
-        return consent.consenting(self.table("customers")).join(blocked, "customer_id", "left_anti")
+        return without_blocked(consent.consenting(self.table("customers")), blocked_in(self.warehouse))
 
     def admit(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.customers, "customer_id", "left_semi")
@@ -188,7 +195,22 @@ class AdmittedTables(LoadedTables):
 
 def tables_of(warehouse: Warehouse) -> LoadedTables:
     """A warehouse's loaded tables, under its merged opt-out registry if it has one."""
-    return AdmittedTables(warehouse) if warehouse.table("opt_out_status").exists() else LoadedTables(warehouse)
+    return LoadedTables(warehouse) if blocked_in(warehouse) is None else AdmittedTables(warehouse)
+
+
+def feeds_for(warehouse: Warehouse, folder: str, as_of: date = DEFAULT_AS_OF) -> CleanedFeeds:
+    """The feeds of an input folder as a job may use them that stores its results in ``warehouse``."""
+    return CleanedFeeds(warehouse.spark, folder, as_of, blocked=blocked_in(warehouse))
+
+
+def blocked_in(warehouse: Warehouse) -> DataFrame | None:
+    """The ids that a warehouse's merged opt-out registry blocks, or None if it has no such registry."""
+    registry = warehouse.table("opt_out_status")
+    return consent.blocked_customers(registry.read()) if registry.exists() else None
+
+
+def without_blocked(rows: DataFrame, blocked: DataFrame | None) -> DataFrame:
+    return rows if blocked is None else lookup(rows, blocked, ["customer_id"], "left_anti")
 
 
 @dataclass

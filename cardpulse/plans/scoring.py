@@ -22,9 +22,10 @@ from cardpulse.operators.consent import only_consenting
 from cardpulse.operators.purchases import GRAIN, on_dates
 from cardpulse.operators.ranking import Cuts
 from cardpulse.operators.skew import skewed_lookup
-from cardpulse.plans.inputs import CleanedFeeds, Inputs
+from cardpulse.plans.inputs import CleanedFeeds, Inputs, feeds_for
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import materialize
+from cardpulse.sources.warehouse import Warehouse
 
 
 class Part(Flag):
@@ -98,7 +99,8 @@ def engagement_summary(inputs: Inputs, when: Sequence[date] | DataFrame, rules:
         events = skewed_lookup(events, pairs, ["customer_id"], "inner", like=inputs.raw("campaign_clicks"))
     else:
         events = on_dates(events, when)
-    return engagement.summarise(events, rules)
+    clicks, opens = (inputs.raw(log).select("customer_id") for log in ("campaign_clicks", "email_opens"))
+    return engagement.summarise(events, rules, like=clicks.union(opens))
 
 
 class Scoring:
@@ -119,6 +121,13 @@ class Scoring:
         dates = [dates] if isinstance(dates, date) else dates
         return cls(CleanedFeeds(spark, folder, max(dates)), dates, parts, rules)
 
+    @classmethod
+    def for_warehouse(
+        cls, warehouse: Warehouse, folder: str, as_of: date, parts: Part, rules: Rules = DEFAULT_RULES
+    ) -> "Scoring":
+        """Score the raw feeds for results that will be stored, without the customers whom the warehouse has blocked."""
+        return cls(feeds_for(warehouse, folder, as_of), [as_of], parts, rules)
+
     @cached_property
     def summary(self) -> DataFrame:
         """The customer summary. It is stored if customers will be ranked, which reads it several times."""

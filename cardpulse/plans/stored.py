@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.operators import priority
-from cardpulse.plans.inputs import tables_of
+from cardpulse.plans.inputs import blocked_in, tables_of, without_blocked
 from cardpulse.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,10 @@ class NotScored(LookupError):
 
 @dataclass
 class StoredResults:
-    """Each engine's table for ``score_date``. Asking for one that was never made raises :class:`NotScored`."""
+    """Each engine's table for ``score_date``. Asking for one that was never made raises :class:`NotScored`.
+
+    Customers who have been blocked since are left out, even before a purge has erased them.
+    """
 
     warehouse: Warehouse
     score_date: date
@@ -29,7 +32,7 @@ class StoredResults:
     def of(self, name: str) -> DataFrame:
         if not self.has(name):
             raise NotScored(f"{self.warehouse.path(name)} has no run for {self.score_date}")
-        return self.warehouse.table(name).read_partition(self.score_date)
+        return self._unblocked(self.warehouse.table(name).read_partition(self.score_date))
 
     @property
     def rfm(self) -> DataFrame:
@@ -52,7 +55,7 @@ class StoredResults:
         """The feature table, if its latest run, the only one that it holds, was for this date."""
         table = self.warehouse.table("customer_features")
         if table.exists() and table.read().select("feature_date").take(1) == [(self.score_date,)]:
-            return table.read()
+            return self._unblocked(table.read())
         return None
 
     @property
@@ -73,4 +76,7 @@ class StoredResults:
     @property
     def other_campaigns(self) -> DataFrame:
         """All stored offers but this date's own, which have no outcomes yet."""
-        return self.warehouse.read("offer_conversions").where(F.col("score_date") != self.score_date)
+        return self._unblocked(self.warehouse.read("offer_conversions").where(F.col("score_date") != self.score_date))
+
+    def _unblocked(self, rows: DataFrame) -> DataFrame:
+        return without_blocked(rows, blocked_in(self.warehouse))

@@ -15,6 +15,10 @@ def dataset_name(feed: str) -> str:
     return f"{feed}_raw" if feed in RAW_FEEDS else feed
 
 
+def has_feed(spark: SparkSession, folder: str, feed: str) -> bool:
+    return any(files.exists(spark, f"{folder}/{dataset_name(feed)}.{kind}") for kind in ("parquet", "csv"))
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str, single_line: bool = False) -> DataFrame:
     """Read ``<dataset>.parquet``, or else ``<dataset>.csv``, against the feed's declared schema."""
     stem = f"{folder}/{dataset_name(feed)}"

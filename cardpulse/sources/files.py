@@ -54,6 +54,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that a write has left under ``source`` to the same places under ``target``."""
+    system, folder = _locate(spark, target)
+    for name in list_names(spark, source):
+        if name.startswith("part-"):
+            system.mkdirs(folder)
+            if not system.rename(*(_locate(spark, f"{parent}/{name}")[1] for parent in (source, target))):
+                raise OSError(f"{source}/{name} could not be moved to {target}")
+        elif "=" in name:
+            move_data_files(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def unique_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 

@@ -127,6 +127,15 @@ INPUTS = {
         conversion_window_days=INT,
         group_type=TEXT,
     ),
+    "offer_trials": schema(trial_id=BIGINT, customer_id=BIGINT, score_date=DATE, offered_event=TEXT, converted=INT),
+    "transaction_history": schema(
+        txn_id=BIGINT,
+        customer_id=BIGINT,
+        merchant_category=TEXT,
+        amount=DecimalType(12, 2),
+        txn_date=DATE,
+        status=TEXT,
+    ),
     "opt_out_requests": schema(
         opt_out_id=BIGINT,
         customer_id=BIGINT,

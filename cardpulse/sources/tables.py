@@ -89,6 +89,24 @@ class Table:
         self._finish_change()
         self._write_partitions(rows, [str(value) for value in values])
 
+    def rewrite_partitions(self, rows: DataFrame, values: Iterable) -> None:
+        """:meth:`replace_partitions` as one change, with rows that may come from the table itself."""
+        rows = materialize(rows)
+        self._finish_change()
+        self._rewrite(rows, [str(value) for value in values])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, leaving the stored ones untouched. A stop can leave only some of them added.
+
+        They are written apart and moved in, as the leftovers of a killed write would otherwise join the next one.
+        """
+        with files.staging_folder(self.spark, self._staging) as folder:
+            self._bind(rows).write.mode("append").parquet(folder, partitionBy=self.partition_by)
+            if not self.spark.read.schema(self.schema).parquet(folder).isEmpty():
+                self._finish_change()
+                self._write_note("schema", self.schema.jsonValue())
+                files.move_data_files(self.spark, folder, self.path)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> None:
         """Replace the stored rows that share their ``keys`` with ``rows``, and insert the others.
 
@@ -124,6 +142,7 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by)
         with files.staging_folder(self.spark, self._staging) as folder:
             self._bind(rows).write.mode("append").parquet(folder)
+            self._write_note("schema", self.schema.jsonValue())
             change = {"rows": posixpath.basename(folder), "partitions": partitions}
             self._write_note("change", change)
             self._apply(change)

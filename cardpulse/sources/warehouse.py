@@ -14,10 +14,13 @@ from cardpulse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_TRANSACTION_TABLES = ("transactions", "transaction_changes", "superseded_transactions")
+
 # Tables with fixed columns. Those of the feature and score tables follow from the rules in use.
 SCHEMAS = {
     **CLEAN_FEEDS,
-    "transactions": extended(CLEAN_FEEDS["transactions"], txn_month=DATE, line_id=BIGINT),
+    **{f"quarantine/{name}": extended(columns, reason=TEXT) for name, columns in CLEAN_FEEDS.items()},
+    **dict.fromkeys(_TRANSACTION_TABLES, extended(CLEAN_FEEDS["transactions"], txn_month=DATE, line_id=BIGINT)),
     "transactions_live": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
     "transactions_archive": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
     "merchant_categories": INPUTS["merchant_categories"],
@@ -30,10 +33,13 @@ LIVE_SCORE_TABLES = ("life_event_alerts", "spend_velocity", "engagement_multipli
 
 PARTITION_COLUMNS = {
     **{f"live/{name}": "bucket" for name in LIVE_SCORE_TABLES},
-    "transactions": "txn_month",
+    **{f"quarantine/{name}": "reason" for name in CLEAN_FEEDS},
+    **dict.fromkeys(_TRANSACTION_TABLES, "txn_month"),
     "transactions_live": "txn_month",
     "transactions_archive": "txn_month",
     "ledger": "txn_month",
+    "ledger_index": "bucket",
+    "correction_audit": "delivery_id",
     "customer_rfm": "score_date",
     "customer_scores": "score_date",
     "customer_velocity": "score_date",

@@ -8,9 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardpulse.operators.consent import blocked_customers
-from cardpulse.operators.skew import lookup
-from cardpulse.plans.inputs import CleanedFeeds
+from cardpulse.plans.inputs import CleanedFeeds, blocked_in, without_blocked
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources import files
 from cardpulse.sources.csv_files import READ_OPTIONS
@@ -119,10 +117,7 @@ class Live:
 
     def _without_blocked(self, rows: DataFrame) -> DataFrame:
         """Keep a purged customer's next activity from bringing their results back."""
-        registry = self.warehouse.table("opt_out_status")
-        if not registry.exists():
-            return rows
-        return lookup(rows, blocked_customers(registry.read()), ["customer_id"], "left_anti")
+        return without_blocked(rows, blocked_in(self.warehouse))
 
     def _resume(self, note: str, table: Table, on_later_date: Callable[[], None] | None) -> None:
         """Bring the stored rows up to the score date, and refuse settings that they cannot be brought to."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.dates import months_before
 from cardpulse.functions.numbers import money_sum
-from cardpulse.jobs.ledger import merge_changes, open_ledger
+from cardpulse.jobs.ledger import Ledger
 from cardpulse.operators import campaigns, cleaning, features, ledger, life_events, velocity
 from cardpulse.operators.cleaning import PURCHASE_KEY
 from cardpulse.operators.dedup import first_per_key
@@ -42,15 +42,15 @@ def clean_transactions(live: Live) -> LiveTable:
 
 def ledger_merge(live: Live) -> LiveTable:
     """Merge correction files into the ledger as they land, in any order, and quarantine their bad lines."""
-    stored, quarantine = open_ledger(live.static, live.warehouse), live.journal("quarantine/transaction_files")
+    stored, quarantine = Ledger(live.static, live.warehouse), live.journal("quarantine/transaction_files")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch, live.spark)
         quarantine.add(ledger.rejected_lines(parsed), batch_id)
         changes = ledger.valid_changes(parsed, live.static.categories, live.static.as_of)
-        merge_changes(stored, ledger.latest_changes(changes))
+        stored.merge(ledger.latest_changes(changes))
 
-    return live.start(ledger.parse_lines(live.read("transaction_files")), stored, merge)
+    return live.start(ledger.parse_lines(live.read("transaction_files")), stored.table, merge)
 
 
 def life_event_alerts(live: Live) -> LiveTable:

@@ -64,6 +64,8 @@ DEFAULTS = {
         "converted": 0,
         "group_type": "treatment",
     },
+    "offer_trials": {"customer_id": 1, "score_date": date(2026, 1, 20), "offered_event": "marriage", "converted": 0},
+    "transaction_history": {"status": "completed"},
     "opt_out_requests": {"customer_id": 1, "opted_out_at": NOON, "opt_out_channel": "web"},
 }
 

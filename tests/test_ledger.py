@@ -1,8 +1,10 @@
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from cardpulse.jobs import ledger
 from cardpulse.jobs.ledger import ledger_archive, ledger_merge, transaction_file_ingest
 from cardpulse.jobs.loading import warehouse_load
 from cardpulse.sources.tables import Table
@@ -67,6 +69,29 @@ def test_merging_moves_rows_between_months_and_ignores_older_changes(spark, tmp_
     assert data_files(tmp_path / "ledger/txn_month=2026-02-01") == february
 
 
+def test_one_change_reads_one_index_bucket_and_one_month_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    transactions = [bought(1, number, txn_date=f"2026-0{1 + number % 5}-10") for number in range(100)]
+    read, materialize, merge_changes = set(), ledger.materialize, ledger.merge_changes
+
+    def merge(line_id: int, day: str) -> list[tuple]:
+        lines = [{"line_id": line_id, "line_text": line("1", "7", day)}]
+        inputs = write_inputs(tmp_path / day, transactions=transactions, transaction_files=lines)
+        return rows_of(ledger_merge(spark, inputs, str(tmp_path)).where("txn_id = 1"), "txn_month", "line_id")
+
+    def watched(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        read.update(re.sub(r"#\d+", "", found) for found in re.findall(r"PartitionFilters: \[(.+?)\], Push", plan))
+        return materialize(rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ledger, "materialize", watched)
+        patch.setattr(ledger, "merge_changes", lambda *arguments: stop(merge_changes(*arguments)))
+        merge(10, "2026-03-01")
+    bucket, month = sorted(read)
+    assert re.search(r"\(bucket = \d\)$", bucket) and month.endswith("(txn_month = 2026-01-01)")
+    assert merge(11, "2026-04-01") == [(date(2026, 4, 1), 11)]
+
+
 def test_a_stopped_archive_move_can_be_run_again(spark, tmp_path, monkeypatch):
     days = {"2025-04-01": None, "2025-05-31": 2, "2025-06-01": 3}
     transactions = [bought(1, amount, txn_date=day) for day, amount in days.items()]

@@ -1,14 +1,23 @@
 import json
 from datetime import datetime
+from pathlib import Path
 
-from cardpulse.jobs.campaigns import target_leads
+import pyarrow.csv
+import pyarrow.parquet
+import pytest
+
+from cardpulse.catalog import batch_jobs
+from cardpulse.jobs.campaigns import target_leads, update_outcomes
+from cardpulse.jobs.dashboards import dashboard_refresh, publish_reports
+from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.privacy import PERSONAL_TABLES, opt_out_purge, opt_out_registry_merge
+from cardpulse.jobs.scoring import customer_rfm
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.sources.csv_files import READ_OPTIONS
 from cardpulse.sources.warehouse import Warehouse
 from cardpulse.streaming.runtime import Live
-from tests.builders import AS_OF, NOON, bought, write_inputs
-from tests.support import rows_of
+from tests.builders import AS_OF, NOON, bought, days_ago, write_inputs
+from tests.support import data_files, rows_of, side_by_side
 
 SIGN_UP = datetime(2020, 1, 1)
 
@@ -70,3 +79,73 @@ def test_purge_also_clears_derived_tables_exported_leads_and_live_tables(spark,
 
     alerts.replace(alerts.affected_by(both), both)
     assert rows_of(alerts.table.read(), "customer_id") == [(2,)]
+
+
+def customers_in(files: set[Path]) -> set[int]:
+    tables = [(pyarrow.csv.read_csv if path.suffix == ".csv" else pyarrow.parquet.read_table)(path) for path in files]
+    return {row["customer_id"] for table in tables for row in table.to_pylist() if "customer_id" in row}
+
+
+@pytest.fixture(scope="module")
+def one_blocked(tmp_path_factory) -> str:
+    """Two customers with offers to come. The first has opted out, and the second has been reinstated."""
+    events = {1: "WEDDING_VENUES", 2: "UNIVERSITY_FEES"}
+    return write_inputs(
+        tmp_path_factory.mktemp("blocked"),
+        customers=[{}, {}],
+        transactions=[bought(customer, 90_000, days, events[customer]) for customer in events for days in (1, 70)],
+        offer_views=[{"customer_id": customer} for customer in events],
+        offer_conversions=[{"customer_id": customer, "score_date": days_ago(100)} for customer in events],
+        opt_out_requests=[{"customer_id": 1}, {"customer_id": 2, "reinstated_at": NOON}],
+    )
+
+
+@pytest.fixture(scope="module")
+def written_for(request, spark, one_blocked, tmp_path_factory):
+    parent = tmp_path_factory.mktemp("outputs")
+
+    def run(name: str) -> set[int]:
+        folder = parent / name
+        opt_out_registry_merge(spark, one_blocked, str(folder))
+        registry = data_files(folder)
+        batch_jobs()[name](spark, one_blocked, str(folder))
+        assert registry < data_files(folder)
+        return customers_in(data_files(folder) - registry)
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *PERSONAL_TABLES[:-1],
+        "approx_rfm_scores",
+        "campaign_feedback_run",
+        "conversion_propensity_model",
+        "customer_lifetime_value",
+        "dashboard_refresh",
+        "offer_click_model",
+        "rfm_clusters",
+        "score_history_backfill",
+        "target_leads",
+        "upsert_scores",
+    ],
+)
+def test_a_job_obeys_the_registry_that_it_finds_and_leaves_it_unchanged(written_for, name):
+    assert written_for[name].result() == {2}
+
+
+def test_what_was_published_before_a_block_is_replaced_without_the_customer(spark, one_blocked, tmp_path):
+    def publish() -> None:
+        for job in (target_leads, dashboard_refresh, customer_rfm):
+            job(spark, one_blocked, str(tmp_path))
+        publish_reports(spark, str(tmp_path), AS_OF)
+        update_outcomes(spark, str(tmp_path), AS_OF)
+
+    outputs = [tmp_path / name for name in ("leads", "dashboards", "customer_rfm", "published", "offer_conversions")]
+    nightly_scoring_run(spark, one_blocked, str(tmp_path))
+    publish()
+    assert all(customers_in(data_files(folder)) == {1, 2} for folder in outputs)
+    opt_out_registry_merge(spark, one_blocked, str(tmp_path))
+    publish()
+    assert all(customers_in(data_files(folder)) == {2} for folder in outputs)

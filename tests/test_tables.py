@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardpulse.sources import scratch
 from cardpulse.sources.scratch import materialize, scratch_scope, small_table
@@ -42,6 +43,14 @@ def test_upsert_updates_inserts_and_keeps_the_rest(table, frame, tmp_path):
     assert not data_files(tmp_path / "_staging")
 
 
+def test_append_adds_files_and_touches_no_others(table, frame, tmp_path):
+    before = data_files(tmp_path)
+    table.append(frame([]))
+    assert data_files(tmp_path) == before
+    table.append(table.read().where("id = 2").withColumn("id", F.lit(9)))
+    assert contents(table) == [*START, (9, JUNE, "old")] and data_files(tmp_path / "scores") > before
+
+
 def test_a_stop_while_the_table_is_half_written_loses_nothing(table, frame, monkeypatch):
     write = Table._write
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardpulse import cli
 from cardpulse.jobs.campaigns import update_outcomes
 from cardpulse.jobs.corrections import apply_corrections
-from cardpulse.jobs.engines import ENGINE_PARTS, run_engine
+from cardpulse.jobs.engines import ENGINE_PARTS, Engines, run_engine
 from cardpulse.jobs.loading import warehouse_load
 from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.privacy import PERSONAL_TABLES, opt_out_registry_merge
@@ -17,7 +17,7 @@ from cardpulse.plans.stored import NotScored
 from cardpulse.reports.stored import REPORTS, stored_report
 from cardpulse.sources.warehouse import Warehouse
 from tests.builders import AS_OF, NOON, bought, days_ago, write_inputs
-from tests.support import data_files, rows_of
+from tests.support import Stopped, data_files, rows_of, stop
 
 
 def fees(customer: int, days: int = 1, **others) -> dict:
@@ -127,6 +127,28 @@ def test_corrections_reach_the_scores_in_any_order_and_leave_other_months_alone(
     assert rows_of(refused, "line_id", "reason") == [(22, "foreign_key.customer_id"), (23, "malformed")]
 
 
+def test_corrections_and_their_audit_outlast_a_stop_a_repeat_and_the_next_load(spark, tmp_path, monkeypatch):
+    # Made-up lines: a reversal, and a late purchase.
+    lines = ["1,1,1,UNIVERSITY_FEES,10,2026-06-04,,online,reversed", "7,2,1,GROCERIES,3,2026-05-01,,online,completed"]
+    late = write_inputs(tmp_path / "late", transaction_files=[{"line_text": text} for text in lines])
+    inputs, folder = write_inputs(tmp_path / "in", customers=[{}, {}], transactions=[fees(1), fees(2)]), str(tmp_path)
+    nightly_scoring_run(spark, inputs, folder)
+    run_all = Engines.run_all
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Engines, "run_all", lambda engines: stop(run_all(engines)))
+        apply_corrections(spark, folder, late, AS_OF)
+
+    audit = rows_of(apply_corrections(spark, folder, late, AS_OF))
+    assert [row[3:5] for row in audit] == [("higher_education", None), ("higher_education", "higher_education")]
+    assert rows_of(nightly_scoring_run(spark, inputs, folder), "top_event") == [(None,), ("higher_education",)]
+    stored = rows_of(Warehouse(spark, folder).read("transactions"), "txn_id", "status", "line_id")
+    assert stored == [(1, "reversed", 1), (2, "completed", None), (7, "completed", 2)]
+    assert rows_of(Warehouse(spark, folder).read("superseded_transactions"), "txn_id", "status") == [(1, "completed")]
+    counted = json.loads((tmp_path / "reports/load.json").read_text())["tables"]
+    assert {"table_name": "transactions", "offered_rows": 2, "loaded_rows": 2, "rejected_rows": 0} in counted
+    assert rows_of(apply_corrections(spark, folder, late, AS_OF)) == audit
+
+
 def test_reports_read_only_stored_results_and_show_changes_to_them(spark, tmp_path):
     folder = str(tmp_path / "out")
     inputs = write_inputs(tmp_path / "in", customers=[{}, {}], transactions=[fees(1), fees(2)])
