@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from cardpulse.catalog import batch_jobs, required_options, streaming_jobs, warehouse_jobs
-from cardpulse.learning.lifetime_value import Economics
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_RULES
 from cardpulse.session import build_session
@@ -21,7 +20,7 @@ from cardpulse.streaming.runtime import Live
 log = logging.getLogger("cardpulse")
 
 # Parameters that are given as a JSON object of their fields.
-_STRUCTURED = {"database": Database, "economics": Economics}
+_STRUCTURED = {"database": Database}
 
 # Parameters that must be given if a job has them, as a default date would silently leave out newer rows.
 _DATES = ("as_of", "dates", "holdout_from")

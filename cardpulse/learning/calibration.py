@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions.numbers import rate
-from cardpulse.learning.offers import scored_offers
+from cardpulse.learning.offers import ALL_DAYS, scored_offers
 from cardpulse.operators.life_events import MAX_SCORE
+from cardpulse.plans.inputs import CleanedFeeds, feeds_for
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.warehouse import Warehouse
@@ -16,7 +17,7 @@ from cardpulse.sources.warehouse import Warehouse
 
 def threshold_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, step: int = 5) -> DataFrame:
     """Precision and recall of each event's score at every candidate threshold, from past campaigns."""
-    return sweep(scored_offers(spark, data_dir, rules), rules, step)
+    return sweep(scored_offers(CleanedFeeds(spark, data_dir, ALL_DAYS), rules), rules, step)
 
 
 @discards_scratch
@@ -24,7 +25,9 @@ def score_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Learn and store a table from event score to conversion probability that never falls as the score rises."""
-    return Warehouse(spark, output_dir).publish("score_calibration", calibrate(scored_offers(spark, data_dir, rules)))
+    warehouse = Warehouse(spark, output_dir)
+    offers = scored_offers(feeds_for(warehouse, data_dir, ALL_DAYS), rules)
+    return warehouse.publish("score_calibration", calibrate(offers))
 
 
 def _outcomes_by_score(offers: DataFrame, step: int) -> DataFrame:

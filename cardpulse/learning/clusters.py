@@ -28,11 +28,11 @@ def rfm_clusters(
     max_iterations: int = 20,
 ) -> DataFrame:
     """Each buyer's RFM segment next to the cluster they end up in. The final centres are stored."""
-    points = materialize(standardised_points(Scoring.of_feeds(spark, data_dir, as_of, Part.RFM).rfm))
+    warehouse = Warehouse(spark, output_dir)
+    points = materialize(standardised_points(Scoring.for_warehouse(warehouse, data_dir, as_of, Part.RFM).rfm))
     assigned, centres, iterations = settle(points, max_iterations)
     rows = [(name, *centre, iterations) for name, centre in centres.items()]
     columns = f"cluster_name string, {', '.join(f'{axis} double' for axis in AXES)}, iterations int"
-    warehouse = Warehouse(spark, output_dir)
     warehouse.publish("rfm_cluster_centres", small_table(spark, rows, columns))
     return warehouse.publish("rfm_clusters", assigned.select("customer_id", "segment", "cluster_name"))
 

@@ -1,51 +1,49 @@
-"""Customer lifetime value from spend history, RFM segment and campaign outcomes.
+"""What each customer will spend in the coming year, and what their recommended product would add.
 
-The last half year shows how each segment behaves: how many purchases followed a given number in the
-quarter before, and how many customers came back at all. Applied to today's segments, that forecasts
-the next half year, which is then carried forward at the segment's retention and discounted.
+A Poisson regression learns how one year's purchases led to the next year's spend, from the current ledger and that of
+the earlier system. The same is done once more as of a year earlier, so that the forecast can be held against what
+followed.
 """
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.functions.columns import translate
-from cardpulse.functions.numbers import MONEY
+from cardpulse.functions.columns import total, translate
+from cardpulse.functions.numbers import money_sum
 from cardpulse.operators import campaigns
 from cardpulse.operators.consent import consenting
-from cardpulse.operators.rfm import UNSCORED
-from cardpulse.operators.skew import broadcast_if_small
-from cardpulse.plans.inputs import CleanedFeeds
+from cardpulse.operators.purchases import GRAIN, eligible, on_dates
+from cardpulse.plans.inputs import Inputs, feeds_for
 from cardpulse.plans.scoring import Part, Scoring
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from cardpulse.sources.scratch import discards_scratch, materialize
+from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
 
-PERIOD_DAYS = 182
-PERIODS_PER_YEAR = 2
+YEAR_DAYS = 365
+QUARTER_DAYS = 91
 
-# Habits drift, so the latest quarter says more about the next period than a longer stretch does.
-RECENT_DAYS = 91
+# What the forecast knows of a customer, all from the year up to its date.
+INPUTS = {
+    "has_spent": "double(purchases > 0)",
+    "log_purchases": "ln(greatest(purchases, 1))",
+    "log_recent_purchases": "log1p(recent_purchases)",
+    "log_usual_amount": "log_amounts / greatest(purchases, 1)",
+    "log_idle_days": "log1p(idle_days)",
+}
 
-# Below about this many purchases, customers weigh the same in their segment's line.
-_FEW_PURCHASES = 5
+# The regression sees spend up to this quantile, so that no pooled account or mistyped amount speaks for everybody.
+_CEILING_QUANTILE = 0.99
+_RIDGE = 1e-4
 
-# An average purchase of this many times the customer's own median one betrays a mistyped amount.
-_MISTYPED_RATIO = 100
-
-
-@dataclass(frozen=True)
-class Economics:
-    """The issuer's margin on spend, its yearly discount rate and how many years it looks ahead."""
-
-    margin: float = 0.02
-    discount_rate: float = 0.10
-    years: int = 3
-
-
-DEFAULT_ECONOMICS = Economics()
+# The model without an earlier year to learn from: as many purchases again, of the usual amount, or else nothing.
+_SAME_AGAIN = {"intercept": -30.0, "has_spent": 30.0, "log_purchases": 1.0, "log_usual_amount": 1.0}
 
 
 @discards_scratch
@@ -55,135 +53,118 @@ def customer_lifetime_value(
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
-    economics: Economics = DEFAULT_ECONOMICS,
-    history_from: date | None = None,
 ) -> DataFrame:
-    """Store each consenting customer's discounted future margin, and what their recommended product would add.
+    """Store each consenting customer's forecast spend for the next year, plus what their product would add.
 
-    ``history_from`` is the day from which the transactions are complete; by default that of the first purchase.
+    ``backtest_spend`` is the forecast as of a year earlier, between the ``prior_spend`` that it knew and the
+    ``actual_spend`` that followed. Both models are stored under ``models/``, and the accuracy under ``reports/``.
     """
-    feeds, warehouse = CleanedFeeds(spark, data_dir, as_of), Warehouse(spark, output_dir)
-    dates = [as_of - timedelta(days) for days in (PERIOD_DAYS + RECENT_DAYS, PERIOD_DAYS, RECENT_DAYS, 0)]
-    records = track_records(feeds.customers, Scoring(feeds, dates, Part.RFM, rules).rfm, dates)
-    customers = materialize(records.join(feeds.purchases().transform(usual_tickets).union(), "customer_id", "left"))
-    history_from = history_from or customers.agg(F.min("first_day")).first()[0] or as_of
-    coverage = min(max((as_of - history_from).days - PERIOD_DAYS, 1) / RECENT_DAYS, 1)
-    behaviour = warehouse.publish("models/segment_behaviour", segment_behaviour(customers, coverage))
-
-    recommended = Scoring(feeds, [as_of], Part.EVENTS, rules).recommendations
-    offered = forecast(customers, behaviour).join(
-        recommended.select("customer_id", "top_event", "recommended_product"), "customer_id", "left"
-    )
-    settled = F.col("score_date") <= as_of - timedelta(rules.campaign.window_days)
-    extra_spend = product_spend(feeds.table("offer_conversions").where(settled), rules)
-    return warehouse.publish("customer_lifetime_value", value(offered, extra_spend, economics))
+    warehouse = Warehouse(spark, output_dir)
+    feeds, year = feeds_for(warehouse, data_dir, as_of), timedelta(YEAR_DAYS)
+    records = materialize(track_records(feeds, [as_of - 2 * year, as_of - year, as_of]))
 
+    def forecast_on(day: date, name: str) -> DataFrame:
+        examples = records.where((F.col("score_date") == day - year) & F.col("had_joined"))
+        return forecast(records.where(F.col("score_date") == day), warehouse.publish(f"models/{name}", fit(examples)))
 
-def usual_tickets(purchases: DataFrame) -> DataFrame:
-    """Each buyer's median purchase, which a mistyped amount does not move, and how many and since when they made."""
-    return purchases.where("amount > 0").groupBy("customer_id").agg(
-        F.expr("approx_percentile(double(amount), 0.5) AS usual_ticket"),
-        F.count("*").alias("all_purchases"),
-        F.min("txn_date").alias("first_day"),
+    backtest = forecast_on(as_of - year, "spend_backtest").selectExpr(
+        "customer_id", "spend AS prior_spend", "next_spend AS actual_spend", "predicted_spend AS backtest_spend"
     )
+    warehouse.report("models/spend_forecast", held_out=accuracy(backtest))
+
+    scoring = Scoring(feeds, [as_of], Part.RFM | Part.EVENTS, rules)
+    valued = (
+        scoring.rfm.select("customer_id", "segment")
+        .join(scoring.recommendations.select("customer_id", "top_event"), "customer_id", "full")
+        .join(backtest, "customer_id", "right")
+        .join(forecast_on(as_of, "spend_forecast").select("customer_id", "predicted_spend"), "customer_id")
+        .withColumn("product_gain", translate("top_event", product_gains(feeds.table("offer_conversions"), rules), 0.0))
+        .withColumn("lifetime_value", F.col("predicted_spend") + F.col("product_gain"))
+    )
+    return warehouse.publish("customer_lifetime_value", valued)
+
+
+def track_records(inputs: Inputs, dates: Sequence[date]) -> DataFrame:
+    """Per consenting customer and date: their purchases in the year up to it, and their ``next_spend`` after it."""
+    columns = ["customer_id", "txn_date", "amount"]
+    earlier_ledger = eligible(inputs.table("transaction_history"))
+    spent = inputs.purchases().union().select(columns).union(earlier_ledger.select(columns))
+    aged = on_dates(spent.where("amount > 0"), dates).withColumn("days_ago", F.datediff("score_date", "txn_date"))
+    known = "FILTER (WHERE days_ago >= 0)"
+    years = aged.where(F.col("days_ago").between(-YEAR_DAYS, YEAR_DAYS - 1)).groupBy(*GRAIN).agg(
+        money_sum("days_ago >= 0").alias("spend"),
+        money_sum("days_ago < 0").alias("next_spend"),
+        F.expr(f"count(*) {known} AS purchases"),
+        F.expr(f"count_if(days_ago BETWEEN 0 AND {QUARTER_DAYS - 1}) AS recent_purchases"),
+        F.expr(f"sum(ln(amount)) {known} AS log_amounts"),
+        F.expr(f"max(ln(amount)) {known} AS log_largest"),
+        F.expr(f"min(days_ago) {known} AS idle_days"),
+    )
+    everyone = on_dates(consenting(inputs.customers).select("customer_id", "join_date"), dates)
+    records = everyone.join(years, GRAIN, "left").fillna({"idle_days": YEAR_DAYS}).fillna(0)
+    return records.withColumn("had_joined", F.expr("purchases > 0 OR coalesce(join_date <= score_date, true)"))
 
 
-def track_records(customers: DataFrame, rfm_history: DataFrame, dates: list[date]) -> DataFrame:
-    """Per consenting customer: segment, purchases and average purchase (``ticket``) over three stretches.
-
-    ``earlier_`` is the quarter before the last period, ``later_`` that period, and no prefix the last quarter.
-    """
-
-    def on(day: date, column: str) -> str:
-        return f"max({column}) FILTER (WHERE score_date = DATE '{day}')"
-
-    def period(prefix: str, start: date, end: date) -> list[str]:
-        purchases, spend = (f"({on(end, name)} - coalesce({on(start, name)}, 0))" for name in ("frequency", "monetary"))
-        return [
-            f"{on(end, 'segment')} AS {prefix}segment",
-            f"{purchases} AS {prefix}purchases",
-            f"try_divide(double({spend}), {purchases}) AS {prefix}ticket",
-        ]
-
-    first, period_start, quarter_start, today = dates
-    stretches = [("earlier_", first, period_start), ("later_", period_start, today), ("", quarter_start, today)]
-    columns = [column for stretch in stretches for column in period(*stretch)]
-    records = rfm_history.groupBy("customer_id").agg(*map(F.expr, columns))
-    no_history = {"earlier_purchases": 0, "later_purchases": 0, "purchases": 0}
-    everyone = consenting(customers).select("customer_id").join(records, "customer_id", "left")
-    return everyone.fillna({**no_history, "earlier_segment": UNSCORED, "segment": UNSCORED})
-
-
-def segment_behaviour(customers: DataFrame, coverage: float) -> DataFrame:
-    """Per segment: a line from a quarter's purchases to the next period's, and the share who bought again.
-
-    The line is fitted with weights that fall with activity, as suits counts, so that a pooled account
-    does not speak for its whole segment. The history covers the share ``coverage`` of that quarter.
+def fit(examples: DataFrame) -> DataFrame:
+    """A row per input: its ``log_effect``, the ``factor`` by which one more unit multiplies spend, and the ceiling."""
+    n_buyers, ceiling = examples.selectExpr(
+        "count_if(purchases > 0)", f"approx_percentile(double(nullif(next_spend, 0)), {_CEILING_QUANTILE})"
+    ).first()
+    if n_buyers and ceiling:
+        columns = [f"{sql} AS {name}" for name, sql in INPUTS.items()]
+        design = examples.selectExpr(*columns, f"least(next_spend / {ceiling}D, 1) AS label")
+        vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(design)
+        model = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE).fit(vectors)
+        effects = {"intercept": model.intercept + math.log(ceiling), **dict(zip(INPUTS, model.coefficients))}
+    else:
+        effects, ceiling = _SAME_AGAIN, math.inf
+    # Rounding hides the order in which tasks added up their rows, so that a rerun stores the same model.
+    rows = [(name, round(effect, 8), math.exp(round(effect, 8)), ceiling) for name, effect in effects.items()]
+    return small_table(examples.sparkSession, rows, "input string, log_effect double, factor double, ceiling double")
+
+
+def forecast(records: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_spend``: the model's up to its ceiling, and whatever the customer steadily spent beyond that.
+
+    Steady spend leaves out the largest purchase and takes the others at their geometric mean, against typos.
     """
-
-    def mean(term: str) -> str:
-        return f"(sum(weight * {term}) / sum(weight))"
-
-    x, y = "earlier_purchases", "later_purchases"
-    variance = f"{mean(f'{x} * {x}')} - pow({mean(x)}, 2)"
-    slope = f"if({variance} > 1E-9, greatest(({mean(f'{x} * {y}')} - {mean(x)} * {mean(y)}) / ({variance}), 0), 0)"
-    return (
-        customers.withColumn(x, F.col(x) / coverage)
-        .withColumn("weight", F.expr(f"1 / pow({_FEW_PURCHASES} + {x}, 2)"))
-        .groupBy(F.col("earlier_segment").alias("segment"))
-        .agg(
-            F.expr(f"{slope} AS slope"),
-            F.expr(f"{mean(y)} - {slope} * {mean(x)} AS base"),
-            F.expr(f"avg(int({y} > 0)) AS retention"),
-        )
-    )
+    effects = sorted(model.collect())
+    ceiling = F.lit(effects[0].ceiling)
+    modelled = F.exp(total(F.expr(INPUTS.get(row.input, "1")) * row.log_effect for row in effects))
+    steady = F.expr("(purchases - 1) * exp((log_amounts - log_largest) / greatest(purchases - 1, 1))")
+    return records.withColumn("predicted_spend", F.least(modelled, ceiling) + F.greatest(steady - ceiling, F.lit(0)))
 
 
-def forecast(customers: DataFrame, behaviour: DataFrame) -> DataFrame:
-    """Add ``retention``, and the ``expected_purchases`` and ``expected_spend`` of the next period.
+def accuracy(backtest: DataFrame) -> dict:
+    """How the back-test and simply repeating the prior year did, among the customers who had spent anything.
 
-    A customer's own usual ticket replaces the typical one as their purchases add up; a single one proves
-    nothing. Occasional large purchases lift the average above it, by a factor measured over all customers.
-    A segment without a track record is assumed to carry on as it is.
+    Each total leaves out its own largest 1% of terms.
     """
-    ratio = "later_ticket / usual_ticket"
-    typical, lift, retention = customers.selectExpr(
-        "coalesce(approx_percentile(usual_ticket, 0.5), 1)",
-        f"coalesce(avg({ratio}) FILTER (WHERE {ratio} < {_MISTYPED_RATIO}), 1)",
-        "coalesce(avg(int(later_purchases > 0)), 0)",
-    ).first()
-    trust = f"(all_purchases - 1) / (all_purchases - 1 + {_FEW_PURCHASES})"
-    ticket = f"{lift * typical}D * coalesce(pow(usual_ticket / {typical}D, {trust}), 1)"
-    return (
-        customers.join(broadcast_if_small(behaviour), "segment", "left")
-        .fillna({"slope": 1.0, "base": 0.0, "retention": retention})
-        .selectExpr(
-            "*",
-            "greatest(base + slope * purchases, 0) AS expected_purchases",
-            f"expected_purchases * {ticket} AS expected_spend",
-        )
+    guesses = ["backtest_spend", "prior_spend"]
+    buyers = backtest.where("prior_spend > 0").selectExpr(
+        *[f"double({name}) AS {name}" for name in ("actual_spend", *guesses)],
+        *[f"double(abs({name} - actual_spend)) AS {name}_error" for name in guesses],
     )
-
-
-def product_spend(offers: DataFrame, rules: Rules) -> dict[str, float]:
+    count, *limits = buyers.agg(F.count("*"), *[F.approx_percentile(name, 0.99) for name in buyers.columns]).first()
+    if count < 2:
+        return {"customers": count}
+    trimmed = [F.sum(F.when(F.col(name) <= top, F.col(name))).alias(name) for name, top in zip(buyers.columns, limits)]
+    totals = buyers.agg(*trimmed).first()
+    spends = VectorAssembler(inputCols=["actual_spend", *guesses], outputCol="spends").transform(buyers)
+    _, *correlations = Correlation.corr(spends, "spends", "spearman").first()[0].toArray()[0]
+    figures = {
+        name: {
+            "rank_correlation": None if math.isnan(correlation) else correlation,
+            "total": totals[name],
+            "absolute_error": totals[f"{name}_error"],
+        }
+        for name, correlation in zip(guesses, correlations, strict=True)
+    }
+    return {"customers": count, "actual_total": totals["actual_spend"], **figures}
+
+
+def product_gains(offers: DataFrame, rules: Rules) -> dict[str, float]:
     """Per life event, the yearly spend that an offer adds: its lift over control times the event's increment."""
-    known = offers.where(F.col("top_event").isin(rules.event_names))
-    rates = campaigns.with_uplift(known.groupBy("top_event").agg(*campaigns.group_counts())).collect()
-    lifts = {row.top_event: max(row.treatment_rate - row.control_rate, 0.0) for row in rates}
+    rates = campaigns.ab_significance(offers.where(F.col("top_event").isin(rules.event_names))).collect()
+    lifts = {row.top_event: row.treatment_rate - row.control_rate for row in rates}
     return {event.name: lifts.get(event.name, 0.0) * event.yearly_increment for event in rules.events}
-
-
-def value(customers: DataFrame, extra_spend: dict[str, float], economics: Economics) -> DataFrame:
-    """Turn forecasts into ``lifetime_value`` and ``product_gain``, both as discounted margin."""
-    periods = [
-        f"pow(retention, {period}) * {(1 + economics.discount_rate) ** (-(period + 1) / PERIODS_PER_YEAR)}D"
-        for period in range(economics.years * PERIODS_PER_YEAR)
-    ]
-    margin = F.expr(f"{economics.margin}D * ({' + '.join(periods)})")
-    return customers.select(
-        "customer_id", "segment", "retention", "expected_purchases",
-        F.col("expected_spend").cast(MONEY),
-        (F.col("expected_spend") * margin).cast(MONEY).alias("lifetime_value"),
-        "top_event", "recommended_product",
-        (translate("top_event", extra_spend, 0.0) / PERIODS_PER_YEAR * margin).cast(MONEY).alias("product_gain"),
-    )

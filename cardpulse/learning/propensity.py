@@ -12,7 +12,7 @@ from cardpulse.operators.consent import consenting
 from cardpulse.operators.life_events import with_event_scores
 from cardpulse.operators.purchases import GRAIN
 from cardpulse.operators.skew import skewed_lookup
-from cardpulse.plans.inputs import CleanedFeeds, Inputs
+from cardpulse.plans.inputs import Inputs, feeds_for
 from cardpulse.plans.scoring import Part, customer_summary, engagement_summary
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.scratch import discards_scratch, materialize
@@ -53,7 +53,7 @@ def conversion_propensity_model(
 ) -> DataFrame:
     """Learn from earlier campaigns which offers convert, and predict the offers from ``holdout_from`` on."""
     warehouse = Warehouse(spark, output_dir)
-    offers = describe_offers(CleanedFeeds(spark, data_dir, as_of=date.max), rules)
+    offers = describe_offers(feeds_for(warehouse, data_dir, as_of=date.max), rules)
     predictions = _train_and_predict(
         warehouse,
         "conversion_propensity",
@@ -74,7 +74,7 @@ def offer_click_model(
     predictions = _train_and_predict(
         warehouse,
         "offer_click",
-        describe_views(CleanedFeeds(spark, data_dir), holdout_from),
+        describe_views(feeds_for(warehouse, data_dir), holdout_from),
         numbers=["click_habit", "age_decades_over_40"],
         labels=["channel", "placement_id", "offer_category", "day_part", "income_band", "card_type"],
     )

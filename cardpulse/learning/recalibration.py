@@ -1,12 +1,13 @@
-"""Evolving weights, saturation amounts, thresholds and arbitration order together on past campaigns.
+"""Evolving weights, saturation amounts, thresholds and arbitration order together on randomised test mailings.
 
-A rule set is replayed over the customers who got past offers. It *contacts* those for whom some event
-wins, and earns a *conversion* where that event is the one of an offer that was taken. Its *gain* is
-its conversions less a cost per contact, since flagging everybody would otherwise always be best.
+A rule set is replayed over past offers. An offer is a *contact* if its event would have won on its score date, and the
+*gain* is the contacts that converted less a cost for each, since flagging everybody would otherwise always be best. As
+the mailings chose their events at random, that judges rules fairly which were never in use.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
+from datetime import date
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import translate
-from cardpulse.learning.offers import scored_offers
+from cardpulse.learning.offers import ALL_DAYS, campaign_offers, trial_offers, with_signals
 from cardpulse.operators.arbitration import latest_column
 from cardpulse.operators.features import signal_columns
 from cardpulse.operators.life_events import MAX_SCORE
+from cardpulse.plans.inputs import feeds_for
 from cardpulse.plans.scoring import Part
 from cardpulse.rules import DEFAULT_RULES, LifeEvent, Rules
 from cardpulse.sources.scratch import discards_scratch, materialize, small_table
-from cardpulse.sources.warehouse import Warehouse
+from cardpulse.sources.warehouse import Warehouse, load_rules
 
 _SURVIVING_SHARE = 0.2
 
@@ -41,46 +43,48 @@ def rule_recalibration(
     data_dir: str,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    generations: int = 15,
-    population: int = 60,
+    generations: int = 20,
+    population: int = 80,
     contact_cost: float = 0.25,
-    holdout_campaigns: int = 2,
+    holdout_from: date = date(2026, 2, 1),
     seed: int = 42,
 ) -> DataFrame:
-    """Evolve the event rules, store them as ``rules/evolved.json`` and list each setting before and after.
+    """Evolve the event rules on earlier test mailings, store them as ``rules/evolved.json`` and list them by signal.
 
-    ``contact_cost`` is the conversion rate at which an offer breaks even. The latest campaigns take
-    no part in the search; every row shows how both rule sets do on them. If there are no more than
-    ``holdout_campaigns`` in all, the search uses them and those figures are null.
+    ``contact_cost`` is the conversion rate at which an offer breaks even. Every row shows the gain under the current
+    and the stored rules on the training trials, and on two sets that take no part in the search: the trials from
+    ``holdout_from`` on, and the real campaigns. Without training trials the rules stay as they are.
     """
-    cases = materialize(replay_cases(scored_offers(spark, data_dir, rules, Part.EVENTS), rules))
-    dates = sorted(day for (day,) in cases.select("score_date").distinct().collect())
-    held_out_dates = dates[len(dates) - holdout_campaigns :] if len(dates) > holdout_campaigns else []
-    is_held_out = F.col("score_date").isin(held_out_dates)
-
-    evolved, progress = evolve(cases.where(~is_held_out), rules, generations, population, contact_cost, seed)
-    held_out, figures = None, [None] * 6
-    if held_out_dates:
-        before, after = replay(cases.where(is_held_out), [rules, evolved])
-        held_out = {"current": before._asdict(), "evolved": after._asdict()}
-        figures = [*before, before.gain(contact_cost), *after, after.gain(contact_cost)]
-
     warehouse = Warehouse(spark, output_dir)
-    warehouse.save_rules("evolved", evolved)
-    warehouse.report("rule_recalibration", training_gain_by_generation=progress, held_out=held_out)
+    feeds = feeds_for(warehouse, data_dir, ALL_DAYS)
+    trials = trial_offers(feeds).selectExpr("*", f"if(score_date < DATE '{holdout_from}', 'train', 'test') AS sample")
+    offers = trials.union(campaign_offers(feeds).withColumn("sample", F.lit("campaign")))
+    cases = materialize(replay_cases(with_signals(offers, feeds, rules, Part.EVENTS), rules, "sample"))
+    samples = {name: cases.where(F.col("sample") == name).drop("sample") for name in ("train", "test", "campaign")}
 
-    current = _settings(rules)
-    rows = [(*key, current[key], value, *figures) for key, value in _settings(evolved).items()]
-    columns = (
-        "life_event string, setting string, signal string, current_value double, evolved_value double,"
-        " current_contacts bigint, current_conversions bigint, current_gain double,"
-        " evolved_contacts bigint, evolved_conversions bigint, evolved_gain double"
-    )
-    return small_table(spark, rows, columns)
+    evolved, progress = evolve(samples["train"], rules, generations, population, contact_cost, seed)
+    warehouse.save_rules("evolved", evolved)
+    compared = {"current": rules, "tuned": load_rules(spark, warehouse.path("rules/evolved.json"))}
+    gains = {
+        f"{which}_{name}_gain": float(outcome.gain(contact_cost))
+        for name, sample in samples.items()
+        for which, outcome in zip(compared, replay(sample, list(compared.values())), strict=True)
+    }
+    sizes = dict(cases.groupBy("sample").sum("offers").collect())
+    counts = {f"{name}_trials": sizes.get(name, 0) for name in ("train", "test")}
+    warehouse.report("rule_recalibration", training_gain_by_generation=progress, **counts, **gains)
+
+    rows = [(*setting, *counts.values(), *gains.values()) for setting in _settings(compared["tuned"])]
+    columns = [
+        "life_event string, signal string, weight double, saturation double, threshold double, priority_rank int",
+        *[f"{name} bigint" for name in counts],
+        *[f"{name} double" for name in gains],
+    ]
+    return small_table(spark, rows, ", ".join(columns))
 
 
-def replay_cases(offers: DataFrame, rules: Rules) -> DataFrame:
-    """Scored offers reduced to plain numbers, with equal cases counted together."""
+def replay_cases(offers: DataFrame, rules: Rules, *labels: str) -> DataFrame:
+    """Offers with their signals reduced to plain numbers and any ``labels``, with equal cases counted together."""
     columns = [
         translate("life_event", {name: place for place, name in enumerate(rules.event_names)}).alias("offered"),
         *[F.expr(f"double({name}) AS {name}") for name in signal_columns(rules)],
@@ -89,7 +93,7 @@ def replay_cases(offers: DataFrame, rules: Rules) -> DataFrame:
             for place, event in enumerate(rules.events)
         ],
     ]
-    return offers.groupBy("score_date", *columns).agg(F.count("*").alias("offers"), F.sum("converted").alias("taken"))
+    return offers.groupBy(*labels, *columns).agg(F.count("*").alias("offers"), F.sum("converted").alias("taken"))
 
 
 def replay(cases: DataFrame, candidates: Sequence[Rules]) -> list[Outcome]:
@@ -124,11 +128,11 @@ def replay(cases: DataFrame, candidates: Sequence[Rules]) -> list[Outcome]:
         for batch in batches:
             columns = {name: values.to_numpy() for name, values in batch.items()}
             for total, rule_set in zip(totals, rule_sets, strict=True):
-                won = winners(columns, *rule_set)
-                total += columns["offers"] @ (won >= 0), columns["taken"] @ (won == columns["offered"])
+                is_contact = winners(columns, *rule_set) == columns["offered"]
+                total += columns["offers"] @ is_contact, columns["taken"] @ is_contact
         yield pd.DataFrame({"candidate": range(len(totals)), "contacts": totals[:, 0], "conversions": totals[:, 1]})
 
-    tallies = cases.drop("score_date").mapInPandas(tally, "candidate bigint, contacts bigint, conversions bigint")
+    tallies = cases.mapInPandas(tally, "candidate bigint, contacts bigint, conversions bigint")
     found = {number: Outcome(*sums) for number, *sums in tallies.groupBy("candidate").sum(*Outcome._fields).collect()}
     return [found.get(number, Outcome()) for number in range(len(candidates))]
 
@@ -173,14 +177,10 @@ def _mutate(event: LifeEvent, spread: float, random: np.random.Generator) -> Lif
     return replace(event, signals=tuple(signals), threshold=threshold)
 
 
-def _settings(rules: Rules) -> dict[tuple[str, str, str | None], float]:
-    """Every evolving setting by (life event, setting, signal)."""
-    settings = {}
+def _settings(rules: Rules) -> Iterator[tuple]:
+    """Per life event and signal: weight, saturation amount if it has one, and the event's threshold and rank."""
+    order = sorted(rules.events, key=lambda event: event.priority)
     for event in rules.events:
-        settings[event.name, "threshold", None] = event.threshold
-        settings[event.name, "priority", None] = event.priority
         for signal in event.signals:
-            settings[event.name, "weight", signal.feature] = signal.weight
-            if signal.kind == "saturating":
-                settings[event.name, "saturation", signal.feature] = signal.limit
-    return settings
+            saturation = signal.limit if signal.kind == "saturating" else None
+            yield event.name, signal.feature, signal.weight, saturation, event.threshold, order.index(event) + 1

@@ -19,6 +19,10 @@ EFFECT_COLUMNS = "input string, level string, log_odds double, odds_ratio double
 _PRIOR_PRECISION = 4.0
 _AUC_BINS = 10_000
 
+# The regression holds every level's name and effect on the driver, so it refuses labels with more than this.
+MAX_LEVELS = 1_000_000
+MAX_LEVEL_BYTES = 100_000_000
+
 
 def fit(examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Fit a 0/1 ``outcome`` and return the effects: one per unit of each number, one per level of each label.
@@ -39,7 +43,11 @@ def fit(examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Seque
 def _regress(examples: DataFrame, outcome: str, numbers: Sequence[str], labels: Sequence[str], rows: int) -> list:
     tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in labels]))
     design = examples.select(outcome, *[_number(name).alias(name) for name in numbers], tokens.alias("tokens"))
-    levels = sorted(token for (token,) in design.selectExpr("explode(tokens)").distinct().collect())
+    distinct = design.selectExpr("explode(tokens) AS token").distinct()
+    n_levels, n_bytes = distinct.selectExpr("count(*)", "coalesce(sum(octet_length(token)), 0)").first()
+    if n_levels > MAX_LEVELS or n_bytes > MAX_LEVEL_BYTES:
+        raise ValueError(f"{', '.join(labels)} have {n_levels} levels in {n_bytes} bytes; group them into fewer")
+    levels = sorted(token for (token,) in distinct.collect())
 
     inputs = list(numbers)
     if levels:

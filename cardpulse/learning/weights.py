@@ -9,8 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.learning.offers import scored_offers
+from cardpulse.learning.offers import ALL_DAYS, scored_offers
 from cardpulse.operators.life_events import MAX_SCORE
+from cardpulse.plans.inputs import feeds_for
 from cardpulse.rules import DEFAULT_RULES, LifeEvent, Rules
 from cardpulse.sources.scratch import discards_scratch, small_table
 from cardpulse.sources.warehouse import Warehouse
@@ -24,9 +25,10 @@ def signal_weight_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES, step: int = 5
 ) -> DataFrame:
     """Try every weighting on a grid, and store those with the best F1 as ``rules/grid_search.json``."""
-    results = search_grid(scored_offers(spark, data_dir, rules), rules, step)
+    warehouse = Warehouse(spark, output_dir)
+    results = search_grid(scored_offers(feeds_for(warehouse, data_dir, ALL_DAYS), rules), rules, step)
     winners = {name: weights for name, (weights, _, _) in results.items()}
-    Warehouse(spark, output_dir).save_rules("grid_search", rules.with_weights(winners))
+    warehouse.save_rules("grid_search", rules.with_weights(winners))
     rows = [
         (event.name, signal.feature, round(signal.weight), round(weight), *results[event.name][1:])
         for event in rules.events
@@ -41,7 +43,8 @@ def signal_weight_tuning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Fit free weights so that each score tracks the chance of conversion, and store them as ``rules/tuned.json``."""
-    moments = second_moments(scored_offers(spark, data_dir, rules), rules)
+    warehouse = Warehouse(spark, output_dir)
+    moments = second_moments(scored_offers(feeds_for(warehouse, data_dir, ALL_DAYS), rules), rules)
     rows, tuned = [], {}
     for event in rules.events:
         current = _weights(event)
@@ -50,7 +53,7 @@ def signal_weight_tuning(
         losses = [squared_loss(matrix, weights) if offers else None for weights in (current, tuned[event.name])]
         for signal, weight in zip(event.signals, tuned[event.name], strict=True):
             rows.append((event.name, signal.feature, offers, round(signal.weight), weight, *losses))
-    Warehouse(spark, output_dir).save_rules("tuned", rules.with_weights(tuned))
+    warehouse.save_rules("tuned", rules.with_weights(tuned))
     columns = (
         "life_event string, signal string, offers bigint, current_weight int,"
         " tuned_weight double, current_loss double, tuned_loss double"

@@ -14,19 +14,20 @@ from hypothesis import strategies as st
 from cardpulse.learning import recalibration, scorecard
 from cardpulse.learning.calibration import rising_rates
 from cardpulse.learning.clusters import rfm_clusters
-from cardpulse.learning.lifetime_value import PERIOD_DAYS, customer_lifetime_value
-from cardpulse.learning.offers import scored_offers
+from cardpulse.learning.lifetime_value import customer_lifetime_value
+from cardpulse.learning.offers import ALL_DAYS, scored_offers
 from cardpulse.learning.propensity import conversion_propensity_model, offer_click_model
 from cardpulse.learning.weights import signal_weight_tuning, weight_grid
 from cardpulse.operators.arbitration import arbitrate
 from cardpulse.operators.life_events import with_event_scores
+from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.plans.scoring import Part
 from cardpulse.rules import DEFAULT_RULES
 from cardpulse.sources.scratch import materialize
 from cardpulse.sources.warehouse import load_rules
-from cardpulse.sql_definitions import complete, sql_for
+from cardpulse.sql_definitions import sql_for
 from tests.builders import bought, days_ago, write_inputs
-from tests.support import rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def table_of(sql: str, data_dir: str) -> pd.DataFrame:
@@ -143,63 +144,99 @@ def test_each_of_a_thousand_placements_gets_its_own_effect(spark):
     assert min(known[::2]) > 0.7 and max(known[1::2]) < 0.3 and unseen == pytest.approx(0.5, abs=0.01)
 
 
-def test_too_few_campaigns_to_hold_out_give_no_held_out_figures(spark, tmp_path):
-    inputs = write_inputs(tmp_path, transactions=[bought(1, 5, 200)], offer_conversions=[{}])
-    result = recalibration.rule_recalibration(spark, inputs, generations=1, population=2)
-    assert set(rows_of(result, "current_contacts", "current_gain", "evolved_gain")) == {(None, None, None)}
+@pytest.mark.parametrize("limit", ["MAX_LEVELS", "MAX_LEVEL_BYTES"])
+def test_more_levels_than_the_driver_may_hold_are_refused(spark, monkeypatch, limit):
+    monkeypatch.setattr(scorecard, limit, 99)
+    views = spark.range(100).selectExpr("string(id) AS placement", "id % 2 AS clicked")
+    with pytest.raises(ValueError, match="placement have 100 levels"):
+        scorecard.fit(views, "clicked", [], ["placement"])
+
+
+def test_without_training_trials_the_rules_stay_and_the_other_gains_are_counted(spark, tmp_path):
+    fees = {"score_date": days_ago(10), "offered_event": "higher_education", "top_event": "higher_education"}
+    trials = [{**fees, "converted": 1}, fees, fees, {"score_date": days_ago(10), "converted": 1}]
+    unusable = [{"offered_event": "Marriage"}, {"customer_id": None}, {"score_date": days_ago(30)}]
+    trials += [{**fees, **defect} for defect in unusable]
+    purchases = [bought(1, 5, 20, "UNIVERSITY_FEES")]
+    inputs = write_inputs(tmp_path, transactions=purchases, offer_trials=trials, offer_conversions=[fees])
+    result = recalibration.rule_recalibration(spark, inputs, generations=1, population=2).collect()
+    assert {row[6:] for row in result} == {(0, 4, 0, 0, 0.25, 0.25, -0.25, -0.25)}
+    assert [row[1:6] for row in result if row.life_event == "higher_education"] == [
+        ("university_fee_flag", 65, None, 55, 5),
+        ("test_prep_spend_90d", 25, 10_000, 55, 5),
+        ("spend_growth_3m", 10, None, 55, 5),
+    ]
+
+
+def test_neither_row_order_nor_held_out_outcomes_change_the_evolved_rules(spark, odd_data, tmp_path):
+    for path in Path(odd_data).glob("*.parquet"):
+        table = pq.read_table(path)[::-1]
+        if path.stem in ("offer_trials", "offer_conversions"):
+            since = date(2026, 2, 1) if path.stem == "offer_trials" else date.min
+            rows = [{**row, "converted": 1} if row["score_date"] >= since else row for row in table.to_pylist()]
+            table = pa.Table.from_pylist(rows, table.schema)
+        pq.write_table(table, tmp_path / path.name)
+    runs = [recalibration.rule_recalibration(spark, folder, generations=3) for folder in (odd_data, str(tmp_path))]
+    honest, changed = (rows_of(run, *run.columns[:10]) for run in runs)
+    assert honest == changed and honest[0][9] > honest[0][8]
 
 
 def test_replaying_rules_on_arrays_equals_scoring_them(spark, medium_data):
-    offers = materialize(scored_offers(spark, medium_data, DEFAULT_RULES, Part.EVENTS))
+    offers = materialize(scored_offers(CleanedFeeds(spark, medium_data, ALL_DAYS), DEFAULT_RULES, Part.EVENTS))
     lenient = [replace(event, threshold=20, priority=-event.priority) for event in DEFAULT_RULES.events]
     candidates = [DEFAULT_RULES, replace(DEFAULT_RULES, events=tuple(lenient)).with_weights({"marriage": [70, 5, 25]})]
     expected = [
         arbitrate(with_event_scores(offers, rules), rules)
-        .selectExpr("count(top_event)", "count_if(top_event = life_event AND converted = 1)")
+        .selectExpr("count_if(top_event = life_event)", "count_if(top_event = life_event AND converted = 1)")
         .first()
         for rules in candidates
     ]
     assert recalibration.replay(recalibration.replay_cases(offers, DEFAULT_RULES), candidates) == expected
 
 
-def test_evolved_rules_convert_more_in_campaigns_they_never_saw(spark, large_data, tmp_path):
+def test_evolved_rules_gain_more_in_mailings_they_never_saw(spark, large_data, tmp_path):
     row = recalibration.rule_recalibration(spark, large_data, str(tmp_path)).first()
-    assert row.evolved_gain > row.current_gain and row.evolved_conversions > row.current_conversions
+    assert row.tuned_train_gain >= 1.2 * row.current_train_gain > 0
+    assert row.tuned_test_gain >= 1.1 * row.current_test_gain > 0
     events = load_rules(spark, str(tmp_path / "rules/evolved.json")).events
     assert {sum(signal.weight for signal in event.signals) for event in events} == {100}
     assert sorted(event.priority for event in events) == [1, 2, 3, 4, 5]
 
 
-def test_lifetime_value_forecasts_the_half_year_that_followed(spark, medium_data):
-    forecast = customer_lifetime_value(spark, medium_data, as_of=days_ago(PERIOD_DAYS)).toPandas()
-    spent = f"""SELECT customer_id, count(*) FILTER (days < {PERIOD_DAYS}) AS purchases,
-        sum(if(days < {PERIOD_DAYS}, amount, 0))::DOUBLE AS spend,
-        count(*) FILTER (days // {PERIOD_DAYS} = 1) AS purchases_before
-        FROM aged_transactions WHERE is_positive GROUP BY ALL"""
-    rows = forecast.merge(table_of(complete(spent), medium_data), how="left").fillna(
-        {"purchases": 0, "spend": 0, "purchases_before": 0}
-    )
+def test_lifetime_value_forecasts_the_year_that_followed(spark, large_data, tmp_path):
+    everyone = customer_lifetime_value(spark, large_data, str(tmp_path)).toPandas()
+    rows = everyone[everyone.prior_spend > 0].astype({"prior_spend": float, "actual_spend": float})
 
-    def error(guess) -> float:
-        return np.mean((np.sqrt(guess) - np.sqrt(rows.purchases)) ** 2)
+    def total(terms: pd.Series) -> float:
+        return terms.abs().nsmallest(len(terms) - len(terms) // 100).sum()
 
-    assert error(rows.expected_purchases) < min(error(rows.purchases_before), error(rows.purchases.mean()))
-    assert rows.lifetime_value.astype(float).rank().corr(rows.spend.rank()) > 0.5
-    assert (rows.product_gain[rows.top_event.isna()] == 0).all() and rows.product_gain.max() > 0
+    correlation = rows.backtest_spend.rank().corr(rows.actual_spend.rank())
+    error = total(rows.backtest_spend - rows.actual_spend)
+    assert correlation >= 0.38 and error <= 0.95 * total(rows.prior_spend - rows.actual_spend)
+    assert total(rows.backtest_spend) == pytest.approx(total(rows.actual_spend), rel=0.25)
+    assert np.isfinite(everyone.predicted_spend).all() and everyone.predicted_spend.min() >= 0
+    reported = json.loads((tmp_path / "reports/models/spend_forecast.json").read_text())["held_out"]["backtest_spend"]
+    assert (reported["rank_correlation"], reported["absolute_error"]) == pytest.approx((correlation, error), rel=0.01)
 
 
-def test_a_mistyped_amount_makes_nobody_a_top_customer(spark, tmp_path):
-    transactions = [bought(customer, 100, days) for customer in range(1, 201) for days in (10, 200, 400)]
-    inputs = write_inputs(tmp_path, customers=[{}] * 201, transactions=[*transactions, bought(1, "9999999999.99", 500)])
-    values = dict(rows_of(customer_lifetime_value(spark, inputs), "customer_id", "lifetime_value"))
-    assert values[1] == values[2] > values[201] == 0
+def test_lifetime_value_states_the_known_facts_and_its_back_test_sees_no_future(spark, odd_data):
+    values = customer_lifetime_value(spark, odd_data)
+    facts = values.drop("backtest_spend", "predicted_spend", "lifetime_value")
+    assert_matches_sql(facts, sql_for("customer_value_facts"), odd_data)
+    a_year_earlier = customer_lifetime_value(spark, odd_data, as_of=days_ago(365))
+    assert_same_rows(a_year_earlier.select("customer_id", "predicted_spend"), values["customer_id", "backtest_spend"])
 
 
-def test_a_steady_big_spender_stands_out_and_a_recent_typo_does_not(spark, tmp_path):
+def test_a_steady_big_spender_stands_out_and_mistyped_amounts_do_not(spark, tmp_path):
     tickets = {customer: 5_000 if customer == 1 else 100 for customer in range(1, 301)}
     transactions = [bought(customer, tickets[customer], days) for customer in tickets for days in range(0, 400, 10)]
-    typos = [bought(2, "9999999999.99", 5), bought(3, 100, 5), bought(301, "9999999999.99", 5)]
-    inputs = write_inputs(tmp_path, customers=[{}] * 301, transactions=[*transactions, *typos])
-    rows = customer_lifetime_value(spark, inputs).orderBy("customer_id").collect()
-    assert rows[0].lifetime_value > 25 * max(row.lifetime_value for row in rows[1:])
-    assert float(rows[1].expected_spend) == pytest.approx(100 * rows[1].expected_purchases, abs=0.01)
+    typos = [bought(customer, "9999999999.99", days) for customer, days in [(2, 5), (3, 375), (301, 5)]]
+    inputs = write_inputs(tmp_path, customers=[{}] * 302, transactions=typos, transaction_history=transactions)
+    big, *others = dict(rows_of(customer_lifetime_value(spark, inputs), "customer_id", "lifetime_value")).values()
+    assert big > 25 * max(others) and others[:3] == pytest.approx([3_700] * 3, rel=0.05)
+
+
+def test_without_an_earlier_year_the_forecast_repeats_the_last(spark, tmp_path):
+    inputs = write_inputs(tmp_path, customers=[{}, {}], transactions=[bought(1, 100, days) for days in (1, 200)])
+    values = dict(rows_of(customer_lifetime_value(spark, inputs), "customer_id", "lifetime_value"))
+    assert values == pytest.approx({1: 200, 2: 0})

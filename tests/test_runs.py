@@ -12,6 +12,7 @@ from cardpulse.jobs.scoring import customer_priority
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources.csv_files import write_csv
 from cardpulse.sources.feeds import dataset_name, read_feed
+from cardpulse.sources.jdbc import embedded_database
 from cardpulse.sources.schemas import INPUTS
 from cardpulse.sql_definitions import sql_for
 from tests.builders import AS_OF, bought, days_ago, write_inputs
@@ -72,10 +73,10 @@ def test_command_line_passes_date_rules_and_parameters(spark, tmp_path):
 
 def test_command_line_builds_structured_parameters(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", transactions=[bought(1, 100, days) for days in (1, 200)])
-    folders = ["--input", inputs, "--output", str(tmp_path), *ON_THE_DATE]
-    assert cli.main(["run", "customer_lifetime_value", *folders, "--set", 'economics={"margin": 0}']) == 0
-    row = spark.read.parquet(str(tmp_path / "customer_lifetime_value")).first()
-    assert row.expected_spend > row.lifetime_value == 0
+    folders = ["--input", inputs, "--save", str(tmp_path / "result"), *ON_THE_DATE]
+    with embedded_database(spark) as database:
+        assert cli.main(["run", "database_round_trip", *folders, "--set", f'database={{"url": "{database.url}"}}']) == 0
+        assert database.read(spark, "transactions", split_by="txn_id").count() == 2
 
 
 @pytest.mark.parametrize(
