@@ -1,5 +1,6 @@
 """Minimising the smooth losses of the linear models."""
 
+import warnings
 from collections import deque
 from collections.abc import Callable
 
@@ -8,6 +9,10 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+class NotConverged(UserWarning):
+    """A search ended before it reached a minimum, so the model is the best found so far."""
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -15,13 +20,14 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def minimize(objective: Objective, start: np.ndarray, max_steps: int, tolerance: float = 1e-6) -> np.ndarray:
     """L-BFGS with a backtracking line search. ``objective`` returns the loss and its gradient.
 
-    It stops when a step lowers the loss by less than the share ``tolerance``.
+    It has converged when a step lowers the loss by less than the share ``tolerance``. If it runs out of steps or
+    finds no way down before that, it warns with :class:`NotConverged`.
     """
-    point, history = start, deque(maxlen=10)
+    point, history, trouble = start, deque(maxlen=10), f"{max_steps} steps were not enough"
     loss, gradient = objective(point)
     for _ in range(max_steps):
         if np.abs(gradient).max(initial=0) < 1e-9:
-            break
+            return point
         step = -_newton_step(gradient, history)
         for _ in range(30):
             new_loss, new_gradient = objective(point + step)
@@ -29,12 +35,14 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int, tolerance:
                 break
             step /= 2
         else:
+            trouble = "no step lowered the loss"
             break
         if step @ (new_gradient - gradient) > 0:
             history.append((step, new_gradient - gradient))
         gain, point, loss, gradient = loss - new_loss, point + step, new_loss, new_gradient
         if gain <= tolerance * abs(loss):
-            break
+            return point
+    warnings.warn(f"{trouble}; the loss is {loss:.6g}, its slope {np.abs(gradient).max():.3g}", NotConverged, 2)
     return point
 
 
