@@ -3,7 +3,10 @@
 One weight vector gives each text a score, and ordered thresholds cut that scale into grades:
 ``P(grade <= k) = sigmoid(threshold[k] - score)``. The features are words and their beginnings, which carry a stem's
 evidence over to forms never seen. Their weights are sparse and never negative, so an insult is not outweighed by
-harmless words around it. Only a weak term for the text's length allows for chance matches in long texts.
+harmless words around it.
+
+Small weights on ordinary words would add up without end in a long text. It is therefore scored in overlapping
+windows, which cover all of it, and is as severe as its worst window, less an allowance for having had many tries.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,12 @@ from cardpulse.sources.scratch import materialize, scratch_scope
 #: How many bytes at the beginning of a word make a feature of their own.
 STEM_BYTES = (4, 5, 6, 7)
 
+#: A window begins after every so many words, and is twice as long.
+WINDOW_STRIDE = 256
+
+#: What a text's score loses for each factor of e in its number of windows.
+_TRIES_ALLOWANCE = 0.75
+
 #: So many features join the fit at once, or as many as it has already. The others wait for the next pass.
 _FEATURES_AT_ONCE = 2_048
 _COUNTING_BYTES = 1 << 20
@@ -40,13 +49,25 @@ class _SparseTexts:
 
     @classmethod
     def of(cls, texts: pa.Array, features: np.ndarray) -> "_SparseTexts":
-        owners, hashes, n_words = _occurrences(texts)
-        may_be_feature = np.zeros(1 << 16, bool)
-        may_be_feature[features & 0xFFFF] = True
-        likely = np.flatnonzero(may_be_feature[hashes & 0xFFFF])
-        columns = pc.index_in(pa.array(hashes[likely]), pa.array(features)).fill_null(-1).to_numpy()
-        entries, counts = np.unique((owners[likely] << 32 | columns)[columns >= 0], return_counts=True)
-        offsets = np.searchsorted(entries >> 32, np.arange(len(texts) + 1))
+        words, columns, word_offsets = _hits(texts, features)
+        return cls._counted(ragged.owners(word_offsets)[words], columns, np.diff(word_offsets))
+
+    @classmethod
+    def of_windows(cls, texts: pa.Array, features: np.ndarray) -> tuple["_SparseTexts", np.ndarray]:
+        """The texts' windows as texts of their own, and the offsets of the texts among them. Each has at least one."""
+        words, columns, word_offsets = _hits(texts, features)
+        n_words, owners = np.diff(word_offsets), ragged.owners(word_offsets)[words]
+        n_windows = np.maximum((n_words - 1) // WINDOW_STRIDE, 1)
+        offsets = ragged.offsets_of(n_windows)
+        both = offsets[owners] + (words - word_offsets[owners]) // WINDOW_STRIDE - np.array([[0], [1]])
+        exists = (offsets[owners] <= both) & (both < offsets[owners + 1])
+        lengths = np.repeat(np.minimum(n_words, 2 * WINDOW_STRIDE), n_windows)
+        return cls._counted(both[exists], np.tile(columns, (2, 1))[exists], lengths), offsets
+
+    @classmethod
+    def _counted(cls, rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> "_SparseTexts":
+        entries, counts = np.unique(rows << 32 | columns, return_counts=True)
+        offsets = np.searchsorted(entries >> 32, np.arange(len(n_words) + 1))
         return cls(offsets, entries & 0xFFFFFFFF, np.sqrt(counts), np.log1p(n_words))
 
     def scores(self, weights: np.ndarray, length_weight: float) -> np.ndarray:
@@ -65,10 +86,11 @@ class SeverityModel:
 
     def judge(self, texts: pa.Array, flag_from: float) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities, with one row per text and one column per grade, and which texts are toxic."""
-        matrix = _SparseTexts.of(texts, self.features)
-        up_to = sigmoid(self.thresholds - matrix.scores(self.weights, self.length_weight)[:, None])
-        chances = np.diff(up_to, axis=1, prepend=0.0, append=1.0)
-        return chances, (1 - chances[:, 0] >= flag_from) & (np.diff(matrix.offsets) > 0)
+        windows, offsets = _SparseTexts.of_windows(texts, self.features)
+        worst = np.maximum.reduceat(windows.scores(self.weights, self.length_weight), offsets[:-1])
+        scores = worst - _TRIES_ALLOWANCE * np.log(np.diff(offsets))
+        chances = np.diff(sigmoid(self.thresholds - scores[:, None]), axis=1, prepend=0.0, append=1.0)
+        return chances, (1 - chances[:, 0] >= flag_from) & (np.diff(windows.offsets[offsets]) > 0)
 
 
 def fit(
@@ -116,9 +138,9 @@ def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text", fla
 
     A text is toxic if it has some weighted feature and lies above the lowest grade with a probability of at least
     ``flag_from``; the default holds that keeping a toxic text is three times as bad as losing a clean one. Its
-    ``grade`` is then the likeliest of the higher grades. Texts of any length are scored whole, and a null text like
-    an empty one, which is never toxic. Repeated rows each get the same result, and the new columns replace any of
-    the same names.
+    ``grade`` is then the likeliest of the higher grades. Every word of a text of any length is scored, and a null
+    text is like an empty one, which is never toxic. Repeated rows each get the same result, and the new columns
+    replace any of the same names.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -148,11 +170,20 @@ def _distinct_sample(texts: DataFrame, graded: DataFrame, size: int) -> DataFram
     return found.groupBy("digest", "grade").agg(F.min("text").alias("text"))
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a feature, and each text's number of words."""
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the features, with a column for each word, and the offsets of the texts among the words."""
     words = Words(folded(texts), LETTERS_AND_DIGITS)
-    hashes = np.concatenate([words.hashes(), *words.stem_hashes(STEM_BYTES)])
-    return np.tile(ragged.owners(words.offsets), 1 + len(STEM_BYTES)), hashes.view(np.int64), words.counts
+    return np.stack([words.hashes(), *words.stem_hashes(STEM_BYTES)]).view(np.int64), words.offsets
+
+
+def _hits(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each occurrence of one of ``features``, its word and which it is; and the offsets of the texts' words."""
+    hashes, offsets = _occurrences(texts)
+    may_be_feature = np.zeros(1 << 16, bool)
+    may_be_feature[features & 0xFFFF] = True
+    kinds, words = np.nonzero(may_be_feature[hashes & 0xFFFF])
+    columns = pc.index_in(pa.array(hashes[kinds, words]), pa.array(features)).fill_null(-1).to_numpy()
+    return words[columns >= 0], columns[columns >= 0], offsets
 
 
 def _pulls(scores: np.ndarray, levels: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +209,8 @@ def _wanted_features(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[piece] for batch in batches for piece in pieces(batch["text"], _COUNTING_BYTES)):
-            owners, hashes, _ = _occurrences(part["text"])
-            found = pa.array(hashes).dictionary_encode()
+            hashes, offsets = _occurrences(part["text"])
+            owners, found = np.tile(ragged.owners(offsets), len(hashes)), pa.array(hashes.ravel()).dictionary_encode()
             entries, counts = np.unique(owners << 32 | found.indices.to_numpy(), return_counts=True)
             rows, columns = np.searchsorted(digests, part["digest"].to_numpy())[entries >> 32], entries & 0xFFFFFFFF
             # Multiples of one power of two add up exactly, so the model does not depend on the partitioning.
@@ -249,5 +280,5 @@ def _fit_ordinal(
     up_to = np.cumsum(sizes)[:-1]
     base_rates = np.log(up_to / (len(levels) - up_to))
     start = np.r_[np.full(n_features, 0.05), 0, base_rates[0], np.log(np.diff(base_rates))]
-    roots, length_weight, thresholds = unpack(minimize(objective, start, max_steps=500))
+    roots, length_weight, thresholds = unpack(minimize(objective, start, max_steps=1_000, tolerance=1e-7))
     return roots**2, float(length_weight), thresholds

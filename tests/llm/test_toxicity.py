@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 from itertools import zip_longest
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,11 +114,69 @@ def test_thousands_of_rare_insults_are_all_learned(spark):
     assert verdicts(spark, labelled, held_out) == [bool(grade) for *_, grade in held_out]
 
 
-def test_held_out_accuracy_on_the_corpus(spark, large_data):
+def plain_features(words: list[str]) -> dict[tuple, float]:
+    counts = Counter((size, word[:size]) for word in words for size in (None, *toxicity.STEM_BYTES))
+    return {feature: count**0.5 for feature, count in counts.items()}
+
+
+def test_four_grades_equal_an_independent_fit_on_plain_features(spark):
+    draw, vocabulary = random.Random(4), ["grumpf", "grumpy", "snarkle", "vrathsk", "tea", "morning"]
+    texts = sorted({" ".join(draw.choices(vocabulary, k=draw.randint(1, 9))) for _ in range(300)})
+    harm = [text.count("grump") + 2 * text.count("vrathsk") + draw.gauss(0, 1.5) for text in texts]
+    grades, found = np.searchsorted([1, 3, 5], harm), [plain_features(text.split()) for text in texts]
+    features = list({feature: None for counts in found for feature in counts})
+    design = np.array([[counts.get(feature, 0) for feature in features] for counts in found])
+    design = np.c_[design, np.log1p([len(text.split()) for text in texts])]
+    design -= design.mean(axis=0)
+
+    def chances(points: np.ndarray) -> np.ndarray:
+        up_to = 1 / (1 + np.exp((points[:, :-3] @ design.T)[..., None] - points[:, None, -3:]))
+        return np.diff(up_to, prepend=0, append=1)
+
+    def losses(points: np.ndarray) -> np.ndarray:
+        penalties = 0.3 * points[:, :-4].sum(axis=1) + points[:, -4] ** 2
+        return penalties - np.log(chances(points)[:, np.arange(len(texts)), grades]).sum(axis=1)
+
+    # Projected gradient descent with momentum, on slopes from finite differences.
+    point = previous = np.r_[np.zeros(design.shape[1]), -1, 0, 1]
+    nudges, lowest = 1e-5 * np.eye(len(point)), np.r_[np.zeros(len(features)), [-np.inf] * 4]
+    for _ in range(1_000):
+        ahead = point + 0.97 * (point - previous)
+        slopes = (losses(ahead + nudges) - losses(ahead - nudges)) / 2e-5
+        previous, point = point, np.maximum(ahead - 1e-3 * slopes, lowest)
+    rows = table(spark, zip(range(len(texts)), texts, grades.tolist()))
+    assert toxicity.fit(rows, rows).judge(pa.array(texts), 0.25)[0] == pytest.approx(chances(point[None])[0], abs=0.01)
+
+
+def test_an_insult_counts_the_same_wherever_it_stands_in_a_long_text(model):
+    places = [0, 254, 255, 256, 511, 512, 1_023, 1_279, 1_280]
+    texts = [f"{'and ' * place} blorgh crudwick {'and ' * (1_280 - place)}" for place in places]
+    chances, toxic = model.judge(pa.array(texts), 0.25)
+    assert toxic.all() and chances == pytest.approx(np.tile(chances[0], (len(places), 1)))
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, large_data):
+    """A model of three quarters of the labelled documents, and the others with their ``truth``."""
     docs, labels = (jobs.read_table(spark, large_data, name) for name in ("documents", "labels"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
-    model = toxicity.fit(docs, labels.where(~held_out))
     truth = docs.join(labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth")), "doc_id")
+    return toxicity.fit(docs, labels.where(~held_out)), truth
+
+
+def test_long_clean_texts_stay_clean_and_a_toxic_passage_in_them_is_found(corpus):
+    (model, truth), draw = corpus, random.Random(9)
+    rows = truth.orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in rows if row.truth == wanted] for wanted in (False, True))
+    books = [draw.sample(clean, 56) for _ in range(100)]
+    spoilt = [[*chapters[:30], draw.choice(toxic), *chapters[30:]] for chapters in books]
+    assert np.mean([len(" ".join(chapters).split()) for chapters in books]) > 20_000
+    false_alarms, found = (model.judge(pa.array(map("\n".join, texts)), 0.25)[1].mean() for texts in (books, spoilt))
+    assert false_alarms <= 0.05 and found >= 0.8
+
+
+def test_held_out_accuracy_on_the_corpus(corpus):
+    model, truth = corpus
     confusion = toxicity.with_severity(truth, model).groupBy("truth", "toxic").count()
     counts = {row[:2]: row[2] for row in confusion.collect()}
     assert counts[True, True] >= 0.9 * (counts[True, True] + counts.get((True, False), 0))
