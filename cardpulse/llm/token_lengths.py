@@ -25,6 +25,9 @@ from cardpulse.llm.vocabulary import locate
 
 WORD_BPE = "word_bpe_49k.json"
 
+#: The library remembers the merges of its first 10,000 words, far fewer than a corpus repeats. These take 100 MB.
+_CACHED_WORDS = 300_000
+
 #: Before white space that ends a word, and before punctuation that ends a Chinese or Japanese one.
 _WORD_END = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[ぁ-ん一-龥])(?=[、。，])")
 #: A single space between two words.
@@ -118,6 +121,8 @@ class TokenizersCounter(TokenCounter):
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, tokenizers.models.BPE):
+            tokenizer.model._resize_cache(_CACHED_WORDS)
         return tokenizer
 
 
@@ -140,7 +145,7 @@ class SentencePieceCounter(TokenCounter):
 
 
 def with_token_counts(
-    rows: DataFrame, counter: TokenCounter, text: str = "text", piece_chars: int = 4_096, batch_bytes: int = 1 << 16
+    rows: DataFrame, counter: TokenCounter, text: str = "text", piece_chars: int = 512, batch_bytes: int = 1 << 14
 ) -> DataFrame:
     """Add ``n_tokens``, as many as the library gives for the whole text without adding special tokens. No shuffle.
 
