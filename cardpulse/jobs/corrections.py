@@ -13,6 +13,7 @@ from cardpulse.jobs.loading import load_tables, loaded_warehouse
 from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import constraints, ledger
+from cardpulse.operators.purchases import GRAIN
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.plans.stored import StoredResults
 from cardpulse.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
@@ -31,17 +32,18 @@ def apply_corrections(
     """Merge a folder's ``transaction_files`` into the loaded transactions for good, and score a stored date again.
 
     The accepted changes are kept, and every later load lays them over the raw feeds again. Everybody is ranked anew,
-    so results can move for customers without a change of their own. Files can be applied again or in any order.
+    so results can move for customers without a change of their own. Files can be applied in any order.
 
     Returns the delivery's part of ``correction_audit``: each customer's priority before and after its first
-    application to this date, however often it has been repeated or retried since.
+    application to this date. A stopped delivery can be retried, and repeating a finished one does nothing.
     """
     warehouse, lines = loaded_warehouse(spark, warehouse_dir), read_feed(spark, data_dir, "transaction_files")
     audit = _Audit(warehouse.table("correction_audit"), _delivery_id(lines, as_of))
-    audit.open(StoredResults(warehouse, as_of).priority)
-    TransactionStore(warehouse).correct(ledger.latest_changes(_sound_changes(lines, warehouse, as_of)))
-    Engines(warehouse, as_of, rules).run_all()
-    audit.close(StoredResults(warehouse, as_of).priority)
+    if not audit.is_complete():
+        audit.open(StoredResults(warehouse, as_of).priority)
+        TransactionStore(warehouse).correct(ledger.latest_changes(_sound_changes(lines, warehouse, as_of)))
+        Engines(warehouse, as_of, rules).run_all()
+        audit.close(StoredResults(warehouse, as_of).priority)
     return audit.rows.select("customer_id", *[f"{side}_{name}" for name in _COMPARED for side in ("old", "new")])
 
 
@@ -101,24 +103,29 @@ class _Audit:
     def rows(self) -> DataFrame:
         return self.table.read_partition(self.delivery_id)
 
+    def is_open(self) -> bool:
+        return str(self.delivery_id) in self.table.partitions()
+
+    def is_complete(self) -> bool:
+        self.table.finish_change()
+        return self.is_open() and not self.rows.where("is_complete").isEmpty()
+
     def open(self, priority: DataFrame) -> None:
         """Record the priorities before anything changes, unless an earlier attempt has."""
-        if str(self.delivery_id) not in self.table.partitions():
-            self._write(priority.select("customer_id", "score_date"), _side(priority, "old"), priority.limit(0), False)
+        if not self.is_open():
+            self._write(_side(priority, "old").join(_side(priority.limit(0), "new"), GRAIN, "left"), is_complete=False)
 
     def close(self, priority: DataFrame) -> None:
-        if not self.rows.where("NOT is_complete").isEmpty():
-            before = self.rows.select("customer_id", *[f"old_{name}" for name in _COMPARED])
-            self._write(priority.select("customer_id", "score_date"), before, priority, True)
+        before = self.rows.select(*GRAIN, *[f"old_{name}" for name in _COMPARED])
+        self._write(before.join(_side(priority, "new"), GRAIN, "right"), is_complete=True)
 
-    def _write(self, customers: DataFrame, before: DataFrame, after: DataFrame, is_complete: bool) -> None:
-        compared = customers.join(before, "customer_id", "left").join(_side(after, "new"), "customer_id", "left")
+    def _write(self, compared: DataFrame, is_complete: bool) -> None:
         marks = {"is_complete": F.lit(is_complete), "delivery_id": F.lit(self.delivery_id).cast("bigint")}
         self.table.rewrite_partitions(compared.withColumns(marks), [self.delivery_id])
 
 
 def _side(priority: DataFrame, side: str) -> DataFrame:
-    return priority.selectExpr("customer_id", *[f"{column} AS {side}_{name}" for name, column in _COMPARED.items()])
+    return priority.selectExpr(*GRAIN, *[f"{column} AS {side}_{name}" for name, column in _COMPARED.items()])
 
 
 def _delivery_id(lines: DataFrame, as_of: date) -> int:

@@ -100,6 +100,8 @@ class _Increment:
 
     def add(self, cleaned: DataFrame) -> int:
         """Judge the new rows and those whose parent has come, store each where it belongs, and count the released."""
+        self._table.finish_change()
+        self._quarantine.finish_change()
         waiting = materialize(self._with_parent_arrived())
         again = first_per_key(waiting.select(self._columns), ["seq_no"])
         offered = materialize(self._unseen(cleaned).unionByName(again))
@@ -158,9 +160,10 @@ def _sharing(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
 
     Months without such a date, and row groups outside the range, are not read. Few rows are broadcast to the scan.
     """
-    by_month = key[-1] == "txn_date" and "txn_month" in stored.columns
-    months = "collect_set(trunc(txn_date, 'month'))" if by_month else "NULL"
-    count, low, high, months = rows.selectExpr("count(*)", f"min({key[-1]})", f"max({key[-1]})", months).first()
-    near = stored.where(F.col(key[-1]).between(low, high) & (F.col("txn_month").isin(months) if by_month else True))
+    last, by_month = key[-1], key[-1] == "txn_date" and "txn_month" in stored.columns
+    months = "collect_set(string(trunc(txn_date, 'month')))" if by_month else "NULL"
+    count, months, *bounds = rows.selectExpr("count(*)", months, f"string(min({last}))", f"string(max({last}))").first()
+    in_range = F.col(last).between(*[F.lit(bound).cast(rows.schema[last].dataType) for bound in bounds])
+    near = stored.where(in_range & (F.col("txn_month").cast("string").isin(months) if by_month else True))
     wanted = rows.select(*key)
     return lookup(near, F.broadcast(wanted) if count <= BROADCAST_ROW_LIMIT else wanted, key, "left_semi")

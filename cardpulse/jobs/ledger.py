@@ -87,7 +87,7 @@ class Ledger:
         """Apply one change per id, unless the ledger holds a later one."""
         changes = materialize(changes)
         wanted = self._entries(changes)
-        hit = self._index.read().where(F.col("bucket").isin(_distinct_values(wanted, "bucket")))
+        hit = self._index.read_partitions(_distinct_values(wanted, "bucket"))
         listed = materialize(hit.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi"))
         unlisted = materialize(wanted.join(listed, wanted.columns, "left_anti"))
         self._index.merge(unlisted.limit(0), unlisted, _distinct_values(unlisted, "bucket"))
@@ -106,7 +106,7 @@ def merge_changes(stored: Table, changes: DataFrame, in_months: list[date] | Non
 
     ``in_months`` are those that can hold the changed ids, if known. Pass a stored frame, as it is read several times.
     """
-    rows = stored.read() if in_months is None else stored.read().where(F.col("txn_month").isin(in_months))
+    rows = stored.read() if in_months is None else stored.read_partitions(in_months)
     due = materialize(ledger.unapplied(changes, rows))
     touched = due.selectExpr("explode(array(txn_month, stored_month))").dropna().distinct()
     months = [month for (month,) in touched.collect()]

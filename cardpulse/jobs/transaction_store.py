@@ -50,6 +50,10 @@ class TransactionStore:
         for table in filter(Table.exists, (self._superseded, self._current)):
             table.merge(remove, partitions=partitions)
 
+    def finish_change(self) -> None:
+        for table in (self._superseded, self._current):
+            table.finish_change()
+
     def correct(self, changes: DataFrame) -> None:
         """Keep and apply one change per id, unless a later one is known. After a stop, do it again."""
         changes = materialize(changes)

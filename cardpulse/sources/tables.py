@@ -63,11 +63,14 @@ class Table:
         return staged.unionByName(self._scan().where(~self._in_partitions(change["partitions"])))
 
     def read_partition(self, value) -> DataFrame:
-        return self.read().where(self._in_partitions([str(value)]))
+        return self.read_partitions([value])
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        return self.read().where(self._in_partitions([str(value) for value in values]))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
-        self._finish_change()
+        self.finish_change()
         rows = self._bind(rows)
         self._write_note("rebuilding", True)
         self._write(rows)
@@ -86,13 +89,12 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Replace exactly the partitions ``values``, clearing those for which there are no rows."""
-        self._finish_change()
+        self.finish_change()
         self._write_partitions(rows, [str(value) for value in values])
 
     def rewrite_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """:meth:`replace_partitions` as one change, with rows that may come from the table itself."""
-        rows = materialize(rows)
-        self._finish_change()
+        self.finish_change()
         self._rewrite(rows, [str(value) for value in values])
 
     def append(self, rows: DataFrame) -> None:
@@ -100,10 +102,10 @@ class Table:
 
         They are written apart and moved in, as the leftovers of a killed write would otherwise join the next one.
         """
+        self.finish_change()
         with files.staging_folder(self.spark, self._staging) as folder:
             self._bind(rows).write.mode("append").parquet(folder, partitionBy=self.partition_by)
             if not self.spark.read.schema(self.schema).parquet(folder).isEmpty():
-                self._finish_change()
                 self._write_note("schema", self.schema.jsonValue())
                 files.move_data_files(self.spark, folder, self.path)
 
@@ -123,7 +125,7 @@ class Table:
 
         Only partitions that lose or gain rows are rewritten.
         """
-        self._finish_change()
+        self.finish_change()
         insert = self._scan().limit(0) if insert is None else self._bind(insert)
         stored = self._scan()
         self._write_note("schema", self.schema.jsonValue())
@@ -137,6 +139,11 @@ class Table:
             stored = stored.where(self._in_partitions(partitions))
         self._rewrite(_matching(stored, remove, "left_anti").unionByName(insert), partitions)
 
+    def finish_change(self) -> None:
+        """Complete a change that a stop has left staged. Every write begins with this."""
+        if change := self._read_note("change"):
+            self._apply(change)
+
     def _rewrite(self, rows: DataFrame, partitions: list[str] | None) -> None:
         if self.partition_by is not None:
             rows = rows.hint("rebalance", self.partition_by)
@@ -154,10 +161,6 @@ class Table:
             self._write_partitions(self._staged_rows(change), change["partitions"])
         self._write_note("change", None)
 
-    def _finish_change(self) -> None:
-        if change := self._read_note("change"):
-            self._apply(change)
-
     def _staged_rows(self, change: dict) -> DataFrame:
         return self.spark.read.schema(self._known_schema()).parquet(f"{self._staging}/{change['rows']}")
 
@@ -200,7 +203,7 @@ class Table:
         return any(not name.startswith(("_", ".")) for name in files.list_names(self.spark, self.path))
 
     def _has_any(self, values: list[str]) -> bool:
-        self._finish_change()
+        self.finish_change()
         return not set(values).isdisjoint(self.partitions())
 
     def _in_partitions(self, values: list[str]) -> Column:

@@ -17,7 +17,7 @@ FIRST = {
     "customers": [{"customer_id": 1}, {"customer_id": 3, "age": None}],
     "merchants": [{"merchant_id": 1}],
     "transactions": [
-        bought(1, 1, 400, txn_id=1),
+        bought(1, 1, txn_id=1, txn_date="0202-05-09"),
         bought(2, 2, 40, txn_id=2),  # Waits for its customer, and then takes its id from the next row.
         bought(1, 3, 70, txn_id=2),
         bought(9, 4, txn_id=4, merchant_id=2),  # Gets its merchant, but never its customer.
@@ -31,7 +31,7 @@ SECOND = {
     "customers": [{"customer_id": 2, "opted_out": 1}, {"customer_id": 3}, {"customer_id": 1, "opted_out": 1}],
     "merchants": [{"merchant_id": 2}],
     "transactions": [
-        bought(1, 1, 400, txn_id=11),  # Duplicates of a loaded and of a quarantined purchase.
+        bought(1, 1, txn_id=11, txn_date="5/9/0202"),  # Duplicates of a loaded and of a quarantined purchase.
         bought(1, None, txn_id=12),
         bought(1, 8, txn_id=1),
         bought(3, 9, txn_id=13),
@@ -65,13 +65,13 @@ def warehouse(folders, tmp_path):
 
 
 def test_deliveries_add_up_to_a_full_load_and_repeating_them_changes_nothing(spark, folders, warehouse):
-    old_month = data_files(warehouse / "transactions/txn_month=2025-05-01")
+    old_month = data_files(warehouse / "transactions/txn_month=0202-05-01")
     summary = incremental_warehouse_load(spark, f"{folders}/second", str(warehouse))
     counts = {name: row for name, *row in summary.collect()}
     assert stored(spark, warehouse) == stored(spark, folders / "fully_loaded")
     assert counts["transactions"] == [5, 4, 6, 1, 1 + 2 + 6 + 104]
     assert counts["campaign_clicks"] == [2, 2, 1, 1, 1 + 101] and counts["offer_views"] == [0] * 5
-    assert old_month and data_files(warehouse / "transactions/txn_month=2025-05-01") == old_month
+    assert old_month and data_files(warehouse / "transactions/txn_month=0202-05-01") == old_month
 
     settled = data_files(warehouse)
     for name in ("second", "first"):

@@ -88,7 +88,7 @@ def test_one_change_reads_one_index_bucket_and_one_month_and_survives_a_stop(spa
         patch.setattr(ledger, "merge_changes", lambda *arguments: stop(merge_changes(*arguments)))
         merge(10, "2026-03-01")
     bucket, month = sorted(read)
-    assert re.search(r"\(bucket = \d\)$", bucket) and month.endswith("(txn_month = 2026-01-01)")
+    assert re.search(r"bucket as string\) = \d\)$", bucket) and month.endswith("txn_month as string) = 2026-01-01)")
     assert merge(11, "2026-04-01") == [(date(2026, 4, 1), 11)]
 
 

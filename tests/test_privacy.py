@@ -142,7 +142,8 @@ def test_what_was_published_before_a_block_is_replaced_without_the_customer(spar
         publish_reports(spark, str(tmp_path), AS_OF)
         update_outcomes(spark, str(tmp_path), AS_OF)
 
-    outputs = [tmp_path / name for name in ("leads", "dashboards", "customer_rfm", "published", "offer_conversions")]
+    outputs = [tmp_path / name for name in ("leads", "dashboards", "customer_rfm", "published")]
+    outputs.append(tmp_path / f"offer_conversions/score_date={AS_OF}")
     nightly_scoring_run(spark, one_blocked, str(tmp_path))
     publish()
     assert all(customers_in(data_files(folder)) == {1, 2} for folder in outputs)

@@ -3,6 +3,7 @@
 import pytest
 
 from cardpulse.catalog import batch_jobs
+from cardpulse.operators import engagement
 from cardpulse.sql_definitions import definitions, sql_for
 from tests.support import assert_matches_sql, side_by_side
 
@@ -22,3 +23,10 @@ def test_result_equals_its_sql(comparisons, name):
 @pytest.mark.parametrize("name", ["customer_priority", "rolling_category_spend"])
 def test_pooled_account_takes_the_heavy_path_with_the_same_result(spark, large_data, name):
     assert_matches_sql(JOBS[name](spark, large_data), sql_for(name), large_data)
+
+
+def test_pooled_account_is_folded_in_chunks_with_the_same_result(spark, large_data, monkeypatch):
+    monkeypatch.setattr(engagement, "LONG_HISTORY", 500)
+    result = JOBS["engagement_multiplier"](spark, large_data)
+    assert "steps#" in result._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(result, sql_for("engagement_multiplier"), large_data)

@@ -146,7 +146,8 @@ def test_corrections_and_their_audit_outlast_a_stop_a_repeat_and_the_next_load(s
     assert rows_of(Warehouse(spark, folder).read("superseded_transactions"), "txn_id", "status") == [(1, "completed")]
     counted = json.loads((tmp_path / "reports/load.json").read_text())["tables"]
     assert {"table_name": "transactions", "offered_rows": 2, "loaded_rows": 2, "rejected_rows": 0} in counted
-    assert rows_of(apply_corrections(spark, folder, late, AS_OF)) == audit
+    settled = data_files(tmp_path)
+    assert rows_of(apply_corrections(spark, folder, late, AS_OF)) == audit and data_files(tmp_path) == settled
 
 
 def test_reports_read_only_stored_results_and_show_changes_to_them(spark, tmp_path):
