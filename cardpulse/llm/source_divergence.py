@@ -72,7 +72,7 @@ def audit(
     min_documents: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
-    tile_terms: int = 4_096,
+    tile_terms: int = 128,
     tile_sources: int = 64,
 ) -> DataFrame:
     """For each ``lang`` and ``source``, two ranked lists of ``item`` and ``value``, told apart by ``part``:
