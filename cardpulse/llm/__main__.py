@@ -17,6 +17,7 @@ JOBS = (
     jobs.near_duplicate_classes,
     jobs.embedding_neighbours,
     jobs.formatted_conversations,
+    jobs.conversation_digests,
     jobs.token_round_trip,
     jobs.training_batches,
     jobs.source_divergence_audit,

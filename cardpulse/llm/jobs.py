@@ -120,6 +120,14 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_format.format_conversations(read_table(spark, data_dir, "conversations"))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Format every conversation and any ``extra_turns``, read them back, and give digests of what a trainer sees."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns)
+    return chat_format.read_back(chat_format.format_conversations(turns))
+
+
 def language_predictions(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """The language of every document. A fifth is ``held_out`` from learning, so that accuracy can be measured."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
