@@ -137,7 +137,7 @@ def test_a_keyed_upsert_updates_matches_inserts_new_keys_and_keeps_the_rest(spar
         for _ in range(2):
             database.upsert(batch(*changes), "scores", keys)
             with pytest.raises(Exception, match="duplicate key"):
-                database.upsert(batch((2, AS_OF, None, "one"), (2, AS_OF, None, "another")), "scores", keys)
+                database.upsert(batch((2, AS_OF, None, "one"), (2, AS_OF, None, "two")), "scores", keys)
             assert_same_rows(database.read(spark, "scores", split_by="customer_id"), [*kept, *changes])
 
 
