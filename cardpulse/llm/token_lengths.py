@@ -33,22 +33,21 @@ _WORD_END = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[ぁ-ん一-龥])(?=[、。，
 #: A single space between two words.
 _LONE_SPACE = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
-#: The steps of a ``tokenizers`` file that never look across a word end, and the split pattern of word-level BPE.
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+#: Two steps in the ``tokenizers`` file of word-level BPE. The second drops all white space.
+_COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_KEEP_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+#: The steps that never look across a word end.
+_LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "NFD"}, {"type": "Lowercase"}, _COLLAPSE_SPACE)
 _WORD_SPLITTERS = (
     {"type": "Whitespace"},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
+    _KEEP_WORDS,
 )
 
 
@@ -118,9 +117,12 @@ class TokenizersCounter(TokenCounter):
     def _tokenizer(self) -> tokenizers.Tokenizer:
         # Spark has given each core a task already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        settings = {**json.loads(self.content), "truncation": None, "padding": None}
+        if self.boundary and _steps(settings["pre_tokenizer"], "pretokenizers")[0] == _KEEP_WORDS:
+            # Collapsing white space that is then dropped would take an eighth of the time.
+            needed = [step for step in _steps(settings["normalizer"], "normalizers") if step != _COLLAPSE_SPACE]
+            settings["normalizer"] = {"type": "Sequence", "normalizers": needed}
+        tokenizer = tokenizers.Tokenizer.from_str(json.dumps(settings))
         if isinstance(tokenizer.model, tokenizers.models.BPE):
             tokenizer.model._resize_cache(_CACHED_WORDS)
         return tokenizer
@@ -145,7 +147,7 @@ class SentencePieceCounter(TokenCounter):
 
 
 def with_token_counts(
-    rows: DataFrame, counter: TokenCounter, text: str = "text", piece_chars: int = 512, batch_bytes: int = 1 << 14
+    rows: DataFrame, counter: TokenCounter, text: str = "text", piece_chars: int = 512, batch_bytes: int = 4_096
 ) -> DataFrame:
     """Add ``n_tokens``, as many as the library gives for the whole text without adding special tokens. No shuffle.
 
