@@ -141,7 +141,7 @@ def test_a_keyed_upsert_updates_matches_inserts_new_keys_and_keeps_the_rest(spar
             assert_same_rows(database.read(spark, "scores", split_by="customer_id"), [*kept, *changes])
 
 
-def test_partitions_that_are_written_twice_are_upserted_once(spark, monkeypatch):
+def test_partitions_that_are_written_twice_are_stored_once(spark, monkeypatch):
     writer = Database._writer
 
     def after_a_lost_attempt(self, rows, table):
@@ -150,9 +150,12 @@ def test_partitions_that_are_written_twice_are_upserted_once(spark, monkeypatch)
 
     monkeypatch.setattr(Database, "_writer", after_a_lost_attempt)
     rows = spark.range(0, 300, 1, 3).selectExpr("id AS customer_id", "string(nullif(id % 7, 0)) AS label")
+    rows = rows.selectExpr("*", f"DATE '{AS_OF}' AS score_date")
     with embedded_database(spark) as database:
-        database.upsert(rows, "scores", ["customer_id"])
-        assert_same_rows(database.read(spark, "scores", split_by="customer_id"), rows)
+        database.upsert(rows, "upserted", ["customer_id"])
+        database.replace_score_date(rows, "replaced", AS_OF)
+        for table in ("upserted", "replaced"):
+            assert_same_rows(database.read(spark, table, split_by="customer_id"), rows)
 
 
 def test_connection_properties_stay_out_of_logs():
