@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardpulse.jobs.loading import LOAD_WAVES
 from cardpulse.jobs.parallel import for_each
 from cardpulse.jobs.transaction_store import load_target
-from cardpulse.operators.cleaning import PURCHASE_KEY
+from cardpulse.operators.cleaning import PURCHASE_KEY, clean_transactions, screen_transactions
 from cardpulse.operators.consent import opt_out_registry
 from cardpulse.operators.constraints import CONSTRAINTS, enforce
 from cardpulse.operators.dedup import first_per_key
@@ -26,6 +26,7 @@ from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.feeds import has_feed
 from cardpulse.sources.schemas import CLEAN_FEEDS, RAW_FEEDS
 from cardpulse.sources.scratch import discards_scratch, materialize, small_table
+from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def incremental_warehouse_load(
 
     If each feed is delivered in the order of its ``seq_no``, tables and quarantines are afterwards those of a full
     load of all rows so far. Of duplicates that come out of order, the one delivered first stays. A delivery may leave
-    out feeds, only the first needs ``merchant_categories``, and repeating one changes nothing.
+    out feeds, only the first needs ``merchant_categories``, and repeating one changes nothing. Transactions dated
+    after ``as_of`` wait in ``deferred_transactions`` for the first run that has reached their day.
 
     Returns, per feed, the raw rows received, the rows now loaded and quarantined, those that were released, and the
     sum of the loaded ``seq_no`` as a control total.
@@ -56,7 +58,10 @@ def incremental_warehouse_load(
 
     def add(name: str) -> tuple:
         increment = _Increment(warehouse, name)
-        released_rows = increment.add(materialize(delivery.table(name)))
+        if name == "transactions":
+            released_rows = _add_transactions(increment, delivery, warehouse.table("deferred_transactions"))
+        else:
+            released_rows = increment.add(delivery.table(name))
         loaded_rows, rejected_rows, seq_total = increment.totals()
         return name, delivery.raw(name).count(), loaded_rows, rejected_rows, released_rows, seq_total
 
@@ -104,7 +109,7 @@ class _Increment:
         self._quarantine.finish_change()
         waiting = materialize(self._with_parent_arrived())
         again = first_per_key(waiting.select(self._columns), ["seq_no"])
-        offered = materialize(self._unseen(cleaned).unionByName(again))
+        offered = materialize(self._unseen(materialize(cleaned)).unionByName(again))
         if offered.isEmpty():
             return 0
         _, sound, rejected = enforce(self._name, _Offered(offered), self._parents)
@@ -155,6 +160,18 @@ class _Increment:
         self._quarantine.append(rejected.join(known, ["seq_no", "reason"], "left_anti").hint("rebalance", "reason"))
 
 
+def _add_transactions(increment: _Increment, delivery: CleanedFeeds, deferred: Table) -> int:
+    """Defer the delivery's transactions that are dated ahead, and add the others with those whose day has come."""
+    raw, as_of = delivery.raw("transactions"), delivery.as_of
+    ahead = screen_transactions(raw, as_of, delivery.day_first).where("reason = 'future_date'")
+    deferred.append(first_per_key(ahead, ["seq_no"]).join(deferred.read(), "seq_no", "left_anti"))
+    due = deferred.read().where(F.col("parsed_date") <= as_of).select(raw.columns)
+    released_rows = increment.add(clean_transactions(raw.union(due), delivery.categories, as_of, delivery.day_first))
+    if not due.isEmpty():
+        deferred.merge(remove=due.select("seq_no"))
+    return released_rows
+
+
 def _sharing(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that have the key of one of ``rows``, null matching null. The key ends with a date or an id.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.rules import Rules
 from cardpulse.sources import files
-from cardpulse.sources.schemas import BIGINT, CLEAN_FEEDS, DATE, INPUTS, TEXT, TIME, extended, schema
+from cardpulse.sources.schemas import BIGINT, CLEAN_FEEDS, DATE, INPUTS, RAW_FEEDS, TEXT, TIME, extended, schema
 from cardpulse.sources.scratch import new_folder
 from cardpulse.sources.tables import Table
 
@@ -21,6 +21,7 @@ SCHEMAS = {
     **CLEAN_FEEDS,
     **{f"quarantine/{name}": extended(columns, reason=TEXT) for name, columns in CLEAN_FEEDS.items()},
     **dict.fromkeys(_TRANSACTION_TABLES, extended(CLEAN_FEEDS["transactions"], txn_month=DATE, line_id=BIGINT)),
+    "deferred_transactions": extended(RAW_FEEDS["transactions"], parsed_date=DATE),
     "transactions_live": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
     "transactions_archive": extended(CLEAN_FEEDS["transactions"], txn_month=DATE),
     "merchant_categories": INPUTS["merchant_categories"],

@@ -10,7 +10,7 @@ from cardpulse.jobs.increments import incremental_warehouse_load
 from cardpulse.jobs.loading import warehouse_load
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
-from tests.builders import AS_OF, bought, write_inputs
+from tests.builders import AS_OF, bought, days_ago, write_inputs
 from tests.support import Stopped, data_files, rows_of, stop
 
 FIRST = {
@@ -113,6 +113,20 @@ def test_corrections_hold_whether_their_transactions_come_before_or_after_them(s
     assert stored(spark, warehouse) == in_steps
 
 
+def test_transactions_dated_ahead_are_loaded_when_their_day_comes(spark, tmp_path):
+    ahead = [bought(1, 1, -1, txn_id=1), bought(1, 2, 0, txn_id=1), bought(1, 3, -2, txn_id=3)]
+    duplicate = [bought(1, 1, -1, txn_id=4, seq_no=4)]
+
+    def load(name: str, transactions: list[dict], as_of) -> list[list[tuple]]:
+        incremental_warehouse_load(spark, write_inputs(tmp_path / name, transactions=transactions), folder, as_of)
+        tables = ("transactions", "quarantine/transactions", "deferred_transactions")
+        return [rows_of(Warehouse(spark, folder).read(table), "seq_no") for table in tables]
+
+    folder = str(tmp_path / "warehouse")
+    assert load("first", ahead, AS_OF) == [[(2,)], [], [(1,), (3,)]]
+    assert load("second", duplicate, days_ago(-1)) == [[(1,)], [(2,)], [(3,)]]
+
+
 def test_a_folder_without_any_feed_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="none of the raw feeds"):
         incremental_warehouse_load(spark, str(tmp_path / "mistyped"), str(tmp_path))
