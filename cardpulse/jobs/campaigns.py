@@ -75,17 +75,17 @@ def update_outcomes(
 
     Unless ``score_dates`` names campaigns, those are followed up that were sent from this warehouse and whose
     window was still open at their last update. Outcomes that were observed elsewhere are left alone. Customers who have
-    been blocked since are not followed up, and leave those campaigns.
+    been blocked since are neither followed up nor reported; their offers stay until a purge.
     """
     warehouse = loaded_warehouse(spark, warehouse_dir)
     table = warehouse.table("offer_conversions")
     due = _open_campaigns(warehouse, as_of, rules) if score_dates is None else list(score_dates)
     if due:
-        offers = without_blocked(table.read().where(F.col("score_date").isin(due)), blocked_in(warehouse))
-        table.rewrite_partitions(_outcomes(offers, LoadedTables(warehouse), as_of, rules), due)
+        offers = _unblocked_offers(warehouse, due)
+        table.upsert(_outcomes(offers, LoadedTables(warehouse), as_of, rules), ["conversion_id"], partitions=due)
     for score_date in due:
         _report_campaign(warehouse, score_date, as_of, rules)
-    return campaigns.with_finality(table.read().where(F.col("score_date").isin(due)), as_of, rules)
+    return campaigns.with_finality(_unblocked_offers(warehouse, due), as_of, rules)
 
 
 @discards_scratch
@@ -135,6 +135,10 @@ def store_campaign(
     return table.read_partition(score_date)
 
 
+def _unblocked_offers(warehouse: Warehouse, score_dates: Sequence[date]) -> DataFrame:
+    return without_blocked(warehouse.table("offer_conversions").read_partitions(score_dates), blocked_in(warehouse))
+
+
 def _outcomes(offers: DataFrame, inputs: Inputs, as_of: date, rules: Rules) -> DataFrame:
     """Stored offers with what the purchases up to ``as_of`` show. Only the months of their windows are read."""
     first_sent, last_sent = offers.selectExpr(f"min({campaigns.OFFER_DAY})", f"max({campaigns.OFFER_DAY})").first()
@@ -148,7 +152,7 @@ def _outcomes(offers: DataFrame, inputs: Inputs, as_of: date, rules: Rules) -> D
 
 
 def _report_campaign(warehouse: Warehouse, score_date: date, as_of: date, rules: Rules) -> None:
-    stored = warehouse.table("offer_conversions").read_partition(score_date)
+    stored = _unblocked_offers(warehouse, [score_date])
     warehouse.report(
         f"campaign/{score_date}",
         precision=campaigns.event_precision(stored, rules),

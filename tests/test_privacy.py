@@ -136,17 +136,16 @@ def test_a_job_obeys_the_registry_that_it_finds_and_leaves_it_unchanged(written_
 
 
 def test_what_was_published_before_a_block_is_replaced_without_the_customer(spark, one_blocked, tmp_path):
-    def publish() -> None:
+    def publish() -> list[tuple]:
         for job in (target_leads, dashboard_refresh, customer_rfm):
             job(spark, one_blocked, str(tmp_path))
         publish_reports(spark, str(tmp_path), AS_OF)
-        update_outcomes(spark, str(tmp_path), AS_OF)
+        return rows_of(update_outcomes(spark, str(tmp_path), AS_OF), "customer_id")
 
     outputs = [tmp_path / name for name in ("leads", "dashboards", "customer_rfm", "published")]
-    outputs.append(tmp_path / f"offer_conversions/score_date={AS_OF}")
     nightly_scoring_run(spark, one_blocked, str(tmp_path))
-    publish()
+    assert publish() == [(1,), (2,)]
     assert all(customers_in(data_files(folder)) == {1, 2} for folder in outputs)
     opt_out_registry_merge(spark, one_blocked, str(tmp_path))
-    publish()
+    assert publish() == [(2,)]
     assert all(customers_in(data_files(folder)) == {2} for folder in outputs)
