@@ -109,11 +109,16 @@ def fit(
     length = F.size("vector").alias("length")
     in_range = F.forall("vector", lambda component: F.abs(component) < _LONG_LIMIT / scale)
     usable = rows.where((length > 0) & (length % n_parts == 0) & in_range)
-    commonest = usable.groupBy(length).count().orderBy(F.desc("count"), "length").first()
+    # The smallest keys of hash groups bound the starting keys, so that not every task has to offer its own first.
+    groups = usable.groupBy(length, F.pmod(F.hash("key"), F.lit(8 * n_entries)))
+    lengths = groups.agg(F.count("*").alias("n"), F.min("key").alias("key")).groupBy("length")
+    bound = F.get(F.sort_array(F.collect_list("key")), n_entries - 1).alias("bound")
+    commonest = lengths.agg(F.sum("n").alias("n"), bound).orderBy(F.desc("n"), "length").first()
     if commonest is None:
         return Codebooks(np.empty((n_parts, 0, 0), np.int64), scale)
 
-    first = usable.where(length == commonest.length).orderBy(F.asc_nulls_last("key"), "vector").take(n_entries)
+    early = usable if commonest.bound is None else usable.where(F.col("key") <= commonest.bound)
+    first = early.where(length == commonest.length).orderBy(F.asc_nulls_last("key"), "vector").take(n_entries)
     start = np.floor(np.array([row.vector for row in first]) * scale).astype(np.int64)
     codebooks = Codebooks(start.reshape(len(first), n_parts, -1).swapaxes(0, 1), scale)
     for _ in range(rounds):
