@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from cardpulse.llm.batches import map_batches
 
+#: A table that would fit fewer shards still gets up to so many, as long as each has so many vectors.
+_FEW_SHARDS, _FEW_VECTORS = 16, 8_192
+
 _ORDER = ["dimension", "shard", "is_query"]
 
 
@@ -120,7 +123,8 @@ def nearest_neighbours(
     """
     vectors, n_vectors, n_components = _distinct(_usable(vectors, key, vector))
     queries, *_ = _distinct(_usable(queries, key, vector))
-    n_shards = max(1, math.ceil((8 * n_components + 24 * hashing.projections * n_vectors) / shard_bytes))
+    n_bytes = 8 * n_components + 24 * hashing.projections * n_vectors
+    n_shards = max(math.ceil(n_bytes / shard_bytes), min(n_vectors // _FEW_VECTORS, _FEW_SHARDS), 1)
     shards = vectors.withColumns({"is_query": F.lit(0), "shard": F.pmod(F.xxhash64("id"), F.lit(n_shards))})
     copies = queries.withColumns({"is_query": F.lit(1), "shard": F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))})
     in_turn = shards.union(copies).repartition("dimension", "shard").sortWithinPartitions(_ORDER)
