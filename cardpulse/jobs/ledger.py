@@ -76,7 +76,10 @@ class Ledger:
 
     def __init__(self, feeds: CleanedFeeds, warehouse: Warehouse):
         self.table, self._index = warehouse.table("ledger"), warehouse.table("ledger_index")
-        self.table.seed(lambda: ledger.opening_ledger(feeds.table("transactions")))
+        self._feeds, self._date_note = feeds, f"{self.table.path}.as_of"
+        if self.table.needs_seed():
+            self._note_date()
+        self.table.seed(self._opening_rows)
         spark, note = warehouse.spark, f"{self._index.path}.buckets"
         if self._index.needs_seed():
             files.write_text(spark, note, str(math.ceil(self.table.read().count() / _IDS_PER_BUCKET) + _SPARE_BUCKETS))
@@ -93,6 +96,24 @@ class Ledger:
         self._index.merge(unlisted.limit(0), unlisted, _distinct_values(unlisted, "bucket"))
         merge_changes(self.table, changes, _distinct_values(listed, "txn_month"))
 
+    def catch_up(self) -> None:
+        """Add the clean transactions whose day has come since the ledger started, as if it had started today.
+
+        Such a row can take its id from an uncorrected row that stands later in the feed, but never from a correction.
+        """
+        spark = self.table.spark
+        noted = files.read_text(spark, self._date_note) if files.exists(spark, self._date_note) else ""
+        since = date.fromisoformat(noted) if noted else date.min
+        if since < self._feeds.as_of:
+            self.merge(self._opening_rows().where(f"txn_date > DATE '{since}'"))
+            self._note_date()
+
+    def _opening_rows(self) -> DataFrame:
+        return ledger.opening_ledger(self._feeds.table("transactions"))
+
+    def _note_date(self) -> None:
+        files.write_text(self.table.spark, self._date_note, str(self._feeds.as_of))
+
     def _entries(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("txn_id", "txn_month", self._bucket)
 

@@ -53,6 +53,12 @@ class Journal:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
+    def batches_with(self, condition: Column) -> list[int]:
+        """The ids of the batches that hold a row meeting ``condition``."""
+        if not self.table.exists():
+            return []
+        return [batch_id for (batch_id,) in self.table.read().where(condition).select("batch_id").distinct().collect()]
+
 
 @dataclass(frozen=True)
 class CustomerJournal:

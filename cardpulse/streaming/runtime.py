@@ -94,12 +94,12 @@ class Live:
         rows: DataFrame,
         table: Table,
         on_batch: Callable[[DataFrame, int], None],
-        on_later_date: Callable[[], None] | None = None,
+        on_later_date: Callable[[], None],
     ) -> LiveTable:
         """Start keeping ``table``, from where the last run stopped.
 
-        If the score date has moved on since, ``on_later_date`` first brings the stored rows up to it; a job
-        without one keeps its date for life. Both functions must be safe to repeat.
+        If the score date has moved on since, ``on_later_date`` first brings the stored rows up to it.
+        Both functions must be safe to repeat.
         """
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +119,7 @@ class Live:
         """Keep a purged customer's next activity from bringing their results back."""
         return without_blocked(rows, blocked_in(self.warehouse))
 
-    def _resume(self, note: str, table: Table, on_later_date: Callable[[], None] | None) -> None:
+    def _resume(self, note: str, table: Table, on_later_date: Callable[[], None]) -> None:
         """Bring the stored rows up to the score date, and refuse settings that they cannot be brought to."""
         wanted = {"score_date": str(self.static.as_of), "buckets": self.buckets, "is_current": True}
         noted = files.read_text(self.spark, note) if files.exists(self.spark, note) else ""
@@ -128,12 +128,12 @@ class Live:
             if earlier == wanted:
                 return
             day, buckets = earlier["score_date"], earlier["buckets"]
-            if on_later_date is None or day > wanted["score_date"] or buckets != self.buckets:
+            if day > wanted["score_date"] or buckets != self.buckets:
                 raise ValueError(
                     f"this job last ran with score date {day} and {buckets} buckets;"
                     f" {self.static.as_of} and {self.buckets} buckets need a new output folder"
                 )
-        if on_later_date is not None and table.exists():
+        if table.exists():
             # Noted first, so that after a stop nobody resumes the earlier date on rows of the later one.
             files.write_text(self.spark, note, json.dumps({**wanted, "is_current": False}))
             with scratch_scope(self.spark):

@@ -1,7 +1,7 @@
 """Live tables over the transaction feed and the correction files.
 
-Alerts, velocity and offer outcomes can be resumed on a later score date. Their journals hold purchases dated after
-the score date too, which count once it reaches them. Cleaning and the ledger reject such rows, and so keep one date.
+Every job can be resumed on a later score date. Rows dated after the score date are stored too, in a journal or in
+the quarantine, and count once it reaches them.
 """
 
 from datetime import date, timedelta
@@ -9,20 +9,24 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.dates import months_before
+from cardpulse.functions.dates import months_before, parse_date
 from cardpulse.functions.numbers import money_sum
 from cardpulse.jobs.ledger import Ledger
 from cardpulse.operators import campaigns, cleaning, features, ledger, life_events, velocity
 from cardpulse.operators.cleaning import PURCHASE_KEY
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, on_dates, summarise
+from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.sources.scratch import materialize
-from cardpulse.streaming.incremental import first_arrivals
+from cardpulse.streaming.incremental import Journal, first_arrivals
 from cardpulse.streaming.runtime import Live, LiveTable
 
 
 def clean_transactions(live: Live) -> LiveTable:
-    """Clean transactions as they arrive, removing duplicates across batches and quarantining invalid rows."""
+    """Clean transactions as they arrive, removing duplicates across batches and quarantining invalid rows.
+
+    A row that is dated ahead is judged again when the job is resumed on or after its day.
+    """
     raw, as_of, day_first = live.read("transactions"), live.static.as_of, live.static.day_first
     clean, quarantine = live.journal("transactions"), live.journal("quarantine/transactions")
 
@@ -35,22 +39,36 @@ def clean_transactions(live: Live) -> LiveTable:
         clean.add(cleaning.recode_unknown_categories(firsts, live.static.categories), batch_id)
 
     # The state, which is kept for good, holds only each purchase's key and position, not its whole row.
-    keys = cleaning.valid_transactions(raw, as_of, day_first).select(*PURCHASE_KEY, "seq_no")
+    keys = cleaning.valid_transactions(raw, date.max, day_first).select(*PURCHASE_KEY, "seq_no")
     first_positions = first_arrivals(keys, PURCHASE_KEY).select("seq_no")
-    return live.start(_side_by_side(first=first_positions, row=raw), clean.table, store)
+    both = _side_by_side(first=first_positions, row=raw)
+    return live.start(both, clean.table, store, on_later_date=lambda: _release_due(quarantine, clean, live.static))
 
 
 def ledger_merge(live: Live) -> LiveTable:
-    """Merge correction files into the ledger as they land, in any order, and quarantine their bad lines."""
+    """Merge correction files into the ledger as they land, in any order, and quarantine their bad lines.
+
+    A change that is dated ahead waits in ``deferred_changes``. When the job is resumed on or after its day it is
+    merged like any late file, so it never replaces a change that was delivered after it.
+    """
     stored, quarantine = Ledger(live.static, live.warehouse), live.journal("quarantine/transaction_files")
+    deferred, is_due = live.journal("deferred_changes"), F.col("txn_date") <= live.static.as_of
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch, live.spark)
         quarantine.add(ledger.rejected_lines(parsed), batch_id)
-        changes = ledger.valid_changes(parsed, live.static.categories, live.static.as_of)
-        stored.merge(ledger.latest_changes(changes))
+        changes = ledger.valid_changes(parsed, live.static.categories, date.max)
+        deferred.add(changes.where(~is_due).select(*ledger.LINE_FIELDS.names, "line_id"), batch_id)
+        stored.merge(ledger.latest_changes(changes.where(is_due)))
+
+    def merge_due() -> None:
+        stored.catch_up()
+        if batch_ids := deferred.batches_with(is_due):
+            waiting = deferred.table.read_partitions(batch_ids)
+            stored.merge(ledger.latest_changes(waiting.where(is_due)))
+            deferred.table.rewrite_partitions(waiting.where(~is_due), batch_ids)
 
-    return live.start(ledger.parse_lines(live.read("transaction_files")), stored.table, merge)
+    return live.start(ledger.parse_lines(live.read("transaction_files")), stored.table, merge, merge_due)
 
 
 def life_event_alerts(live: Live) -> LiveTable:
@@ -120,6 +138,27 @@ def conversion_tracking(live: Live) -> LiveTable:
     return live.start(both, outcomes.table, take_in, on_later_date=lambda: attribute(spend.customers()))
 
 
+def _release_due(quarantine: Journal, clean: Journal, feeds: CleanedFeeds) -> None:
+    """Clean the quarantined rows whose day has come, and add them to the batches in which they arrived.
+
+    Duplicates share their date, so all rows of such a purchase are among them. Clean files are only added, and
+    before the rows leave the quarantine, so this can be repeated after a stop.
+    """
+    as_of, day_first = feeds.as_of, feeds.day_first
+    is_due = (F.col("reason") == "future_date") & (parse_date(F.col("txn_date"), day_first) <= as_of)
+    if not (batch_ids := quarantine.batches_with(is_due)):
+        return
+    held = quarantine.table.read_partitions(batch_ids)
+    valid = cleaning.valid_transactions(held, as_of, day_first).withColumn("arrival", F.struct("batch_id", "seq_no"))
+    firsts = materialize(first_per_key(valid, PURCHASE_KEY, order="arrival"))
+    (first_day,) = firsts.agg(F.min("txn_date")).first()
+    released = clean.table.read_partitions(batch_ids).where(F.col("txn_date") >= first_day)
+    missing = firsts.join(released, "seq_no", "left_anti").hint("rebalance", "batch_id")
+    clean.table.append(cleaning.recode_unknown_categories(missing, feeds.categories))
+    still_invalid = cleaning.screen_transactions(held, as_of, day_first).where("reason IS NOT NULL")
+    quarantine.table.rewrite_partitions(still_invalid, batch_ids)
+
+
 def _valid_rows(live: Live) -> DataFrame:
     raw = live.read("transactions").where(IS_ATTRIBUTABLE)
     return cleaning.valid_transactions(raw, date.max, live.static.day_first)

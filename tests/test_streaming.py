@@ -10,6 +10,7 @@ from cardpulse import cli
 from cardpulse.operators import funnel
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.sources.feeds import dataset_name
+from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 from cardpulse.sql_definitions import complete
 from cardpulse.streaming import engagement, transactions
@@ -36,14 +37,14 @@ JOBS = [
 class StoppingLive(Live):
     """Fails after a batch has been written but before it is committed, so that the next run repeats it."""
 
-    def start(self, rows, table, on_batch, on_later_date=None):
+    def start(self, rows, table, on_batch, on_later_date):
         return super().start(rows, table, lambda batch, batch_id: stop(on_batch(batch, batch_id)), on_later_date)
 
 
 class StoppingOnLaterDate(Live):
     """Fails after the table has been brought to a later date but before that is noted."""
 
-    def start(self, rows, table, on_batch, on_later_date=None):
+    def start(self, rows, table, on_batch, on_later_date):
         return super().start(rows, table, on_batch, lambda: stop(on_later_date()))
 
 
@@ -73,7 +74,7 @@ def test_live_table_equals_the_batch_result(spark, odd_data, tmp_path, job, feed
     assert_matches_sql(run_in_deliveries(spark, odd_data, tmp_path, job, feeds), complete(sql), odd_data)
 
 
-@pytest.mark.parametrize(("job", "feeds", "sql"), JOBS[2:], ids=[job.__name__ for job, _, _ in JOBS[2:]])
+@pytest.mark.parametrize(("job", "feeds", "sql"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
 def test_a_later_score_date_gives_the_batch_result_without_any_new_file(spark, odd_data, tmp_path, job, feeds, sql):
     for feed in feeds:
         deliver(tmp_path / "inbox", feed, pq.read_table(f"{odd_data}/{dataset_name(feed)}.parquet"), 0)
@@ -84,12 +85,18 @@ def test_a_later_score_date_gives_the_batch_result_without_any_new_file(spark, o
     assert_matches_sql(result, complete(sql), odd_data)
 
 
-def test_the_score_date_never_moves_back_not_even_after_a_stop(spark, tmp_path):
-    inputs, inbox = write_inputs(tmp_path / "in"), tmp_path / "inbox"
+def by_day(spark, tmp_path, **feeds):
+    """A function that gives a job's surroundings on any score date, and their inbox."""
+    inputs, inbox = write_inputs(tmp_path / "in", **feeds), tmp_path / "inbox"
 
     def on(day, kind=Live) -> Live:
         return kind(str(inbox), CleanedFeeds(spark, inputs, day), Warehouse(spark, str(tmp_path)), buckets=2)
 
+    return on, inbox
+
+
+def test_the_score_date_never_moves_back_not_even_after_a_stop(spark, tmp_path):
+    on, inbox = by_day(spark, tmp_path)
     deliver(inbox, "transactions", arrow_table("transactions", [bought(1, 10, 2), bought(1, 5)]), 0)
     assert rows_of(transactions.spend_velocity(on(days_ago(1))).result(), "current_spend") == [(10,)]
     with pytest.raises(Stopped):
@@ -100,10 +107,49 @@ def test_the_score_date_never_moves_back_not_even_after_a_stop(spark, tmp_path):
     deliver(inbox, "transactions", arrow_table("transactions", [bought(1, 5), bought(1, 1)], 10), 1)
     assert rows_of(transactions.spend_velocity(on(AS_OF)).result(), "current_spend") == [(16,)]
 
-    transactions.clean_transactions(on(days_ago(1))).result()
+    transactions.clean_transactions(on(AS_OF)).result()
     with pytest.raises(ValueError, match="new output folder"):
+        transactions.clean_transactions(on(days_ago(1)))
+
+
+def test_rows_dated_ahead_are_released_once_despite_stops_and_duplicates(spark, tmp_path, monkeypatch):
+    on, inbox = by_day(spark, tmp_path)
+    first = [bought(1, 10, 2), bought(1, 5), bought(1, 5), bought(1, -5), bought(1, 7, -1), bought(None, None)]
+    deliver(inbox, "transactions", arrow_table("transactions", first), 0)
+    assert rows_of(transactions.clean_transactions(on(days_ago(1))).result(), "seq_no") == [(1,)]
+    before = data_files(tmp_path / "live/transactions")
+
+    # This batch is written under the earlier date, and repeated under the later one.
+    deliver(inbox, "transactions", arrow_table("transactions", [bought(1, 5), bought(1, 6)], 10), 1)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        transactions.clean_transactions(on(days_ago(1), StoppingLive)).result()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "rewrite_partitions", stop)
         transactions.clean_transactions(on(AS_OF))
 
+    deliver(inbox, "transactions", arrow_table("transactions", [bought(1, 6), bought(None, None), bought(1, 8)], 20), 2)
+    assert rows_of(transactions.clean_transactions(on(AS_OF)).result(), "seq_no") == [(1,), (2,), (6,), (11,), (22,)]
+    quarantine = on(AS_OF).journal("quarantine/transactions").table.read()
+    assert rows_of(quarantine, "seq_no", "reason") == [(4, "negative_amount"), (5, "future_date")]
+    assert before <= data_files(tmp_path / "live/transactions")
+
+
+def test_the_ledger_takes_in_what_was_dated_ahead_without_undoing_a_later_change(spark, tmp_path):
+    feed = [bought(1, 1, txn_id=1), bought(1, 2, 9, txn_id=1), bought(1, 3, txn_id=2), bought(1, 4, txn_id=3)]
+    on, inbox = by_day(spark, tmp_path, transactions=feed)
+    changes = [(2, 20, 9), (4, 40, 0), (4, 41, 9), (5, 50, 9), (5, 51, 0), (5, 52, -1)]
+    lines = [f"{key},1,1,GROCERIES,{amount},{days_ago(days)},Aldport,online,completed" for key, amount, days in changes]
+    deliver(inbox, "transaction_files", arrow_table("transaction_files", [{"line_text": line} for line in lines]), 0)
+
+    def amounts(day) -> list[tuple]:
+        return rows_of(transactions.ledger_merge(on(day)).result(), "txn_id", "amount")
+
+    assert amounts(days_ago(1)) == [(1, 2), (2, 20), (4, 41), (5, 50)]
+    with pytest.raises(Stopped):
+        transactions.ledger_merge(on(AS_OF, StoppingOnLaterDate))
+    assert amounts(AS_OF) == [(1, 1), (2, 20), (3, 4), (4, 41), (5, 51)]
+    assert rows_of(on(AS_OF).journal("deferred_changes").table.read(), "txn_id", "amount") == [(5, 52)]
+
 
 def test_daily_counts_take_every_view_once(spark, odd_data, tmp_path):
     live_counts = run_in_deliveries(spark, odd_data, tmp_path, engagement.daily_engagement, ["offer_views"])
