@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.llm import ragged
@@ -101,13 +101,16 @@ def fit(
     text: str = "text",
     max_labelled: int = 20_000,
     sparsity: float = 0.3,
+    max_labelled_bytes: int = 128 << 20,
 ) -> SeverityModel:
     """Learn from ``labels``, which give some keys of ``docs`` an integer ``grade``: the higher, the more severe.
 
-    At most ``max_labelled`` distinct texts are used, chosen by their hash, and each counts once. The penalty
-    ``sparsity`` alone decides which of their features get a weight: Spark sums the loss's slope for all of them,
-    those that would lower the penalised loss join the fit, and that is repeated until there is no such feature left.
-    Only the counts of the features that have joined are collected.
+    At most ``max_labelled`` distinct texts are used, chosen by their hash, and each counts once. If together they have
+    more than ``max_labelled_bytes``, the longest are left out until they fit; none is ever cut.
+
+    The penalty ``sparsity`` alone decides which of their features get a weight: Spark sums the loss's slope for all of
+    them, those that would lower the penalised loss join the fit, and that is repeated until there is no such feature
+    left. Only the counts of the features that have joined are collected.
 
     Labels with a null are ignored, and of several for one key the most severe counts. With fewer than two grades
     there is nothing to learn, and the model flags no text.
@@ -115,7 +118,7 @@ def fit(
     graded = labels.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).dropna()
     texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_distinct_sample(texts, graded, max_labelled))
+        sample = materialize(_distinct_sample(texts, graded, max_labelled, max_labelled_bytes))
         features = np.empty(0, np.int64)
         matrix, digests, observed = _collect_matrix(sample, features)
         grades, levels = np.unique(observed if len(observed) else [0], return_inverse=True)
@@ -158,14 +161,17 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, text: str = "text", flag_f
     return where_computed(docs, valid_text(text), lambda texts: ~model.judge(texts, flag_from)[1])
 
 
-def _distinct_sample(texts: DataFrame, graded: DataFrame, size: int) -> DataFrame:
+def _distinct_sample(texts: DataFrame, graded: DataFrame, size: int, max_bytes: int) -> DataFrame:
     """``digest``, ``grade`` and ``text``. Copies get the grade of most of their keys, in a tie the more severe."""
     digest = F.xxhash64("text")
     by_key = graded.groupBy("key").agg(F.max("grade").alias("grade"))
-    labelled = texts.select("key", digest.alias("digest")).distinct().join(by_key, "key")
-    votes = labelled.groupBy("digest", "grade").agg(F.count("*").alias("votes"), F.min("key").alias("key"))
-    distinct = votes.groupBy("digest").agg(F.max(F.struct("votes", "grade", "key")).alias("winner"))
-    chosen = materialize(distinct.orderBy("digest").limit(size).select("digest", "winner.grade", "winner.key"))
+    measured = texts.select("key", digest.alias("digest"), F.octet_length("text").alias("n_bytes"))
+    labelled = measured.distinct().join(by_key, "key")
+    votes = labelled.groupBy("digest", "n_bytes", "grade").agg(F.count("*").alias("votes"), F.min("key").alias("key"))
+    distinct = votes.groupBy("digest", "n_bytes").agg(F.max(F.struct("votes", "grade", "key")).alias("winner"))
+    fits = F.sum("n_bytes").over(Window.orderBy("n_bytes", "digest")) <= max_bytes
+    drawn = distinct.orderBy("digest").limit(size).withColumn("fits", fits)
+    chosen = materialize(drawn.where("fits").select("digest", "winner.grade", "winner.key"))
     found = texts.join(F.broadcast(chosen), "key").where(digest == F.col("digest"))
     return found.groupBy("digest", "grade").agg(F.min("text").alias("text"))
 

@@ -99,6 +99,15 @@ def test_copies_take_one_place_in_the_sample_with_the_grade_of_most(spark):
     assert verdicts(spark, labelled, held_out, max_labelled=50) == [True, False, False]
 
 
+def test_the_longest_texts_leave_a_sample_of_too_many_bytes(spark):
+    short = with_insults(["grumpf"] * 5, range(49))
+    long = [(key, f"{key} {'snarkle ' * 500}", 1) for key in range(5_000, 5_003)]
+    held_out = [*with_insults(["grumpf"], range(1_000, 1_002)), long[0]]
+    n_bytes = sum(len(text.encode()) for _, text, _ in short)
+    assert verdicts(spark, short + long, held_out) == [True, False, True]
+    assert verdicts(spark, short + long, held_out, max_labelled_bytes=n_bytes) == [True, False, False]
+
+
 @pytest.mark.parametrize("n_edits", [0, 1], ids=["exact copies", "near copies"])
 def test_a_toxic_group_with_a_third_of_the_rows_changes_no_other_verdict(spark, n_edits):
     insults, text = [f"q{number:03}" for number in range(13)], prose(77, 200)
