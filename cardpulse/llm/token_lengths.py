@@ -8,6 +8,7 @@ import json
 import math
 import os
 import re
+import string
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
@@ -108,7 +109,9 @@ class TokenizersCounter(TokenCounter):
             and all(step["type"] in ("ByteLevel", "Digits", "Punctuation", "Split") for step in later)
             and not any(token["rstrip"] or _may_span_words(token["content"]) for token in settings["added_tokens"])
         )
-        return _WORD_END if is_safe else None
+        if not is_safe:
+            return None
+        return _run_end(settings["added_tokens"]) if first == _KEEP_WORDS else _WORD_END
 
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
@@ -177,5 +180,19 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return [] if stage is None else stage.get(members, [stage])
 
 
+def _run_end(added_tokens: list[dict]) -> re.Pattern:
+    """The boundaries of ``_KEEP_WORDS``, which also cut text without spaces, such as base64 or minified code.
+
+    It ends a run of letters at punctuation, and any run at a digit or a blank. ASCII characters never combine with
+    what precedes them, so a cut before one is safe unless it can be part of an added token.
+    """
+    if any(token["single_word"] for token in added_tokens):
+        return _WORD_END
+    reserved = "".join(token["content"] for token in added_tokens)
+    is_free = f"(?![{re.escape(reserved)}])" if reserved else ""
+    after_letter = f"(?<=[A-Za-z])(?=[{re.escape(string.punctuation)}])"
+    return re.compile(rf"{_WORD_END.pattern}|(?:(?=[0-9 \t\r\n])|{after_letter}){is_free}")
+
+
 def _may_span_words(token: str) -> bool:
     return not re.fullmatch(r"[!-~]+", token)
