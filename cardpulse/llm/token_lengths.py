@@ -2,6 +2,7 @@
 
 The libraries need some hundred bytes of memory for each byte that they encode at once. Long texts are therefore cut,
 but only where the tokenizer itself always begins a new token, and the pieces are encoded in batches of equal bytes.
+If the tokenizer drops spaces, every space is such a place, and pieces that repeat need not be encoded again.
 """
 
 import json
@@ -12,10 +13,12 @@ import string
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import compress, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -26,8 +29,11 @@ from cardpulse.llm.vocabulary import locate
 
 WORD_BPE = "word_bpe_49k.json"
 
-#: The library remembers the merges of its first 10,000 words, far fewer than a corpus repeats. These take 100 MB.
-_CACHED_WORDS = 300_000
+#: A worker remembers the lengths of its first so many short pieces, in about 100 MB. Frequent ones come early.
+_REMEMBERED_PIECES, _REMEMBERED_CHARS = 1_000_000, 24
+
+#: Repeated pieces are looked for in so much text at once.
+_ARROW_BYTES = 4 << 20
 
 #: Before white space that ends a word, and before punctuation that ends a Chinese or Japanese one.
 _WORD_END = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[ぁ-ん一-龥])(?=[、。，])")
@@ -55,8 +61,12 @@ _WORD_SPLITTERS = (
 class TokenCounter(ABC):
     """The content of a tokenizer file. Each worker process loads it into its library on first use."""
 
+    #: Whether any space can be cut at and left out without changing a count.
+    drops_spaces = False
+
     def __init__(self, content: bytes):
         self.content = content
+        self._remembered: dict[str, int] = {}
 
     def __reduce__(self):
         return type(self), (self.content,)
@@ -95,6 +105,24 @@ class TokenCounter(ABC):
             lengths[batch] = self.lengths(pieces[batch])
         return ragged.sums(lengths, ragged.offsets_of([len(of_text) for of_text in cut]))
 
+    def count_array(self, texts: pa.Array, piece_chars: int, batch_bytes: int) -> np.ndarray:
+        """:meth:`count` for an Arrow array without nulls."""
+        if not self.drops_spaces:
+            return self.count(texts.to_pylist(), piece_chars, batch_bytes)
+        cut = pc.split_pattern(texts, " ")
+        pieces = cut.flatten().dictionary_encode()
+        lengths = self._recall_or_count(pieces.dictionary.to_pylist(), piece_chars, batch_bytes)
+        return ragged.sums(lengths[pieces.indices.to_numpy()], ragged.offsets_of(cut.value_lengths().to_numpy()))
+
+    def _recall_or_count(self, pieces: list[str], piece_chars: int, batch_bytes: int) -> np.ndarray:
+        lengths = np.array([self._remembered.get(piece, -1) for piece in pieces], np.int64)
+        is_new = lengths < 0
+        new = list(compress(pieces, is_new))
+        lengths[is_new] = self.count(new, piece_chars, batch_bytes)
+        short = ((piece, n) for piece, n in zip(new, lengths[is_new].tolist()) if len(piece) <= _REMEMBERED_CHARS)
+        self._remembered.update(islice(short, _REMEMBERED_PIECES - len(self._remembered)))
+        return lengths
+
 
 class TokenizersCounter(TokenCounter):
     """Counts with the tokenizers library. Truncation and padding that the file asks for are switched off."""
@@ -113,6 +141,11 @@ class TokenizersCounter(TokenCounter):
             return None
         return _run_end(settings["added_tokens"]) if first == _KEEP_WORDS else _WORD_END
 
+    @cached_property
+    def drops_spaces(self) -> bool:
+        steps = _steps(json.loads(self.content)["pre_tokenizer"], "pretokenizers")
+        return self.boundary is not None and steps[0] == _KEEP_WORDS
+
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
@@ -121,14 +154,11 @@ class TokenizersCounter(TokenCounter):
         # Spark has given each core a task already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = {**json.loads(self.content), "truncation": None, "padding": None}
-        if self.boundary and _steps(settings["pre_tokenizer"], "pretokenizers")[0] == _KEEP_WORDS:
+        if self.drops_spaces:
             # Collapsing white space that is then dropped would take an eighth of the time.
             needed = [step for step in _steps(settings["normalizer"], "normalizers") if step != _COLLAPSE_SPACE]
             settings["normalizer"] = {"type": "Sequence", "normalizers": needed}
-        tokenizer = tokenizers.Tokenizer.from_str(json.dumps(settings))
-        if isinstance(tokenizer.model, tokenizers.models.BPE):
-            tokenizer.model._resize_cache(_CACHED_WORDS)
-        return tokenizer
+        return tokenizers.Tokenizer.from_str(json.dumps(settings))
 
 
 class SentencePieceCounter(TokenCounter):
@@ -163,9 +193,9 @@ def with_token_counts(
     shared = rows.sparkSession.sparkContext.broadcast(counter)
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
-        return [shared.value.count(texts.to_pylist(), piece_chars, batch_bytes)]
+        return [shared.value.count_array(texts, piece_chars, batch_bytes)]
 
-    return with_computed(rows, valid_text(text), compute, "n_tokens long")
+    return with_computed(rows, valid_text(text), compute, "n_tokens long", _ARROW_BYTES)
 
 
 def balanced_batches(sizes: np.ndarray, batch_bytes: int) -> list[slice]:
