@@ -56,3 +56,8 @@ def merge_requests(registry: DataFrame, requests: DataFrame) -> DataFrame:
 def blocked_customers(registry: DataFrame) -> DataFrame:
     """The ids of customers whose latest opt-out has not been taken back."""
     return registry.where("is_blocked").select("customer_id")
+
+
+def reinstated_customers(registry: DataFrame) -> DataFrame:
+    """The ids of customers who have taken back their latest opt-out."""
+    return registry.where("NOT is_blocked").select("customer_id")

@@ -26,6 +26,7 @@ def engagement_multiplier(live: Live) -> LiveTable:
         multipliers.table,
         on_batch=lambda batch, batch_id: refresh(events.add(batch, batch_id)),
         on_later_date=lambda: refresh(events.customers()),
+        on_consent_change=refresh,
     )
 
 

@@ -1,5 +1,6 @@
 """The surroundings of a streaming job: its inbox, its tables and how it is started."""
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardpulse.operators import consent
 from cardpulse.plans.inputs import CleanedFeeds, blocked_in, without_blocked
 from cardpulse.rules import DEFAULT_RULES, Rules
 from cardpulse.sources import files
 from cardpulse.sources.csv_files import READ_OPTIONS
 from cardpulse.sources.feeds import dataset_name
 from cardpulse.sources.schemas import INPUTS
-from cardpulse.sources.scratch import scratch_scope
+from cardpulse.sources.scratch import materialize, scratch_scope
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
 from cardpulse.streaming.incremental import CustomerJournal, CustomerTable, Journal
@@ -95,19 +97,27 @@ class Live:
         table: Table,
         on_batch: Callable[[DataFrame, int], None],
         on_later_date: Callable[[], None],
+        on_consent_change: Callable[[DataFrame], None] | None = None,
     ) -> LiveTable:
         """Start keeping ``table``, from where the last run stopped.
 
-        If the score date has moved on since, ``on_later_date`` first brings the stored rows up to it.
-        Both functions must be safe to repeat.
+        If the score date has moved on since, ``on_later_date`` first brings the stored rows up to it. If the opt-out
+        registry has changed, now or before any batch, ``on_consent_change`` gets the ids of the customers whose rows
+        are to be made again. All three functions must be safe to repeat.
         """
 
+        def follow_registry() -> None:
+            if on_consent_change:
+                self._follow_registry(f"{progress}.registry", table, on_consent_change)
+
         def run_batch(batch: DataFrame, batch_id: int) -> None:
+            follow_registry()
             with scratch_scope(self.spark):
                 on_batch(batch, batch_id)
 
         progress = self.warehouse.path(f"_progress/{table.name}")
         self._resume(f"{progress}.started", table, on_later_date)
+        follow_registry()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).option("checkpointLocation", progress)
         settings = {key: self.spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
@@ -119,6 +129,25 @@ class Live:
         """Keep a purged customer's next activity from bringing their results back."""
         return without_blocked(rows, blocked_in(self.warehouse))
 
+    def _follow_registry(self, note: str, table: Table, rescore: Callable[[DataFrame], None]) -> None:
+        """Withdraw the blocked customers' rows and restore those of the reinstated, once per version of the registry.
+
+        Every change gives the registry new files, so their names tell its versions apart without reading any row.
+        """
+        registry = self.warehouse.table("opt_out_status")
+        if not (registry.exists() and table.exists()):
+            return
+        entries = registry.read()
+        version = hashlib.sha256(" ".join(sorted(entries.inputFiles())).encode()).hexdigest()
+        if files.exists(self.spark, note) and files.read_text(self.spark, note) == version:
+            return
+        with scratch_scope(self.spark):
+            still_shown = consent.blocked_customers(entries).join(table.read(), "customer_id", "left_semi")
+            customers = materialize(still_shown.union(consent.reinstated_customers(entries)))
+            if not customers.isEmpty():
+                rescore(customers)
+        files.write_text(self.spark, note, version)
+
     def _resume(self, note: str, table: Table, on_later_date: Callable[[], None]) -> None:
         """Bring the stored rows up to the score date, and refuse settings that they cannot be brought to."""
         wanted = {"score_date": str(self.static.as_of), "buckets": self.buckets, "is_current": True}

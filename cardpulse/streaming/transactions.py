@@ -92,6 +92,7 @@ def life_event_alerts(live: Live) -> LiveTable:
         alerts.table,
         on_batch=lambda batch, batch_id: rescore(recent.add(features.condense(batch), batch_id)),
         on_later_date=lambda: rescore(recent.customers()),
+        on_consent_change=rescore,
     )
 
 
@@ -110,7 +111,9 @@ def spend_velocity(live: Live) -> LiveTable:
         rescore(daily.add(batch.groupBy("customer_id", "txn_date").agg(money_sum().alias("amount")), batch_id))
 
     arrivals = _new_purchases(_valid_rows(live), months_before(as_of, rules.velocity.months))
-    return live.start(arrivals, scores.table, take_in, on_later_date=lambda: rescore(daily.customers()))
+    return live.start(
+        arrivals, scores.table, take_in, on_later_date=lambda: rescore(daily.customers()), on_consent_change=rescore
+    )
 
 
 def conversion_tracking(live: Live) -> LiveTable:
@@ -135,7 +138,9 @@ def conversion_tracking(live: Live) -> LiveTable:
 
     arrivals = _new_purchases(cleaning.with_category_key(_valid_rows(live), categories), date.min, "category_key")
     both = _side_by_side(offer=live.read("offer_conversions"), purchase=arrivals)
-    return live.start(both, outcomes.table, take_in, on_later_date=lambda: attribute(spend.customers()))
+    return live.start(
+        both, outcomes.table, take_in, on_later_date=lambda: attribute(spend.customers()), on_consent_change=attribute
+    )
 
 
 def _release_due(quarantine: Journal, clean: Journal, feeds: CleanedFeeds) -> None:

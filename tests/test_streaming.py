@@ -37,15 +37,15 @@ JOBS = [
 class StoppingLive(Live):
     """Fails after a batch has been written but before it is committed, so that the next run repeats it."""
 
-    def start(self, rows, table, on_batch, on_later_date):
-        return super().start(rows, table, lambda batch, batch_id: stop(on_batch(batch, batch_id)), on_later_date)
+    def start(self, rows, table, on_batch, **others):
+        return super().start(rows, table, lambda batch, batch_id: stop(on_batch(batch, batch_id)), **others)
 
 
 class StoppingOnLaterDate(Live):
     """Fails after the table has been brought to a later date but before that is noted."""
 
-    def start(self, rows, table, on_batch, on_later_date):
-        return super().start(rows, table, on_batch, lambda: stop(on_later_date()))
+    def start(self, rows, table, on_batch, on_later_date, **others):
+        return super().start(rows, table, on_batch, lambda: stop(on_later_date()), **others)
 
 
 def deliver(inbox, feed: str, rows, number: int) -> None:
