@@ -20,7 +20,8 @@ from cardpulse.operators.cleaning import PURCHASE_KEY, clean_transactions, scree
 from cardpulse.operators.consent import opt_out_registry
 from cardpulse.operators.constraints import CONSTRAINTS, enforce
 from cardpulse.operators.dedup import first_per_key
-from cardpulse.operators.skew import BROADCAST_ROW_LIMIT, lookup
+from cardpulse.operators.membership import KeySet
+from cardpulse.operators.skew import lookup
 from cardpulse.plans.inputs import CleanedFeeds, Inputs, LoadedTables
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.feeds import has_feed
@@ -175,12 +176,11 @@ def _add_transactions(increment: _Increment, delivery: CleanedFeeds, deferred: T
 def _sharing(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that have the key of one of ``rows``, null matching null. The key ends with a date or an id.
 
-    Months without such a date, and row groups outside the range, are not read. Few rows are broadcast to the scan.
+    Months without such a date, and row groups outside the range, are not read. Of the rest, few are shuffled.
     """
     last, by_month = key[-1], key[-1] == "txn_date" and "txn_month" in stored.columns
     months = "collect_set(string(trunc(txn_date, 'month')))" if by_month else "NULL"
     count, months, *bounds = rows.selectExpr("count(*)", months, f"string(min({last}))", f"string(max({last}))").first()
     in_range = F.col(last).between(*[F.lit(bound).cast(rows.schema[last].dataType) for bound in bounds])
     near = stored.where(in_range & (F.col("txn_month").cast("string").isin(months) if by_month else True))
-    wanted = rows.select(*key)
-    return lookup(near, F.broadcast(wanted) if count <= BROADCAST_ROW_LIMIT else wanted, key, "left_semi")
+    return KeySet(rows.select(*key), count).matching(near)

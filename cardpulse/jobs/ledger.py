@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.dates import months_before
 from cardpulse.functions.numbers import money_sum
 from cardpulse.operators import ledger
+from cardpulse.operators.membership import KeySet
 from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
@@ -91,7 +92,7 @@ class Ledger:
         changes = materialize(changes)
         wanted = self._entries(changes)
         hit = self._index.read_partitions(_distinct_values(wanted, "bucket"))
-        listed = materialize(hit.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi"))
+        listed = materialize(KeySet(changes.select("txn_id")).matching(hit))
         unlisted = materialize(wanted.join(listed, wanted.columns, "left_anti"))
         self._index.merge(unlisted.limit(0), unlisted, _distinct_values(unlisted, "bucket"))
         merge_changes(self.table, changes, _distinct_values(listed, "txn_month"))

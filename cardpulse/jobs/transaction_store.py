@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.jobs.ledger import merge_changes
 from cardpulse.operators.ledger import with_month
-from cardpulse.operators.skew import broadcast_if_small
+from cardpulse.operators.membership import KeySet
 from cardpulse.sources.scratch import materialize
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
@@ -33,16 +33,18 @@ class TransactionStore:
         """Replace the loaded rows. The corrections go in with the same write, so they are never missing."""
         rows = _as_stored(rows)
         if self._changes.exists():
-            self._superseded.overwrite(self._against_changes(rows, "left_semi"))
-            rows = self._against_changes(rows, "left_anti").unionByName(self._changes.read())
+            corrected = self._corrected_ids()
+            self._superseded.overwrite(corrected.matching(rows))
+            rows = corrected.others(rows).unionByName(self._changes.read())
         self._current.overwrite(_in_file_order(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add loaded rows. One whose correction came first is superseded at once."""
         rows = _as_stored(rows)
         if self._changes.exists():
-            self._superseded.append(self._against_changes(rows, "left_semi"))
-            rows = self._against_changes(rows, "left_anti")
+            corrected = self._corrected_ids()
+            self._superseded.append(corrected.matching(rows))
+            rows = corrected.others(rows)
         self._current.append(_in_file_order(rows.hint("rebalance", "txn_month")))
 
     def merge(self, remove: DataFrame, partitions: Iterable | None = None) -> None:
@@ -58,12 +60,12 @@ class TransactionStore:
         """Keep and apply one change per id, unless a later one is known. After a stop, do it again."""
         changes = materialize(changes)
         merge_changes(self._changes, changes)
-        changed = self._current.read().join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi")
+        changed = KeySet(changes.select("txn_id")).matching(self._current.read())
         self._superseded.append(changed.where("line_id IS NULL").join(self._superseded.read(), "txn_id", "left_anti"))
         merge_changes(self._current, changes)
 
-    def _against_changes(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(broadcast_if_small(self._changes.read().select("txn_id")), "txn_id", how)
+    def _corrected_ids(self) -> KeySet:
+        return KeySet(self._changes.read().select("txn_id"))
 
 
 def load_target(warehouse: Warehouse, name: str) -> Table | TransactionStore:

@@ -10,7 +10,7 @@ from cardpulse.functions.columns import first_match, once
 from cardpulse.functions.dates import month_of
 from cardpulse.operators.cleaning import recode_unknown_categories, valid_transactions
 from cardpulse.operators.dedup import first_per_key, last_per_key
-from cardpulse.operators.skew import broadcast_if_small
+from cardpulse.operators.membership import KeySet
 from cardpulse.sources.schemas import RAW_FEEDS
 
 # A line holds the transaction feed's columns up to the status.
@@ -91,10 +91,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def unapplied(changes: DataFrame, ledger: DataFrame) -> DataFrame:
     """The changes that are newer than what the ledger holds, each with the ``stored_month`` it replaces.
 
-    A small batch picks its rows out of the ledger as that is scanned, so the ledger is not shuffled.
+    A batch picks its rows out of the ledger as that is scanned, so the ledger is not shuffled.
     ``changes`` is read several times, so pass a stored frame.
     """
-    changed = ledger.join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi")
+    changed = KeySet(changes.select("txn_id")).matching(ledger)
     stored = changed.selectExpr("txn_id", "line_id AS stored_line_id", "txn_month AS stored_month")
     newer = changes.join(stored, "txn_id", "left").where("stored_line_id IS NULL OR line_id > stored_line_id")
     return newer.drop("stored_line_id")

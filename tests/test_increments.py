@@ -8,9 +8,12 @@ from cardpulse.jobs.corrections import apply_corrections
 from cardpulse.jobs.engines import run_engine
 from cardpulse.jobs.increments import incremental_warehouse_load
 from cardpulse.jobs.loading import warehouse_load
+from cardpulse.jobs.transaction_store import TransactionStore
+from cardpulse.operators import ledger, membership
+from cardpulse.sources.scratch import materialize
 from cardpulse.sources.tables import Table
 from cardpulse.sources.warehouse import Warehouse
-from tests.builders import AS_OF, bought, days_ago, write_inputs
+from tests.builders import AS_OF, bought, days_ago, feed_frame, write_inputs
 from tests.support import Stopped, data_files, rows_of, stop
 
 FIRST = {
@@ -113,6 +116,21 @@ def test_corrections_hold_whether_their_transactions_come_before_or_after_them(s
     assert stored(spark, warehouse) == in_steps
 
 
+def test_corrections_too_many_to_broadcast_outlast_a_reload(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(membership, "BROADCAST_ROW_LIMIT", 0)
+    tables = Warehouse(spark, str(warehouse))
+    store = TransactionStore(tables)
+    as_loaded = materialize(store.read())
+    # Made-up lines, for a loaded row and for a new one.
+    lines = [{"line_text": f"{txn_id},1,1,GROCERIES,99,2026-02-01,,online,pending"} for txn_id in (2, 50)]
+    parsed = ledger.parse_lines(feed_frame(spark, "transaction_files", lines))
+    store.correct(ledger.latest_changes(ledger.valid_changes(parsed, tables.read("merchant_categories"), AS_OF)))
+    corrected = rows_of(tables.read("transactions"), "txn_id", "amount")
+    store.overwrite(as_loaded)
+    assert rows_of(tables.read("transactions"), "txn_id", "amount") == corrected == [(1, 1), (2, 99), (6, 6), (50, 99)]
+    assert rows_of(store.read()) == rows_of(as_loaded)
+
+
 def test_transactions_dated_ahead_are_loaded_when_their_day_comes(spark, tmp_path):
     ahead = [bought(1, 1, -1, txn_id=1), bought(1, 2, 0, txn_id=1), bought(1, 3, -2, txn_id=3)]
     duplicate = [bought(1, 1, -1, txn_id=4, seq_no=4)]
