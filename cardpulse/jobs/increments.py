@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardpulse.jobs.loading import LOAD_WAVES
 from cardpulse.jobs.parallel import for_each
 from cardpulse.jobs.transaction_store import load_target
-from cardpulse.operators.cleaning import PURCHASE_KEY, clean_transactions, screen_transactions
+from cardpulse.operators.cleaning import PURCHASE_KEY, clean_transactions, dated_ahead
 from cardpulse.operators.consent import opt_out_registry
 from cardpulse.operators.constraints import CONSTRAINTS, enforce
 from cardpulse.operators.dedup import first_per_key
@@ -164,8 +164,7 @@ class _Increment:
 def _add_transactions(increment: _Increment, delivery: CleanedFeeds, deferred: Table) -> int:
     """Defer the delivery's transactions that are dated ahead, and add the others with those whose day has come."""
     raw, as_of = delivery.raw("transactions"), delivery.as_of
-    ahead = screen_transactions(raw, as_of, delivery.day_first).where("reason = 'future_date'")
-    deferred.append(first_per_key(ahead, ["seq_no"]).join(deferred.read(), "seq_no", "left_anti"))
+    deferred.append(dated_ahead(raw, as_of, delivery.day_first).join(deferred.read(), "seq_no", "left_anti"))
     due = deferred.read().where(F.col("parsed_date") <= as_of).select(raw.columns)
     released_rows = increment.add(clean_transactions(raw.union(due), delivery.categories, as_of, delivery.day_first))
     if not due.isEmpty():

@@ -43,6 +43,11 @@ def valid_transactions(raw: DataFrame, as_of: date, day_first: bool = False) ->
     return _valid(screen_transactions(raw, as_of, day_first))
 
 
+def dated_ahead(raw: DataFrame, as_of: date, day_first: bool = False) -> DataFrame:
+    """The raw rows dated after ``as_of``, with their ``parsed_date`` and without exact copies."""
+    return first_per_key(screen_transactions(raw, as_of, day_first).where("reason = 'future_date'"), ["seq_no"])
+
+
 def _valid(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").withColumn("txn_date", F.col("parsed_date")).drop("parsed_date", "reason")
 

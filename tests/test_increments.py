@@ -131,18 +131,19 @@ def test_corrections_too_many_to_broadcast_outlast_a_reload(spark, warehouse, mo
     assert rows_of(store.read()) == rows_of(as_loaded)
 
 
-def test_transactions_dated_ahead_are_loaded_when_their_day_comes(spark, tmp_path):
+@pytest.mark.parametrize("first_load", [incremental_warehouse_load, warehouse_load], ids=["incremental", "full"])
+def test_transactions_dated_ahead_are_loaded_when_their_day_comes(spark, tmp_path, first_load):
     ahead = [bought(1, 1, -1, txn_id=1), bought(1, 2, 0, txn_id=1), bought(1, 3, -2, txn_id=3)]
     duplicate = [bought(1, 1, -1, txn_id=4, seq_no=4)]
 
-    def load(name: str, transactions: list[dict], as_of) -> list[list[tuple]]:
-        incremental_warehouse_load(spark, write_inputs(tmp_path / name, transactions=transactions), folder, as_of)
+    def load(job, name: str, transactions: list[dict], as_of) -> list[list[tuple]]:
+        job(spark, write_inputs(tmp_path / name, transactions=transactions), folder, as_of)
         tables = ("transactions", "quarantine/transactions", "deferred_transactions")
         return [rows_of(Warehouse(spark, folder).read(table), "seq_no") for table in tables]
 
     folder = str(tmp_path / "warehouse")
-    assert load("first", ahead, AS_OF) == [[(2,)], [], [(1,), (3,)]]
-    assert load("second", duplicate, days_ago(-1)) == [[(1,)], [(2,)], [(3,)]]
+    assert load(first_load, "first", ahead, AS_OF) == [[(2,)], [], [(1,), (3,)]]
+    assert load(incremental_warehouse_load, "second", duplicate, days_ago(-1)) == [[(1,)], [(2,)], [(3,)]]
 
 
 def test_a_folder_without_any_feed_is_refused(spark, tmp_path):
