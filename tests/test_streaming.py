@@ -37,8 +37,8 @@ JOBS = [
 class StoppingLive(Live):
     """Fails after a batch has been written but before it is committed, so that the next run repeats it."""
 
-    def start(self, rows, table, on_batch, **others):
-        return super().start(rows, table, lambda batch, batch_id: stop(on_batch(batch, batch_id)), **others)
+    def start(self, rows, table, on_batch, on_later_date, **others):
+        return super().start(rows, table, lambda *batch: stop(on_batch(*batch)), on_later_date, **others)
 
 
 class StoppingOnLaterDate(Live):
