@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardpulse.operators.skew import BROADCAST_ROW_LIMIT, lookup
 from cardpulse.sources.scratch import materialize
 
-# The most rows of a broadcast filter, each of two longs.
+# So many words of a filter take about 85 MB as a broadcast.
 FILTER_WORDS = 2_000_000
 # With so many keys to a word, about 1 in 200 other rows passes the filter.
 _KEYS_PER_WORD = 4
