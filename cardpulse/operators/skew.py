@@ -1,7 +1,9 @@
 """Keeping tasks even when one key, such as a pooled company account, holds much of the data."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ SALTING_SHARE = 0.001
 SALTS = 256
 # Above this share, a key is worth a join of its own. Adaptive execution evens out the smaller ones.
 JOINING_SHARE = 0.01
+# So many narrow rows take 100 to 200 MB while one task groups and sorts them.
+ROWS_PER_TASK = 250_000
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
@@ -43,8 +47,18 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], share: float) -> Colum
 
 def find_heavy_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float) -> list[Column | None]:
     """:func:`find_heavy_keys` for several keys, from one pass."""
-    if not key_sets:
-        return []
+    return sample_keys(rows, key_sets, share).is_heavy if key_sets else []
+
+
+class KeySample(NamedTuple):
+    """About how many rows there are, and for each key the condition of :func:`find_heavy_keys`."""
+
+    n_rows: int
+    is_heavy: list[Column | None]
+
+
+def sample_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]], share: float) -> KeySample:
+    """Estimate the number of rows and find their heavy keys, from one pass."""
     types = dict(rows.dtypes)
     codes = [f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})" for keys in key_sets]
     sample = rows.select(*sorted({key for keys in key_sets for key in keys})).sample(_SAMPLE_FRACTION, seed=0)
@@ -57,7 +71,8 @@ def find_heavy_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]],
         sorted(f"{code}L" for of, code, size in largest if of == place and code is not None and size >= share * total)
         for place in range(len(codes))
     ]
-    return [F.expr(f"{code} IN ({', '.join(values)})") if values else None for code, values in zip(codes, heavy)]
+    is_heavy = [F.expr(f"{code} IN ({', '.join(values)})") if values else None for code, values in zip(codes, heavy)]
+    return KeySample(round(total / _SAMPLE_FRACTION), is_heavy)
 
 
 def find_large_keys(rows: DataFrame, key: str, size: int) -> Column | None:
@@ -130,9 +145,17 @@ class Split:
     is_heavy: Column
 
     @classmethod
-    def by_key(cls, rows: DataFrame, key: str, is_heavy: Column | None) -> "Split":
+    def by_key(cls, rows: DataFrame, key: str, is_heavy: Column | None, n_rows: int = 0) -> "Split":
+        """Split rows. Given about how many there are, each task gets a bounded number of the ordinary ones.
+
+        Adaptive execution alone would not bound it: it goes by compressed bytes, of which a hash table takes many
+        times as much, and never makes more partitions than the session's setting.
+        """
         is_heavy = F.lit(False) if is_heavy is None else is_heavy
-        return cls(rows.where(~is_heavy).repartition(key), rows.where(is_heavy), key, is_heavy)
+        ordinary, cores = rows.where(~is_heavy), rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = cores * math.ceil(n_rows / ROWS_PER_TASK / cores)
+        ordinary = ordinary.repartition(n_tasks, key) if n_rows > ROWS_PER_TASK else ordinary.repartition(key)
+        return cls(ordinary, rows.where(is_heavy), key, is_heavy)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Split":
         return replace(self, ordinary=step(self.ordinary), heavy=step(self.heavy))

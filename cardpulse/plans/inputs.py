@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import cleaning, consent, engagement
@@ -15,12 +15,14 @@ from cardpulse.operators.purchases import IS_ATTRIBUTABLE, IS_COMPLETED, eligibl
 from cardpulse.operators.skew import (
     GROUPING_SHARE,
     SALTING_SHARE,
+    KeySample,
     Split,
     broadcast_if_small,
     find_heavy_keys,
     is_small,
     lookup,
     salted_lookup,
+    sample_keys,
 )
 from cardpulse.rules import DEFAULT_AS_OF, Rules
 from cardpulse.sources.feeds import read_feed
@@ -102,12 +104,13 @@ class Inputs(ABC):
         enriched = enrich(transactions) if enrich else transactions
         added = [name for name in enriched.columns if name not in transactions.columns]
         narrow = enriched.selectExpr(*dict.fromkeys([*cleaning.PURCHASE_KEY, *details, *added]))
-        return Split.by_key(narrow, "customer_id", self._is_heavy_customer)
+        n_rows, (is_heavy,) = self._customer_sample
+        return Split.by_key(narrow, "customer_id", is_heavy, n_rows)
 
     @cached_property
-    def _is_heavy_customer(self) -> Column | None:
+    def _customer_sample(self) -> KeySample:
         known = self.raw("transactions").where("customer_id IS NOT NULL")
-        return find_heavy_keys(known, ["customer_id"], GROUPING_SHARE)
+        return sample_keys(known, [["customer_id"]], GROUPING_SHARE)
 
 
 @dataclass
