@@ -41,14 +41,14 @@ def rejected_transactions(
 
 
 def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
-    """Replace ``clean/<feed>.csv`` and ``reports/cleaning.json``. Clean rows are counted as read back."""
+    """Replace ``clean/<feed>.csv``, in gzip files, and ``reports/cleaning.json``. Clean rows are counted as read back."""
     started_at = datetime.now(timezone.utc).isoformat(timespec="seconds")
     written = CleanFiles(feeds, warehouse)
 
     def clean(name: str) -> dict:
         if name == "transactions":
             return _clean_transactions(feeds, written)
-        write_csv(feeds.table(name), written.path(name))
+        write_csv(feeds.table(name), written.path(name), gzip=True)
         anomalies = cleaning.offer_view_anomalies(feeds.raw(name)).first().asDict() if name == "offer_views" else {}
         return {"raw_rows": feeds.raw(name).count(), "clean_rows": written.raw(name).count(), "anomalies": anomalies}
 
@@ -63,7 +63,7 @@ def _clean_transactions(feeds: CleanedFeeds, written: "CleanFiles") -> dict:
     """Write the largest feed and count its defects in the same pass. Returns its entry in the report."""
     raw, defects = feeds.raw("transactions"), Observation()
     clean = cleaning.clean_and_count_transactions(raw, feeds.categories, feeds.as_of, feeds.day_first, defects)
-    write_csv(clean, written.path("transactions"))
+    write_csv(clean, written.path("transactions"), gzip=True)
     anomalies, clean_rows = dict(defects.get), written.raw("transactions").count()
     anomalies["duplicates"] = anomalies.pop("valid_rows") - clean_rows
     return {"raw_rows": anomalies.pop("raw_rows"), "clean_rows": clean_rows, "anomalies": anomalies}

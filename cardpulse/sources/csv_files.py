@@ -12,6 +12,7 @@ _DIALECT = {
 
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, single_line: bool = False) -> DataFrame:
@@ -23,7 +24,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, single_line: bo
     return spark.read.schema(schema).options(**{**READ_OPTIONS, "multiLine": not single_line}).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
-    """Replace the dataset at ``path``, optionally with one folder per value of a column."""
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **WRITE_OPTIONS)
+def write_csv(rows: DataFrame, path: str, folder_per: str | None = None, gzip: bool = False) -> None:
+    """Replace the dataset at ``path``, optionally with one folder per value of a column or with ``.csv.gz`` files."""
+    options = {**WRITE_OPTIONS, **_GZIP} if gzip else WRITE_OPTIONS
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     (writer.partitionBy(folder_per) if folder_per else writer).csv(path)

@@ -1,7 +1,12 @@
 """How many rows one task holds, and how much the large jobs shuffle and write."""
 
+import gzip
+
+from cardpulse.jobs.cleaning import clean_raw_files
 from cardpulse.operators import skew
 from cardpulse.plans.inputs import LoadedTables
+from tests.builders import bought, write_inputs
+from tests.support import data_files
 
 
 def test_a_task_gets_a_bounded_number_of_purchases_however_few_partitions_are_set(spark, settings):
@@ -15,3 +20,13 @@ def test_a_task_gets_a_bounded_number_of_purchases_however_few_partitions_are_se
     per_task = [n for _, n in Generated(None).purchases().ordinary.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 1_000_000 and len(per_task) >= 4
     assert max(per_task) < 1.1 * skew.ROWS_PER_TASK
+
+
+def test_clean_files_are_compressed_csv_with_a_header(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, number) for number in range(1_000)])
+    clean_raw_files(spark, inputs, str(tmp_path))
+    stored = [path.read_bytes() for path in data_files(tmp_path / "clean/transactions.csv")]
+    texts = [gzip.decompress(content).decode() for content in stored]
+    assert all(text.startswith("txn_id,customer_id,") for text in texts)
+    assert sum(len(text.splitlines()) - 1 for text in texts) == 1_000
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 3
