@@ -10,7 +10,6 @@ from cardpulse.functions.dates import months_before
 from cardpulse.functions.numbers import money_sum
 from cardpulse.operators import ledger
 from cardpulse.operators.membership import KeySet
-from cardpulse.operators.skew import broadcast_if_small
 from cardpulse.plans.inputs import CleanedFeeds
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources import files
@@ -93,8 +92,7 @@ class Ledger:
         wanted = self._entries(changes)
         hit = self._index.read_partitions(_distinct_values(wanted, "bucket"))
         listed = materialize(KeySet(changes.select("txn_id")).matching(hit))
-        unlisted = materialize(wanted.join(listed, wanted.columns, "left_anti"))
-        self._index.merge(unlisted.limit(0), unlisted, _distinct_values(unlisted, "bucket"))
+        self._index.append(wanted.join(listed, wanted.columns, "left_anti").hint("rebalance", "bucket"))
         merge_changes(self.table, changes, _distinct_values(listed, "txn_month"))
 
     def catch_up(self) -> None:
@@ -127,13 +125,17 @@ def merge_changes(stored: Table, changes: DataFrame, in_months: list[date] | Non
     """Apply the changes that are newer than the table, rewriting only the months they leave or enter.
 
     ``in_months`` are those that can hold the changed ids, if known. Pass a stored frame, as it is read several times.
+    The rows that stay are copied without a shuffle.
     """
+    stored.finish_change()
     rows = stored.read() if in_months is None else stored.read_partitions(in_months)
     due = materialize(ledger.unapplied(changes, rows))
     touched = due.selectExpr("explode(array(txn_month, stored_month))").dropna().distinct()
     months = [month for (month,) in touched.collect()]
-    insert = due.drop("stored_month").unionByName(stored.read().limit(0), allowMissingColumns=True)
-    stored.merge(remove=broadcast_if_small(due.select("txn_id")), insert=insert, partitions=months)
+    if months:
+        kept = KeySet(due.select("txn_id")).others(stored.read_partitions(months))
+        insert = due.drop("stored_month").hint("rebalance", "txn_month")
+        stored.rewrite_partitions(kept.unionByName(insert, allowMissingColumns=True), months, gather=False)
 
 
 def archive_months(live: Table, archive: Table, before: date) -> None:

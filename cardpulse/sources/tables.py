@@ -13,13 +13,15 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cardpulse.sources import files
 from cardpulse.sources.scratch import materialize
 
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 class IncompleteTable(RuntimeError):
     """A table's latest rebuild has not finished, so its rows cannot be trusted."""
@@ -30,13 +32,14 @@ class Table:
     """A stored table, optionally partitioned by one non-null date or integer column.
 
     Rows are bound to ``schema`` by column name. Without one, the first write supplies it and it is noted
-    for later readers.
+    for later readers. A ``compact`` table is written with Zstandard instead of the session's codec.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: str | None = None
+    compact: bool = False
 
     @property
     def name(self) -> str:
@@ -92,10 +95,13 @@ class Table:
         self.finish_change()
         self._write_partitions(rows, [str(value) for value in values])
 
-    def rewrite_partitions(self, rows: DataFrame, values: Iterable) -> None:
-        """:meth:`replace_partitions` as one change, with rows that may come from the table itself."""
+    def rewrite_partitions(self, rows: DataFrame, values: Iterable, gather: bool = True) -> None:
+        """:meth:`replace_partitions` as one change, with rows that may come from the table itself.
+
+        Each partition's rows are shuffled together first. Turn ``gather`` off if they still lie as they were stored.
+        """
         self.finish_change()
-        self._rewrite(rows, [str(value) for value in values])
+        self._rewrite(rows, [str(value) for value in values], gather)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving the stored ones untouched. A stop can leave only some of them added.
@@ -104,7 +110,7 @@ class Table:
         """
         self.finish_change()
         with files.staging_folder(self.spark, self._staging) as folder:
-            self._bind(rows).write.mode("append").parquet(folder, partitionBy=self.partition_by)
+            self._writer(rows).mode("append").parquet(folder, partitionBy=self.partition_by)
             if not self.spark.read.schema(self.schema).parquet(folder).isEmpty():
                 self._write_note("schema", self.schema.jsonValue())
                 files.move_data_files(self.spark, folder, self.path)
@@ -144,11 +150,11 @@ class Table:
         if change := self._read_note("change"):
             self._apply(change)
 
-    def _rewrite(self, rows: DataFrame, partitions: list[str] | None) -> None:
-        if self.partition_by is not None:
+    def _rewrite(self, rows: DataFrame, partitions: list[str] | None, gather: bool = True) -> None:
+        if gather and self.partition_by is not None:
             rows = rows.hint("rebalance", self.partition_by)
         with files.staging_folder(self.spark, self._staging) as folder:
-            self._bind(rows).write.mode("append").parquet(folder)
+            self._writer(rows).mode("append").parquet(folder)
             self._write_note("schema", self.schema.jsonValue())
             change = {"rows": posixpath.basename(folder), "partitions": partitions}
             self._write_note("change", change)
@@ -165,10 +171,13 @@ class Table:
         return self.spark.read.schema(self._known_schema()).parquet(f"{self._staging}/{change['rows']}")
 
     def _write(self, rows: DataFrame, overwrite_mode: str = "static") -> None:
-        writer = self._bind(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         self._write_note("schema", self.schema.jsonValue())
         writer.parquet(self.path, partitionBy=self.partition_by)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._bind(rows).write.options(**(_COMPACT if self.compact else {}))
+
     def _write_partitions(self, rows: DataFrame, values: list[str]) -> None:
         folders = [f"{self.path}/{self.partition_by}={value}" for value in values]
         before = [files.list_names(self.spark, folder) for folder in folders]

@@ -65,7 +65,8 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
-        new = Table(self.spark, self.path(name), SCHEMAS.get(name), PARTITION_COLUMNS.get(name))
+        partition_by = PARTITION_COLUMNS.get(name)
+        new = Table(self.spark, self.path(name), SCHEMAS.get(name), partition_by, compact=partition_by == "txn_month")
         return self._tables.setdefault(name, new)
 
     def read(self, name: str) -> DataFrame:

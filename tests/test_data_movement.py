@@ -1,12 +1,32 @@
 """How many rows one task holds, and how much the large jobs shuffle and write."""
 
 import gzip
+import re
+from datetime import date
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardpulse.jobs.cleaning import clean_raw_files
+from cardpulse.jobs.ledger import ledger_merge
 from cardpulse.operators import skew
 from cardpulse.plans.inputs import LoadedTables
 from tests.builders import bought, write_inputs
-from tests.support import data_files
+from tests.support import data_files, rows_of
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every write of whole transactions to Parquet."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        if "txn_city" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
 
 
 def test_a_task_gets_a_bounded_number_of_purchases_however_few_partitions_are_set(spark, settings):
@@ -30,3 +50,16 @@ def test_clean_files_are_compressed_csv_with_a_header(spark, tmp_path):
     assert all(text.startswith("txn_id,customer_id,") for text in texts)
     assert sum(len(text.splitlines()) - 1 for text in texts) == 1_000
     assert sum(map(len, stored)) < sum(map(len, texts)) / 3
+
+
+def test_a_merge_shuffles_no_row_that_stays_and_rewrites_no_index_file(spark, tmp_path, written_plans):
+    transactions = [bought(1, number, txn_date="2026-01-10") for number in range(1, 101)]
+    ledger_merge(spark, write_inputs(tmp_path / "first", transactions=transactions), str(tmp_path))
+    index = data_files(tmp_path / "ledger_index")
+    # A made-up line that moves a row to another month.
+    lines = [{"line_text": "1,1,1,GROCERIES,7,2026-03-01,Aldport,online,completed"}]
+    merged = ledger_merge(spark, write_inputs(tmp_path / "late", transaction_files=lines), str(tmp_path))
+    assert rows_of(merged.groupBy("txn_month").count()) == [(date(2026, 1, 1), 99), (date(2026, 3, 1), 1)]
+    (staged,) = [plan for plan in written_plans if "LeftAnti" in plan]
+    assert not re.search("Exchange hashpartitioning|SortMergeJoin", staged.split("FileScan")[0])
+    assert data_files(tmp_path / "ledger_index") > index
