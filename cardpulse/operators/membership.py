@@ -5,6 +5,8 @@ one 64-bit word. That is broadcast instead, and only the rows that pass it take
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,32 +30,56 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, count: int | None = None):
         count = keys.count() if count is None else count
+        # The optimizer drops a join with a side that it can see is empty.
+        keys = keys if count else keys.limit(0)
         self._keys = F.broadcast(keys) if count <= BROADCAST_ROW_LIMIT else keys
-        self._n_words, self._filter = min(math.ceil(count / _KEYS_PER_WORD), FILTER_WORDS), None
-        if BROADCAST_ROW_LIMIT < count <= FILTER_WORDS * _MOST_KEYS_PER_WORD:
-            word, bits = self._place()
-            words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-            self._filter = F.broadcast(materialize(words))
+        is_filtered = BROADCAST_ROW_LIMIT < count <= FILTER_WORDS * _MOST_KEYS_PER_WORD
+        self._filter = _Filter(keys, count) if is_filtered else None
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        candidates = rows if self._filter is None else self._against_filter(rows, "left_semi")
+        candidates = rows if self._filter is None else self._filter.join(rows, "left_semi")
         return self._against_keys(candidates, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys. To spare their shuffle, ``rows`` may be read twice."""
         if self._filter is None:
             return self._against_keys(rows, "left_anti")
-        false_alarms = self._against_keys(self._against_filter(rows, "left_semi"), "left_anti")
-        return self._against_filter(rows, "left_anti").union(false_alarms)
+        false_alarms = self._against_keys(self._filter.join(rows, "left_semi"), "left_anti")
+        return self._filter.join(rows, "left_anti").union(false_alarms)
 
     def _against_keys(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows, self._keys, self._keys.columns, how)
 
-    def _against_filter(self, rows: DataFrame, how: str) -> DataFrame:
+
+def with_suspect_mark(rows: DataFrame, suspects: Sequence[DataFrame]) -> DataFrame:
+    """Add ``is_suspect``, which holds for every row that has one of the suspect keys, and for few others.
+
+    Each frame of ``suspects`` has some of the columns of ``rows``, with the same types. No row is shuffled.
+    """
+    codes = [F.xxhash64(F.lit(place), *keys.columns).alias("key_code") for place, keys in enumerate(suspects)]
+    coded = materialize(reduce(DataFrame.union, [keys.select(code) for keys, code in zip(suspects, codes)]))
+    known, marked = _Filter(coded, coded.count()), rows.withColumn("is_suspect", F.lit(False))
+    for code in codes:
+        probed = known.join(marked.select("*", code), "left")
+        marked = probed.select(*rows.columns, F.expr("is_suspect OR filter_word IS NOT NULL AS is_suspect"))
+    return marked
+
+
+class _Filter:
+    """The Bloom filter of ``count`` keys. Every row that has one of them passes it."""
+
+    def __init__(self, keys: DataFrame, count: int):
+        self._keys, self._n_words = keys, min(math.ceil(count / _KEYS_PER_WORD), FILTER_WORDS) or 1
+        word, bits = self._place()
+        words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        self._words = F.broadcast(materialize(words))
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join each row that passes to its word."""
         word, bits = self._place()
         passes = (F.col("filter_word") == word) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-        return rows.join(self._filter, passes, how)
+        return rows.join(self._words, passes, how)
 
     def _place(self) -> tuple[Column, Column]:
         """A row's word of the filter and its bits there. Equal values hash alike only if they have the same type."""

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from cardpulse.jobs.cleaning import clean_raw_files
 from cardpulse.jobs.ledger import ledger_merge
+from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import skew
-from cardpulse.plans.inputs import LoadedTables
+from cardpulse.operators.constraints import enforce
+from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
+from cardpulse.sources.warehouse import Warehouse
 from tests.builders import bought, write_inputs
 from tests.support import data_files, rows_of
 
@@ -29,6 +32,20 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def written_rows(spark, monkeypatch) -> list[int]:
+    """How many rows every write of whole transactions to Parquet stored."""
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        parquet(writer, path, **options)
+        if "txn_city" in writer._df.columns:
+            counts.append(spark.read.schema("seq_no bigint").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return counts
+
+
 def test_a_task_gets_a_bounded_number_of_purchases_however_few_partitions_are_set(spark, settings):
     settings({"spark.sql.shuffle.partitions": "1"})
     values = ["id % 50000 AS customer_id", "id AS merchant_id", "1 AS amount", "DATE '2026-06-01' AS txn_date"]
@@ -52,6 +69,30 @@ def test_clean_files_are_compressed_csv_with_a_header(spark, tmp_path):
     assert sum(map(len, stored)) < sum(map(len, texts)) / 3
 
 
+def test_a_load_shuffles_only_the_transactions_that_may_break_a_rule(
+    spark, tmp_path, settings, written_plans, written_rows
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    broken = [bought(9, 1, txn_id=500), bought(1, 2, merchant_id=9), bought(None, 3), bought(1, 4, channel="fax")]
+    transactions = [*broken, *[bought(1, number) for number in range(5, 1_005)], bought(1, 2_000, txn_id=7)]
+    feeds = CleanedFeeds(spark, write_inputs(tmp_path / "in", transactions=transactions))
+    source = Warehouse(spark, str(tmp_path / "source"))
+    TransactionStore(source).overwrite(feeds.table("transactions"))
+
+    offered_rows, accepted, rejected = enforce("transactions", LoadedTables(source), parents=feeds)
+    accepted.write.parquet(str(tmp_path / "accepted"))
+    _, *writes = zip(written_plans, written_rows, strict=True)
+    assert max(count for plan, count in writes if "Exchange hashpartitioning" in plan) < 50
+    assert offered_rows == 1_005 and rows_of(accepted, "seq_no") == [(number,) for number in range(5, 1_005)]
+    assert rows_of(rejected, "seq_no", "reason") == [
+        (1, "foreign_key.customer_id"),
+        (2, "foreign_key.merchant_id"),
+        (3, "not_null.customer_id"),
+        (4, "enum.channel"),
+        (1_005, "unique.txn_id"),
+    ]
+
+
 def test_a_merge_shuffles_no_row_that_stays_and_rewrites_no_index_file(spark, tmp_path, written_plans):
     transactions = [bought(1, number, txn_date="2026-01-10") for number in range(1, 101)]
     ledger_merge(spark, write_inputs(tmp_path / "first", transactions=transactions), str(tmp_path))
