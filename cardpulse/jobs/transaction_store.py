@@ -36,7 +36,7 @@ class TransactionStore:
             corrected = self._corrected_ids()
             self._superseded.overwrite(corrected.matching(rows))
             rows = corrected.others(rows).unionByName(self._changes.read())
-        self._current.overwrite(_in_file_order(rows))
+        self._current.overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add loaded rows. One whose correction came first is superseded at once."""
@@ -45,7 +45,8 @@ class TransactionStore:
             corrected = self._corrected_ids()
             self._superseded.append(corrected.matching(rows))
             rows = corrected.others(rows)
-        self._current.append(_in_file_order(rows.hint("rebalance", "txn_month")))
+        # Later rows are gathered so that small files do not pile up. The first are written as a full load's are.
+        self._current.append(rows.hint("rebalance", "txn_month") if self._current.exists() else rows)
 
     def merge(self, remove: DataFrame, partitions: Iterable | None = None) -> None:
         """Delete the loaded rows that match ``remove`` on its columns."""
@@ -75,7 +76,3 @@ def load_target(warehouse: Warehouse, name: str) -> Table | TransactionStore:
 
 def _as_stored(loaded: DataFrame) -> DataFrame:
     return with_month(loaded).withColumn("line_id", F.lit(None).cast("bigint"))
-
-
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("txn_month", "customer_id", "txn_date")

@@ -104,3 +104,11 @@ def test_a_merge_shuffles_no_row_that_stays_and_rewrites_no_index_file(spark, tm
     (staged,) = [plan for plan in written_plans if "LeftAnti" in plan]
     assert not re.search("Exchange hashpartitioning|SortMergeJoin", staged.split("FileScan")[0])
     assert data_files(tmp_path / "ledger_index") > index
+
+
+def test_loaded_transactions_are_not_sorted_within_their_month(spark, tmp_path, written_plans):
+    feeds = CleanedFeeds(spark, write_inputs(tmp_path / "in", transactions=[bought(2, 1), bought(1, 2, 40)]))
+    store = TransactionStore(Warehouse(spark, str(tmp_path)))
+    store.overwrite(feeds.table("transactions"))
+    assert not re.search(r"Sort \[txn_month.*customer_id", written_plans[-1])
+    assert rows_of(store.read(), "customer_id", "txn_month") == [(1, date(2026, 4, 1)), (2, date(2026, 6, 1))]
