@@ -6,7 +6,6 @@ quarantine arrives before it leaves, so running a stopped delivery again finishe
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -18,11 +17,11 @@ from cardpulse.jobs.parallel import for_each
 from cardpulse.jobs.transaction_store import load_target
 from cardpulse.operators.cleaning import PURCHASE_KEY, clean_transactions, dated_ahead
 from cardpulse.operators.consent import opt_out_registry
-from cardpulse.operators.constraints import CONSTRAINTS, enforce
+from cardpulse.operators.constraints import CONSTRAINTS, judge
 from cardpulse.operators.dedup import first_per_key
 from cardpulse.operators.membership import KeySet
 from cardpulse.operators.skew import lookup
-from cardpulse.plans.inputs import CleanedFeeds, Inputs, LoadedTables
+from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.feeds import has_feed
 from cardpulse.sources.schemas import CLEAN_FEEDS, RAW_FEEDS
@@ -86,16 +85,6 @@ class _Delivery(CleanedFeeds):
         return super().raw(name)
 
 
-@dataclass
-class _Offered(Inputs):
-    """The clean rows that one table is offered."""
-
-    rows: DataFrame
-
-    def raw(self, name: str) -> DataFrame:
-        return self.rows
-
-
 class _Increment:
     """One table and its quarantine. Between them they hold every clean row so far, each once."""
 
@@ -110,15 +99,17 @@ class _Increment:
         self._quarantine.finish_change()
         waiting = materialize(self._with_parent_arrived())
         again = first_per_key(waiting.select(self._columns), ["seq_no"])
-        offered = materialize(self._unseen(materialize(cleaned)).unionByName(again))
+        offered = materialize(self._unseen(cleaned).unionByName(again))
         if offered.isEmpty():
             return 0
-        _, sound, rejected = enforce(self._name, _Offered(offered), self._parents)
+        _, sound, rejected = judge(self._name, offered, self._parents)
 
         # An id belongs to its earliest sound row, so a released row can take it from one that is loaded.
         holders = _sharing(self._table.read(), sound, [self._id]).selectExpr(self._id, "seq_no AS holder")
-        sound = materialize(sound.join(holders, self._id, "left"))
-        outranked, displaced = sound.where("holder < seq_no"), sound.where("holder > seq_no")
+        holders = materialize(holders)
+        held = KeySet(holders.select(self._id))
+        rivals = materialize(held.matching(sound).join(holders, self._id))
+        outranked, displaced = rivals.where("holder < seq_no"), rivals.where("holder > seq_no")
         if displaces_any := not displaced.isEmpty():
             displaced = materialize(_sharing(self._table.read(), displaced, [self._id]))
             outranked = outranked.unionByName(displaced, allowMissingColumns=True)
@@ -127,7 +118,8 @@ class _Increment:
         if displaces_any:
             months = [month for (month,) in displaced.select("txn_month").distinct().collect()]
             self._table.merge(remove=displaced.select("seq_no"), partitions=months)
-        accepted = sound.where("holder IS NULL OR holder >= seq_no")
+        judged = held.others(sound).unionByName(rivals, allowMissingColumns=True)
+        accepted = judged.where("holder IS NULL OR holder >= seq_no")
         self._table.append(accepted.where("NOT holder <=> seq_no").select(self._columns))
         if waiting.isEmpty():
             return 0
@@ -142,7 +134,11 @@ class _Increment:
     def _unseen(self, cleaned: DataFrame) -> DataFrame:
         """The rows that cleaning would not take for duplicates of earlier ones, be those loaded or quarantined."""
         key = PURCHASE_KEY if self._name == "transactions" else [self._id]
-        loaded, quarantined = (_sharing(t.read(), cleaned, key).select(*key) for t in (self._table, self._quarantine))
+        earlier = [self._table.read(), self._quarantine.read()]
+        if not any(stored.inputFiles() for stored in earlier):
+            return cleaned
+        cleaned = materialize(cleaned)
+        loaded, quarantined = (found.select(*key) for found in _sharing_of_each(earlier, cleaned, key))
         return lookup(cleaned, loaded.union(quarantined), key, "left_anti")
 
     def _with_parent_arrived(self) -> DataFrame:
@@ -177,9 +173,19 @@ def _sharing(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
 
     Months without such a date, and row groups outside the range, are not read. Of the rest, few are shuffled.
     """
-    last, by_month = key[-1], key[-1] == "txn_date" and "txn_month" in stored.columns
+    return _sharing_of_each([stored], rows, key)[0] if stored.inputFiles() else stored
+
+
+def _sharing_of_each(tables: Sequence[DataFrame], rows: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """:func:`_sharing` for several tables, with one key set."""
+    last, by_month = key[-1], key[-1] == "txn_date"
     months = "collect_set(string(trunc(txn_date, 'month')))" if by_month else "NULL"
     count, months, *bounds = rows.selectExpr("count(*)", months, f"string(min({last}))", f"string(max({last}))").first()
     in_range = F.col(last).between(*[F.lit(bound).cast(rows.schema[last].dataType) for bound in bounds])
-    near = stored.where(in_range & (F.col("txn_month").cast("string").isin(months) if by_month else True))
-    return KeySet(rows.select(*key), count).matching(near)
+    wanted = KeySet(rows.select(*key), count)
+
+    def near(stored: DataFrame) -> DataFrame:
+        has_months = by_month and "txn_month" in stored.columns
+        return stored.where(in_range & (F.col("txn_month").cast("string").isin(months) if has_months else True))
+
+    return [wanted.matching(near(stored)) for stored in tables]

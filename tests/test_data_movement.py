@@ -6,8 +6,10 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cardpulse.jobs.cleaning import clean_raw_files
+from cardpulse.jobs.increments import incremental_warehouse_load
 from cardpulse.jobs.ledger import ledger_merge
 from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import skew
@@ -93,6 +95,12 @@ def test_a_load_shuffles_only_the_transactions_that_may_break_a_rule(
     ]
 
 
+def test_a_first_delivery_is_copied_once_on_its_way_into_the_warehouse(spark, tmp_path, written_rows):
+    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, number) for number in range(100)])
+    incremental_warehouse_load(spark, inputs, str(tmp_path))
+    assert [count for count in written_rows if count] == [100, 100]
+
+
 def test_a_merge_shuffles_no_row_that_stays_and_rewrites_no_index_file(spark, tmp_path, written_plans):
     transactions = [bought(1, number, txn_date="2026-01-10") for number in range(1, 101)]
     ledger_merge(spark, write_inputs(tmp_path / "first", transactions=transactions), str(tmp_path))
