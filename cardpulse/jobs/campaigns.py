@@ -145,10 +145,9 @@ def _outcomes(offers: DataFrame, inputs: Inputs, as_of: date, rules: Rules) -> D
     if first_sent is None or first_sent >= as_of:
         return campaigns.as_conversions(campaigns.without_purchases(offers))
     first_day, last_day = first_sent + timedelta(1), min(as_of, last_sent + timedelta(rules.campaign.window_days))
-    purchases = inputs.between(first_day, last_day).categorised_purchases().union()
-    in_windows = purchases.where(F.col("txn_date").between(first_day, last_day))
-    spend = campaigns.daily_event_spend(in_windows, inputs.categories)
-    return campaigns.as_conversions(campaigns.attribute_purchases(offers, spend, rules))
+    purchases = inputs.between(first_day, last_day).categorised_purchases()
+    in_windows = purchases.transform(lambda rows: rows.where(F.col("txn_date").between(first_day, last_day)))
+    return campaigns.as_conversions(campaigns.follow_offers(offers, in_windows, inputs.categories, rules))
 
 
 def _report_campaign(warehouse: Warehouse, score_date: date, as_of: date, rules: Rules) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import record, translate
 from cardpulse.functions.numbers import MONEY, money_sum, rate
 from cardpulse.operators.purchases import GRAIN
-from cardpulse.operators.skew import skewed_lookup
+from cardpulse.operators.skew import Split, in_bounded_tasks, skewed_lookup
 from cardpulse.rules import Rules
 
 TREATMENT, CONTROL = GROUPS = ("treatment", "control")
@@ -43,20 +43,26 @@ def daily_event_spend(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     return tagged.groupBy("customer_id", "top_event", F.col("txn_date").alias("day")).agg(money_sum().alias("spend"))
 
 
-def attribute_purchases(offers: DataFrame, daily_spend: DataFrame, rules: Rules) -> DataFrame:
+def follow_offers(offers: DataFrame, purchases: Split, categories: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`attribute_purchases` from single purchases. An ordinary customer's days are added up where they lie."""
+    spend = purchases.transform(lambda rows: daily_event_spend(rows, categories)).union()
+    return attribute_purchases(offers, spend, rules, purchases.n_rows)
+
+
+def attribute_purchases(offers: DataFrame, daily_spend: DataFrame, rules: Rules, n_rows: int = 0) -> DataFrame:
     """Add to each offer what the customer bought for its life event in the days after it went out.
 
     Offer days and purchase days share one timeline per customer and event, at most a row a day, and a
     window looks ahead from each offer day. Offers are thus never paired with single purchases.
+    Given about how many rows of spend there can be, each task sorts a bounded number of them.
     ``offers`` is read several times, so pass a stored frame.
     """
     key = ["customer_id", "top_event", "day"]
     dated = offers.withColumn("day", F.expr(OFFER_DAY))
     ahead = Window.partitionBy(*key[:2]).orderBy(F.unix_date("day")).rangeBetween(1, rules.campaign.window_days)
+    timeline = dated.select(*key).distinct().unionByName(daily_spend, allowMissingColumns=True)
     outcomes = (
-        dated.select(*key)
-        .distinct()
-        .unionByName(daily_spend, allowMissingColumns=True)
+        in_bounded_tasks(timeline, key[:2], n_rows)
         .withColumns(
             {
                 "first_purchase_date": F.min(F.expr("nvl2(spend, day, NULL)")).over(ahead),

@@ -130,6 +130,17 @@ def salted_lookup(
     return lookup(salted, details.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by ``keys``, into enough tasks that each gets a bounded number.
+
+    Adaptive execution alone would not bound it: it goes by compressed bytes, of which a hash table takes many
+    times as much, and never makes more partitions than the session's setting.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(n_rows / ROWS_PER_TASK / cores)
+    return rows.repartition(n_tasks, *keys) if n_rows > ROWS_PER_TASK else rows.repartition(*keys)
+
+
 @dataclass(frozen=True)
 class Split:
     """Rows in two parts: those of ordinary keys, each key within one partition, and those of heavy keys.
@@ -143,19 +154,13 @@ class Split:
     heavy: DataFrame
     key: str
     is_heavy: Column
+    n_rows: int = 0
 
     @classmethod
     def by_key(cls, rows: DataFrame, key: str, is_heavy: Column | None, n_rows: int = 0) -> "Split":
-        """Split rows. Given about how many there are, each task gets a bounded number of the ordinary ones.
-
-        Adaptive execution alone would not bound it: it goes by compressed bytes, of which a hash table takes many
-        times as much, and never makes more partitions than the session's setting.
-        """
+        """Split rows. Given about how many there are, each task gets a bounded number of the ordinary ones."""
         is_heavy = F.lit(False) if is_heavy is None else is_heavy
-        ordinary, cores = rows.where(~is_heavy), rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = cores * math.ceil(n_rows / ROWS_PER_TASK / cores)
-        ordinary = ordinary.repartition(n_tasks, key) if n_rows > ROWS_PER_TASK else ordinary.repartition(key)
-        return cls(ordinary, rows.where(is_heavy), key, is_heavy)
+        return cls(in_bounded_tasks(rows.where(~is_heavy), [key], n_rows), rows.where(is_heavy), key, is_heavy, n_rows)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Split":
         return replace(self, ordinary=step(self.ordinary), heavy=step(self.heavy))

@@ -23,9 +23,8 @@ def conversion_attribution(
 ) -> DataFrame:
     """Every past offer with the customer's purchases for its life event in the 60 days that followed."""
     feeds = CleanedFeeds(spark, data_dir, as_of)
-    spend = campaigns.daily_event_spend(feeds.categorised_purchases().union(), feeds.categories)
-    attributed = campaigns.attribute_purchases(feeds.table("offer_conversions"), spend, rules)
-    return attributed.select(*campaigns.ATTRIBUTION_COLUMNS)
+    offers, purchases = feeds.table("offer_conversions"), feeds.categorised_purchases()
+    return campaigns.follow_offers(offers, purchases, feeds.categories, rules).select(*campaigns.ATTRIBUTION_COLUMNS)
 
 
 def conversion_stats(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

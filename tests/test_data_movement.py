@@ -15,8 +15,9 @@ from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
+from cardpulse.reports.campaigns import conversion_attribution
 from cardpulse.sources.warehouse import Warehouse
-from tests.builders import bought, write_inputs
+from tests.builders import bought, days_ago, write_inputs
 from tests.support import data_files, rows_of
 
 
@@ -120,3 +121,22 @@ def test_loaded_transactions_are_not_sorted_within_their_month(spark, tmp_path,
     store.overwrite(feeds.table("transactions"))
     assert not re.search(r"Sort \[txn_month.*customer_id", written_plans[-1])
     assert rows_of(store.read(), "customer_id", "txn_month") == [(1, date(2026, 4, 1)), (2, date(2026, 6, 1))]
+
+
+def test_a_task_follows_a_bounded_number_of_days_however_few_partitions_are_set(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    transactions = [bought(number % 2_000, 1, number // 2_000, "JEWELRY") for number in range(6_000)]
+    inputs = write_inputs(
+        tmp_path,
+        transactions=transactions,
+        merchant_categories=[{"category_name": "JEWELRY", "life_event_tag": "marriage"}],
+        offer_conversions=[{"customer_id": number, "score_date": days_ago(2)} for number in range(3)],
+    )
+    attributed = conversion_attribution(spark, inputs)
+    plan = attributed._jdf.queryExecution().executedPlan().toString()
+    below_the_window = plan.partition(" Window ")[2]
+    n_tasks = re.search(r"Exchange hashpartitioning\(customer_id#\d+L, top_event#\d+, (\d+)\)", below_the_window)[1]
+    assert int(n_tasks) >= 8
+    assert not re.search(r"Exchange.*\n.*partial_sum\(", plan)
+    assert rows_of(attributed, "customer_id", "days_to_purchase", "window_spend") == [(n, 1, 2) for n in range(3)]
