@@ -1,7 +1,7 @@
 """The cleaning job and its audit trail."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,7 +13,7 @@ from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.csv_files import read_csv, write_csv
 from cardpulse.sources.feeds import read_feed
 from cardpulse.sources.schemas import CLEAN_FEEDS
-from cardpulse.sources.scratch import discards_scratch, small_table
+from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def clean_raw_files(
 ) -> DataFrame:
     """Clean the seven raw exports into CSV datasets, write a JSON report and return the row summary."""
     feeds = CleanedFeeds(spark, data_dir, as_of, day_first=day_first, single_line=single_line)
-    return write_clean_files(feeds, Warehouse(spark, output_dir))
+    return write_clean_files(CleanFiles(feeds, Warehouse(spark, output_dir)))
 
 
 @discards_scratch
@@ -40,10 +40,10 @@ def rejected_transactions(
     return Warehouse(spark, output_dir).quarantine("transactions_raw", rejected)
 
 
-def write_clean_files(feeds: CleanedFeeds, warehouse: Warehouse) -> DataFrame:
+def write_clean_files(written: "CleanFiles") -> DataFrame:
     """Replace ``clean/<feed>.csv``, in gzip files, and ``reports/cleaning.json``. Clean rows are counted as read back."""
     started_at = datetime.now(timezone.utc).isoformat(timespec="seconds")
-    written = CleanFiles(feeds, warehouse)
+    feeds, warehouse = written.feeds, written.warehouse
 
     def clean(name: str) -> dict:
         if name == "transactions":
@@ -83,3 +83,20 @@ class CleanFiles(Inputs):
         if name in CLEAN_FEEDS:
             return read_csv(self.warehouse.spark, self.path(name), CLEAN_FEEDS[name], name in self.feeds.single_line)
         return self.feeds.raw(name)
+
+
+@dataclass
+class ParsedCleanFiles(CleanFiles):
+    """The same datasets for a run that goes on to load them. Each is parsed once, however often it is read."""
+
+    _copies: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in CLEAN_FEEDS:
+            return super().raw(name)
+        if name not in self._copies:
+            self._copies[name] = materialize(super().raw(name))
+        return self._copies[name]
+
+    def stored(self, name: str) -> DataFrame:
+        return self.raw(name)

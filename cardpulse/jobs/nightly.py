@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.jobs.campaigns import seed_offers, store_campaign
-from cardpulse.jobs.cleaning import CleanFiles, write_clean_files
+from cardpulse.jobs.cleaning import ParsedCleanFiles, write_clean_files
 from cardpulse.jobs.engines import Engines
 from cardpulse.jobs.loading import load_tables
 from cardpulse.jobs.privacy import update_registry
@@ -94,9 +94,10 @@ def _stages(feeds: CleanedFeeds, warehouse: Warehouse, as_of: date, rules: Rules
         seed_offers(warehouse, feeds)
         store_campaign(warehouse, LoadedTables(warehouse), StoredResults(warehouse, as_of).scores, as_of, as_of, rules)
 
+    clean_files = ParsedCleanFiles(feeds, warehouse)
     return {
-        "clean": lambda: write_clean_files(feeds, warehouse),
-        "load": lambda: warehouse.report("load", tables=load_tables(CleanFiles(feeds, warehouse), warehouse)),
+        "clean": lambda: write_clean_files(clean_files),
+        "load": lambda: warehouse.report("load", tables=load_tables(clean_files, warehouse)),
         **Engines(warehouse, as_of, rules).stages,
         "campaign": campaign,
     }

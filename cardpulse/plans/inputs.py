@@ -48,6 +48,10 @@ class Inputs(ABC):
         """The clean rows of one feed."""
         return self.categories if name == "merchant_categories" else self.raw(name)
 
+    def stored(self, name: str) -> DataFrame:
+        """The clean rows of one of the seven cleaned feeds, for a reader who passes over them several times."""
+        return materialize(self.table(name).select(*CLEAN_FEEDS[name].names))
+
     @cached_property
     def categories(self) -> DataFrame:
         return broadcast_if_small(self.raw("merchant_categories"))

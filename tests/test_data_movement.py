@@ -1,6 +1,7 @@
 """How many rows one task holds, and how much the large jobs shuffle and write."""
 
 import gzip
+import json
 import re
 from datetime import date
 
@@ -8,14 +9,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cardpulse.jobs import cleaning
 from cardpulse.jobs.cleaning import clean_raw_files
 from cardpulse.jobs.increments import incremental_warehouse_load
 from cardpulse.jobs.ledger import ledger_merge
+from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.reports.campaigns import conversion_attribution
+from cardpulse.sources.schemas import CLEAN_FEEDS
 from cardpulse.sources.warehouse import Warehouse
 from tests.builders import bought, days_ago, write_inputs
 from tests.support import data_files, rows_of
@@ -140,3 +144,19 @@ def test_a_task_follows_a_bounded_number_of_days_however_few_partitions_are_set(
     assert int(n_tasks) >= 8
     assert not re.search(r"Exchange.*\n.*partial_sum\(", plan)
     assert rows_of(attributed, "customer_id", "days_to_purchase", "window_spend") == [(n, 1, 2) for n in range(3)]
+
+
+def test_a_nightly_run_parses_each_clean_dataset_once(spark, tmp_path, monkeypatch):
+    opened, read_csv = [], cleaning.read_csv
+
+    def recorded(spark, path, *arguments):
+        opened.append(path)
+        return read_csv(spark, path, *arguments)
+
+    monkeypatch.setattr(cleaning, "read_csv", recorded)
+    inputs = write_inputs(tmp_path / "in", transactions=[bought(1, 5), bought(1, 5), bought(9, 7)], offer_views=[{}])
+    nightly_scoring_run(spark, inputs, str(tmp_path))
+    assert sorted(opened) == sorted(f"{tmp_path}/clean/{name}.csv" for name in CLEAN_FEEDS)
+    report = json.loads((tmp_path / "reports/cleaning.json").read_text())
+    assert report["datasets"]["transactions"]["clean_rows"] == 2
+    assert rows_of(Warehouse(spark, str(tmp_path)).read("transactions"), "seq_no") == [(1,)]
