@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.functions.dates import months_before
 from cardpulse.jobs.loading import load_tables, loaded_warehouse
+from cardpulse.jobs.parallel import for_each
 from cardpulse.jobs.scoring import store_priority, store_rfm, store_scores, store_velocity
 from cardpulse.operators import priority
 from cardpulse.plans.inputs import CleanedFeeds, tables_of
@@ -54,8 +55,10 @@ class Engines:
         return {stage.__name__: stage for stage in (self.features, self.rfm, self.scores, self.velocity, self.priority)}
 
     def run_all(self) -> None:
-        for stage in self.stages.values():
-            stage()
+        """The features store the customer summary. The three engines that start from it then run side by side."""
+        self.features()
+        for_each(self._warehouse.spark, ("rfm", "scores", "velocity"), lambda name: self.stages[name]())
+        self.priority()
 
     def features(self) -> DataFrame:
         stored = self._warehouse.publish("customer_features", self._scoring.features)

@@ -13,7 +13,8 @@ Result = TypeVar("Result")
 
 def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
     """``action(name)`` for every name. All of them have ended before the first failure is raised."""
-    in_job_group = inheritable_thread_target(spark)
+    # Each thread takes its own copy of the job's properties, as Spark changes them while a query runs.
+    actions = {name: inheritable_thread_target(spark)(action) for name in names}
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(copy_context().run, in_job_group(action), name) for name in names}
+        running = {name: pool.submit(copy_context().run, own, name) for name, own in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -4,24 +4,27 @@ import gzip
 import json
 import re
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cardpulse.jobs import cleaning
+from cardpulse.jobs import cleaning, engines
 from cardpulse.jobs.cleaning import clean_raw_files
 from cardpulse.jobs.increments import incremental_warehouse_load
 from cardpulse.jobs.ledger import ledger_merge
+from cardpulse.jobs.loading import warehouse_load
 from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.reports.campaigns import conversion_attribution
+from cardpulse.rules import DEFAULT_RULES
 from cardpulse.sources.schemas import CLEAN_FEEDS
 from cardpulse.sources.warehouse import Warehouse
-from tests.builders import bought, days_ago, write_inputs
+from tests.builders import AS_OF, bought, days_ago, write_inputs
 from tests.support import data_files, rows_of
 
 
@@ -160,3 +163,22 @@ def test_a_nightly_run_parses_each_clean_dataset_once(spark, tmp_path, monkeypat
     report = json.loads((tmp_path / "reports/cleaning.json").read_text())
     assert report["datasets"]["transactions"]["clean_rows"] == 2
     assert rows_of(Warehouse(spark, str(tmp_path)).read("transactions"), "seq_no") == [(1,)]
+
+
+def test_engines_that_do_not_read_each_other_run_side_by_side(spark, tmp_path, monkeypatch):
+    all_started = Barrier(3, timeout=60)
+
+    def together(store):
+        def waiting(*arguments):
+            all_started.wait()
+            return store(*arguments)
+
+        return waiting
+
+    for name in ("store_rfm", "store_scores", "store_velocity"):
+        monkeypatch.setattr(engines, name, together(getattr(engines, name)))
+    warehouse_load(spark, write_inputs(tmp_path / "in", transactions=[bought(1, 5)]), str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    engines.Engines(warehouse, AS_OF, DEFAULT_RULES).run_all()
+    segments = rows_of(warehouse.read("customer_rfm"), "customer_id", "segment")
+    assert len(segments) == 1 and rows_of(warehouse.read("customer_priority"), "customer_id", "rfm_segment") == segments
