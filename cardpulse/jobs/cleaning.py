@@ -11,7 +11,7 @@ from cardpulse.operators import cleaning
 from cardpulse.plans.inputs import CleanedFeeds, Inputs
 from cardpulse.rules import DEFAULT_AS_OF
 from cardpulse.sources.csv_files import read_csv, write_csv
-from cardpulse.sources.feeds import read_feed
+from cardpulse.sources.feeds import is_parquet, read_feed
 from cardpulse.sources.schemas import CLEAN_FEEDS
 from cardpulse.sources.scratch import discards_scratch, materialize, small_table
 from cardpulse.sources.warehouse import Warehouse
@@ -60,8 +60,10 @@ def write_clean_files(written: "CleanFiles") -> DataFrame:
 
 
 def _clean_transactions(feeds: CleanedFeeds, written: "CleanFiles") -> dict:
-    """Write the largest feed and count its defects in the same pass. Returns its entry in the report."""
+    """Write the largest feed and count its defects on the way. Returns its entry in the report."""
     raw, defects = feeds.raw("transactions"), Observation()
+    if not is_parquet(feeds.spark, feeds.folder, "transactions"):
+        raw = materialize(raw)
     clean = cleaning.clean_and_count_transactions(raw, feeds.categories, feeds.as_of, feeds.day_first, defects)
     write_csv(clean, written.path("transactions"), gzip=True)
     anomalies, clean_rows = dict(defects.get), written.raw("transactions").count()

@@ -9,7 +9,7 @@ from cardpulse.functions.columns import first_match, once
 from cardpulse.functions.dates import ISO_DATE_SHAPE, parse_date, whole_seconds
 from cardpulse.functions.numbers import money_sum, ratio_half_up
 from cardpulse.functions.text import text_flag
-from cardpulse.operators.dedup import first_per_key, repeats
+from cardpulse.operators.dedup import drop_rare_repeats, first_per_key, repeats
 from cardpulse.sources.scratch import materialize
 
 # Rows that agree on these columns are one purchase, whatever their id or status.
@@ -83,9 +83,14 @@ def clean_transactions(raw: DataFrame, categories: DataFrame, as_of: date, day_f
 def clean_and_count_transactions(
     raw: DataFrame, categories: DataFrame, as_of: date, day_first: bool, defects: Observation
 ) -> DataFrame:
-    """:func:`clean_transactions`, counting the ``defects`` in the same pass."""
+    """:func:`clean_transactions` for a stored frame. The pass that looks for duplicates also counts the ``defects``."""
     screened = with_category_key(screen_transactions(raw, as_of, day_first), categories)
-    return first_per_key(_recoded(_valid(screened.observe(defects, *_defect_counters()))), PURCHASE_KEY)
+    counted, n_rows = screened.observe(defects, *_defect_counters()), raw.count()
+    # Spark forgets what it observed before a shuffle that stays empty, so invalid rows take part in the search too.
+    if not n_rows:
+        return _recoded(_valid(counted))
+    every_key = counted.withColumn("txn_date", F.col("parsed_date"))
+    return drop_rare_repeats(_recoded(_valid(screened)), PURCHASE_KEY, n_rows, like=every_key)
 
 
 def rejected_transactions(raw: DataFrame, as_of: date) -> DataFrame:

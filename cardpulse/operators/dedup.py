@@ -1,4 +1,4 @@
-"""Picking one row per key. Every form reduces a key's rows before the shuffle, however many there are."""
+"""Picking one row per key. Every form reduces a key's rows before it shuffles them whole, however many there are."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cardpulse.operators.skew import skewed_lookup
+from cardpulse.operators.membership import with_suspect_mark
+from cardpulse.operators.skew import in_bounded_tasks, skewed_lookup
 from cardpulse.sources.scratch import materialize
 
 
@@ -23,6 +24,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq_no") -
     return rows.groupBy(*keys).agg(*picks).selectExpr(*rows.columns)
 
 
+def drop_rare_repeats(rows: DataFrame, keys: Sequence[str], n_rows: int, like: DataFrame | None = None) -> DataFrame:
+    """:func:`first_per_key` for about ``n_rows`` wide rows. Only those that may repeat are sorted and shuffled.
+
+    They are found by a hash of their keys, in one pass over the rows or over ``like``, which must have each key at
+    least as often. Equal hashes of different keys do no harm. ``rows`` is read twice more, so pass a stored frame.
+    """
+    code = F.xxhash64(*keys).alias("key_hash")
+    codes = in_bounded_tasks((rows if like is None else like).select(code), ["key_hash"], n_rows)
+    repeated = codes.groupBy("key_hash").count().where("count > 1").drop("count")
+    marked = with_suspect_mark(rows.select("*", code), [repeated])
+    single, doubtful = (marked.where(condition).select(*rows.columns) for condition in ("NOT is_suspect", "is_suspect"))
+    return single.union(first_per_key(doubtful, keys))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq_no",)) -> DataFrame:
     """The row with the greatest ``order`` per key, where null is least. Rows that tie must be copies."""
     return _top_per_key(rows, keys, *map(F.desc, order))

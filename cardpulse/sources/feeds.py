@@ -19,10 +19,14 @@ def has_feed(spark: SparkSession, folder: str, feed: str) -> bool:
     return any(files.exists(spark, f"{folder}/{dataset_name(feed)}.{kind}") for kind in ("parquet", "csv"))
 
 
+def is_parquet(spark: SparkSession, folder: str, feed: str) -> bool:
+    return files.exists(spark, f"{folder}/{dataset_name(feed)}.parquet")
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str, single_line: bool = False) -> DataFrame:
     """Read ``<dataset>.parquet``, or else ``<dataset>.csv``, against the feed's declared schema."""
     stem = f"{folder}/{dataset_name(feed)}"
-    if files.exists(spark, f"{stem}.parquet"):
+    if is_parquet(spark, folder, feed):
         return spark.read.schema(INPUTS[feed]).parquet(f"{stem}.parquet")
     if not files.exists(spark, f"{stem}.csv"):
         raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")

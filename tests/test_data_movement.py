@@ -17,7 +17,7 @@ from cardpulse.jobs.ledger import ledger_merge
 from cardpulse.jobs.loading import warehouse_load
 from cardpulse.jobs.nightly import nightly_scoring_run
 from cardpulse.jobs.transaction_store import TransactionStore
-from cardpulse.operators import skew
+from cardpulse.operators import dedup, skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
 from cardpulse.reports.campaigns import conversion_attribution
@@ -182,3 +182,23 @@ def test_engines_that_do_not_read_each_other_run_side_by_side(spark, tmp_path, m
     engines.Engines(warehouse, AS_OF, DEFAULT_RULES).run_all()
     segments = rows_of(warehouse.read("customer_rfm"), "customer_id", "segment")
     assert len(segments) == 1 and rows_of(warehouse.read("customer_priority"), "customer_id", "rfm_segment") == segments
+
+
+def test_cleaning_shuffles_only_the_transactions_that_may_be_duplicates(spark, tmp_path, monkeypatch):
+    searched, first_per_key = [], dedup.first_per_key
+
+    def counted(rows, keys):
+        if "txn_city" in rows.columns:
+            searched.append(rows.count())
+        return first_per_key(rows, keys)
+
+    monkeypatch.setattr("cardpulse.operators.dedup.first_per_key", counted)
+    monkeypatch.setattr("cardpulse.operators.cleaning.first_per_key", counted)
+    again = [bought(1, 1, txn_date="6/5/2026"), bought(1, 2, seq_no=2, txn_id=2), bought(None, 3), bought(None, 3)]
+    inputs = write_inputs(tmp_path / "in", transactions=[*[bought(1, number) for number in range(1, 1_001)], *again])
+    clean_raw_files(spark, inputs, str(tmp_path))
+    assert 6 <= sum(searched) < 50
+    written = cleaning.CleanFiles(CleanedFeeds(spark, inputs), Warehouse(spark, str(tmp_path))).raw("transactions")
+    assert rows_of(written, "seq_no") == [(number,) for number in [*range(1, 1_001), 1_003]]
+    report = json.loads((tmp_path / "reports/cleaning.json").read_text())["datasets"]["transactions"]
+    assert (report["raw_rows"], report["clean_rows"], report["anomalies"]["duplicates"]) == (1_004, 1_001, 3)
