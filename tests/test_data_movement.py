@@ -15,7 +15,7 @@ from cardpulse.jobs.cleaning import clean_raw_files
 from cardpulse.jobs.increments import incremental_warehouse_load
 from cardpulse.jobs.ledger import ledger_merge
 from cardpulse.jobs.loading import warehouse_load
-from cardpulse.jobs.nightly import nightly_scoring_run
+from cardpulse.jobs.nightly import consent_scoring_run, nightly_scoring_run
 from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import dedup, skew
 from cardpulse.operators.constraints import enforce
@@ -202,3 +202,22 @@ def test_cleaning_shuffles_only_the_transactions_that_may_be_duplicates(spark, t
     assert rows_of(written, "seq_no") == [(number,) for number in [*range(1, 1_001), 1_003]]
     report = json.loads((tmp_path / "reports/cleaning.json").read_text())["datasets"]["transactions"]
     assert (report["raw_rows"], report["clean_rows"], report["anomalies"]["duplicates"]) == (1_004, 1_001, 3)
+
+
+@pytest.mark.parametrize("amount, clean_rows", [(5, 1), (-5, 0)])
+def test_a_run_under_the_registry_sorts_no_single_purchase_to_clean_it(
+    spark, tmp_path, monkeypatch, amount, clean_rows
+):
+    plans, write_csv = {}, cleaning.write_csv
+
+    def recorded(rows, path, **options):
+        plans[path] = rows._jdf.queryExecution().optimizedPlan()
+        write_csv(rows, path, **options)
+
+    monkeypatch.setattr(cleaning, "write_csv", recorded)
+    consent_scoring_run(spark, write_inputs(tmp_path / "in", transactions=[bought(1, amount)]), str(tmp_path))
+    plan = plans[f"{tmp_path}/clean/transactions.csv"]
+    assert plan.nodeName() == "Union" and "Window" not in plan.children().head().toString()
+    report = json.loads((tmp_path / "reports/cleaning.json").read_text())["datasets"]["transactions"]
+    assert (report["raw_rows"], report["clean_rows"]) == (1, clean_rows)
+    assert report["anomalies"]["negative_spends"] == 1 - clean_rows
