@@ -8,7 +8,7 @@ from cardpulse.functions.numbers import round_half_even
 from cardpulse.operators.life_events import MAX_SCORE
 from cardpulse.operators.moving_average import MovingAverage
 from cardpulse.operators.purchases import GRAIN
-from cardpulse.operators.skew import find_large_keys
+from cardpulse.operators.skew import find_large_keys, in_bounded_tasks
 from cardpulse.rules import Rules
 
 IS_USABLE = "customer_id IS NOT NULL AND event_time IS NOT NULL"
@@ -42,7 +42,7 @@ def history(events: DataFrame) -> DataFrame:
     return aged.where("days_ago >= 0")
 
 
-def summarise(events: DataFrame, rules: Rules, like: DataFrame | None = None) -> DataFrame:
+def summarise(events: DataFrame, rules: Rules, like: DataFrame | None = None, n_rows: int = 0) -> DataFrame:
     """One row per engaged customer: ``distinct_channels_30d``, and ``event_counts`` and ``ewmas`` by category.
 
     The moving average starts at 0 and moves towards each event's value in time order, so it decays
@@ -50,6 +50,7 @@ def summarise(events: DataFrame, rules: Rules, like: DataFrame | None = None) ->
 
     An ordinary customer takes one shuffle and one sorted fold. A pooled account is spread over tasks and folded
     in chunks, with the same result. Such accounts are sampled from the events, or from ``like`` if that is cheaper.
+    Given about how many events there are, each task folds a bounded number.
     """
     settings, n_categories = rules.engagement, len(rules.offer_categories)
     average = MovingAverage(settings.smoothing, (settings.open_value, settings.click_value))
@@ -62,13 +63,13 @@ def summarise(events: DataFrame, rules: Rules, like: DataFrame | None = None) ->
     )
     is_long = find_large_keys(events if like is None else like, "customer_id", LONG_HISTORY)
     if is_long is None:
-        return _fold_whole(coded, average, n_categories)
+        return _fold_whole(coded, average, n_categories, n_rows)
     pooled = _fold_in_chunks(coded.where(is_long), average, n_categories)
-    return _fold_whole(coded.where(~is_long), average, n_categories).unionByName(pooled)
+    return _fold_whole(coded.where(~is_long), average, n_categories, n_rows).unionByName(pooled)
 
 
-def _fold_whole(coded: DataFrame, average: MovingAverage, n_categories: int) -> DataFrame:
-    customers = coded.repartition(*GRAIN).groupBy(*GRAIN).agg(
+def _fold_whole(coded: DataFrame, average: MovingAverage, n_categories: int, n_rows: int) -> DataFrame:
+    customers = in_bounded_tasks(coded, GRAIN, n_rows).groupBy(*GRAIN).agg(
         F.expr("sort_array(collect_list(struct(time, value, code, channel))) AS events")
     )
     each_code, its_values = f"sequence(0, {n_categories - 1})", "filter(events, event -> event.code = code).value"

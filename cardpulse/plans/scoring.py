@@ -93,14 +93,15 @@ def customer_summary(inputs: Inputs, when: Sequence[date] | DataFrame, parts: Pa
 
 def engagement_summary(inputs: Inputs, when: Sequence[date] | DataFrame, rules: Rules) -> DataFrame:
     """Summarise everybody who has clicked or opened, with ``when`` as in :func:`customer_summary`."""
-    events = inputs.events(rules)
+    clicks, opens = (inputs.raw(log).select("customer_id") for log in ("campaign_clicks", "email_opens"))
+    events, logged = inputs.events(rules), clicks.union(opens)
     if isinstance(when, DataFrame):
         pairs = when.select(*GRAIN).distinct()
-        events = skewed_lookup(events, pairs, ["customer_id"], "inner", like=inputs.raw("campaign_clicks"))
+        events = skewed_lookup(events, pairs, ["customer_id"], "inner", like=clicks)
+        n_rows = logged.count()
     else:
-        events = on_dates(events, when)
-    clicks, opens = (inputs.raw(log).select("customer_id") for log in ("campaign_clicks", "email_opens"))
-    return engagement.summarise(events, rules, like=clicks.union(opens))
+        events, n_rows = on_dates(events, when), logged.count() * len(set(when))
+    return engagement.summarise(events, rules, like=logged, n_rows=n_rows)
 
 
 class Scoring:

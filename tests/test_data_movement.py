@@ -20,6 +20,7 @@ from cardpulse.jobs.transaction_store import TransactionStore
 from cardpulse.operators import dedup, skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
+from cardpulse.plans.scoring import engagement_summary
 from cardpulse.reports.campaigns import conversion_attribution
 from cardpulse.rules import DEFAULT_RULES
 from cardpulse.sources.schemas import CLEAN_FEEDS
@@ -221,3 +222,13 @@ def test_a_run_under_the_registry_sorts_no_single_purchase_to_clean_it(
     report = json.loads((tmp_path / "reports/cleaning.json").read_text())["datasets"]["transactions"]
     assert (report["raw_rows"], report["clean_rows"]) == (1, clean_rows)
     assert report["anomalies"]["negative_spends"] == 1 - clean_rows
+
+
+def test_a_task_folds_a_bounded_number_of_events_however_few_partitions_are_set(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    inputs = write_inputs(tmp_path, campaign_clicks=[{"customer_id": number} for number in range(2_000)])
+    summary = engagement_summary(CleanedFeeds(spark, inputs), [AS_OF, days_ago(-7)], DEFAULT_RULES)
+    folded = summary.select(F.spark_partition_id().alias("task"), F.array_max("event_counts").alias("events"))
+    per_task = folded.toPandas().groupby("task").events.sum()
+    assert per_task.sum() == 4_000 and per_task.max() < 600
