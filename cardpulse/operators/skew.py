@@ -125,9 +125,23 @@ def salted_lookup(
     """A :func:`lookup` that deals a heavy key's facts over many tasks. Unlike a split, it reads them only once."""
     if is_heavy is None:
         return lookup(facts, details, [key], how)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, SALTS - 1).otherwise(0)))
     salted = facts.withColumn("salt", salt(is_heavy, spread_by))
-    return lookup(salted, details.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
+    return lookup(salted, _with_every_salt(details, is_heavy), [key, "salt"], how).drop("salt")
+
+
+def bounded_join(
+    facts: DataFrame, details: DataFrame, key: str, is_heavy: Column | None, spread_by: str, n_rows: int
+) -> DataFrame:
+    """Inner-join about ``n_rows`` facts to ``details``, salted and :func:`in_bounded_tasks`. Null matches nothing."""
+    on = [key]
+    if is_heavy is not None:
+        on = [key, "salt"]
+        facts, details = facts.withColumn("salt", salt(is_heavy, spread_by)), _with_every_salt(details, is_heavy)
+    return in_bounded_tasks(facts, on, n_rows).join(in_bounded_tasks(details, on, n_rows), on).drop("salt")
+
+
+def _with_every_salt(details: DataFrame, is_heavy: Column) -> DataFrame:
+    return details.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, SALTS - 1).otherwise(0))))
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:

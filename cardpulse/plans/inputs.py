@@ -17,11 +17,11 @@ from cardpulse.operators.skew import (
     SALTING_SHARE,
     KeySample,
     Split,
+    bounded_join,
     broadcast_if_small,
     find_heavy_keys,
     is_small,
     lookup,
-    salted_lookup,
     sample_keys,
 )
 from cardpulse.rules import DEFAULT_AS_OF, Rules
@@ -102,7 +102,7 @@ class Inputs(ABC):
         latest = purchases.transform(lambda rows: rows.groupBy(*keys, "merchant_id").agg(last_day))
         is_heavy = find_heavy_keys(self.raw("transactions"), ["merchant_id"], SALTING_SHARE)
         merchants = self.merchants_in(categories)
-        return salted_lookup(latest.union(), merchants, "merchant_id", is_heavy, "customer_id", "inner")
+        return bounded_join(latest.union(), merchants, "merchant_id", is_heavy, "customer_id", purchases.n_rows)
 
     def _by_customer(self, transactions: DataFrame, details: Sequence[str], enrich: Step | None) -> Split:
         enriched = enrich(transactions) if enrich else transactions

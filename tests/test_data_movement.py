@@ -3,6 +3,7 @@
 import gzip
 import json
 import re
+from dataclasses import replace
 from datetime import date
 from threading import Barrier
 
@@ -232,3 +233,18 @@ def test_a_task_folds_a_bounded_number_of_events_however_few_partitions_are_set(
     folded = summary.select(F.spark_partition_id().alias("task"), F.array_max("event_counts").alias("events"))
     per_task = folded.toPandas().groupby("task").events.sum()
     assert per_task.sum() == 4_000 and per_task.max() < 600
+
+
+@pytest.mark.parametrize("at_one_merchant", [0, 4_000])
+def test_a_task_tags_a_bounded_number_of_purchases_however_few_partitions_are_set(
+    spark, tmp_path, settings, at_one_merchant
+):
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    merchants = [*range(1, 2_001), *[1] * at_one_merchant, None, 9_999]
+    transactions = [bought(number, 1, merchant_id=merchant) for number, merchant in enumerate(merchants)]
+    feeds = CleanedFeeds(spark, write_inputs(tmp_path, transactions=transactions, merchants=[{}] * 2_000))
+    purchases = replace(feeds.purchases(), n_rows=16 * skew.ROWS_PER_TASK)
+    tagged = feeds.latest_purchases_in(feeds.categories.select("category_id"), purchases, "customer_id")
+    assert sorted(tagged.columns) == ["customer_id", "merchant_id", "txn_date"]
+    per_task = [n for _, n in tagged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000 + at_one_merchant and max(per_task) < sum(per_task) / 8
