@@ -32,7 +32,9 @@ def trial_offers(inputs: Inputs) -> DataFrame:
 def with_signals(offers: DataFrame, inputs: Inputs, rules: Rules, parts: Part) -> DataFrame:
     """The offers for a known life event whose customer could be scored when they were made, with their signals."""
     known = offers.where(F.col("life_event").isin(rules.event_names))
-    return skewed_lookup(known, customer_summary(inputs, known, parts, rules).where("consents"), GRAIN, "inner")
+    # Otherwise all offers could be broadcast into the tasks that summarise the purchases, which hold the most.
+    summary = customer_summary(inputs, known, parts, rules).where("consents").hint("merge")
+    return skewed_lookup(known, summary, GRAIN, "inner")
 
 
 def scored_offers(inputs: Inputs, rules: Rules, parts: Part = Part.SIGNALS) -> DataFrame:

@@ -180,8 +180,12 @@ class Split:
         return replace(self, ordinary=step(self.ordinary), heavy=step(self.heavy))
 
     def join(self, details: DataFrame, how: str) -> "Split":
-        """Join a few ``details`` per key without moving the rows again. Only the heavy keys' are broadcast."""
-        ordinary = self.ordinary.join(details, self.key, how)
+        """Join a few ``details`` per key without moving the rows again. Only the heavy keys' are broadcast.
+
+        A bounded task looks its rows up among the details of its own keys, so it need not sort them.
+        """
+        is_bounded = self.n_rows > ROWS_PER_TASK
+        ordinary = self.ordinary.join(details.hint("shuffle_hash") if is_bounded else details, self.key, how)
         heavy = self.heavy.join(broadcast_if_small(details.where(self.is_heavy)), self.key, how)
         return replace(self, ordinary=ordinary, heavy=heavy)
 

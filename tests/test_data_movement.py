@@ -18,6 +18,7 @@ from cardpulse.jobs.ledger import ledger_merge
 from cardpulse.jobs.loading import warehouse_load
 from cardpulse.jobs.nightly import consent_scoring_run, nightly_scoring_run
 from cardpulse.jobs.transaction_store import TransactionStore
+from cardpulse.learning.offers import scored_offers
 from cardpulse.operators import dedup, skew
 from cardpulse.operators.constraints import enforce
 from cardpulse.plans.inputs import CleanedFeeds, LoadedTables
@@ -248,3 +249,18 @@ def test_a_task_tags_a_bounded_number_of_purchases_however_few_partitions_are_se
     assert sorted(tagged.columns) == ["customer_id", "merchant_id", "txn_date"]
     per_task = [n for _, n in tagged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2_000 + at_one_merchant and max(per_task) < sum(per_task) / 8
+
+
+def test_the_tasks_that_summarise_purchases_hold_only_their_own_customers_offers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    inputs = write_inputs(
+        tmp_path,
+        transactions=[bought(number, 1) for number in range(6_000)],
+        customers=[{}] * 10,
+        offer_conversions=[{"customer_id": number, "score_date": AS_OF} for number in (1, 2, 2, 11)],
+    )
+    offers = scored_offers(CleanedFeeds(spark, inputs), DEFAULT_RULES)
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[customer_id#\d+L\]", plan)
+    assert not re.search(r"BroadcastHashJoin .*isnull\(score_date", plan)
+    assert rows_of(offers, "customer_id") == [(1,), (2,), (2,)]
