@@ -48,9 +48,10 @@ def write_clean_files(written: "CleanFiles") -> DataFrame:
     def clean(name: str) -> dict:
         if name == "transactions":
             return _clean_transactions(feeds, written)
+        if name in cleaning.LOG_COLUMNS:
+            return _clean_log(feeds, written, name)
         write_csv(feeds.table(name), written.path(name), gzip=True)
-        anomalies = cleaning.offer_view_anomalies(feeds.raw(name)).first().asDict() if name == "offer_views" else {}
-        return {"raw_rows": feeds.raw(name).count(), "clean_rows": written.raw(name).count(), "anomalies": anomalies}
+        return {"raw_rows": feeds.raw(name).count(), "clean_rows": written.raw(name).count(), "anomalies": {}}
 
     datasets = for_each(feeds.spark, CLEAN_FEEDS, clean)
     warehouse.report("cleaning", run_time=started_at, as_of=feeds.as_of, datasets=datasets)
@@ -61,9 +62,7 @@ def write_clean_files(written: "CleanFiles") -> DataFrame:
 
 def _clean_transactions(feeds: CleanedFeeds, written: "CleanFiles") -> dict:
     """Write the largest feed and count its defects on the way. Returns its entry in the report."""
-    raw, defects = feeds.raw("transactions"), Observation()
-    if not is_parquet(feeds.spark, feeds.folder, "transactions"):
-        raw = materialize(raw)
+    raw, defects = _stored_feed(feeds, "transactions"), Observation()
     clean = cleaning.clean_and_count_transactions(raw, feeds.categories, feeds.as_of, feeds.day_first, defects)
     write_csv(clean, written.path("transactions"), gzip=True)
     anomalies, clean_rows = dict(defects.get), written.raw("transactions").count()
@@ -71,6 +70,21 @@ def _clean_transactions(feeds: CleanedFeeds, written: "CleanFiles") -> dict:
     return {"raw_rows": anomalies.pop("raw_rows"), "clean_rows": clean_rows, "anomalies": anomalies}
 
 
+def _clean_log(feeds: CleanedFeeds, written: "CleanFiles", log: str) -> dict:
+    """Write one of the event logs. Returns its entry in the report."""
+    raw = _stored_feed(feeds, log)
+    raw_rows = raw.count()
+    write_csv(cleaning.clean_stored_log(raw, log, raw_rows), written.path(log), gzip=True)
+    anomalies = cleaning.offer_view_anomalies(raw).first().asDict() if log == "offer_views" else {}
+    return {"raw_rows": raw_rows, "clean_rows": written.raw(log).count(), "anomalies": anomalies}
+
+
+def _stored_feed(feeds: CleanedFeeds, name: str) -> DataFrame:
+    """A raw feed that is cheap to read several times. CSV is parsed only once."""
+    raw = feeds.raw(name)
+    return raw if is_parquet(feeds.spark, feeds.folder, name) else materialize(raw)
+
+
 @dataclass
 class CleanFiles(Inputs):
     """The datasets that the cleaning job wrote. The category table needs no cleaning and comes from the feeds."""

@@ -9,6 +9,7 @@ from cardpulse.functions.columns import first_match, once
 from cardpulse.functions.dates import ISO_DATE_SHAPE, parse_date, whole_seconds
 from cardpulse.functions.numbers import money_sum, ratio_half_up
 from cardpulse.functions.text import text_flag
+from cardpulse.operators import skew
 from cardpulse.operators.dedup import drop_rare_repeats, first_per_key, repeats
 from cardpulse.sources.scratch import materialize
 
@@ -129,6 +130,14 @@ def clean_log(raw: DataFrame, log: str) -> DataFrame:
     return standardise_log(first_per_key(raw, [id_column]), log)
 
 
+def clean_stored_log(raw: DataFrame, log: str, n_rows: int) -> DataFrame:
+    """:func:`clean_log` for a stored frame. Of a long log, only the events that may repeat are sorted and shuffled."""
+    if n_rows <= skew.ROWS_PER_TASK:
+        return clean_log(raw, log)
+    id_column, _ = LOG_COLUMNS[log]
+    return standardise_log(drop_rare_repeats(raw, [id_column], n_rows), log)
+
+
 def stack_logs(opens: DataFrame, clicks: DataFrame, redemptions: DataFrame) -> DataFrame:
     """Three clean logs as one table with shared names for id, time and category."""
 

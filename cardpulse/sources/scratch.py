@@ -15,6 +15,9 @@ from cardpulse.sources.files import session_folder, staging_folder, unique_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+# Enough for two years of monthly folders and their edges. A task that meets more sorts its remaining rows.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 26
+
 
 def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -59,6 +62,16 @@ def discards_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
+def keep_partition_files_open(spark: SparkSession) -> None:
+    """Let a task write to several partition folders at once. A limit that the user has set is left alone.
+
+    Otherwise it sorts all its rows by folder first, and spills them once they outgrow its memory. The setting stays,
+    as a write that another thread has planned without the sort depends on it.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now into the shared folder, and read them from there, in the session ``spark`` if given.
 
@@ -66,6 +79,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     and gives the optimizer the true size to choose a join by.
     """
     spark = spark or rows.sparkSession
+    if partition_by is not None:
+        keep_partition_files_open(rows.sparkSession)
     with _scratch_path(spark) as path:
         rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cardpulse.sources import files
-from cardpulse.sources.scratch import materialize
+from cardpulse.sources.scratch import keep_partition_files_open, materialize
 
 _COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
@@ -176,6 +176,8 @@ class Table:
         writer.parquet(self.path, partitionBy=self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.partition_by is not None:
+            keep_partition_files_open(rows.sparkSession)
         return self._bind(rows).write.options(**(_COMPACT if self.compact else {}))
 
     def _write_partitions(self, rows: DataFrame, values: list[str]) -> None:

@@ -26,6 +26,7 @@ from cardpulse.plans.scoring import engagement_summary
 from cardpulse.reports.campaigns import conversion_attribution
 from cardpulse.rules import DEFAULT_RULES
 from cardpulse.sources.schemas import CLEAN_FEEDS
+from cardpulse.sources.scratch import materialize
 from cardpulse.sources.warehouse import Warehouse
 from tests.builders import AS_OF, bought, days_ago, write_inputs
 from tests.support import data_files, rows_of
@@ -264,3 +265,45 @@ def test_the_tasks_that_summarise_purchases_hold_only_their_own_customers_offers
     assert re.search(r"ShuffledHashJoin \[customer_id#\d+L\]", plan)
     assert not re.search(r"BroadcastHashJoin .*isnull\(score_date", plan)
     assert rows_of(offers, "customer_id") == [(1,), (2,), (2,)]
+
+
+def test_cleaning_shuffles_only_the_logged_events_that_may_have_come_twice(spark, tmp_path, monkeypatch):
+    searched, first_per_key = [], dedup.first_per_key
+
+    def counted(rows, keys):
+        if "view_id" in rows.columns:
+            searched.append(rows.count())
+        return first_per_key(rows, keys)
+
+    monkeypatch.setattr("cardpulse.operators.dedup.first_per_key", counted)
+    monkeypatch.setattr("cardpulse.operators.cleaning.first_per_key", counted)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    again = [{"view_id": 1, "was_clicked": "1"}, {"view_id": 2, "seq_no": 2}, {"view_id": None}, {"view_id": None}]
+    views = [*[{}] * 999, {"was_clicked": "True"}, *again]
+    feeds = CleanedFeeds(spark, write_inputs(tmp_path / "in", offer_views=views))
+    clean_raw_files(spark, feeds.folder, str(tmp_path))
+    assert 6 <= sum(searched) < 50
+    written = cleaning.CleanFiles(feeds, Warehouse(spark, str(tmp_path))).raw("offer_views")
+    assert rows_of(written, "seq_no", "was_clicked") == [*[(n, 0) for n in range(1, 1_000)], (1_000, 1), (1_003, 0)]
+    assert rows_of(written) == rows_of(feeds.table("offer_views"), *written.columns)
+    report = json.loads((tmp_path / "reports/cleaning.json").read_text())["datasets"]["offer_views"]
+    assert (report["raw_rows"], report["clean_rows"]) == (1_004, 1_001)
+
+
+@pytest.mark.parametrize("n_months", [15, 40])
+@pytest.mark.parametrize("is_scratch", [False, True])
+def test_a_task_writes_its_rows_into_their_folders_without_sorting_them_first(spark, tmp_path, n_months, is_scratch):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    month = f"add_months(DATE '2023-01-01', id % {n_months}) AS txn_month"
+    rows = session.range(400, numPartitions=1).selectExpr("id", month)
+
+    def stored():
+        if is_scratch:
+            return materialize(rows, partition_by="txn_month")
+        return Warehouse(session, str(tmp_path)).publish("ledger", rows)
+
+    written = stored()
+    assert int(session.conf.get(setting)) > 24
+    assert rows_of(written) == rows_of(rows) and len(written.inputFiles()) == n_months
+    session.conf.set(setting, 0)
+    assert rows_of(stored()) == rows_of(rows) and session.conf.get(setting) == "0"
